@@ -1,0 +1,73 @@
+"""Every query with an exact answer, against its SQL or its plain Python version."""
+
+import importlib
+import inspect
+import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+import wordtide.queries
+from tests import brute_force
+from tests.helpers import assert_same_rows, run_sql
+from wordtide.queries import sql
+
+QUERIES = {
+    name: function
+    for found in pkgutil.iter_modules(wordtide.queries.__path__, "wordtide.queries.")
+    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+}
+STATEMENTS = sql.statements(sql.FOLDER)
+BY_BRUTE_FORCE = sorted(name for name in QUERIES if hasattr(brute_force, name))
+OPEN_ENDED = sorted(QUERIES.keys() - STATEMENTS.keys() - {*BY_BRUTE_FORCE, "verify_index"})
+
+every_archive = pytest.mark.parametrize("archive", ["sample", "odd", "empty"])
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, archives):
+    """Start all selected queries side by side, since each spends most of its time waiting."""
+
+    def run(name, archive):
+        result = QUERIES[name](spark, archives[archive])
+        return result.columns, result.collect()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["archive"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@every_archive
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, archives, name, archive):
+    columns, rows = results[name, archive].result()
+    expected_columns, expected_rows = run_sql(archives[archive], STATEMENTS[name])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+
+
+@every_archive
+@pytest.mark.parametrize("name", BY_BRUTE_FORCE)
+def test_query_matches_plain_python(results, archives, name, archive):
+    _, rows = results[name, archive].result()
+    assert_same_rows(rows, getattr(brute_force, name)(archives[archive]), tolerance=1e-7)
+
+
+@pytest.mark.parametrize("archive", ["odd", "empty"])
+@pytest.mark.parametrize("name", OPEN_ENDED)
+def test_open_ended_query_has_rows_unless_there_is_no_input(results, name, archive):
+    _, rows = results[name, archive].result()
+    assert bool(rows) == (archive == "odd")
+
+
+@every_archive
+@pytest.mark.parametrize("name", ["verify_index"])
+def test_a_fresh_index_breaks_no_rule(results, name, archive):
+    _, rows = results[name, archive].result()
+    assert [row.violations for row in rows] == [0] * 8

@@ -34,6 +34,7 @@ BUCKETS = (YEAR, MONTH, WEEK, DAY, DAY_OF_YEAR, MONTH_OF_YEAR, DAY_OF_MONTH, WEE
 UNIX_EPOCH_AS_DAY = 719_162
 UNIX_EPOCH_AS_MONTH = 719_529
 
+_AS_WRITTEN = (YEAR, MONTH_OF_YEAR, DAY_OF_MONTH)
 _PARTIAL_DATE = r"\A *[0-9]{1,18} *(?:- *[0-9]{1,18} *)*+\z"
 
 
@@ -48,21 +49,15 @@ def time_bucket(parts: Column, bucket: Bucket) -> Column:
     Year, month of the year and day of the month are taken as written. The others need a real date
     in the years 1 to 9999, so ``2011-02-30`` has a month but no week.
     """
-    year, month, day = (F.get(parts, place) for place in range(3))
-    month_start = _real_date(year, month, F.lit(1))
-    date = _real_date(year, month, day)
-    day_number = F.unix_date(date) + UNIX_EPOCH_AS_DAY
-    values = {
-        YEAR: year,
-        MONTH: F.unix_date(month_start) + UNIX_EPOCH_AS_MONTH,
-        WEEK: F.floor(day_number / 7) * 7,
-        DAY: day_number,
-        DAY_OF_YEAR: F.dayofyear(date),
-        MONTH_OF_YEAR: month,
-        DAY_OF_MONTH: day,
-        WEEK_OF_YEAR: F.floor(F.dayofyear(date) / 7),
-    }
-    return values[bucket].cast("long")
+    if bucket in _AS_WRITTEN:
+        return F.get(parts, _AS_WRITTEN.index(bucket))
+    if bucket == MONTH:
+        return F.unix_date(_real_date(parts, F.lit(1))).cast("long") + UNIX_EPOCH_AS_MONTH
+    date = _real_date(parts, F.get(parts, 2))
+    days = F.dayofyear(date) if bucket.aggregate else F.unix_date(date) + UNIX_EPOCH_AS_DAY
+    if bucket == WEEK:
+        return F.floor(days / 7) * 7
+    return F.floor(days / 7) if bucket == WEEK_OF_YEAR else days.cast("long")
 
 
 def bucket_ordinal(value: Column, bucket: Bucket | None) -> Column:
@@ -75,8 +70,8 @@ def bucket_ordinal(value: Column, bucket: Bucket | None) -> Column:
     return value
 
 
-def _real_date(year: Column, month: Column, day: Column) -> Column:
-    parts = [F.when(year.between(1, 9999), year), month, day]
-    midnight = [F.lit(0)] * 3
-    moment = F.try_make_timestamp_ntz(*[part.try_cast("int") for part in parts], *midnight)
-    return moment.cast("date")
+def _real_date(parts: Column, day: Column) -> Column:
+    year, zero = F.get(parts, 0), F.lit(0)
+    numbers = (F.when(year.between(1, 9999), year), F.get(parts, 1), day)
+    midnight = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in numbers), zero, zero, zero)
+    return midnight.cast("date")

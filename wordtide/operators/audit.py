@@ -11,6 +11,14 @@ from wordtide.functions.expressions import total
 from wordtide.operators.lookup import lookup
 
 
+def refuse_repeats(rows: DataFrame, *keys: str) -> None:
+    """Raise ValueError unless each of the key columns has a different value in every row."""
+    [(size, *different)] = rows.agg(F.count("*"), *map(F.count_distinct, keys)).collect()
+    for key, values in zip(keys, different):
+        if values != size:
+            raise ValueError(f"{key} must be unique, but has {values} values in {size} rows")
+
+
 def reconcile(
     texts: DataFrame, catalog: DataFrame, registry: DataFrame, finished_keys: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
@@ -14,7 +14,11 @@ from wordtide.functions.expressions import literal_rows, per_million
 from wordtide.functions.stems import stem
 from wordtide.functions.tokens import tokenize
 from wordtide.operators.corpus import Corpus, Spellings
+from wordtide.operators.ngrams import gram, word_columns
 from wordtide.operators.ranking import top_per_group
+from wordtide.runtime import materialize
+
+WILDCARD = "*"
 
 # Two tokens match under a collation if it folds them to the same non-null form.
 COLLATIONS: dict[str, Callable[[Column], Column]] = {
@@ -85,6 +89,7 @@ def smooth(rates: DataFrame, series: Sequence[str], ordinal: Column, span: Colum
 
     A window frame cannot vary by series, but the span can. So each row reads a running total just
     before and just after its span, and takes the difference: three rows per bucket at any span.
+    Rows without an ordinal have no place in time and are left out.
     """
     centre = ordinal.cast("decimal(20,0)")
     moments = F.posexplode(F.array(centre - span, centre, centre + span)).alias("_event", "_at")
@@ -95,7 +100,7 @@ def smooth(rates: DataFrame, series: Sequence[str], ordinal: Column, span: Colum
         .orderBy("_at", "_event")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    readings = rates.select("*", moments).withColumns(
+    readings = rates.where(ordinal.isNotNull()).select("*", moments).withColumns(
         {"_sum": side * F.sum(rate).over(so_far), "_count": side * F.count(rate).over(so_far)}
     )
     mean = F.try_divide(F.sum("_sum"), F.sum("_count"))
@@ -112,6 +117,23 @@ def top_documents(
     return best.select(by, "place", "filename", "hits", "nwords", *shown)
 
 
+def wildcard_search(corpus: Corpus, pattern: str, collation: str = "exact") -> DataFrame:
+    """Return ``(gram, uses, texts, share)`` for the phrases that fit a pattern like ``the * of``."""
+    tokens = _fold_phrases(corpus, {pattern}, {"exact"})[pattern]["exact"]
+    if not tokens:
+        raise ValueError(f"The pattern {pattern!r} has no tokens")
+    fold, counts = COLLATIONS[collation], corpus.counts([len(tokens)])
+    for word, token in zip(word_columns(len(tokens)), tokens):
+        if token != WILDCARD:
+            counts = counts.where(fold(F.col(word)) == fold(F.lit(token)))
+    found = materialize(
+        counts.groupBy(gram(len(tokens)).alias("gram")).agg(
+            F.sum("uses").alias("uses"), F.count("*").alias("texts")
+        )
+    )
+    return found.withColumn("share", F.col("uses") / found.agg(F.sum("uses")).scalar())
+
+
 def concordance(
     documents: DataFrame, word: str, collation: str = "lowercase", width: int = 5
 ) -> DataFrame:
@@ -133,13 +155,8 @@ def concordance(
 def _resolve(corpus: Corpus, searches: Sequence[Search]) -> list[set[Spellings]]:
     """Split the phrases as the corpus was split, and find the spellings that match each token."""
     phrases = {phrase for search in searches for phrase in (search.phrase, *search.also)}
-    typed = literal_rows(corpus.records.sparkSession, [(text,) for text in phrases], "text string")
     collations = {search.collation for search in searches}
-    folded = [
-        F.transform(tokenize("text", corpus.mode), lambda token: COLLATIONS[name](token)).alias(name)
-        for name in collations
-    ]
-    forms = {row.text: row for row in typed.select("text", *folded).collect()}
+    forms = _fold_phrases(corpus, phrases, collations)
     spellings = {
         name: _spellings(corpus, name, {form for row in forms.values() for form in row[name]})
         for name in collations
@@ -156,6 +173,14 @@ def _resolve(corpus: Corpus, searches: Sequence[Search]) -> list[set[Spellings]]
     ]
 
 
+def _fold_phrases(corpus: Corpus, phrases: set[str], collations: set[str]) -> dict[str, Row]:
+    """Return for each phrase a row that holds its tokens as each collation folds them."""
+    typed = literal_rows(corpus.records.sparkSession, [(text,) for text in phrases], "text string")
+    tokens = tokenize("text", corpus.mode)
+    folded = [F.transform(tokens, COLLATIONS[name]).alias(name) for name in collations]
+    return {row.text: row for row in typed.select("text", *folded).collect()}
+
+
 def _spellings(corpus: Corpus, collation: str, forms: set[str | None]) -> dict[str, set[str]]:
     if collation == "exact":
         return {form: {form} for form in forms}

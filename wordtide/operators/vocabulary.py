@@ -53,15 +53,6 @@ def update_vocabulary(known: DataFrame, counts: DataFrame, max_words: int = MAX_
     return added.withColumn("word_id", F.col("word_id") + highest_id).unionByName(recounted)
 
 
-def refuse_ambiguous_words(words: DataFrame) -> None:
-    """Raise ValueError unless every row of a word list has an id and a word of its own."""
-    [(rows, ids, spellings)] = words.agg(
-        F.count("*"), F.count_distinct("word_id"), F.count_distinct("word")
-    ).collect()
-    if not rows == ids == spellings:
-        raise ValueError(f"The word list has {rows} rows, but {ids} ids and {spellings} words")
-
-
 def lexicon(
     words: DataFrame, max_length: int = MAX_SEARCHABLE_LENGTH, max_id: int = MAX_SEARCHABLE_ID
 ) -> DataFrame:

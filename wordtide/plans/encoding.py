@@ -27,7 +27,6 @@ from wordtide.plans.layout import (
     IndexSettings,
     counts_schema,
     counts_table,
-    read_counts,
     read_or_empty,
     reports,
 )
@@ -114,20 +113,6 @@ def load_word_counts(
         store.replace({FINISHED: loaded.select("filename", F.lit("loaded").alias("batch_id"))})
 
 
-def compact_counts(store: Store) -> None:
-    """Rewrite each count table as one range of first words per file, after many appends.
-
-    A search then opens a few files rather than a few pages of every file. The document id is part
-    of the range, so a very common word spreads over as many tasks as it needs.
-    """
-    store.replace(
-        {
-            counts_table(n): level.orderBy("w1", "doc_id")
-            for n, level in read_counts(store).items()
-        }
-    )
-
-
 def _by_first_word(counts: DataFrame) -> DataFrame:
     """Sort without a shuffle, so that Parquet's page statistics lead a search to its first word."""
     return counts.sortWithinPartitions("w1")

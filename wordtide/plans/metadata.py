@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import TIME, Field, derived_fields, named
 from wordtide.operators import categories
+from wordtide.operators.audit import refuse_repeats
 from wordtide.operators.catalog import (
     derive_records,
     explode_field,
@@ -79,6 +80,14 @@ def derive_catalog(store: Store, catalog: Intake, fields: Sequence[Field]) -> Da
     return derived
 
 
+def import_registry(store: Store, registry: DataFrame) -> None:
+    """Start from the ``(doc_id, filename)`` ids that another run gave out."""
+    if store.has(REGISTRY):
+        raise ValueError(f"{store.folder} has given out ids already")
+    refuse_repeats(registry, "doc_id", "filename")
+    store.replace({REGISTRY: registry.select("doc_id", "filename")})
+
+
 def register_documents(store: Store, records: DataFrame, file_format: str = PARQUET) -> None:
     """Append ids for the filenames that the registry lacks. Its old files are not rewritten."""
     arrivals = assign_doc_ids(records, read_or_empty(store, REGISTRY))

@@ -4,12 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wordtide.operators.vocabulary import (
-    refuse_ambiguous_words,
-    stem_vocabulary,
-    update_vocabulary,
-    word_counts,
-)
+from wordtide.operators.audit import refuse_repeats
+from wordtide.operators.vocabulary import stem_vocabulary, update_vocabulary, word_counts
 from wordtide.plans.layout import WORDS, IndexSettings, read_or_empty
 from wordtide.runtime import materialize
 from wordtide.sources.store import PARQUET, Store
@@ -17,7 +13,7 @@ from wordtide.sources.store import PARQUET, Store
 
 def import_word_list(store: Store, words: DataFrame, file_format: str = PARQUET) -> None:
     """Start from a ready-made ``(word_id, word, uses)`` list, which saves a pass over the texts."""
-    refuse_ambiguous_words(words)
+    refuse_repeats(words, "word_id", "word")
     store.replace({WORDS: words.select("word_id", "word", "uses")}, file_format)
 
 
@@ -28,7 +24,7 @@ def update_word_list(store: Store, documents: DataFrame, file_format: str = PARQ
     """
     known = read_or_empty(store, WORDS)
     if store.has(WORDS):
-        refuse_ambiguous_words(known)
+        refuse_repeats(known, "word_id", "word")
     counts = materialize(word_counts(documents))
     words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
     if "stem" in known.columns:

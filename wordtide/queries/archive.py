@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,26 @@ YEAR = "air_date_year"
 MONTH = "air_date_month"
 MONTH_OF_YEAR = "air_date_month_year"
 
-RECORD_SCHEMA = (
-    "line_no bigint, load_no int, sent_at timestamp_ntz, filename string, air_date string, "
-    "series string, speaker string, genre array<string>, reel bigint, duration decimal(9,4), "
-    "searchstring string"
-)
+SCHEMAS = {
+    "transcripts": (
+        "line_no bigint, load_no int, sent_at timestamp_ntz, feed string, filename string, "
+        "text string"
+    ),
+    "phone_transcripts": "line_no bigint, filename string, text string",
+    "catalog_records": (
+        "line_no bigint, load_no int, sent_at timestamp_ntz, filename string, air_date string, "
+        "series string, speaker string, genre array<string>, reel bigint, duration decimal(9,4), "
+        "searchstring string"
+    ),
+    "supplement_lines": "line_no bigint, supplement string, source_file string, line string",
+    "id_registry": "doc_id bigint, filename string",
+    "completed_keys": "filename string, batch_id string",
+    "word_list": "word_id bigint, word string, uses bigint",
+    "saved_searches": (
+        "search_id bigint, phrase string, series string, genre string, time_measure string, "
+        "words_collation string, smoothing_span int"
+    ),
+}
 
 # The archive tables that hold what an earlier run left, by the index table that each one starts.
 EARLIER_STATE = {WORDS: "word_list", REGISTRY: "id_registry", FINISHED: "completed_keys"}
@@ -57,7 +72,7 @@ class Archive:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def texts(self, table: str = "transcripts") -> DataFrame:
         """Each filename's latest text."""
@@ -69,7 +84,8 @@ class Archive:
 
     def records(self, *fields: str) -> DataFrame:
         """Each filename's first catalog row, with the fields or time buckets that are named."""
-        wanted = [field for field in FIELDS if {field.name, *field.buckets} & set(fields)]
+        buckets = tuple(bucket for name, bucket in AIR_DATE.buckets.items() if name in fields)
+        wanted = [replace(AIR_DATE, derived=buckets), *(f for f in FIELDS if f.name in fields)]
         records = first_records(self.table("catalog_records"))
         return project_catalog(records, wanted, "filename").select("filename", *fields)
 

@@ -69,6 +69,11 @@ def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.withColumnRenamed("groups", "speakers")
 
 
+def lexical_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how varied each speaker's vocabulary is."""
+    return words.lexical_diversity(Archive(spark, data_dir).corpus("speaker"), "speaker")
+
+
 def trend_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each common word's yearly rate a standard error."""
     return change.trend_standard_errors(Archive(spark, data_dir).corpus(YEAR), YEAR)

@@ -62,6 +62,23 @@ def word_dispersion(corpus: Corpus, field: str) -> DataFrame:
     )
 
 
+def lexical_diversity(corpus: Corpus, field: str) -> DataFrame:
+    """Measure how varied the vocabulary of each group with words is.
+
+    The number of different words grows with a group's size, so groups are better compared by Yule's
+    K, which is higher the more words repeat, or by the entropy of their words in bits.
+    """
+    uses = F.col("uses").cast("double")
+    size = F.sum(uses)
+    return corpus.word_uses(field).groupBy(field).agg(
+        F.sum("uses").alias("nwords"),
+        F.count("*").alias("distinct_words"),
+        F.count_if(uses == 1).alias("words_used_once"),
+        (1e4 * F.sum(uses * (uses - 1)) / (size * size)).alias("yule_k"),
+        (F.log2(size) - F.sum(uses * F.log2(uses)) / size).alias("entropy"),
+    )
+
+
 def document_keywords(corpus: Corpus, limit: int = 5) -> DataFrame:
     """Label each document with its words of highest tf-idf; scores tie at nine decimals."""
     [(documents,)] = corpus.documents("nwords").agg(F.count_if(F.col("nwords") > 0)).collect()
