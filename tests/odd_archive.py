@@ -52,11 +52,11 @@ AWKWARD_NAMES = ["", " ", "D0", "d0 ", "null", "tab\tbed", "line\nfeed", "back\\
 
 AWKWARD_TEXTS = [
     "",
-    "   \r\n",
+    " \u00a0\u2028\r\n",
     "test",
     "Mr. O'Shea's test cost $3.50, etc. C# h# 1.2.3 I don't\r\nknow",
-    'tab\there "quoted" back\\slash \\t null \x00 ﻿',
-    "café café ΝΕΡΌ νερό 中文 ٣٤ 😀 𠮟 Ａ Ａ 𠮟",
+    'tab\there "quoted" back\\slash \\t null \x00 \ufeff',
+    "café cafe\u0301 ΝΕΡΌ νερό 中文 ٣٤ 😀 𠮟 Ａ Ａ 𠮟",
     "no " * 40 + "the test the test test test",
     "at the end of the day put to the test a fair test, the, test",
     " ".join(["alpha beta gamma delta epsilon zeta eta theta"] * 6),
@@ -95,7 +95,7 @@ CATALOG_LINES = [
 TEXT_LINES = [
     *(b"k1\told text", b"k1\tThe cat\tsat.\rThe cat ran.", b"k2\t", b"\tno key", b"", b"no tab"),
     *(b"k3\tbad \xff\xfe", b"bad\xc3\ttext", b"k4\t\xed\xa0\x80", b"k5\t\xc0\xaf", b"\xf0\tx\ty"),
-    *(b"stray\tcat cat", "﻿k6\tcafé".encode(), b"\xff"),
+    *(b"stray\tcat cat", "\ufeffk6\tcafé".encode(), b"\xff"),
 ]
 
 TEXT_FILES = {

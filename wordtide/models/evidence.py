@@ -39,8 +39,12 @@ def tally_words(corpus: Corpus, field: str, label: Column) -> DataFrame:
     ).agg(F.count("*").alias("texts"))
 
 
-def learn_weights(tallies: DataFrame) -> DataFrame:
-    """Weigh each word by its smoothed log odds ratio for a label, in every model at once."""
+def learn_weights(tallies: DataFrame, labels_per_text: int = 1) -> DataFrame:
+    """Weigh each word by its smoothed log odds ratio for a label, in every model at once.
+
+    If every text was tallied under several labels, it must still count only once in the totals
+    that a label is compared with.
+    """
     texts, fold = F.col("texts"), F.col("fold")
     per_model = [F.sum(F.when(fold != model, texts)) for model in range(ALL_FOLDS + 1)]
     cells = materialize(tallies.groupBy("word", "label").agg(F.array(*per_model).alias("texts")))
@@ -59,8 +63,9 @@ def learn_weights(tallies: DataFrame) -> DataFrame:
         .select("model", "word", "label", "counts.*")
     )
 
-    elsewhere = F.col("word_texts") - texts
-    own_size, other_size = F.col("label_size"), F.col("size") - F.col("label_size")
+    own_size = F.col("label_size")
+    elsewhere = F.col("word_texts") / labels_per_text - texts
+    other_size = F.col("size") / labels_per_text - own_size
     rate = F.col("word_texts") / F.col("size")
     odds_ratio = (texts + 1) / (own_size * rate + 1) * (other_size * rate + 1) / (elsewhere + 1)
     significant = log_likelihood(texts, elsewhere, own_size, other_size) >= SIGNIFICANT

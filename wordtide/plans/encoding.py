@@ -19,6 +19,7 @@ from wordtide.operators.documents import (
 from wordtide.operators.ngrams import ngram_counts
 from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans.layout import (
+    CATALOG,
     FINISHED,
     LENGTHS,
     REGISTRY,
@@ -30,6 +31,7 @@ from wordtide.plans.layout import (
     read_or_empty,
     reports,
 )
+from wordtide.plans.metadata import load_metadata
 from wordtide.plans.word_list import import_word_list
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, TSV, Store
@@ -111,6 +113,8 @@ def load_word_counts(
         store.replace({LENGTHS: _of_this_run(store, lengths)})
         loaded = read_or_empty(store, REGISTRY).join(store.read(LENGTHS), "doc_id", "left_semi")
         store.replace({FINISHED: loaded.select("filename", F.lit("loaded").alias("batch_id"))})
+        if store.has(CATALOG):
+            load_metadata(store)
 
 
 def _by_first_word(counts: DataFrame) -> DataFrame:
