@@ -26,6 +26,12 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, but with one call to the JVM for the whole list rather than one per number."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def array_sum(values: Column) -> Column:
     """Add up an array of doubles from left to right."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

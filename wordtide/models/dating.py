@@ -44,7 +44,7 @@ def train_dating_model(corpus: Corpus, year: str, store: Store) -> DataFrame:
 
     nearby = F.sequence(F.col("label") - NEARBY_YEARS, F.col("label") + NEARBY_YEARS)
     tallies = tally_words(corpus, year, label).withColumn("label", F.explode(nearby))
-    weights = materialize(learn_weights(tallies))
+    weights = materialize(learn_weights(tallies, labels_per_text=2 * NEARBY_YEARS + 1))
 
     mean_of_others = F.try_divide(
         year_sum - F.zeroifnull(known), dated - known.isNotNull().cast("long")

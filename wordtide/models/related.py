@@ -30,7 +30,8 @@ def word_vectors(corpus: Corpus, dimensions: int = 64, min_uses: int = 10) -> Da
 
     A word is described by its positive mutual information with the words before and after it, and
     that is reduced to its main directions (Levy and Goldberg, 2014). Hashing the contexts first
-    keeps the matrix to decompose at a fixed size.
+    keeps the matrix to decompose at a fixed size. Of words that differ only in case, the commonest
+    stands for all, since a search reaches the others by its collation.
     """
     profiles = materialize(_hashed_profiles(corpus, min_uses))
     cells = sum_of_matrices(profiles.select("profile"), _directions_used).toArrow()
@@ -101,7 +102,8 @@ def _hashed_profiles(corpus: Corpus, min_uses: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(HASHED_FEATURES - 1)),
         lambda feature: F.coalesce(F.col("features")[feature], F.lit(0.0)),
     )
-    common = corpus.word_uses().where(F.col("uses") >= min_uses)
+    spellings = corpus.word_uses().where(F.col("uses") >= min_uses).groupBy(F.lower("word"))
+    common = spellings.agg(F.max(F.struct("uses", "word")).alias("usual")).select("usual.*")
     words = common.join(sparse, "word").where(starts_with_letter(F.col("word")))
     return words.select("word", "uses", dense.alias("profile"))
 

@@ -13,12 +13,15 @@ from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
 from wordtide.runtime import materialize
 
-# A word tells topics apart if it is in at least this many texts and at most this share of them.
+# A word tells topics apart if it is in at least MIN_TEXTS texts and at most a small share of all.
+# In a small corpus, where that share is next to nothing, FEW_TEXTS are allowed in any case.
 MIN_TEXTS = 3
-MAX_TEXT_SHARE = 0.1
+MAX_TEXT_SHARE = 0.05
+FEW_TEXTS = 10
 
 # Online learning looks at about this many texts per step. All texts get their topics afterwards.
 _TEXTS_PER_STEP = 4000
+_PARTITIONS = 8
 _SEED = 1
 
 
@@ -35,34 +38,23 @@ def topic_trends(
     ``share`` is the topic's part of a group's topical words, and sums to 1 over the topics.
     ``texts`` counts the group's texts in which it is the strongest topic.
     """
-    words = corpus.counts([1], corpus.key, by).where(starts_with_letter(F.col("w1")))
+    spark = corpus.records.sparkSession
     texts = corpus.documents("nwords").where(F.col("nwords") > 0).count()
-    spread = corpus.counts([1]).groupBy("w1").count().where(starts_with_letter(F.col("w1")))
-    topical = spread.where(F.col("count").between(MIN_TEXTS, max_text_share * texts))
-    vocabulary = [row.w1 for row in topical.orderBy(F.desc("count"), "w1").take(vocabulary_size)]
-    spark = words.sparkSession
+    vocabulary = _topical_words(corpus, max(max_text_share * texts, FEW_TEXTS), vocabulary_size)
     if not vocabulary:
-        group = words.select(by).schema.toDDL()
+        group = corpus.documents(by).schema.toDDL()
         schema = f"topic_id int, top_words string, {group}, texts bigint, share double"
         return literal_rows(spark, [], schema)
 
-    wanted = literal_rows(spark, [(word,) for word in vocabulary], "w1 string")
-    bag = F.flatten(F.collect_list(F.array_repeat("w1", F.col("uses").cast("int"))))
-    bags = words.join(F.broadcast(wanted), "w1").groupBy(corpus.key, by).agg(bag.alias("bag"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
-    vectors = materialize(
-        vectorizer.transform(bags.sortWithinPartitions(corpus.key)).select(
-            by, F.size("bag").alias("size"), "features"
-        )
-    )
+    vectors = materialize(_count_vectors(corpus, by, vocabulary))
     model = LDA(
         k=topics,
         maxIter=steps,
         seed=_SEED,
-        subsamplingRate=min(1.0, _TEXTS_PER_STEP / texts),
+        subsamplingRate=max(min(1.0, _TEXTS_PER_STEP / texts), 1 / steps),
         learningOffset=1.0,
         topicDistributionCol="mixture",
-    ).fit(vectors)
+    ).fit(_training_sample(vectors, texts, steps))
 
     names = [
         " ".join(vocabulary[place] for place in topic.termIndices)
@@ -86,3 +78,28 @@ def topic_trends(
         "texts",
         (F.col("words") / F.sum("words").over(Window.partitionBy(by))).alias("share"),
     )
+
+
+def _topical_words(corpus: Corpus, max_texts: float, size: int) -> list[str]:
+    words = corpus.word_uses(texts=True).where(starts_with_letter(F.col("word")))
+    topical = words.where(F.col("texts").between(MIN_TEXTS, max_texts))
+    return [row.word for row in topical.orderBy(F.desc("texts"), "word").take(size)]
+
+
+def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str]) -> DataFrame:
+    """Return ``(id, <by>, size, features)`` for the texts that have any word of the vocabulary."""
+    wanted = literal_rows(corpus.records.sparkSession, zip(vocabulary), "w1 string")
+    words = corpus.counts([1], corpus.key, by).join(F.broadcast(wanted), "w1")
+    bag = F.flatten(F.collect_list(F.array_repeat("w1", F.col("uses").cast("int"))))
+    bags = words.groupBy(corpus.key, by).agg(bag.alias("bag"))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(bags)
+    return vectors.select(F.col(corpus.key).alias("id"), by, F.size("bag").alias("size"), "features")
+
+
+def _training_sample(vectors: DataFrame, texts: int, steps: int) -> DataFrame:
+    """Set aside as many texts as all steps together look at, so that no step scans the corpus.
+
+    Their order is fixed, which makes the seeded steps repeatable.
+    """
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(texts)) < _TEXTS_PER_STEP * steps)
+    return materialize(drawn.repartition(_PARTITIONS, "id").sortWithinPartitions("id"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from operator import and_, or_
 from typing import ClassVar, NamedTuple, Self
 
@@ -18,9 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wordtide.fields import named
+from wordtide.functions.expressions import is_among
 from wordtide.functions.tokens import count_phrase, tokenize
 from wordtide.operators.lookup import lookup
-from wordtide.operators.ngrams import ngram_counts, ngrams, word_columns
+from wordtide.operators.ngrams import (
+    ngram_counts,
+    ngrams,
+    stack_levels,
+    token_windows,
+    word_columns,
+)
+from wordtide.operators.sieve import Sieve, fingerprint
 from wordtide.operators.vocabulary import (
     MAX_WORDS,
     build_vocabulary,
@@ -69,6 +77,10 @@ class Corpus(ABC):
         added = {name: Link(table, anchor, many) for name in table.columns if name != anchor}
         return replace(self, links={**self.links, **added})
 
+    def with_field(self, name: str, value: Column) -> Self:
+        """Add a field that is computed from the columns of ``records``, such as a decade."""
+        return replace(self, records=self.records.withColumn(name, value))
+
     def where(self, field: str, accepts: Callable[[Column], Column]) -> Self:
         """Keep the records with an accepted value. However many they have, they count once."""
         accepted = accepts(named(field))
@@ -99,18 +111,35 @@ class Corpus(ABC):
         groups = self.documents(*fields, "nwords").groupBy(*map(named, fields))
         return groups.agg(F.count("*").alias("texts"), F.sum("nwords").alias("nwords"))
 
-    def word_uses(self, *fields: str) -> DataFrame:
-        """Return ``(word, *fields, uses)``: each word's uses in each group that has it."""
-        groups = self.occurrences(1, *fields).groupBy(F.col("w1").alias("word"), *map(named, fields))
-        return groups.agg(F.sum("uses").alias("uses"))
-
-    @abstractmethod
     def counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        """Return ``(*fields, n, w1, ..., uses)`` with exactly one row per record and phrase."""
+        """Return ``(*fields, n, w1, ..., uses)`` with one row per record and phrase."""
+        return self._spelled(self._coded_counts(levels, *fields), max(levels))
 
-    @abstractmethod
-    def occurrences(self, n: int, *fields: str) -> DataFrame:
-        """Return ``(*fields, w1, ..., wn, uses)``, to be summed; a record may repeat a phrase."""
+    def totals(
+        self, n: int, *fields: str, texts: bool = False, sieve: Sieve | None = None
+    ) -> DataFrame:
+        """Return ``(w1, ..., wn, *fields, uses)``: each phrase's uses in each group that has it.
+
+        ``texts`` adds the number of records that hold it. A ``sieve`` is applied before summing,
+        and adds the ``fingerprint`` by which to refine it.
+        """
+        rows = self._coded_counts([n], *fields) if texts else self._coded_uses(n, *fields)
+        sums = [F.sum("uses").alias("uses")]
+        if texts:
+            sums.append(F.count("*").alias("texts"))
+        if sieve:
+            rows = sieve.sift(rows, n)
+            sums.append(fingerprint(n))
+        return self._spelled(rows.groupBy(*word_columns(n), *map(named, fields)).agg(*sums), n)
+
+    def word_uses(self, *fields: str, texts: bool = False) -> DataFrame:
+        """Return the :meth:`totals` of single words, in a column ``word``."""
+        return self.totals(1, *fields, texts=texts).withColumnRenamed("w1", "word")
+
+    def runs(self, levels: Sequence[int], *fields: str) -> DataFrame:
+        """Return ``(n, *fields, uses)``: the uses of all phrases of a length, if there are any."""
+        groups = self._coded_counts(levels, *fields).groupBy("n", *map(named, fields))
+        return groups.agg(F.sum("uses").alias("uses"))
 
     @abstractmethod
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
@@ -120,6 +149,18 @@ class Corpus(ABC):
     def only_words(self, words: DataFrame) -> Self:
         """Look only at phrases made of these rows of the word list. ``nwords`` stays as it is."""
 
+    @abstractmethod
+    def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
+        """The rows of :meth:`counts`, with the words in the form in which they are kept."""
+
+    def _coded_uses(self, n: int, *fields: str) -> DataFrame:
+        """Like :meth:`_coded_counts`, but a record may have several rows for a phrase."""
+        return self._coded_counts([n], *fields)
+
+    def _spelled(self, rows: DataFrame, width: int) -> DataFrame:
+        """Turn the word columns from the form in which they are kept into text."""
+        return rows
+
     def _is_list(self, field: str) -> bool:
         schema = self.records.schema
         return field in schema.names and isinstance(schema[field].dataType, ArrayType)
@@ -183,12 +224,18 @@ class TextCorpus(Corpus):
                 nwords = F.array_size(F.array_compact(tokens))
         return cls(catalogued.withColumn("nwords", nwords.cast("long")), words, mode, links={})
 
-    def counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        return ngram_counts(self.documents(*fields, "tokens"), levels)
-
-    def occurrences(self, n: int, *fields: str) -> DataFrame:
-        runs = ngrams(self.documents(*fields, "tokens"), n)
-        return runs.withColumn("uses", F.lit(1).cast("long"))
+    def runs(self, levels: Sequence[int], *fields: str) -> DataFrame:
+        windows = token_windows(self.documents(*fields, "tokens"), max(levels))
+        gaps = [F.when(F.isnull(word), n) for n, word in enumerate(word_columns(max(levels)))]
+        longest = F.coalesce(*gaps, F.lit(max(levels))).alias("_longest")
+        return (
+            windows.groupBy(longest, *map(named, fields))
+            .agg(F.count("*").alias("uses"))
+            .withColumn("n", F.explode(F.lit(list(levels))))
+            .where(F.col("n") <= F.col("_longest"))
+            .groupBy("n", *map(named, fields))
+            .agg(F.sum("uses").alias("uses"))
+        )
 
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
         uses = [F.coalesce(count_phrase(F.col("tokens"), phrase), F.lit(0)) for phrase in phrases]
@@ -198,6 +245,12 @@ class TextCorpus(Corpus):
         masked = encode_tokens(self.records, words, self.key, to="word")
         return replace(self, records=masked, words=words)
 
+    def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
+        return ngram_counts(self.documents(*fields, "tokens"), levels)
+
+    def _coded_uses(self, n: int, *fields: str) -> DataFrame:
+        return ngrams(self.documents(*fields, "tokens"), n).withColumn("uses", F.lit(1))
+
     def _is_list(self, field: str) -> bool:
         return field != "tokens" and super()._is_list(field)
 
@@ -210,27 +263,13 @@ class IndexedCorpus(Corpus):
 
     key: ClassVar[str] = "doc_id"
 
-    def counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        spelled = [
-            spell_out(self._level(n), self.words, word_columns(n), "inner").withColumn("n", F.lit(n))
-            for n in levels
-        ]
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), spelled)
-        return stacked.join(self.documents(self.key, *fields), self.key).select(
-            *map(named, fields), "n", *word_columns(max(levels)), "uses"
-        )
-
-    def occurrences(self, n: int, *fields: str) -> DataFrame:
-        return self.counts([n], *fields).drop("n")
-
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
         wanted = frozenset().union(*(accepted for phrase in phrases for accepted in phrase))
         ids = dict(self.words.where(F.col("word").isin(*wanted)).select("word", "word_id").collect())
 
         def matches(phrase: Spellings) -> Column:
             accepted = [[ids[word] for word in words if word in ids] for words in phrase]
-            columns = map(F.col, word_columns(len(phrase)))
-            return reduce(and_, (column.isin(known) for column, known in zip(columns, accepted)))
+            return reduce(and_, map(is_among, word_columns(len(phrase)), accepted))
 
         def found_at(n: int) -> DataFrame:
             tests = [matches(phrase) if len(phrase) == n else F.lit(False) for phrase in phrases]
@@ -245,11 +284,27 @@ class IndexedCorpus(Corpus):
         return rows.select(*map(named, fields), F.array(*uses).alias("hits"))
 
     def only_words(self, words: DataFrame) -> IndexedCorpus:
-        ids = [row.word_id for row in words.select("word_id").take(MAX_PUSHED_IDS + 1)]
-        wanted = F.col("w1").isin(ids) if len(ids) <= MAX_PUSHED_IDS else F.lit(True)
-        tables = {n: table.where(wanted) for n, table in self.count_tables.items()}
+        listed = words.select("word_id")
+        ids = [row.word_id for row in listed.take(MAX_PUSHED_IDS + 1)]
+        small = len(ids) <= MAX_PUSHED_IDS or fits_broadcast(listed)
+
+        def keep(table: DataFrame, word: str) -> DataFrame:
+            if len(ids) <= MAX_PUSHED_IDS:
+                return table.where(is_among(word, ids))
+            return lookup(table, listed.toDF(word), word, "left_semi", small=small)
+
+        tables = {n: reduce(keep, word_columns(n), table) for n, table in self.count_tables.items()}
         return replace(self, words=words, count_tables=tables)
 
+    def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
+        stacked = stack_levels({n: self._level(n) for n in levels})
+        return stacked.join(self.documents(self.key, *fields), self.key).select(
+            *map(named, fields), "n", *word_columns(max(levels)), "uses"
+        )
+
+    def _spelled(self, rows: DataFrame, width: int) -> DataFrame:
+        return spell_out(rows, self.words, word_columns(width))
+
     def _level(self, n: int) -> DataFrame:
         if n not in self.count_tables:
             raise ValueError(f"The index holds no phrases of {n} tokens")

@@ -13,6 +13,9 @@ from wordtide.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_CELLS_PER_ROW = 32
+_CELLS_PER_SUMMARY = 2_000_000
+
 
 def to_matrix(column: pa.ListArray) -> np.ndarray:
     """View a batch of equally long arrays as the rows of a matrix."""
@@ -33,10 +36,30 @@ def sum_of_matrices(vectors: DataFrame, summarize: Callable[[np.ndarray], np.nda
     """
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = sum(summarize(to_matrix(batch.column(0))) for batch in batches if len(batch))
+        so_far = sum(map(summarize, _in_large_matrices(batches)))
         if isinstance(so_far, np.ndarray):
-            cells = [np.arange(so_far.size), so_far.ravel().astype(float)]
-            yield pa.record_batch(cells, names=["cell", "value"])
+            starts = np.arange(0, so_far.size, _CELLS_PER_ROW, dtype=np.int32)
+            blocks = pa.ListArray.from_arrays([*starts, so_far.size], so_far.ravel().astype(float))
+            yield pa.record_batch([starts, blocks], names=["start", "values"])
+
+    sums = [F.sum(F.get("values", place)) for place in range(_CELLS_PER_ROW)]
+    return (
+        vectors.mapInArrow(accumulate, "start int, values array<double>")
+        .groupBy("start")
+        .agg(F.array(*sums).alias("values"))
+        .select("start", F.posexplode("values").alias("place", "value"))
+        .select((F.col("start") + F.col("place")).alias("cell"), "value")
+        .dropna()
+    )
+
 
-    partial_sums = vectors.mapInArrow(accumulate, "cell bigint, value double")
-    return partial_sums.groupBy("cell").agg(F.sum("value").alias("value"))
+def _in_large_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Join small batches, so that a large summary is not made for every few rows."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(to_matrix(batch.column(0)))
+        if sum(matrix.size for matrix in waiting) >= _CELLS_PER_SUMMARY:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)

@@ -7,7 +7,8 @@ outside the word list; no run holds one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,7 @@ def run_total(n: Column | int) -> Column:
 
 def ngrams(documents: DataFrame, n: int) -> DataFrame:
     """Return one row for every run of ``n`` adjacent tokens. Runs overlap."""
-    words = word_columns(n)
-    shifted = [
-        F.slice("tokens", place, run_total(n)).alias(word) for place, word in enumerate(words, 1)
-    ]
-    runs = F.explode("tokens").alias("w1") if n == 1 else F.inline(F.arrays_zip(*shifted))
-    return documents.select("*", runs).drop("tokens").dropna(subset=words)
+    return token_windows(documents, n).dropna(subset=word_columns(n))
 
 
 def token_windows(documents: DataFrame, width: int) -> DataFrame:
@@ -83,6 +79,13 @@ def ngram_counts(documents: DataFrame, levels: Sequence[int] = LEVELS) -> DataFr
     return documents.mapInArrow(count, schema)
 
 
+def stack_levels(tables: Mapping[int, DataFrame]) -> DataFrame:
+    """Stack count tables by level as ``(doc_id, n, w1, ..., uses)``, with nulls beyond ``n``."""
+    levels = [table.withColumn("n", F.lit(n)) for n, table in tables.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
+    return stacked.select("doc_id", "n", *word_columns(max(tables)), "uses")
+
+
 def locally_frequent_ngrams(documents: DataFrame, levels: Sequence[int], share: float) -> DataFrame:
     """Count runs over each batch of documents, keeping those above ``share`` of the batch's runs.
 

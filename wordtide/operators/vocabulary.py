@@ -66,17 +66,14 @@ def stem_vocabulary(words: DataFrame) -> DataFrame:
     return words.withColumn("stem", stem(F.col("word")))
 
 
-def spell_out(
-    counts: DataFrame, words: DataFrame, columns: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Replace the word ids in ``columns`` by their words; ``inner`` drops rows with unlisted ids."""
-    spellings = words.select("word_id", "word")
+def spell_out(counts: DataFrame, words: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the word ids in ``columns`` by their words."""
+    spellings, spelled = words.select("word_id", "word"), counts
     small = fits_broadcast(spellings)
     for column in columns:
-        counts = counts.withColumnRenamed(column, "word_id")
-        counts = lookup(counts, spellings.toDF("word_id", column), "word_id", how, small=small)
-        counts = counts.drop("word_id")
-    return counts
+        coded = spelled.withColumnRenamed(column, "_id")
+        spelled = lookup(coded, spellings.toDF("_id", column), "_id", "left", small=small).drop("_id")
+    return spelled.select(*map(named, counts.columns))
 
 
 def encode_tokens(documents: DataFrame, words: DataFrame, key: str, to: str = "word_id") -> DataFrame:

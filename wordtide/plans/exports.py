@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.ngrams import LEVELS
-from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 from wordtide.studies.phrases import ngram_year_table
 
@@ -28,7 +27,7 @@ def export_ngram_years(
 
     The yearly totals of texts and words go beside them. A rerun replaces the whole export at once.
     """
-    counts = materialize(ngram_year_table(corpus, year, levels, min_uses))
+    counts = ngram_year_table(corpus, year, levels, min_uses)
     tables = {year_table(n): counts.where(F.col("n") == n) for n in levels}
     with output.transaction():
         output.forget(*map(year_table, output.get("exported_levels", [])))

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordtide.fields import TIME, Field, refuse_name_collisions
 from wordtide.functions.dates import BUCKETS, Bucket
 from wordtide.operators.corpus import IndexedCorpus
-from wordtide.operators.ngrams import LEVELS, word_columns
+from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
 
@@ -154,10 +152,7 @@ def read_counts(store: Store) -> dict[int, DataFrame]:
 
 def stacked_counts(store: Store) -> DataFrame:
     """All count tables as ``(doc_id, n, w1, ..., uses)``, with null word ids beyond ``n``."""
-    tables = read_counts(store)
-    levels = [table.withColumn("n", F.lit(n)) for n, table in tables.items()]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-    return stacked.select("doc_id", "n", *word_columns(max(tables)), "uses")
+    return stack_levels(read_counts(store))
 
 
 def open_corpus(store: Store) -> IndexedCorpus:

@@ -16,9 +16,8 @@ SKETCH_TOTALS = "phrase_sketch_totals"
 def store_phrase_sketch(store: Store, documents: DataFrame) -> None:
     """Summarize tokenized documents, without knowing which phrases will be asked for."""
     documents, levels = materialize(documents.select("tokens")), IndexSettings.of(store).levels
-    store.replace(
-        {SKETCH: phrase_sketch(documents, levels), SKETCH_TOTALS: run_totals(documents, levels)}
-    )
+    sketch = phrase_sketch(documents, max(levels))
+    store.replace({SKETCH: sketch, SKETCH_TOTALS: run_totals(documents, levels)})
 
 
 def sketched_phrase_counts(store: Store, searches: DataFrame) -> DataFrame:

@@ -115,9 +115,7 @@ def word_bursts(
     corpus = corpus.where(month, lambda value: value.isNotNull())
     months = materialize(corpus.lengths(month).drop("texts"))
     monthly = (
-        corpus.counts([1], month)
-        .groupBy(F.col("w1").alias("word"), month)
-        .agg(F.sum("uses").alias("uses"), F.count("*").alias("texts"))
+        corpus.word_uses(month, texts=True)
         .withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
         .where((F.col("uses") >= min_uses) & (F.col("texts") >= min_texts))
     )
@@ -208,14 +206,13 @@ def word_context_shift(
 
     A low ``similarity`` hints at a change of meaning. It is null without neighbours in a period.
     """
-    corpus = plausibly_dated(corpus, year)
-    late = F.col(year) >= late_from
+    corpus = plausibly_dated(corpus, year).with_field("late", F.col(year) >= late_from)
     by_period = [
-        total(F.when(~late, F.col("uses"))).alias("early_uses"),
-        total(F.when(late, F.col("uses"))).alias("late_uses"),
+        total(F.when(~F.col("late"), F.col("uses"))).alias("early_uses"),
+        total(F.when(F.col("late"), F.col("uses"))).alias("late_uses"),
     ]
-    words = corpus.occurrences(1, year).groupBy(F.col("w1").alias("word")).agg(*by_period)
-    pairs = corpus.occurrences(2, year).groupBy("w1", "w2").agg(*by_period)
+    words = corpus.word_uses("late").groupBy("word").agg(*by_period)
+    pairs = corpus.totals(2, "late").groupBy("w1", "w2").agg(*by_period)
 
     before, after = F.col("early_uses").cast("double"), F.col("late_uses").cast("double")
     lengths = F.sqrt(F.sum(before * before) * F.sum(after * after))

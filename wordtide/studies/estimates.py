@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import per_million, total
 from wordtide.functions.tokens import count_phrase, tokenize
 from wordtide.operators.lookup import lookup
+from wordtide.operators.matrices import sum_of_matrices
 from wordtide.operators.ngrams import (
     LEVELS,
     gram,
     locally_frequent_ngrams,
-    ngrams,
     run_total,
     token_windows,
     word_columns,
 )
-from wordtide.runtime import materialize
+from wordtide.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -30,7 +32,8 @@ MERGE_FAN_IN = 256
 
 # A count-min sketch of this shape errs by over a ten-thousandth of the runs for at most one phrase
 # in 280: (10,000 / width) ** depth.
-SKETCH_WIDTH = 65_536
+SKETCH_BITS = 16
+SKETCH_WIDTH = 2**SKETCH_BITS
 SKETCH_DEPTH = 3
 
 QUANTILE_ACCURACY = 1000
@@ -44,9 +47,6 @@ def run_totals(documents: DataFrame, levels: Sequence[int] = LEVELS) -> DataFram
 
 def approx_distinct_ngrams(documents: DataFrame, by: str, levels: Sequence[int] = LEVELS) -> DataFrame:
     """Estimate the different phrases of each length per non-null ``by``, and under null overall."""
-    hashes = {
-        n: F.when(F.col(f"w{n}").isNotNull(), F.xxhash64(*word_columns(n))) for n in levels
-    }
     summaries = [
         F.struct(
             F.lit(n).alias("n"),
@@ -58,7 +58,7 @@ def approx_distinct_ngrams(documents: DataFrame, by: str, levels: Sequence[int]
     windows = token_windows(documents.select(by, _token_hashes(F.col("tokens"))), max(levels))
     part = (F.spark_partition_id() % MERGE_FAN_IN).alias("part")
     return (
-        windows.select(by, part, *(value.alias(f"hash{n}") for n, value in hashes.items()))
+        windows.select(by, part, *(_run_hash(n).alias(f"hash{n}") for n in levels))
         .groupBy(by, "part")
         .agg(F.array(*summaries).alias("summaries"))
         .select(by, F.inline("summaries"))
@@ -90,27 +90,28 @@ def approx_frequent_ngrams(
     return with_runs.where(F.col("uses") >= (share - slack) * F.col("runs"))
 
 
-def phrase_sketch(documents: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
-    """Summarize all runs as a count-min sketch of ``(n, cell, uses)``, whose size is fixed."""
-    hashed = documents.select(_token_hashes(F.col("tokens")))
-
-    def level(n: int) -> DataFrame:
-        cells = ngrams(hashed, n).select(_sketch_cells(F.xxhash64(*word_columns(n))))
-        return cells.groupBy("cell").agg(F.lit(n).alias("n"), F.count("*").alias("uses"))
-
-    return reduce(DataFrame.union, map(level, levels))
+def phrase_sketch(documents: DataFrame, longest: int = max(LEVELS)) -> DataFrame:
+    """Summarize all runs up to a length as a count-min sketch of ``(cell, uses)``, of fixed size."""
+    windows = token_windows(documents.select(_token_hashes(F.col("tokens"))), longest)
+    hashes = [F.zeroifnull(_run_hash(n)) for n in range(1, longest + 1)]
+    cells = sum_of_matrices(windows.select(F.array(*hashes)), _count_into_cells)
+    return cells.select("cell", F.col("value").cast("long").alias("uses")).where("uses > 0")
 
 
 def estimate_phrase_counts(
     sketch: DataFrame, totals: DataFrame, searches: DataFrame, mode: str = "words"
 ) -> DataFrame:
     """Answer ``(search_id, phrase)`` rows from a sketch and its run totals; never too low."""
+    n, phrase_hash = F.array_size("tokens"), F.xxhash64("tokens")
+    cells = [
+        ((n - 1) * SKETCH_DEPTH + row).cast("long") * SKETCH_WIDTH
+        + F.shiftright(phrase_hash, row * SKETCH_BITS).bitwiseAND(SKETCH_WIDTH - 1)
+        for row in range(SKETCH_DEPTH)
+    ]
     hashed = searches.select("search_id", _token_hashes(tokenize("phrase", mode)))
-    probes = hashed.select(
-        "search_id", F.array_size("tokens").alias("n"), _sketch_cells(F.xxhash64("tokens"))
-    )
+    probes = hashed.select("search_id", n.alias("n"), F.explode(F.array(*cells)).alias("cell"))
     return (
-        lookup(probes.join(F.broadcast(totals), "n"), sketch, ["n", "cell"], "left")
+        lookup(probes.join(F.broadcast(totals), "n"), sketch, "cell", "left")
         .groupBy("search_id", "n", "runs")
         .agg(F.min(F.zeroifnull("uses")).alias("uses"))
     )
@@ -154,9 +155,17 @@ def _token_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens")
 
 
-def _sketch_cells(phrase_hash: Column) -> Column:
-    cells = [
-        F.pmod(F.xxhash64(phrase_hash, F.lit(row)), F.lit(SKETCH_WIDTH)) + row * SKETCH_WIDTH
-        for row in range(SKETCH_DEPTH)
-    ]
-    return F.explode(F.array(*cells)).alias("cell")
+def _run_hash(n: int) -> Column:
+    """Hash the first ``n`` tokens of a window; null if the document ends before."""
+    return F.when(F.col(f"w{n}").isNotNull(), F.xxhash64(*word_columns(n)))
+
+
+def _count_into_cells(hashes: np.ndarray) -> np.ndarray:
+    """Count runs, one column of hashes per level; each row of a sketch reads bits of its own."""
+    cells = np.zeros((hashes.shape[1], SKETCH_DEPTH, SKETCH_WIDTH), dtype=np.int64)
+    for level, column in enumerate(hashes.T):
+        runs = column[column != 0]
+        for row in range(SKETCH_DEPTH):
+            places = (runs >> row * SKETCH_BITS) & (SKETCH_WIDTH - 1)
+            cells[level, row] = np.bincount(places, minlength=SKETCH_WIDTH)
+    return cells

@@ -21,49 +21,57 @@ _MAX_CHECKS = 200
 def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Return ``(word, followers, centrality)``: PageRank over adjacent pairs, weighted by uses.
 
-    The walk goes on until a step changes no word's centrality by more than ``tolerance`` of itself.
+    The walk goes on until five steps change no centrality by more than ``tolerance`` of itself.
     """
     nodes = corpus.word_uses().select("word", F.monotonically_increasing_id().alias("node"))
     nodes = materialize(nodes)
     small = fits_broadcast(nodes)
-    pairs = corpus.occurrences(2).groupBy("w1", "w2").agg(F.sum("uses").alias("uses"))
+    pairs = corpus.totals(2)
     for word, end in (("w1", "node"), ("w2", "follower")):
         pairs = lookup(pairs, nodes.toDF(word, end), word, small=small).drop(word)
-    links = materialize(pairs)
-    outgoing = links.groupBy("node").agg(F.count("*").alias("followers"), F.sum("uses").alias("out"))
-    nodes = materialize(nodes.join(outgoing, "node", "left").fillna({"followers": 0}))
+    links = materialize(pairs.repartition("follower").sortWithinPartitions("follower"))
+    is_loop = F.col("node") == F.col("follower")
+    outgoing = links.groupBy("node").agg(
+        F.count("*").alias("followers"),
+        F.sum("uses").alias("out"),
+        (damping * F.sum(F.when(is_loop, F.col("uses"))) / F.sum("uses")).alias("stays"),
+    )
+    nodes = materialize(nodes.join(outgoing, "node", "left").fillna({"followers": 0, "stays": 0}))
 
-    rank, ranks = F.col("rank"), nodes.select("node", "out", F.lit(1.0).alias("rank"))
-    ranks = ranks.withColumn("earlier", F.lit(0.0))
+    rank, earlier = F.col("rank"), F.col("earlier")
+    ranks = nodes.drop("word", "followers").withColumns({"rank": F.lit(1.0), "earlier": F.lit(None)})
     for _ in range(_MAX_CHECKS):
-        [(size, mass, stranded, change)] = ranks.agg(
+        [(size, mass, stranded, drift)] = ranks.agg(
             F.count("*"),
             F.sum(rank),
             total(F.when(F.col("out").isNull(), rank)),
-            F.max(F.abs(rank - F.col("earlier")) / rank),
+            F.max(rank / earlier) / F.min(rank / earlier) - 1,
         ).collect()
-        if size == 0 or change <= tolerance:
+        if size == 0 or (drift is not None and drift <= tolerance):
             centrality = (rank / F.lit(mass)).alias("centrality")
             return nodes.join(ranks, "node").select("word", "followers", centrality)
-        jump = ((1 - damping) * mass + damping * stranded) / size
+        jump = F.lit(((1 - damping) * mass + damping * stranded) / size)
+        jumps = ranks.withColumns({"earlier": rank, "rank": jump})
         for _ in range(_STEPS_PER_CHECK):
-            ranks = _walk_one_step(ranks, nodes, links, damping, jump, small)
+            ranks = _walk_one_step(ranks, jumps, links.where(~is_loop), damping, small)
         ranks = materialize(ranks)
     raise RuntimeError(f"The walk did not settle to within {tolerance}")
 
 
 def _walk_one_step(
-    ranks: DataFrame, nodes: DataFrame, links: DataFrame, damping: float, jump: float, small: bool
+    ranks: DataFrame, jumps: DataFrame, links: DataFrame, damping: float, small: bool
 ) -> DataFrame:
-    """Advance ``rank`` by one step, and ``earlier`` with it, so that it stays one step behind."""
-    amounts = ("rank", "earlier")
-    offered = ranks.select("node", *((damping * F.col(a) / F.col("out")).alias(a) for a in amounts))
+    """Give each word the rank that it gets by jumps and the rank that links pass on to it.
+
+    A word that follows itself is the slowest to settle, so all its repeats are taken in one step.
+    """
+    offered = ranks.select("node", (damping * F.col("rank") / F.col("out")).alias("per_use"))
     passed = lookup(links, offered, "node", small=small).select(
-        F.col("follower").alias("node"), *((F.col(a) * F.col("uses")).alias(a) for a in amounts)
+        F.col("follower").alias("node"), (F.col("per_use") * F.col("uses")).alias("rank")
     )
-    jumped = nodes.select("node", "out", *(F.lit(jump).alias(amount) for amount in amounts))
-    arrivals = jumped.unionByName(passed, allowMissingColumns=True).groupBy("node")
-    return arrivals.agg(F.max("out").alias("out"), *(F.sum(a).alias(a) for a in amounts))
+    arrivals = jumps.unionByName(passed, allowMissingColumns=True).groupBy("node")
+    kept = [F.max(name).alias(name) for name in ("out", "stays", "earlier")]
+    return arrivals.agg(*kept, (F.sum("rank") / (1 - F.max("stays"))).alias("rank"))
 
 
 def collocation_families(

@@ -13,32 +13,60 @@ from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import LEVELS, gram, token_windows, word_columns
 from wordtide.operators.ranking import top_per_group
+from wordtide.operators.sieve import Sieve
 from wordtide.operators.vocabulary import build_vocabulary, encode_tokens, word_counts
 from wordtide.runtime import materialize
-from wordtide.studies.timeline import PLAUSIBLE_YEARS, plausibly_dated
+from wordtide.studies.timeline import plausibly_dated
 
 WORD_LIST_SIZES = (100, 1_000, 10_000, 100_000, 1_000_000)
 
-_MASK_BITS = 64
+
+def recurring_phrases(
+    corpus: Corpus, levels: Sequence[int], min_uses: int, by: str, texts: bool = False
+) -> DataFrame:
+    """Return ``(n, gram, <by>, uses, first, last)`` for the phrases with ``min_uses`` in all.
+
+    ``first`` and ``last`` are the least and greatest ``by`` of the phrase, and ``texts`` is as in
+    :meth:`Corpus.totals`. Levels are counted from the shortest up, each sifted by the one before.
+    """
+    sieve, found = Sieve(), []
+    for n in sorted(levels):
+        key = ["fingerprint", *word_columns(n)]
+        overall = {"all_uses": F.sum("uses"), "first": F.min(by), "last": F.max(by)}
+        recurring = materialize(
+            corpus.totals(n, by, texts=texts, sieve=sieve)
+            .withColumns({name: of.over(Window.partitionBy(key)) for name, of in overall.items()})
+            .where(F.col("all_uses") >= min_uses)
+        )
+        if 1 < n < max(levels):
+            sieve = sieve.refined(recurring, n)
+        spelled = recurring.select(F.lit(n).alias("n"), gram(n).alias("gram"), "*")
+        found.append(spelled.drop("all_uses", *key))
+    return reduce(DataFrame.union, found)
 
 
 def ngram_year_table(
     corpus: Corpus, year: str, levels: Sequence[int] = LEVELS, min_uses: int = 10
 ) -> DataFrame:
     """Return ``(n, gram, year, uses, texts, per_million)`` for phrases with ``min_uses`` in all."""
-    all_uses = F.sum("uses").over(Window.partitionBy("gram"))
-    yearly = _phrases_by(corpus, year, levels).withColumn("all_uses", all_uses)
-    recurring = yearly.where(F.col("all_uses") >= min_uses)
+    yearly = recurring_phrases(corpus, levels, min_uses, year, texts=True)
     sizes = materialize(corpus.lengths(year).drop("texts"))
-    return lookup(recurring, sizes, year, null_matches=True).select(
+    return lookup(yearly, sizes, year, null_matches=True).select(
         "n", "gram", year, "uses", "texts", per_million("uses", "nwords").alias("per_million")
     )
 
 
-def top_ngrams(corpus: Corpus, by: str, levels: Sequence[int] = LEVELS, limit: int = 20) -> DataFrame:
+def top_ngrams(
+    corpus: Corpus, by: str, levels: Sequence[int] = LEVELS, limit: int = 20
+) -> DataFrame:
     """Rank the most used phrases of each length for each value of a field."""
-    best = top_per_group(_phrases_by(corpus, by, levels), [by, "n"], [F.desc("uses"), "gram"], limit)
-    return best.select(by, "n", "place", "gram", "uses", "texts")
+
+    def best(n: int) -> DataFrame:
+        summed = corpus.totals(n, by, texts=True).select(by, gram(n).alias("gram"), "uses", "texts")
+        ranked = top_per_group(summed, [by], [F.desc("uses"), "gram"], limit)
+        return ranked.select(by, F.lit(n).alias("n"), "place", "gram", "uses", "texts")
+
+    return reduce(DataFrame.union, map(best, levels))
 
 
 def phrase_completions(
@@ -46,41 +74,45 @@ def phrase_completions(
 ) -> DataFrame:
     """List the likeliest next words of every phrase that is continued at least ``min_uses`` times.
 
-    A context has at most one row per word of the word list, whatever its share of the corpus.
+    A context has at most one row per word of the word list, whatever its share of the corpus. It is
+    also a phrase of the level below, so each level tells the next which contexts to look at.
     """
-
-    def continuations(n: int) -> DataFrame:
-        return corpus.occurrences(n).select(
-            F.lit(n).alias("n"),
-            gram(n - 1).alias("context"),
-            F.col(f"w{n}").alias("next_word"),
-            "uses",
+    sieve, completions = Sieve(both_ends=False), []
+    is_likely, is_common = F.col("place") <= limit, F.col("uses") >= min_uses
+    for n in sorted(levels):
+        *words, last = word_columns(n)
+        context = Window.partitionBy(F.xxhash64(*words), *words).orderBy(F.desc("uses"), last)
+        whole = context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranks = {"place": F.row_number().over(context), "context_uses": F.sum("uses").over(whole)}
+        ranked = materialize(
+            corpus.totals(n, sieve=sieve)
+            .withColumns(ranks)
+            .where((F.col("context_uses") >= min_uses) & (is_likely | is_common))
         )
-
-    summed = (
-        reduce(DataFrame.union, map(continuations, levels))
-        .groupBy("n", "context", "next_word")
-        .agg(F.sum("uses").alias("uses"))
-        .withColumn("context_uses", F.sum("uses").over(Window.partitionBy("context")))
-        .where(F.col("context_uses") >= min_uses)
-    )
-    return top_per_group(summed, ["context"], [F.desc("uses"), "next_word"], limit).select(
-        *("n", "context", "place", "next_word", "uses", "context_uses"),
-        (F.col("uses") / F.col("context_uses")).alias("probability"),
-    )
+        if n < max(levels):
+            sieve = sieve.refined(ranked.where(is_common), n)
+        completions.append(
+            ranked.where(is_likely).select(
+                F.lit(n).alias("n"),
+                gram(n - 1).alias("context"),
+                "place",
+                F.col(last).alias("next_word"),
+                "uses",
+                "context_uses",
+                (F.col("uses") / F.col("context_uses")).alias("probability"),
+            )
+        )
+    return reduce(DataFrame.union, completions)
 
 
-def word_pairs(corpus: Corpus, min_uses: int) -> DataFrame:
+def word_pairs(corpus: Corpus, min_uses: int, texts: bool = False) -> DataFrame:
     """Return the adjacent pairs with ``min_uses``, beside sums that include the rarer pairs too.
 
     ``first_uses`` counts the pairs that start with ``word1``, ``second_uses`` those that end with
     ``word2``, and ``all_uses`` all pairs.
     """
-    pairs = materialize(
-        corpus.counts([2])
-        .groupBy(F.col("w1").alias("word1"), F.col("w2").alias("word2"))
-        .agg(F.sum("uses").alias("uses"), F.count("*").alias("texts"))
-    )
+    pairs = corpus.totals(2, texts=texts).withColumnsRenamed({"w1": "word1", "w2": "word2"})
+    pairs = materialize(pairs)
     firsts = materialize(pairs.groupBy("word1").agg(F.sum("uses").alias("first_uses")))
     seconds = materialize(pairs.groupBy("word2").agg(F.sum("uses").alias("second_uses")))
     common = pairs.where(F.col("uses") >= min_uses)
@@ -93,7 +125,7 @@ def collocations(corpus: Corpus, min_uses: int = 5) -> DataFrame:
     uses, first, second = (
         F.col(name).cast("double") for name in ("uses", "first_uses", "second_uses")
     )
-    return word_pairs(corpus, min_uses).select(
+    return word_pairs(corpus, min_uses, texts=True).select(
         *("word1", "word2", "uses", "texts"),
         F.log2(uses * F.col("all_uses") / (first * second)).alias("pmi"),
         (2 * uses / (first + second)).alias("dice"),
@@ -103,62 +135,24 @@ def collocations(corpus: Corpus, min_uses: int = 5) -> DataFrame:
 def vocabulary_growth(corpus: Corpus, year: str, levels: Sequence[int] = LEVELS) -> DataFrame:
     """Count, per length and year, the phrases in use, those first seen and those last seen.
 
-    A phrase's years are gathered as bits, so all phrases pass through a single shuffle.
+    Only phrases that recur are followed. Each use left over is a phrase of its own, which is both
+    new and last seen in its year.
     """
     corpus = plausibly_dated(corpus, year)
-    first_year, last_year = PLAUSIBLE_YEARS
-    starts = range(first_year, last_year + 1, _MASK_BITS)
-    runs = reduce(
-        DataFrame.union,
-        (
-            corpus.occurrences(n, year).select(F.lit(n).alias("n"), gram(n).alias("gram"), year, "uses")
-            for n in levels
-        ),
-    )
-
-    def bit(offset):
-        return F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
-
-    masks = {
-        f"years_from_{start}": F.bit_or(
-            F.when(F.col(year).between(start, start + _MASK_BITS - 1), bit(F.col(year) - start))
-        )
-        for start in starts
-    }
-    patterns = (
-        runs.groupBy("n", "gram")
-        .agg(*(mask.alias(name) for name, mask in masks.items()))
-        .groupBy("n", *masks)
-        .agg(F.count("*").alias("grams"))
+    recurring = recurring_phrases(corpus, levels, 2, year)
+    followed = recurring.groupBy("n", year).agg(
+        F.sum("uses").alias("recurring_uses"),
+        F.count("*").alias("distinct_grams"),
+        F.count_if(F.col(year) == F.col("first")).alias("new_grams"),
+        F.count_if(F.col(year) == F.col("last")).alias("last_seen_grams"),
     )
-
-    def is_used(candidate):
-        offset = candidate - first_year
-        mask = F.get(F.array(*masks), F.floor(offset / _MASK_BITS).cast("int"))
-        return mask.bitwiseAND(bit(offset % _MASK_BITS)) != 0
-
-    uses = materialize(runs.groupBy("n", year).agg(F.sum("uses").alias("uses")))
-    [(years,)] = uses.agg(F.collect_set(year)).collect()
-    grams = F.col("grams")
-    yearly = (
-        patterns.withColumn("years", F.filter(F.lit(years).cast("array<bigint>"), is_used))
-        .select(
-            "n",
-            grams,
-            F.array_min("years").alias("first_year"),
-            F.array_max("years").alias("last_year"),
-            "years",
-        )
-        .withColumn(year, F.explode("years"))
-        .groupBy("n", year)
-        .agg(
-            F.sum(grams).alias("distinct_grams"),
-            total(F.when(F.col(year) == F.col("first_year"), grams)).alias("new_grams"),
-            total(F.when(F.col(year) == F.col("last_year"), grams)).alias("last_seen_grams"),
-        )
+    yearly = corpus.runs(levels, year).join(followed, ["n", year], "left").fillna(0)
+    single = F.col("uses") - F.col("recurring_uses")
+    counted = yearly.withColumns(
+        {name: F.col(name) + single for name in ("distinct_grams", "new_grams", "last_seen_grams")}
     )
     so_far = F.sum("new_grams").over(Window.partitionBy("n").orderBy(year))
-    return uses.join(yearly, ["n", year]).withColumn("grams_so_far", so_far)
+    return counted.drop("recurring_uses").withColumn("grams_so_far", so_far)
 
 
 def vocabulary_coverage(
@@ -192,8 +186,3 @@ def vocabulary_coverage(
     return counted.select(F.inline("results")).withColumn(
         "coverage", F.try_divide("kept_runs", "runs")
     )
-
-
-def _phrases_by(corpus: Corpus, field: str, levels: Sequence[int]) -> DataFrame:
-    phrases = corpus.counts(levels, field).groupBy("n", gram(max(levels)).alias("gram"), field)
-    return phrases.agg(F.sum("uses").alias("uses"), F.count("*").alias("texts"))

@@ -48,11 +48,7 @@ def word_dispersion(corpus: Corpus, field: str) -> DataFrame:
     the shares balance, so the surpluses alone give the measure and only ``groups`` that use the
     word need a row.
     """
-    cells = materialize(
-        corpus.counts([1], field)
-        .groupBy(F.col("w1").alias("word"), field)
-        .agg(F.sum("uses").alias("uses"), F.count("*").alias("texts"))
-    )
+    cells = materialize(corpus.word_uses(field, texts=True))
     surplus = F.col("uses") / F.col("word_uses") - F.col("group_uses") / F.col("all_uses")
     return _against_totals(cells, field).groupBy("word").agg(
         F.sum("uses").alias("uses"),
@@ -82,7 +78,7 @@ def lexical_diversity(corpus: Corpus, field: str) -> DataFrame:
 def document_keywords(corpus: Corpus, limit: int = 5) -> DataFrame:
     """Label each document with its words of highest tf-idf; scores tie at nine decimals."""
     [(documents,)] = corpus.documents("nwords").agg(F.count_if(F.col("nwords") > 0)).collect()
-    spread = materialize(corpus.counts([1]).groupBy("w1").agg(F.count("*").alias("texts")))
+    spread = materialize(corpus.totals(1, texts=True).drop("uses"))
     scored = lookup(corpus.counts([1], "filename"), spread, "w1").select(
         "filename",
         F.col("w1").alias("word"),
