@@ -1,6 +1,5 @@
 """A small archive full of awkward rows. All of it, the corrupt bytes too, is made up for tests."""
 
-import json
 import random
 from datetime import datetime
 from decimal import Decimal

@@ -62,22 +62,24 @@ def update_category_dictionary(known: DataFrame, counts: DataFrame) -> DataFrame
     return appended.unionByName(merged.where(F.col("value_id").isNotNull()))
 
 
-def encode_category(rows: DataFrame, field: Field, dictionaries: DataFrame) -> DataFrame:
-    """Add the column ``<field>__id`` to a catalog or a bridge."""
-    return lookup(rows, _labels(dictionaries, field), field.name, "left", null_matches=True)
-
-
 def decode_category(rows: DataFrame, field: Field, dictionaries: DataFrame) -> DataFrame:
     """Add a field's labels to rows that hold its ``<field>__id``."""
     return lookup(rows, _labels(dictionaries, field), field.id_name, "left")
 
 
-def encode_catalog(rows: DataFrame, fields: Sequence[Field], dictionaries: DataFrame) -> DataFrame:
-    """Narrow a catalog or bridge for searching: ids replace labels, and hidden fields go."""
+def encode_catalog(
+    rows: DataFrame, fields: Sequence[Field], dictionaries: DataFrame, small: bool | None = None
+) -> DataFrame:
+    """Narrow a catalog or bridge for searching: ids replace labels, and hidden fields go.
+
+    ``small`` is as in :func:`lookup`.
+    """
     rows = rows.drop(*[field.column for field in fields if not field.is_public])
     for field in fields:
         if field.is_categorical:
-            rows = encode_category(rows, field, dictionaries).drop(field.column)
+            ids = _labels(dictionaries, field)
+            rows = lookup(rows, ids, field.name, "left", null_matches=True, small=small)
+            rows = rows.drop(field.column)
     return rows
 
 

@@ -7,7 +7,7 @@ reads the count tables of a stored index. Both give the same answers.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_, or_
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from wordtide.fields import named
 from wordtide.functions.expressions import is_among
 from wordtide.functions.tokens import count_phrase, tokenize
-from wordtide.operators.lookup import lookup
+from wordtide.operators.lookup import fits_broadcast, lookup
 from wordtide.operators.ngrams import (
     ngram_counts,
     ngrams,
@@ -92,18 +92,23 @@ class Corpus(ABC):
             admitted = self._attach(self.records, field).where(accepted)
         return replace(self, records=admitted)
 
-    def documents(self, *fields: str) -> DataFrame:
+    def documents(self, *fields: str, also_null: Collection[str] = ()) -> DataFrame:
         """Return the given fields of every record.
 
         A record appears once for each different value of a multi-valued field, or once with null
-        if it has none.
+        if it has none. In the fields ``also_null`` every record has null as one more value, which
+        then stands for "any".
         """
         rows, fields = self.records, list(dict.fromkeys(fields))
+        joined = [name for name in fields if self._is_multi_valued(name) and not self._is_list(name)]
         for field in fields:
-            if self._is_multi_valued(field) and not self._is_list(field):
-                rows = rows.join(self._pairs(field), self.key, "left")
-            else:
+            if field in joined:
+                rows = rows.join(self._pairs(field, field in also_null), self.key, "left")
+            elif not self._is_list(field):
                 rows = self._attach(rows, field)
+        for field in fields:
+            if self._is_list(field) or (field in also_null and field not in joined):
+                rows = self._spread(rows, field, field in also_null)
         return rows.select(*map(named, fields))
 
     def lengths(self, *fields: str) -> DataFrame:
@@ -172,20 +177,28 @@ class Corpus(ABC):
             raise ValueError(f"The corpus has no field {field!r}")
         return self.links[field].many or self._is_multi_valued(self.links[field].anchor)
 
+    def _spread(self, rows: DataFrame, field: str, also_null: bool = False) -> DataFrame:
+        """Give each different value of a column, be it a list or not, a row of its own."""
+        values = F.array_compact(named(field) if self._is_list(field) else F.array(named(field)))
+        values = F.array_append(values, None) if also_null else values
+        return rows.withColumn(field, F.explode_outer(F.array_distinct(values)))
+
     def _attach(self, rows: DataFrame, field: str) -> DataFrame:
-        if self._is_list(field):
-            values = F.array_distinct(F.array_compact(named(field)))
-            return rows.withColumn(field, F.explode_outer(values))
+        """Add a field by following its links back to the records."""
         if field in rows.columns:
-            return rows
+            return self._spread(rows, field) if self._is_list(field) else rows
         table, anchor, _ = self.links[field]
         values = table.select(named(anchor), named(field))
         return lookup(self._attach(rows, anchor), values, anchor, "left")
 
-    def _pairs(self, field: str) -> DataFrame:
+    def _pairs(self, field: str, also_null: bool = False) -> DataFrame:
+        """The different pairs of a record and a value of a linked, multi-valued field."""
         table, anchor, _ = self.links[field]
         pairs = table if anchor == self.key else self._attach(self.records, field)
-        return pairs.select(self.key, named(field)).distinct()
+        pairs = pairs.select(self.key, named(field))
+        if also_null:
+            pairs = pairs.unionByName(self.records.select(self.key), allowMissingColumns=True)
+        return pairs.distinct()
 
 
 @dataclass(frozen=True, eq=False)

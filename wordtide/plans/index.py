@@ -32,8 +32,8 @@ from wordtide.plans.layout import (
     stored_fields,
 )
 from wordtide.plans.metadata import load_metadata, prepare_metadata
-from wordtide.plans.word_list import update_word_list
-from wordtide.runtime import materialize
+from wordtide.plans.word_list import update_word_list, word_list_is_full
+from wordtide.runtime import in_parallel, materialize
 from wordtide.sources import files
 from wordtide.sources.catalog import read_catalog, read_field_descriptions
 from wordtide.sources.lines import Intake
@@ -42,13 +42,9 @@ from wordtide.sources.texts import read_text_directory, read_text_lines
 
 log = logging.getLogger(__name__)
 
-# The stages of a build in their order, each with the stages whose tables it reads.
-STAGES = {
-    "metadata": (),
-    "word_list": (),
-    "counts": ("metadata", "word_list"),
-    "catalog": ("metadata", "word_list", "counts"),
-}
+# The stages of a build. Those of one phase run side by side, and read what earlier phases wrote.
+PHASES = (("metadata", "word_list"), ("counts",), ("catalog",))
+STAGES = tuple(stage for phase in PHASES for stage in phase)
 
 
 class Collection:
@@ -113,6 +109,13 @@ class Collection:
             self._documents[mode] = materialize(tokenize_documents(latest, mode=mode))
         return self._documents[mode]
 
+    def unfinished_documents(self, mode: str, finished_keys: DataFrame) -> DataFrame:
+        """The documents that are not finished. Unless all are tokenized already, only they are."""
+        if mode in self._documents:
+            return unseen_documents(self._documents[mode], finished_keys)
+        latest = unseen_documents(latest_texts(self.texts.rows), finished_keys)
+        return tokenize_documents(latest, mode=mode)
+
 
 def build_index(
     store: Store,
@@ -122,18 +125,18 @@ def build_index(
 ) -> None:
     """Run all stages of a build, or the one named together with those it needs.
 
-    Each stage is published as it ends, and a finished stage is never run again. So a stopped build
+    Each phase is published as it ends, and a finished stage is never run again. So a stopped build
     goes on where it was, and repeating a finished one changes nothing. To take in new input, use
     :func:`append_documents` or :func:`rebuild_index`.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
     (settings or IndexSettings.of(store)).apply_to(store)
-    for name in STAGES if stage is None else (*STAGES[stage], stage):
-        if name in store.get("finished_stages", []):
-            log.info("Skipping the finished stage %s", name)
-        else:
-            _run_stages(store, collection, name)
+    for phase in PHASES:
+        wanted = [stage] if stage in phase else phase
+        _run_stages(store, collection, {*wanted} - {*store.get("finished_stages", [])})
+        if stage in phase:
+            break
 
 
 def append_documents(store: Store, collection: Collection) -> None:
@@ -141,10 +144,11 @@ def append_documents(store: Store, collection: Collection) -> None:
 
     New words and filenames get ids after the old ones, and only unfinished documents are counted.
     A finished document keeps its counts, even if its text was revised or the word list has grown.
+    Once the word list is full, finished texts are not even tokenized.
     """
     with store.transaction():
         IndexSettings.of(store).apply_to(store)
-        _run_stages(store, collection, *STAGES)
+        _run_stages(store, collection, set(STAGES))
 
 
 def rebuild_index(
@@ -163,30 +167,39 @@ def rebuild_index(
         )
         (settings or IndexSettings.of(store)).apply_to(store)
         store.set("finished_stages", ["word_list"])
-        _run_stages(store, collection, "metadata", "counts", "catalog")
+        _run_stages(store, collection, set(STAGES) - {"word_list"})
 
 
-def _run_stages(store: Store, collection: Collection, *stages: str) -> None:
+def _run_stages(store: Store, collection: Collection, stages: set[str]) -> None:
     mode = IndexSettings.of(store).mode
     steps = {
         "metadata": lambda: prepare_metadata(store, collection.catalog, collection.fields),
-        "word_list": lambda: update_word_list(store, collection.documents(mode)),
+        "word_list": lambda: _extend_word_list(store, collection, mode),
         "counts": lambda: _count_new_documents(store, collection, mode),
         "catalog": lambda: load_metadata(store),
     }
     with store.transaction():
-        for stage in stages:
-            log.info("Running the stage %s", stage)
-            steps[stage]()
-        finished = {*store.get("finished_stages", []), *stages}
+        for phase in PHASES:
+            if due := [stage for stage in phase if stage in stages]:
+                log.info("Running %s", " and ".join(due))
+                in_parallel(store.spark, [steps[stage] for stage in due])
+        finished = stages.union(store.get("finished_stages", []))
         store.set("finished_stages", [stage for stage in STAGES if stage in finished])
 
 
+def _extend_word_list(store: Store, collection: Collection, mode: str) -> None:
+    if not word_list_is_full(store):
+        update_word_list(store, collection.documents(mode))
+
+
 def _count_new_documents(store: Store, collection: Collection, mode: str) -> None:
     """Uncatalogued texts are reported and stay unfinished, so a later run can still count them."""
-    unfinished = unseen_documents(collection.documents(mode), read_or_empty(store, FINISHED))
+    unfinished = collection.unfinished_documents(mode, read_or_empty(store, FINISHED))
     pending = attach_doc_ids(unfinished, store.read(CATALOG))
     uncatalogued = pending.where(F.col("doc_id").isNull()).select("filename")
+    found = reports(uncatalogued_texts=uncatalogued, bad_texts=collection.texts.faults)
     start_run(store)
-    append_counts(store, pending.where(F.col("doc_id").isNotNull()))
-    store.replace(reports(uncatalogued_texts=uncatalogued, bad_texts=collection.texts.faults))
+    in_parallel(
+        store.spark,
+        [lambda: append_counts(store, pending.dropna(subset="doc_id")), lambda: store.replace(found)],
+    )

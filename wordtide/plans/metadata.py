@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from wordtide.operators.catalog import (
 )
 from wordtide.operators.documents import assign_doc_ids
 from wordtide.operators.inference import guessed_fields, infer_fields
+from wordtide.operators.lookup import fits_broadcast
 from wordtide.plans.layout import (
     CATALOG,
     LENGTHS,
@@ -35,7 +36,7 @@ from wordtide.plans.layout import (
     reports,
     stored_fields,
 )
-from wordtide.runtime import materialize
+from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.catalog import json_lines, write_field_descriptions
 from wordtide.sources.lines import Intake
 from wordtide.sources.store import PARQUET, TEXT, Store
@@ -96,7 +97,7 @@ def register_documents(store: Store, records: DataFrame, file_format: str = PARQ
 
 
 def prepare_metadata(store: Store, catalog: Intake, fields: Sequence[Field]) -> None:
-    """Number a catalog's documents, and store its fields as a typed catalog and bridges.
+    """Number a catalog's documents, and store it as a typed catalog, bridges and dictionaries.
 
     The catalog given replaces the stored one. A filename's first line is its record; the repeats
     and the lines that could not be read are reported.
@@ -114,6 +115,7 @@ def prepare_metadata(store: Store, catalog: Intake, fields: Sequence[Field]) ->
             flatten(numbered, derived_fields(fields), CATALOG, "doc_id", "filename", "nwords")
             | reports(bad_catalog_lines=catalog.faults, repeated_filenames=repeats)
         )
+        count_categories(store, CATALOG)
 
 
 def flatten(
@@ -145,33 +147,38 @@ def update_dictionaries(store: Store, counts: DataFrame, names: Sequence[str]) -
     store.replace({t: numbered.where(F.col("field_name") == name) for t, name in tables.items()})
 
 
-def encode_fields(store: Store, owner: str) -> None:
-    """Bring the dictionaries and id-coded tables of the catalog or a supplement up to date."""
-    fields = defaultdict(list, {owner: []} if store.has(owner) else {})
+def count_categories(store: Store, owner: str) -> None:
+    """Bring the dictionaries of the catalog or a supplement up to date with its stored tables."""
+    tables = defaultdict(list)
     for entry in stored_fields(store, owner):
+        if entry.field.is_categorical:
+            tables[entry.table].append(entry.field)
+    if tables:
+        counts = [categories.category_counts(store.read(table), tables[table]) for table in tables]
+        names = [field.name for fields in tables.values() for field in fields]
+        update_dictionaries(store, reduce(DataFrame.unionByName, counts), names)
+
+
+def encode_fields(store: Store, owner: str) -> None:
+    """Store the narrow, id-coded copies of the catalog or a supplement and of its bridges."""
+    entries = stored_fields(store, owner)
+    tables = defaultdict(list, {owner: []} if store.has(owner) else {})
+    for entry in entries:
         if entry.field.unique or entry.field.is_public:
-            fields[entry.table].append(entry.field)
-    coded = {table: [f for f in members if f.is_categorical] for table, members in fields.items()}
-    names = [field.name for members in coded.values() for field in members]
-    counts = [categories.category_counts(store.read(t), coded[t]) for t in coded if coded[t]]
-    with store.transaction():
-        if counts:
-            update_dictionaries(store, reduce(DataFrame.unionByName, counts), names)
-        labels = read_dictionaries(store, names)
-        store.replace(
-            {
-                encoded_table(table): categories.encode_catalog(store.read(table), members, labels)
-                for table, members in fields.items()
-            }
-        )
+            tables[entry.table].append(entry.field)
+    labels = read_dictionaries(store, [entry.field.name for entry in entries])
+    encode = partial(categories.encode_catalog, dictionaries=labels, small=fits_broadcast(labels))
+    store.replace({encoded_table(name): encode(store.read(name), tables[name]) for name in tables})
 
 
 def load_metadata(store: Store) -> None:
-    """Finish the catalog side: lengths, dictionaries, id-coded tables and the options file."""
+    """Finish the catalog side once documents are counted: lengths, id-coded tables and options."""
     with store.transaction():
         store.replace({CATALOG: _with_lengths(store, store.read(CATALOG))})
-        encode_fields(store, CATALOG)
-        store.write_document(OPTIONS, search_options(store))
+        _, options = in_parallel(
+            store.spark, [lambda: encode_fields(store, CATALOG), lambda: search_options(store)]
+        )
+        store.write_document(OPTIONS, options)
 
 
 def search_options(store: Store) -> dict[str, Any]:

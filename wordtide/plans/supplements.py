@@ -25,7 +25,7 @@ from wordtide.plans.layout import (
     stored_fields,
     supplement_table,
 )
-from wordtide.plans.metadata import encode_fields, flatten
+from wordtide.plans.metadata import count_categories, encode_fields, flatten
 from wordtide.runtime import materialize
 from wordtide.sources.catalog import parse_json_lines
 from wordtide.sources.lines import Intake
@@ -84,6 +84,7 @@ def add_supplement(
             flatten(rows, derived_fields(fields), table, stored_anchor)
             | reports(**{f"{name}_anchors": doubtful, f"{name}_bad_lines": records.faults})
         )
+        count_categories(store, table)
         encode_fields(store, table)
 
 
@@ -119,6 +120,7 @@ def add_tags(store: Store, lines: DataFrame) -> None:
     with store.transaction():
         register_fields(store, owner, stored_anchor.name, [Field(name, unique=False)])
         store.replace({bridge_table(name): bridge} | reports(**{f"{name}_bad_lines": faults}))
+        count_categories(store, owner)
         encode_fields(store, owner)
 
 

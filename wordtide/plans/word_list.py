@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wordtide.operators.audit import refuse_repeats
 from wordtide.operators.vocabulary import stem_vocabulary, update_vocabulary, word_counts
 from wordtide.plans.layout import WORDS, IndexSettings, read_or_empty
-from wordtide.runtime import materialize
+from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import PARQUET, Store
 
 
@@ -17,15 +17,21 @@ def import_word_list(store: Store, words: DataFrame, file_format: str = PARQUET)
     store.replace({WORDS: words.select("word_id", "word", "uses")}, file_format)
 
 
+def word_list_is_full(store: Store) -> bool:
+    """A full list never changes again, so there is no need to count words for it."""
+    return store.has(WORDS) and store.read(WORDS).count() >= IndexSettings.of(store).max_words
+
+
 def update_word_list(store: Store, documents: DataFrame, file_format: str = PARQUET) -> None:
     """Count tokenized documents into the word list, making one if there is none.
 
     No word loses or changes its id, and the old list stays in force until the new one is whole.
     """
     known = read_or_empty(store, WORDS)
-    if store.has(WORDS):
-        refuse_repeats(known, "word_id", "word")
-    counts = materialize(word_counts(documents))
+    _, counts = in_parallel(
+        store.spark,
+        [lambda: refuse_repeats(known, "word_id", "word"), lambda: materialize(word_counts(documents))],
+    )
     words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
     if "stem" in known.columns:
         store.replace({WORDS: stem_vocabulary(words)})

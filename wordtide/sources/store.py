@@ -21,6 +21,7 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wordtide.functions.expressions import literal_rows
 from wordtide.runtime import in_parallel
@@ -52,7 +53,8 @@ class Store:
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block at its end, or none of them if it raises.
 
-        This object sees the changes at once. An inner transaction joins the outer one.
+        This object sees the changes at once. An inner transaction joins the outer one, and inside
+        a transaction several threads may change different tables.
         """
         if self._changing:
             yield
@@ -99,18 +101,19 @@ class Store:
 
     def append(self, tables: Mapping[str, DataFrame], file_format: str = PARQUET) -> None:
         """Add rows to tables, creating the missing ones. The tables are written side by side."""
-        writes = [partial(self._write, name, rows, file_format) for name, rows in tables.items()]
+        conformed = {
+            name: rows.to(self._schema(name)) if self.has(name) else rows
+            for name, rows in tables.items()
+        }
         with self.transaction():
-            for (name, rows), path in zip(tables.items(), in_parallel(self.spark, writes)):
-                fresh = {"schema": rows.schema.toNullable().toDDL(), "parts": []}
-                entry = self._manifest["tables"].setdefault(name, fresh)
-                entry["parts"].append({"path": path, "format": file_format})
+            for name, written in self._write_all(conformed, file_format).items():
+                entry = self._manifest["tables"].setdefault(name, {**written, "parts": []})
+                entry["parts"] += written["parts"]
 
     def replace(self, tables: Mapping[str, DataFrame], file_format: str = PARQUET) -> None:
         """Give tables new content, which may be computed from their old content."""
         with self.transaction():
-            self.forget(*tables)
-            self.append(tables, file_format)
+            self._manifest["tables"].update(self._write_all(tables, file_format))
 
     def forget(self, *tables: str) -> None:
         """Take tables out of the manifest. Their files stay for readers of older versions."""
@@ -142,10 +145,22 @@ class Store:
             return read_headerless_tsv(self.spark, paths, schema)
         return self.spark.read.load(paths, format=file_format, schema=schema)
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromDDL(self._manifest["tables"][table]["schema"])
+
+    def _write_all(self, tables: Mapping[str, DataFrame], file_format: str) -> dict[str, Any]:
+        """Write each table to a new folder, and return a manifest entry for each."""
+        writes = [partial(self._write, name, rows, file_format) for name, rows in tables.items()]
+        return {
+            name: {
+                "schema": rows.schema.toNullable().toDDL(),
+                "parts": [{"path": path, "format": file_format}],
+            }
+            for (name, rows), path in zip(tables.items(), in_parallel(self.spark, writes))
+        }
+
     def _write(self, table: str, rows: DataFrame, file_format: str) -> str:
         path = f"tables/{re.sub('[^A-Za-z0-9_]', '-', table)}/{uuid.uuid4().hex}"
-        if self.has(table):
-            rows = rows.to(self.read(table).schema.toNullable())
         if file_format == TSV:
             write_headerless_tsv(rows, f"{self.folder}/{path}")
         else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import per_million, total
 from wordtide.operators.corpus import Corpus
-from wordtide.operators.lookup import lookup
+from wordtide.operators.lookup import fits_broadcast, lookup
 from wordtide.operators.ngrams import LEVELS, gram, token_windows, word_columns
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.sieve import Sieve
@@ -113,11 +113,14 @@ def word_pairs(corpus: Corpus, min_uses: int, texts: bool = False) -> DataFrame:
     """
     pairs = corpus.totals(2, texts=texts).withColumnsRenamed({"w1": "word1", "w2": "word2"})
     pairs = materialize(pairs)
-    firsts = materialize(pairs.groupBy("word1").agg(F.sum("uses").alias("first_uses")))
-    seconds = materialize(pairs.groupBy("word2").agg(F.sum("uses").alias("second_uses")))
+    ends = pairs.select("uses", F.posexplode(F.array("word1", "word2")).alias("end", "word"))
+    sums = (total(F.when(F.col("end") == end, F.col("uses"))).alias(f"at{end}") for end in (0, 1))
+    margins = materialize(ends.groupBy("word").agg(*sums))
+    small = fits_broadcast(margins)
     common = pairs.where(F.col("uses") >= min_uses)
-    joined = lookup(lookup(common, firsts, "word1"), seconds, "word2")
-    return joined.withColumn("all_uses", firsts.agg(F.sum("first_uses")).scalar())
+    for word, end, name in (("word1", "at0", "first_uses"), ("word2", "at1", "second_uses")):
+        common = lookup(common, margins.select("word", end).toDF(word, name), word, small=small)
+    return common.withColumn("all_uses", margins.agg(F.sum("at0")).scalar())
 
 
 def collocations(corpus: Corpus, min_uses: int = 5) -> DataFrame:
