@@ -204,7 +204,8 @@ def guess_field_descriptions(folder):
         if key == "searchstring":
             yield key, "searchstring", "text", True, *counts
         else:
-            role, value_type = "time" if timely else "categorical", "integer" if whole else "character"
+            role = "time" if timely else "categorical"
+            value_type = "integer" if whole else "character"
             yield key, role, value_type, key not in lists, *counts
 
 
@@ -256,7 +257,9 @@ def collated_trend(folder):
                 nwords[year] += len(tokens)
                 hits[year] += runs_of(tokens, len(wanted))[wanted]
             for year, size in nwords.items():
-                yield phrase, collation, year, size, hits[year], 1e6 * hits[year] / size if size else None
+                yield phrase, collation, year, size, hits[year], 1e6 * hits[
+                    year
+                ] / size if size else None
 
 
 def composition_adjusted_trend(folder):
@@ -281,7 +284,9 @@ def composition_adjusted_trend(folder):
         of_series = {}
         for _ in range(20):
             of_year = {y: due and by_year[word][y] / due for y, due in margin(0, of_series).items()}
-            of_series = {s: due and by_series[word][s] / due for s, due in margin(1, of_year).items()}
+            of_series = {
+                s: due and by_series[word][s] / due for s, due in margin(1, of_year).items()
+            }
         mean = margin(0, of_series).total() / sizes.total()
         for year, size in margin(0, {}).items():
             yield word, year, 1e6 * by_year[word][year] / size, 1e6 * of_year[year] * mean

@@ -87,5 +87,7 @@ def run_sql(folder, statement):
 
 def plan_of(frame):
     """The physical plan as text, without the numbers that tell columns apart."""
-    formatted = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    formatted = frame._sc._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
     return re.sub(r"#\d+L?", "", formatted)

@@ -70,13 +70,15 @@ AWKWARD_DATES = [
 AWKWARD_GENRES = [None, [], [None], ["news", "news", None, "News", ""], ["science", "interview"]]
 
 CATALOG_LINES = [
-    '{"filename":"k1","air_date":"2000-02-29","genre":["a",7,null,1.5,"a",["b"]],"duration":1.00005}',
+    '{"filename":"k1","air_date":"2000-02-29","genre":["a",7,null,1.5,"a",["b"]],'
+    '"duration":1.00005}',
     '{"filename": "k1", "air_date": 1970, "genre": "bare", "reel": "+007", "duration": "-0.00005"}',
     '{"filename":"k2","air_date":-44,"genre":5,"reel":1.0,"duration":99999.99995,"series":-0}',
     '{"filename":"k3","reel":9223372036854775808,"duration":1e2,"series":1e2,"speaker":true}',
     '{"filename":"k4","air_date":9223372036854775808,"reel":" 1","duration":"1e2","Series":"x"}',
     '{"filename":"k5","series":"first","series":"last","speaker":"x","speaker":null}',
-    '\t{"filename":"k\t6","series":"\\u00e9 \\"12\\": \\\\","speaker":"12:","searchstring":"[1]"}\r',
+    '\t{"filename":"k\t6","series":"\\u00e9 \\"12\\": \\\\","speaker":"12:",'
+    '"searchstring":"[1]"}\r',
     '{"filename":"k7","series":123456789012345678901234567890123456789012345,"duration":1e-999999}',
     '{"filename":"k8","duration":0.123449999999999999999,"tape_date":"1999-5","archive_year":"12"}',
     '{"filename":"","n":[1,1.0,10e-1,"1",0,-0.0,100,1e2],"deep":{"a":1,"b":[2,"x"]},"none":null}',
@@ -117,7 +119,8 @@ SUPPLEMENTS = {
     ("shelving", "b.tsv"): ["filename\tplays\tshelf\tshelf", "d5\t5\tlost\tA", "d6\t6\tkept"],
     ("shelving", "c.tsv"): ["filename\tshelf"],
     ("speakers", "d.tsv"): [
-        *("speaker\thometown\tbirth_year", "Ada\tYork\t1815", "Ada\tBath\t1", "ada\tHull", "\tVoid"),
+        "speaker\thometown\tbirth_year",
+        *("Ada\tYork\t1815", "Ada\tBath\t1", "ada\tHull", "\tVoid"),
         *("Bo\t\tx", "Cy\tNowhere", "Unknown\tYork"),
     ],
     ("towns", "e.tsv"): ["hometown\tdialect_area", "York\tNorth", "York\tSouth", "Bath\tWest"],
@@ -143,7 +146,17 @@ def odd_tables():
         return " ".join(chance.choices(WORDS, k=chance.randint(1, 60)))
 
     def phones():
-        sounds = ["T EH1 S T", "T EH S T EH0 S T", "{SP}", "{LG}", "AE1,", "AE1é", "t eh1", "--", "ʃə"]
+        sounds = [
+            "T EH1 S T",
+            "T EH S T EH0 S T",
+            "{SP}",
+            "{LG}",
+            "AE1,",
+            "AE1é",
+            "t eh1",
+            "--",
+            "ʃə",
+        ]
         return " ".join(chance.choices(sounds, k=chance.randint(0, 9)))
 
     def delivered(rows):
@@ -213,7 +226,7 @@ def odd_tables():
                 ("no no no no no no", None, None, "air_date_day", None, None),
                 ("unheard", "Talk", "science", "air_date_day_month", None, 1),
                 ("test", "nothing", None, "air_date_week_year", None, 1),
-                *((phrase, None, None, "air_date_year", None, 0) for phrase in (None, " ", "a " * 7)),
+                *((text, None, None, "air_date_year", None, 0) for text in (None, " ", "a " * 7)),
                 *(("test", None, None, measure, None, 0) for measure in (None, "AIR_DATE_YEAR")),
             ]
         ),

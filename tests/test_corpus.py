@@ -1,9 +1,11 @@
 """Searches and studies give the same answers on texts and on an index, also when words are cut."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, small_corpus
 from wordtide.operators.corpus import TextCorpus
+from wordtide.operators.searches import answer_searches
 from wordtide.operators.trends import Search, top_documents, trend, wildcard_search
 from wordtide.plans.index import build_index
 from wordtide.plans.layout import IndexSettings, open_corpus
@@ -51,6 +53,21 @@ def test_texts_and_index_agree(corpora, question):
     assert_same_rows(from_texts, from_index)
 
 
+@pytest.mark.parametrize("pushed_ids", [1, 100])
+def test_saved_searches_agree_however_many_words_they_ask_for(
+    spark, archives, corpora, pushed_ids, monkeypatch
+):
+    monkeypatch.setattr("wordtide.operators.corpus.MAX_PUSHED_IDS", pushed_ids)
+    saved = Archive(spark, archives["odd"]).table("saved_searches")
+    searches = saved.where("phrase in ('test', 'the', ' THE  test ')")
+    searches = searches.withColumn("time_measure", F.lit(YEAR))
+    from_texts, from_index = (
+        answer_searches(corpus, searches, {YEAR: None}).collect() for corpus in corpora
+    )
+    assert any(row.hits for row in from_texts)
+    assert_same_rows(from_texts, from_index)
+
+
 def test_words_beyond_the_list_count_nowhere(spark, either_join):
     rows = [("a b rare a b", 2000), ("a", 2000), ("odd", 2001), (None, 2002)]
     corpus = small_corpus(spark, rows, max_words=2)

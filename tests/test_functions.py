@@ -85,10 +85,14 @@ def test_known_time_buckets(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.integers(0, 10_001), st.integers(0, 13), st.integers(0, 32)), min_size=40))
+@given(
+    st.lists(st.tuples(st.integers(0, 10_001), st.integers(0, 13), st.integers(0, 32)), min_size=40)
+)
 def test_time_buckets_follow_the_calendar(spark, triples):
     texts = ["-".join(map(str, triple)) for triple in triples]
-    expected = [[brute_force.buckets_of(text).get(kind.suffix) for kind in BUCKETS] for text in texts]
+    expected = [
+        [brute_force.buckets_of(text).get(kind.suffix) for kind in BUCKETS] for text in texts
+    ]
     assert apply(spark, all_buckets, texts) == expected
 
 
@@ -124,7 +128,16 @@ def test_only_ascii_words_have_a_stem(spark):
 
 def test_stems_of_invented_words(spark):
     chance = random.Random(1)
-    pieces = [*"aeybyllstwx", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, "ed", "eed", "ing", "ion", "ement"]
+    pieces = [
+        *"aeybyllstwx",
+        *DOUBLE_SUFFIXES,
+        *DERIVING_SUFFIXES,
+        "ed",
+        "eed",
+        "ing",
+        "ion",
+        "ement",
+    ]
     words = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(8000)]
     assert apply(spark, stem, words) == [brute_force.stem_of(word) for word in words]
 

@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from tests.helpers import plan_of, rows_of, stopped_before_writing, texts_table
 from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
+from wordtide.operators.documents import tokenize_documents
 from wordtide.operators.trends import Search, trend
 from wordtide.plans import encoding, maintenance, metadata, supplements, word_list
 from wordtide.plans.exports import YEAR_TOTALS, export_ngram_years
@@ -32,7 +34,8 @@ from wordtide.sources.store import TSV, Store
 
 TEXTS = ["d1\tThe cat sat. The cat ran.", "d2\tthe cat's hat", "d3\t", "d4\tcat", "notab"]
 RECORDS = [
-    '{"filename":"d1","date":"2000-02-29","author":"Ada","genre":["poem","pets","pets"],"price":1.5}',
+    '{"filename":"d1","date":"2000-02-29","author":"Ada","genre":["poem","pets","pets"],'
+    '"price":1.5}',
     '{"filename":"d2","date":1970,"author":"Ada","genre":"pets","extra":{"kept":[1.50]}}',
     '{"filename":"d3","date":"","author":"Bo","genre":null}',
     "{bad",
@@ -105,8 +108,16 @@ def test_catalog_side_of_a_built_index(built):
         (3, None, None, None, 2),
         (4, None, None, None, 3),
     ]
-    assert rows_of(built.read("dictionary_genre")) == [("genre", 1, "pets", 3), ("genre", 2, "poem", 1)]
-    assert rows_of(built.read("encoded_bridge_genre")) == [(1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 1, 1)]
+    assert rows_of(built.read("dictionary_genre")) == [
+        ("genre", 1, "pets", 3),
+        ("genre", 2, "poem", 1),
+    ]
+    assert rows_of(built.read("encoded_bridge_genre")) == [
+        (1, 1, 2),
+        (1, 2, 1),
+        (1, 3, 1),
+        (2, 1, 1),
+    ]
 
 
 def test_manifest_options_and_reports_of_a_built_index(built):
@@ -122,7 +133,9 @@ def test_manifest_options_and_reports_of_a_built_index(built):
     assert rows_of(built.read("report_uncatalogued_texts")) == [("d4",)]
     assert rows_of(built.read("report_repeated_filenames")) == [("d1", 2)]
     assert rows_of(built.read("report_bad_texts"), "status", "line") == [("no_tab", b"notab")]
-    assert rows_of(built.read("report_bad_catalog_lines"), "status", "line") == [("bad_json", "{bad")]
+    assert rows_of(built.read("report_bad_catalog_lines"), "status", "line") == [
+        ("bad_json", "{bad")
+    ]
 
 
 def test_a_search_reads_only_its_own_words_from_the_index(built):
@@ -174,7 +187,9 @@ def test_a_folder_tree_stands_in_for_missing_text_lines(spark, store, tmp_path):
 def test_an_append_keeps_old_counts_and_is_safe_to_stop_and_repeat(spark, index, built, tmp_path):
     def later():
         texts = [*TEXTS, "d1\trevised", "d6\tdog dog cat"]
-        return collection(spark, tmp_path, texts, [*RECORDS, '{"filename":"d6"}', '{"filename":"d4"}'])
+        return collection(
+            spark, tmp_path, texts, [*RECORDS, '{"filename":"d6"}', '{"filename":"d4"}']
+        )
 
     word_list.add_stems(index)
     with stopped_before_writing("encoded_catalog"):
@@ -182,7 +197,13 @@ def test_an_append_keeps_old_counts_and_is_safe_to_stop_and_repeat(spark, index,
     assert index.reopen().version == index.version
 
     append_documents(index, later())
-    assert rows_of(index.read(LENGTHS)) == [(1, 8, 1), (2, 3, 1), (3, None, 1), (5, 3, 2), (6, 1, 2)]
+    assert rows_of(index.read(LENGTHS)) == [
+        (1, 8, 1),
+        (2, 3, 1),
+        (3, None, 1),
+        (5, 3, 2),
+        (6, 1, 2),
+    ]
     assert rows_of(index.read(WORDS))[8:] == [(9, "dog", 2, "dog"), (10, "revised", 1, "revis")]
     assert rows_of(stacked_counts(index).where("doc_id < 5")) == rows_of(stacked_counts(built))
 
@@ -191,6 +212,34 @@ def test_an_append_keeps_old_counts_and_is_safe_to_stop_and_repeat(spark, index,
     assert contents(index) == once
 
 
+def test_with_a_full_word_list_an_append_tokenizes_only_new_texts(spark, index, tmp_path):
+    IndexSettings(max_words=8).apply_to(index)
+    source = collection(spark, tmp_path, [*TEXTS, "d5\tdog cat"])
+    with patch.object(Collection, "documents", side_effect=AssertionError):
+        append_documents(index, source)
+    assert rows_of(stacked_counts(index).where("doc_id = 4"), "n", "w1", "uses") == [(1, 1, 1)]
+
+
+def test_a_word_list_is_renumbered_only_while_no_counts_depend_on_it(spark, store, index):
+    def documents(text):
+        return tokenize_documents(texts_table(spark, ("d1", text)))
+
+    word_list.build_word_list(store, documents("old"), TSV)
+    with stopped_before_writing(WORDS):
+        word_list.build_word_list(store, documents("lost"), TSV)
+    assert rows_of(store.read(WORDS)) == [(1, "old", 1)]
+    word_list.build_word_list(store, documents('\t"\\'), TSV)
+    assert rows_of(store.reopen().read(WORDS)) == [(1, "\\", 1), (2, '"', 1), (3, "\t", 1)]
+    with pytest.raises(ValueError, match="depend on its word ids"):
+        word_list.build_word_list(index, documents("new"))
+
+
+def test_a_trial_load_takes_exactly_the_first_records(spark, store, tmp_path):
+    source = collection(spark, tmp_path)
+    metadata.prepare_metadata(store, source.catalog, source.fields, limit=2)
+    assert rows_of(store.read(REGISTRY)) == [(1, "d1"), (2, "d2")]
+
+
 def test_a_rebuild_recounts_under_the_old_ids(spark, index, built, tmp_path):
     reader = index.reopen()
     records = ['{"filename":"d6","author":"Cy"}', RECORDS[1]]
@@ -198,7 +247,10 @@ def test_a_rebuild_recounts_under_the_old_ids(spark, index, built, tmp_path):
     rebuild_index(index, source, IndexSettings(levels=(1, 2)))
 
     assert rows_of(index.read(WORDS)) == rows_of(built.read(WORDS))
-    assert rows_of(index.read(CATALOG), "doc_id", "filename", "nwords") == [(2, "d2", 2), (5, "d6", 1)]
+    assert rows_of(index.read(CATALOG), "doc_id", "filename", "nwords") == [
+        (2, "d2", 2),
+        (5, "d6", 1),
+    ]
     assert rows_of(stacked_counts(index)) == [(2, 1, 1, None, 2), (5, 1, 7, None, 1)]
     assert rows_of(index.read("dictionary_author"), "field_value") == [("Ada",), ("Cy",)]
     assert not index.has("ngrams_3")
@@ -206,7 +258,9 @@ def test_a_rebuild_recounts_under_the_old_ids(spark, index, built, tmp_path):
 
 
 def test_a_withdrawn_document_is_counted_again_from_its_new_text(spark, index, tmp_path):
-    maintenance.withdraw_documents(index, literal_rows(spark, [("d2",), ("zz",)], "filename string"))
+    maintenance.withdraw_documents(
+        index, literal_rows(spark, [("d2",), ("zz",)], "filename string")
+    )
     assert rows_of(index.read(CATALOG).dropna(subset="nwords"), "filename") == [("d1",)]
 
     append_documents(index, collection(spark, tmp_path, [*TEXTS, "d1\tcat", "d2\tcat cat"]))
@@ -221,7 +275,9 @@ def test_a_withdrawn_document_is_counted_again_from_its_new_text(spark, index, t
 def test_damage_to_an_index_is_found(spark, index):
     stray = literal_rows(spark, [(99, 77, 1)], "doc_id bigint, w1 bigint, uses bigint")
     index.append({"ngrams_1": stray, "ngrams_2": index.read("ngrams_2")})
-    index.append({WORDS: index.read(WORDS).limit(1), REGISTRY: index.read(REGISTRY).where("doc_id = 4")})
+    index.append(
+        {WORDS: index.read(WORDS).limit(1), REGISTRY: index.read(REGISTRY).where("doc_id = 4")}
+    )
     assert list(violations(index).values()) == [1, 1, 1, 1, 1, 1, 1, 3]
 
 
@@ -273,15 +329,24 @@ def test_supplements_chain_and_can_be_searched_by(spark, index, either_join, tmp
     supplements.supplement_from_tsv(index, "authors", authors)
     regions = lines("b.json", '{"country":"UK","region":["Europe","Isles","Europe"]}', "{cut")
     supplements.supplement_from_json(index, "regions", regions, "country")
-    supplements.supplement_from_tsv(index, "moods", lines("c", "genre\tmood", "poem\tsoft", "pets\tsoft"))
-    supplements.add_tags(index, lines("d.tsv", "doc_id\ttag", "1\tx", "1\ty", "2\ty", "9\ty", "q\ty"))
+    supplements.supplement_from_tsv(
+        index, "moods", lines("c", "genre\tmood", "poem\tsoft", "pets\tsoft")
+    )
+    supplements.add_tags(
+        index, lines("d.tsv", "doc_id\ttag", "1\tx", "1\ty", "2\ty", "9\ty", "q\ty")
+    )
 
     corpus = open_corpus(index.reopen())
-    by_region = trend(corpus.where("tag", lambda tag: tag.isin("x", "y")), [Search("cat")], ["region"])
+    by_region = trend(
+        corpus.where("tag", lambda tag: tag.isin("x", "y")), [Search("cat")], ["region"]
+    )
     assert rows_of(by_region, "region", "nwords", "hits") == [("Europe", 11, 2), ("Isles", 11, 2)]
     assert rows_of(corpus.lengths("mood")) == [("soft", 2, 11), (None, 2, 0)]
     assert rows_of(index.read("dictionary_tag")) == [("tag", 1, "y", 2), ("tag", 2, "x", 1)]
-    assert rows_of(index.read("report_authors_anchors")) == [("Ada", "repeated", 2), ("Cy", "unknown", 1)]
+    assert rows_of(index.read("report_authors_anchors")) == [
+        ("Ada", "repeated", 2),
+        ("Cy", "unknown", 1),
+    ]
     assert rows_of(index.read("report_regions_bad_lines"), "line") == [("{cut",)]
     assert rows_of(index.read("report_tag_bad_lines"), "anchor", "status") == [
         ("9", "unknown_anchor"),
@@ -340,7 +405,8 @@ def test_saved_searches_are_answered_or_reported(spark, built, store, either_joi
             (3, "a b c d e f g", "date_year", None, 0),
             (4, "cat", "author", None, 0),
         ],
-        "search_id long, phrase string, time_measure string, words_collation string, smoothing_span int",
+        "search_id long, phrase string, time_measure string, "
+        "words_collation string, smoothing_span int",
     )
     answers = run_saved_searches(built, searches, store)
     mean = pytest.approx((1e6 / 3 + 250_000) / 2)

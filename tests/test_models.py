@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 from statistics import fmean, median
 
 import numpy as np
@@ -42,7 +43,9 @@ def test_years_are_estimated_far_better_than_by_guessing(corpus, store):
     assert error < 0.5 * guessing
     assert all(min(years) <= row.estimated_year <= max(years) for row in rows)
     report = store.reopen().get(dating.DATING_MODEL)
-    assert [report["held_out_error"], report["median_guess_error"]] == pytest.approx([error, guessing])
+    assert [report["held_out_error"], report["median_guess_error"]] == pytest.approx(
+        [error, guessing]
+    )
     assert rows_of(dating.train_dating_model(corpus, YEAR, store)) == rows_of(estimates)
 
 
@@ -101,7 +104,10 @@ def test_words_lie_nearest_to_the_centre_of_their_own_cluster(spark, data_root):
 
 
 def test_there_are_no_more_clusters_than_shapes(spark):
-    rows = [("down down fall fall fall fall flat up", 2000), ("down fall up up up up up flat", 2001)]
+    rows = [
+        ("down down fall fall fall fall flat up", 2000),
+        ("down fall up up up up up flat", 2001),
+    ]
     found = shapes.trend_shape_clusters(small_corpus(spark, rows), "year", min_uses=1).collect()
     assert_same_rows(found, [("down", 1, 0.0, 2000), ("fall", 1, 0.0, 2000), ("up", 2, 0.0, 2001)])
 
@@ -117,13 +123,16 @@ def test_planted_topics_are_found_with_their_shares(spark):
         assert shares[words, year].share == pytest.approx(texts / 100, abs=0.05)
 
 
-def test_words_that_fill_the_same_slots_are_related(spark):
+@pytest.mark.parametrize("slice_size", [4, 100])
+def test_words_that_fill_the_same_slots_are_related(spark, monkeypatch, slice_size):
     chance = random.Random(6)
     frames = [("across {} today", SEA), ("stormy {} ahead", SEA), ("golden {} nearby", FARM)]
     texts = [frame.format(chance.choice(words)) for frame, words in frames for _ in range(150)]
     corpus = small_corpus(spark, [(text, 2000) for text in texts])
-    found = related.related_words(materialize(related.word_vectors(corpus)), ["wave", "barn", "?"], 4)
-    expected = [(words[0], other) for words in (SEA, FARM) for other in words[1:]]
+    vectors = materialize(related.word_vectors(corpus))
+    monkeypatch.setattr(related, "_VECTORS_PER_BROADCAST", slice_size)
+    found = related.related_words(vectors, vectors.where(vectors.word.isin(SEA + FARM)), limit=4)
+    expected = [*permutations(SEA, 2), *permutations(FARM, 2)]
     assert rows_of(found, "word", "related_word") == sorted(expected)
 
 
@@ -147,5 +156,7 @@ def test_planted_pronunciations_and_pauses_are_recovered(spark):
     table = pronunciation.word_pronunciation_table(
         texts_table(spark, *texts), texts_table(spark, *phones)
     )
-    expected = [(*entry, uses[entry], pauses[entry]) for entry in lexicon] + [("unsaid", None, 1, 0)]
+    expected = [(*entry, uses[entry], pauses[entry]) for entry in lexicon] + [
+        ("unsaid", None, 1, 0)
+    ]
     assert_same_rows(table.drop("share").collect(), expected)

@@ -15,7 +15,9 @@ from wordtide.queries import sql
 QUERIES = {
     name: function
     for found in pkgutil.iter_modules(wordtide.queries.__path__, "wordtide.queries.")
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+    for name, function in inspect.getmembers(
+        importlib.import_module(found.name), inspect.isfunction
+    )
     if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
 STATEMENTS = sql.statements(sql.FOLDER)

@@ -80,6 +80,12 @@ def test_any_string_survives_headerless_tsv(spark, tmp_path):
     assert rows_of(read_headerless_tsv(spark, f"{tmp_path}/list", schema)) == rows
 
 
+def test_an_unescaped_word_list_is_read_as_it_stands(spark, tmp_path):
+    (tmp_path / "list").write_text('1\t\t\t9\n2\t\\t\t8\n3\t"\t7\n')
+    words = read_headerless_tsv(spark, f"{tmp_path}/list", "id int, word string, n int", False)
+    assert rows_of(words) == [(1, "\t", 9), (2, "\\t", 8), (3, '"', 7)]
+
+
 @pytest.mark.parametrize("line", ["1", "1\t2\t3", "1\tx", "1\t", "1\t2.5", ""])
 def test_a_malformed_tsv_line_fails_the_read(spark, tmp_path, line):
     (tmp_path / "shard").write_text(f"1\t2\n{line}\n")
@@ -97,7 +103,11 @@ def test_field_descriptions_round_trip_and_are_never_overwritten(spark, tmp_path
     with pytest.raises(FileExistsError):
         write_field_descriptions(spark, path, [])
     assert read_field_descriptions(spark, path) == fields
-    assert [field.name for field in derived_fields(fields)] == ["date_year", "date_month_year", "genre"]
+    assert [field.name for field in derived_fields(fields)] == [
+        "date_year",
+        "date_month_year",
+        "genre",
+    ]
 
 
 @pytest.mark.parametrize("name", ["Genre", "genre__id", "date_year", "nwords"])
@@ -125,6 +135,7 @@ def test_a_reader_keeps_its_version_while_a_table_is_replaced(spark, store):
     store.replace({"a": store.read("a").where("id > 0")})
     assert rows_of(reader.read("a")) == [(0,), (1,), (2,)]
     assert rows_of(store.reopen().read("a")) == [(1,), (2,)]
+    assert sorted(store.unused_folders()) == sorted(f"file:{path}" for path in reader.paths("a"))
 
 
 def test_the_slower_of_two_writers_fails(store):

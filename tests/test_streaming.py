@@ -53,7 +53,9 @@ def store(spark, store):
 def test_a_filename_is_encoded_once_from_its_first_text(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "texts")
     feed.send((3, "d1", "b"), (2, "d1", "a a"), (1, "d2", None), (4, "done", "a"), (5, "d3", ""))
-    feed.send((6, "d1", "b b"), (7, "d2", "b ?"), (8, "d3", "a"), (9, "stray", "a"), (10, None, "a"))
+    feed.send(
+        (6, "d1", "b b"), (7, "d2", "b ?"), (8, "d3", "a"), (9, "stray", "a"), (10, None, "a")
+    )
     with stopped_before_writing(FINISHED, after_writes=1):
         ingest_text_stream(store, feed.stream)
     assert rows_of(stacked_counts(store.reopen())) == [(1, 1, 1, 2)]
@@ -69,7 +71,9 @@ def test_a_filename_is_encoded_once_from_its_first_text(spark, store, tmp_path):
     ]
 
 
-def test_word_counts_follow_corrections_in_any_order(spark, store, tmp_path, either_join, monkeypatch):
+def test_word_counts_follow_corrections_in_any_order(
+    spark, store, tmp_path, either_join, monkeypatch
+):
     monkeypatch.setattr(inbox, "MAX_LOG_PARTS", 1)
     feed = Feed(spark, tmp_path / "texts")
     feed.send((5, "d1", "a a gone"), (6, "d2", "a"), (9, "d2", None))
@@ -98,7 +102,9 @@ def test_a_corrected_record_keeps_the_id_of_its_first_arrival(spark, store, tmp_
         (10, "x", 1, "late"),
     ]
     assert store.reopen().read(REGISTRY).count() == 7
-    assert rows_of(store.reopen().read("report_records_without_filename")) == [(4, None, "nameless")]
+    assert rows_of(store.reopen().read("report_records_without_filename")) == [
+        (4, None, "nameless")
+    ]
 
 
 def test_a_text_counts_once_its_record_is_there_too(spark, store, tmp_path):
@@ -106,14 +112,18 @@ def test_a_text_counts_once_its_record_is_there_too(spark, store, tmp_path):
     records = Feed(spark, tmp_path / "records", "line_no bigint, filename string, date string")
 
     def follow(word="a"):
-        return rows_of(stream_word_trend(store.reopen(), texts.stream, records.stream, word, "date"))
+        return rows_of(
+            stream_word_trend(store.reopen(), texts.stream, records.stream, word, "date")
+        )
 
     texts.send((1, "early text", "a b b b ?"), (2, "lonely", "a"))
     records.send((1, "early record", "junk"))
     assert follow() == []
 
     texts.send((3, "early record", ""), (4, "early text", "a a"))
-    records.send((2, "early text", "2001-05"), (3, "early text", "1999"), (4, "early record", "1999"))
+    records.send(
+        (2, "early text", "2001-05"), (3, "early text", "1999"), (4, "early record", "1999")
+    )
     with stopped_before_writing(SEEN_RECORDS):
         follow()
     assert follow() == [(2001, 1, 4, 1, 250_000.0), (None, 1, 0, 0, None)]
@@ -124,7 +134,9 @@ def test_a_text_counts_once_its_record_is_there_too(spark, store, tmp_path):
 def test_late_rows_correct_past_days_and_a_replayed_batch_adds_nothing(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "texts", f"{TEXTS}, feed string, sent_at timestamp_ntz")
     march, june = datetime(2024, 3, 1, 23, 59), datetime(2024, 6, 1)
-    feed.send((1, "d1", "a ? ?", "fm", march), (2, "d2", "", None, june), (3, "d3", "a", "fm", None))
+    feed.send(
+        (1, "d1", "a ? ?", "fm", march), (2, "d2", "", None, june), (3, "d3", "a", "fm", None)
+    )
     feed.send()
     feed.send((4, "d1", "b", "fm", march), (5, None, "a a", "fm", march))
     expected = [("fm", date(2024, 3, 1), 3, 1, 4, 2), (None, date(2024, 6, 1), 1, 0, 0, 0)]

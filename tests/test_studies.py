@@ -83,7 +83,9 @@ def test_length_percentiles_are_lengths_at_about_the_right_place(spark, folder):
 
 def test_a_sample_is_repeatable_and_scales_up_to_the_true_totals(spark, data_root):
     folder = str(data_root / "sf0.01")
-    documents = select(folder, "SELECT air_date_year, tokens FROM docs JOIN records USING (filename)")
+    documents = select(
+        folder, "SELECT air_date_year, tokens FROM docs JOIN records USING (filename)"
+    )
     preview = estimates.sampled_word_trend(spark, folder)
     rows = preview.collect()
     assert_same_rows(rows, estimates.sampled_word_trend(spark, folder).collect())
@@ -137,5 +139,10 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 def test_the_walk_settles_even_in_a_closed_loop(spark):
     corpus = small_corpus(spark, [("start a b a", 2000), ("alone", 2000)])
     jump = 1 / 7
-    expected = [("a", 1, 8 / 3 * jump), ("b", 1, 7 / 3 * jump), ("alone", 0, jump), ("start", 1, jump)]
+    expected = [
+        ("a", 1, 8 / 3 * jump),
+        ("b", 1, 7 / 3 * jump),
+        ("alone", 0, jump),
+        ("start", 1, jump),
+    ]
     assert_same_rows(networks.word_network_rank(corpus, damping=0.5).collect(), expected, 1e-7)

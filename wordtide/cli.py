@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,9 @@ INDEX = option("index", help="folder of the index")
 CATALOG = option("--catalog", required=True, help="JSON Lines catalog")
 FIELDS = option("--fields", help="field descriptions; guessed if left out")
 FORMAT = option("--format", choices=(TSV, PARQUET), default=TSV, help="format of the files written")
+ESCAPED = option(
+    "--unescaped", dest="escaped", action="store_false", help="the TSV files use no escapes"
+)
 TEXTS = (
     option("--texts", help="file, folder or glob of 'filename TAB text' lines"),
     option("--text-directory", help="tree of .txt files, used if there are no text lines"),
@@ -101,29 +105,31 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     index.rebuild_index(store, _collection(spark, args), _settings(store, args))
 
 
-@command(INDEX, *TEXTS, *SETTINGS, FORMAT)
+@command(INDEX, *TEXTS, *SETTINGS, FORMAT, option("--afresh", action="store_true"))
 def count_words(spark: SparkSession, args: Namespace) -> None:
-    """Make the word list, or merge new counts into it."""
+    """Make the word list or merge new counts into it; --afresh ranks and numbers all anew."""
     store = Store(spark, args.index)
     settings = _settings(store, args)
+    job = word_list.build_word_list if args.afresh else word_list.update_word_list
     with store.transaction():
         settings.apply_to(store)
-        documents = _collection(spark, args).documents(settings.mode)
-        word_list.update_word_list(store, documents, args.format)
+        job(store, _collection(spark, args).documents(settings.mode), args.format)
 
 
 @command(
     INDEX,
     option("--word-list", help="TSV of id, word, count"),
     option("--registry", help="TSV of id, filename"),
+    ESCAPED,
 )
 def import_ids(spark: SparkSession, args: Namespace) -> None:
     """Start an index from a ready-made word list, an id registry, or both."""
     store = Store(spark, args.index)
+    read = partial(read_headerless_tsv, spark, escaped=args.escaped)
     if args.word_list:
-        word_list.import_word_list(store, read_headerless_tsv(spark, args.word_list, SCHEMAS[WORDS]))
+        word_list.import_word_list(store, read(args.word_list, SCHEMAS[WORDS]))
     if args.registry:
-        metadata.import_registry(store, read_headerless_tsv(spark, args.registry, SCHEMAS[REGISTRY]))
+        metadata.import_registry(store, read(args.registry, SCHEMAS[REGISTRY]))
 
 
 @command(INDEX, CATALOG, FORMAT)
@@ -145,19 +151,20 @@ def encode(spark: SparkSession, args: Namespace) -> None:
     INDEX,
     option("--word-list", required=True, help="TSV of id, word, count"),
     option("--shards", nargs="+", required=True, help="one folder or glob per level, from 1"),
+    ESCAPED,
 )
 def load_counts(spark: SparkSession, args: Namespace) -> None:
     """Replace the word table and count tables by TSV files."""
     shards = dict(enumerate(args.shards, 1))
-    encoding.load_word_counts(Store(spark, args.index), args.word_list, shards)
+    encoding.load_word_counts(Store(spark, args.index), args.word_list, shards, args.escaped)
 
 
-@command(INDEX, CATALOG, FIELDS)
+@command(INDEX, CATALOG, FIELDS, option("--limit", type=int, help="records to take, for a trial"))
 def load_metadata(spark: SparkSession, args: Namespace) -> None:
     """Replace the catalog side of an index, leaving its counts alone."""
     store, collection = Store(spark, args.index), _collection(spark, args)
     with store.transaction():
-        metadata.prepare_metadata(store, collection.catalog, collection.fields)
+        metadata.prepare_metadata(store, collection.catalog, collection.fields, args.limit)
         metadata.load_metadata(store)
 
 
@@ -229,6 +236,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_counts(Store(spark, args.index))
 
 
+@command(INDEX)
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only older versions or stopped jobs used."""
+    for folder in Store(spark, args.index).unused_folders():
+        print(folder)
+
+
 @command(INDEX, *RESULT)
 def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the violations of each rule that the tables of an index must keep."""
@@ -284,7 +298,8 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 def export_years(spark: SparkSession, args: Namespace) -> None:
     """Publish the yearly counts of all recurring phrases into a folder."""
     store, output = Store(spark, args.index), Store(spark, args.folder)
-    exports.export_ngram_years(open_corpus(store), args.year, output, IndexSettings.of(store).levels)
+    levels = IndexSettings.of(store).levels
+    exports.export_ngram_years(open_corpus(store), args.year, output, levels)
 
 
 @command(option("name", help="such as trends.word_trend"), option("data_dir"), *RESULT)

@@ -71,7 +71,7 @@ def bucket_ordinal(value: Column, bucket: Bucket | None) -> Column:
 
 
 def _real_date(parts: Column, day: Column) -> Column:
-    year, zero = F.get(parts, 0), F.lit(0)
+    year, midnight = F.get(parts, 0), [F.lit(0)] * 3
     numbers = (F.when(year.between(1, 9999), year), F.get(parts, 1), day)
-    midnight = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in numbers), zero, zero, zero)
-    return midnight.cast("date")
+    moment = F.try_make_timestamp_ntz(*(number.try_cast("int") for number in numbers), *midnight)
+    return moment.cast("date")

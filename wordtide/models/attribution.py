@@ -40,14 +40,10 @@ def attribute_speakers(corpus: Corpus, speaker: str, features: int = 100) -> Dat
         return literal_rows(spark, [], _RESULT_SCHEMA)
 
     commonest = corpus.word_uses().orderBy(F.desc("uses"), "word").take(features)
-    numbered = [(row.word, place) for place, row in enumerate(commonest)]
-    rates = materialize(
-        corpus.counts([1], "filename", speaker, "nwords")
-        .join(F.broadcast(literal_rows(spark, numbered, "w1 string, feature int")), "w1")
-        .select("filename", speaker, "feature", (F.col("uses") / F.col("nwords")).alias("rate"))
+    words = [row.word for row in commonest]
+    scales, profiles = _learn(
+        _rates(corpus, words, speaker), speaker, candidates, texts, len(words)
     )
-    scales = _inverse_deviations(rates, texts, len(commonest))
-    profiles = _mean_rates(rates, speaker, candidates, len(commonest))
     model = spark.sparkContext.broadcast((pa.array(candidates.keys()), scales, profiles * scales))
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,34 +52,44 @@ def attribute_speakers(corpus: Corpus, speaker: str, features: int = 100) -> Dat
             columns = [batch["filename"], names, distances]
             yield pa.record_batch(columns, names=["filename", "speaker", "distance"])
 
-    unowned = F.col(speaker).isNull()
-    vectors = rates.where(unowned).groupBy("filename")
+    unowned = corpus.where(speaker, lambda name: name.isNull())
+    vectors = _rates(unowned, words, "filename").groupBy("filename")
     vectors = vectors.agg(F.collect_list(F.struct("feature", "rate")).alias("rates"))
-    wanted = corpus.documents("filename", speaker).where(unowned).select("filename")
-    return wanted.join(vectors, "filename", "left").mapInArrow(attribute, _RESULT_SCHEMA)
+    wanted = unowned.documents("filename").join(vectors, "filename", "left")
+    return wanted.mapInArrow(attribute, _RESULT_SCHEMA)
 
 
-def _inverse_deviations(rates: DataFrame, texts: int, features: int) -> np.ndarray:
-    """One over each feature's deviation, or 0 if it never varies. A text without a row has rate 0."""
+def _rates(corpus: Corpus, words: list[str], field: str) -> DataFrame:
+    """Return ``(<field>, feature, rate)`` per text and word; no row means the rate 0."""
+    features = literal_rows(corpus.records.sparkSession, enumerate(words), "feature int, w1 string")
+    counts = corpus.counts([1], field, "nwords").join(F.broadcast(features), "w1")
+    return counts.select(field, "feature", (F.col("uses") / F.col("nwords")).alias("rate"))
+
+
+def _learn(
+    rates: DataFrame, speaker: str, candidates: dict[str, int], texts: int, features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return one over each feature's deviation (0 if there is none), and candidates' means."""
     share = F.count("*") / texts
     variance = share * F.var_pop("rate") + share * (1 - share) * F.avg("rate") ** 2
     varies = (F.count("*") < texts) | (F.min("rate") < F.max("rate"))
-    scale = F.when(varies, F.try_divide(F.lit(1), F.sqrt(variance)))
-    scales = np.zeros(features)
-    for feature, value in rates.groupBy("feature").agg(F.zeroifnull(scale)).collect():
-        scales[feature] = value
-    return scales
-
-
-def _mean_rates(
-    rates: DataFrame, speaker: str, candidates: dict[str, int], features: int
-) -> np.ndarray:
-    places = {name: place for place, name in enumerate(candidates)}
-    sums = rates.where(F.col(speaker).isin(*candidates)).groupBy(speaker, "feature").sum("rate")
-    profiles = np.zeros((len(candidates), features))
-    for name, feature, rate_sum in sums.collect():
-        profiles[places[name], feature] = rate_sum / candidates[name]
-    return profiles
+    numbered = literal_rows(rates.sparkSession, enumerate(candidates), "candidate int, name string")
+    summaries = (
+        rates.join(F.broadcast(numbered), F.col(speaker) == F.col("name"), "left")
+        .groupingSets([["feature"], ["feature", "candidate"]], "feature", "candidate")
+        .agg(
+            (F.grouping("candidate") == 1).alias("of_all_texts"),
+            F.zeroifnull(F.when(varies, F.try_divide(F.lit(1), F.sqrt(variance)))).alias("scale"),
+            F.sum("rate").alias("rate_sum"),
+        )
+    )
+    scales, sums = np.zeros(features), np.zeros((len(candidates), features))
+    for summary in summaries.collect():
+        if summary.of_all_texts:
+            scales[summary.feature] = summary.scale
+        elif summary.candidate is not None:
+            sums[summary.candidate, summary.feature] = summary.rate_sum
+    return scales, sums / np.array([*candidates.values()])[:, None]
 
 
 def _nearest(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.expressions import array_sum, total
+from wordtide.functions.expressions import array_sum, literal
 from wordtide.models.evidence import (
     ALL_FOLDS,
     WEIGHT_UNIT,
@@ -28,6 +30,8 @@ DATING_MODEL = "dating_model"
 # Word use changes slowly, so a text also counts as evidence for the years this close to its own.
 NEARBY_YEARS = 2
 
+_PRIOR_TYPE = "struct<mean:double,first:double,last:double>"
+
 
 def train_dating_model(corpus: Corpus, year: str, store: Store) -> DataFrame:
     """Learn and store a model; return ``(filename, known_year, estimated_year)``.
@@ -38,26 +42,25 @@ def train_dating_model(corpus: Corpus, year: str, store: Store) -> DataFrame:
     label, known = F.when(F.col(year).between(*PLAUSIBLE_YEARS), F.col(year)), F.col("known_year")
     with_words = corpus.where("nwords", lambda nwords: nwords > 0)
     records = with_words.documents("filename", year).select("filename", label.alias("known_year"))
-    [(dated, year_sum, first, last, median)] = records.agg(
-        F.count(known), total(known), F.min(known), F.max(known), F.median(known)
-    ).collect()
+    years = Counter(dict(records.dropna().groupBy(known).count().collect()))
 
     nearby = F.sequence(F.col("label") - NEARBY_YEARS, F.col("label") + NEARBY_YEARS)
     tallies = tally_words(corpus, year, label).withColumn("label", F.explode(nearby))
     weights = materialize(learn_weights(tallies, labels_per_text=2 * NEARBY_YEARS + 1))
 
-    mean_of_others = F.try_divide(
-        year_sum - F.zeroifnull(known), dated - known.isNotNull().cast("long")
+    without_own = {own: _prior(years - Counter([own])) for own in years}
+    prior = F.coalesce(
+        literal(without_own, f"map<string,{_PRIOR_TYPE}>")[known.cast("string")],
+        literal(_prior(years), _PRIOR_TYPE),
     )
     scores = score_labels(corpus, weights, model_for(label), year)
-    estimates = materialize(_estimate(records, scores, mean_of_others, first, last))
+    estimates = materialize(_estimate(records, scores, prior))
     [(error, median_error)] = estimates.agg(
-        F.avg(F.abs(F.col("estimated_year") - known)), F.avg(F.abs(F.lit(median) - known))
+        F.avg(F.abs(F.col("estimated_year") - known)), F.avg(F.abs(F.lit(_median(years)) - known))
     ).collect()
     report = {
-        "dated": dated,
-        "years": [first, last],
-        "mean_year": year_sum / dated if dated else None,
+        "dated": years.total(),
+        "prior": _prior(years),
         "held_out_error": error,
         "median_guess_error": median_error,
     }
@@ -70,15 +73,26 @@ def train_dating_model(corpus: Corpus, year: str, store: Store) -> DataFrame:
 
 def estimate_years(corpus: Corpus, store: Store) -> DataFrame:
     """Return ``(filename, estimated_year)`` for any corpus, from the stored model."""
-    report = store.get(DATING_MODEL)
+    prior = literal(store.get(DATING_MODEL)["prior"], _PRIOR_TYPE)
     scores = score_labels(corpus, store.read(DATING_MODEL), F.lit(ALL_FOLDS))
-    records = corpus.documents("filename")
-    return _estimate(records, scores, F.lit(report["mean_year"]), *report["years"])
+    return _estimate(corpus.documents("filename"), scores, prior)
+
+
+def _prior(years: Counter[int]) -> dict[str, float]:
+    """What dated texts tell about another before its words are read; nothing if there are none."""
+    if not years:
+        return {}
+    mean = sum(year * texts for year, texts in years.items()) / years.total()
+    return {"mean": mean, "first": min(years), "last": max(years)}
+
+
+def _median(years: Counter[int]) -> int | None:
+    ordered = sorted(years)
+    so_far = accumulate(years[year] for year in ordered)
+    return next((year for year, texts in zip(ordered, so_far) if 2 * texts >= years.total()), None)
 
 
-def _estimate(
-    records: DataFrame, scores: DataFrame, without_evidence: Column, first: int, last: int
-) -> DataFrame:
+def _estimate(records: DataFrame, scores: DataFrame, prior: Column) -> DataFrame:
     """Average the candidate years by their likelihood, and keep within the years that are known."""
     candidates = scores.groupBy("filename").agg(
         F.max("score").alias("best"),
@@ -90,7 +104,6 @@ def _estimate(
 
     weighted = array_sum(F.transform("years", lambda year: year.label * likelihood(year)))
     mean = (weighted / array_sum(F.transform("years", likelihood))).alias("mean")
-    estimate = F.coalesce("mean", without_evidence)
-    bounded = F.when(estimate.isNotNull(), F.least(F.greatest(estimate, F.lit(first)), F.lit(last)))
+    bounded = F.least(F.greatest(F.coalesce("mean", prior["mean"]), prior["first"]), prior["last"])
     judged = records.join(candidates.select("filename", mean), "filename", "left")
     return judged.withColumn("estimated_year", bounded).drop("mean")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import tokenize
@@ -43,12 +43,13 @@ def word_pronunciation_table(texts: DataFrame, phones: DataFrame, passes: int =
     Words are in lower case, and a word's shares sum to 1. The pronunciation is null where the
     phonetic transcript has no sounds for the word, as when it breaks off early.
     """
+    without_stray_marks = F.regexp_replace(F.upper("text"), r"(?U)[^\w}]", " ")
     recordings = materialize(
         texts.select("filename", F.col("text").alias("wording"))
         .join(phones.select("filename", "text"), "filename")
         .select(
             F.regexp_extract_all(F.lower("wording"), F.lit(_SPOKEN_WORD), 0).alias("words"),
-            tokenize(F.upper(F.regexp_replace("text", r"(?U)[^\w}]", " ")), "phonemes").alias("tokens"),
+            tokenize(without_stray_marks, "phonemes").alias("tokens"),
         )
     )
     sounds = F.filter("tokens", is_sound)
@@ -82,7 +83,8 @@ def _learn(evidence: DataFrame) -> tuple[Affinities, float]:
     pairings = heard.select(F.inline(F.array(*ends))).groupBy("end", "letter", "sound").count()
     commonest = pairings.orderBy(F.desc("count"), "end", "letter", "sound").limit(MAX_PAIRINGS)
     everything, with_letter, with_sound = (
-        F.sum("count").over(Window.partitionBy("end", *keys)) for keys in ([], ["letter"], ["sound"])
+        F.sum("count").over(Window.partitionBy("end", *keys))
+        for keys in ([], ["letter"], ["sound"])
     )
     affinity = F.log(F.col("count") / with_letter * everything / with_sound)
     affinities = {}
@@ -97,18 +99,17 @@ def _align_recordings(recordings: DataFrame, affinities: Affinities, pace: float
 
     @F.pandas_udf("array<int>")
     def word_ends(words: pd.Series, tokens: pd.Series) -> pd.Series:
-        pairs = zip(words, tokens)
-        return pd.Series([align(list(said), list(heard), shared.value, pace) for said, heard in pairs])
+        pairs = zip(map(list, words), map(list, tokens))
+        return pd.Series([align(said, heard, shared.value, pace) for said, heard in pairs])
 
-    spans = recordings.withColumn("ends", word_ends("words", "tokens")).select(
-        "tokens", "ends", F.posexplode("words").alias("place", "word")
-    )
-    start, end = F.zeroifnull(F.get("ends", F.col("place") - 1)), F.get("ends", "place")
-    paused = (end > start) & F.get("tokens", end).eqNullSafe(PAUSE)
-    words = spans.select(
-        "word", F.slice("tokens", start + 1, end - start).alias("span"), paused.alias("pause_follows")
-    )
-    return words.withColumn("sounds", F.filter("span", is_sound)).drop("span")
+    def spoken(word: Column, place: Column) -> Column:
+        start, end = F.zeroifnull(F.get("ends", place - 1)), F.get("ends", place)
+        sounds = F.filter(F.slice("tokens", start + 1, end - start), is_sound)
+        paused = (end > start) & F.get("tokens", end).eqNullSafe(PAUSE)
+        return F.struct(word.alias("word"), sounds.alias("sounds"), paused.alias("pause_follows"))
+
+    aligned = recordings.withColumn("ends", word_ends("words", "tokens"))
+    return aligned.select(F.inline(F.transform("words", spoken)))
 
 
 def align(

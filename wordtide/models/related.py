@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.expressions import literal_rows
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.matrices import from_matrix, sum_of_matrices, to_matrix
@@ -22,6 +23,8 @@ ship_with_tasks(__name__)
 # Contexts are hashed into this many features before the main directions are found.
 HASHED_FEATURES = 512
 
+_VECTORS_PER_BROADCAST = 100_000
+_WORDS_PER_PRODUCT = 64
 _SUGGESTION_SCHEMA = "word string, related_word string, similarity double"
 
 
@@ -48,36 +51,43 @@ def word_vectors(corpus: Corpus, dimensions: int = 64, min_uses: int = 10) -> Da
     return profiles.mapInArrow(project, "word string, uses bigint, vector array<double>")
 
 
-def related_words(vectors: DataFrame, words: Sequence[str], limit: int = 10) -> DataFrame:
-    """Return ``(word, place, related_word, similarity)``: the nearest others of each search word.
+def related_words(vectors: DataFrame, asked: DataFrame | None = None, limit: int = 10) -> DataFrame:
+    """Return ``(word, place, related_word, similarity)``: each word's nearest others by cosine.
 
-    The search is exact. The vectors of the search words go to every task, which hands on only its
-    own best candidates. ``vectors`` is read twice.
+    ``asked`` holds the rows of ``vectors`` to answer, all by default. The search is exact, and its
+    cost is bounded by the word list. Candidates are broadcast in slices of a fixed size, and each
+    task hands on only the best of a slice for its own words. ``vectors`` is read several times.
     """
-    spark = vectors.sparkSession
-    wanted = literal_rows(spark, [(word,) for word in words], "word string")
-    asked = spark.sparkContext.broadcast(
-        vectors.join(F.broadcast(wanted), "word", "left_semi").toArrow().combine_chunks()
-    )
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            batch = batch.sort_by("word")
-            for searches in filter(len, asked.value.to_batches(max_chunksize=256)):
-                cosines = (to_matrix(searches["vector"]) @ to_matrix(batch["vector"]).T).round(9)
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, : limit + 1]
-                rows, found = np.indices(best.shape)[0].ravel(), best.ravel()
-                pairs = [searches["word"].take(rows), batch["word"].take(found)]
-                yield pa.record_batch(
-                    [*pairs, cosines[rows, found]], names=["word", "related_word", "similarity"]
-                )
-
-    candidates = vectors.mapInArrow(nearest, _SUGGESTION_SCHEMA)
-    others = candidates.where(F.col("word") != F.col("related_word"))
+    asked = vectors if asked is None else asked
+    slices = max(math.ceil(vectors.count() / _VECTORS_PER_BROADCAST), 1)
+    slice_no = F.pmod(F.xxhash64("word"), F.lit(slices))
+    found = (_best_of(asked, vectors.where(slice_no == part), limit + 1) for part in range(slices))
+    others = reduce(DataFrame.union, found).where(F.col("word") != F.col("related_word"))
     best = top_per_group(others, ["word"], [F.desc("similarity"), "related_word"], limit)
     return best.select("word", "place", "related_word", "similarity")
 
 
+def _best_of(asked: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    shared = asked.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by("word"))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for others in filter(len, shared.value.to_batches()):
+                for first in range(0, len(batch), _WORDS_PER_PRODUCT):
+                    yield _nearest(batch.slice(first, _WORDS_PER_PRODUCT), others, count)
+
+    return asked.mapInArrow(nearest, _SUGGESTION_SCHEMA)
+
+
+def _nearest(words: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    cosines = to_matrix(words["vector"]) @ to_matrix(others["vector"]).T
+    count = min(count, len(others))
+    found = np.argpartition(cosines, -count, axis=1)[:, -count:].ravel()
+    rows = np.repeat(np.arange(len(words)), count)
+    columns = [words["word"].take(rows), others["word"].take(found), cosines[rows, found].round(9)]
+    return pa.record_batch(columns, names=["word", "related_word", "similarity"])
+
+
 def _hashed_profiles(corpus: Corpus, min_uses: int) -> DataFrame:
     def entry(word: str, context: str) -> Column:
         hashed = F.xxhash64(context, F.lit(context))

@@ -21,7 +21,9 @@ _MAX_ITERATIONS = 100
 _SAME_SHAPE_DECIMALS = 9
 
 
-def trend_shape_clusters(corpus: Corpus, year: str, clusters: int = 8, min_uses: int = 20) -> DataFrame:
+def trend_shape_clusters(
+    corpus: Corpus, year: str, clusters: int = 8, min_uses: int = 20
+) -> DataFrame:
     """Cluster the standardized yearly rates of common words by k-means.
 
     Returns ``(word, cluster_id, distance, peak_year)``, with the distance to the mean shape of the
@@ -29,7 +31,8 @@ def trend_shape_clusters(corpus: Corpus, year: str, clusters: int = 8, min_uses:
     """
     timeline = Timeline.of(corpus, year)
     rates = F.col("rates")
-    peak = F.element_at(timeline.period_array, F.array_position(rates, F.array_max(rates)).cast("int"))
+    peak_place = F.array_position(rates, F.array_max(rates)).cast("int")
+    peak = F.element_at(timeline.period_array, peak_place)
     words = materialize(
         timeline.common_words(min_uses)
         .withColumn("rates", timeline.shares)
@@ -57,7 +60,7 @@ def _standardized(values: Column) -> Column:
 
 
 def _assign(points: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``. A cluster that k-means leaves empty takes over the worst-fitting point."""
+    """Add ``cluster_id``. A cluster that k-means leaves empty takes the worst-fitting point."""
     if points.count() <= clusters:
         return number_rows(points, ["name"], "cluster_id")
     vectors = points.withColumn("features", array_to_vector("point"))

@@ -19,9 +19,9 @@ MIN_TEXTS = 3
 MAX_TEXT_SHARE = 0.05
 FEW_TEXTS = 10
 
-# Online learning looks at about this many texts per step. All texts get their topics afterwards.
-_TEXTS_PER_STEP = 4000
-_PARTITIONS = 8
+# Each step of online learning looks at a share of the texts, so that all steps together make at
+# least one pass over the corpus. In a small corpus a step looks at this many, for more passes.
+_MIN_TEXTS_PER_STEP = 2000
 _SEED = 1
 
 
@@ -51,10 +51,10 @@ def topic_trends(
         k=topics,
         maxIter=steps,
         seed=_SEED,
-        subsamplingRate=max(min(1.0, _TEXTS_PER_STEP / texts), 1 / steps),
+        subsamplingRate=max(min(1.0, _MIN_TEXTS_PER_STEP / texts), 1 / steps),
         learningOffset=1.0,
         topicDistributionCol="mixture",
-    ).fit(_training_sample(vectors, texts, steps))
+    ).fit(vectors)
 
     names = [
         " ".join(vocabulary[place] for place in topic.termIndices)
@@ -87,19 +87,19 @@ def _topical_words(corpus: Corpus, max_texts: float, size: int) -> list[str]:
 
 
 def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str]) -> DataFrame:
-    """Return ``(id, <by>, size, features)`` for the texts that have any word of the vocabulary."""
-    wanted = literal_rows(corpus.records.sparkSession, zip(vocabulary), "w1 string")
+    """Return ``(<by>, size, features)`` for the texts that have any word of the vocabulary.
+
+    They are spread over all cores in a fixed order, which makes the seeded learning repeatable.
+    """
+    spark = corpus.records.sparkSession
+    wanted = literal_rows(spark, zip(vocabulary), "w1 string")
     words = corpus.counts([1], corpus.key, by).join(F.broadcast(wanted), "w1")
     bag = F.flatten(F.collect_list(F.array_repeat("w1", F.col("uses").cast("int"))))
-    bags = words.groupBy(corpus.key, by).agg(bag.alias("bag"))
+    bags = (
+        words.groupBy(corpus.key, by)
+        .agg(bag.alias("bag"))
+        .repartition(spark.sparkContext.defaultParallelism, corpus.key)
+        .sortWithinPartitions(corpus.key)
+    )
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(bags)
-    return vectors.select(F.col(corpus.key).alias("id"), by, F.size("bag").alias("size"), "features")
-
-
-def _training_sample(vectors: DataFrame, texts: int, steps: int) -> DataFrame:
-    """Set aside as many texts as all steps together look at, so that no step scans the corpus.
-
-    Their order is fixed, which makes the seeded steps repeatable.
-    """
-    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(texts)) < _TEXTS_PER_STEP * steps)
-    return materialize(drawn.repartition(_PARTITIONS, "id").sortWithinPartitions("id"))
+    return vectors.select(by, F.size("bag").alias("size"), "features")

@@ -73,7 +73,7 @@ class Corpus(ABC):
     key: ClassVar[str]
 
     def link(self, table: DataFrame, anchor: str, many: bool = False) -> Self:
-        """Offer the other columns of ``table`` as fields; ``many`` allows several rows per anchor."""
+        """Offer a table's other columns as fields; ``many`` allows several rows per anchor."""
         added = {name: Link(table, anchor, many) for name in table.columns if name != anchor}
         return replace(self, links={**self.links, **added})
 
@@ -100,7 +100,9 @@ class Corpus(ABC):
         then stands for "any".
         """
         rows, fields = self.records, list(dict.fromkeys(fields))
-        joined = [name for name in fields if self._is_multi_valued(name) and not self._is_list(name)]
+        joined = [
+            name for name in fields if self._is_multi_valued(name) and not self._is_list(name)
+        ]
         for field in fields:
             if field in joined:
                 rows = rows.join(self._pairs(field, field in also_null), self.key, "left")
@@ -112,7 +114,7 @@ class Corpus(ABC):
         return rows.select(*map(named, fields))
 
     def lengths(self, *fields: str) -> DataFrame:
-        """Return ``(*fields, texts, nwords)``: the records of each group and their summed length."""
+        """Return ``(*fields, texts, nwords)``: each group's records and their summed length."""
         groups = self.documents(*fields, "nwords").groupBy(*map(named, fields))
         return groups.agg(F.count("*").alias("texts"), F.sum("nwords").alias("nwords"))
 
@@ -278,7 +280,8 @@ class IndexedCorpus(Corpus):
 
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
         wanted = frozenset().union(*(accepted for phrase in phrases for accepted in phrase))
-        ids = dict(self.words.where(F.col("word").isin(*wanted)).select("word", "word_id").collect())
+        listed = self.words.where(F.col("word").isin(*wanted))
+        ids = dict(listed.select("word", "word_id").collect())
 
         def matches(phrase: Spellings) -> Column:
             accepted = [[ids[word] for word in words if word in ids] for words in phrase]

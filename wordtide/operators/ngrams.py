@@ -36,11 +36,6 @@ def gram(n: int) -> Column:
     return F.concat_ws(" ", *word_columns(n))
 
 
-def run_total(n: Column | int) -> Column:
-    """The number of runs of ``n`` tokens in a document, unknown words included."""
-    return F.greatest(F.array_size("tokens") - n + 1, F.lit(0))
-
-
 def ngrams(documents: DataFrame, n: int) -> DataFrame:
     """Return one row for every run of ``n`` adjacent tokens. Runs overlap."""
     return token_windows(documents, n).dropna(subset=word_columns(n))
@@ -48,12 +43,12 @@ def ngrams(documents: DataFrame, n: int) -> DataFrame:
 
 def token_windows(documents: DataFrame, width: int) -> DataFrame:
     """Return one row per token, with the tokens that follow it; null beyond the document's end."""
-    placed = documents.select("*", F.posexplode("tokens").alias("_place", "w1"))
-    following = {
-        word: F.get("tokens", F.col("_place") + step)
-        for step, word in enumerate(word_columns(width)[1:], 1)
-    }
-    return placed.withColumns(following).drop("tokens", "_place")
+    shifted = [
+        F.slice("tokens", place, F.array_size("tokens")).alias(word)
+        for place, word in enumerate(word_columns(width), 1)
+    ]
+    windows = F.explode("tokens").alias("w1") if width == 1 else F.inline(F.arrays_zip(*shifted))
+    return documents.select("*", windows).drop("tokens")
 
 
 def ngram_counts(documents: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
@@ -90,7 +85,8 @@ def locally_frequent_ngrams(documents: DataFrame, levels: Sequence[int], share:
     """Count runs over each batch of documents, keeping those above ``share`` of the batch's runs.
 
     Summed over batches, a count falls short by at most ``share`` of all the runs of its level,
-    while a batch yields fewer than ``1 / share`` rows per level.
+    while a batch yields at most ``1 / share`` rows per level. One more row, whose words are all
+    null, has the uses of the runs that were not kept.
     """
     documents = documents.select("tokens")
     schema = _counts_schema(documents, levels)
@@ -100,8 +96,9 @@ def locally_frequent_ngrams(documents: DataFrame, levels: Sequence[int], share:
             text = _TokenBatch(batch["tokens"])
             for n in levels:
                 starts, uses = text.count_across_documents(n, share)
-                counts = text.columns(starts, uses, n, max(levels))
-                yield pa.record_batch(counts, names=schema.names)
+                kept = pa.record_batch(text.columns(starts, uses, n, max(levels)), schema.names)
+                rest = {"n": n, "uses": np.sum(text.longest_run >= n) - np.sum(uses)}
+                yield from (kept, pa.RecordBatch.from_pylist([rest], kept.schema))
 
     return documents.mapInArrow(count, schema)
 

@@ -78,9 +78,10 @@ def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> Data
             F.array(*results).alias("_results"),
         )
     )
-    return totals.select(*groups, "texts", "nwords", F.inline("_results")).select(
-        *("phrase", "words_collation", *groups, "texts", "nwords", "hits", "hit_texts"),
-        per_million("hits", "nwords").alias("per_million"),
+    return (
+        totals.select(*groups, "texts", "nwords", F.inline("_results"))
+        .select("phrase", "words_collation", *groups, "texts", "nwords", "hits", "hit_texts")
+        .withColumn("per_million", per_million("hits", "nwords"))
     )
 
 
@@ -118,7 +119,7 @@ def top_documents(
 
 
 def wildcard_search(corpus: Corpus, pattern: str, collation: str = "exact") -> DataFrame:
-    """Return ``(gram, uses, texts, share)`` for the phrases that fit a pattern like ``the * of``."""
+    """Return ``(gram, uses, texts, share)`` for phrases that fit a pattern like ``the * of``."""
     tokens = _fold_phrases(corpus, {pattern}, {"exact"})[pattern]["exact"]
     if not tokens:
         raise ValueError(f"The pattern {pattern!r} has no tokens")
@@ -137,19 +138,23 @@ def wildcard_search(corpus: Corpus, pattern: str, collation: str = "exact") -> D
 def concordance(
     documents: DataFrame, word: str, collation: str = "lowercase", width: int = 5
 ) -> DataFrame:
-    """Replace each document's ``tokens`` by one row per use of a word, with the tokens around it."""
-    fold, tokens, place = COLLATIONS[collation], F.col("tokens"), F.col("pos")
-    uses = documents.select("*", F.posexplode(tokens).alias("pos", "token")).where(
-        fold(F.col("token")) == fold(F.lit(word))
-    )
-    before = F.least(place, F.lit(width))
-    return uses.withColumns(
-        {
-            "pos": place + 1,
-            "left_context": F.array_join(F.slice(tokens, place - before + 1, before), " "),
-            "right_context": F.array_join(F.slice(tokens, place + 2, width), " "),
-        }
-    ).drop("tokens")
+    """Replace a document's ``tokens`` by one row per use of a word, with the tokens around it."""
+    fold = COLLATIONS[collation]
+
+    def place_if_wanted(token: Column, place: Column) -> Column:
+        return F.when(fold(token) == fold(F.lit(word)), place)
+
+    def line(place: Column) -> Column:
+        before = F.least(place, F.lit(width))
+        return F.struct(
+            (place + 1).alias("pos"),
+            F.get("tokens", place).alias("token"),
+            F.array_join(F.slice("tokens", place - before + 1, before), " ").alias("left_context"),
+            F.array_join(F.slice("tokens", place + 2, width), " ").alias("right_context"),
+        )
+
+    places = F.array_compact(F.transform("tokens", place_if_wanted))
+    return documents.select("*", F.inline(F.transform(places, line))).drop("tokens")
 
 
 def _resolve(corpus: Corpus, searches: Sequence[Search]) -> list[set[Spellings]]:
@@ -184,7 +189,9 @@ def _fold_phrases(corpus: Corpus, phrases: set[str], collations: set[str]) -> di
 def _spellings(corpus: Corpus, collation: str, forms: set[str | None]) -> dict[str, set[str]]:
     if collation == "exact":
         return {form: {form} for form in forms}
-    folded = corpus.words.select("word", COLLATIONS[collation](F.col("word")).alias("form"))
+    is_stored = collation in corpus.words.columns
+    fold = F.col(collation) if is_stored else COLLATIONS[collation](F.col("word"))
+    folded = corpus.words.select("word", fold.alias("form"))
     spellings = defaultdict(set)
     for word, form in folded.where(F.col("form").isin(*forms)).collect():
         spellings[form].add(word)

@@ -72,11 +72,14 @@ def spell_out(counts: DataFrame, words: DataFrame, columns: Sequence[str]) -> Da
     small = fits_broadcast(spellings)
     for column in columns:
         coded = spelled.withColumnRenamed(column, "_id")
-        spelled = lookup(coded, spellings.toDF("_id", column), "_id", "left", small=small).drop("_id")
+        labels = spellings.toDF("_id", column)
+        spelled = lookup(coded, labels, "_id", "left", small=small).drop("_id")
     return spelled.select(*map(named, counts.columns))
 
 
-def encode_tokens(documents: DataFrame, words: DataFrame, key: str, to: str = "word_id") -> DataFrame:
+def encode_tokens(
+    documents: DataFrame, words: DataFrame, key: str, to: str = "word_id"
+) -> DataFrame:
     """Replace every element of ``tokens`` by the column ``to`` of its row in the word list.
 
     An unknown token becomes null and keeps its place, so that its neighbours never form a phrase.

@@ -89,7 +89,10 @@ def measure_documents(store: Store, documents: DataFrame) -> None:
 
 
 def load_word_counts(
-    store: Store, word_list: str | list[str], shards: Mapping[int, str | list[str]]
+    store: Store,
+    word_list: str | list[str],
+    shards: Mapping[int, str | list[str]],
+    escaped: bool = True,
 ) -> None:
     """Replace the word table and the count tables by headerless TSV files, given by level.
 
@@ -98,6 +101,7 @@ def load_word_counts(
     """
     if 1 not in shards:
         raise ValueError("The shards of level 1 are required")
+    words = read_headerless_tsv(store.spark, word_list, SCHEMAS[WORDS], escaped)
     counts = {
         n: read_headerless_tsv(store.spark, path, counts_schema(n)) for n, path in shards.items()
     }
@@ -106,7 +110,7 @@ def load_word_counts(
         store.forget(*map(counts_table, settings.levels))
         replace(settings, levels=tuple(shards)).apply_to(store)
         start_run(store)
-        import_word_list(store, read_headerless_tsv(store.spark, word_list, SCHEMAS[WORDS]))
+        import_word_list(store, words)
         store.append({counts_table(n): _by_first_word(level) for n, level in counts.items()})
 
         lengths = store.read(counts_table(1)).groupBy("doc_id").agg(F.sum("uses").alias("nwords"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +84,9 @@ class Collection:
         return cls(read_texts, lambda: read_catalog(spark, catalog), fields)
 
     @classmethod
-    def from_tables(cls, texts: DataFrame, records: DataFrame, fields: Sequence[Field]) -> Collection:
+    def from_tables(
+        cls, texts: DataFrame, records: DataFrame, fields: Sequence[Field]
+    ) -> Collection:
         """Take ``(line_no, filename, text)`` and ``(line_no, filename, *fields)`` DataFrames."""
         return cls(lambda: Intake(texts), lambda: Intake(records), fields)
 
@@ -158,13 +160,11 @@ def rebuild_index(
 
     The word list is used as it is. Readers see the old index until the new one is complete.
     """
-    bridges = [bridge_table(entry.field.name) for entry in stored_fields(store, CATALOG)]
+    fields = [entry.field.name for entry in stored_fields(store, CATALOG)]
+    bridges = [bridge_table(field) for field in fields]
     with store.transaction():
-        store.forget(
-            *(FINISHED, LENGTHS, *bridges, *map(encoded_table, bridges)),
-            *map(counts_table, IndexSettings.of(store).levels),
-            *(dictionary_table(entry.field.name) for entry in stored_fields(store, CATALOG)),
-        )
+        store.forget(FINISHED, LENGTHS, *map(counts_table, IndexSettings.of(store).levels))
+        store.forget(*bridges, *map(encoded_table, bridges), *map(dictionary_table, fields))
         (settings or IndexSettings.of(store)).apply_to(store)
         store.set("finished_stages", ["word_list"])
         _run_stages(store, collection, set(STAGES) - {"word_list"})
@@ -199,7 +199,5 @@ def _count_new_documents(store: Store, collection: Collection, mode: str) -> Non
     uncatalogued = pending.where(F.col("doc_id").isNull()).select("filename")
     found = reports(uncatalogued_texts=uncatalogued, bad_texts=collection.texts.faults)
     start_run(store)
-    in_parallel(
-        store.spark,
-        [lambda: append_counts(store, pending.dropna(subset="doc_id")), lambda: store.replace(found)],
-    )
+    count = partial(append_counts, store, pending.dropna(subset="doc_id"))
+    in_parallel(store.spark, [count, partial(store.replace, found)])

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from wordtide.fields import TIME, Field, refuse_name_collisions
+from wordtide.fields import TIME, Field, named, refuse_name_collisions
 from wordtide.functions.dates import BUCKETS, Bucket
 from wordtide.operators.corpus import IndexedCorpus
 from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
@@ -89,8 +89,7 @@ class IndexSettings:
     def apply_to(self, store: Store) -> None:
         """Record these settings, unless the index already holds counts that were made otherwise."""
         old = IndexSettings.of(store)
-        counted = any(store.has(counts_table(n)) for n in old.levels)
-        if counted and (old.mode, set(old.levels)) != (self.mode, set(self.levels)):
+        if has_counts(store) and (old.mode, set(old.levels)) != (self.mode, set(self.levels)):
             raise ValueError(f"The index was counted with {old}; rebuild it to change that")
         store.set("settings", {**asdict(self), "levels": sorted(set(self.levels))})
 
@@ -118,7 +117,7 @@ def stored_fields(store: Store, owner: str | None = None) -> list[StoredField]:
 
 
 def register_fields(store: Store, owner: str, anchor: str, fields: Sequence[Field]) -> None:
-    """Record the fields of one table, replacing those it had, with each table's anchor and parent."""
+    """Record a table's fields in place of those it had, and each table's anchor and parent."""
     others = [entry for entry in stored_fields(store) if entry.owner != owner]
     entries = others + [StoredField(field, owner, anchor) for field in fields]
     refuse_name_collisions(entry.field for entry in entries)
@@ -143,6 +142,10 @@ def time_measures(store: Store) -> Mapping[str, Bucket | None]:
     }
 
 
+def has_counts(store: Store) -> bool:
+    return any(store.has(counts_table(n)) for n in IndexSettings.of(store).levels)
+
+
 def read_counts(store: Store) -> dict[int, DataFrame]:
     """The count tables by level. Those that nothing was written to yet are empty."""
     return {
@@ -166,7 +169,7 @@ def open_corpus(store: Store) -> IndexedCorpus:
     )
     for entry in stored_fields(store):
         if entry.table != CATALOG:
-            table = store.read(entry.table).select(Field(entry.anchor).column, entry.field.column)
+            table = store.read(entry.table).select(named(entry.anchor), entry.field.column)
             corpus = corpus.link(table, entry.anchor, many=not entry.field.unique)
     return corpus
 

@@ -36,14 +36,13 @@ def verify_index(store: Store) -> DataFrame:
     levels = sorted(read_counts(store))
     counts = stacked_counts(store)
     totals = [F.sum(F.when(F.col("n") == n, F.col("uses")).otherwise(0)) for n in levels]
+    finished = read_or_empty(store, FINISHED).select("filename", F.lit(True).alias("done"))
     documents = (
         counts.groupBy("doc_id")
         .agg(F.array(*totals).alias("totals"))
-        .join(registry, "doc_id", "left")
         .join(read_or_empty(store, LENGTHS), "doc_id", "left")
+        .join(registry.join(finished.distinct(), "filename", "left"), "doc_id", "left")
     )
-    finished = read_or_empty(store, FINISHED).select("filename").distinct().join(registry, "filename")
-    documents = documents.join(finished.select("doc_id", F.lit(True).alias("done")), "doc_id", "left")
     used_ids = counts.select(F.explode(F.array(*word_columns(levels[-1]))).alias("word_id"))
     used_words = used_ids.dropna().distinct().join(words, "word_id", "left")
 

@@ -69,7 +69,7 @@ def guess_field_descriptions(catalog: Intake, path: str) -> DataFrame:
 def derive_catalog(store: Store, catalog: Intake, fields: Sequence[Field]) -> DataFrame:
     """Store a JSON catalog again with buckets in place of its time fields, for other programs.
 
-    Every accepted line is kept, with all its other keys. Returns those lines with their ``buckets``.
+    Every accepted line is kept, with all its other keys. Returns the lines with their ``buckets``.
     """
     derived = materialize(derive_records(catalog.rows, fields))
     descriptions = [field.to_description() for field in derived_fields(fields)]
@@ -96,17 +96,21 @@ def register_documents(store: Store, records: DataFrame, file_format: str = PARQ
         store.append({REGISTRY: arrivals}, file_format)
 
 
-def prepare_metadata(store: Store, catalog: Intake, fields: Sequence[Field]) -> None:
+def prepare_metadata(
+    store: Store, catalog: Intake, fields: Sequence[Field], limit: int | None = None
+) -> None:
     """Number a catalog's documents, and store it as a typed catalog, bridges and dictionaries.
 
     The catalog given replaces the stored one. A filename's first line is its record; the repeats
-    and the lines that could not be read are reported.
+    and the lines that could not be read are reported. ``limit`` takes only the first records, to
+    try out field descriptions.
     """
     with store.transaction():
         register_fields(store, CATALOG, "doc_id", derived_fields(fields))
         _report_unsupported_buckets(store, fields)
         typed = project_catalog(catalog.rows, fields, "filename", "line_no")
-        records = materialize(first_records(typed, count_as="_lines"))
+        records = first_records(typed, count_as="_lines")
+        records = materialize(records if limit is None else records.orderBy("line_no").limit(limit))
         register_documents(store, records)
 
         numbered = materialize(_with_lengths(store, records.join(store.read(REGISTRY), "filename")))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wordtide.plans.layout import IndexSettings
-from wordtide.runtime import materialize
 from wordtide.sources.store import Store
-from wordtide.studies.estimates import estimate_phrase_counts, phrase_sketch, run_totals
+from wordtide.studies.estimates import estimate_phrase_counts, phrase_sketch, sketch_totals
 
 SKETCH = "phrase_sketch"
 SKETCH_TOTALS = "phrase_sketch_totals"
@@ -15,9 +14,10 @@ SKETCH_TOTALS = "phrase_sketch_totals"
 
 def store_phrase_sketch(store: Store, documents: DataFrame) -> None:
     """Summarize tokenized documents, without knowing which phrases will be asked for."""
-    documents, levels = materialize(documents.select("tokens")), IndexSettings.of(store).levels
-    sketch = phrase_sketch(documents, max(levels))
-    store.replace({SKETCH: sketch, SKETCH_TOTALS: run_totals(documents, levels)})
+    levels = IndexSettings.of(store).levels
+    with store.transaction():
+        store.replace({SKETCH: phrase_sketch(documents, max(levels))})
+        store.replace({SKETCH_TOTALS: sketch_totals(store.read(SKETCH), levels)})
 
 
 def sketched_phrase_counts(store: Store, searches: DataFrame) -> DataFrame:

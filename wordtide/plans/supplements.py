@@ -110,7 +110,8 @@ def add_tags(store: Store, lines: DataFrame) -> None:
         .when(~F.col("_known"), "unknown_anchor")
         .when(label.column.isNull(), "no_label")
     )
-    checked = materialize(_look_up_anchors(store, pairs, anchor_field).withColumn("_status", status))
+    looked_up = _look_up_anchors(store, pairs, anchor_field)
+    checked = materialize(looked_up.withColumn("_status", status))
 
     stored_anchor = DOC_ID if anchor_field == FILENAME else anchor_field
     bridge = checked.where("_status is null").select("line_no", stored_anchor.column, label.column)
@@ -136,7 +137,7 @@ def _anchor_field(store: Store, anchor: str, owner: str) -> Field:
 
 
 def _look_up_anchors(store: Store, rows: DataFrame, anchor: Field) -> DataFrame:
-    """Type the anchor column, and add its ``_spelling`` and whether it is ``_known`` to the index."""
+    """Type the anchor, and add its ``_spelling`` and whether it is ``_known`` to the index."""
     rows = rows.withColumns({"_spelling": anchor.column, anchor.name: anchor_value(anchor)})
     if anchor in (FILENAME, DOC_ID):
         known = store.read(REGISTRY).select(*{"doc_id", anchor.name})

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wordtide.operators.audit import refuse_repeats
-from wordtide.operators.vocabulary import stem_vocabulary, update_vocabulary, word_counts
-from wordtide.plans.layout import WORDS, IndexSettings, read_or_empty
+from wordtide.operators.vocabulary import (
+    build_vocabulary,
+    stem_vocabulary,
+    update_vocabulary,
+    word_counts,
+)
+from wordtide.plans.layout import WORDS, IndexSettings, has_counts, read_or_empty
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import PARQUET, Store
 
 
 def import_word_list(store: Store, words: DataFrame, file_format: str = PARQUET) -> None:
     """Start from a ready-made ``(word_id, word, uses)`` list, which saves a pass over the texts."""
+    _refuse_if_counted(store)
     refuse_repeats(words, "word_id", "word")
     store.replace({WORDS: words.select("word_id", "word", "uses")}, file_format)
 
 
+def build_word_list(store: Store, documents: DataFrame, file_format: str = PARQUET) -> None:
+    """Rank the words of tokenized documents afresh. An old list stays until this one is whole."""
+    _refuse_if_counted(store)
+    words = build_vocabulary(word_counts(documents), IndexSettings.of(store).max_words)
+    store.replace({WORDS: words}, file_format)
+
+
 def word_list_is_full(store: Store) -> bool:
     """A full list never changes again, so there is no need to count words for it."""
     return store.has(WORDS) and store.read(WORDS).count() >= IndexSettings.of(store).max_words
@@ -28,10 +43,8 @@ def update_word_list(store: Store, documents: DataFrame, file_format: str = PARQ
     No word loses or changes its id, and the old list stays in force until the new one is whole.
     """
     known = read_or_empty(store, WORDS)
-    _, counts = in_parallel(
-        store.spark,
-        [lambda: refuse_repeats(known, "word_id", "word"), lambda: materialize(word_counts(documents))],
-    )
+    check = partial(refuse_repeats, known, "word_id", "word")
+    _, counts = in_parallel(store.spark, [check, partial(materialize, word_counts(documents))])
     words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
     if "stem" in known.columns:
         store.replace({WORDS: stem_vocabulary(words)})
@@ -42,3 +55,8 @@ def update_word_list(store: Store, documents: DataFrame, file_format: str = PARQ
 def add_stems(store: Store) -> None:
     """Give the stored word table a ``stem`` column, which later updates keep filled."""
     store.replace({WORDS: stem_vocabulary(store.read(WORDS))})
+
+
+def _refuse_if_counted(store: Store) -> None:
+    if has_counts(store):
+        raise ValueError(f"The counts in {store.folder} depend on its word ids; update the list")

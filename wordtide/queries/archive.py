@@ -113,5 +113,6 @@ class Archive:
     def new_store(self, *earlier_tables: str, file_format: str = PARQUET) -> Store:
         """An empty store in the shared folder, or one that starts from the earlier run's tables."""
         store = Store(self.spark, scratch_folder(self.spark, "index"))
-        store.replace({name: self.table(EARLIER_STATE[name]) for name in earlier_tables}, file_format)
+        tables = {name: self.table(EARLIER_STATE[name]) for name in earlier_tables}
+        store.replace(tables, file_format)
         return store

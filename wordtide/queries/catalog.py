@@ -135,7 +135,7 @@ def prepare_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the catalog side of an index over the earlier run's ids; return the id-coded catalog."""
+    """Store the catalog side of an index under the earlier ids; return the id-coded catalog."""
     archive = Archive(spark, data_dir)
     store = archive.new_store(WORDS, REGISTRY)
     metadata.prepare_metadata(store, Intake(archive.table("catalog_records")), FIELDS)

@@ -11,7 +11,8 @@ from wordtide.studies import estimates
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different phrases of each length in each delivery and in the whole corpus."""
-    return estimates.approx_distinct_ngrams(Archive(spark, data_dir).documents("load_no"), "load_no")
+    documents = Archive(spark, data_dir).documents("load_no")
+    return estimates.approx_distinct_ngrams(documents, "load_no")
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +36,5 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_word_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the yearly trend of "test" from a tenth of the documents."""
     archive = Archive(spark, data_dir)
-    return estimates.sampled_word_trend(archive.texts(), archive.records(YEAR), "test", YEAR)
+    texts = archive.table("transcripts")
+    return estimates.sampled_word_trend(texts, archive.records(YEAR), "test", YEAR)

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.models import attribution, dating, labels, pronunciation, related, shapes, topics
 from wordtide.queries.archive import YEAR, Archive
 from wordtide.runtime import materialize
 
-# Suggestions are prepared for this many of the commonest words.
-SUGGESTED_WORDS = 1000
-
 
 def predict_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each record's series from its words, to fill gaps and flag doubtful values."""
@@ -42,13 +38,13 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for every word, and suggest ten related ones for each of the commonest."""
-    vectors = materialize(related.word_vectors(Archive(spark, data_dir).corpus()))
-    commonest = vectors.orderBy(F.desc("uses"), "word").select("word").take(SUGGESTED_WORDS)
-    return related.related_words(vectors, [row.word for row in commonest])
+    """Learn a vector for every recurring word, and suggest ten related words for each."""
+    vectors = related.word_vectors(Archive(spark, data_dir).corpus())
+    return related.related_words(materialize(vectors))
 
 
 def word_pronunciation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each word's pronunciations and the pauses after it, from paired transcripts."""
     archive = Archive(spark, data_dir)
-    return pronunciation.word_pronunciation_table(archive.texts(), archive.texts("phone_transcripts"))
+    phones = archive.texts("phone_transcripts")
+    return pronunciation.word_pronunciation_table(archive.texts(), phones)

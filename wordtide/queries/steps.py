@@ -86,7 +86,9 @@ def parse_partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the air date of every catalog row into the year, month and day that it names."""
     rows = Archive(spark, data_dir).table("catalog_records")
     split = rows.withColumn("parts", dates.parse_partial_date(F.col("air_date")))
-    parts = [F.get("parts", place).alias(name) for place, name in enumerate(("year", "month", "day"))]
+    parts = [
+        F.get("parts", place).alias(name) for place, name in enumerate(("year", "month", "day"))
+    ]
     return split.select("line_no", "air_date", *parts)
 
 

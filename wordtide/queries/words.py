@@ -35,7 +35,7 @@ def build_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the words of all documents, store the list as TSV, and read it back."""
     archive = Archive(spark, data_dir)
     store = archive.new_store()
-    word_list.update_word_list(store, archive.documents(), TSV)
+    word_list.build_word_list(store, archive.documents(), TSV)
     return store.reopen().read(WORDS)
 
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)

@@ -86,6 +86,15 @@ class Store:
             if file_format in (None, part["format"])
         ]
 
+    def unused_folders(self) -> list[str]:
+        """List the table folders outside this version: replaced ones, and those of stopped jobs.
+
+        They can be deleted once no job is writing and no reader holds an older version.
+        """
+        used = {path.rpartition("/")[2] for table in self.tables for path in self.paths(table)}
+        folders = files.matching(self.spark, f"{self.folder}/tables/*/*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+
     def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
         """Read a table. One that is missing is an error, or is empty if a schema is given."""
         if not self.has(table):

@@ -90,7 +90,8 @@ def _read_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     scheme = r"\A[^:/]+:/*"
     root = F.regexp_replace(F.lit(files.qualified(spark, folder).rstrip("/") + "/"), scheme, "")
-    file_path = F.substr(F.regexp_replace("path", scheme, ""), F.length(root) + 1).alias("file_path")
+    absolute = F.regexp_replace("path", scheme, "")
+    file_path = F.substr(absolute, F.length(root) + 1).alias("file_path")
     filled = scan.select(file_path, F.col("content").alias("file_bytes"))
     empty = listing.select(file_path).join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))

@@ -67,21 +67,32 @@ def write_headerless_tsv(rows: DataFrame, path: str) -> None:
     rows.select(F.concat_ws("\t", *cells)).write.text(path)
 
 
-def read_headerless_tsv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+def read_headerless_tsv(
+    spark: SparkSession, path: str | list[str], schema: str, escaped: bool = True
+) -> DataFrame:
     """Read word lists, id registries or count shards. A malformed line fails the job.
 
     Escapes are used instead of quotes so that a line is always a row and files can be split.
+    ``escaped=False`` reads files from programs that write their one text column as it is, even if
+    it holds tabs.
     """
     columns = StructType.fromDDL(schema).fields
-    lines = spark.read.text(path, lineSep="\n").withColumn("cells", F.split("value", "\t"))
+    is_text = [isinstance(column.dataType, StringType) for column in columns]
+    cells = F.split("value", "\t")
+    if not escaped and any(is_text):
+        pattern = "\t".join("(.*)" if text else "([^\t]*)" for text in is_text)
+        groups = range(1, len(columns) + 1)
+        cells = F.array(
+            *(F.regexp_extract("value", rf"(?s)\A{pattern}\z", group) for group in groups)
+        )
+
     fail = F.raise_error(F.concat(F.lit(f"Not a TSV line of ({schema}): "), F.col("value")))
     typed = []
     for place, column in enumerate(columns):
         cell = F.when(F.size("cells") == len(columns), F.get("cells", place))
-        is_text = isinstance(column.dataType, StringType)
-        value = _unescape(cell) if is_text else cell.try_cast(column.dataType)
+        value = _unescape(cell) if escaped and is_text[place] else cell.try_cast(column.dataType)
         typed.append(F.coalesce(value, fail).alias(column.name))
-    return lines.select(*typed)
+    return spark.read.text(path, lineSep="\n").withColumn("cells", cells).select(*typed)
 
 
 def _replace_all(text: Column, replacements: dict[str, str]) -> Column:

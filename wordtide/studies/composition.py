@@ -172,4 +172,5 @@ def _fit_by_joins(
 
     mean_effect = sum(F.col("expected")[place] for place in places) / sum(year_sizes)
     adjusted = F.transform("effects", lambda effect: effect * mean_effect).alias("adjusted")
-    return expected.select("word", F.inline(F.arrays_zip(year_array.alias("year"), "uses", adjusted)))
+    yearly = F.arrays_zip(year_array.alias("year"), "uses", adjusted)
+    return expected.select("word", F.inline(yearly))

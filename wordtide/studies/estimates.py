@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import per_million, total
 from wordtide.functions.tokens import count_phrase, tokenize
+from wordtide.operators.documents import latest_texts
 from wordtide.operators.lookup import lookup
 from wordtide.operators.matrices import sum_of_matrices
 from wordtide.operators.ngrams import (
     LEVELS,
     gram,
     locally_frequent_ngrams,
-    run_total,
     token_windows,
     word_columns,
 )
@@ -39,13 +39,9 @@ SKETCH_DEPTH = 3
 QUANTILE_ACCURACY = 1000
 
 
-def run_totals(documents: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
-    """Return ``(n, runs)``: the exact number of runs at each level, one row per level."""
-    totals = [F.struct(F.lit(n).alias("n"), total(run_total(n)).alias("runs")) for n in levels]
-    return documents.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def approx_distinct_ngrams(documents: DataFrame, by: str, levels: Sequence[int] = LEVELS) -> DataFrame:
+def approx_distinct_ngrams(
+    documents: DataFrame, by: str, levels: Sequence[int] = LEVELS
+) -> DataFrame:
     """Estimate the different phrases of each length per non-null ``by``, and under null overall."""
     summaries = [
         F.struct(
@@ -79,25 +75,38 @@ def approx_frequent_ngrams(
     Only phrases that are frequent within their own batch are shuffled. ``uses`` is therefore too
     low by at most a quarter of ``share`` of the runs, and never too high.
     """
-    documents = materialize(documents.select("tokens"))
     slack = share / 4
-    estimates = (
+    estimates = materialize(
         locally_frequent_ngrams(documents, levels, slack)
         .groupBy("n", gram(max(levels)).alias("gram"))
         .agg(F.sum("uses").alias("uses"))
     )
-    with_runs = estimates.join(F.broadcast(run_totals(documents, levels)), "n")
-    return with_runs.where(F.col("uses") >= (share - slack) * F.col("runs"))
+    one_row_per_level = estimates.groupBy("n").agg(F.sum("uses").alias("runs"))
+    phrases = estimates.where(F.col("gram") != "").join(F.broadcast(one_row_per_level), "n")
+    return phrases.where(F.col("uses") >= (share - slack) * F.col("runs"))
 
 
 def phrase_sketch(documents: DataFrame, longest: int = max(LEVELS)) -> DataFrame:
-    """Summarize all runs up to a length as a count-min sketch of ``(cell, uses)``, of fixed size."""
+    """Summarize all runs up to a length as a fixed-size count-min sketch of ``(cell, uses)``."""
     windows = token_windows(documents.select(_token_hashes(F.col("tokens"))), longest)
     hashes = [F.zeroifnull(_run_hash(n)) for n in range(1, longest + 1)]
     cells = sum_of_matrices(windows.select(F.array(*hashes)), _count_into_cells)
     return cells.select("cell", F.col("value").cast("long").alias("uses")).where("uses > 0")
 
 
+def sketch_totals(sketch: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
+    """Return ``(n, runs)``, one row per level. Any one row of a sketch counts each run once."""
+    row = F.floor(F.col("cell") / SKETCH_WIDTH)
+    totals = [
+        F.struct(
+            F.lit(n).alias("n"),
+            total(F.when(row == (n - 1) * SKETCH_DEPTH, F.col("uses"))).alias("runs"),
+        )
+        for n in levels
+    ]
+    return sketch.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 def estimate_phrase_counts(
     sketch: DataFrame, totals: DataFrame, searches: DataFrame, mode: str = "words"
 ) -> DataFrame:
@@ -132,14 +141,17 @@ def approx_length_quantiles(
 
 
 def sampled_word_trend(
-    documents: DataFrame, records: DataFrame, word: str, by: str, one_in: int = 10
+    texts: DataFrame, records: DataFrame, word: str, by: str, one_in: int = 10
 ) -> DataFrame:
-    """Preview a word's trend by tokenizing one ``(filename, text)`` document in ``one_in``.
+    """Preview a word's trend from one document in ``one_in`` of ``(line_no, filename, text)`` rows.
 
-    A hash of the filename draws the sample, so it is the same on every run.
+    A hash of the filename draws the sample, so it is the same on every run. The other texts are
+    neither shuffled nor tokenized.
     """
     sampled = F.pmod(F.xxhash64("filename"), F.lit(one_in)) == 0
-    catalogued = documents.select("filename", "text").join(records.select("filename", by), "filename")
+    text_if_sampled = F.when(sampled, F.col("text")).otherwise("")
+    documents = latest_texts(texts.dropna(subset="text").withColumn("text", text_if_sampled))
+    catalogued = records.select("filename", by).join(documents["filename", "text"], "filename")
     split = catalogued.select(by, F.when(sampled, tokenize("text")).alias("tokens"))
     estimates = split.groupBy(by).agg(
         F.count("*").alias("texts"),

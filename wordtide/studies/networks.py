@@ -39,7 +39,7 @@ def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float =
     nodes = materialize(nodes.join(outgoing, "node", "left").fillna({"followers": 0, "stays": 0}))
 
     rank, earlier = F.col("rank"), F.col("earlier")
-    ranks = nodes.drop("word", "followers").withColumns({"rank": F.lit(1.0), "earlier": F.lit(None)})
+    ranks = nodes.selectExpr("node", "out", "stays", "1.0D AS rank", "NULL AS earlier")
     for _ in range(_MAX_CHECKS):
         [(size, mass, stranded, drift)] = ranks.agg(
             F.count("*"),

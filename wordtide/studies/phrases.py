@@ -129,7 +129,10 @@ def collocations(corpus: Corpus, min_uses: int = 5) -> DataFrame:
         F.col(name).cast("double") for name in ("uses", "first_uses", "second_uses")
     )
     return word_pairs(corpus, min_uses, texts=True).select(
-        *("word1", "word2", "uses", "texts"),
+        "word1",
+        "word2",
+        "uses",
+        "texts",
         F.log2(uses * F.col("all_uses") / (first * second)).alias("pmi"),
         (2 * uses / (first + second)).alias("dice"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def speaker_speech_profile(records: DataFrame, texts: DataFrame, phones: DataFra
     text)``. A recording counts if it has a positive duration and both transcripts.
     """
 
-    def count(tokens: Column | str, wanted) -> Column:
+    def count(tokens: Column | str, wanted: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter(tokens, wanted))
 
     sounds = phones.select("filename", tokenize("text", "phonemes").alias("tokens")).select(
