@@ -189,9 +189,14 @@ def _fold_phrases(corpus: Corpus, phrases: set[str], collations: set[str]) -> di
 def _spellings(corpus: Corpus, collation: str, forms: set[str | None]) -> dict[str, set[str]]:
     if collation == "exact":
         return {form: {form} for form in forms}
-    is_stored = collation in corpus.words.columns
-    fold = F.col(collation) if is_stored else COLLATIONS[collation](F.col("word"))
-    folded = corpus.words.select("word", fold.alias("form"))
+    words, fold = corpus.words, COLLATIONS[collation](F.col("word"))
+    if collation in words.columns:
+        fold = F.col(collation)
+    elif collation == "stem":
+        # Stemming is slow, but never changes a word's first letter.
+        initials = {form[0] for form in forms if form}
+        words = words.where(F.lower(F.left("word", F.lit(1))).isin(*initials))
+    folded = words.select("word", fold.alias("form"))
     spellings = defaultdict(set)
     for word, form in folded.where(F.col("form").isin(*forms)).collect():
         spellings[form].add(word)
