@@ -31,6 +31,7 @@ from wordtide.plans.layout import (
 from wordtide.plans.searches import run_saved_searches
 from wordtide.sources.lines import read_lines
 from wordtide.sources.store import TSV, Store
+from wordtide.sources.tsv import read_tsv
 
 TEXTS = ["d1\tThe cat sat. The cat ran.", "d2\tthe cat's hat", "d3\t", "d4\tcat", "notab"]
 RECORDS = [
@@ -321,20 +322,18 @@ def test_loading_replaces_the_counts_unless_a_file_is_bad(index, built, tmp_path
 
 
 def test_supplements_chain_and_can_be_searched_by(spark, index, either_join, tmp_path):
-    def lines(name, *content):
-        return read_lines(spark, write_lines(tmp_path / name, content))
+    def tsv(name, *content):
+        return read_tsv(spark, write_lines(tmp_path / name, content))
 
     untouched = {table: index.paths(table) for table in index.tables}
-    authors = lines("a.tsv", "author\tcountry", "Ada\tUK", "Ada\tUS", "Cy\tFR")
+    authors = tsv("authors", "author\tcountry", "Ada\tUK", "Ada\tUS", "Cy\tFR")
     supplements.supplement_from_tsv(index, "authors", authors)
-    regions = lines("b.json", '{"country":"UK","region":["Europe","Isles","Europe"]}', "{cut")
-    supplements.supplement_from_json(index, "regions", regions, "country")
-    supplements.supplement_from_tsv(
-        index, "moods", lines("c", "genre\tmood", "poem\tsoft", "pets\tsoft")
-    )
-    supplements.add_tags(
-        index, lines("d.tsv", "doc_id\ttag", "1\tx", "1\ty", "2\ty", "9\ty", "q\ty")
-    )
+    regions = ['{"country":"UK","region":["Europe","Isles","Europe"]}', "{cut"]
+    lines = read_lines(spark, write_lines(tmp_path / "regions", regions))
+    supplements.supplement_from_json(index, "regions", lines, "country")
+    moods = tsv("moods", "genre\tmood", "poem\tsoft", "pets\tsoft")
+    supplements.supplement_from_tsv(index, "moods", moods)
+    supplements.add_tags(index, tsv("tags", "doc_id\ttag", "1\tx", "1\ty", "2\ty", "9\ty", "q\ty"))
 
     corpus = open_corpus(index.reopen())
     by_region = trend(
@@ -359,8 +358,8 @@ def test_supplements_chain_and_can_be_searched_by(spark, index, either_join, tmp
 
 def test_a_supplement_can_be_imported_twice_but_not_hung_on_nothing(spark, index, tmp_path):
     def import_tsv(name, *content, **options):
-        lines = read_lines(spark, write_lines(tmp_path / name, content))
-        supplements.supplement_from_tsv(index, name, lines, **options)
+        records = read_tsv(spark, write_lines(tmp_path / name, content))
+        supplements.supplement_from_tsv(index, name, records, **options)
 
     import_tsv("shelves", "filename\tshelf", "d1\tA", "zz\tB")
     once = contents(index)
@@ -375,6 +374,26 @@ def test_a_supplement_can_be_imported_twice_but_not_hung_on_nothing(spark, index
     assert contents(index.reopen()) == once
 
 
+def test_stray_files_and_columns_do_not_spoil_a_supplement(spark, index, tmp_path):
+    write_lines(tmp_path / "a.tsv", ["filename\tshelf\tdoc_id\t", "d1\tA\t9\t", "d2\tB"])
+    write_lines(tmp_path / "b.tsv", ["Shelf\tfilename\tshelf", "lost\td3\tC"])
+    write_lines(tmp_path / "c.tsv", ["d5\theaderless", "d1\tD"])
+    supplements.supplement_from_tsv(index, "shelves", read_tsv(spark, f"{tmp_path}/*.tsv"))
+    shelves = index.read("supplement_shelves")
+    assert rows_of(shelves, "doc_id", "shelf") == [(1, "A"), (2, "B"), (3, "C")]
+    assert rows_of(index.read("report_shelves_bad_lines"), "status") == [("no_filename",)]
+
+
+def test_fields_may_be_named_like_the_columns_that_jobs_work_with(spark, store, tmp_path):
+    names = ["text", "tokens", "record", "status", "uses", "n", "value", "field_name", "line"]
+    record = {"filename": "d1", **dict.fromkeys(names, "x"), "word": ["y"]}
+    catalog = write_lines(tmp_path / "catalog", [json.dumps(record)])
+    source = Collection.from_files(spark, catalog, None, write_lines(tmp_path / "texts", TEXTS))
+    build_index(store, source, IndexSettings(levels=(1,)))
+    rates = trend(open_corpus(store), [Search("cat")], [*names, "word"])
+    assert rows_of(rates, *names, "word", "hits") == [(*"x" * len(names), "y", 2)]
+
+
 def test_a_derived_catalog_keeps_every_other_key(spark, store, tmp_path):
     source = collection(spark, tmp_path)
     metadata.derive_catalog(store, source.catalog, source.fields)

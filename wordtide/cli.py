@@ -196,18 +196,20 @@ def tsv_to_json(spark: SparkSession, args: Namespace) -> None:
 )
 def supplement(spark: SparkSession, args: Namespace) -> None:
     """Add fields to documents, or to the values of another field."""
-    store, lines = Store(spark, args.index), read_lines(spark, args.files)
+    store = Store(spark, args.index)
     fields = read_field_descriptions(spark, args.fields) if args.fields else None
     if args.json:
+        lines = read_lines(spark, args.files)
         supplements.supplement_from_json(store, args.name, lines, args.json, fields)
     else:
-        supplements.supplement_from_tsv(store, args.name, lines, fields=fields)
+        records = read_tsv(spark, args.files)
+        supplements.supplement_from_tsv(store, args.name, records, fields=fields)
 
 
 @command(INDEX, option("files", help="headed TSV files of anchor and label"))
 def add_tags(spark: SparkSession, args: Namespace) -> None:
     """Add a many-to-many category."""
-    supplements.add_tags(Store(spark, args.index), read_lines(spark, args.files))
+    supplements.add_tags(Store(spark, args.index), read_tsv(spark, args.files))
 
 
 @command(INDEX)

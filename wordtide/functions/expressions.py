@@ -6,9 +6,11 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 
 def per_million(hits: Column | str, nwords: Column | str) -> Column:
@@ -59,8 +61,7 @@ def literal(value: Any, data_type: DataType | str) -> Column:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """Make a small or empty table that needs no Python worker to be read."""
+    """Make a small or empty table. Going through Arrow, it needs no Python worker to be read."""
     row_type = StructType.fromDDL(schema)
     objects = [dict(zip(row_type.names, row)) for row in rows]
-    table = spark.range(1, numPartitions=1).select(F.inline(literal(objects, ArrayType(row_type))))
-    return table.where(F.lit(bool(objects)))
+    return spark.createDataFrame(pa.Table.from_pylist(objects, to_arrow_schema(row_type)), row_type)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.fields import CATEGORICAL, SEARCHSTRING, TIME, Field
+from wordtide.fields import CATEGORICAL, RESERVED_NAMES, SEARCHSTRING, TIME, Field
 from wordtide.functions import json_values
 
+log = logging.getLogger(__name__)
+
 # A key whose values recur this often on average is a category, whatever its name suggests.
 CATEGORY_REPEATS = 3
 
@@ -67,8 +71,21 @@ def infer_fields(
 
 
 def guessed_fields(guesses: DataFrame) -> list[Field]:
-    """Turn the rows of :func:`infer_fields` into field descriptions, in order of name."""
-    rows = guesses.orderBy("field_name").take(MAX_FIELDS + 1)
+    """Turn the rows of :func:`infer_fields` into field descriptions, the most used key first."""
+    rows = guesses.orderBy(F.desc("occurrences"), "field_name").take(MAX_FIELDS + 1)
     if len(rows) > MAX_FIELDS:
         raise ValueError(f"The records have over {MAX_FIELDS} keys; describe the wanted fields")
     return [Field(row.field_name, row.datatype, row.value_type, row.is_unique) for row in rows]
+
+
+def guess_storable_fields(records: DataFrame, anchor: str = "filename") -> list[Field]:
+    """Guess the fields of parsed records, leaving out keys whose name a commoner one has taken."""
+    taken, fields = {*RESERVED_NAMES, anchor.lower()}, []
+    for field in guessed_fields(infer_fields(records, anchor)):
+        names = {field.name.lower(), field.id_name.lower()}
+        if names & taken:
+            log.warning("Skipping the key %r, whose name is taken", field.name)
+        else:
+            taken |= names
+            fields.append(field)
+    return fields

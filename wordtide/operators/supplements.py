@@ -16,13 +16,24 @@ DOC_ID = Field("doc_id", HIDDEN, "integer")
 
 
 def anchored_cells(records: DataFrame, anchor: str) -> DataFrame:
-    """Turn TSV records into ``(line_no, <anchor>, record)``; an empty cell counts as missing."""
-    filled = F.map_filter("record", lambda _, value: json_values.string_of(value) != "")
-    return records.select("line_no", filled.alias("record")).select(
+    """Turn TSV records into ``(line_no, <anchor>, record)``; an empty cell counts as null."""
+    cells = F.transform_values(
+        "record", lambda _, value: F.when(json_values.string_of(value) != "", value)
+    )
+    return records.select("line_no", cells.alias("record")).select(
         "line_no", json_values.string_of(F.col("record")[anchor]).alias(anchor), "record"
     )
 
 
+def column_name(records: DataFrame, place: int) -> str:
+    """The name that the headers of most TSV records give their column at ``place``, from 0."""
+    names = records.groupBy(F.get("header", place).alias("name")).count().dropna()
+    usual = names.orderBy(F.desc("count"), "name").first()
+    if usual is None:
+        raise ValueError(f"The files have no records with {place + 1} or more columns")
+    return usual.name
+
+
 def anchor_value(anchor: Field) -> Column:
     """Read an anchor's text as its field's type. Only a number's plain spelling is that number."""
     value = anchor.column.try_cast(anchor.spark_type)

@@ -16,7 +16,7 @@ from wordtide.operators.documents import (
     tokenize_documents,
     unseen_documents,
 )
-from wordtide.operators.inference import guessed_fields, infer_fields
+from wordtide.operators.inference import guess_storable_fields
 from wordtide.plans.encoding import append_counts, start_run
 from wordtide.plans.layout import (
     CATALOG,
@@ -101,7 +101,7 @@ class Collection:
     @cached_property
     def fields(self) -> Sequence[Field]:
         if self._fields is None:
-            return guessed_fields(infer_fields(self.catalog.rows))
+            return guess_storable_fields(self.catalog.rows)
         return self._fields
 
     def documents(self, mode: str) -> DataFrame:

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.fields import HIDDEN, Field, derived_fields
+from wordtide.fields import HIDDEN, Field, derived_fields, named
 from wordtide.operators.catalog import project_catalog, typed_value
-from wordtide.operators.inference import guessed_fields, infer_fields
+from wordtide.operators.inference import guess_storable_fields
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ranking import dedupe_by_key
-from wordtide.operators.supplements import DOC_ID, anchor_value, anchored_cells
+from wordtide.operators.supplements import DOC_ID, anchor_value, anchored_cells, column_name
 from wordtide.plans.layout import (
     REGISTRY,
     bridge_table,
@@ -30,7 +30,6 @@ from wordtide.runtime import materialize
 from wordtide.sources.catalog import parse_json_lines
 from wordtide.sources.lines import Intake
 from wordtide.sources.store import Store
-from wordtide.sources.tsv import header_names, parse_headed_tsv
 
 FILENAME = Field("filename", HIDDEN)
 
@@ -38,15 +37,16 @@ FILENAME = Field("filename", HIDDEN)
 def supplement_from_tsv(
     store: Store,
     name: str,
-    lines: DataFrame,
+    records: DataFrame,
     anchor: str | None = None,
     fields: Sequence[Field] | None = None,
 ) -> None:
-    """Import the lines of headed TSV files. Unless named, the anchor is their first column."""
-    anchors = [anchor] if anchor else header_names(lines, leading=1)
-    for found in anchors:
-        records = materialize(anchored_cells(parse_headed_tsv(lines), found))
-        add_supplement(store, name, Intake(records), found, fields)
+    """Import the records of headed TSV files. Unless named, the anchor is their first column."""
+    anchor = anchor or column_name(records, 0)
+    cells = materialize(anchored_cells(records, anchor))
+    anchored = named(anchor).isNotNull()
+    faults = cells.where(~anchored).select("line_no", F.lit(f"no_{anchor}").alias("status"))
+    add_supplement(store, name, Intake(cells.where(anchored), faults), anchor, fields)
 
 
 def supplement_from_json(
@@ -68,7 +68,7 @@ def add_supplement(
     table = supplement_table(name)
     anchor_field = _anchor_field(store, anchor, table)
     if fields is None:
-        fields = guessed_fields(infer_fields(records.rows, anchor))
+        fields = guess_storable_fields(records.rows, anchor)
     firsts = dedupe_by_key(records.rows, anchor, keep="first", count_as="_lines")
     checked = materialize(_look_up_anchors(store, firsts, anchor_field))
 
@@ -88,23 +88,19 @@ def add_supplement(
         encode_fields(store, table)
 
 
-def add_tags(store: Store, lines: DataFrame) -> None:
-    """Import a many-to-many category from two-column TSV files of anchor and label.
+def add_tags(
+    store: Store, records: DataFrame, anchor: str | None = None, name: str | None = None
+) -> None:
+    """Import a many-to-many category from the records of TSV files of anchor and label.
 
-    The header names the anchor, usually ``doc_id``, and the new field. Repeated pairs all stay.
-    Lines with a malformed or unknown anchor, or without a label, are reported.
+    Unless they are given, the header names the anchor, usually ``doc_id``, and the new field.
+    Repeated pairs all stay. Lines with a bad or unknown anchor, or without a label, are reported.
     """
-    names = header_names(lines, leading=2)
-    if not names:
-        return
-    if len(names) < 2:
-        raise ValueError("Tag files need two columns: an anchor and a label")
-    anchor, name = names
+    anchor, name = anchor or column_name(records, 0), name or column_name(records, 1)
     owner, label = supplement_table(name), Field(name)
     anchor_field = _anchor_field(store, anchor, owner)
-    pairs = anchored_cells(parse_headed_tsv(lines), anchor).select(
-        "line_no", anchor_field.column, typed_value(label)
-    )
+    cells = anchored_cells(records, anchor)
+    pairs = cells.select("line_no", anchor_field.column, typed_value(label))
     status = (
         F.when(anchor_field.column.isNull(), "bad_anchor")
         .when(~F.col("_known"), "unknown_anchor")

@@ -97,17 +97,15 @@ class Archive:
         """A table of transcripts and the catalog, as the input of an index."""
         return Collection.from_tables(self.table(texts), self.table("catalog_records"), FIELDS)
 
-    def supplement_lines(self, name: str) -> DataFrame:
-        """The lines of the files of one supplement."""
-        return self.table("supplement_lines").where(F.col("supplement") == name)
+    def tsv_records(self, supplement: str | None = None) -> DataFrame:
+        """The records in the TSV files of one supplement, or of all."""
+        lines = self.table("supplement_lines").where(F.col("source_file").endswith(".tsv"))
+        records = parse_headed_tsv(lines)
+        return records.where(F.col("supplement") == supplement) if supplement else records
 
-    def tsv_lines(self, name: str) -> DataFrame:
-        """The lines of the TSV files of one supplement."""
-        return self.supplement_lines(name).where(F.col("source_file").endswith(".tsv"))
-
-    def side_table(self, name: str, anchor: str, field: str) -> DataFrame:
+    def side_table(self, supplement: str, anchor: str, field: str) -> DataFrame:
         """One text field of a TSV supplement, with one row per anchor value."""
-        records = anchored_cells(parse_headed_tsv(self.tsv_lines(name)), anchor)
+        records = anchored_cells(self.tsv_records(supplement), anchor)
         return materialize(supplement_rows(records, Field(anchor), [Field(field)]))
 
     def new_store(self, *earlier_tables: str, file_format: str = PARQUET) -> Store:

@@ -13,7 +13,6 @@ from wordtide.plans.layout import reports
 from wordtide.queries.archive import FIELDS, Archive
 from wordtide.runtime import scratch_folder
 from wordtide.sources import catalog, texts
-from wordtide.sources.tsv import parse_headed_tsv
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_tsv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the TSV supplements as JSON Lines, a folder each, and list every field of a record."""
-    lines = Archive(spark, data_dir).table("supplement_lines")
-    records = parse_headed_tsv(lines.where(F.col("source_file").endswith(".tsv")))
+    records = Archive(spark, data_dir).tsv_records()
     catalog.write_catalog_json(records, scratch_folder(spark, "json"), folder_by="supplement")
     cells = records.select("*", F.explode("record").alias("field_name", "cell"))
     return cells.select(
@@ -55,5 +53,5 @@ def convert_tsv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "supplement",
         "field_name",
         json_values.string_of(F.col("cell")).alias("field_value"),
-        (F.col("field_name") == F.col("anchor")).alias("is_anchor"),
+        (F.col("field_name") == F.get("header", 0)).alias("is_anchor"),
     )

@@ -20,7 +20,7 @@ from wordtide.sources import tsv
 
 def read_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the speaker files into columns, whatever order each file's header gives them."""
-    records = tsv.parse_headed_tsv(Archive(spark, data_dir).tsv_lines("speakers"))
+    records = Archive(spark, data_dir).tsv_records("speakers")
     columns = [Field(name) for name in ("speaker", "hometown", "birth_year")]
     return catalog.project_catalog(records, columns, "line_no", "source_file")
 

@@ -24,7 +24,7 @@ def supplement_from_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the shelving files, and list every registered document with its shelf and plays."""
     archive = Archive(spark, data_dir)
     store = archive.new_store(REGISTRY)
-    supplements.supplement_from_tsv(store, "shelving", archive.tsv_lines("shelving"))
+    supplements.supplement_from_tsv(store, "shelving", archive.tsv_records("shelving"), "filename")
 
     store, table = store.reopen(), supplement_table("shelving")
     labels = _columns(store, table, "doc_id bigint, shelf string, plays string")
@@ -38,7 +38,7 @@ def supplement_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     store = archive.new_store(REGISTRY)
     fields = [Field("producer", unique=False), Field("stars", HIDDEN, "integer")]
-    lines = archive.supplement_lines("credits")
+    lines = archive.table("supplement_lines").where("supplement = 'credits'")
     supplements.supplement_from_json(store, "credits", lines, "filename", fields)
 
     store, bridge = store.reopen(), bridge_table("producer")
@@ -58,7 +58,7 @@ def supplement_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
         ("towns", "hometown", [Field("dialect_area")]),
         ("reels", "reel", [Field("vault")]),
     ):
-        supplements.supplement_from_tsv(store, name, archive.tsv_lines(name), anchor, fields)
+        supplements.supplement_from_tsv(store, name, archive.tsv_records(name), anchor, fields)
     return open_corpus(store.reopen()).documents(
         "filename", "speaker", "hometown", "birth_year", "dialect_area", "reel", "vault"
     )
@@ -68,7 +68,7 @@ def add_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the tag files, and list each kept line with its tag's id and count."""
     archive = Archive(spark, data_dir)
     store = archive.new_store(REGISTRY)
-    supplements.add_tags(store, archive.tsv_lines("tags"))
+    supplements.add_tags(store, archive.tsv_records("tags"), anchor="doc_id", name="tag")
 
     store, bridge = store.reopen(), encoded_table(bridge_table("tag"))
     tagged = _columns(store, bridge, "line_no bigint, doc_id bigint, tag__id bigint")

@@ -21,7 +21,7 @@ ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 def parse_headed_tsv(lines: DataFrame) -> DataFrame:
     """Turn the lines of headed TSV files into records, pairing each file with its own header.
 
-    ``line`` gives way to ``anchor``, the header's first name, and ``record``, a map of name to
+    ``line`` gives way to ``header``, the file's column names, and ``record``, a map of name to
     marked string as a JSON reader would give it. There is no quoting or trimming. A short line
     lacks the remaining fields, and cells beyond the header are dropped.
     """
@@ -39,20 +39,11 @@ def parse_headed_tsv(lines: DataFrame) -> DataFrame:
     values = F.transform(F.slice("cells", 1, paired), json_values.mark_string)
     return split.select(
         *[name for name in lines.columns if name != "line"],
-        F.get("names", 0).alias("anchor"),
+        F.col("names").alias("header"),
         last_wins_map(F.slice("names", 1, paired), values).alias("record"),
     )
 
 
-def header_names(lines: DataFrame, leading: int) -> list[str]:
-    """Return the first ``leading`` names of the files' headers, which must agree; none if empty."""
-    headers = lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("header"))
-    variants = headers.select(F.slice(F.split("header", "\t"), 1, leading)).distinct().take(2)
-    if len(variants) > 1:
-        raise ValueError(f"The files begin with different columns: {[v[0] for v in variants]}")
-    return variants[0][0] if variants else []
-
-
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed TSV files as the records of :func:`parse_headed_tsv`."""
     return parse_headed_tsv(read_lines(spark, path))
