@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from wordtide.functions.expressions import literal_rows
-from wordtide.operators.corpus import TextCorpus
+from wordtide.operators.text_corpus import TextCorpus
 from wordtide.sources.store import Store
 
 

@@ -1,25 +1,14 @@
 """Every query with an exact answer, against its SQL or its plain Python version."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import wordtide.queries
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql
-from wordtide.queries import sql
-
-QUERIES = {
-    name: function
-    for found in pkgutil.iter_modules(wordtide.queries.__path__, "wordtide.queries.")
-    for name, function in inspect.getmembers(
-        importlib.import_module(found.name), inspect.isfunction
-    )
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+from wordtide.queries import all_queries, sql
+
+QUERIES = all_queries()
 STATEMENTS = sql.statements(sql.FOLDER)
 BY_BRUTE_FORCE = sorted(name for name in QUERIES if hasattr(brute_force, name))
 OPEN_ENDED = sorted(QUERIES.keys() - STATEMENTS.keys() - {*BY_BRUTE_FORCE, "verify_index"})

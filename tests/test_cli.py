@@ -25,7 +25,7 @@ def run(spark, tmp_path):
 
 
 def test_build_enrich_and_search(spark, run, tmp_path, capsys):
-    write_lines(tmp_path / "authors", ["author\tcountry", "Ada\tUK"])
+    write_lines(tmp_path / "authors", ["\ufeffauthor\tcountry\r", "Ada\tUK\r"])
     write_lines(tmp_path / "tags", ["filename\ttag", "d1\tlive", "d2\tlive"])
     run("build @index --texts @texts --catalog @catalog --fields @fields --levels 1 2")
     run("tsv-to-json @authors @authors.json")
@@ -59,8 +59,9 @@ def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
     write_lines(tmp_path / "revised", ["d2"])
     run("withdraw @index @revised")
     texts_table(spark, ("d2", "cat hat")).write.parquet(f"{tmp_path}/deliveries")
-    run("ingest @index @deliveries")
     run("load-metadata @index --catalog @catalog --fields @fields")
+    run("load-metadata @index --catalog @catalog")
+    run("ingest @index @deliveries")
     for command in ("stem", "compact"):
         run(f"{command} @index")
     run("verify @index --output @rules")
@@ -72,5 +73,19 @@ def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
 
 
 def test_a_ready_made_query_runs_by_name(run, archives, capsys):
-    run(f"query catalog.field_stats {archives['odd']}")
+    run(f"query field_stats {archives['odd']}")
     assert "|speaker" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("verify @nothing", "No index in"),
+        ("count-words @index --texts @typo", "No text lines at"),
+        ("query nothing @", "choose from add_tags"),
+    ],
+)
+def test_a_mistake_ends_in_one_line_of_explanation(run, capsys, command, message):
+    with pytest.raises(SystemExit, match="2"):
+        run(command)
+    assert message in capsys.readouterr().err

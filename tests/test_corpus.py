@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, small_corpus
-from wordtide.operators.corpus import TextCorpus
 from wordtide.operators.searches import answer_searches
+from wordtide.operators.text_corpus import TextCorpus
 from wordtide.operators.trends import Search, top_documents, trend, wildcard_search
 from wordtide.plans.index import build_index
 from wordtide.plans.layout import IndexSettings, open_corpus
@@ -57,7 +57,7 @@ def test_texts_and_index_agree(corpora, question):
 def test_saved_searches_agree_however_many_words_they_ask_for(
     spark, archives, corpora, pushed_ids, monkeypatch
 ):
-    monkeypatch.setattr("wordtide.operators.corpus.MAX_PUSHED_IDS", pushed_ids)
+    monkeypatch.setattr("wordtide.operators.indexed_corpus.MAX_PUSHED_IDS", pushed_ids)
     saved = Archive(spark, archives["odd"]).table("saved_searches")
     searches = saved.where("phrase in ('test', 'the', ' THE  test ')")
     searches = searches.withColumn("time_measure", F.lit(YEAR))

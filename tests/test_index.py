@@ -267,7 +267,7 @@ def test_a_withdrawn_document_is_counted_again_from_its_new_text(spark, index, t
     append_documents(index, collection(spark, tmp_path, [*TEXTS, "d1\tcat", "d2\tcat cat"]))
     assert rows_of(index.read(LENGTHS)) == [(1, 8, 1), (2, 2, 2), (3, None, 1)]
     before = rows_of(stacked_counts(index))
-    maintenance.compact_counts(index)
+    maintenance.compact_index(index)
     assert len(index.paths("ngrams_1")) == 1
     assert rows_of(stacked_counts(index)) == before
     assert violations(index) == {}

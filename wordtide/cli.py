@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -36,6 +35,7 @@ from wordtide.plans.layout import (
     open_corpus,
     time_measures,
 )
+from wordtide.queries import all_queries
 from wordtide.sources.catalog import read_catalog, read_field_descriptions, write_catalog_json
 from wordtide.sources.lines import read_lines
 from wordtide.sources.store import PARQUET, TSV, Store
@@ -65,7 +65,7 @@ def command(*options: Option) -> Callable[[Command], Command]:
 
 INDEX = option("index", help="folder of the index")
 CATALOG = option("--catalog", required=True, help="JSON Lines catalog")
-FIELDS = option("--fields", help="field descriptions; guessed if left out")
+FIELDS = option("--fields", help="field descriptions; if left out, kept or else guessed")
 FORMAT = option("--format", choices=(TSV, PARQUET), default=TSV, help="format of the files written")
 ESCAPED = option(
     "--unescaped", dest="escaped", action="store_false", help="the TSV files use no escapes"
@@ -101,7 +101,7 @@ def append(spark: SparkSession, args: Namespace) -> None:
 @command(INDEX, CATALOG, FIELDS, *TEXTS, *SETTINGS)
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Count all documents afresh, keeping word ids and document ids."""
-    store = Store(spark, args.index)
+    store = _existing_index(spark, args)
     index.rebuild_index(store, _collection(spark, args), _settings(store, args))
 
 
@@ -142,7 +142,7 @@ def assign_ids(spark: SparkSession, args: Namespace) -> None:
 @command(INDEX, *TEXTS, *SETTINGS, FORMAT, option("--batches", type=int, default=1))
 def encode(spark: SparkSession, args: Namespace) -> None:
     """Count unfinished texts against the stored word list and registry, batch by batch."""
-    store = Store(spark, args.index)
+    store = _existing_index(spark, args)
     _settings(store, args).apply_to(store)
     encoding.encode_texts(store, _collection(spark, args).texts.rows, args.batches, args.format)
 
@@ -168,7 +168,7 @@ def load_metadata(spark: SparkSession, args: Namespace) -> None:
         metadata.load_metadata(store)
 
 
-@command(INDEX, CATALOG, FIELDS)
+@command(INDEX, CATALOG, option("--fields", required=True, help="field descriptions"))
 def derive_catalog(spark: SparkSession, args: Namespace) -> None:
     """Store the JSON catalog with time buckets in place of its dates."""
     collection = _collection(spark, args)
@@ -196,7 +196,7 @@ def tsv_to_json(spark: SparkSession, args: Namespace) -> None:
 )
 def supplement(spark: SparkSession, args: Namespace) -> None:
     """Add fields to documents, or to the values of another field."""
-    store = Store(spark, args.index)
+    store = _existing_index(spark, args)
     fields = read_field_descriptions(spark, args.fields) if args.fields else None
     if args.json:
         lines = read_lines(spark, args.files)
@@ -209,52 +209,52 @@ def supplement(spark: SparkSession, args: Namespace) -> None:
 @command(INDEX, option("files", help="headed TSV files of anchor and label"))
 def add_tags(spark: SparkSession, args: Namespace) -> None:
     """Add a many-to-many category."""
-    supplements.add_tags(Store(spark, args.index), read_tsv(spark, args.files))
+    supplements.add_tags(_existing_index(spark, args), read_tsv(spark, args.files))
 
 
 @command(INDEX)
 def stem(spark: SparkSession, args: Namespace) -> None:
     """Add stems to the word table."""
-    word_list.add_stems(Store(spark, args.index))
+    word_list.add_stems(_existing_index(spark, args))
 
 
 @command(INDEX, option("deliveries", help="folder in which Parquet files of texts arrive"))
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Count the texts that have arrived since the last call, each exactly once."""
     texts = read_deliveries(spark, args.deliveries, "line_no bigint, filename string, text string")
-    ingest_text_stream(Store(spark, args.index), texts)
+    ingest_text_stream(_existing_index(spark, args), texts)
 
 
 @command(INDEX, option("filenames", help="file with one filename per line"))
 def withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take documents' counts out, so that the next run counts their revised texts."""
     filenames = read_lines(spark, args.filenames).select(F.col("line").alias("filename"))
-    maintenance.withdraw_documents(Store(spark, args.index), filenames)
+    maintenance.withdraw_documents(_existing_index(spark, args), filenames)
 
 
 @command(INDEX)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Cluster the count tables by first word, after many appends."""
-    maintenance.compact_counts(Store(spark, args.index))
+    """Merge the parts that appends have left, and cluster the counts by first word."""
+    maintenance.compact_index(_existing_index(spark, args))
 
 
 @command(INDEX)
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that only older versions or stopped jobs used."""
-    for folder in Store(spark, args.index).unused_folders():
+    for folder in _existing_index(spark, args).unused_folders():
         print(folder)
 
 
 @command(INDEX, *RESULT)
 def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the violations of each rule that the tables of an index must keep."""
-    return maintenance.verify_index(Store(spark, args.index))
+    return maintenance.verify_index(_existing_index(spark, args))
 
 
 @command(INDEX, option("table", nargs="?", help="table or report; all are listed if none"), *RESULT)
 def show(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Read a stored table, or list the tables with their folders."""
-    store = Store(spark, args.index)
+    store = _existing_index(spark, args)
     if args.table:
         return store.read(args.table)
     for table in sorted(store.tables):
@@ -274,7 +274,7 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame | None:
 )
 def trend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the uses per million words of some phrases."""
-    store = Store(spark, args.index)
+    store = _existing_index(spark, args)
     corpus = open_corpus(store)
     for field, *values in args.where:
         corpus = corpus.where(field, _is_any_of(values))
@@ -293,23 +293,26 @@ def trend(spark: SparkSession, args: Namespace) -> DataFrame:
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of saved searches into a folder, reporting the invalid ones there."""
     saved = spark.read.parquet(args.searches)
-    return searches.run_saved_searches(Store(spark, args.index), saved, Store(spark, args.folder))
+    return searches.run_saved_searches(
+        _existing_index(spark, args), saved, Store(spark, args.folder)
+    )
 
 
 @command(INDEX, option("year", help="the year field"), option("folder"))
 def export_years(spark: SparkSession, args: Namespace) -> None:
     """Publish the yearly counts of all recurring phrases into a folder."""
-    store, output = Store(spark, args.index), Store(spark, args.folder)
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
     levels = IndexSettings.of(store).levels
     exports.export_ngram_years(open_corpus(store), args.year, output, levels)
 
 
-@command(option("name", help="such as trends.word_trend"), option("data_dir"), *RESULT)
+@command(option("name", help="such as word_trend"), option("data_dir"), *RESULT)
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over the tables of an archive."""
-    module, _, function = args.name.rpartition(".")
-    run = getattr(importlib.import_module(f"wordtide.queries.{module}"), function)
-    return run(spark, args.data_dir)
+    queries = all_queries()
+    if args.name not in queries:
+        raise ValueError(f"No query {args.name!r}; choose from {', '.join(sorted(queries))}")
+    return queries[args.name](spark, args.data_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -326,7 +329,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wordtide").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate()
     run, _ = COMMANDS[args.command]
-    result = run(spark, args)
+    try:
+        result = run(spark, args)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(2, f"wordtide {args.command}: {error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -334,6 +340,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _existing_index(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.index)
+    if not store.tables:
+        raise FileNotFoundError(f"No index in {args.index}")
+    return store
+
+
 def _collection(spark: SparkSession, args: Namespace) -> index.Collection:
     paths = (getattr(args, name, None) for name in ("catalog", "fields", "texts", "text_directory"))
     return index.Collection.from_files(spark, *paths)

@@ -130,10 +130,11 @@ def _canonical_number(numeral: Column) -> Column:
         F.regexp_extract(numeral, r"(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)", group)
         for group in range(1, 5)
     )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
     shift = F.length(digits) - F.length(fraction)
     magnitude = F.coalesce(exponent.try_cast("decimal(30,0)"), F.lit(0)) + shift
-    spelled = F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), magnitude.cast("string"))
+    significant = F.regexp_replace(digits, "0+$", "")
+    spelled = F.concat(sign, significant, F.lit("e"), magnitude.cast("string"))
     return F.when(digits == "", "0").otherwise(spelled)
 
 

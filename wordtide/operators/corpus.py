@@ -1,7 +1,7 @@
 """A corpus: catalog records with the counts of their texts, which searches and studies work on.
 
-:class:`TextCorpus` counts straight from the texts, for a one-off question. :class:`IndexedCorpus`
-reads the count tables of a stored index. Both give the same answers.
+``TextCorpus`` counts straight from the texts, and ``IndexedCorpus`` reads a stored index. Both give
+the same answers.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_, or_
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -18,32 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wordtide.fields import named
-from wordtide.functions.expressions import is_among
-from wordtide.functions.tokens import count_phrase, tokenize
-from wordtide.operators.lookup import fits_broadcast, lookup
-from wordtide.operators.ngrams import (
-    ngram_counts,
-    ngrams,
-    stack_levels,
-    token_windows,
-    word_columns,
-)
+from wordtide.operators.lookup import lookup
+from wordtide.operators.ngrams import word_columns
 from wordtide.operators.sieve import Sieve, fingerprint
-from wordtide.operators.vocabulary import (
-    MAX_WORDS,
-    build_vocabulary,
-    encode_tokens,
-    spell_out,
-    word_counts,
-)
-from wordtide.runtime import materialize
 
 # A phrase, as the accepted spellings of each of its words.
 Spellings = tuple[frozenset[str], ...]
 
-# Up to this many word ids are handed to the Parquet reader, which then skips the other words.
-MAX_PUSHED_IDS = 10_000
-
 
 class Link(NamedTuple):
     """A side table that gives fields to the records with the same ``anchor`` value."""
@@ -201,127 +180,3 @@ class Corpus(ABC):
         if also_null:
             pairs = pairs.unionByName(self.records.select(self.key), allowMissingColumns=True)
         return pairs.distinct()
-
-
-@dataclass(frozen=True, eq=False)
-class TextCorpus(Corpus):
-    """A corpus whose records carry their tokens, so that counting by a field needs no join."""
-
-    key: ClassVar[str] = "filename"
-
-    @classmethod
-    def from_texts(
-        cls,
-        documents: DataFrame,
-        records: DataFrame,
-        mode: str = "words",
-        max_words: int | None = MAX_WORDS,
-    ) -> TextCorpus:
-        """Tokenize ``(filename, text)`` documents once and pair them with their records.
-
-        Both have one row per filename. Texts without a record count toward the word list only.
-        Records tell by ``has_text`` whether a text came for them. ``max_words=None`` keeps all.
-        """
-        tokens = F.col("tokens")
-        paired = materialize(
-            records.withColumn("_catalogued", F.lit(True))
-            .join(documents.select("filename", "text"), "filename", "full")
-            .withColumns({"tokens": tokenize("text", mode), "has_text": F.col("text").isNotNull()})
-            .drop("text")
-        )
-        words, nwords = word_counts(paired), F.coalesce(F.array_size(tokens), F.lit(0))
-        catalogued = paired.where("_catalogued").drop("_catalogued")
-        if max_words is not None:
-            words = materialize(words)
-            if words.count() > max_words:
-                words = build_vocabulary(words, max_words)
-                catalogued = materialize(encode_tokens(catalogued, words, cls.key, to="word"))
-                nwords = F.array_size(F.array_compact(tokens))
-        return cls(catalogued.withColumn("nwords", nwords.cast("long")), words, mode, links={})
-
-    def runs(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        windows = token_windows(self.documents(*fields, "tokens"), max(levels))
-        gaps = [F.when(F.isnull(word), n) for n, word in enumerate(word_columns(max(levels)))]
-        longest = F.coalesce(*gaps, F.lit(max(levels))).alias("_longest")
-        return (
-            windows.groupBy(longest, *map(named, fields))
-            .agg(F.count("*").alias("uses"))
-            .withColumn("n", F.explode(F.lit(list(levels))))
-            .where(F.col("n") <= F.col("_longest"))
-            .groupBy("n", *map(named, fields))
-            .agg(F.sum("uses").alias("uses"))
-        )
-
-    def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
-        uses = [F.coalesce(count_phrase(F.col("tokens"), phrase), F.lit(0)) for phrase in phrases]
-        return self.documents(*fields, "tokens").withColumn("hits", F.array(*uses)).drop("tokens")
-
-    def only_words(self, words: DataFrame) -> TextCorpus:
-        masked = encode_tokens(self.records, words, self.key, to="word")
-        return replace(self, records=masked, words=words)
-
-    def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        return ngram_counts(self.documents(*fields, "tokens"), levels)
-
-    def _coded_uses(self, n: int, *fields: str) -> DataFrame:
-        return ngrams(self.documents(*fields, "tokens"), n).withColumn("uses", F.lit(1))
-
-    def _is_list(self, field: str) -> bool:
-        return field != "tokens" and super()._is_list(field)
-
-
-@dataclass(frozen=True, eq=False)
-class IndexedCorpus(Corpus):
-    """A corpus over stored tables of ``(doc_id, w1, ..., wn, uses)`` in word ids, one per level."""
-
-    count_tables: Mapping[int, DataFrame]
-
-    key: ClassVar[str] = "doc_id"
-
-    def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
-        wanted = frozenset().union(*(accepted for phrase in phrases for accepted in phrase))
-        listed = self.words.where(F.col("word").isin(*wanted))
-        ids = dict(listed.select("word", "word_id").collect())
-
-        def matches(phrase: Spellings) -> Column:
-            accepted = [[ids[word] for word in words if word in ids] for words in phrase]
-            return reduce(and_, map(is_among, word_columns(len(phrase)), accepted))
-
-        def found_at(n: int) -> DataFrame:
-            tests = [matches(phrase) if len(phrase) == n else F.lit(False) for phrase in phrases]
-            uses = F.array(*(F.when(test, F.col("uses")) for test in tests))
-            return self._level(n).where(reduce(or_, tests)).select(self.key, uses.alias("uses"))
-
-        found = reduce(DataFrame.union, map(found_at, {len(phrase) for phrase in phrases}))
-        sums = [F.sum(F.col("uses")[place]) for place in range(len(phrases))]
-        per_record = found.groupBy(self.key).agg(F.array(*sums).alias("hits"))
-        uses = [F.coalesce(F.col("hits")[place], F.lit(0)) for place in range(len(phrases))]
-        rows = self.documents(self.key, *fields).join(per_record, self.key, "left")
-        return rows.select(*map(named, fields), F.array(*uses).alias("hits"))
-
-    def only_words(self, words: DataFrame) -> IndexedCorpus:
-        listed = words.select("word_id")
-        ids = [row.word_id for row in listed.take(MAX_PUSHED_IDS + 1)]
-        small = len(ids) <= MAX_PUSHED_IDS or fits_broadcast(listed)
-
-        def keep(table: DataFrame, word: str) -> DataFrame:
-            if len(ids) <= MAX_PUSHED_IDS:
-                return table.where(is_among(word, ids))
-            return lookup(table, listed.toDF(word), word, "left_semi", small=small)
-
-        tables = {n: reduce(keep, word_columns(n), table) for n, table in self.count_tables.items()}
-        return replace(self, words=words, count_tables=tables)
-
-    def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
-        stacked = stack_levels({n: self._level(n) for n in levels})
-        return stacked.join(self.documents(self.key, *fields), self.key).select(
-            *map(named, fields), "n", *word_columns(max(levels)), "uses"
-        )
-
-    def _spelled(self, rows: DataFrame, width: int) -> DataFrame:
-        return spell_out(rows, self.words, word_columns(width))
-
-    def _level(self, n: int) -> DataFrame:
-        if n not in self.count_tables:
-            raise ValueError(f"The index holds no phrases of {n} tokens")
-        return self.count_tables[n]

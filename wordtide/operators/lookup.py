@@ -20,6 +20,7 @@ KEY_SLICES = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
 _CELL_BYTES = 8
+_BULKY = (ArrayType, MapType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -82,7 +83,7 @@ def _salt_hot_keys(
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     spread = F.coalesce("_salts", F.lit(1))
-    content = [named(cell.name) for cell in rows.schema if not isinstance(cell.dataType, MapType)]
+    content = [named(cell.name) for cell in rows.schema if not isinstance(cell.dataType, _BULKY)]
     return (
         salted(rows, F.pmod(F.xxhash64(*content), spread)),
         salted(table, F.explode(F.sequence(F.lit(0), spread - 1))),
@@ -91,7 +92,7 @@ def _salt_hot_keys(
 
 def _cell_bytes(cell: StructField) -> Column:
     value = named(cell.name)
-    if isinstance(cell.dataType, (ArrayType, MapType, StructType)):
+    if isinstance(cell.dataType, (*_BULKY, StructType)):
         value = F.to_json(value)
     elif not isinstance(cell.dataType, (StringType, BinaryType)):
         return F.lit(_CELL_BYTES)

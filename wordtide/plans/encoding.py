@@ -22,6 +22,7 @@ from wordtide.plans.layout import (
     CATALOG,
     FINISHED,
     LENGTHS,
+    NEWER_LENGTHS,
     REGISTRY,
     SCHEMAS,
     WORDS,
@@ -61,6 +62,7 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
     with store.transaction():
         store.append(counts, file_format)
         store.append({LENGTHS: _of_this_run(store, doc_lengths(encoded)), FINISHED: finished})
+        store.set(NEWER_LENGTHS, True)
 
 
 def encode_texts(store: Store, texts: DataFrame, batches: int = 1, file_format: str = TSV) -> None:
@@ -85,7 +87,9 @@ def measure_documents(store: Store, documents: DataFrame) -> None:
     """Store the lengths of tokenized documents alone, for an index whose counts lie elsewhere."""
     registered = documents.join(store.read(REGISTRY), "filename").select("doc_id", "tokens")
     lengths = doc_lengths(encode_tokens(registered, store.read(WORDS), key="doc_id"))
-    store.replace({LENGTHS: _of_this_run(store, lengths)})
+    with store.transaction():
+        store.replace({LENGTHS: _of_this_run(store, lengths)})
+        store.set(NEWER_LENGTHS, True)
 
 
 def load_word_counts(

@@ -16,7 +16,6 @@ from wordtide.operators.documents import (
     tokenize_documents,
     unseen_documents,
 )
-from wordtide.operators.inference import guess_storable_fields
 from wordtide.plans.encoding import append_counts, start_run
 from wordtide.plans.layout import (
     CATALOG,
@@ -56,7 +55,8 @@ class Collection:
         read_records: Callable[[], Intake],
         fields: Sequence[Field] | None,
     ):
-        self._read_texts, self._read_records, self._fields = read_texts, read_records, fields
+        self.fields = fields
+        self._read_texts, self._read_records = read_texts, read_records
         self._documents: dict[str, DataFrame] = {}
 
     @classmethod
@@ -70,7 +70,7 @@ class Collection:
     ) -> Collection:
         """Take the texts from ``text_lines`` if that exists, or else from ``text_directory``.
 
-        Without ``field_descriptions`` the fields are guessed from the catalog.
+        Without ``field_descriptions`` an index keeps its fields, and a new one guesses them.
         """
 
         def read_texts() -> Intake:
@@ -98,12 +98,6 @@ class Collection:
     def catalog(self) -> Intake:
         return self._read_records()
 
-    @cached_property
-    def fields(self) -> Sequence[Field]:
-        if self._fields is None:
-            return guess_storable_fields(self.catalog.rows)
-        return self._fields
-
     def documents(self, mode: str) -> DataFrame:
         """Each filename's latest text as ``(filename, tokens)``, shared by the stages of a run."""
         if mode not in self._documents:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wordtide.fields import TIME, Field, named, refuse_name_collisions
 from wordtide.functions.dates import BUCKETS, Bucket
-from wordtide.operators.corpus import IndexedCorpus
+from wordtide.operators.indexed_corpus import IndexedCorpus
 from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
@@ -20,6 +20,9 @@ FINISHED = "finished_keys"
 LENGTHS = "doc_lengths"
 CATALOG = "catalog"
 
+# A property that is true while documents have been counted since the catalog took their lengths.
+NEWER_LENGTHS = "lengths_newer_than_catalog"
+
 SCHEMAS = {
     WORDS: "word_id bigint, word string, uses bigint",
     REGISTRY: "doc_id bigint, filename string",
@@ -158,10 +161,19 @@ def stacked_counts(store: Store) -> DataFrame:
     return stack_levels(read_counts(store))
 
 
+def with_lengths(store: Store, records: DataFrame) -> DataFrame:
+    """Give records their current ``nwords``, which is null if nothing is counted for them."""
+    lengths = read_or_empty(store, LENGTHS).select("doc_id", "nwords")
+    return records.drop("nwords").join(lengths, "doc_id", "left")
+
+
 def open_corpus(store: Store) -> IndexedCorpus:
     """Open an index for searches and studies, with all its bridges and supplements as fields."""
+    records = store.read(CATALOG)
+    if store.get(NEWER_LENGTHS):
+        records = with_lengths(store, records)
     corpus = IndexedCorpus(
-        records=store.read(CATALOG).fillna({"nwords": 0}),
+        records=records.fillna({"nwords": 0}),
         words=read_or_empty(store, WORDS),
         mode=IndexSettings.of(store).mode,
         links={},

@@ -91,14 +91,16 @@ def withdraw_documents(store: Store, filenames: DataFrame) -> None:
             load_metadata(store)
 
 
-def compact_counts(store: Store) -> None:
-    """Rewrite each count table as one range of first words per file, after many appends.
+def compact_index(store: Store) -> None:
+    """Merge the parts that appends have left, and give each count file one range of first words.
 
     A search then opens a few files rather than a few pages of every file. The document id is part
     of the range, so a very common word spreads over as many tasks as it needs.
     """
-    levels = read_counts(store).items()
-    store.replace({counts_table(n): level.orderBy("w1", "doc_id") for n, level in levels})
+    tables = {table: store.read(table) for table in store.tables if len(store.paths(table)) > 1}
+    for n, level in read_counts(store).items():
+        tables[counts_table(n)] = level.orderBy("w1", "doc_id")
+    store.replace(tables)
 
 
 def _tally(rows: DataFrame, **rules: Column) -> DataFrame:

@@ -22,11 +22,11 @@ from wordtide.operators.catalog import (
     time_ranges,
 )
 from wordtide.operators.documents import assign_doc_ids
-from wordtide.operators.inference import guessed_fields, infer_fields
+from wordtide.operators.inference import guess_storable_fields, guessed_fields, infer_fields
 from wordtide.operators.lookup import fits_broadcast
 from wordtide.plans.layout import (
     CATALOG,
-    LENGTHS,
+    NEWER_LENGTHS,
     REGISTRY,
     bridge_table,
     dictionary_table,
@@ -35,6 +35,7 @@ from wordtide.plans.layout import (
     register_fields,
     reports,
     stored_fields,
+    with_lengths,
 )
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.catalog import json_lines, write_field_descriptions
@@ -43,6 +44,7 @@ from wordtide.sources.store import PARQUET, TEXT, Store
 
 log = logging.getLogger(__name__)
 
+DESCRIPTIONS = "field_descriptions"
 DERIVED_CATALOG = "derived_catalog"
 DERIVED_DESCRIPTIONS = "derived_field_descriptions"
 OPTIONS = "options"
@@ -97,15 +99,17 @@ def register_documents(store: Store, records: DataFrame, file_format: str = PARQ
 
 
 def prepare_metadata(
-    store: Store, catalog: Intake, fields: Sequence[Field], limit: int | None = None
+    store: Store, catalog: Intake, fields: Sequence[Field] | None = None, limit: int | None = None
 ) -> None:
     """Number a catalog's documents, and store it as a typed catalog, bridges and dictionaries.
 
     The catalog given replaces the stored one. A filename's first line is its record; the repeats
-    and the lines that could not be read are reported. ``limit`` takes only the first records, to
-    try out field descriptions.
+    and the lines that could not be read are reported. Without ``fields``, those of the last load
+    are kept, or on a first load guessed. ``limit`` takes only the first records, for a trial.
     """
+    fields = _usual_fields(store, catalog) if fields is None else fields
     with store.transaction():
+        store.set(DESCRIPTIONS, [field.to_description() for field in fields])
         register_fields(store, CATALOG, "doc_id", derived_fields(fields))
         _report_unsupported_buckets(store, fields)
         typed = project_catalog(catalog.rows, fields, "filename", "line_no")
@@ -113,7 +117,7 @@ def prepare_metadata(
         records = materialize(records if limit is None else records.orderBy("line_no").limit(limit))
         register_documents(store, records)
 
-        numbered = materialize(_with_lengths(store, records.join(store.read(REGISTRY), "filename")))
+        numbered = materialize(with_lengths(store, records.join(store.read(REGISTRY), "filename")))
         repeats = records.select("filename", F.col("_lines").alias("lines")).where("lines > 1")
         store.replace(
             flatten(numbered, derived_fields(fields), CATALOG, "doc_id", "filename", "nwords")
@@ -178,7 +182,8 @@ def encode_fields(store: Store, owner: str) -> None:
 def load_metadata(store: Store) -> None:
     """Finish the catalog side once documents are counted: lengths, id-coded tables and options."""
     with store.transaction():
-        store.replace({CATALOG: _with_lengths(store, store.read(CATALOG))})
+        store.replace({CATALOG: with_lengths(store, store.read(CATALOG))})
+        store.set(NEWER_LENGTHS, False)
         _, options = in_parallel(
             store.spark, [lambda: encode_fields(store, CATALOG), lambda: search_options(store)]
         )
@@ -204,9 +209,10 @@ def search_options(store: Store) -> dict[str, Any]:
     return options
 
 
-def _with_lengths(store: Store, records: DataFrame) -> DataFrame:
-    lengths = read_or_empty(store, LENGTHS).select("doc_id", "nwords")
-    return records.drop("nwords").join(lengths, "doc_id", "left")
+def _usual_fields(store: Store, catalog: Intake) -> list[Field]:
+    if store.get(DESCRIPTIONS) is None:
+        return guess_storable_fields(catalog.rows)
+    return [Field.from_description(entry) for entry in store.get(DESCRIPTIONS)]
 
 
 def _report_unsupported_buckets(store: Store, fields: Sequence[Field]) -> None:

@@ -3,3 +3,23 @@
 Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store
 something do so in a new folder under ``spark.checkpoint.dir``, and return what they read back.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Find the queries in the modules of this package, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from wordtide.fields import HIDDEN, SEARCHSTRING, TIME, Field
 from wordtide.functions.dates import BUCKETS
 from wordtide.operators.catalog import first_records, project_catalog
-from wordtide.operators.corpus import TextCorpus
 from wordtide.operators.documents import latest_texts, tokenize_documents
 from wordtide.operators.supplements import anchored_cells, supplement_rows
+from wordtide.operators.text_corpus import TextCorpus
 from wordtide.plans.index import Collection
 from wordtide.plans.layout import FINISHED, REGISTRY, WORDS
 from wordtide.runtime import materialize, scratch_folder
@@ -97,11 +98,14 @@ class Archive:
         """A table of transcripts and the catalog, as the input of an index."""
         return Collection.from_tables(self.table(texts), self.table("catalog_records"), FIELDS)
 
-    def tsv_records(self, supplement: str | None = None) -> DataFrame:
-        """The records in the TSV files of one supplement, or of all."""
-        lines = self.table("supplement_lines").where(F.col("source_file").endswith(".tsv"))
-        records = parse_headed_tsv(lines)
-        return records.where(F.col("supplement") == supplement) if supplement else records
+    @cached_property
+    def all_tsv_records(self) -> DataFrame:
+        """The records in the TSV files of all supplements."""
+        lines = self.table("supplement_lines")
+        return parse_headed_tsv(lines.where(F.col("source_file").endswith(".tsv")))
+
+    def tsv_records(self, supplement: str) -> DataFrame:
+        return self.all_tsv_records.where(F.col("supplement") == supplement)
 
     def side_table(self, supplement: str, anchor: str, field: str) -> DataFrame:
         """One text field of a TSV supplement, with one row per anchor value."""

@@ -45,7 +45,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_tsv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the TSV supplements as JSON Lines, a folder each, and list every field of a record."""
-    records = Archive(spark, data_dir).tsv_records()
+    records = Archive(spark, data_dir).all_tsv_records
     catalog.write_catalog_json(records, scratch_folder(spark, "json"), folder_by="supplement")
     cells = records.select("*", F.explode("record").alias("field_name", "cell"))
     return cells.select(

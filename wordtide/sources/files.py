@@ -45,12 +45,12 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON file that appears whole or not at all; raise FileExistsError if there is one."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write((json.dumps(content, indent=1, ensure_ascii=False) + "\n").encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -99,7 +99,7 @@ class Store:
         """Read a table. One that is missing is an error, or is empty if a schema is given."""
         if not self.has(table):
             if empty_schema is None:
-                raise LookupError(f"{self.folder} has no table {table!r}")
+                raise FileNotFoundError(f"{self.folder} has no table {table!r}")
             return literal_rows(self.spark, [], empty_schema)
         entry = self._manifest["tables"][table]
         scans = [

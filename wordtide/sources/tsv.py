@@ -45,8 +45,9 @@ def parse_headed_tsv(lines: DataFrame) -> DataFrame:
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed TSV files as the records of :func:`parse_headed_tsv`."""
-    return parse_headed_tsv(read_lines(spark, path))
+    """Read headed TSV files as the records of :func:`parse_headed_tsv`; lines may end in CRLF."""
+    lines = read_lines(spark, path)
+    return parse_headed_tsv(lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")))
 
 
 def write_headerless_tsv(rows: DataFrame, path: str) -> None:
