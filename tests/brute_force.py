@@ -229,8 +229,9 @@ def supplement_from_json(folder):
 def build_index_from_files(folder):
     lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])
     texts = {filename: text for _, _, filename, text in lines if filename is not None}
+    [air_date] = [field for field in _fields(folder) if field["field_name"] == "air_date"]
     for doc_id, record, ids, counts in _index(folder, texts):
-        year = buckets_of(record.get("air_date")).get("year")
+        year = _derived(air_date, record).get("air_date_year")
         for run, uses in counts.items():
             words = run + (None,) * (6 - len(run))
             yield doc_id, record["filename"], len(run), *words, uses, len(ids), year

@@ -29,6 +29,7 @@ from wordtide.plans.layout import (
     stacked_counts,
 )
 from wordtide.plans.searches import run_saved_searches
+from wordtide.runtime import materialize
 from wordtide.sources.lines import read_lines
 from wordtide.sources.store import TSV, Store
 from wordtide.sources.tsv import read_tsv
@@ -139,14 +140,16 @@ def test_manifest_options_and_reports_of_a_built_index(built):
     ]
 
 
-def test_a_search_reads_only_its_own_words_from_the_index(built):
-    rates = trend(open_corpus(built), [Search("cat"), Search("The cat")], ["date_year"])
+def test_a_search_reads_only_its_own_words_and_does_not_shuffle_the_catalog(built):
+    with patch("wordtide.operators.indexed_corpus.materialize", wraps=materialize) as hits:
+        rates = trend(open_corpus(built), [Search("cat"), Search("The cat")], ["date_year"])
     assert rows_of(rates.where("phrase = 'cat'"), "date_year", "per_million") == [
         (1970, 0.0),
         (2000, 250_000.0),
         (None, None),
     ]
-    plan = plan_of(rates)
+    assert "hashpartitioning(doc_id" not in plan_of(rates)
+    plan = plan_of(*hits.call_args.args)
     assert "EqualTo(w1,1)" in plan and "EqualTo(w1,2), EqualTo(w2,1)" in plan
     assert "ngrams_3" not in plan
 

@@ -7,6 +7,7 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.brute_force import select
 from tests.helpers import assert_same_rows, rows_of, small_corpus, texts_table
@@ -112,6 +113,13 @@ def test_there_are_no_more_clusters_than_shapes(spark):
     assert_same_rows(found, [("down", 1, 0.0, 2000), ("fall", 1, 0.0, 2000), ("up", 2, 0.0, 2001)])
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "KMeans", lambda k, **settings: KMeans(k=2, **settings))
+    rows = [(text, 2000 + place) for place, text in enumerate(["a a e", "b b e", "c c c", "d d d"])]
+    found = shapes.trend_shape_clusters(small_corpus(spark, rows), "year", clusters=4, min_uses=1)
+    assert {row.cluster_id for row in found.collect()} == {1, 2, 3, 4}
+
+
 def test_planted_topics_are_found_with_their_shares(spark):
     chance = random.Random(5)
     plan = [(SEA, 2000)] * 90 + [(FARM, 2000)] * 10 + [(SEA, 2001)] * 20 + [(FARM, 2001)] * 80

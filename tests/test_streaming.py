@@ -148,3 +148,11 @@ def test_late_rows_correct_past_days_and_a_replayed_batch_adds_nothing(spark, st
     assert rows_of(stream_feed_volume(store.reopen(), feed.stream)) == expected
     assert (commits / "2").exists()
     assert rows_of(store.reopen().read("report_unstamped_texts"), "line_no") == [(3,)]
+
+
+def test_a_batch_is_not_lost_silently_when_the_clock_has_gone_back(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path / "texts")
+    feed.send((1, "d1", "a"))
+    store.set("merged_until_texts", [2**62, 0])
+    with pytest.raises(RuntimeError, match="dated before"):
+        ingest_text_stream(store, feed.stream)

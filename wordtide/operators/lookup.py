@@ -31,6 +31,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Prepare one side of a join on keys that cannot be hot, to spare the other side a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -76,7 +76,8 @@ def withdraw_documents(store: Store, filenames: DataFrame) -> None:
     They keep their ids, and the next run counts them from their current text. This is how a revised
     text gets in without a rebuild: the count tables are copied once, but nothing is recounted.
     """
-    withdrawn = materialize(store.read(REGISTRY).join(filenames, "filename", "left_semi"))
+    wanted = filenames.select("filename").distinct()
+    withdrawn = materialize(store.read(REGISTRY).join(wanted, "filename"))
     small = fits_broadcast(withdrawn)
     keys = {counts_table(n): "doc_id" for n in read_counts(store)}
     keys |= {LENGTHS: "doc_id", FINISHED: "filename"}
