@@ -32,7 +32,7 @@ from wordtide.plans.layout import (
     read_or_empty,
     reports,
 )
-from wordtide.plans.metadata import load_metadata
+from wordtide.plans.metadata import refresh_catalog
 from wordtide.plans.word_list import import_word_list
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, TSV, Store
@@ -122,7 +122,7 @@ def load_word_counts(
         loaded = read_or_empty(store, REGISTRY).join(store.read(LENGTHS), "doc_id", "left_semi")
         store.replace({FINISHED: loaded.select("filename", F.lit("loaded").alias("batch_id"))})
         if store.has(CATALOG):
-            load_metadata(store)
+            refresh_catalog(store)
 
 
 def _by_first_word(counts: DataFrame) -> DataFrame:

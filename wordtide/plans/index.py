@@ -30,7 +30,7 @@ from wordtide.plans.layout import (
     reports,
     stored_fields,
 )
-from wordtide.plans.metadata import load_metadata, prepare_metadata
+from wordtide.plans.metadata import count_categories, prepare_metadata, refresh_catalog
 from wordtide.plans.word_list import update_word_list, word_list_is_full
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources import files
@@ -42,7 +42,7 @@ from wordtide.sources.texts import read_text_directory, read_text_lines
 log = logging.getLogger(__name__)
 
 # The stages of a build. Those of one phase run side by side, and read what earlier phases wrote.
-PHASES = (("metadata", "word_list"), ("counts",), ("catalog",))
+PHASES = (("metadata", "word_list"), ("counts", "dictionaries"), ("catalog",))
 STAGES = tuple(stage for phase in PHASES for stage in phase)
 
 
@@ -119,7 +119,7 @@ def build_index(
     settings: IndexSettings | None = None,
     stage: str | None = None,
 ) -> None:
-    """Run all stages of a build, or the one named together with those it needs.
+    """Run all stages of a build, or the one named after the phases before it.
 
     Each phase is published as it ends, and a finished stage is never run again. So a stopped build
     goes on where it was, and repeating a finished one changes nothing. To take in new input, use
@@ -170,7 +170,8 @@ def _run_stages(store: Store, collection: Collection, stages: set[str]) -> None:
         "metadata": lambda: prepare_metadata(store, collection.catalog, collection.fields),
         "word_list": lambda: _extend_word_list(store, collection, mode),
         "counts": lambda: _count_new_documents(store, collection, mode),
-        "catalog": lambda: load_metadata(store),
+        "dictionaries": lambda: count_categories(store, CATALOG),
+        "catalog": lambda: refresh_catalog(store),
     }
     with store.transaction():
         for phase in PHASES:

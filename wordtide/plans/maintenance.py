@@ -21,7 +21,7 @@ from wordtide.plans.layout import (
     read_or_empty,
     stacked_counts,
 )
-from wordtide.plans.metadata import load_metadata
+from wordtide.plans.metadata import refresh_catalog
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
@@ -89,7 +89,7 @@ def withdraw_documents(store: Store, filenames: DataFrame) -> None:
     with store.transaction():
         store.replace(remaining)
         if store.has(CATALOG):
-            load_metadata(store)
+            refresh_catalog(store)
 
 
 def compact_index(store: Store) -> None:

@@ -101,7 +101,7 @@ def register_documents(store: Store, records: DataFrame, file_format: str = PARQ
 def prepare_metadata(
     store: Store, catalog: Intake, fields: Sequence[Field] | None = None, limit: int | None = None
 ) -> None:
-    """Number a catalog's documents, and store it as a typed catalog, bridges and dictionaries.
+    """Number a catalog's documents, and store its fields as a typed catalog and bridges.
 
     The catalog given replaces the stored one. A filename's first line is its record; the repeats
     and the lines that could not be read are reported. Without ``fields``, those of the last load
@@ -123,7 +123,6 @@ def prepare_metadata(
             flatten(numbered, derived_fields(fields), CATALOG, "doc_id", "filename", "nwords")
             | reports(bad_catalog_lines=catalog.faults, repeated_filenames=repeats)
         )
-        count_categories(store, CATALOG)
 
 
 def flatten(
@@ -180,7 +179,14 @@ def encode_fields(store: Store, owner: str) -> None:
 
 
 def load_metadata(store: Store) -> None:
-    """Finish the catalog side once documents are counted: lengths, id-coded tables and options."""
+    """Make a prepared catalog searchable: dictionaries, lengths, id-coded tables and options."""
+    with store.transaction():
+        count_categories(store, CATALOG)
+        refresh_catalog(store)
+
+
+def refresh_catalog(store: Store) -> None:
+    """Take the current lengths into the catalog, and redo its id-coded tables and options file."""
     with store.transaction():
         store.replace({CATALOG: with_lengths(store, store.read(CATALOG))})
         store.set(NEWER_LENGTHS, False)

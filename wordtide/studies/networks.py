@@ -23,64 +23,61 @@ def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float =
 
     The walk goes on until five steps change no centrality by more than ``tolerance`` of itself.
     """
-    nodes = corpus.word_uses().select("word", F.monotonically_increasing_id().alias("node"))
-    nodes = materialize(nodes)
+    nodes, links = _word_graph(corpus)
     small = fits_broadcast(nodes)
-    pairs = corpus.totals(2)
-    for word, end in (("w1", "node"), ("w2", "follower")):
-        pairs = lookup(pairs, nodes.toDF(word, end), word, small=small).drop(word)
-    links = materialize(pairs.repartition("follower").sortWithinPartitions("follower"))
-    is_loop = F.col("node") == F.col("follower")
-    outgoing = links.groupBy("node").agg(
-        F.count("*").alias("followers"),
-        F.sum("uses").alias("out"),
-        (damping * F.sum(F.when(is_loop, F.col("uses"))) / F.sum("uses")).alias("stays"),
-    )
-    nodes = materialize(nodes.join(outgoing, "node", "left").fillna({"followers": 0, "stays": 0}))
-
     rank, earlier = F.col("rank"), F.col("earlier")
-    ranks = nodes.selectExpr("node", "out", "stays", "1.0D AS rank", "NULL AS earlier")
+    ranks = nodes.select("node", "out_uses", F.lit(1.0).alias("rank"), F.lit(None).alias("earlier"))
     for _ in range(_MAX_CHECKS):
-        [(size, mass, stranded, drift)] = ranks.agg(
+        [(size, mass, dead_end_mass, drift)] = ranks.agg(
             F.count("*"),
             F.sum(rank),
-            total(F.when(F.col("out").isNull(), rank)),
+            total(F.when(F.col("out_uses").isNull(), rank)),
             F.max(rank / earlier) / F.min(rank / earlier) - 1,
         ).collect()
         if size == 0 or (drift is not None and drift <= tolerance):
             centrality = (rank / F.lit(mass)).alias("centrality")
             return nodes.join(ranks, "node").select("word", "followers", centrality)
-        jump = F.lit(((1 - damping) * mass + damping * stranded) / size)
-        jumps = ranks.withColumns({"earlier": rank, "rank": jump})
+
+        jump = ((1 - damping) * mass + damping * dead_end_mass) / size
+        jumps = ranks.withColumns({"earlier": rank, "rank": F.lit(jump)})
         for _ in range(_STEPS_PER_CHECK):
-            ranks = _walk_one_step(ranks, jumps, links.where(~is_loop), damping, small)
+            ranks = _walk_one_step(ranks, jumps, links, damping, small)
         ranks = materialize(ranks)
     raise RuntimeError(f"The walk did not settle to within {tolerance}")
 
 
+def _word_graph(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """Return nodes ``(node, word, followers, out_uses)`` and links ``(node, follower, uses)``."""
+    words = corpus.word_uses().select("word", F.monotonically_increasing_id().alias("node"))
+    words = materialize(words)
+    links, small = corpus.totals(2), fits_broadcast(words)
+    for word, end in (("w1", "node"), ("w2", "follower")):
+        links = lookup(links, words.toDF(word, end), word, small=small).drop(word)
+    links = materialize(links)
+    outgoing = links.groupBy("node").agg(
+        F.count("*").alias("followers"), F.sum("uses").alias("out_uses")
+    )
+    return materialize(words.join(outgoing, "node", "left").fillna({"followers": 0})), links
+
+
 def _walk_one_step(
     ranks: DataFrame, jumps: DataFrame, links: DataFrame, damping: float, small: bool
 ) -> DataFrame:
-    """Give each word the rank that it gets by jumps and the rank that links pass on to it.
-
-    A word that follows itself is the slowest to settle, so all its repeats are taken in one step.
-    """
-    offered = ranks.select("node", (damping * F.col("rank") / F.col("out")).alias("per_use"))
+    """Give each word the rank that it gets by jumps and the rank that links pass on to it."""
+    offered = ranks.select("node", (damping * F.col("rank") / F.col("out_uses")).alias("per_use"))
     passed = lookup(links, offered, "node", small=small).select(
         F.col("follower").alias("node"), (F.col("per_use") * F.col("uses")).alias("rank")
     )
     arrivals = jumps.unionByName(passed, allowMissingColumns=True).groupBy("node")
-    kept = [F.max(name).alias(name) for name in ("out", "stays", "earlier")]
-    return arrivals.agg(*kept, (F.sum("rank") / (1 - F.max("stays"))).alias("rank"))
+    return arrivals.agg(*(F.sum(name).alias(name) for name in ("out_uses", "earlier", "rank")))
 
 
 def collocation_families(
     corpus: Corpus, min_dice: Fraction = Fraction(1, 5), min_uses: int = 5
 ) -> DataFrame:
     """Group words that chains of strong collocations connect; a family's name is its least word."""
-    strong = 2 * F.col("uses") * min_dice.denominator >= min_dice.numerator * (
-        F.col("first_uses") + F.col("second_uses")
-    )
+    apart = F.col("first_uses") + F.col("second_uses")
+    strong = 2 * F.col("uses") * min_dice.denominator >= apart * min_dice.numerator
     links = word_pairs(corpus, min_uses).where(strong).select("word1", "word2")
     members = connected_components(links).toDF("word", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
