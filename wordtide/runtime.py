@@ -46,6 +46,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, for a loop that joins its own result.
+
+    A checkpoint would keep its plan's size estimate, which such a loop squares on every pass until
+    planning stalls on the arithmetic. A written table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks idle no executors."""
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:

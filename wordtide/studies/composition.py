@@ -14,7 +14,7 @@ from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import lookup
 from wordtide.operators.matrices import from_matrix, to_matrix
 from wordtide.operators.ranking import number_rows
-from wordtide.runtime import materialize, ship_with_tasks
+from wordtide.runtime import materialize, scratch_table, ship_with_tasks
 from wordtide.studies.timeline import plausibly_dated
 
 ship_with_tasks(__name__)
@@ -168,7 +168,7 @@ def _fit_by_joins(
         )
         sums = (F.sum(F.col("sizes")[place] * F.col("effect")) for place in places)
         expected = weighted.groupBy("word").agg(F.array(*sums).alias("expected"))
-        expected = materialize(expected.join(words, "word").join(effects, "word"))
+        expected = scratch_table(expected.join(words, "word").join(effects, "word"))
 
     mean_effect = sum(F.col("expected")[place] for place in places) / sum(year_sizes)
     adjusted = F.transform("effects", lambda effect: effect * mean_effect).alias("adjusted")

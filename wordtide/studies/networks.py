@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.expressions import total
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import fits_broadcast, lookup
-from wordtide.runtime import materialize
+from wordtide.runtime import materialize, scratch_table
 from wordtide.studies.phrases import word_pairs
 
 # Steps of the random walk between two checkpoints, and how many checkpoints to allow.
@@ -94,9 +94,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("root", "node"))
         larger = _with_least_neighbour(both_ways).where(F.col("root") > F.col("node"))
-        edges = materialize(_downward(larger.select("root", "least")))
-        smaller = _with_least_neighbour(edges)
-        edges = materialize(_downward(smaller.select(F.explode(F.array("node", "root")), "least")))
+        edges = scratch_table(_downward(larger.select("root", "least")))
+        smaller = _with_least_neighbour(edges).select(F.explode(F.array("node", "root")), "least")
+        edges = scratch_table(_downward(smaller))
     return edges.union(edges.select("root", "root").distinct())
 
 
