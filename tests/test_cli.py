@@ -2,12 +2,14 @@
 
 import json
 import shlex
+from datetime import datetime
 
 import pytest
 
 from tests.helpers import rows_of, texts_table
 from tests.test_index import DESCRIPTIONS, RECORDS, TEXTS, write_lines
 from wordtide.cli import main
+from wordtide.functions.expressions import literal_rows
 from wordtide.sources.store import Store
 
 
@@ -43,8 +45,9 @@ def test_build_enrich_and_search(spark, run, tmp_path, capsys):
     run("export-years @index date_year @export")
     run("show @export")
     run("show @index report_uncatalogued_texts")
+    run("study @index wildcard_search '* cat'")
     printed = capsys.readouterr().out
-    assert "year_totals" in printed and "|d4" in printed
+    assert "year_totals" in printed and "|d4" in printed and "|The cat|2" in printed
 
 
 def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
@@ -72,6 +75,23 @@ def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rules").where("violations > 0").isEmpty()
 
 
+def test_live_tables_follow_one_folder_of_deliveries(spark, run, tmp_path):
+    schema = "line_no long, filename string, text string, date string, sent_at timestamp_ntz"
+    row = (1, "d1", "cat dog", "1999", datetime(2024, 3, 1))
+    literal_rows(spark, [row], schema).write.parquet(f"{tmp_path}/in")
+    write_lines(tmp_path / "list", ["1\tcat\t9"])
+    run("import-ids @index --word-list @list")
+
+    def follow(what, arguments):
+        run(f"follow-{what} @index {arguments} --output @{what}.parquet")
+        return spark.read.parquet(f"{tmp_path}/{what}.parquet")
+
+    assert rows_of(follow("words", "@in")) == [("cat", 1, 1), ("dog", 1, 1)]
+    assert rows_of(follow("feeds", "@in"), "tokens", "unknown_tokens") == [(2, 1)]
+    assert rows_of(follow("catalog", "@in 'date string'"), "doc_id", "date") == [(1, "1999")]
+    assert rows_of(follow("trend", "@in @in cat date")) == [(1999, 1, 1, 1, 1e6)]
+
+
 def test_a_ready_made_query_runs_by_name(run, archives, capsys):
     run(f"query field_stats {archives['odd']}")
     assert "|speaker" in capsys.readouterr().out
@@ -82,6 +102,7 @@ def test_a_ready_made_query_runs_by_name(run, archives, capsys):
     [
         ("verify @nothing", "No index in"),
         ("count-words @index --texts @typo", "No text lines at"),
+        ("study @index correlated_words date_year", "takes these arguments: year word"),
         ("query nothing @", "choose from add_tags"),
     ],
 )

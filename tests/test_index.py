@@ -238,6 +238,29 @@ def test_a_word_list_is_renumbered_only_while_no_counts_depend_on_it(spark, stor
         word_list.build_word_list(index, documents("new"))
 
 
+def test_ids_are_given_out_once_across_stops_and_reruns(spark, store):
+    store.replace({REGISTRY: literal_rows(spark, [(5, "old")], SCHEMAS[REGISTRY])}, TSV)
+    first_files = store.paths(REGISTRY)
+    records = texts_table(spark, ("z", ""), ("old", ""), ("", ""), ("z", ""), (None, ""))
+    with stopped_before_writing(REGISTRY):
+        metadata.register_documents(store, records, TSV)
+    for _ in range(2):
+        metadata.register_documents(store.reopen(), records, TSV)
+    assert rows_of(store.reopen().read(REGISTRY)) == [(5, "old"), (6, "z"), (7, "")]
+    assert store.reopen().paths(REGISTRY)[:-1] == first_files
+
+
+def test_a_stopped_update_leaves_all_dictionaries_as_they_were(spark, index, built):
+    names = ["author", "genre"]
+    counts = literal_rows(
+        spark, [("author", "Cy", 9)], "field_name string, field_value string, uses long"
+    )
+    with stopped_before_writing("dictionary_genre"):
+        metadata.update_dictionaries(index, counts, names)
+    after, before = (metadata.read_dictionaries(view, names) for view in (index.reopen(), built))
+    assert rows_of(after) == rows_of(before)
+
+
 def test_a_trial_load_takes_exactly_the_first_records(spark, store, tmp_path):
     source = collection(spark, tmp_path)
     metadata.prepare_metadata(store, source.catalog, source.fields, limit=2)

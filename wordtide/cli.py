@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -40,8 +41,40 @@ from wordtide.sources.catalog import read_catalog, read_field_descriptions, writ
 from wordtide.sources.lines import read_lines
 from wordtide.sources.store import PARQUET, TSV, Store
 from wordtide.sources.tsv import read_headerless_tsv, read_tsv
+from wordtide.streaming.catalog import stream_catalog_upsert
+from wordtide.streaming.feeds import stream_feed_volume
 from wordtide.streaming.inbox import read_deliveries
 from wordtide.streaming.ingest import ingest_text_stream
+from wordtide.streaming.trend import stream_word_trend
+from wordtide.streaming.word_counts import stream_word_counts
+from wordtide.studies import change, composition, networks, phrases, words
+
+# The analyses that need nothing but a corpus and some text arguments, mostly names of fields.
+STUDIES = {
+    analysis.__name__: analysis
+    for analysis in (
+        change.correlated_words,
+        change.rising_and_falling_words,
+        change.seasonal_profile,
+        change.trend_standard_errors,
+        change.word_bursts,
+        change.word_context_shift,
+        change.year_divergence,
+        composition.composition_adjusted_trend,
+        composition.corpus_size_cube,
+        networks.collocation_families,
+        networks.word_network_rank,
+        phrases.collocations,
+        phrases.phrase_completions,
+        phrases.top_ngrams,
+        phrases.vocabulary_growth,
+        trends.wildcard_search,
+        words.distinctive_words,
+        words.document_keywords,
+        words.lexical_diversity,
+        words.word_dispersion,
+    )
+}
 
 Option = tuple[tuple[str, ...], dict[str, Any]]
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -74,6 +107,10 @@ TEXTS = (
     option("--texts", help="file, folder or glob of 'filename TAB text' lines"),
     option("--text-directory", help="tree of .txt files, used if there are no text lines"),
 )
+KEY_SCHEMA = "line_no bigint, filename string"
+TEXT_SCHEMA = f"{KEY_SCHEMA}, text string"
+TEXT_DELIVERIES = option("texts", help=f"folder in which Parquet files of ({TEXT_SCHEMA}) arrive")
+RECORD_DELIVERIES = option("records", help="folder in which Parquet files of records arrive")
 SETTINGS = (
     option("--mode", choices=TOKEN_PATTERNS, help="kind of tokens (default: words)"),
     option("--levels", type=int, nargs="+", help="phrase lengths to count (default: 1 to 6)"),
@@ -218,13 +255,42 @@ def stem(spark: SparkSession, args: Namespace) -> None:
     word_list.add_stems(_existing_index(spark, args))
 
 
-@command(INDEX, option("deliveries", help="folder in which Parquet files of texts arrive"))
+@command(INDEX, TEXT_DELIVERIES)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Count the texts that have arrived since the last call, each exactly once."""
-    texts = read_deliveries(spark, args.deliveries, "line_no bigint, filename string, text string")
+    texts = read_deliveries(spark, args.texts, TEXT_SCHEMA)
     ingest_text_stream(_existing_index(spark, args), texts)
 
 
+@command(INDEX, TEXT_DELIVERIES, *RESULT)
+def follow_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the live word counts up to the new and corrected texts that have arrived."""
+    store, texts = Store(spark, args.index), read_deliveries(spark, args.texts, TEXT_SCHEMA)
+    return stream_word_counts(store, texts, IndexSettings.of(store).mode)
+
+
+@command(INDEX, TEXT_DELIVERIES, *RESULT)
+def follow_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring each feed's daily volume up to date; the texts also need feed and sent_at."""
+    texts = read_deliveries(spark, args.texts, f"{TEXT_SCHEMA}, feed string, sent_at timestamp_ntz")
+    return stream_feed_volume(_existing_index(spark, args), texts)
+
+
+@command(INDEX, RECORD_DELIVERIES, option("columns", help="such as 'date string'"), *RESULT)
+def follow_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the live catalog up to the new and corrected records that have arrived."""
+    records = read_deliveries(spark, args.records, f"{KEY_SCHEMA}, {args.columns}")
+    return stream_catalog_upsert(Store(spark, args.index), records)
+
+
+@command(INDEX, TEXT_DELIVERIES, RECORD_DELIVERIES, option("word"), option("date_field"), *RESULT)
+def follow_trend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring one word's live yearly trend up to the texts and records that have arrived."""
+    store, texts = _existing_index(spark, args), read_deliveries(spark, args.texts, TEXT_SCHEMA)
+    records = read_deliveries(spark, args.records, f"{KEY_SCHEMA}, {args.date_field} string")
+    return stream_word_trend(store, texts, records, args.word, args.date_field)
+
+
 @command(INDEX, option("filenames", help="file with one filename per line"))
 def withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take documents' counts out, so that the next run counts their revised texts."""
@@ -298,6 +364,17 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@command(INDEX, option("name", choices=STUDIES), option("arguments", nargs="*"), *RESULT)
+def study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run an analysis on an index, such as: distinctive_words author."""
+    analysis = STUDIES[args.name]
+    _, *parameters = inspect.signature(analysis).parameters.values()
+    needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    if len(args.arguments) != len(needed):
+        raise ValueError(f"{args.name} takes these arguments: {' '.join(needed) or 'none'}")
+    return analysis(open_corpus(_existing_index(spark, args)), *args.arguments)
+
+
 @command(INDEX, option("year", help="the year field"), option("folder"))
 def export_years(spark: SparkSession, args: Namespace) -> None:
     """Publish the yearly counts of all recurring phrases into a folder."""

@@ -22,6 +22,7 @@ FEW_TEXTS = 10
 # Each step of online learning looks at a share of the texts, so that all steps together make at
 # least one pass over the corpus. In a small corpus a step looks at this many, for more passes.
 _MIN_TEXTS_PER_STEP = 2000
+_TEXTS_PER_TASK = 100_000
 _SEED = 1
 
 
@@ -46,7 +47,8 @@ def topic_trends(
         schema = f"topic_id int, top_words string, {group}, texts bigint, share double"
         return literal_rows(spark, [], schema)
 
-    vectors = materialize(_count_vectors(corpus, by, vocabulary))
+    tasks = max(spark.sparkContext.defaultParallelism, texts // _TEXTS_PER_TASK)
+    vectors = materialize(_count_vectors(corpus, by, vocabulary, tasks))
     model = LDA(
         k=topics,
         maxIter=steps,
@@ -86,10 +88,10 @@ def _topical_words(corpus: Corpus, max_texts: float, size: int) -> list[str]:
     return [row.word for row in topical.orderBy(F.desc("texts"), "word").take(size)]
 
 
-def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str]) -> DataFrame:
+def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str], tasks: int) -> DataFrame:
     """Return ``(<by>, size, features)`` for the texts that have any word of the vocabulary.
 
-    They are spread over all cores in a fixed order, which makes the seeded learning repeatable.
+    They are spread over the tasks in a fixed order, which makes the seeded learning repeatable.
     """
     spark = corpus.records.sparkSession
     wanted = literal_rows(spark, zip(vocabulary), "w1 string")
@@ -98,7 +100,7 @@ def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str]) -> DataFrame:
     bags = (
         words.groupBy(corpus.key, by)
         .agg(bag.alias("bag"))
-        .repartition(spark.sparkContext.defaultParallelism, corpus.key)
+        .repartition(tasks, corpus.key)
         .sortWithinPartitions(corpus.key)
     )
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(bags)

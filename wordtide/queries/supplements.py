@@ -9,6 +9,7 @@ from wordtide.fields import HIDDEN, Field
 from wordtide.operators.lookup import lookup
 from wordtide.plans import metadata, supplements
 from wordtide.plans.layout import (
+    CATALOG,
     REGISTRY,
     bridge_table,
     encoded_table,
@@ -53,6 +54,7 @@ def supplement_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     store = archive.new_store()
     anchors = [field for field in FIELDS if field.name in ("speaker", "reel")]
     metadata.prepare_metadata(store, Intake(archive.table("catalog_records")), anchors)
+    metadata.count_categories(store, CATALOG)
     for name, anchor, fields in (
         ("speakers", "speaker", [Field("hometown"), Field("birth_year")]),
         ("towns", "hometown", [Field("dialect_area")]),

@@ -27,7 +27,8 @@ def trend_standard_errors(corpus: Corpus, year: str, min_uses: int = 100) -> Dat
     """Give each common word's yearly rate a standard error, taking documents as the sampled units.
 
     One wordy document then widens the error instead of passing for a trend. The squared residuals
-    are expanded into sums over the documents that hold the word, so the others need no rows.
+    are expanded into sums over the documents that hold the word, so the others need no rows. Only
+    the result has a row for every common word in every year with at least two documents.
     """
     uses, length = F.col("uses").cast("double"), F.col("nwords").cast("double")
     moments = materialize(
