@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import total
+from wordtide.operators.components import connected_components
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import fits_broadcast, lookup
-from wordtide.runtime import materialize, scratch_table
+from wordtide.runtime import materialize
 from wordtide.studies.phrases import word_pairs
 
 # Steps of the random walk between two checkpoints, and how many checkpoints to allow.
@@ -82,38 +83,3 @@ def collocation_families(
     members = connected_components(links).toDF("word", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return lookup(members, sizes, "family")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Return ``(node, root)`` for the nodes of two-column links; the root is the least connected.
-
-    This alternates the large-star and small-star steps of Kiveris et al. (2014). They never add
-    links, and need about the logarithm of the longest chain in passes.
-    """
-    edges = materialize(_downward(links))
-    while not _are_stars(edges):
-        both_ways = edges.union(edges.select("root", "node"))
-        larger = _with_least_neighbour(both_ways).where(F.col("root") > F.col("node"))
-        edges = scratch_table(_downward(larger.select("root", "least")))
-        smaller = _with_least_neighbour(edges).select(F.explode(F.array("node", "root")), "least")
-        edges = scratch_table(_downward(smaller))
-    return edges.union(edges.select("root", "root").distinct())
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    """Turn links into distinct ``(node, root)`` edges that point from the greater to the lesser."""
-    one, other = links.columns
-    ends = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return ends.where(F.col("node") != F.col("root")).distinct()
-
-
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
-    return lookup(edges, least, "node")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """True if every node that points down has no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("side").alias("side"))
-    return degrees.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
