@@ -8,20 +8,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.decontamination import find_benchmark_items, is_contaminated
 from wordtide.llm.frames import bytes_of
+from wordtide.llm.language import LanguageModel, identify_language
 from wordtide.llm.pieces import encode_pieces
+from wordtide.llm.pii import find_personal_data
 from wordtide.llm.quality import judge_quality
 from wordtide.llm.simhash import near_duplicate_groups
 from wordtide.llm.substring_dedup import remove_repeated_words
 from wordtide.llm.suffix_dedup import remove_repeated_bytes
 from wordtide.llm.token_counts import count_tokens
+from wordtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,6 +46,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed personal data, counted and digested, and all spans found."""
+    base = F.filter("pii_spans", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        own = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir)).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(read_table(spark, data_dir), min_bytes=400).select(
@@ -47,6 +77,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by a rule on its URL or else by its host's place among the links."""
+    judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group at up to three bits apart."""
     groups = near_duplicate_groups(read_table(spark, data_dir), shingle_words=3, max_distance=3)
@@ -69,6 +105,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, which ones, and how closely at best."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_benchmark_items(read_table(spark, data_dir), benchmark).select(
+        "doc_id",
+        is_contaminated().alias("contaminated"),
+        F.size("quoted_items").cast("long").alias("n_items"),
+        F.array_join(F.col("quoted_items.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("quoted_items.edits").alias("fewest_edits"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts and verdict; ``base_failed`` marks the short and repetitive."""
     basic_rules = F.lit(["length", "repeated_words"])
@@ -90,3 +138,11 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_words(read_table(spark, data_dir), window_words=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third marked ``held_out``."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 3
+    docs = read_table(spark, data_dir).withColumn("held_out", remainder.eqNullSafe(1))
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
