@@ -49,7 +49,7 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
 
 def test_the_index_grows_with_the_runs_and_not_with_the_copies():
     text = prose(0, 200).encode()
-    assert len(index_of([text] * 50).jumps) <= len(index_of([text]).jumps) + 50
+    assert len(index_of([text] * 50).runs) <= len(index_of([text]).runs) + 50
 
 
 def test_blocks_split_no_group():

@@ -25,18 +25,14 @@ class RunLengthIndex:
 
     Attributes:
         offsets: The bounds of the strings.
-        first_rows, last_rows: The rows that each run spans.
-        jumps: Added to a row of the run, this gives the row of the suffix one byte longer.
-        match_above, match_below: What the suffix reached from the run's first row shares with the
-            row above it, and what the one reached from its last row shares with the row below.
+        runs: Five numbers for each run. The first two are its first and last row. The third, added
+            to one of its rows, gives the row of the suffix one byte longer. The fourth is what the
+            suffix reached from its first row shares with the row above, and the fifth what the one
+            reached from its last row shares with the row below.
     """
 
     offsets: np.ndarray
-    first_rows: np.ndarray
-    last_rows: np.ndarray
-    jumps: np.ndarray
-    match_above: np.ndarray
-    match_below: np.ndarray
+    runs: np.ndarray
 
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
@@ -55,11 +51,12 @@ class RunLengthIndex:
 
         # Taken by symbol, the runs lead to consecutive rows, so their samples become neighbours.
         order = np.argsort(transform[first_rows], kind="stable")
-        jumps, above, below = np.zeros((3, len(order)), np.int64)
+        jumps, above, below = np.zeros((3, len(order)), np.int32)
         jumps[order] = offsets_of(lengths[order])[:-1] - first_rows[order]
         shared = _common_prefixes(text, last_samples[order[:-1]], first_samples[order[1:]])
         above[order[1:]] = below[order[:-1]] = shared
-        return cls(offsets, first_rows, last_rows, jumps, above, below)
+        runs = np.stack([first_rows, last_rows, jumps, above, below], axis=1, dtype=np.int32)
+        return cls(offsets, runs)
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte, the length of the longest string that starts there and elsewhere too.
@@ -72,16 +69,18 @@ class RunLengthIndex:
         rows = np.argsort(-lengths, kind="stable")
         ends = self.offsets[1:][rows]
         unfinished = np.searchsorted(-lengths[rows], -np.arange(lengths.max()))
-        above = below = np.zeros(len(rows), np.int64)
-        statistics = np.zeros(self.offsets[-1], np.int64)
+        run_of_row = np.repeat(
+            np.arange(len(self.runs), dtype=np.int32), self.runs[:, 1] - self.runs[:, 0] + 1
+        )
+        above = below = np.zeros(len(rows), np.int32)
+        statistics = np.zeros(self.offsets[-1], np.int32)
         for step, count in enumerate(unfinished.tolist(), 1):
             rows = rows[:count]
-            runs = np.searchsorted(self.last_rows, rows)
-            at_top, at_bottom = rows == self.first_rows[runs], rows == self.last_rows[runs]
-            above = np.where(at_top, self.match_above[runs], above[:count] + 1)
-            below = np.where(at_bottom, self.match_below[runs], below[:count] + 1)
+            top, bottom, jump, top_match, bottom_match = self.runs.take(run_of_row[rows], axis=0).T
+            above = np.where(rows == top, top_match, above[:count] + 1)
+            below = np.where(rows == bottom, bottom_match, below[:count] + 1)
             statistics[ends[:count] - step] = np.maximum(above, below)
-            rows = rows + self.jumps[runs]
+            rows = rows + jump
         return statistics
 
 
