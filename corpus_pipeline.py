@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, keeping each result as Parquet in shared storage."""
+    """Apply the stages to the folder's documents, writing each result to the shared folder."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

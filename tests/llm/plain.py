@@ -43,8 +43,8 @@ def table_rows(folder, name="documents"):
 
 def prose(seed, words):
     """Made-up words that hardly ever repeat."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefghijklmné", k=rng.randint(3, 7))) for _ in range(words))
+    rng, letters = random.Random(seed), "abcdefghijklmné"
+    return " ".join("".join(rng.choices(letters, k=rng.randint(3, 7))) for _ in range(words))
 
 
 def covered_spans(sequences, width):

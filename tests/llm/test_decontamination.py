@@ -67,7 +67,8 @@ def test_odd_items_and_texts_in_one_block_or_several(spark):
         result = find_benchmark_items(docs, benchmark(spark, items), block_bytes=block_bytes)
         assert by_id(result, "quoted_items") == list(cases.values())
     assert drop_contaminated(docs, benchmark(spark, items)).count() == len(cases) - 3
-    assert drop_contaminated(docs, benchmark(spark, [(5, "One")]), min_words=1).count() == len(cases) - 2
+    one_word = benchmark(spark, [(5, "One")])
+    assert drop_contaminated(docs, one_word, min_words=1).count() == len(cases) - 2
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(cases)
 
 

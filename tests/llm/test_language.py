@@ -44,7 +44,8 @@ def plain_prediction(text):
             unseen = 0.1 / max(own.total() for own in counts.values())
             known = [part for part in features(word, size) if any(c[part] for c in counts.values())]
             for lang, own in counts.items():
-                scores[lang] += sum(math.log(own[p] / own.total() or unseen) / len(known) for p in known)
+                shares = [own[part] / own.total() or unseen for part in known]
+                scores[lang] += sum(math.log(share) / len(known) for share in shares)
             if known:
                 break
     best, scale = max(scores, key=scores.get), math.sqrt(len(words(text)))
@@ -52,7 +53,7 @@ def plain_prediction(text):
 
 
 def test_words_count_first_and_unseen_ones_back_off(spark, model):
-    texts = ["THE dog", "Rechnung", "singing", "bateaux", "ä", "die cat, et 42 zq", "Это", "the und"]
+    texts = ["THE dog", "Rechnung", "singing", "bateaux", "ä", "die cat, 42 zq", "Это", "the und"]
     found = by_id(identify_language(documents(spark, texts), model), "lang_pred", "score")
     assert [lang for lang, _ in found[:5]] == ["en", "de", "en", "fr", "de"]
     for text, (lang, score) in zip(texts, found):

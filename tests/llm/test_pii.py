@@ -18,7 +18,7 @@ def digits(span):
 
 
 def passes_luhn(span):
-    doubled = [sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(span)[::-1])]
+    doubled = [sum(divmod(digit << at % 2, 10)) for at, digit in enumerate(digits(span)[::-1])]
     return 12 <= len(doubled) <= 19 and sum(doubled) % 10 == 0
 
 
@@ -111,6 +111,6 @@ def test_the_report_of_a_corpus_takes_no_shuffle_and_no_python(spark, corpus_dir
     for source, (n_email, n_phone, digest, spans) in zip(table_rows(corpus_dir), rows, strict=True):
         listed = [f"{kind}:{start}:{end}" for start, end, kind in base_spans(source["text"])]
         assert digest == sha256(",".join(listed).encode()).hexdigest()
-        assert (n_email, n_phone) == ("".join(listed).count("email"), "".join(listed).count("phone"))
+        assert (n_email, n_phone) == tuple(map("".join(listed).count, ("email", "phone")))
         assert set(listed) <= set(spans.split(","))
         assert not spans or re.search("[0-9]", source["text"])

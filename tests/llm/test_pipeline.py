@@ -8,7 +8,7 @@ from tests.llm.plain import by_id, prose
 from wordtide.llm import queries
 from wordtide.llm.pieces import decode_pieces
 
-COLUMNS = {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64", "_held": "string"}
+COLUMNS = dict(doc_id="int64", text="string", lang="string", n_chars="int64", _held="string")
 ITEM = prose("item", 30)
 
 

@@ -84,8 +84,8 @@ def test_repeated_words_are_removed_everywhere(spark, width, bucket):
 def test_a_match_needs_the_full_length_inside_one_text(spark):
     whole, short, torn = (prose(seed, 99).replace("é", "e")[:400] for seed in range(3))
     texts = [whole, f"<{whole}>", f"1{short[1:]}2", f"3{short[1:]}4", torn, torn[:200], torn[200:]]
-    result = remove_repeated_bytes(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"))
-    assert by_id(result, "n_removed") == [400, 400, 0, 0, 0, 0, 0]
+    in_order = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    assert by_id(remove_repeated_bytes(in_order), "n_removed") == [400, 400, 0, 0, 0, 0, 0]
 
 
 def test_the_byte_report_of_a_corpus(spark, corpus_dir):

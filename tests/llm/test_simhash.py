@@ -16,8 +16,11 @@ from wordtide.llm.simhash import drop_near_duplicates, fingerprint, near_duplica
 def clustered_values(clusters, members):
     rng = random.Random(7)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(clusters))]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in iter(int, 1))
-    return sorted({centre ^ next(flips) for centre in centres for _ in range(members)})
+
+    def flips():
+        return sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5)))
+
+    return sorted({centre ^ flips() for centre in centres for _ in range(members)})
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])

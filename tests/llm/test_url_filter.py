@@ -46,7 +46,8 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     }
     table = pages(spark, [(f"http://{host}/", html) for host, html in links.items()])
     rules = [Rule(ALLOW, "good.test"), Rule(ALLOW, "bad.test"), Rule(BLOCK, "bad.test")]
-    seeds = literal_rows(spark, [("Listed.test", BLOCK), (None, BLOCK)], "host string, verdict string")
+    listed = [("Listed.test", BLOCK), (None, BLOCK)]
+    seeds = literal_rows(spark, listed, "host string, verdict string")
     verdicts = by_id(filter_urls(table, rules, seeds=seeds), "verdict")
     assert verdicts == [ALLOW, ALLOW, BLOCK, BLOCK, BLOCK, ALLOW]
 
@@ -66,4 +67,5 @@ def test_scores_solve_the_pagerank_equations(spark, either_join):
     for found, matrix, starts in zip(scores.T, (adjacent, adjacent.T), ([1, 2], [0])):
         step = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         restart = (1 - damping) * np.isin(np.arange(size), starts)
-        assert found == pytest.approx(np.linalg.solve(np.eye(size) - damping * step.T, restart), abs=1e-3)
+        solved = np.linalg.solve(np.eye(size) - damping * step.T, restart)
+        assert found == pytest.approx(solved, abs=1e-3)

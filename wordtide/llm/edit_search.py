@@ -2,8 +2,8 @@
 
 The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks over a sequence. At each step it
 writes the current symbol, and a coin that depends on step and symbol says whether it moves on. Two
-walks that an edit has put out of step soon fall back in, so few edits give a small Hamming distance.
-Sampling a few steps of a walk is therefore a locality-sensitive hash for edit distance.
+walks that an edit has put out of step soon fall back in, so few edits give a small Hamming
+distance. Sampling a few steps of a walk is therefore a locality-sensitive hash for edit distance.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _SLOTS_PER_PAIR = 8
 
 
 class PatternIndex:
-    """Hash tables of patterns of up to ``MAX_LENGTH`` symbols, which are 64-bit hashes other than 0.
+    """Hash tables of patterns of up to ``MAX_LENGTH`` symbols, each a 64-bit hash other than 0.
 
     A pattern may differ from its occurrence in ``max_edit_share`` of its length. Exact occurrences
     are always found, and those at the limit with a chance of at least ``target_recall``.
@@ -51,7 +51,8 @@ class PatternIndex:
         slots = 1 << (_SLOTS_PER_PAIR * sum(map(len, patterns))).bit_length()
         self._lengths_with_pair = np.zeros(slots, np.uint64)
         for pattern in patterns:
-            self._lengths_with_pair[self._slots(_pairs(pattern))] |= np.uint64(1 << len(pattern) - 1)
+            length_bit = np.uint64(1 << len(pattern) - 1)
+            self._lengths_with_pair[self._slots(_pairs(pattern))] |= length_bit
 
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return rows ``(sequence, pattern, edits)`` for the occurrences in a ragged array."""

@@ -55,7 +55,7 @@ def hamming_links(
 def _descend(
     rows: DataFrame, masks: list[int], max_distance: int, agreeing: int
 ) -> tuple[DataFrame, list[int]]:
-    """Copy each row into the tries that fix ``agreeing`` more blocks; ``masks`` are the fixed bits."""
+    """Copy each row into the tries that fix ``agreeing`` more blocks than their ``masks``."""
     blocks = max_distance + agreeing
     deeper = []
     for mask in masks:
@@ -133,7 +133,7 @@ class Trie:
         return cls(np.tile(values, 2), height, *children.T)
 
     def close_pairs(self, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield, in batches, the pairs of leaves of one trie that differ in at most ``budget`` bits.
+        """Yield batches of the pairs of leaves of one trie that are at most ``budget`` bits apart.
 
         Two paths part at some inner node, so the walk starts from every pair of siblings. A pair
         is dropped once the bits that both nodes have fixed differ too often; else its taller node

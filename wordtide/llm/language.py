@@ -38,7 +38,7 @@ class LanguageModel:
     """Log frequencies of words and their n-grams, kept only for the languages that have them."""
 
     def __init__(self, counts: pa.Table) -> None:
-        """Take a table of ``lang``, n-gram ``size`` (0 for a word), ``feature`` hash and ``uses``."""
+        """Take ``lang``, n-gram ``size`` (0 for a word), ``feature`` hash and ``uses``."""
         counts = counts.sort_by([("feature", "ascending"), ("lang", "ascending")])
         self.languages = sorted(counts["lang"].unique().to_pylist())
         self._letters = alphabet(_LETTERS)
@@ -63,7 +63,7 @@ class LanguageModel:
         label_column: str = "lang",
         training_bytes: int = TRAINING_BYTES,
     ) -> LanguageModel:
-        """Learn from the rows that have a label, or from a sample if they exceed ``training_bytes``.
+        """Learn from the labelled rows, or from a sample if they exceed ``training_bytes``.
 
         That bound is what lets the model go to every task. The languages share it evenly, and the
         sample depends on the texts alone.
@@ -71,7 +71,8 @@ class LanguageModel:
         label, text = named(label_column).cast("string"), text_of(text_column)
         labelled = docs.select(label.alias("lang"), text.alias("text")).where("lang IS NOT NULL")
         words = F.explode(F.regexp_extract_all("text", F.lit(f"{_LETTERS}+"), 0)).alias("word")
-        uses = _sample(labelled, training_bytes).select("lang", words).groupBy("lang", "word").count()
+        used = _sample(labelled, training_bytes).select("lang", words)
+        uses = used.groupBy("lang", "word").count()
         features = uses.mapInArrow(_FeatureCounter(), _COUNTS).groupBy("lang", "size", "feature")
         return cls(features.agg(F.sum("uses").alias("uses")).toArrow())
 
@@ -116,7 +117,9 @@ class LanguageModel:
         return scores
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and ``score``, that language's share of the evidence, from 0 to 1.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model has
@@ -132,7 +135,7 @@ def keep_languages(
     min_score: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep the rows in one of ``languages`` (by default any learned one) that score over ``min_score``."""
+    """Keep the rows that score over ``min_score`` in one of ``languages``, by default in any."""
     held = spare_name(docs)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     accepted = F.col(held)["lang_pred"].isin(wanted) & (F.col(held)["score"] > min_score)

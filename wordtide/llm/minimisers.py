@@ -40,7 +40,7 @@ _PLACES = (
 
 
 class Units(NamedTuple):
-    """The bytes or words of some texts: a ragged array of hashes, and each one's bounds in bytes."""
+    """The bytes or words of some texts: a ragged array of hashes, and their bounds in bytes."""
 
     hashes: np.ndarray
     offsets: np.ndarray
@@ -70,7 +70,7 @@ class RepeatFinder(ABC):
 
     @abstractmethod
     def repeats(self, passages: pa.Array, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the passage and the first unit of each repeated window of some buckets, in order."""
+        """Return the passage and first unit of each repeated window of some buckets, in order."""
 
     def pack(self, passage: Column) -> Column:
         """The form in which a passage travels."""

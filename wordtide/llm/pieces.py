@@ -39,9 +39,9 @@ def encode_pieces(
     """Add a sampled segmentation of each text: ``piece_ids``, ``n_pieces`` and ``round_trip``.
 
     A segmentation's chance is in proportion to the product of its pieces' probabilities, raised to
-    ``alpha``: 0 makes all alike, and a large value picks the likeliest. The draw depends only on the
-    text, the row's key and ``seed``, so retries and repeated rows agree, and a null key is one more
-    key. Null and empty texts have no pieces. ``round_trip`` says that decoding gave the text back.
+    ``alpha``: 0 makes all alike, and a large value picks the likeliest. The draw depends only on
+    the text, the row's key (which may be null) and ``seed``, so retries and repeated rows agree.
+    Null and empty texts have no pieces. ``round_trip`` says that decoding gave the text back.
     """
     model = PieceModel(model_file, alpha)
 
@@ -77,7 +77,7 @@ def decode_pieces(
 
 
 class _Lattice(NamedTuple):
-    """Filtered lattices of some segments. Node ``n`` is entered by the edges from ``edges[n]`` on."""
+    """Filtered lattices of some segments. The edges into node ``n`` begin at ``edges[n]``."""
 
     last_nodes: np.ndarray
     edges: np.ndarray

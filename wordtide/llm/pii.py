@@ -1,4 +1,4 @@
-"""Finding and masking personal data by weak supervision (Ratner et al., 2017), in built-in functions.
+"""Finding and masking personal data by weak supervision (Ratner et al., 2017), without UDFs.
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each. One pass counts the
 patterns of votes, from which come the labelers' reliabilities and a span classifier. A second pass
@@ -19,7 +19,7 @@ from wordtide.fields import named
 from wordtide.functions.expressions import let, literal
 from wordtide.llm import label_model
 from wordtide.llm.frames import text_of
-from wordtide.llm.pii_labelers import KINDS, LABELERS
+from wordtide.llm.pii_labelers import KINDS, LABELERS, Kind
 
 # The soft label of a proposal on which every labeler abstains.
 UNSUPPORTED_CHANCE = 0.05
@@ -51,8 +51,8 @@ class SpanClassifier:
         kind. Without any proposals, all labelers count alike.
         """
         proposals = docs.select(F.inline(_proposals(text_of(text_column))))
-        histogram = proposals.groupBy("source", "length", "context", "votes").count().collect()
-        rows = sorted((row.source, row.length, row.context, row[-1], *row.votes) for row in histogram)
+        histogram = proposals.groupBy("votes", "source", "length", "context").count().collect()
+        rows = sorted((*others, *votes) for votes, *others in histogram)
         table = np.array(rows, np.int64).reshape(-1, 4 + len(LABELERS))
         (source, length, context, counts), votes = table[:, :4].T, table[:, 4:]
         accuracies = label_model.estimate_accuracies(votes, counts)
@@ -63,17 +63,19 @@ class SpanClassifier:
         return cls(dict(zip(LABELERS, accuracies.tolist())), weights)
 
     def spans(self, text: Column) -> Column:
-        """The personal data in a text, as ``(start, end, kind, base)`` by start and then by kind."""
+        """The personal data in a text, as ``(start, end, kind, base)`` by start, then kind."""
         table = literal(self.weights, "array<array<double>>")
 
-        def accepted(proposal: Column) -> Column:
-            weights = table[proposal["source"]]
+        def accepts(proposal: Column, weights: Column) -> Column:
             margin = weights[0] + weights[_FIRST_LENGTH + proposal["length"]]
             margin += weights[_FIRST_CONTEXT + proposal["context"]]
             for labeler in range(len(LABELERS)):
                 margin += proposal["votes"][labeler] * weights[1 + labeler]
             return proposal["base"] | (margin > 0)
 
+        def accepted(proposal: Column) -> Column:
+            return let(table[proposal["source"]], lambda weights: accepts(proposal, weights))
+
         return _outermost(F.filter(_proposals(text), accepted))
 
 
@@ -139,47 +141,58 @@ def _proposals(text: Column) -> Column:
     """The spans that all kinds propose, each with its votes and features."""
     hints = sorted({kind.hint for kind in KINDS})
 
-    def propose(text: Column, hinted: Column) -> Column:
-        by_kind = [
-            F.when(hinted[hints.index(kind.hint)], _matches(text, source))
-            for source, kind in enumerate(KINDS)
-        ]
-        return F.flatten(F.array_compact(F.array(*by_kind)))
+    def cut(text: Column, hinted: Column, source: int) -> Column:
+        kind = KINDS[source]
 
-    return let(
-        text, lambda text: let(F.array(*map(text.rlike, hints)), lambda found: propose(text, found))
-    )
+        def with_gaps(spans: Column) -> Column:
+            parts = {"source": F.lit(source), "spans": spans, "gaps": F.split(text, kind.pattern)}
+            return F.when(F.size(spans) > 0, _struct(parts))
 
+        matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+        return F.when(hinted[hints.index(kind.hint)], let(matches, with_gaps))
 
-def _matches(text: Column, source: int) -> Column:
-    """One kind's proposals, or null. Their places follow from the lengths of matches and gaps."""
-    kind = KINDS[source]
-
-    def describe(span: Column, gap: Column, end: Column) -> Column:
-        before = F.right(gap, F.lit(_CONTEXT_CHARACTERS))
-        last_word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1))
-        base = kind.check(span) if kind.base and kind.check else F.lit(kind.base)
-        length = F.least(F.floor(F.length(span) / _LENGTH_STEP), F.lit(_LENGTH_BUCKETS - 1))
-        return F.struct(
-            F.lit(source).alias("source"),
-            (end - F.length(span)).alias("start"),
-            end.alias("end"),
-            base.alias("base"),
-            kind.votes(span, before).alias("votes"),
-            length.cast("int").alias("length"),
-            F.pmod(F.hash(last_word), F.lit(_CONTEXT_BUCKETS)).alias("context"),
+    def cuts(text: Column) -> Column:
+        return let(
+            F.array(*map(text.rlike, hints)),
+            lambda hinted: F.array(*(cut(text, hinted, source) for source in range(len(KINDS)))),
         )
 
-    def locate(spans: Column, gaps: Column) -> Column:
-        steps = F.transform(spans, lambda span, place: F.length(gaps[place]) + F.length(span))
-        ends = _running(steps, operator.add)
-        return F.transform(ends, lambda end, place: describe(spans[place], gaps[place], end))
+    return F.flatten(F.transform(F.array_compact(let(text, cuts)), _located))
+
+
+def _located(cut: Column) -> Column:
+    """Describe one kind's matches. Their places follow from their lengths and the gaps'."""
+    spans, gaps = cut["spans"], cut["gaps"]
+
+    def describe(end: Column, place: Column) -> Column:
+        context = F.right(gaps[place], F.lit(_CONTEXT_CHARACTERS))
+        return let(context, lambda before: _proposal(cut["source"], spans[place], before, end))
+
+    steps = F.transform(spans, lambda span, place: F.length(gaps[place]) + F.length(span))
+    return F.transform(_running(steps, operator.add), describe)
+
+
+def _proposal(source: Column, span: Column, before: Column, end: Column) -> Column:
+    def by_kind(value: Callable[[Kind], Column]) -> Column:
+        return F.coalesce(*(F.when(source == own, value(kind)) for own, kind in enumerate(KINDS)))
+
+    last_word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1))
+    length = F.least(F.floor(F.length(span) / _LENGTH_STEP), F.lit(_LENGTH_BUCKETS - 1))
+    return _struct(
+        {
+            "source": source,
+            "start": end - F.length(span),
+            "end": end,
+            "base": by_kind(lambda kind: kind.is_certain(span)),
+            "votes": by_kind(lambda kind: kind.votes(span, before)),
+            "length": length.cast("int"),
+            "context": F.pmod(F.hash(last_word), F.lit(_CONTEXT_BUCKETS)),
+        }
+    )
 
-    def if_any(spans: Column) -> Column:
-        located = let(F.split(text, kind.pattern), lambda gaps: locate(spans, gaps))
-        return F.when(F.size(spans) > 0, located)
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _outermost(accepted: Column) -> Column:

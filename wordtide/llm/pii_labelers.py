@@ -60,6 +60,9 @@ class Kind:
     excluded: str | None = None
     cues: str = ""
 
+    def is_certain(self, span: Column) -> Column:
+        return self.check(span) if self.base and self.check else F.lit(self.base)
+
     def votes(self, span: Column, before: Column) -> Column:
         """The array of the labelers' votes: 1 for personal data, -1 against, 0 for no opinion."""
 
@@ -102,7 +105,8 @@ def _is_card_number(span: Column) -> Column:
 
 
 def _is_ip_address(span: Column) -> Column:
-    return F.forall(F.split(span, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    in_range = F.forall(F.split(span, r"\."), lambda part: part.try_cast("int") <= 255)
+    return in_range.eqNullSafe(True)
 
 
 def _is_phone_number(span: Column) -> Column:
@@ -169,7 +173,8 @@ KINDS = (
     # What the four base patterns miss: addresses in words, and numbers that stand beside others.
     replace(
         _EMAIL,
-        pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
+        pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?"
+        r"[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
         hint=r"[\[(]at",
         base=False,
         shape=None,

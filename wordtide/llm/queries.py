@@ -78,7 +78,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, by a rule on its URL or else by its host's place among the links."""
+    """Whether to keep each page, by a rule on its URL or else by the links of its host."""
     judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 

@@ -97,7 +97,7 @@ def _fingerprinted(
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Return ``(fingerprint, leader)``: the least row in the group of each different fingerprint."""
+    """Return ``(fingerprint, leader)``: the least row in the group of each fingerprint."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("row").alias("row")))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     linked = stored(distinct.join(roots, "fingerprint"))

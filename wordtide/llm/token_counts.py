@@ -110,7 +110,7 @@ class TokenCounter:
         self._remembered_bytes = 0
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """Cut texts before the space that leads each word, and count each different segment once."""
+        """Cut texts before the space that leads each word, and count equal segments once."""
         data, offsets = arrays.flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]

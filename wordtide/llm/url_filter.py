@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.expressions import total
 from wordtide.llm.frames import spare_name, stored, text_of, with_fields
 from wordtide.operators.lookup import fits_broadcast, lookup
 
@@ -32,6 +33,10 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 def filter_urls(
     pages: DataFrame,
@@ -75,7 +80,7 @@ def filter_urls(
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Turn ``(host, html)`` into the distinct ``(source, target)`` links between different hosts."""
+    """Turn ``(host, html)`` into the distinct ``(source, target)`` links between hosts."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(F.col("host").alias("source"), F.explode_outer(targets).alias("target"))
     links = links.withColumn("target", _lower(F.col("target")))
@@ -88,8 +93,8 @@ def propagate(
     """Return ``(host, trust, distrust)`` for the hosts that a walk from the seeds reaches.
 
     Every seed ``(host, verdict)`` starts with a mass of 1, so a score means the same in a graph of
-    any size. At each step a host keeps ``1 - damping`` of what arrives and shares the rest among its
-    links. Both walks advance in one join, until at most ``tolerance`` of the mass is still moving.
+    any size. At each step a host keeps ``1 - damping`` of what arrives and shares the rest among
+    its links. Both walks advance in one join, until at most ``tolerance`` of the mass still moves.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -111,7 +116,7 @@ def propagate(
         arrivals.append(arrived)
 
     def kept(verdict: str) -> Column:
-        return (1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0))
+        return (1 - damping) * total(F.when(F.col("verdict") == verdict, F.col("mass")))
 
     visits = reduce(DataFrame.union, arrivals).groupBy("host")
     return visits.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
@@ -133,11 +138,11 @@ def _ruled_seeds(urls: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> Da
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The struct ``(name, verdict)`` of the rule for the columns ``host`` and ``path``, or null."""
     host, path = F.concat(F.lit("."), F.col("host")), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     fitting = [
         F.when(
             host.endswith(_lower(F.lit(f".{rule.host}"))) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     ]
