@@ -88,6 +88,19 @@ def test_a_match_needs_the_full_length_inside_one_text(spark):
     assert by_id(remove_repeated_bytes(in_order), "n_removed") == [400, 400, 0, 0, 0, 0, 0]
 
 
+def test_a_very_long_text_is_searched_to_its_end(spark):
+    passage = prose("passage", 100)
+    docs = documents(spark, [f"{passage} {prose(0, 100_000)}\n{passage}"])
+    assert by_id(remove_repeated_bytes(docs), "n_removed") == [2 * len(passage.encode())]
+    assert by_id(remove_repeated_words(docs), "removed_spans") == [[(0, 100), (100_100, 100_200)]]
+
+
+def test_the_word_report_of_a_corpus(spark, corpus_dir):
+    split = [tuple(row["text"].encode().split()) for row in table_rows(corpus_dir)]
+    expected = [sha256(b" ".join(kept)).hexdigest() for _, kept in covered_spans(split, 35)]
+    assert by_id(queries.repeated_words(spark, corpus_dir), "kept_sha256") == expected
+
+
 def test_the_byte_report_of_a_corpus(spark, corpus_dir):
     raw = [row["text"].encode() for row in table_rows(corpus_dir)]
     expected = [(len(s), sha256(bytes(kept)).hexdigest()) for s, kept in covered_spans(raw, 400)]

@@ -23,7 +23,7 @@ def test_the_longest_rule_on_whole_labels_decides(spark):
         "https://a.example.net/EN/": ("a.example.net", "/EN/", "net/", BLOCK),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", BLOCK),
         "http://example.com/de/1": ("example.com", "/de/1", "example.com/de/", BLOCK),
-        "http://example.com/de": ("example.com", "/de", None, ALLOW),
+        "http://b.example.com/de": ("b.example.com", "/de", None, ALLOW),
         "http://org/fr/?u=http://b.net/": ("org", "/fr/", "org/fr/", ALLOW),
         "http://bare.net?x=/": ("bare.net", "", None, ALLOW),
         "x://É.magnet:80/a\nb#/c": ("É.magnet:80", "/a\nb", None, ALLOW),
@@ -52,12 +52,19 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert verdicts == [ALLOW, ALLOW, BLOCK, BLOCK, BLOCK, ALLOW]
 
 
+def test_a_host_is_a_seed_by_the_share_of_its_pages_that_rules_block(spark):
+    paths = {"half.test": ["x", "a"], "quarter.test": ["x", "a", "b", "c"]}
+    table = pages(spark, [(f"http://{host}/{path}", "") for host in paths for path in paths[host]])
+    judged = filter_urls(table, [Rule(BLOCK, "test", "/x")]).where("path = '/a'")
+    assert by_id(judged, "distrust", "verdict") == [(0.075, BLOCK), (0.0375, ALLOW)]
+
+
 def test_scores_solve_the_pagerank_equations(spark, either_join):
     rng, size, damping = random.Random(0), 30, 0.3
     edges = {(rng.randrange(size), rng.choice([0, rng.randrange(size)])) for _ in range(90)}
     links = literal_rows(spark, [map(str, edge) for edge in edges], "source string, target string")
-    marked = [("1", ALLOW), ("2", ALLOW), ("0", BLOCK)]
-    seeds = literal_rows(spark, marked, "host string, verdict string")
+    marked = [("1", ALLOW, 1.0), ("2", ALLOW, 1.0), ("0", BLOCK, 1.0)]
+    seeds = literal_rows(spark, marked, "host string, verdict string, mass double")
     scores = np.zeros((size, 2))
     for host, *both in propagate(links, seeds, damping, tolerance=1e-3).collect():
         scores[int(host)] = both

@@ -79,7 +79,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, by a rule on its URL or else by the links of its host."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return url_report(read_table(spark, data_dir, "pages"))
+
+
+def url_report(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The :func:`url_verdicts` of some pages, given further ``(source, target)`` links of hosts."""
+    judged = filter_urls(pages, URL_RULES, links=links)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

@@ -7,10 +7,8 @@ but not who links to it. All of it is DataFrame operations.
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +16,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import total
 from wordtide.llm.frames import spare_name, stored, text_of, with_fields
-from wordtide.operators.lookup import fits_broadcast, lookup
+from wordtide.operators.lookup import broadcast_if_small, fits_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 
+_WALKER = ["verdict", "host"]
+_STEPS_PER_TABLE = 5
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
@@ -43,8 +43,9 @@ def filter_urls(
     rules: Sequence[Rule],
     url_column: str = "url",
     html_column: str = "html",
+    links: DataFrame | None = None,
     seeds: DataFrame | None = None,
-    min_distrust: float = 0.01,
+    min_distrust: float = 0.05,
     damping: float = 0.85,
     tolerance: float = 0.01,
 ) -> DataFrame:
@@ -54,23 +55,28 @@ def filter_urls(
     blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust. A null URL or one
     without ``://`` has an empty host and path and is allowed, and null HTML has no links.
 
-    A host is a trusted or blocked seed if the rules say so of over half of its pages, or of its
-    root if it is only linked to. ``seeds`` adds a table ``(host, verdict)`` of any size.
+    A host is a trusted or blocked seed by the share of its pages of which the rules say so. A host
+    that is only linked to is judged by its root. On its own, a whole seed scores ``1 - damping``.
+
+    Args:
+        links: ``(source, target)`` hosts, beside the hyperlinks in the pages.
+        seeds: ``(host, verdict)`` rows of any number, beside the seeds that the rules give.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}")
     url = text_of(url_column)
-    host = _lower(F.regexp_extract(url, _URL, 1)).alias("host")
-    path = F.regexp_extract(url, _URL, 2).alias("path")
-    links = stored(host_links(pages.select(host, text_of(html_column).alias("html"))))
-    ruled = _ruled_seeds(pages.select(host, path), links, rules)
+    host, path = host_of(url).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")
+    links = stored(_host_graph(pages.select(host, text_of(html_column).alias("html")), links))
+    starts = _ruled_seeds(pages.select(host, path), links, rules)
     if seeds is not None:
-        ruled = ruled.union(seeds.select(_lower(F.col("host")), "verdict")).distinct()
-    scores = stored(propagate(links, ruled.where(F.col("host") != ""), damping, tolerance))
+        listed = seeds.select("verdict", _lower(F.col("host")), F.lit(1.0))
+        starts = starts.union(listed).groupBy(*_WALKER).agg(F.max("mass").alias("mass"))
+    scores = stored(propagate(links, starts.where(F.col("host") != ""), damping, tolerance))
 
     held = spare_name(pages)
-    scores = scores.select("host", F.struct("trust", "distrust").alias(held))
-    scored = lookup(with_fields(pages, F.struct(host, path)), scores, "host", "left")
+    scores = broadcast_if_small(scores).select(F.struct("*").alias(held))
+    scored = with_fields(pages, F.struct(host, path))
+    scored = scored.join(scores, F.col("host") == F.col(held)["host"], "left")
     trust, distrust = (F.coalesce(F.col(held)[name], F.lit(0.0)) for name in ("trust", "distrust"))
     by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
     rule = _longest_rule(rules)
@@ -79,60 +85,80 @@ def filter_urls(
     return scored.withColumns(results).drop(held)
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Turn ``(host, html)`` into the distinct ``(source, target)`` links between hosts."""
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
-    links = pages.select(F.col("host").alias("source"), F.explode_outer(targets).alias("target"))
-    links = links.withColumn("target", _lower(F.col("target")))
-    return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
+def host_of(url: Column) -> Column:
+    """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, in lower case."""
+    return _lower(F.regexp_extract(url, _URL, 1))
 
 
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Return ``(host, trust, distrust)`` for the hosts that a walk from the seeds reaches.
+    """Return ``(host, trust, distrust)`` from distinct links and ``(verdict, host, mass)`` seeds.
 
-    Every seed ``(host, verdict)`` starts with a mass of 1, so a score means the same in a graph of
-    any size. At each step a host keeps ``1 - damping`` of what arrives and shares the rest among
-    its links. Both walks advance in one join, until at most ``tolerance`` of the mass still moves.
+    Masses are not normalised, so a score means the same in a graph of any size. At each step a host
+    keeps ``1 - damping`` of what arrives and shares the rest among its links. Both walks advance in
+    one join, until at most ``tolerance`` of the mass still moves.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    walker = ["verdict", "host"]
+    moving, arrived = F.col("moving"), F.col("arrived")
+    state = stored(seeds.select(*_WALKER, "mass", "mass").toDF(*_WALKER, "moving", "arrived"))
+    edges = stored(_transitions(links, state, damping))
+    # The state has at most one row for each edge of no share. If it is too large to broadcast, it
+    # is stored after every step, so that the join can split a host with very many links.
+    small = fits_broadcast(edges.where(F.col("share") == 0))
+    passed, held = moving * F.col("share"), F.when(F.col("share") == 0, arrived)
+    [(mass,)] = state.agg(total(moving)).collect()
+    unsettled = mass
+    while unsettled > tolerance * mass:
+        for _ in range(_STEPS_PER_TABLE if small else 1):
+            step = edges.join(F.broadcast(state) if small else state, _WALKER)
+            sums = step.groupBy("verdict", "next").agg(total(passed), total(passed) + total(held))
+            state = sums.toDF(*state.columns)
+        state = stored(state)
+        [(unsettled,)] = state.agg(total(moving)).collect()
+
+    def score(verdict: str) -> Column:
+        return F.round((1 - damping) * total(F.when(F.col("verdict") == verdict, arrived)), 12)
+
+    return state.groupBy("host").agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
+
+
+def _transitions(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
+    """Return ``(verdict, host, next, share)``: the part of its arrivals that a host passes on.
+
+    Every host also has an edge of no share to itself, which carries its running total.
+    """
     along, against = (F.lit(ALLOW), "source", "target"), (F.lit(BLOCK), "target", "source")
-    edges = links.select(*along).union(links.select(*against)).toDF(*walker, "next")
-    degrees = stored(edges.groupBy(*walker).agg(F.count("*").alias("degree")))
-    # No step offers more rows than there are degrees, so one measurement serves them all.
-    small = fits_broadcast(degrees)
-
-    arrivals = [stored(seeds.select(*walker, F.lit(1.0).alias("mass")))]
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        share = (damping * F.col("mass") / F.col("degree")).alias("share")
-        offers = arrivals[-1].join(degrees, walker).select(*walker, share)
-        passed = edges.join(F.broadcast(offers) if small else stored(offers), walker)
-        arrived = stored(passed.groupBy("verdict", "next").sum("share").toDF(*walker, "mass"))
-        if arrived.isEmpty():
-            break
-        arrivals.append(arrived)
+    edges = links.select(*along).union(links.select(*against)).toDF(*_WALKER, "next")
+    shares = stored(edges.groupBy(*_WALKER).agg((damping / F.count("*")).alias("share")))
+    hosts = seeds.select(*_WALKER).union(edges.select("verdict", "next")).distinct()
+    return edges.join(shares, _WALKER).union(hosts.select(*_WALKER, "host", F.lit(0.0)))
 
-    def kept(verdict: str) -> Column:
-        return (1 - damping) * total(F.when(F.col("verdict") == verdict, F.col("mass")))
 
-    visits = reduce(DataFrame.union, arrivals).groupBy("host")
-    return visits.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
+def _host_graph(pages: DataFrame, given: DataFrame | None) -> DataFrame:
+    """The distinct ``(source, target)`` links between hosts, in ``(host, html)`` or given."""
+    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
+    links = pages.select("host", F.explode_outer(targets)).toDF("source", "target")
+    if given is not None:
+        links = links.union(given.select("source", "target"))
+    links = links.select(*(_lower(F.col(end)).alias(end) for end in links.columns))
+    return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
 def _ruled_seeds(urls: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """A linked host's root counts as half a page, so it decides only where there is no page."""
-    roots = links.select("target").distinct().select("target", F.lit("/"), F.lit(0.5))
-    seen = urls.withColumn("weight", F.lit(1.0)).union(roots)
-    seen = seen.select("host", "weight", _longest_rule(rules)["verdict"].alias("ruling"))
-
-    def mostly(verdict: str) -> Column:
-        return 2 * F.sum(F.when(F.col("ruling") == verdict, F.col("weight"))) > F.sum("weight")
-
-    verdict = F.when(mostly(BLOCK), BLOCK).when(mostly(ALLOW), ALLOW).alias("verdict")
-    return seen.groupBy("host").agg(verdict).dropna()
+    """Return ``(verdict, host, mass)``. A host's root has a say only where it has no page."""
+    roots = links.select("target", F.lit("/"), F.lit(False))
+    seen = urls.withColumn("is_page", F.lit(True)).union(roots)
+    seen = seen.select("host", "is_page", _longest_rule(rules)["verdict"].alias("ruling"))
+
+    def share(verdict: str) -> Column:
+        ruled = F.col("ruling").eqNullSafe(verdict).cast("double")
+        return F.coalesce(F.avg(F.when(F.col("is_page"), ruled)), F.avg(ruled)).alias(verdict)
+
+    shares = seen.groupBy("host").agg(share(ALLOW), share(BLOCK))
+    masses = shares.unpivot("host", [ALLOW, BLOCK], "verdict", "mass")
+    return masses.where(F.col("mass") > 0).select(*_WALKER, "mass")
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
