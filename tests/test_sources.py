@@ -73,6 +73,12 @@ def test_headed_tsv_files_become_json_lines(spark, tmp_path):
     assert read_catalog(spark, f"{tmp_path}/json").faults.isEmpty()
 
 
+def test_a_carriage_return_is_data_unless_declared_a_line_ending(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(b"filename\tshelf\r\nd1\tA\r\n")
+    headers = [read_tsv(spark, str(tmp_path), crlf=crlf).first().header for crlf in (False, True)]
+    assert headers == [["filename", "shelf\r"], ["filename", "shelf"]]
+
+
 def test_any_string_survives_headerless_tsv(spark, tmp_path):
     words = [*AWKWARD_NAMES, "\t", "\\", "\\\\t", "\\\t", "\r", "\\N", "\x00", "end\\"]
     schema, rows = "id bigint, word string", list(enumerate(words))

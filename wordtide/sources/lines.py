@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(path):
         return spark.read.parquet(path)
-    lines = spark.read.text(path, lineSep="\n").select(
+    return _numbered_lines(spark, path)
+
+
+def read_line_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read exactly the named files, which may be none, as :func:`read_lines` does."""
+    return _numbered_lines(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+
+
+def _numbered_lines(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
+    lines = spark.read.text(patterns, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),

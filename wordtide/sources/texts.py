@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import clean_text
 from wordtide.sources import files
 from wordtide.sources.lines import Intake, read_lines
+from wordtide.sources.trees import read_tree
 
 TEXT_ENDING = ".txt"
 
@@ -47,8 +46,11 @@ def read_text_lines(spark: SparkSession, path: str) -> Intake:
     the columns ``line_no``, ``filename`` and ``text``.
     """
     lines = read_lines(spark, path)
-    if "text" in lines.columns:
-        return Intake(lines)
+    return Intake(lines) if "text" in lines.columns else accept_text_lines(lines)
+
+
+def accept_text_lines(lines: DataFrame) -> Intake:
+    """Sort raw ``(line_no, line)`` rows into texts and faults."""
     parsed = parse_text_lines(lines)
     accepted = F.col("filename").isNotNull()
     return Intake(
@@ -62,11 +64,10 @@ def read_text_lines(spark: SparkSession, path: str) -> Intake:
 def read_text_directory(spark: SparkSession, path: str) -> Intake:
     """Read every ``.txt`` file below a folder as one text, keyed by its path without the ending.
 
-    Spark passes over names that start with ``_`` or ``.``. Such trees, and those with more files
-    than can be listed, are best packed into a Parquet table of ``(file_path, file_bytes)``, which
-    ``path`` may name instead.
+    ``path`` may also name a tree packed into a Parquet table of ``(file_path, file_bytes)``.
     """
-    tree = spark.read.parquet(path) if files.is_parquet(path) else _read_tree(spark, path)
+    packed = files.is_parquet(path)
+    tree = spark.read.parquet(path) if packed else read_tree(spark, path, TEXT_ENDING)
     file_path = F.col("file_path")
     texts = tree.where(file_path.endswith(TEXT_ENDING))
     return Intake(
@@ -79,19 +80,3 @@ def read_text_directory(spark: SparkSession, path: str) -> Intake:
             file_path, F.lit("bad_text").alias("status")
         ),
     )
-
-
-def _read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(file_path, file_bytes)``. The scan skips empty files, so the listing adds them."""
-    scan = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{TEXT_ENDING}"
-    )
-    listing = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
-
-    scheme = r"\A[^:/]+:/*"
-    root = F.regexp_replace(F.lit(files.qualified(spark, folder).rstrip("/") + "/"), scheme, "")
-    absolute = F.regexp_replace("path", scheme, "")
-    file_path = F.substr(absolute, F.length(root) + 1).alias("file_path")
-    filled = scan.select(file_path, F.col("content").alias("file_bytes"))
-    empty = listing.select(file_path).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))

@@ -44,10 +44,15 @@ def parse_headed_tsv(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed TSV files as the records of :func:`parse_headed_tsv`; lines may end in CRLF."""
-    lines = read_lines(spark, path)
-    return parse_headed_tsv(lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")))
+def read_tsv(spark: SparkSession, path: str, ending: str = "", crlf: bool = False) -> DataFrame:
+    """Read the headed TSV files whose names have ``ending``, as in :func:`parse_headed_tsv`.
+
+    A carriage return is data, unless ``crlf`` says that it is part of the line ending.
+    """
+    lines = read_lines(spark, path).where(F.col("source_file").endswith(ending))
+    if crlf:
+        lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    return parse_headed_tsv(lines)
 
 
 def write_headerless_tsv(rows: DataFrame, path: str) -> None:
