@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column
@@ -34,13 +35,15 @@ class Field:
     """One catalog field.
 
     Attributes:
-        name: Its key in the catalog.
+        name: The name of its column, which is its key in the catalog unless ``key`` is set.
         role: ``time`` and ``categorical`` fields are offered to searches, and categorical ones get
             a dictionary of ids. ``etc`` and ``searchstring`` fields are stored but hidden.
         value_type: ``character``, ``text``, ``integer`` or ``decimal``.
         unique: False if a record may hold a list of values.
         derived: The buckets that replace a time field, or None to keep the field as it is.
         label: The name to show to people, if it differs from ``name``.
+        key: Its key in a JSON catalog, where that cannot be the name of a column.
+        any_number: Whether a text value may be any JSON number, as written, or only an integer.
     """
 
     name: str
@@ -49,6 +52,12 @@ class Field:
     unique: bool = True
     derived: tuple[Bucket, ...] | None = None
     label: str | None = None
+    key: str | None = None
+    any_number: bool = False
+
+    @property
+    def catalog_key(self) -> str:
+        return self.name if self.key is None else self.key
 
     @property
     def column(self) -> Column:
@@ -104,6 +113,8 @@ class Field:
             unique=description.get("unique") is not False,
             derived=derived,
             label=description.get("name"),
+            key=description.get("key"),
+            any_number=description.get("any_number", False),
         )
 
     def to_description(self) -> dict[str, Any]:
@@ -121,6 +132,10 @@ class Field:
             ]
         if self.label is not None:
             description["name"] = self.label
+        if self.key is not None:
+            description["key"] = self.key
+        if self.any_number:
+            description["any_number"] = True
         return description
 
 
@@ -143,3 +158,15 @@ def refuse_name_collisions(fields: Iterable[Field]) -> None:
     repeated = sorted(name for name, uses in Counter(map(str.lower, names)).items() if uses > 1)
     if repeated:
         raise ValueError(f"Field names collide: {', '.join(repeated)}")
+
+
+def with_free_names(fields: Iterable[Field], *reserved: str) -> list[Field]:
+    """Number the fields whose name is empty or already taken, as ``Series_2`` after ``series``."""
+    taken, renamed = {"", *RESERVED_NAMES, *map(str.lower, reserved)}, []
+    for field in fields:
+        free, numbers = field, count(2)
+        while (names := {free.name.lower(), free.id_name.lower()}) & taken:
+            free = replace(field, name=f"{field.name}_{next(numbers)}", key=field.catalog_key)
+        taken |= names
+        renamed.append(free)
+    return renamed

@@ -87,14 +87,15 @@ def elements_of(value: Column) -> Column:
     return F.when(is_list(value), F.from_json(value, "array<string>"))
 
 
-def convert(value: Column, data_type: str) -> Column:
+def convert(value: Column, data_type: str, any_number: bool = False) -> Column:
     """Convert a marked value to ``string``, ``bigint`` or a decimal type, or else to null.
 
-    Integers pass for strings, and strings of digits pass for numbers. Nothing else is coerced.
+    Integers, or with ``any_number`` all numbers, pass for strings, and strings of digits pass for
+    numbers. Nothing else is coerced.
     """
     text, integer = string_of(value), F.when(is_integer(value), numeral_of(value))
     if data_type == "string":
-        return F.coalesce(text, integer)
+        return F.coalesce(text, numeral_of(value) if any_number else integer)
     if data_type == "bigint":
         digits = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text)
         return F.coalesce(integer, digits).try_cast(data_type)
@@ -102,10 +103,10 @@ def convert(value: Column, data_type: str) -> Column:
     return let(F.coalesce(numeral_of(value), digits), lambda found: _decimal(found, data_type))
 
 
-def convert_list(value: Column, data_type: str) -> Column:
+def convert_list(value: Column, data_type: str, any_number: bool = False) -> Column:
     """Convert a list element by element. A bare string is a list of one."""
     elements = F.when(value.startswith(":"), F.array(value)).otherwise(elements_of(value))
-    return F.transform(elements, lambda element: convert(element, data_type))
+    return F.transform(elements, lambda element: convert(element, data_type, any_number))
 
 
 def canonical(value: Column) -> Column:

@@ -22,7 +22,8 @@ def first_records(records: DataFrame, count_as: str | None = None) -> DataFrame:
 def typed_value(field: Field) -> Column:
     """Read a field out of the parsed JSON ``record``, as its declared type or else as null."""
     convert = json_values.convert if field.unique else json_values.convert_list
-    return convert(F.col("record")[field.name], field.spark_type).alias(field.name)
+    value = F.col("record")[field.catalog_key]
+    return convert(value, field.spark_type, field.any_number).alias(field.name)
 
 
 def project_catalog(rows: DataFrame, fields: Sequence[Field], *carried: str) -> DataFrame:

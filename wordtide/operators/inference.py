@@ -2,35 +2,27 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.fields import CATEGORICAL, RESERVED_NAMES, SEARCHSTRING, TIME, Field
+from wordtide.fields import CATEGORICAL, HIDDEN, SEARCHSTRING, TIME, Field, with_free_names
 from wordtide.functions import json_values
 
-log = logging.getLogger(__name__)
-
 # A key whose values recur this often on average is a category, whatever its name suggests.
 CATEGORY_REPEATS = 3
 
-# Every field becomes a column or a table. More keys than this are data rather than a schema.
-MAX_FIELDS = 10_000
-
 
-def infer_fields(
-    records: DataFrame,
-    anchor: str = "filename",
-    default_role: str = CATEGORICAL,
-    default_type: str = "character",
-) -> DataFrame:
+def infer_fields(records: DataFrame, anchor: str = "filename", cautious: bool = False) -> DataFrame:
     """Profile every key but ``anchor`` of the parsed ``record`` column, over all rows.
 
     Returns ``(field_name, datatype, value_type, is_unique, occurrences, distinct_values)``. A key
     that ever holds a list is multi-valued, and one with nothing but integers is an integer. It is
-    a time if its name holds ``date`` or ``time`` and its values seldom repeat.
+    a time if its name holds ``date`` or ``time`` and its values seldom repeat. Any other key is
+    a category; if ``cautious``, only one whose values repeat, and the rest are hidden text.
     """
+    default_role, default_type = (HIDDEN, "text") if cautious else (CATEGORICAL, "character")
     name, value, element = F.col("field_name"), F.col("value"), F.col("element")
     entries = records.select(F.explode("record").alias("field_name", "value")).where(name != anchor)
     values = F.coalesce(json_values.elements_of(value), F.array(value))
@@ -52,7 +44,7 @@ def infer_fields(
     )
 
     is_link = name == SEARCHSTRING
-    repeats = F.col("occurrences") >= CATEGORY_REPEATS * F.col("distinct_values")
+    repeats = F.col("occurrences") >= CATEGORY_REPEATS * F.greatest("distinct_values", F.lit(1))
     role = (
         F.when(is_link, SEARCHSTRING)
         .when(repeats, CATEGORICAL)
@@ -70,22 +62,15 @@ def infer_fields(
     )
 
 
-def guessed_fields(guesses: DataFrame) -> list[Field]:
-    """Turn the rows of :func:`infer_fields` into field descriptions, the most used key first."""
-    rows = guesses.orderBy(F.desc("occurrences"), "field_name").take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"The records have over {MAX_FIELDS} keys; describe the wanted fields")
-    return [Field(row.field_name, row.datatype, row.value_type, row.is_unique) for row in rows]
+def guessed_fields(guesses: DataFrame, any_number: bool = False) -> Iterator[Field]:
+    """Stream the rows of :func:`infer_fields` as field descriptions, the most used key first."""
+    for row in guesses.orderBy(F.desc("occurrences"), "field_name").toLocalIterator():
+        yield Field(*row[:4], any_number=any_number)
 
 
-def guess_storable_fields(records: DataFrame, anchor: str = "filename") -> list[Field]:
-    """Guess the fields of parsed records, leaving out keys whose name a commoner one has taken."""
-    taken, fields = {*RESERVED_NAMES, anchor.lower()}, []
-    for field in guessed_fields(infer_fields(records, anchor)):
-        names = {field.name.lower(), field.id_name.lower()}
-        if names & taken:
-            log.warning("Skipping the key %r, whose name is taken", field.name)
-        else:
-            taken |= names
-            fields.append(field)
-    return fields
+def guess_storable_fields(
+    records: DataFrame, anchor: str = "filename", cautious: bool = False
+) -> list[Field]:
+    """Guess the fields of parsed records, renaming keys whose name a commoner one has taken."""
+    guesses = infer_fields(records, anchor, cautious)
+    return with_free_names(guessed_fields(guesses, any_number=cautious), anchor)

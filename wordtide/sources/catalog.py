@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,5 +86,7 @@ def read_field_descriptions(spark: SparkSession, path: str) -> list[Field]:
 
 
 def write_field_descriptions(spark: SparkSession, path: str, fields: Iterable[Field]) -> None:
-    """Write a field descriptions file; raise FileExistsError rather than replace one."""
-    files.create_json(spark, path, [field.to_description() for field in fields])
+    """Write a field descriptions file entry by entry; raise FileExistsError if there is one."""
+    entries = (json.dumps(field.to_description(), ensure_ascii=False) for field in fields)
+    lines = (f"{',' if place else ''}\n {entry}" for place, entry in enumerate(entries))
+    files.create_text(spark, path, chain(["["], lines, ["\n]\n"]))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import islice
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 1000
+
 
 def is_parquet(path: str) -> bool:
     """Inputs may come packed into a Parquet table, which the ending of their path tells."""
@@ -42,13 +46,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a JSON file that appears whole or not at all; raise FileExistsError if there is one."""
+    """Write one JSON value as in :func:`create_text`."""
+    create_text(spark, path, [json.dumps(content, indent=1, ensure_ascii=False) + "\n"])
+
+
+def create_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Write a file that appears whole or not at all; raise FileExistsError if there is one."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} exists already")
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    pieces = iter(pieces)
     with closing(file_system.create(draft, False)) as stream:
-        stream.write((json.dumps(content, indent=1, ensure_ascii=False) + "\n").encode())
+        while some := list(islice(pieces, _PIECES_PER_WRITE)):
+            stream.write("".join(some).encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} exists already")
 
