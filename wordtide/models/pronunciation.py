@@ -7,55 +7,52 @@ the first evidence, and each alignment gives better evidence for the next.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.expressions import total
 from wordtide.functions.tokens import tokenize
+from wordtide.models.alignment import Aligner
 from wordtide.operators.lookup import lookup
-from wordtide.runtime import materialize, ship_with_tasks
+from wordtide.runtime import materialize
 from wordtide.studies.speech import PAUSE, is_sound
 
-ship_with_tasks(__name__)
-
 # A spoken word is a run of letters, contractions included.
 _SPOKEN_WORD = r"\p{L}[\p{L}\p{M}]*+(?:['’]\p{L}++)*+"
 
-# The model holds the commonest pairings of a letter and a sound; rarer ones count as unseen.
-MAX_PAIRINGS = 100_000
-
-# Log-scale costs of an alignment, and how many partial ones stay open.
-_UNSEEN_PAIRING = -3.0
-_NOT_ONE_MAIN_STRESS = -3.0
-_SILENT_WORD = -6.0
-_BEAM = 6
+_TOKENS_PER_BLOCK = 250_000
+_RECORDINGS = "words array<string>, tokens array<string>, ends array<int>"
 
-Affinities = Mapping[tuple[int, str], Mapping[str, float]]
 
-
-def word_pronunciation_table(texts: DataFrame, phones: DataFrame, passes: int = 2) -> DataFrame:
+def word_pronunciation_table(
+    texts: DataFrame, phones: DataFrame, passes: int = 2, beam: int = 6, stretch: float = 1.5
+) -> DataFrame:
     """Return ``(word, pronunciation, uses, pauses_after, share)`` from ``(filename, text)`` tables.
 
     Words are in lower case, and a word's shares sum to 1. The pronunciation is null where the
-    phonetic transcript has no sounds for the word, as when it breaks off early.
+    phonetic transcript has no sounds for the word, as when it breaks off early. ``beam`` and
+    ``stretch`` bound the search as in :class:`Aligner`; every word is counted whatever they are.
     """
     without_stray_marks = F.regexp_replace(F.upper("text"), r"(?U)[^\w}]", " ")
     recordings = materialize(
         texts.select("filename", F.col("text").alias("wording"))
         .join(phones.select("filename", "text"), "filename")
         .select(
+            F.xxhash64("filename").alias("block"),
             F.regexp_extract_all(F.lower("wording"), F.lit(_SPOKEN_WORD), 0).alias("words"),
             tokenize(without_stray_marks, "phonemes").alias("tokens"),
         )
     )
+    [(size,)] = recordings.agg(total(F.size("words") + F.size("tokens"))).collect()
+    blocks = F.lit(size // _TOKENS_PER_BLOCK + 1)
+    recordings = recordings.withColumn("block", F.pmod("block", blocks))
     sounds = F.filter("tokens", is_sound)
     evidence = recordings.select(F.array_join("words", "").alias("word"), sounds.alias("sounds"))
     for _ in range(passes):
-        evidence = materialize(_align_recordings(recordings, *_learn(evidence)))
+        pairings, pace = _learn(evidence)
+        aligner = Aligner(pace, beam, stretch)
+        evidence = materialize(_align_recordings(recordings, pairings, aligner))
 
     pronunciation = F.nullif(F.array_join("sounds", " "), F.lit("")).alias("pronunciation")
     counted = materialize(
@@ -68,7 +65,7 @@ def word_pronunciation_table(texts: DataFrame, phones: DataFrame, passes: int =
     return shares.drop("word_uses")
 
 
-def _learn(evidence: DataFrame) -> tuple[Affinities, float]:
+def _learn(evidence: DataFrame) -> tuple[DataFrame, float]:
     """From ``(word, sounds)`` rows, learn the letter-sound affinities and the sounds per letter."""
     heard = evidence.where((F.length("word") > 0) & (F.size("sounds") > 0))
     [(pace,)] = heard.agg(F.sum(F.size("sounds")) / F.sum(F.length("word"))).collect()
@@ -81,26 +78,24 @@ def _learn(evidence: DataFrame) -> tuple[Affinities, float]:
         for end in (1, -1)
     ]
     pairings = heard.select(F.inline(F.array(*ends))).groupBy("end", "letter", "sound").count()
-    commonest = pairings.orderBy(F.desc("count"), "end", "letter", "sound").limit(MAX_PAIRINGS)
-    everything, with_letter, with_sound = (
-        F.sum("count").over(Window.partitionBy("end", *keys))
-        for keys in ([], ["letter"], ["sound"])
-    )
-    affinity = F.log(F.col("count") / with_letter * everything / with_sound)
-    affinities = {}
-    for end, letter, sound, value in commonest.select("end", "letter", "sound", affinity).collect():
-        affinities.setdefault((end, letter), {})[sound] = value
-    return affinities, pace or 1.0
+    pairings = counted = materialize(pairings)
+    for name, keys in {"all": [], "with_letter": ["letter"], "with_sound": ["sound"]}.items():
+        sums = counted.groupBy("end", *keys).agg(F.sum("count").alias(name))
+        pairings = pairings.join(sums, ["end", *keys])
+    affinity = F.log(F.col("count") / F.col("with_letter") * F.col("all") / F.col("with_sound"))
+    return pairings.select("end", "letter", "sound", affinity.alias("affinity")), pace or 1.0
 
 
-def _align_recordings(recordings: DataFrame, affinities: Affinities, pace: float) -> DataFrame:
-    """Return ``(word, sounds, pause_follows)`` for every spoken word."""
-    shared = recordings.sparkSession.sparkContext.broadcast(affinities)
+def _align_recordings(recordings: DataFrame, pairings: DataFrame, aligner: Aligner) -> DataFrame:
+    """Return ``(word, sounds, pause_follows)`` for every spoken word.
 
-    @F.pandas_udf("array<int>")
-    def word_ends(words: pd.Series, tokens: pd.Series) -> pd.Series:
-        pairs = zip(map(list, words), map(list, tokens))
-        return pd.Series([align(said, heard, shared.value, pace) for said, heard in pairs])
+    Each block of recordings is joined to the pairings of the sounds that it has.
+    """
+
+    def align(block: pa.Table, own_pairings: pa.Table) -> pa.Table:
+        words, tokens = (block[name].combine_chunks() for name in ("words", "tokens"))
+        ends = aligner.word_ends(words, tokens, own_pairings)
+        return pa.table({"words": words, "tokens": tokens, "ends": ends})
 
     def spoken(word: Column, place: Column) -> Column:
         start, end = F.zeroifnull(F.get("ends", place - 1)), F.get("ends", place)
@@ -108,42 +103,8 @@ def _align_recordings(recordings: DataFrame, affinities: Affinities, pace: float
         paused = (end > start) & F.get("tokens", end).eqNullSafe(PAUSE)
         return F.struct(word.alias("word"), sounds.alias("sounds"), paused.alias("pause_follows"))
 
-    aligned = recordings.withColumn("ends", word_ends("words", "tokens"))
+    heard = recordings.select("block", F.explode(F.array_distinct("tokens")).alias("sound"))
+    needed = heard.distinct().join(pairings, "sound").withColumnRenamed("block", "for_block")
+    blocks = recordings.groupBy("block").cogroup(needed.groupBy("for_block"))
+    aligned = blocks.applyInArrow(align, _RECORDINGS)
     return aligned.select(F.inline(F.transform("words", spoken)))
-
-
-def align(
-    words: Sequence[str], tokens: Sequence[str], affinities: Affinities, pace: float
-) -> list[int]:
-    """Return the place in ``tokens`` at which each word ends, by a beam search of linear cost.
-
-    A word is likely to have about ``pace`` sounds per letter, exactly one main stress, and first
-    and last sounds that suit its letters. Pauses and noises fall only between words.
-    """
-    stresses = list(accumulate((token.endswith("1") for token in tokens), initial=0))
-    marks = [token.endswith("}") for token in tokens] + [True]
-    beam = {0: (0.0, None)}
-    for word in words:
-        opens, closes = affinities.get((1, word[0]), {}), affinities.get((-1, word[-1]), {})
-        expected, grown = pace * len(word), {}
-        for position, (score, trail) in beam.items():
-            options, start = [(position, score + _SILENT_WORD)], position
-            while start < len(tokens) and marks[start]:
-                start += 1
-            end = start
-            while not marks[end] and end - start < 1.5 * expected + 2:
-                end += 1
-                fit = opens.get(tokens[start], _UNSEEN_PAIRING)
-                fit += closes.get(tokens[end - 1], _UNSEEN_PAIRING)
-                fit += 0 if stresses[end] - stresses[start] == 1 else _NOT_ONE_MAIN_STRESS
-                options.append((end, score + fit - (end - start - expected) ** 2 * 2 / expected))
-            for end, total in options:
-                if end not in grown or total > grown[end][0]:
-                    grown[end] = (total, (end, trail))
-        beam = dict(heapq.nlargest(_BEAM, grown.items(), key=lambda item: item[1][0]))
-
-    ends, (_, trail) = [], max(beam.values(), key=lambda state: state[0])
-    while trail:
-        end, trail = trail
-        ends.append(end)
-    return ends[::-1]

@@ -13,9 +13,10 @@ from wordtide.operators.ranking import number_rows
 from wordtide.runtime import materialize
 from wordtide.studies.timeline import Timeline
 
-# Seeding samples each partition, so a fixed layout makes it repeatable on any cluster. The word
-# list bounds the number of shapes.
-_PARTITIONS = 8
+# Seeding samples each partition, so a layout that depends on the data alone makes it repeatable on
+# any cluster.
+_MIN_PARTITIONS = 8
+_WORDS_PER_PARTITION = 5000
 _SEED = 1
 _MAX_ITERATIONS = 100
 _SAME_SHAPE_DECIMALS = 9
@@ -41,7 +42,8 @@ def trend_shape_clusters(
         .withColumn("point", F.transform("shape", lambda z: F.round(z, _SAME_SHAPE_DECIMALS)))
     )
     points = words.groupBy("point").agg(F.count("*").alias("words"), F.min("word").alias("name"))
-    points = materialize(points.repartition(_PARTITIONS, "name").sortWithinPartitions("name"))
+    partitions = max(_MIN_PARTITIONS, words.count() // _WORDS_PER_PARTITION)
+    points = materialize(points.repartition(partitions, "name").sortWithinPartitions("name"))
     members = words.join(_assign(points, clusters).select("point", "cluster_id"), "point")
     measured = _with_distance(materialize(members), "shape", len(timeline.periods))
     return measured.select("word", F.col("cluster_id").cast("int"), "distance", "peak_year")

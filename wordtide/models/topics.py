@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wordtide.functions.expressions import literal, literal_rows
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
-from wordtide.runtime import materialize
+from wordtide.operators.lookup import lookup
+from wordtide.operators.ranking import number_rows
+from wordtide.runtime import scratch_table
 
 # A word tells topics apart if it is in at least MIN_TEXTS texts and at most a small share of all.
-# In a small corpus, where that share is next to nothing, FEW_TEXTS are allowed in any case.
 MIN_TEXTS = 3
 MAX_TEXT_SHARE = 0.05
-FEW_TEXTS = 10
 
-# Each step of online learning looks at a share of the texts, so that all steps together make at
-# least one pass over the corpus. In a small corpus a step looks at this many, for more passes.
-_MIN_TEXTS_PER_STEP = 2000
 _TEXTS_PER_TASK = 100_000
+_WORDS_PER_NAME = 8
 _SEED = 1
 
 
@@ -30,78 +28,77 @@ def topic_trends(
     corpus: Corpus,
     by: str,
     topics: int = 16,
-    vocabulary_size: int = 20_000,
-    steps: int = 20,
+    steps: int = 12,
+    min_texts: int = MIN_TEXTS,
     max_text_share: float = MAX_TEXT_SHARE,
 ) -> DataFrame:
     """Learn topics, and return ``(topic_id, top_words, <by>, texts, share)``.
 
-    ``share`` is the topic's part of a group's topical words, and sums to 1 over the topics.
-    ``texts`` counts the group's texts in which it is the strongest topic.
+    Every topical word is a feature, so the word list bounds the model, and each of the ``steps`` is
+    a pass over all texts. ``share`` is the topic's part of a group's topical words, and sums to 1.
+    ``texts`` counts the group's records in which it is the strongest topic. Those without a topical
+    word are counted under a null topic.
     """
-    spark = corpus.records.sparkSession
     texts = corpus.documents("nwords").where(F.col("nwords") > 0).count()
-    vocabulary = _topical_words(corpus, max(max_text_share * texts, FEW_TEXTS), vocabulary_size)
-    if not vocabulary:
-        group = corpus.documents(by).schema.toDDL()
-        schema = f"topic_id int, top_words string, {group}, texts bigint, share double"
-        return literal_rows(spark, [], schema)
-
-    tasks = max(spark.sparkContext.defaultParallelism, texts // _TEXTS_PER_TASK)
-    vectors = materialize(_count_vectors(corpus, by, vocabulary, tasks))
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        seed=_SEED,
-        subsamplingRate=max(min(1.0, _MIN_TEXTS_PER_STEP / texts), 1 / steps),
-        learningOffset=1.0,
-        topicDistributionCol="mixture",
-    ).fit(vectors)
+    words = corpus.word_uses(texts=True).where(starts_with_letter(F.col("word")))
+    topical = words.where(F.col("texts").between(min_texts, max_text_share * texts))
+    numbered = number_rows(topical.select("word"), ["word"], "number")
+    features = numbered.select("word", (F.col("number") - 1).cast("int").alias("feature"))
 
-    names = [
-        " ".join(vocabulary[place] for place in topic.termIndices)
-        for topic in sorted(model.describeTopics(maxTermsPerTopic=8).collect())
-    ]
-    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("mixture"))
-    strongest = F.array_position("mixture", F.array_max("mixture")) - 1
-    totals = (
-        mixtures.select(by, "size", strongest.alias("strongest"), "mixture")
-        .select("*", F.posexplode("mixture").alias("topic", "part"))
-        .groupBy("topic", by)
-        .agg(
-            F.count_if(F.col("topic") == F.col("strongest")).alias("texts"),
-            F.sum(F.col("part") * F.col("size")).alias("words"),
-        )
-    )
-    return totals.select(
-        (F.col("topic") + 1).alias("topic_id"),
-        F.get(literal(names, "array<string>"), "topic").alias("top_words"),
-        by,
-        "texts",
-        (F.col("words") / F.sum("words").over(Window.partitionBy(by))).alias("share"),
+    # Every record starts under the null topic, and each one with a mixture is moved out of it.
+    totals = corpus.lengths(by).select(F.lit(None).cast("int").alias("topic"), by, "texts")
+    totals = totals.withColumns({"words": F.lit(0.0), "top_words": F.lit(None).cast("string")})
+    if size := features.count():
+        vectors = _count_vectors(corpus, by, features, size, texts)
+        learner = LDA(k=topics, maxIter=steps, seed=_SEED, subsamplingRate=1.0, learningOffset=1e-3)
+        totals = totals.union(_topic_totals(learner.fit(vectors), vectors, features, by))
+    all_words = F.sum(F.sum("words")).over(Window.partitionBy(by))
+    summed = totals.groupBy("topic", "top_words", by).agg(
+        F.sum("texts").alias("texts"),
+        F.zeroifnull(F.try_divide(F.sum("words"), all_words)).alias("share"),
     )
+    present = summed.where(F.col("topic").isNotNull() | (F.col("texts") > 0))
+    return present.select((F.col("topic") + 1).alias("topic_id"), "top_words", by, "texts", "share")
 
 
-def _topical_words(corpus: Corpus, max_texts: float, size: int) -> list[str]:
-    words = corpus.word_uses(texts=True).where(starts_with_letter(F.col("word")))
-    topical = words.where(F.col("texts").between(MIN_TEXTS, max_texts))
-    return [row.word for row in topical.orderBy(F.desc("texts"), "word").take(size)]
-
-
-def _count_vectors(corpus: Corpus, by: str, vocabulary: list[str], tasks: int) -> DataFrame:
-    """Return ``(<by>, size, features)`` for the texts that have any word of the vocabulary.
+def _count_vectors(
+    corpus: Corpus, by: str, features: DataFrame, size: int, texts: int
+) -> DataFrame:
+    """Return ``(<by>, words, features)`` for the texts that have a topical word.
 
     They are spread over the tasks in a fixed order, which makes the seeded learning repeatable.
     """
-    spark = corpus.records.sparkSession
-    wanted = literal_rows(spark, zip(vocabulary), "w1 string")
-    words = corpus.counts([1], corpus.key, by).join(F.broadcast(wanted), "w1")
-    bag = F.flatten(F.collect_list(F.array_repeat("w1", F.col("uses").cast("int"))))
-    bags = (
-        words.groupBy(corpus.key, by)
-        .agg(bag.alias("bag"))
-        .repartition(tasks, corpus.key)
+    counts = lookup(corpus.counts([1], corpus.key, by), features.toDF("w1", "feature"), "w1")
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, texts // _TEXTS_PER_TASK)
+    entries = F.sort_array(F.collect_list(F.struct("feature", "uses")))
+    sparse_vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        entries["feature"].alias("indices"),
+        entries["uses"].cast("array<double>").alias("values"),
+    )
+    rows = (
+        counts.repartition(tasks, corpus.key)
+        .groupBy(corpus.key, by)
+        .agg(F.sum("uses").alias("words"), sparse_vector.alias("features"))
         .sortWithinPartitions(corpus.key)
     )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(bags)
-    return vectors.select(by, F.size("bag").alias("size"), "features")
+    as_vectors = StructType([*rows.schema[:-1], StructField("features", VectorUDT())])
+    return scratch_table(rows, as_vectors)
+
+
+def _topic_totals(model: LDAModel, vectors: DataFrame, features: DataFrame, by: str) -> DataFrame:
+    """Return ``(topic, <by>, texts, words, top_words)``; each text also leaves the null topic."""
+    terms = model.describeTopics(_WORDS_PER_NAME).select("topic", F.posexplode("termIndices"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
+    spelled = features.join(F.broadcast(terms), F.col("feature") == F.col("col"))
+    names = spelled.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
+    strongest = F.array_position("mixture", F.array_max("mixture")).alias("strongest")
+    parts = mixtures.select(by, "words", strongest, F.posexplode(F.array_prepend("mixture", 0.0)))
+    place = F.col("pos")
+    moved = F.when(place == 0, -1).when(place == F.col("strongest"), 1).otherwise(0)
+    totals = parts.groupBy((F.nullifzero(place) - 1).alias("topic"), by)
+    totals = totals.agg(F.sum(moved), F.sum(F.col("col") * F.col("words")))
+    return totals.join(F.broadcast(names), "topic", "left")

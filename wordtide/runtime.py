@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,16 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, for a loop that joins its own result.
 
     A checkpoint would keep its plan's size estimate, which such a loop squares on every pass until
-    planning stalls on the arithmetic. A written table starts again from its true size.
+    planning stalls on the arithmetic. A written table starts again from its true size. ``schema``
+    reads it as other types with the same stored form.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(schema or rows.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
