@@ -2,16 +2,20 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 
 from tests.brute_force import select
 from tests.helpers import assert_same_rows, rows_of, small_corpus, texts_table
-from wordtide.models import dating, labels, pronunciation, related, shapes, topics
+from wordtide.functions.expressions import literal_rows
+from wordtide.models import alignment, dating, labels, pronunciation, related, shapes, topics
+from wordtide.operators import neighbours
+from wordtide.operators.matrices import unit_rows
 from wordtide.queries import models
 from wordtide.queries.archive import YEAR, Archive
 from wordtide.runtime import materialize
@@ -131,17 +135,70 @@ def test_planted_topics_are_found_with_their_shares(spark):
         assert shares[words, year].share == pytest.approx(texts / 100, abs=0.05)
 
 
-@pytest.mark.parametrize("slice_size", [4, 100])
-def test_words_that_fill_the_same_slots_are_related(spark, monkeypatch, slice_size):
+def test_every_topical_word_counts_and_texts_without_one_are_reported(spark):
+    names = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    rows = [(" ".join(names), 2000)] * 4 + [("zzz", 2001)] * 3 + [("lone", 2001), (None, 2002)]
+    found = topics.topic_trends(small_corpus(spark, rows), "year", 2, steps=1, max_text_share=1)
+    texts = found.groupBy("year", found.topic_id.isNull()).sum("texts")
+    assert len(names) > 20_000
+    assert rows_of(texts) == [(2000, False, 4), (2001, False, 3), (2001, True, 1), (2002, True, 1)]
+
+
+def test_words_that_fill_the_same_slots_are_related(spark):
     chance = random.Random(6)
     frames = [("across {} today", SEA), ("stormy {} ahead", SEA), ("golden {} nearby", FARM)]
     texts = [frame.format(chance.choice(words)) for frame, words in frames for _ in range(150)]
-    corpus = small_corpus(spark, [(text, 2000) for text in texts])
-    vectors = materialize(related.word_vectors(corpus))
-    monkeypatch.setattr(related, "_VECTORS_PER_BROADCAST", slice_size)
-    found = related.related_words(vectors, vectors.where(vectors.word.isin(SEA + FARM)), limit=4)
+    corpus = small_corpus(spark, [(text, 2000) for text in [*texts, "golden hay nearby"]])
+    found = related.related_words(materialize(related.word_vectors(corpus)), limit=4)
+    pairs = rows_of(found, "word", "related_word")
     expected = [*permutations(SEA, 2), *permutations(FARM, 2)]
-    assert rows_of(found, "word", "related_word") == sorted(expected)
+    assert [pair for pair in pairs if pair[0] in SEA + FARM] == sorted(expected)
+    assert [other in FARM for word, other in pairs if word == "hay"] == [True] * 4
+
+
+def test_probing_a_few_cells_finds_nearly_all_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ASKERS_PER_TASK", 300)
+    rng = np.random.default_rng(0)
+    themes = rng.normal(size=(60, 16))[rng.choice([0] * 30 + [*range(60)], 3000)]
+    vectors = unit_rows(themes + 0.6 * rng.normal(size=themes.shape))
+    names = map(str, range(len(vectors)))
+    table = literal_rows(spark, zip(names, vectors.tolist()), "name string, vector array<double>")
+    found = neighbours.nearest_neighbours(table, table, 5, cell_size=50, probes=6).collect()
+
+    cosines = vectors @ vectors.T
+    truth = {(one, other) for one, row in enumerate(cosines) for other in np.argsort(-row)[1:6]}
+    pairs = [(int(row.name), int(row.neighbour)) for row in found]
+    assert len(truth.intersection(pairs)) >= 0.95 * len(truth)
+    assert [row.similarity for row in found] == pytest.approx([cosines[p] for p in pairs], abs=1e-5)
+
+
+def test_a_wide_beam_finds_the_best_of_all_alignments():
+    chance, sounds, pace = random.Random(3), ["K", "AE1", "T", "IY0", "SP}"], 0.8
+    fits = {key: chance.uniform(-2, 2) for key in product((1, -1), "aé", sounds[:3])}
+
+    def alignments(words, tokens, place=0):
+        if not words:
+            yield 0.0, ()
+            return
+        start = next((at for at in range(place, len(tokens)) if tokens[at] != "SP}"), len(tokens))
+        options, usual = [(alignment.SILENT_WORD, place)], pace * len(words[0])
+        for end in range(start + 1, len(tokens) + 1):
+            if "SP}" not in (said := tokens[start:end]):
+                ends = (1, words[0][0], said[0]), (-1, words[0][-1], said[-1])
+                fit = sum(fits.get(key, alignment.UNSEEN_PAIRING) for key in ends)
+                fit += alignment.NOT_ONE_MAIN_STRESS * (said.count("AE1") != 1)
+                options.append((fit - 2 * (len(said) - usual) ** 2 / usual, end))
+        for fit, end in options:
+            yield from ((fit + s, (end, *rest)) for s, rest in alignments(words[1:], tokens, end))
+
+    words = [chance.choices(["a", "éa", "aéz", "zaé"], k=chance.randint(0, 4)) for _ in range(80)]
+    tokens = [chance.choices(sounds, k=chance.randint(0, 9)) for _ in words]
+    columns = dict(zip(("end", "letter", "sound"), map(list, zip(*fits))))
+    pairings = pa.table({**columns, "affinity": list(fits.values())})
+    found = alignment.Aligner(pace, 10, 10).word_ends(pa.array(words), pa.array(tokens), pairings)
+    for said, heard, ends in zip(words, tokens, found.to_pylist()):
+        scores = {option: score for score, option in alignments(said, heard)}
+        assert scores[tuple(ends)] == pytest.approx(max(scores.values()))
 
 
 def test_planted_pronunciations_and_pauses_are_recovered(spark):

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
-from wordtide.operators.matrices import from_matrix, sum_of_matrices, to_matrix
-from wordtide.operators.ranking import top_per_group
+from wordtide.operators.matrices import from_matrix, sum_of_matrices, unit_rows
+from wordtide.operators.neighbours import PROBES, nearest_neighbours
 from wordtide.runtime import materialize, ship_with_tasks
 from wordtide.studies.phrases import word_pairs
 
@@ -23,21 +21,17 @@ ship_with_tasks(__name__)
 # Contexts are hashed into this many features before the main directions are found.
 HASHED_FEATURES = 512
 
-_VECTORS_PER_BROADCAST = 100_000
-_WORDS_PER_PRODUCT = 64
-_SUGGESTION_SCHEMA = "word string, related_word string, similarity double"
 
-
-def word_vectors(corpus: Corpus, dimensions: int = 64, min_uses: int = 10) -> DataFrame:
-    """Return ``(word, uses, vector)`` with unit vectors that are close for words used alike.
+def word_vectors(corpus: Corpus, dimensions: int = 64) -> DataFrame:
+    """Return ``(word, uses, vector)`` for every word, with unit vectors close for words used alike.
 
     A word is described by its positive mutual information with the words before and after it, and
     that is reduced to its main directions (Levy and Goldberg, 2014). Hashing the contexts first
-    keeps the matrix to decompose at a fixed size. Of words that differ only in case, the commonest
-    stands for all, since a search reaches the others by its collation.
+    keeps the matrix to decompose at a fixed size. Numbers and marks are no words, and a word that
+    never has a neighbour gets a vector of zeros.
     """
-    profiles = materialize(_hashed_profiles(corpus, min_uses))
-    cells = sum_of_matrices(profiles.select("profile"), _directions_used).toArrow()
+    profiles = materialize(_hashed_profiles(corpus))
+    cells = sum_of_matrices(profiles.select("profile"), _directions_used, _dense).toArrow()
     products = np.zeros(HASHED_FEATURES**2)
     products[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     _, directions = np.linalg.eigh(products.reshape(HASHED_FEATURES, HASHED_FEATURES))
@@ -45,50 +39,31 @@ def word_vectors(corpus: Corpus, dimensions: int = 64, min_uses: int = 10) -> Da
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            vectors = from_matrix(_unit_rows(to_matrix(batch["profile"]) @ basis))
+            vectors = from_matrix(unit_rows(_dense(batch["profile"]) @ basis))
             yield batch.select(["word", "uses"]).append_column("vector", vectors)
 
     return profiles.mapInArrow(project, "word string, uses bigint, vector array<double>")
 
 
-def related_words(vectors: DataFrame, asked: DataFrame | None = None, limit: int = 10) -> DataFrame:
-    """Return ``(word, place, related_word, similarity)``: each word's nearest others by cosine.
+def related_words(
+    vectors: DataFrame, limit: int = 10, min_uses: int = 10, probes: int = PROBES
+) -> DataFrame:
+    """Return ``(word, place, related_word, similarity)``: every word's nearest others by cosine.
 
-    ``asked`` holds the rows of ``vectors`` to answer, all by default. The search is exact, and its
-    cost is bounded by the word list. Candidates are broadcast in slices of a fixed size, and each
-    task hands on only the best of a slice for its own words. ``vectors`` is read several times.
+    Only words with ``min_uses`` are suggested, since a rarer one hardly widens a search. Of words
+    that differ only in case, the commonest stands for all, as a collation reaches the others.
+    ``probes`` is as in :func:`nearest_neighbours`, and ``vectors`` is read several times.
     """
-    asked = vectors if asked is None else asked
-    slices = max(math.ceil(vectors.count() / _VECTORS_PER_BROADCAST), 1)
-    slice_no = F.pmod(F.xxhash64("word"), F.lit(slices))
-    found = (_best_of(asked, vectors.where(slice_no == part), limit + 1) for part in range(slices))
-    others = reduce(DataFrame.union, found).where(F.col("word") != F.col("related_word"))
-    best = top_per_group(others, ["word"], [F.desc("similarity"), "related_word"], limit)
-    return best.select("word", "place", "related_word", "similarity")
-
-
-def _best_of(asked: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    shared = asked.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by("word"))
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for others in filter(len, shared.value.to_batches()):
-                for first in range(0, len(batch), _WORDS_PER_PRODUCT):
-                    yield _nearest(batch.slice(first, _WORDS_PER_PRODUCT), others, count)
+    named = vectors.withColumnRenamed("word", "name")
+    spellings = named.where(F.col("uses") >= min_uses).groupBy(F.lower("name"))
+    usual = spellings.agg(F.max(F.struct("uses", "name", "vector")).alias("usual"))
+    found = nearest_neighbours(named, materialize(usual.select("usual.*")), limit, probes=probes)
+    return found.toDF("word", "place", "related_word", "similarity")
 
-    return asked.mapInArrow(nearest, _SUGGESTION_SCHEMA)
 
+def _hashed_profiles(corpus: Corpus) -> DataFrame:
+    """Return ``(word, uses, profile)``, with at most one entry for each hashed feature."""
 
-def _nearest(words: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    cosines = to_matrix(words["vector"]) @ to_matrix(others["vector"]).T
-    count = min(count, len(others))
-    found = np.argpartition(cosines, -count, axis=1)[:, -count:].ravel()
-    rows = np.repeat(np.arange(len(words)), count)
-    columns = [words["word"].take(rows), others["word"].take(found), cosines[rows, found].round(9)]
-    return pa.record_batch(columns, names=["word", "related_word", "similarity"])
-
-
-def _hashed_profiles(corpus: Corpus, min_uses: int) -> DataFrame:
     def entry(word: str, context: str) -> Column:
         hashed = F.xxhash64(context, F.lit(context))
         return F.struct(
@@ -97,32 +72,29 @@ def _hashed_profiles(corpus: Corpus, min_uses: int) -> DataFrame:
             (F.signum(hashed) * F.col("information")).alias("value"),
         )
 
-    expected = F.col("first_uses") / F.col("all_uses") * F.col("second_uses")
-    sparse = (
-        word_pairs(corpus, min_uses=2)
-        .withColumn("information", F.log(F.col("uses") / expected))
+    # Mutual information overrates pairs that are seen once or twice, so those are discounted.
+    uses, expected = F.col("uses"), F.col("first_uses") / F.col("all_uses") * F.col("second_uses")
+    profiles = (
+        word_pairs(corpus, min_uses=1)
+        .withColumn("information", F.log(uses / expected) * (uses / (uses + 2)) ** 2)
         .where(F.col("information") > 0)
         .select(F.inline(F.array(entry("word1", "word2"), entry("word2", "word1"))))
         .groupBy("word", "feature")
         .agg(F.sum("value").alias("value"))
         .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("features"))
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(HASHED_FEATURES - 1)),
-        lambda feature: F.coalesce(F.col("features")[feature], F.lit(0.0)),
+        .agg(F.collect_list(F.struct("feature", "value")).alias("profile"))
     )
-    spellings = corpus.word_uses().where(F.col("uses") >= min_uses).groupBy(F.lower("word"))
-    common = spellings.agg(F.max(F.struct("uses", "word")).alias("usual")).select("usual.*")
-    words = common.join(sparse, "word").where(starts_with_letter(F.col("word")))
-    return words.select("word", "uses", dense.alias("profile"))
+    words = corpus.word_uses().where(starts_with_letter(F.col("word")))
+    return words.join(profiles, "word", "left")
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.divide(matrix, lengths, where=lengths > 0, out=np.zeros_like(matrix))
+def _dense(profiles: pa.ListArray) -> np.ndarray:
+    features, values = (field.to_numpy() for field in profiles.flatten().flatten())
+    matrix = np.zeros((len(profiles), HASHED_FEATURES))
+    matrix[profiles.value_parent_indices().to_numpy(), features] = values
+    return matrix
 
 
 def _directions_used(profiles: np.ndarray) -> np.ndarray:
-    units = _unit_rows(profiles)
-    return units.T @ units
+    """A word's direction counts in proportion to the evidence for it."""
+    return unit_rows(profiles).T @ profiles

@@ -15,6 +15,7 @@ ship_with_tasks(__name__)
 
 _CELLS_PER_ROW = 32
 _CELLS_PER_SUMMARY = 2_000_000
+_PARTITIONS_PER_TASK = 256
 
 
 def to_matrix(column: pa.ListArray) -> np.ndarray:
@@ -28,15 +29,29 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def sum_of_matrices(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale each row to length 1; a row of zeros stays so."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, where=lengths > 0, out=np.zeros_like(matrix))
+
+
+def sum_of_matrices(
+    vectors: DataFrame,
+    summarize: Callable[[np.ndarray], np.ndarray],
+    as_matrix: Callable[[pa.ListArray], np.ndarray] = to_matrix,
+) -> DataFrame:
     """Add up ``summarize(rows)`` over all batches of a table with one array column.
 
-    Returns ``(cell, value)``, the cells in row-major order. Each task hands on one running sum, so
-    the shuffle has the size of the summary, however many rows there are.
+    Returns ``(cell, value)``, the cells in row-major order. There is one task per core, or per many
+    partitions, and each hands on one running sum. So the shuffle stays far below the input.
     """
+    spark = vectors.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, partitions // _PARTITIONS_PER_TASK)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = sum(map(summarize, _in_large_matrices(batches)))
+        matrices = (as_matrix(batch.column(0)) for batch in batches if len(batch))
+        so_far = sum(map(summarize, _in_large_matrices(matrices)))
         if isinstance(so_far, np.ndarray):
             starts = np.arange(0, so_far.size, _CELLS_PER_ROW, dtype=np.int32)
             blocks = pa.ListArray.from_arrays([*starts, so_far.size], so_far.ravel().astype(float))
@@ -44,7 +59,8 @@ def sum_of_matrices(vectors: DataFrame, summarize: Callable[[np.ndarray], np.nda
 
     sums = [F.sum(F.get("values", place)) for place in range(_CELLS_PER_ROW)]
     return (
-        vectors.mapInArrow(accumulate, "start int, values array<double>")
+        vectors.coalesce(tasks)
+        .mapInArrow(accumulate, "start int, values array<double>")
         .groupBy("start")
         .agg(F.array(*sums).alias("values"))
         .select("start", F.posexplode("values").alias("place", "value"))
@@ -53,11 +69,11 @@ def sum_of_matrices(vectors: DataFrame, summarize: Callable[[np.ndarray], np.nda
     )
 
 
-def _in_large_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _in_large_matrices(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Join small batches, so that a large summary is not made for every few rows."""
     waiting = []
-    for batch in filter(len, batches):
-        waiting.append(to_matrix(batch.column(0)))
+    for rows in matrices:
+        waiting.append(rows)
         if sum(matrix.size for matrix in waiting) >= _CELLS_PER_SUMMARY:
             yield np.concatenate(waiting)
             waiting = []

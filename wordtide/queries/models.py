@@ -38,7 +38,7 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for every recurring word, and suggest ten related words for each."""
+    """Learn a vector for every word, and suggest ten related words for each."""
     vectors = related.word_vectors(Archive(spark, data_dir).corpus())
     return related.related_words(materialize(vectors))
 
