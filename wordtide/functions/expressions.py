@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
+# Up to this many ids are handed to the Parquet reader, which then skips the other rows.
+MAX_PUSHED_IDS = 10_000
+
 
 def per_million(hits: Column | str, nwords: Column | str) -> Column:
     """Uses per million words; null where there are no words."""

@@ -64,7 +64,7 @@ def update_category_dictionary(known: DataFrame, counts: DataFrame) -> DataFrame
 
 def decode_category(rows: DataFrame, field: Field, dictionaries: DataFrame) -> DataFrame:
     """Add a field's labels to rows that hold its ``<field>__id``."""
-    return lookup(rows, _labels(dictionaries, field), field.id_name, "left")
+    return lookup(rows, category_labels(dictionaries, field), field.id_name, "left")
 
 
 def encode_catalog(
@@ -77,7 +77,7 @@ def encode_catalog(
     rows = rows.drop(*[field.column for field in fields if not field.is_public])
     for field in fields:
         if field.is_categorical:
-            ids = _labels(dictionaries, field)
+            ids = category_labels(dictionaries, field)
             rows = lookup(rows, ids, field.name, "left", null_matches=True, small=small)
             rows = rows.drop(field.column)
     return rows
@@ -126,7 +126,8 @@ def _count_values(rows: DataFrame, lists: dict[str, Column]) -> DataFrame:
     )
 
 
-def _labels(dictionaries: DataFrame, field: Field) -> DataFrame:
+def category_labels(dictionaries: DataFrame, field: Field) -> DataFrame:
+    """One field's dictionary as the two columns ``<field>__id`` and ``<field>``."""
     return dictionaries.where(F.col("field_name") == field.name).select(
         F.col("value_id").alias(field.id_name), F.col("field_value").alias(field.name)
     )

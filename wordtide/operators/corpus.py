@@ -7,8 +7,9 @@ the same answers.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,9 @@ from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import word_columns
 from wordtide.operators.sieve import Sieve, fingerprint
 
-# A phrase, as the accepted spellings of each of its words.
+# A phrase, as the accepted spellings of each of its words. In a pattern, None accepts any word.
 Spellings = tuple[frozenset[str], ...]
+Pattern = Sequence[Collection[str] | None]
 
 
 class Link(NamedTuple):
@@ -50,15 +52,18 @@ class Corpus(ABC):
 
     # The column of ``records`` that identifies a record most cheaply.
     key: ClassVar[str]
+    # The column of ``words`` by which the counts name a word.
+    word_key: ClassVar[str]
 
     def link(self, table: DataFrame, anchor: str, many: bool = False) -> Self:
         """Offer a table's other columns as fields; ``many`` allows several rows per anchor."""
         added = {name: Link(table, anchor, many) for name in table.columns if name != anchor}
         return replace(self, links={**self.links, **added})
 
-    def with_field(self, name: str, value: Column) -> Self:
-        """Add a field that is computed from the columns of ``records``, such as a decade."""
-        return replace(self, records=self.records.withColumn(name, value))
+    def with_field(self, name: str, value: Column, *sources: str) -> Self:
+        """Add a field, such as a decade, computed from ``records`` and the linked ``sources``."""
+        records = reduce(self._attach, sources, self.records)
+        return replace(self, records=records.withColumn(name, value))
 
     def where(self, field: str, accepts: Callable[[Column], Column]) -> Self:
         """Keep the records with an accepted value. However many they have, they count once."""
@@ -71,6 +76,26 @@ class Corpus(ABC):
             admitted = self._attach(self.records, field).where(accepted)
         return replace(self, records=admitted)
 
+    def among(self, field: str, values: DataFrame) -> Self:
+        """Keep the records for which :meth:`documents` gives one of a table's values, or null."""
+        keep = partial(lookup, table=values, on=field, how="left_semi", null_matches=True)
+        if self._is_multi_valued(field):
+            keys = keep(self.documents(self.key, field))
+            return replace(self, records=self.records.join(keys, self.key, "left_semi"))
+        return replace(self, records=keep(self._attach(self.records, field)))
+
+    def id_columns(self, fields: Iterable[str]) -> list[str]:
+        """The fields by which to group most cheaply in place of these: ids, where there are any."""
+        return list(fields)
+
+    def with_labels(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
+        """Turn the :meth:`id_columns` of some fields back into the fields."""
+        return rows
+
+    def with_ids(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
+        """Turn fields into their :meth:`id_columns`. Null stays null; an unknown value may go."""
+        return rows
+
     def documents(self, *fields: str, also_null: Collection[str] = ()) -> DataFrame:
         """Return the given fields of every record.
 
@@ -94,8 +119,10 @@ class Corpus(ABC):
 
     def lengths(self, *fields: str) -> DataFrame:
         """Return ``(*fields, texts, nwords)``: each group's records and their summed length."""
-        groups = self.documents(*fields, "nwords").groupBy(*map(named, fields))
-        return groups.agg(F.count("*").alias("texts"), F.sum("nwords").alias("nwords"))
+        ids = self.id_columns(fields)
+        groups = self.documents(*ids, "nwords").groupBy(*map(named, ids))
+        sums = groups.agg(F.count("*").alias("texts"), F.sum("nwords").alias("nwords"))
+        return self.with_labels(sums, fields)
 
     def counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
         """Return ``(*fields, n, w1, ..., uses)`` with one row per record and phrase."""
@@ -109,14 +136,16 @@ class Corpus(ABC):
         ``texts`` adds the number of records that hold it. A ``sieve`` is applied before summing,
         and adds the ``fingerprint`` by which to refine it.
         """
-        rows = self._coded_counts([n], *fields) if texts else self._coded_uses(n, *fields)
+        ids = self.id_columns(fields)
+        rows = self._coded_counts([n], *ids) if texts else self._coded_uses(n, *ids)
         sums = [F.sum("uses").alias("uses")]
         if texts:
             sums.append(F.count("*").alias("texts"))
         if sieve:
             rows = sieve.sift(rows, n)
             sums.append(fingerprint(n))
-        return self._spelled(rows.groupBy(*word_columns(n), *map(named, fields)).agg(*sums), n)
+        summed = rows.groupBy(*word_columns(n), *map(named, ids)).agg(*sums)
+        return self.with_labels(self._spelled(summed, n), fields)
 
     def word_uses(self, *fields: str, texts: bool = False) -> DataFrame:
         """Return the :meth:`totals` of single words, in a column ``word``."""
@@ -127,18 +156,38 @@ class Corpus(ABC):
         groups = self._coded_counts(levels, *fields).groupBy("n", *map(named, fields))
         return groups.agg(F.sum("uses").alias("uses"))
 
+    def fitting(self, pattern: Pattern) -> DataFrame:
+        """Return ``(w1, ..., uses, texts)`` for the phrases that fit a pattern."""
+        phrases = self._fitting_counts(pattern).groupBy(*word_columns(len(pattern)))
+        sums = phrases.agg(F.sum("uses").alias("uses"), F.count("*").alias("texts"))
+        return self._spelled(sums, len(pattern))
+
+    def uses_of(self, phrases: DataFrame, levels: Sequence[int]) -> DataFrame:
+        """Look up a stored table of phrases, as ``n`` and ``w1, ...`` in terms of ``word_key``.
+
+        Returns its other columns with the ``key`` and ``uses`` of each text that has the phrase.
+        Join these to :meth:`documents` to keep only the admitted records.
+        """
+        words = ["n", *word_columns(max(levels))]
+        candidates = self._counts_for(phrases, levels)
+        return lookup(candidates, phrases, words, null_matches=True).drop(*words)
+
     @abstractmethod
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
         """Return ``documents(*fields)`` with ``hits``, an array of the uses of each phrase."""
 
     @abstractmethod
-    def only_words(self, words: DataFrame) -> Self:
-        """Look only at phrases made of these rows of the word list. ``nwords`` stays as it is."""
+    def _fitting_counts(self, pattern: Pattern) -> DataFrame:
+        """One row of ``(w1, ..., uses)`` for each record and phrase that fits, still coded."""
 
     @abstractmethod
     def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
         """The rows of :meth:`counts`, with the words in the form in which they are kept."""
 
+    def _counts_for(self, phrases: DataFrame, levels: Sequence[int]) -> DataFrame:
+        """Coded counts by ``key`` that include those of some phrases."""
+        return self._coded_counts(levels, self.key)
+
     def _coded_uses(self, n: int, *fields: str) -> DataFrame:
         """Like :meth:`_coded_counts`, but a record may have several rows for a phrase."""
         return self._coded_counts([n], *fields)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import named
 from wordtide.functions.tokens import count_phrase, tokenize
-from wordtide.operators.corpus import Corpus, Spellings
+from wordtide.operators.corpus import Corpus, Pattern, Spellings
 from wordtide.operators.ngrams import ngram_counts, ngrams, token_windows, word_columns
 from wordtide.operators.vocabulary import MAX_WORDS, build_vocabulary, encode_tokens, word_counts
 from wordtide.runtime import materialize
@@ -25,6 +25,7 @@ class TextCorpus(Corpus):
     """
 
     key: ClassVar[str] = "filename"
+    word_key: ClassVar[str] = "word"
 
     @classmethod
     def from_texts(
@@ -73,9 +74,12 @@ class TextCorpus(Corpus):
         uses = [F.coalesce(count_phrase(F.col("tokens"), phrase), F.lit(0)) for phrase in phrases]
         return self.with_field("hits", F.array(*uses)).documents(*fields, "hits")
 
-    def only_words(self, words: DataFrame) -> TextCorpus:
-        masked = encode_tokens(self.records, words, self.key, to="word")
-        return replace(self, records=masked, words=words)
+    def _fitting_counts(self, pattern: Pattern) -> DataFrame:
+        words, runs = word_columns(len(pattern)), self._coded_uses(len(pattern), self.key)
+        for word, accepted in zip(words, pattern):
+            if accepted is not None:
+                runs = runs.where(F.col(word).isin(*accepted))
+        return runs.groupBy(self.key, *words).agg(F.sum("uses").alias("uses"))
 
     def _coded_counts(self, levels: Sequence[int], *fields: str) -> DataFrame:
         return ngram_counts(self.documents(*fields, "tokens"), levels)

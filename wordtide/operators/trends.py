@@ -14,7 +14,7 @@ from wordtide.functions.expressions import literal_rows, per_million
 from wordtide.functions.stems import stem
 from wordtide.functions.tokens import tokenize
 from wordtide.operators.corpus import Corpus, Spellings
-from wordtide.operators.ngrams import gram, word_columns
+from wordtide.operators.ngrams import gram
 from wordtide.operators.ranking import top_per_group
 from wordtide.runtime import materialize
 
@@ -68,10 +68,10 @@ def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> Data
         )
         for place, search in enumerate(searches)
     ]
-    groups = [named(field) for field in by]
+    ids, groups = corpus.id_columns(by), [named(field) for field in by]
     totals = (
-        search_hits(corpus, searches, *by, "nwords")
-        .groupBy(*groups)
+        search_hits(corpus, searches, *ids, "nwords")
+        .groupBy(*map(named, ids))
         .agg(
             F.count("*").alias("texts"),
             F.sum("nwords").alias("nwords"),
@@ -79,7 +79,8 @@ def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> Data
         )
     )
     return (
-        totals.select(*groups, "texts", "nwords", F.inline("_results"))
+        corpus.with_labels(totals, by)
+        .select(*groups, "texts", "nwords", F.inline("_results"))
         .select("phrase", "words_collation", *groups, "texts", "nwords", "hits", "hit_texts")
         .withColumn("per_million", per_million("hits", "nwords"))
     )
@@ -120,18 +121,16 @@ def top_documents(
 
 def wildcard_search(corpus: Corpus, pattern: str, collation: str = "exact") -> DataFrame:
     """Return ``(gram, uses, texts, share)`` for phrases that fit a pattern like ``the * of``."""
-    tokens = _fold_phrases(corpus, {pattern}, {"exact"})[pattern]["exact"]
-    if not tokens:
+    forms = _fold_phrases(corpus, {pattern}, {"exact", collation})[pattern]
+    if not forms["exact"]:
         raise ValueError(f"The pattern {pattern!r} has no tokens")
-    fold, counts = COLLATIONS[collation], corpus.counts([len(tokens)])
-    for word, token in zip(word_columns(len(tokens)), tokens):
-        if token != WILDCARD:
-            counts = counts.where(fold(F.col(word)) == fold(F.lit(token)))
-    found = materialize(
-        counts.groupBy(gram(len(tokens)).alias("gram")).agg(
-            F.sum("uses").alias("uses"), F.count("*").alias("texts")
-        )
-    )
+    spellings = _spellings(corpus, collation, set(forms[collation]))
+    accepted = [
+        None if token == WILDCARD else spellings[form]
+        for token, form in zip(forms["exact"], forms[collation])
+    ]
+    spelled = gram(len(accepted)).alias("gram")
+    found = materialize(corpus.fitting(accepted).select(spelled, "uses", "texts"))
     return found.withColumn("share", F.col("uses") / found.agg(F.sum("uses")).scalar())
 
 

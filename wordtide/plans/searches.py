@@ -1,15 +1,18 @@
-"""The job that answers saved searches from a stored index."""
+"""The jobs that answer saved searches from a stored index."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.searches import answer_searches, check_searches
+from wordtide.operators.searches import answer_searches, check_searches, facet_counts
 from wordtide.plans.layout import IndexSettings, open_corpus, reports, time_measures
 from wordtide.sources.store import Store
 
 ANSWERS = "search_answers"
+FACETS = "search_facets"
 
 
 def run_saved_searches(index: Store, searches: DataFrame, output: Store) -> DataFrame:
@@ -20,3 +23,15 @@ def run_saved_searches(index: Store, searches: DataFrame, output: Store) -> Data
     answers = answer_searches(open_corpus(index), checked.where(valid).drop("reason"), measures)
     output.replace({ANSWERS: answers} | reports(invalid_searches=checked.where(~valid)))
     return output.read(ANSWERS)
+
+
+def search_facet_counts(
+    index: Store, searches: DataFrame, fields: Sequence[str], output: Store
+) -> DataFrame:
+    """Store and return in which values of some categories each search finds its hits."""
+    settings = IndexSettings.of(index)
+    checked = check_searches(searches, None, settings.mode, settings.levels)
+    valid = F.col("reason").isNull()
+    facets = facet_counts(open_corpus(index), checked.where(valid).drop("reason"), fields)
+    output.replace({FACETS: facets} | reports(invalid_searches=checked.where(~valid)))
+    return output.read(FACETS)
