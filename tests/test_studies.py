@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.brute_force import runs_of, select
 from tests.helpers import assert_same_rows, rows_of, small_corpus
 from wordtide.functions.expressions import literal_rows
+from wordtide.operators.components import connected_components
 from wordtide.operators.ngrams import LEVELS
 from wordtide.queries import estimates
 from wordtide.queries.archive import YEAR, Archive
@@ -132,7 +133,7 @@ def test_divergence_runs_from_equal_to_disjoint_years(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(4).sample(range(200), 200)
     links = [*zip(nodes, nodes[1:]), (300, 301), (301, 300), (400, 400)]
-    components = networks.connected_components(literal_rows(spark, links, "a bigint, b bigint"))
+    components = connected_components(literal_rows(spark, links, "a bigint, b bigint"))
     assert rows_of(components) == [*((node, 0) for node in range(200)), (300, 300), (301, 300)]
 
 

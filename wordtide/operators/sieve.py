@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.lookup import fits_broadcast
 from wordtide.operators.ngrams import word_columns
 from wordtide.runtime import materialize
 
+# The filter is a table of 64-bit blocks, and never has more than this, so it can always be
+# broadcast. It passes about 1 rare phrase in 200 up to 16 million common ones, and 1 in 2 at 120.
+MAX_BLOCKS = 1 << 22
+
+_PHRASES_PER_BLOCK = 4
+_BITS_PER_PHRASE = 4
+
 
 def fingerprint(n: int, skipped: int = 0) -> Column:
     """Hash ``n`` of the word columns, after the first ``skipped``."""
@@ -19,27 +26,44 @@ def fingerprint(n: int, skipped: int = 0) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Sieve:
-    """The fingerprints of the common phrases of ``n`` words.
+    """A blocked Bloom filter of the common phrases of ``n`` words.
 
     It passes the longer phrases that begin with one of them, and with ``both_ends`` only those that
     end with one too. A sieve only saves work: it may pass more, and a new one passes everything.
     """
 
     both_ends: bool = True
-    common: DataFrame | None = None
+    blocks: DataFrame | None = None
+    size: int = 1
     n: int = 0
 
     def refined(self, common: DataFrame, n: int) -> Sieve:
-        """Move on to the ``fingerprint`` column of longer phrases, if it can be broadcast."""
-        fingerprints = materialize(common.select(F.col("fingerprint").alias("_common")).distinct())
-        if not fits_broadcast(fingerprints):
-            return self
-        return replace(self, common=F.broadcast(fingerprints), n=n)
+        """Move on to the ``fingerprint`` column of longer phrases, which is read twice."""
+        size = min(MAX_BLOCKS, common.count() // _PHRASES_PER_BLOCK + 1)
+        hashed = F.col("fingerprint")
+        blocks = common.groupBy(_block(hashed, size).alias("_block"))
+        blocks = materialize(blocks.agg(F.bit_or(_bits(hashed)).alias("_bits")))
+        return replace(self, blocks=F.broadcast(blocks), size=size, n=n)
 
     def sift(self, phrases: DataFrame, n: int) -> DataFrame:
         """Drop the rows of ``w1`` to ``wn`` that do not pass."""
-        if self.common is not None:
-            for skipped in (0, n - self.n) if self.both_ends else (0,):
-                is_common = fingerprint(self.n, skipped) == F.col("_common")
-                phrases = phrases.join(self.common, is_common, "left_semi")
-        return phrases
+        if self.blocks is None:
+            return phrases
+        hashed = F.col("_hashed")
+        all_set = _bits(hashed).bitwiseOR(F.col("_bits")) == F.col("_bits")
+        is_common = (_block(hashed, self.size) == F.col("_block")) & all_set
+        for skipped in (0, n - self.n) if self.both_ends else (0,):
+            marked = phrases.withColumn("_hashed", fingerprint(self.n, skipped))
+            phrases = marked.join(self.blocks, is_common, "left_semi")
+        return phrases.drop("_hashed")
+
+
+def _block(hashed: Column, size: int) -> Column:
+    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_PHRASE) % size
+
+
+def _bits(hashed: Column) -> Column:
+    places = (F.shiftright(hashed, 6 * part).bitwiseAND(63) for part in range(_BITS_PER_PHRASE))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)

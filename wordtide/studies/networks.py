@@ -11,7 +11,7 @@ from wordtide.functions.expressions import total
 from wordtide.operators.components import connected_components
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import fits_broadcast, lookup
-from wordtide.runtime import materialize
+from wordtide.runtime import materialize, scratch_table
 from wordtide.studies.phrases import word_pairs
 
 # Steps of the random walk between two checkpoints, and how many checkpoints to allow.
@@ -25,52 +25,59 @@ def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float =
     The walk goes on until five steps change no centrality by more than ``tolerance`` of itself.
     """
     nodes, links = _word_graph(corpus)
-    small = fits_broadcast(nodes)
-    rank, earlier = F.col("rank"), F.col("earlier")
-    ranks = nodes.select("node", "out_uses", F.lit(1.0).alias("rank"), F.lit(None).alias("earlier"))
-    for _ in range(_MAX_CHECKS):
-        [(size, mass, dead_end_mass, drift)] = ranks.agg(
-            F.count("*"),
-            F.sum(rank),
-            total(F.when(F.col("out_uses").isNull(), rank)),
-            F.max(rank / earlier) / F.min(rank / earlier) - 1,
-        ).collect()
-        if size == 0 or (drift is not None and drift <= tolerance):
-            centrality = (rank / F.lit(mass)).alias("centrality")
-            return nodes.join(ranks, "node").select("word", "followers", centrality)
-
-        jump = ((1 - damping) * mass + damping * dead_end_mass) / size
-        jumps = ranks.withColumns({"earlier": rank, "rank": F.lit(jump)})
-        for _ in range(_STEPS_PER_CHECK):
-            ranks = _walk_one_step(ranks, jumps, links, damping, small)
-        ranks = materialize(ranks)
-    raise RuntimeError(f"The walk did not settle to within {tolerance}")
+    # Partitioned by their ends and kept in memory, the links stay put while the ranks come to them.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(partitions, "follower").persist()
+    try:
+        links.count()
+        return nodes.join(_walk(nodes, links, damping, tolerance), "node").drop("node")
+    finally:
+        links.unpersist()
 
 
 def _word_graph(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
-    """Return nodes ``(node, word, followers, out_uses)`` and links ``(node, follower, uses)``."""
+    """Return nodes ``(node, word, followers)`` and links ``(node, follower, chance)``.
+
+    Every node also has a link of no weight to itself, so that it gets a sum at every step.
+    """
     words = corpus.word_uses().select("word", F.monotonically_increasing_id().alias("node"))
     words = materialize(words)
     links, small = corpus.totals(2), fits_broadcast(words)
     for word, end in (("w1", "node"), ("w2", "follower")):
         links = lookup(links, words.toDF(word, end), word, small=small).drop(word)
     links = materialize(links)
-    outgoing = links.groupBy("node").agg(
-        F.count("*").alias("followers"), F.sum("uses").alias("out_uses")
+    sums = F.count("*").alias("followers"), F.sum("uses").alias("out_uses")
+    nodes = materialize(words.join(links.groupBy("node").agg(*sums), "node", "left"))
+    weighted = lookup(links, nodes.select("node", "out_uses"), "node", small=small).select(
+        "node", "follower", (F.col("uses") / F.col("out_uses")).alias("chance")
     )
-    return materialize(words.join(outgoing, "node", "left").fillna({"followers": 0})), links
+    weighted = weighted.union(nodes.select("node", "node", F.lit(0.0)))
+    return nodes.drop("out_uses").fillna({"followers": 0}), weighted
 
 
-def _walk_one_step(
-    ranks: DataFrame, jumps: DataFrame, links: DataFrame, damping: float, small: bool
-) -> DataFrame:
-    """Give each word the rank that it gets by jumps and the rank that links pass on to it."""
-    offered = ranks.select("node", (damping * F.col("rank") / F.col("out_uses")).alias("per_use"))
-    passed = lookup(links, offered, "node", small=small).select(
-        F.col("follower").alias("node"), (F.col("per_use") * F.col("uses")).alias("rank")
-    )
-    arrivals = jumps.unionByName(passed, allowMissingColumns=True).groupBy("node")
-    return arrivals.agg(*(F.sum(name).alias(name) for name in ("out_uses", "earlier", "rank")))
+def _walk(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    small, rank, earlier = fits_broadcast(nodes), F.col("rank"), F.col("earlier")
+    state = nodes.drop("word").withColumns({"rank": F.lit(1.0), "earlier": F.lit(None)})
+    for _ in range(_MAX_CHECKS):
+        [(size, mass, dead_end_mass, drift)] = state.agg(
+            F.count("*"),
+            F.sum(rank),
+            total(F.when(F.col("followers") == 0, rank)),
+            F.max(rank / earlier) / F.min(rank / earlier) - 1,
+        ).collect()
+        if size == 0 or (drift is not None and drift <= tolerance):
+            return state.select("node", (rank / F.lit(mass)).alias("centrality"))
+
+        # Ranks are scaled so that jumps bring each word 1, and every step has the same plan.
+        jump = ((1 - damping) * mass + damping * dead_end_mass) / size
+        state = state.withColumn("rank", rank / jump)
+        ranks = state.select("node", rank)
+        for _ in range(_STEPS_PER_CHECK):
+            arriving = lookup(links, ranks, "node", small=small).groupBy("follower")
+            ranks = arriving.agg(1 + damping * F.sum(F.col("chance") * rank)).toDF("node", "rank")
+        state = state.select("node", "followers", rank.alias("earlier"))
+        state = scratch_table(ranks.join(state, "node"))
+    raise RuntimeError(f"The walk did not settle to within {tolerance}")
 
 
 def collocation_families(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ from wordtide.studies.timeline import plausibly_dated
 
 WORD_LIST_SIZES = (100, 1_000, 10_000, 100_000, 1_000_000)
 
+# Rankings first look only at phrases with this share of their group's words. That bounds how many
+# are followed, however large the corpus.
+_FIRST_FLOOR_SHARE = 1e-6
+_FLOOR_STEP = 16
+
 
 def recurring_phrases(
     corpus: Corpus, levels: Sequence[int], min_uses: int, by: str, texts: bool = False
@@ -59,14 +64,47 @@ def ngram_year_table(
 def top_ngrams(
     corpus: Corpus, by: str, levels: Sequence[int] = LEVELS, limit: int = 20
 ) -> DataFrame:
-    """Rank the most used phrases of each length for each value of a field."""
-
-    def best(n: int) -> DataFrame:
-        summed = corpus.totals(n, by, texts=True).select(by, gram(n).alias("gram"), "uses", "texts")
-        ranked = top_per_group(summed, [by], [F.desc("uses"), "gram"], limit)
-        return ranked.select(by, F.lit(n).alias("n"), "place", "gram", "uses", "texts")
+    """Rank the most used phrases of each length for each value of a field.
 
-    return reduce(DataFrame.union, map(best, levels))
+    Only phrases above a floor are followed from level to level. A ranking that this fills is exact,
+    and the others are made again with a lower floor, at last with none.
+    """
+    first_floor = F.greatest(F.lit(2), F.ceil(F.col("nwords") * _FIRST_FLOOR_SHARE)).alias("floor")
+    every_level = F.explode(F.lit(list(levels))).alias("n")
+    pending = materialize(corpus.lengths(by).select(by, first_floor, every_level))
+    same_ranking = partial(lookup, on=[by, "n"], null_matches=True, small=fits_broadcast(pending))
+    settled, unsettled = [], corpus
+    while True:
+        best = _best_above_floors(unsettled, by, levels, pending, limit)
+        best = materialize(same_ranking(best, pending, how="left_semi"))
+        exact = best.where((F.col("place") == limit) | (F.col("floor") == 1)).select(by, "n")
+        settled.append(same_ranking(best, exact.distinct(), how="left_semi").drop("floor"))
+        pending = same_ranking(pending.where(F.col("floor") > 1), exact.distinct(), how="left_anti")
+        pending = materialize(pending.withColumn("floor", F.ceil(F.col("floor") / _FLOOR_STEP)))
+        if pending.isEmpty():
+            return reduce(DataFrame.union, settled)
+        unsettled = corpus.among(by, pending.select(by))
+
+
+def _best_above_floors(
+    corpus: Corpus, by: str, levels: Sequence[int], pending: DataFrame, limit: int
+) -> DataFrame:
+    [(wanted, highest)] = pending.agg(F.collect_set("n"), F.max("floor")).collect()
+    sifting = (highest or 1) > 1
+    counted = sorted([n for n in levels if n <= max(wanted)] if sifting else wanted or levels[:1])
+    floors = materialize(pending.drop("n").distinct())
+    small, sieve, best = fits_broadcast(floors), Sieve(), []
+    for n in counted:
+        totals = corpus.totals(n, by, texts=True, sieve=sieve)
+        common = lookup(totals, floors, by, null_matches=True, small=small)
+        common = common.where(F.col("uses") >= F.col("floor"))
+        if sifting and 1 < n < counted[-1]:
+            common = materialize(common)
+            sieve = sieve.refined(common, n)
+        spelled = common.withColumns({"n": F.lit(n), "gram": gram(n)})
+        ranked = top_per_group(spelled, [by], [F.desc("uses"), "gram"], limit)
+        best.append(ranked.select(by, "n", "place", "gram", "uses", "texts", "floor"))
+    return reduce(DataFrame.union, best)
 
 
 def phrase_completions(
@@ -74,35 +112,24 @@ def phrase_completions(
 ) -> DataFrame:
     """List the likeliest next words of every phrase that is continued at least ``min_uses`` times.
 
-    A context has at most one row per word of the word list, whatever its share of the corpus. It is
-    also a phrase of the level below, so each level tells the next which contexts to look at.
+    A context's followers are summed and cut in every task before they meet. It is also a phrase of
+    the level below, so each level tells the next which contexts to look at.
     """
     sieve, completions = Sieve(both_ends=False), []
-    is_likely, is_common = F.col("place") <= limit, F.col("uses") >= min_uses
     for n in sorted(levels):
-        *words, last = word_columns(n)
-        context = Window.partitionBy(F.xxhash64(*words), *words).orderBy(F.desc("uses"), last)
-        whole = context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranks = {"place": F.row_number().over(context), "context_uses": F.sum("uses").over(whole)}
-        ranked = materialize(
-            corpus.totals(n, sieve=sieve)
-            .withColumns(ranks)
-            .where((F.col("context_uses") >= min_uses) & (is_likely | is_common))
-        )
+        split = gram(n - 1).alias("context"), F.col(f"w{n}").alias("next_word")
+        followers = materialize(corpus.totals(n, sieve=sieve).select(*split, "uses", "fingerprint"))
         if n < max(levels):
-            sieve = sieve.refined(ranked.where(is_common), n)
-        completions.append(
-            ranked.where(is_likely).select(
-                F.lit(n).alias("n"),
-                gram(n - 1).alias("context"),
-                "place",
-                F.col(last).alias("next_word"),
-                "uses",
-                "context_uses",
-                (F.col("uses") / F.col("context_uses")).alias("probability"),
-            )
-        )
-    return reduce(DataFrame.union, completions)
+            sieve = sieve.refined(followers.where(F.col("uses") >= min_uses), n)
+        completions.append(followers.withColumn("n", F.lit(n)))
+
+    followers = reduce(DataFrame.union, completions)
+    contexts = followers.groupBy("context").agg(F.sum("uses").alias("context_uses"))
+    likeliest = top_per_group(followers, ["context"], [F.desc("uses"), "next_word"], limit)
+    probability = (F.col("uses") / F.col("context_uses")).alias("probability")
+    return likeliest.join(contexts.where(F.col("context_uses") >= min_uses), "context").select(
+        "n", "context", "place", "next_word", "uses", "context_uses", probability
+    )
 
 
 def word_pairs(corpus: Corpus, min_uses: int, texts: bool = False) -> DataFrame:
