@@ -1,13 +1,16 @@
 """The Spark session and the data that tests share."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_archive import odd_tables, write_archive
+from tests.small_index import collection
 from wordtide.operators.lookup import BROADCAST_SETTING
+from wordtide.plans.index import build_index
 from wordtide.sources.store import Store
 
 
@@ -31,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +56,21 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "index"))
 
 
+@pytest.fixture(scope="session")
+def built(spark, tmp_path_factory):
+    """An index that tests only read."""
+    folder = tmp_path_factory.mktemp("built")
+    store = Store(spark, str(folder / "index"))
+    build_index(store, collection(spark, folder))
+    return store.reopen()
+
+
+@pytest.fixture
+def index(spark, built, tmp_path):
+    """A copy of that index for a test to change."""
+    return Store(spark, shutil.copytree(built.folder, str(tmp_path / "copy")))
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, spark):
     """Run a test twice: as usual, and as if no table were small enough to broadcast."""

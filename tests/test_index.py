@@ -1,7 +1,7 @@
 """Building an index from real files, and everything that is later done to it."""
 
 import json
-import shutil
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,11 +9,21 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import plan_of, rows_of, stopped_before_writing, texts_table
+from tests.small_index import (
+    DESCRIPTIONS,
+    RECORDS,
+    TEXTS,
+    collection,
+    contents,
+    violations,
+    write_lines,
+)
 from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators.documents import tokenize_documents
-from wordtide.operators.trends import Search, trend
-from wordtide.plans import encoding, maintenance, metadata, supplements, word_list
+from wordtide.operators.searches import answer_searches
+from wordtide.operators.trends import Search, trend, wildcard_search
+from wordtide.plans import encoding, metadata, supplements, word_list
 from wordtide.plans.exports import YEAR_TOTALS, export_ngram_years
 from wordtide.plans.index import Collection, append_documents, build_index, rebuild_index
 from wordtide.plans.layout import (
@@ -31,64 +41,12 @@ from wordtide.plans.layout import (
 from wordtide.plans.searches import run_saved_searches
 from wordtide.runtime import materialize
 from wordtide.sources.lines import read_lines
-from wordtide.sources.store import TSV, Store
+from wordtide.sources.store import TSV
 from wordtide.sources.tsv import read_tsv
 
-TEXTS = ["d1\tThe cat sat. The cat ran.", "d2\tthe cat's hat", "d3\t", "d4\tcat", "notab"]
-RECORDS = [
-    '{"filename":"d1","date":"2000-02-29","author":"Ada","genre":["poem","pets","pets"],'
-    '"price":1.5}',
-    '{"filename":"d2","date":1970,"author":"Ada","genre":"pets","extra":{"kept":[1.50]}}',
-    '{"filename":"d3","date":"","author":"Bo","genre":null}',
-    "{bad",
-    '{"filename":"d5"}',
-    '{"filename":"d1","author":"ignored"}',
-]
-RESOLUTIONS = [{"resolution": "year"}, {"resolution": "month", "aggregate": "year"}]
-DESCRIPTIONS = [
-    {"field": "date", "datatype": "time", "derived": [*RESOLUTIONS, {"resolution": "hour"}]},
-    {"field": "author", "datatype": "categorical", "type": "character", "unique": True},
-    {"field": "genre", "datatype": "categorical", "type": "character", "unique": False},
-    {"field": "price", "datatype": "etc", "type": "decimal", "unique": True},
-]
-
-
-def write_lines(path, lines):
-    path.write_text("".join(f"{line}\n" for line in lines))
-    return str(path)
-
-
-def collection(spark, folder, texts=TEXTS, records=RECORDS):
-    return Collection.from_files(
-        spark,
-        write_lines(folder / "catalog.jsonl", records),
-        write_lines(folder / "fields.json", [json.dumps(DESCRIPTIONS)]),
-        write_lines(folder / "texts.txt", texts),
-    )
-
-
-def contents(store):
-    return {table: rows_of(store.read(table)) for table in store.tables}
-
-
-def violations(store):
-    results = maintenance.verify_index(store).collect()
-    return {row.rule: row.violations for row in results if row.violations}
-
-
-@pytest.fixture(scope="module")
-def built(spark, tmp_path_factory):
-    """An index that tests only read."""
-    folder = tmp_path_factory.mktemp("built")
-    store = Store(spark, str(folder / "index"))
-    build_index(store, collection(spark, folder))
-    return store.reopen()
-
-
-@pytest.fixture
-def index(spark, built, tmp_path):
-    """A copy of that index for a test to change."""
-    return Store(spark, shutil.copytree(built.folder, str(tmp_path / "copy")))
+SEARCH_SCHEMA = (
+    "search_id long, phrase string, time_measure string, words_collation string, smoothing_span int"
+)
 
 
 def test_counts_of_a_built_index(built):
@@ -154,6 +112,28 @@ def test_a_search_reads_only_its_own_words_and_does_not_shuffle_the_catalog(buil
     assert "ngrams_3" not in plan
 
 
+def test_limits_and_groups_work_on_the_ids_of_the_narrow_catalog(built):
+    corpus = open_corpus(built).where("author", lambda author: author == "Ada")
+    rates = trend(corpus, [Search("cat")], ["genre"])
+    assert rows_of(rates, "genre", "nwords", "hits") == [("pets", 11, 2), ("poem", 8, 2)]
+    plan = plan_of(rates)
+    assert "EqualTo(author__id,1)" in plan and "hashpartitioning(genre__id" in plan
+    assert "tables/catalog" not in plan and "tables/bridge_genre" not in plan
+    unnamed = open_corpus(built).where("author", lambda author: author.isNull())
+    assert rows_of(unnamed.documents("filename", "price")) == [("d5", None)]
+
+
+def test_patterns_and_saved_searches_hand_their_word_ids_to_the_reader(spark, built):
+    with patch("wordtide.operators.trends.materialize", wraps=materialize) as found:
+        fitting = wildcard_search(open_corpus(built), "The * sat")
+    assert rows_of(fitting) == [("The cat sat", 1, 1, 1)]
+    assert "EqualTo(w1,2)" in plan_of(*found.call_args.args)
+
+    asked = literal_rows(spark, [(1, "the cat", "date_year", "Case_Insensitive", 0)], SEARCH_SCHEMA)
+    plan = plan_of(answer_searches(open_corpus(built), asked, {"date_year": None}))
+    assert re.search(r"In\(w1, \[(2,4|4,2)\]\), EqualTo\(w2,1\)", plan)
+
+
 def test_a_stopped_build_goes_on_with_the_unfinished_stages(spark, store, built, tmp_path):
     build_index(store, collection(spark, tmp_path), stage="word_list")
     assert store.tables == [WORDS]
@@ -197,10 +177,10 @@ def test_an_append_keeps_old_counts_and_is_safe_to_stop_and_repeat(spark, index,
 
     word_list.add_stems(index)
     with stopped_before_writing("encoded_catalog"):
-        append_documents(index.reopen(), later())
+        append_documents(index.reopen(), later(), whole_collection=True)
     assert index.reopen().version == index.version
 
-    append_documents(index, later())
+    append_documents(index, later(), whole_collection=True)
     assert rows_of(index.read(LENGTHS)) == [
         (1, 8, 1),
         (2, 3, 1),
@@ -212,7 +192,7 @@ def test_an_append_keeps_old_counts_and_is_safe_to_stop_and_repeat(spark, index,
     assert rows_of(stacked_counts(index).where("doc_id < 5")) == rows_of(stacked_counts(built))
 
     once = contents(index)
-    append_documents(index, later())
+    append_documents(index, later(), whole_collection=True)
     assert contents(index) == once
 
 
@@ -220,7 +200,7 @@ def test_with_a_full_word_list_an_append_tokenizes_only_new_texts(spark, index,
     IndexSettings(max_words=8).apply_to(index)
     source = collection(spark, tmp_path, [*TEXTS, "d5\tdog cat"])
     with patch.object(Collection, "documents", side_effect=AssertionError):
-        append_documents(index, source)
+        append_documents(index, source, whole_collection=True)
     assert rows_of(stacked_counts(index).where("doc_id = 4"), "n", "w1", "uses") == [(1, 1, 1)]
 
 
@@ -284,28 +264,13 @@ def test_a_rebuild_recounts_under_the_old_ids(spark, index, built, tmp_path):
     assert rows_of(stacked_counts(reader)) == rows_of(stacked_counts(built))
 
 
-def test_a_withdrawn_document_is_counted_again_from_its_new_text(spark, index, tmp_path):
-    maintenance.withdraw_documents(
-        index, literal_rows(spark, [("d2",), ("zz",)], "filename string")
-    )
-    assert rows_of(index.read(CATALOG).dropna(subset="nwords"), "filename") == [("d1",)]
-
-    append_documents(index, collection(spark, tmp_path, [*TEXTS, "d1\tcat", "d2\tcat cat"]))
-    assert rows_of(index.read(LENGTHS)) == [(1, 8, 1), (2, 2, 2), (3, None, 1)]
-    before = rows_of(stacked_counts(index))
-    maintenance.compact_index(index)
-    assert len(index.paths("ngrams_1")) == 1
-    assert rows_of(stacked_counts(index)) == before
-    assert violations(index) == {}
-
-
 def test_damage_to_an_index_is_found(spark, index):
     stray = literal_rows(spark, [(99, 77, 1)], "doc_id bigint, w1 bigint, uses bigint")
     index.append({"ngrams_1": stray, "ngrams_2": index.read("ngrams_2")})
     index.append(
         {WORDS: index.read(WORDS).limit(1), REGISTRY: index.read(REGISTRY).where("doc_id = 4")}
     )
-    assert list(violations(index).values()) == [1, 1, 1, 1, 1, 1, 1, 3]
+    assert list(violations(index).values()) == [1, 1, 1, 1, 2, 1, 3, 1, 1, 1]
 
 
 def test_batched_encoding_resumes_without_redoing_or_doubling(spark, store):
@@ -441,6 +406,14 @@ def test_guesses_leave_existing_field_descriptions_alone(spark, tmp_path):
     assert DESCRIPTIONS[2] in json.loads((tmp_path / "guessed.json").read_text())
 
 
+def test_every_key_is_guessed_however_many_there_are(spark, tmp_path):
+    lines = [json.dumps({"filename": "d", f"key{number}": 1}) for number in range(10_050)]
+    guesses = metadata.guess_field_descriptions(
+        collection(spark, tmp_path, records=lines).catalog, f"{tmp_path}/guessed.json"
+    )
+    assert guesses.count() == len(json.loads((tmp_path / "guessed.json").read_text())) == 10_050
+
+
 def test_saved_searches_are_answered_or_reported(spark, built, store, either_join):
     searches = literal_rows(
         spark,
@@ -450,8 +423,7 @@ def test_saved_searches_are_answered_or_reported(spark, built, store, either_joi
             (3, "a b c d e f g", "date_year", None, 0),
             (4, "cat", "author", None, 0),
         ],
-        "search_id long, phrase string, time_measure string, "
-        "words_collation string, smoothing_span int",
+        SEARCH_SCHEMA,
     )
     answers = run_saved_searches(built, searches, store)
     mean = pytest.approx((1e6 / 3 + 250_000) / 2)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import tokenize
+from wordtide.operators.lookup import fits_broadcast
 from wordtide.operators.ranking import dedupe_by_key, number_rows
 
 
@@ -27,6 +30,16 @@ def token_rows(documents: DataFrame) -> DataFrame:
     return placed.withColumn("pos", F.col("pos") + 1)
 
 
+def narrowed_to(batch: DataFrame, key: str = "filename") -> Callable[[DataFrame], DataFrame]:
+    """Return a function that keeps the rows of a large stored table whose key is in a batch.
+
+    The keys of a batch that measures small are broadcast, so the tables are not shuffled.
+    """
+    keys = batch.select(key)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return lambda table: table.join(wanted, key, "left_semi")
+
+
 def unseen_documents(documents: DataFrame, finished_keys: DataFrame) -> DataFrame:
     """Leave out finished filenames, even if their text has changed since."""
     return documents.join(finished_keys.select("filename").distinct(), "filename", "left_anti")
@@ -54,7 +67,7 @@ def number_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
     return numbered.select((F.col("doc_id") + highest).alias("doc_id"), "filename")
 
 
-def doc_lengths(encoded: DataFrame) -> DataFrame:
-    """Return ``(doc_id, nwords)``: a document's known tokens, or null if it has none."""
+def doc_lengths(encoded: DataFrame, *carried: str) -> DataFrame:
+    """Return ``(doc_id, nwords, *carried)``: a document's known tokens, or null if it has none."""
     known = F.array_size(F.array_compact("tokens")).cast("long")
-    return encoded.select("doc_id", F.nullifzero(known).alias("nwords"))
+    return encoded.select("doc_id", F.nullifzero(known).alias("nwords"), *carried)

@@ -20,6 +20,7 @@ from wordtide.operators.ngrams import ngram_counts
 from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans.layout import (
     CATALOG,
+    COVERAGE,
     FINISHED,
     LENGTHS,
     NEWER_LENGTHS,
@@ -31,8 +32,10 @@ from wordtide.plans.layout import (
     counts_table,
     read_or_empty,
     reports,
+    without_withdrawn,
 )
 from wordtide.plans.metadata import refresh_catalog
+from wordtide.plans.shards import forget_shards, write_shards
 from wordtide.plans.word_list import import_word_list
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, TSV, Store
@@ -54,15 +57,22 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
     encoded = materialize(encode_tokens(documents, store.read(WORDS), key="doc_id"))
     if encoded.isEmpty():
         return
-    counts = {}
-    for n in IndexSettings.of(store).levels:
-        level = ngram_counts(encoded.drop("filename"), [n]).drop("n")
-        counts[counts_table(n)] = level if file_format == TSV else _by_first_word(level)
-    finished = encoded.select("filename", F.lit(uuid.uuid4().hex).alias("batch_id"))
+    tokens = encoded.drop("filename")
+    counts = {n: ngram_counts(tokens, [n]).drop("n") for n in IndexSettings.of(store).levels}
+    ledgers = {LENGTHS: _of_this_run(store, doc_lengths(encoded))} | batch_ledgers(store, encoded)
     with store.transaction():
-        store.append(counts, file_format)
-        store.append({LENGTHS: _of_this_run(store, doc_lengths(encoded)), FINISHED: finished})
-        store.set(NEWER_LENGTHS, True)
+        if store.get(NEWER_LENGTHS) is None:
+            store.set(NEWER_LENGTHS, len(store.paths(LENGTHS)))
+        write_shards(store, counts, file_format, ledgers)
+
+
+def batch_ledgers(store: Store, documents: DataFrame) -> dict[str, DataFrame]:
+    """The rows that mark documents as finished by a new batch, under the current word list."""
+    batch_id = F.lit(uuid.uuid4().hex).alias("batch_id")
+    return {
+        FINISHED: documents.select("filename", batch_id),
+        COVERAGE: store.read(WORDS).agg(batch_id, F.max("word_id").alias("last_word_id")),
+    }
 
 
 def encode_texts(store: Store, texts: DataFrame, batches: int = 1, file_format: str = TSV) -> None:
@@ -72,6 +82,7 @@ def encode_texts(store: Store, texts: DataFrame, batches: int = 1, file_format:
     Unregistered texts are reported and stay unfinished, to be taken up once they have an id.
     """
     documents = latest_texts(texts.select("line_no", "filename", "text")).drop("line_no")
+    documents = without_withdrawn(store, documents)
     unfinished = unseen_documents(documents, read_or_empty(store, FINISHED))
     pending = materialize(attach_doc_ids(unfinished, store.read(REGISTRY)))
     registered = F.col("doc_id").isNotNull()
@@ -89,7 +100,7 @@ def measure_documents(store: Store, documents: DataFrame) -> None:
     lengths = doc_lengths(encode_tokens(registered, store.read(WORDS), key="doc_id"))
     with store.transaction():
         store.replace({LENGTHS: _of_this_run(store, lengths)})
-        store.set(NEWER_LENGTHS, True)
+        store.set(NEWER_LENGTHS, 0)
 
 
 def load_word_counts(
@@ -110,12 +121,11 @@ def load_word_counts(
         n: read_headerless_tsv(store.spark, path, counts_schema(n)) for n, path in shards.items()
     }
     with store.transaction():
-        settings = IndexSettings.of(store)
-        store.forget(*map(counts_table, settings.levels))
-        replace(settings, levels=tuple(shards)).apply_to(store)
+        forget_shards(store)
+        replace(IndexSettings.of(store), levels=tuple(shards)).apply_to(store)
         start_run(store)
         import_word_list(store, words)
-        store.append({counts_table(n): _by_first_word(level) for n, level in counts.items()})
+        write_shards(store, counts)
 
         lengths = store.read(counts_table(1)).groupBy("doc_id").agg(F.sum("uses").alias("nwords"))
         store.replace({LENGTHS: _of_this_run(store, lengths)})
@@ -125,11 +135,6 @@ def load_word_counts(
             refresh_catalog(store)
 
 
-def _by_first_word(counts: DataFrame) -> DataFrame:
-    """Sort without a shuffle, so that Parquet's page statistics lead a search to its first word."""
-    return counts.sortWithinPartitions("w1")
-
-
 def _of_this_run(store: Store, lengths: DataFrame) -> DataFrame:
     return lengths.withColumn("run_no", F.lit(store.get("run_no", 1)))
 

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.fields import Field
 from wordtide.operators.documents import (
@@ -16,22 +15,30 @@ from wordtide.operators.documents import (
     tokenize_documents,
     unseen_documents,
 )
-from wordtide.plans.encoding import append_counts, start_run
+from wordtide.plans.deliveries import count_or_hold, merge_delivery
+from wordtide.plans.encoding import start_run
 from wordtide.plans.layout import (
     CATALOG,
+    COVERAGE,
     FINISHED,
+    FINISHED_STAGES,
     LENGTHS,
     IndexSettings,
     bridge_table,
-    counts_table,
     dictionary_table,
     encoded_table,
     read_or_empty,
     reports,
     stored_fields,
 )
-from wordtide.plans.metadata import count_categories, prepare_metadata, refresh_catalog
-from wordtide.plans.word_list import update_word_list, word_list_is_full
+from wordtide.plans.metadata import (
+    count_categories,
+    prepare_metadata,
+    refresh_catalog,
+    usual_fields,
+)
+from wordtide.plans.shards import forget_shards
+from wordtide.plans.word_list import add_to_word_list, update_word_list, word_list_is_full
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources import files
 from wordtide.sources.catalog import read_catalog, read_field_descriptions
@@ -130,21 +137,42 @@ def build_index(
     (settings or IndexSettings.of(store)).apply_to(store)
     for phase in PHASES:
         wanted = [stage] if stage in phase else phase
-        _run_stages(store, collection, {*wanted} - {*store.get("finished_stages", [])})
+        _run_stages(store, collection, {*wanted} - {*store.get(FINISHED_STAGES, [])})
         if stage in phase:
             break
 
 
-def append_documents(store: Store, collection: Collection) -> None:
-    """Extend an index to the collection as it now stands, in one step that readers see whole.
+def append_documents(store: Store, delivery: Collection, whole_collection: bool = False) -> None:
+    """Extend an index by a delivery, in one step that readers see whole. Nothing stored is lost.
+
+    New words and filenames get ids after the old ones, and only unfinished texts are tokenized and
+    counted. A filename keeps its stored record, and a finished document its counts, even if its
+    text was revised or the word list has grown.
 
-    New words and filenames get ids after the old ones, and only unfinished documents are counted.
-    A finished document keeps its counts, even if its text was revised or the word list has grown.
-    Once the word list is full, finished texts are not even tokenized.
+    With ``whole_collection`` the delivery is everything so far, and the totals of the word list are
+    counted afresh from its latest texts. Input that lacks a stored record is then refused.
     """
+    if store.get(FINISHED_STAGES, []) not in ([], list(STAGES)):
+        raise ValueError(f"Finish the stopped build of {store.folder} first")
+    if whole_collection:
+        stored = read_or_empty(store, CATALOG).select("filename")
+        if not stored.subtract(delivery.catalog.rows.select("filename")).isEmpty():
+            raise ValueError("This is not the whole collection: it lacks records of the index")
+    settings = IndexSettings.of(store)
+
+    def update_words(arrived: DataFrame, replaced: DataFrame) -> None:
+        if whole_collection:
+            _extend_word_list(store, delivery, settings.mode)
+        elif not word_list_is_full(store):
+            add_to_word_list(store, arrived, replaced)
+
+    texts, catalog = delivery.texts, delivery.catalog
+    fields = usual_fields(store, catalog) if delivery.fields is None else delivery.fields
     with store.transaction():
-        IndexSettings.of(store).apply_to(store)
-        _run_stages(store, collection, set(STAGES))
+        settings.apply_to(store)
+        merge_delivery(store, texts.rows, catalog.rows, fields, update_words=update_words)
+        store.replace(reports(bad_texts=texts.faults, bad_catalog_lines=catalog.faults))
+        store.set(FINISHED_STAGES, list(STAGES))
 
 
 def rebuild_index(
@@ -157,10 +185,11 @@ def rebuild_index(
     fields = [entry.field.name for entry in stored_fields(store, CATALOG)]
     bridges = [bridge_table(field) for field in fields]
     with store.transaction():
-        store.forget(FINISHED, LENGTHS, *map(counts_table, IndexSettings.of(store).levels))
+        forget_shards(store)
+        store.forget(FINISHED, LENGTHS, COVERAGE)
         store.forget(*bridges, *map(encoded_table, bridges), *map(dictionary_table, fields))
         (settings or IndexSettings.of(store)).apply_to(store)
-        store.set("finished_stages", ["word_list"])
+        store.set(FINISHED_STAGES, ["word_list"])
         _run_stages(store, collection, set(STAGES) - {"word_list"})
 
 
@@ -178,8 +207,8 @@ def _run_stages(store: Store, collection: Collection, stages: set[str]) -> None:
             if due := [stage for stage in phase if stage in stages]:
                 log.info("Running %s", " and ".join(due))
                 in_parallel(store.spark, [steps[stage] for stage in due])
-        finished = stages.union(store.get("finished_stages", []))
-        store.set("finished_stages", [stage for stage in STAGES if stage in finished])
+        finished = stages.union(store.get(FINISHED_STAGES, []))
+        store.set(FINISHED_STAGES, [stage for stage in STAGES if stage in finished])
 
 
 def _extend_word_list(store: Store, collection: Collection, mode: str) -> None:
@@ -188,11 +217,8 @@ def _extend_word_list(store: Store, collection: Collection, mode: str) -> None:
 
 
 def _count_new_documents(store: Store, collection: Collection, mode: str) -> None:
-    """Uncatalogued texts are reported and stay unfinished, so a later run can still count them."""
     unfinished = collection.unfinished_documents(mode, read_or_empty(store, FINISHED))
-    pending = attach_doc_ids(unfinished, store.read(CATALOG))
-    uncatalogued = pending.where(F.col("doc_id").isNull()).select("filename")
-    found = reports(uncatalogued_texts=uncatalogued, bad_texts=collection.texts.faults)
     start_run(store)
-    count = partial(append_counts, store, pending.dropna(subset="doc_id"))
-    in_parallel(store.spark, [count, partial(store.replace, found)])
+    count = partial(count_or_hold, store, attach_doc_ids(unfinished, store.read(CATALOG)))
+    report = partial(store.replace, reports(bad_texts=collection.texts.faults))
+    in_parallel(store.spark, [count, report])

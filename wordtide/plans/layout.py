@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordtide.fields import TIME, Field, named, refuse_name_collisions
 from wordtide.functions.dates import BUCKETS, Bucket
+from wordtide.operators.categories import category_labels
+from wordtide.operators.corpus import Link
 from wordtide.operators.indexed_corpus import IndexedCorpus
+from wordtide.operators.lookup import broadcast_if_small
 from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
@@ -19,15 +25,32 @@ REGISTRY = "id_registry"
 FINISHED = "finished_keys"
 LENGTHS = "doc_lengths"
 CATALOG = "catalog"
-
-# A property that is true while documents have been counted since the catalog took their lengths.
-NEWER_LENGTHS = "lengths_newer_than_catalog"
+# Tokenized texts whose record has not come yet.
+WAITING = "waiting_texts"
+# What each shard held when it was written, and the highest word id that each batch knew.
+SHARD_TOTALS = "shard_totals"
+COVERAGE = "batch_word_limits"
+# Documents whose earlier counts are void. The property of the same name lists, for each numbered
+# retraction, how many shards there were.
+RETRACTED = "retracted_counts"
+# Filenames that must stay out of the index.
+WITHDRAWN = "withdrawn_documents"
+
+# Properties: the first part of the lengths that came after the catalog took them, and the stages
+# of a build that are done.
+NEWER_LENGTHS = "first_lengths_newer_than_catalog"
+FINISHED_STAGES = "finished_stages"
 
 SCHEMAS = {
     WORDS: "word_id bigint, word string, uses bigint",
     REGISTRY: "doc_id bigint, filename string",
     FINISHED: "filename string, batch_id string",
     LENGTHS: "doc_id bigint, nwords bigint, run_no int",
+    CATALOG: "doc_id bigint, filename string, nwords bigint",
+    WAITING: "filename string, tokens array<string>",
+    SHARD_TOTALS: "batch_id string, n int, ngram_rows bigint, uses bigint",
+    COVERAGE: "batch_id string, last_word_id bigint",
+    WITHDRAWN: "filename string",
 }
 
 
@@ -150,10 +173,27 @@ def has_counts(store: Store) -> bool:
 
 
 def read_counts(store: Store) -> dict[int, DataFrame]:
-    """The count tables by level. Those that nothing was written to yet are empty."""
-    return {
-        n: store.read(counts_table(n), counts_schema(n)) for n in IndexSettings.of(store).levels
-    }
+    """The count tables by level, without retracted counts. A table not yet written is empty."""
+    retractions = store.get(RETRACTED, [])
+    retracted = broadcast_if_small(store.read(RETRACTED)) if retractions else None
+
+    def level(n: int) -> DataFrame:
+        table = counts_table(n)
+        read = partial(store.read, table, counts_schema(n))
+        bounds = [0, *(written[table] for written in retractions)]
+        older = (
+            read(slice(*span)).join(retracted.where(F.col("number") >= number), "doc_id", "anti")
+            for number, span in enumerate(pairwise(bounds))
+            if span[0] < span[1]
+        )
+        return reduce(DataFrame.union, older, read(slice(bounds[-1], None)))
+
+    return {n: level(n) for n in IndexSettings.of(store).levels}
+
+
+def without_withdrawn(store: Store, rows: DataFrame) -> DataFrame:
+    """Leave out the rows whose ``filename`` has been withdrawn from the index."""
+    return rows.join(store.read(WITHDRAWN), "filename", "anti") if store.has(WITHDRAWN) else rows
 
 
 def stacked_counts(store: Store) -> DataFrame:
@@ -168,22 +208,48 @@ def with_lengths(store: Store, records: DataFrame) -> DataFrame:
 
 
 def open_corpus(store: Store) -> IndexedCorpus:
-    """Open an index for searches and studies, with all its bridges and supplements as fields."""
-    records = store.read(CATALOG)
-    if store.get(NEWER_LENGTHS):
-        records = with_lengths(store, records)
-    corpus = IndexedCorpus(
-        records=records.fillna({"nwords": 0}),
+    """Open an index for searches and studies, with all its bridges and supplements as fields.
+
+    It reads the narrow id-coded tables, where they have been made. Labels then come from the
+    dictionaries, and hidden fields from the full tables, only when they are asked for.
+    """
+    records = _searched_table(store, CATALOG)
+    links, categories = {}, []
+    for entry in stored_fields(store):
+        field = entry.field
+        table = _searched_table(store, entry.table) if field.is_public else entry.table
+        column = field.id_name if field.is_categorical and table != entry.table else field.name
+        if table != records:
+            values = store.read(table).select(named(entry.anchor), named(column))
+            links[column] = Link(values, entry.anchor, many=not field.unique)
+        if column != field.name:
+            labels = category_labels(store.read(dictionary_table(field.name)), field)
+            links[field.name] = Link(labels, column, many=False)
+            categories.append(field.name)
+    return IndexedCorpus(
+        records=_with_newer_lengths(store, store.read(records)).fillna({"nwords": 0}),
         words=read_or_empty(store, WORDS),
         mode=IndexSettings.of(store).mode,
-        links={},
+        links=links,
         count_tables=read_counts(store),
+        categories=categories,
     )
-    for entry in stored_fields(store):
-        if entry.table != CATALOG:
-            table = store.read(entry.table).select(named(entry.anchor), entry.field.column)
-            corpus = corpus.link(table, entry.anchor, many=not entry.field.unique)
-    return corpus
+
+
+def _searched_table(store: Store, table: str) -> str:
+    return encoded_table(table) if store.has(encoded_table(table)) else table
+
+
+def _with_newer_lengths(store: Store, records: DataFrame) -> DataFrame:
+    """Fill in the lengths of documents that were counted after their records were stored."""
+    first = store.get(NEWER_LENGTHS)
+    if first is None:
+        return records
+    if first == 0:
+        return with_lengths(store, records)
+    newer = store.read(LENGTHS, parts=slice(first, None))
+    joined = records.join(newer.select("doc_id", F.col("nwords").alias("_newer")), "doc_id", "left")
+    return joined.withColumn("nwords", F.coalesce("_newer", "nwords")).drop("_newer")
 
 
 def _manifest_entry(entry: StoredField) -> dict:

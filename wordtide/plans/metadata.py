@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
@@ -36,6 +35,7 @@ from wordtide.plans.layout import (
     reports,
     stored_fields,
     with_lengths,
+    without_withdrawn,
 )
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.catalog import json_lines, write_field_descriptions
@@ -58,9 +58,9 @@ DEFAULT_SEARCH = {
 }
 
 
-def guess_field_descriptions(catalog: Intake, path: str) -> DataFrame:
+def guess_field_descriptions(catalog: Intake, path: str, cautious: bool = False) -> DataFrame:
     """Profile a catalog's keys and write the guesses to ``path``, unless that file exists."""
-    guesses = materialize(infer_fields(catalog.rows))
+    guesses = materialize(infer_fields(catalog.rows, cautious=cautious))
     try:
         write_field_descriptions(guesses.sparkSession, path, guessed_fields(guesses))
     except FileExistsError:
@@ -68,6 +68,19 @@ def guess_field_descriptions(catalog: Intake, path: str) -> DataFrame:
     return guesses
 
 
+def import_undescribed_catalog(store: Store, catalog: Intake) -> None:
+    """Load a JSON catalog that has no field descriptions, and store the guessed ones beside it.
+
+    Only keys whose values repeat become categories. The others are stored but hidden from searches,
+    unless they are named like times.
+    """
+    fields = guess_storable_fields(catalog.rows, cautious=True)
+    with store.transaction():
+        prepare_metadata(store, catalog, fields)
+        load_metadata(store)
+        store.write_document(DESCRIPTIONS, store.get(DESCRIPTIONS))
+
+
 def derive_catalog(store: Store, catalog: Intake, fields: Sequence[Field]) -> DataFrame:
     """Store a JSON catalog again with buckets in place of its time fields, for other programs.
 
@@ -107,24 +120,49 @@ def prepare_metadata(
     and the lines that could not be read are reported. Without ``fields``, those of the last load
     are kept, or on a first load guessed. ``limit`` takes only the first records, for a trial.
     """
-    fields = _usual_fields(store, catalog) if fields is None else fields
+    fields = usual_fields(store, catalog) if fields is None else fields
     with store.transaction():
-        store.set(DESCRIPTIONS, [field.to_description() for field in fields])
-        register_fields(store, CATALOG, "doc_id", derived_fields(fields))
-        _report_unsupported_buckets(store, fields)
+        outdated = {CATALOG, *(entry.table for entry in stored_fields(store, CATALOG))}
+        store.forget(*map(encoded_table, outdated))
+        describe_catalog(store, fields)
         typed = project_catalog(catalog.rows, fields, "filename", "line_no")
-        records = first_records(typed, count_as="_lines")
+        records = without_withdrawn(store, first_records(typed, count_as="_lines"))
         records = materialize(records if limit is None else records.orderBy("line_no").limit(limit))
         register_documents(store, records)
 
         numbered = materialize(with_lengths(store, records.join(store.read(REGISTRY), "filename")))
-        repeats = records.select("filename", F.col("_lines").alias("lines")).where("lines > 1")
+        repeats = repeated_filenames(records)
         store.replace(
             flatten(numbered, derived_fields(fields), CATALOG, "doc_id", "filename", "nwords")
             | reports(bad_catalog_lines=catalog.faults, repeated_filenames=repeats)
         )
 
 
+def describe_catalog(store: Store, fields: Sequence[Field]) -> None:
+    """Record the catalog's field descriptions, and the fields that are stored for them."""
+    with store.transaction():
+        store.set(DESCRIPTIONS, [field.to_description() for field in fields])
+        register_fields(store, CATALOG, "doc_id", derived_fields(fields))
+        _report_unsupported_buckets(store, fields)
+
+
+def described_fields(store: Store) -> list[Field]:
+    """The field descriptions with which the catalog was last loaded."""
+    return [Field.from_description(entry) for entry in store.get(DESCRIPTIONS, [])]
+
+
+def usual_fields(store: Store, catalog: Intake) -> list[Field]:
+    """The fields of the last load, or on a first load a guess."""
+    if store.get(DESCRIPTIONS) is None:
+        return guess_storable_fields(catalog.rows)
+    return described_fields(store)
+
+
+def repeated_filenames(records: DataFrame) -> DataFrame:
+    """Report the records that were chosen from several ``_lines``."""
+    return records.select("filename", F.col("_lines").alias("lines")).where("lines > 1")
+
+
 def flatten(
     rows: DataFrame, fields: Sequence[Field], table: str, anchor: str, *carried: str
 ) -> dict[str, DataFrame]:
@@ -156,26 +194,35 @@ def update_dictionaries(store: Store, counts: DataFrame, names: Sequence[str]) -
 
 def count_categories(store: Store, owner: str) -> None:
     """Bring the dictionaries of the catalog or a supplement up to date with its stored tables."""
-    tables = defaultdict(list)
-    for entry in stored_fields(store, owner):
-        if entry.field.is_categorical:
-            tables[entry.table].append(entry.field)
-    if tables:
-        counts = [categories.category_counts(store.read(table), tables[table]) for table in tables]
-        names = [field.name for fields in tables.values() for field in fields]
-        update_dictionaries(store, reduce(DataFrame.unionByName, counts), names)
+    counts, names = _category_counts(store, _tables_of(store, owner))
+    if names:
+        update_dictionaries(store, counts, names)
+
+
+def adjust_dictionaries(store: Store, rows: Mapping[str, DataFrame], sign: int = 1) -> None:
+    """Add the values in some rows of the named tables to the dictionaries, or with -1 take them."""
+    changes, names = _category_counts(store, rows)
+    if names:
+        so_far = read_dictionaries(store, names).drop("value_id")
+        counts = so_far.unionByName(changes.withColumn("uses", sign * F.col("uses")))
+        update_dictionaries(store, counts, names)
 
 
 def encode_fields(store: Store, owner: str) -> None:
     """Store the narrow, id-coded copies of the catalog or a supplement and of its bridges."""
-    entries = stored_fields(store, owner)
-    tables = defaultdict(list, {owner: []} if store.has(owner) else {})
-    for entry in entries:
-        if entry.field.unique or entry.field.is_public:
-            tables[entry.table].append(entry.field)
-    labels = read_dictionaries(store, [entry.field.name for entry in entries])
+    store.replace(encoded_tables(store, _tables_of(store, owner)))
+
+
+def encoded_tables(store: Store, rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Turn rows of the named tables into their id-coded copies; a hidden bridge has none."""
+    fields = {table: _fields_in(store, table) for table in rows}
+    labels = read_dictionaries(store, [field.name for own in fields.values() for field in own])
     encode = partial(categories.encode_catalog, dictionaries=labels, small=fits_broadcast(labels))
-    store.replace({encoded_table(name): encode(store.read(name), tables[name]) for name in tables})
+    return {
+        encoded_table(table): encode(rows[table], own)
+        for table, own in fields.items()
+        if all(field.unique or field.is_public for field in own)
+    }
 
 
 def load_metadata(store: Store) -> None:
@@ -215,10 +262,23 @@ def search_options(store: Store) -> dict[str, Any]:
     return options
 
 
-def _usual_fields(store: Store, catalog: Intake) -> list[Field]:
-    if store.get(DESCRIPTIONS) is None:
-        return guess_storable_fields(catalog.rows)
-    return [Field.from_description(entry) for entry in store.get(DESCRIPTIONS)]
+def _tables_of(store: Store, owner: str) -> dict[str, DataFrame]:
+    tables = {owner, *(entry.table for entry in stored_fields(store, owner))}
+    return {table: store.read(table) for table in sorted(tables) if store.has(table)}
+
+
+def _fields_in(store: Store, table: str) -> list[Field]:
+    return [entry.field for entry in stored_fields(store) if entry.table == table]
+
+
+def _category_counts(store: Store, rows: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
+    """Count the categories in rows of the named tables; return the counts and the fields' names."""
+    counts, names = categories.no_dictionaries(store.spark).drop("value_id"), []
+    for table in rows:
+        if fields := [field for field in _fields_in(store, table) if field.is_categorical]:
+            counts = counts.unionByName(categories.category_counts(rows[table], fields))
+            names += [field.name for field in fields]
+    return counts, names
 
 
 def _report_unsupported_buckets(store: Store, fields: Sequence[Field]) -> None:

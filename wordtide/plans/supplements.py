@@ -41,7 +41,12 @@ def supplement_from_tsv(
     anchor: str | None = None,
     fields: Sequence[Field] | None = None,
 ) -> None:
-    """Import the records of headed TSV files. Unless named, the anchor is their first column."""
+    """Import the records of headed TSV files. Unless named, the anchor is their first column.
+
+    Files without records have no header to go by, and change nothing.
+    """
+    if anchor is None and records.isEmpty():
+        return
     anchor = anchor or column_name(records, 0)
     cells = materialize(anchored_cells(records, anchor))
     anchored = named(anchor).isNotNull()
@@ -95,7 +100,10 @@ def add_tags(
 
     Unless they are given, the header names the anchor, usually ``doc_id``, and the new field.
     Repeated pairs all stay. Lines with a bad or unknown anchor, or without a label, are reported.
+    Files without records have no header to go by, and change nothing.
     """
+    if not (anchor and name) and records.isEmpty():
+        return
     anchor, name = anchor or column_name(records, 0), name or column_name(records, 1)
     owner, label = supplement_table(name), Field(name)
     anchor_field = _anchor_field(store, anchor, owner)

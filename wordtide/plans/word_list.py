@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordtide.operators.audit import refuse_repeats
 from wordtide.operators.vocabulary import (
@@ -42,9 +43,20 @@ def update_word_list(store: Store, documents: DataFrame, file_format: str = PARQ
 
     No word loses or changes its id, and the old list stays in force until the new one is whole.
     """
+    _store_counts(store, word_counts(documents), file_format)
+
+
+def add_to_word_list(store: Store, added: DataFrame, removed: DataFrame) -> None:
+    """Add the words of some tokenized documents to the list's totals, and take others' out."""
+    changes = word_counts(added).union(word_counts(removed).withColumn("uses", -F.col("uses")))
+    sums = changes.union(read_or_empty(store, WORDS).select("word", "uses")).groupBy("word")
+    _store_counts(store, sums.agg(F.sum("uses").alias("uses")).where("uses > 0"), PARQUET)
+
+
+def _store_counts(store: Store, counts: DataFrame, file_format: str) -> None:
     known = read_or_empty(store, WORDS)
     check = partial(refuse_repeats, known, "word_id", "word")
-    _, counts = in_parallel(store.spark, [check, partial(materialize, word_counts(documents))])
+    _, counts = in_parallel(store.spark, [check, partial(materialize, counts)])
     words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
     if "stem" in known.columns:
         store.replace({WORDS: stem_vocabulary(words)})

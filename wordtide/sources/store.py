@@ -15,6 +15,7 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -95,17 +96,22 @@ class Store:
         folders = files.matching(self.spark, f"{self.folder}/tables/*/*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in used]
 
-    def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
-        """Read a table. One that is missing is an error, or is empty if a schema is given."""
-        if not self.has(table):
-            if empty_schema is None:
-                raise FileNotFoundError(f"{self.folder} has no table {table!r}")
-            return literal_rows(self.spark, [], empty_schema)
-        entry = self._manifest["tables"][table]
-        scans = [
-            self._scan(self.paths(table, file_format), file_format, entry["schema"])
-            for file_format in sorted({part["format"] for part in entry["parts"]})
-        ]
+    def read(
+        self, table: str, empty_schema: str | None = None, parts: slice = slice(None)
+    ) -> DataFrame:
+        """Read a table, or a range of its :meth:`paths`.
+
+        One that is missing is an error, or is empty if a schema is given.
+        """
+        if not self.has(table) and empty_schema is None:
+            raise FileNotFoundError(f"{self.folder} has no table {table!r}")
+        entry = self._manifest["tables"].get(table, {"schema": empty_schema, "parts": []})
+        paths = defaultdict(list)
+        for part in entry["parts"][parts]:
+            paths[part["format"]].append(f"{self.folder}/{part['path']}")
+        if not paths:
+            return literal_rows(self.spark, [], entry["schema"])
+        scans = (self._scan(paths[kind], kind, entry["schema"]) for kind in sorted(paths))
         return reduce(DataFrame.unionByName, scans)
 
     def append(self, tables: Mapping[str, DataFrame], file_format: str = PARQUET) -> None:
