@@ -1,14 +1,17 @@
-"""Checks on a load: what does not line up between texts, catalog, registry and word list."""
+"""Checks on a load or an index: what does not line up between its tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import total
 from wordtide.operators.lookup import lookup
+from wordtide.operators.ngrams import word_columns
 
 
 def refuse_repeats(rows: DataFrame, *keys: str) -> None:
@@ -81,3 +84,97 @@ def unknown_words(documents: DataFrame, words: DataFrame) -> DataFrame:
     return per_word.join(known, F.lower("word") == F.col("lowercase"), "left").select(
         *per_word.columns, F.col("lowercase").isNotNull().alias("other_case_known")
     )
+
+
+def wide(column: str) -> Column:
+    """A count as a number that no sum of damaged values can overflow."""
+    return F.col(column).cast("decimal(28,0)")
+
+
+def malformation(width: int) -> Column:
+    """Why a row of ``(doc_id, n, w1, ..., uses)`` is no count, or null if it is one."""
+    n = F.col("n")
+    misplaced = (F.isnull(word) == (n > place) for place, word in enumerate(word_columns(width)))
+    return (
+        F.when(~n.between(1, width), "bad_level")
+        .when(F.isnull("doc_id"), "no_document")
+        .when(F.zeroifnull("uses") <= 0, "bad_uses")
+        .when(reduce(or_, misplaced), "bad_word_ids")
+    )
+
+
+def compare_shards(found: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Return ``(batch_id, n, agrees)``: whether both have the same ``ngram_rows`` and ``uses``."""
+    sums = ("ngram_rows", "uses")
+    signed = (
+        side.select("batch_id", "n", *((sign * wide(name)).alias(name) for name in sums))
+        for sign, side in ((1, found), (-1, recorded))
+    )
+    agrees = reduce(and_, (total(name) == 0 for name in sums)).alias("agrees")
+    return reduce(DataFrame.union, signed).groupBy("batch_id", "n").agg(agrees)
+
+
+def index_violations(
+    counts: DataFrame,
+    levels: Sequence[int],
+    shards: DataFrame,
+    words: DataFrame,
+    registry: DataFrame,
+    lengths: DataFrame,
+    **lists: DataFrame,
+) -> DataFrame:
+    """Return ``(rule, checked, violations)`` for the tables of an index.
+
+    Args:
+        counts: All ``levels``, as ``(doc_id, n, w1, ..., uses)``.
+        shards: The result of :func:`compare_shards`.
+        lists: Further tables that must have each counted ``doc_id``, named for what that means.
+    """
+    width = max(levels)
+    used = counts.select(F.explode(F.array(*word_columns(width))).alias("word_id")).dropna()
+    listed = words.select("word_id", F.lit(True).alias("listed")).distinct()
+    used = used.distinct().join(listed, "word_id", "left")
+
+    # A document with L words has at most L - n + 1 runs of n, and exactly L single words.
+    sums = counts.groupBy("doc_id", "n").agg(F.sum(wide("uses")).alias("uses"))
+    counted = F.when(F.col("n") == 1, F.col("uses")).alias("counted")
+    lists = {"registered": registry, **lists}
+    facts = [
+        sums.select("doc_id", "n", counted, (F.col("uses") + F.col("n") - 1).alias("needed")),
+        lengths.select("doc_id", F.zeroifnull("nwords").alias("nwords")),
+        *(table.select("doc_id", F.lit(True).alias(name)) for name, table in lists.items()),
+    ]
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    greatest = (F.max(name).alias(name) for name in known.columns[1:])
+    documents = known.groupBy("doc_id").agg(*greatest)
+    nwords, once = F.zeroifnull("nwords"), F.col("count") == 1
+    fits = F.zeroifnull("needed") <= nwords
+    if 1 in levels:
+        fits &= F.zeroifnull("counted") == nwords
+    results = [
+        _tally(words.groupBy("word_id").count(), word_ids_are_unique=once),
+        _tally(words.groupBy("word").count(), words_are_unique=once),
+        _tally(registry.groupBy("doc_id").count(), doc_ids_are_unique=once),
+        _tally(registry.groupBy("filename").count(), filenames_are_unique=once),
+        _tally(counts, counts_are_well_formed=malformation(width).isNull()),
+        _tally(shards, shards_match_their_totals=F.col("agrees")),
+        _tally(used, counted_words_are_listed=F.col("listed")),
+        _tally(
+            documents.dropna(how="all", subset=["n", "nwords"]),
+            counts_fit_document_lengths=fits,
+            **{f"counted_documents_are_{name}": F.col(name) for name in lists},
+        ),
+    ]
+    return reduce(DataFrame.union, results)
+
+
+def _tally(rows: DataFrame, **rules: Column) -> DataFrame:
+    results = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count("*").alias("checked"),
+            (F.count("*") - F.count_if(kept)).alias("violations"),
+        )
+        for name, kept in rules.items()
+    ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

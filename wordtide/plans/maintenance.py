@@ -1,27 +1,37 @@
-"""Jobs that keep a long-lived index sound: checking it, withdrawing documents, compacting."""
+"""Keeping a long-lived index right: checking, revising, withdrawing, backfilling, compacting."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.lookup import fits_broadcast, lookup
-from wordtide.operators.ngrams import word_columns
+from wordtide.operators import audit
+from wordtide.operators.documents import doc_lengths, latest_texts, narrowed_to, tokenize_documents
+from wordtide.operators.lookup import broadcast_if_small, lookup
+from wordtide.operators.ngrams import ngram_counts, word_columns
+from wordtide.operators.vocabulary import encode_tokens
+from wordtide.plans import shards
+from wordtide.plans.encoding import append_counts, batch_ledgers, start_run
 from wordtide.plans.layout import (
     CATALOG,
+    COVERAGE,
     FINISHED,
     LENGTHS,
     REGISTRY,
+    SHARD_TOTALS,
+    WAITING,
+    WITHDRAWN,
     WORDS,
-    counts_table,
+    IndexSettings,
+    encoded_table,
     read_counts,
     read_or_empty,
+    reports,
     stacked_counts,
+    stored_fields,
+    without_withdrawn,
 )
-from wordtide.plans.metadata import refresh_catalog
+from wordtide.plans.metadata import adjust_dictionaries, refresh_catalog
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
@@ -29,88 +39,143 @@ from wordtide.sources.store import Store
 def verify_index(store: Store) -> DataFrame:
     """Return ``(rule, checked, violations)`` for the rules that an index's tables must keep.
 
-    The jobs here cannot break them, but loaded shards and imported ids come from elsewhere. A shard
-    that was loaded twice, for one, gives documents more phrases than they have words.
+    Loaded shards and imported ids come from elsewhere, and files can be lost or cut later. Every
+    shard is therefore held against the totals recorded when it was written, and every document's
+    counts against its length.
     """
-    words, registry = read_or_empty(store, WORDS), read_or_empty(store, REGISTRY)
-    levels = sorted(read_counts(store))
-    counts = stacked_counts(store)
-    totals = [F.sum(F.when(F.col("n") == n, F.col("uses")).otherwise(0)) for n in levels]
-    finished = read_or_empty(store, FINISHED).select("filename", F.lit(True).alias("done"))
-    documents = (
-        counts.groupBy("doc_id")
-        .agg(F.array(*totals).alias("totals"))
-        .join(read_or_empty(store, LENGTHS), "doc_id", "left")
-        .join(registry.join(finished.distinct(), "filename", "left"), "doc_id", "left")
+    registry = read_or_empty(store, REGISTRY)
+    lists = {"finished": registry.join(read_or_empty(store, FINISHED), "filename", "left_semi")}
+    if store.has(CATALOG):
+        lists["catalogued"] = store.read(CATALOG)
+    return audit.index_violations(
+        stacked_counts(store),
+        IndexSettings.of(store).levels,
+        audit.compare_shards(shards.measure_shards(store), read_or_empty(store, SHARD_TOTALS)),
+        read_or_empty(store, WORDS),
+        registry,
+        read_or_empty(store, LENGTHS),
+        **lists,
     )
-    used_ids = counts.select(F.explode(F.array(*word_columns(levels[-1]))).alias("word_id"))
-    used_words = used_ids.dropna().distinct().join(words, "word_id", "left")
-
-    nwords = F.col("nwords")
-    fits = [
-        F.col("totals")[place] == nwords
-        if n == 1
-        else F.col("totals")[place] <= F.greatest(nwords - n + 1, F.lit(0))
-        for place, n in enumerate(levels)
-    ]
-    once = F.col("count") == 1
-    results = [
-        _tally(words.groupBy("word_id").count(), word_ids_are_unique=once),
-        _tally(words.groupBy("word").count(), words_are_unique=once),
-        _tally(registry.groupBy("doc_id").count(), doc_ids_are_unique=once),
-        _tally(registry.groupBy("filename").count(), filenames_are_unique=once),
-        _tally(used_words, counted_words_are_listed=F.col("word").isNotNull()),
-        _tally(
-            documents,
-            counted_documents_are_registered=F.col("filename").isNotNull(),
-            counted_documents_are_finished=F.col("done"),
-            counts_fit_document_lengths=reduce(and_, fits),
-        ),
-    ]
-    return reduce(DataFrame.union, results)
+
+
+def revise_documents(store: Store, texts: DataFrame) -> None:
+    """Count documents again from their latest ``(line_no, filename, text)`` row, keeping their ids.
+
+    The old counts are retracted rather than rewritten, and the word list is used as it is. Texts
+    that the index has not counted before are passed over.
+    """
+    latest = latest_texts(texts.select("line_no", "filename", "text"))
+    registered = latest.join(narrowed_to(texts)(store.read(REGISTRY)), "filename")
+    revised = materialize(registered.join(read_or_empty(store, LENGTHS), "doc_id", "left_semi"))
+    if revised.isEmpty():
+        return
+    with store.transaction():
+        start_run(store)
+        shards.retract_counts(store, revised)
+        _remove_rows(store, revised, {LENGTHS: "doc_id", FINISHED: "filename"})
+        mode = IndexSettings.of(store).mode
+        append_counts(store, tokenize_documents(revised, "doc_id", mode=mode))
+        _refresh_any_catalog(store)
 
 
 def withdraw_documents(store: Store, filenames: DataFrame) -> None:
-    """Take the counts of some filenames out of the index and mark them unfinished.
+    """Take some registered filenames out of an index for good, in one step and without their texts.
 
-    They keep their ids, and the next run counts them from their current text. This is how a revised
-    text gets in without a rebuild: the count tables are copied once, but nothing is recounted.
+    Their counts are retracted, their lengths, records and bridge rows go, and the totals of words
+    and categories fall. Their ids stay taken, and later deliveries cannot bring them back. The
+    retracted rows leave the current files at the next :func:`compact_index`.
     """
-    wanted = filenames.select("filename").distinct()
-    withdrawn = materialize(store.read(REGISTRY).join(wanted, "filename"))
-    small = fits_broadcast(withdrawn)
-    keys = {counts_table(n): "doc_id" for n in read_counts(store)}
-    keys |= {LENGTHS: "doc_id", FINISHED: "filename"}
-    remaining = {
-        table: lookup(store.read(table), withdrawn.select(key), key, "left_anti", small=small)
-        for table, key in keys.items()
-        if store.has(table)
-    }
+    registered = narrowed_to(filenames)(store.read(REGISTRY))
+    withdrawn = materialize(without_withdrawn(store, registered))
+    if withdrawn.isEmpty():
+        return
+    theirs = narrowed_to(withdrawn, "doc_id")
+    by_document = {entry.table for entry in stored_fields(store) if entry.anchor == "doc_id"}
+    tables = {LENGTHS, CATALOG, *by_document, *map(encoded_table, by_document - {CATALOG})}
     with store.transaction():
-        store.replace(remaining)
-        if store.has(CATALOG):
-            refresh_catalog(store)
+        if store.has(WORDS) and 1 in IndexSettings.of(store).levels:
+            _lower_word_totals(store, theirs(read_counts(store)[1]))
+        adjust_dictionaries(store, {table: theirs(store.read(table)) for table in by_document}, -1)
+        shards.retract_counts(store, withdrawn)
+        _remove_rows(store, withdrawn, dict.fromkeys(tables, "doc_id") | {WAITING: "filename"})
+        store.append({WITHDRAWN: withdrawn.select("filename")})
+        _refresh_any_catalog(store)
+
+
+def backfill_new_words(store: Store, documents: DataFrame) -> None:
+    """Give counted documents the phrases with words that were listed only after they were counted.
+
+    Word ids only grow, and each batch has recorded the highest one that it knew. A document whose
+    ``(filename, tokens)`` is missing, or no longer fits its stored length, is reported and left for
+    a later backfill or a revision. Old counts stay as they are, and a second run adds nothing.
+    """
+    words, last_id = store.read(WORDS), F.col("last_word_id")
+    outgrown = ~last_id.eqNullSafe(words.agg(F.max("word_id")).scalar())
+    batches = read_or_empty(store, COVERAGE).where(outgrown)
+    behind = (
+        lookup(read_or_empty(store, FINISHED), batches, "batch_id")
+        .join(store.read(REGISTRY), "filename")
+        .join(read_or_empty(store, LENGTHS), "doc_id")
+        .join(documents.select("filename", "tokens"), "filename", "left")
+        .withColumn("given", F.col("tokens").isNotNull())
+    )
+    encoded = materialize(encode_tokens(behind, words, key="doc_id"))
+    known_before = F.size(F.filter("tokens", lambda word_id: word_id <= last_id))
+    unchanged = F.col("given") & (known_before == F.zeroifnull("nwords"))
+    due = encoded.where(unchanged)
+
+    with store.transaction():
+        store.replace(reports(not_backfilled=encoded.where(~unchanged).select("filename")))
+        if due.isEmpty():
+            return
+        lengths = doc_lengths(due, "run_no")
+        _remove_rows(store, due, {LENGTHS: "doc_id", FINISHED: "filename"})
+        added = {n: _runs_with_new_words(due, n) for n in IndexSettings.of(store).levels}
+        shards.write_shards(store, added, ledgers={LENGTHS: lengths} | batch_ledgers(store, due))
+        _refresh_any_catalog(store)
 
 
 def compact_index(store: Store) -> None:
-    """Merge the parts that appends have left, and give each count file one range of first words.
+    """Merge the parts that appends have left, and drop the retracted counts from the files.
 
-    A search then opens a few files rather than a few pages of every file. The document id is part
-    of the range, so a very common word spreads over as many tasks as it needs.
+    A search then reads one range of files for a word, rather than one in every part.
     """
-    tables = {table: store.read(table) for table in store.tables if len(store.paths(table)) > 1}
-    for n, level in read_counts(store).items():
-        tables[counts_table(n)] = level.orderBy("w1", "doc_id")
-    store.replace(tables)
-
-
-def _tally(rows: DataFrame, **rules: Column) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(name).alias("rule"),
-            F.count("*").alias("checked"),
-            (F.count("*") - F.count_if(kept)).alias("violations"),
-        )
-        for name, kept in rules.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    counts = read_counts(store)
+    with store.transaction():
+        shards.forget_shards(store)
+        store.replace({t: store.read(t) for t in store.tables if len(store.paths(t)) > 1})
+        shards.write_shards(store, counts)
+        _refresh_any_catalog(store)
+
+
+def _runs_with_new_words(documents: DataFrame, n: int) -> DataFrame:
+    last_id = F.col("last_word_id")
+    affected = documents.where(last_id.isNull() | (F.array_max("tokens") > last_id))
+    counts = ngram_counts(affected.select("doc_id", last_id, "tokens"), [n])
+    is_new = last_id.isNull() | (F.array_max(F.array(*word_columns(n))) > last_id)
+    return counts.where(is_new).drop("n", "last_word_id")
+
+
+def _lower_word_totals(store: Store, removed: DataFrame) -> None:
+    """A list that was counted on another corpus may hold less than is removed; it stops at 0."""
+    sums = removed.groupBy(F.col("w1").alias("word_id")).agg(F.sum("uses").alias("removed"))
+    uses = F.greatest(F.col("uses") - F.zeroifnull("removed"), F.lit(0))
+    lowered = store.read(WORDS).join(sums, "word_id", "left").withColumn("uses", uses)
+    store.replace({WORDS: lowered.drop("removed")})
+
+
+def _remove_rows(store: Store, documents: DataFrame, keys: dict[str, str]) -> None:
+    """Rewrite narrow per-document tables, each given with its key, without some documents."""
+    unwanted = broadcast_if_small(documents.select("doc_id", "filename"))
+    tables = {table: store.read(table) for table in keys if store.has(table)}
+    store.replace(
+        {
+            table: rows.join(unwanted.select(keys[table]), keys[table], "left_anti").to(rows.schema)
+            for table, rows in tables.items()
+        }
+    )
+
+
+def _refresh_any_catalog(store: Store) -> None:
+    if store.has(CATALOG):
+        refresh_catalog(store)
