@@ -10,14 +10,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.helpers import rows_of, stopped_before_writing
+from tests.small_index import write_lines
+from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
-from wordtide.plans.layout import FINISHED, REGISTRY, SCHEMAS, WORDS, IndexSettings, stacked_counts
+from wordtide.operators.trends import Search, trend
+from wordtide.plans.layout import (
+    FINISHED,
+    REGISTRY,
+    SCHEMAS,
+    WORDS,
+    IndexSettings,
+    open_corpus,
+    stacked_counts,
+)
 from wordtide.streaming import inbox
 from wordtide.streaming.catalog import LIVE_CATALOG, stream_catalog_upsert
 from wordtide.streaming.feeds import stream_feed_volume
+from wordtide.streaming.index import stream_searchable_index
 from wordtide.streaming.ingest import ingest_text_stream
 from wordtide.streaming.trend import SEEN_RECORDS, stream_word_trend
-from wordtide.streaming.word_counts import CURRENT_TEXTS, stream_word_counts
+from wordtide.streaming.word_counts import VERSIONS, stream_word_counts
 
 TEXTS = "line_no bigint, filename string, text string"
 
@@ -81,10 +93,10 @@ def test_word_counts_follow_corrections_in_any_order(
 
     feed.send((7, "d1", "a new"), (1, "d2", "outdated"))
     feed.send((2, "d1", "outdated"), (3, "d3", "new new"))
-    with stopped_before_writing(CURRENT_TEXTS):
+    with stopped_before_writing(VERSIONS):
         stream_word_counts(store.reopen(), feed.stream)
     assert rows_of(stream_word_counts(store.reopen(), feed.stream)) == [("a", 2, 2), ("new", 3, 2)]
-    assert len(store.reopen().paths(CURRENT_TEXTS)) == 1
+    assert len(store.reopen().paths(VERSIONS)) == 1
 
 
 def test_a_corrected_record_keeps_the_id_of_its_first_arrival(spark, store, tmp_path):
@@ -150,9 +162,36 @@ def test_late_rows_correct_past_days_and_a_replayed_batch_adds_nothing(spark, st
     assert rows_of(store.reopen().read("report_unstamped_texts"), "line_no") == [(3,)]
 
 
-def test_a_batch_is_not_lost_silently_when_the_clock_has_gone_back(spark, store, tmp_path):
+def test_batches_merge_in_line_order_whatever_the_clock_did(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "texts")
+    feed.send((2, "d1", "b"))
     feed.send((1, "d1", "a"))
-    store.set("merged_until_texts", [2**62, 0])
-    with pytest.raises(RuntimeError, match="dated before"):
-        ingest_text_stream(store, feed.stream)
+    store.set("merged_batches_texts", [2**62])
+    ingest_text_stream(store, feed.stream)
+    assert rows_of(stacked_counts(store)) == [(1, 1, 1, 1)]
+
+
+def test_raw_lines_become_searchable_in_either_order_and_across_a_stop(spark, store, tmp_path):
+    def send(stream, name, *lines):
+        (tmp_path / stream).mkdir(exist_ok=True)
+        write_lines(tmp_path / stream / name, lines)
+
+    def follow():
+        paths = (f"{tmp_path}/texts", f"{tmp_path}/records")
+        stream_searchable_index(store.reopen(), *paths, [Field("series")])
+        rates = trend(open_corpus(store.reopen()), [Search("a")], ["series"])
+        return rows_of(rates, "series", "nwords", "hits")
+
+    send("texts", "1 [é]%20.txt", "early\ta b ?", "early\tb", "no tab")
+    send("records", "1", '{"filename":"late","series":"L"}', "{cut")
+    assert follow() == [("L", 0, 0)]
+
+    send("texts", "2", "late\ta a", "early\tb b b")
+    send("records", "2", '{"filename":"early","series":"E"}', '{"filename":"late","series":"X"}')
+    with stopped_before_writing("encoded_catalog"):
+        follow()
+    assert follow() == follow() == [("E", 2, 1), ("L", 2, 2)]
+    store = store.reopen()
+    assert rows_of(store.read(REGISTRY))[-2:] == [(8, "late"), (9, "early")]
+    assert rows_of(store.read("report_streamed_text_lines"), "status") == [("no_tab",)]
+    assert rows_of(store.read("report_streamed_catalog_lines"), "status") == [("bad_json",)]

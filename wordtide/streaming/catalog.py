@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
-from wordtide.operators.documents import attach_doc_ids, number_arrivals
+from wordtide.operators.documents import attach_doc_ids, narrowed_to, number_arrivals
 from wordtide.plans.layout import REGISTRY, read_or_empty, reports
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
-from wordtide.streaming.inbox import Inbox, append_to_log, rows_about
+from wordtide.streaming.inbox import Inbox, append_to_log
 
 LIVE_CATALOG = "live_catalog"
 
@@ -32,7 +32,7 @@ def _upsert_batch(store: Store, rows: DataFrame) -> None:
     registry = read_or_empty(store, REGISTRY)
     named_rows = rows.dropna(subset="filename").withColumn("versions", F.lit(1))
     latest = _latest_versions(named_rows, first_line_as="_first_line")
-    changes = materialize(attach_doc_ids(latest, rows_about(registry, rows)))
+    changes = materialize(attach_doc_ids(latest, narrowed_to(rows)(registry)))
 
     unregistered = changes.where(F.col("doc_id").isNull())
     arrivals = number_arrivals(

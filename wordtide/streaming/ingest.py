@@ -7,13 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.documents import attach_doc_ids, tokenize_documents, unseen_documents
+from wordtide.operators.documents import (
+    attach_doc_ids,
+    narrowed_to,
+    tokenize_documents,
+    unseen_documents,
+)
 from wordtide.operators.ranking import dedupe_by_key
 from wordtide.plans.encoding import append_counts
-from wordtide.plans.layout import FINISHED, REGISTRY, IndexSettings, read_or_empty, reports
+from wordtide.plans.layout import (
+    FINISHED,
+    REGISTRY,
+    IndexSettings,
+    read_or_empty,
+    reports,
+    without_withdrawn,
+)
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
-from wordtide.streaming.inbox import Inbox, rows_about
+from wordtide.streaming.inbox import Inbox
 
 
 def ingest_text_stream(store: Store, texts: DataFrame) -> None:
@@ -28,9 +40,10 @@ def ingest_text_stream(store: Store, texts: DataFrame) -> None:
 
 def _encode_batch(store: Store, rows: DataFrame) -> None:
     complete = F.col("filename").isNotNull() & F.col("text").isNotNull()
-    firsts = dedupe_by_key(rows.where(complete), "filename", keep="first")
-    unfinished = unseen_documents(firsts, rows_about(read_or_empty(store, FINISHED), rows))
-    pending = materialize(attach_doc_ids(unfinished, rows_about(store.read(REGISTRY), rows)))
+    firsts = without_withdrawn(store, dedupe_by_key(rows.where(complete), "filename", keep="first"))
+    narrowed = narrowed_to(rows)
+    unfinished = unseen_documents(firsts, narrowed(read_or_empty(store, FINISHED)))
+    pending = materialize(attach_doc_ids(unfinished, narrowed(store.read(REGISTRY))))
 
     registered = F.col("doc_id").isNotNull()
     mode = IndexSettings.of(store).mode

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from wordtide.functions.dates import YEAR, parse_partial_date, time_bucket
 from wordtide.functions.expressions import per_million
 from wordtide.functions.tokens import count_phrase
-from wordtide.operators.documents import tokenize_documents
+from wordtide.operators.documents import narrowed_to, tokenize_documents
 from wordtide.operators.ranking import dedupe_by_key
 from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans.layout import WORDS, IndexSettings
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
-from wordtide.streaming.inbox import Inbox, rows_about
+from wordtide.streaming.inbox import Inbox
 
 TREND = "live_trend"
 SEEN_TEXTS = "live_trend_texts"
@@ -60,7 +60,7 @@ def stream_word_trend(
 
 def _first_sightings(store: Store, rows: DataFrame, seen: str) -> DataFrame:
     firsts = dedupe_by_key(rows, "filename", keep="first").drop("line_no")
-    return firsts.join(rows_about(_read(store, seen), rows), "filename", "left_anti")
+    return firsts.join(narrowed_to(rows)(_read(store, seen)), "filename", "left_anti")
 
 
 def _measure(store: Store, texts: DataFrame, word: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _measure(store: Store, texts: DataFrame, word: str) -> DataFrame:
 def _pair_up(store: Store, arrivals: DataFrame, own_side: str, other_side: str) -> None:
     """Count the arrivals whose partner came earlier. Each pair is met once, by its later half."""
     arrivals = materialize(arrivals)
-    pairs = arrivals.join(rows_about(_read(store, other_side), arrivals), "filename")
+    pairs = arrivals.join(narrowed_to(arrivals)(_read(store, other_side)), "filename")
     gains = pairs.drop("filename").withColumn("texts", F.lit(1))
     sums = [F.sum(name).alias(name) for name in ("texts", "nwords", "hits")]
     store.replace({TREND: gains.unionByName(_read(store, TREND)).groupBy("year").agg(*sums)})

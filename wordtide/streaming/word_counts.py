@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.expressions import MAX_PUSHED_IDS, is_among
 from wordtide.functions.tokens import tokenize
-from wordtide.operators.documents import latest_texts
+from wordtide.operators.documents import latest_texts, narrowed_to
 from wordtide.operators.ngrams import ngram_counts
+from wordtide.operators.ranking import dedupe_by_key
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
-from wordtide.streaming.inbox import Inbox, append_to_log, rows_about
+from wordtide.streaming.inbox import Inbox, append_to_log
 
 WORD_COUNTS = "live_word_counts"
-CURRENT_TEXTS = "live_texts"
+VERSIONS = "live_text_versions"
+
+_VERSION_SCHEMA = "filename string, line_no bigint, digest binary, batch bigint"
 
 
 def stream_word_counts(store: Store, texts: DataFrame, mode: str = "words") -> DataFrame:
     """Merge the texts that have arrived into the stored ``(word, uses, texts)``, and return those.
 
     A row replaces its filename's text if its ``line_no`` is greater, whenever it arrives. The old
-    text's words are then taken out, and a word that is no longer used is removed.
+    text's words are then taken out, and a word that is no longer used is removed. A narrow table
+    says where each current text landed, and only a text that really changes is read again.
     """
-    stream = texts.select("line_no", "filename", "text").dropna()
-    Inbox(store, "word_counts", stream).drain(partial(_merge_batch, store, mode))
+    inbox = Inbox(store, "word_counts", texts.select("line_no", "filename", "text").dropna())
+    for batch in inbox.land():
+        with inbox.merging(batch) as rows:
+            _merge_batch(store, inbox, latest_texts(rows).withColumn("batch", F.lit(batch)), mode)
     return _stored_counts(store)
 
 
-def _merge_batch(store: Store, mode: str, rows: DataFrame) -> None:
-    stored = store.read(CURRENT_TEXTS, rows.schema.toDDL())
-    current = latest_texts(rows_about(stored, rows)).select(
-        "filename", F.col("line_no").alias("old_line_no"), F.col("text").alias("old_text")
+def _merge_batch(store: Store, inbox: Inbox, latest: DataFrame, mode: str) -> None:
+    versions = store.read(VERSIONS, _VERSION_SCHEMA)
+    known = _current(narrowed_to(latest)(versions)).select("filename", F.struct("*").alias("old"))
+    newer = materialize(
+        latest.join(known, "filename", "left")
+        .where(F.col("old").isNull() | (F.col("line_no") > F.col("old.line_no")))
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
-    newer = F.col("old_line_no").isNull() | (F.col("line_no") > F.col("old_line_no"))
-    changes = materialize(latest_texts(rows).join(current, "filename", "left").where(newer))
+    changed = newer.where(~F.col("digest").eqNullSafe(F.col("old.digest")))
+    replaced = _landed_texts(inbox, changed.where(F.col("old").isNotNull()).select("old.*"))
 
-    signed = F.create_map(F.lit(1), "text", F.lit(-1), "old_text")
-    versions = changes.select(F.explode(signed).alias("sign", "text")).dropna()
-    counts = ngram_counts(versions.select("sign", tokenize("text", mode).alias("tokens")), [1])
+    added = changed.select(F.lit(1).alias("sign"), "text")
+    signed = added.union(replaced.select(F.lit(-1), "text"))
+    counts = ngram_counts(signed.select("sign", tokenize("text", mode).alias("tokens")), [1])
     differences = counts.select(
         F.col("w1").alias("word"),
         (F.col("sign") * F.col("uses")).alias("uses"),
@@ -51,7 +59,21 @@ def _merge_batch(store: Store, mode: str, rows: DataFrame) -> None:
         .agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
     )
     store.replace({WORD_COUNTS: merged.where(F.col("uses") > 0)})
-    append_to_log(store, CURRENT_TEXTS, changes.select(*rows.columns), fold=latest_texts)
+    append_to_log(store, VERSIONS, newer.to(versions.schema), fold=_current)
+
+
+def _landed_texts(inbox: Inbox, versions: DataFrame) -> DataFrame:
+    """Read some versions' texts from their own batches; a few are found by the Parquet reader."""
+    [(batches,)] = versions.agg(F.collect_set("batch")).collect()
+    landed = inbox.rows_of(batches)
+    lines = [version.line_no for version in versions.take(MAX_PUSHED_IDS + 1)]
+    if len(lines) <= MAX_PUSHED_IDS:
+        landed = landed.where(is_among("line_no", lines))
+    return latest_texts(landed.join(versions, ["filename", "line_no"], "left_semi"))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return dedupe_by_key(versions, "filename", keep="last")
 
 
 def _stored_counts(store: Store) -> DataFrame:
