@@ -104,18 +104,22 @@ def buckets_of(value):
     return buckets
 
 
-class Integer(Decimal):
-    """A JSON number without fraction or exponent, which remembers how it was spelled."""
+class Number(Decimal):
+    """A JSON number, which remembers how it was spelled."""
 
     def __init__(self, spelling):
         self.spelling = spelling
 
 
+class Integer(Number):
+    """A JSON number without fraction or exponent."""
+
+
 def parse_line(line):
     """Return a catalog line's status, and its object if it is accepted."""
     try:
         record = json.loads(
-            line.replace("\t", ""), parse_int=Integer, parse_float=Decimal, parse_constant=int
+            line.replace("\t", ""), parse_int=Integer, parse_float=Number, parse_constant=int
         )
     except ValueError:
         record = None
@@ -133,7 +137,8 @@ def convert(value, value_type):
         if fits and abs(Decimal(value)) < Decimal("99999.99995"):
             return Decimal(value).quantize(Decimal("0.0001"), ROUND_HALF_UP) + 0
         return None
-    return value if isinstance(value, str) else getattr(value, "spelling", None)
+    spelled = isinstance(value, Number if value_type == "any number" else Integer)
+    return value if isinstance(value, str) else value.spelling if spelled else None
 
 
 def convert_list(value, value_type):
@@ -209,6 +214,28 @@ def guess_field_descriptions(folder):
             yield key, role, value_type, key not in lists, *counts
 
 
+def import_undescribed_catalog(folder):
+    records = list(_records(folder))
+    for key, role, value_type, unique, occurrences, different in guess_field_descriptions(folder):
+        if key != "searchstring":
+            timely = "time" if "date" in key or "time" in key else "etc"
+            role = "categorical" if occurrences >= 3 * different > 0 else timely
+        value_type = value_type.replace("character", "text")
+        kind = "integer" if value_type == "integer" and role != "categorical" else "any number"
+        cells = [
+            [convert(value, kind)] if unique else convert_list(value, kind) or []
+            for value in (record.get(key) for record in records)
+        ]
+        uses = Counter(value for values in cells for value in values if unique or value is not None)
+        ranking = sorted(uses, key=lambda value: (-uses[value], value is None, value))
+        ids = {value: place for place, value in enumerate(ranking, 1) if role == "categorical"}
+        for doc_id, (record, values) in enumerate(zip(records, cells), 1):
+            for pos, value in enumerate(values, 1):
+                if value is not None:
+                    cell = key, pos, str(value), role, value_type, ids.get(value)
+                    yield doc_id, record["filename"], *cell
+
+
 def supplement_from_json(folder):
     ids = dict(select(folder, "SELECT filename, doc_id FROM id_registry"))
     lines = "supplement_lines WHERE supplement = 'credits'"
@@ -227,8 +254,7 @@ def supplement_from_json(folder):
 
 
 def build_index_from_files(folder):
-    lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])
-    texts = {filename: text for _, _, filename, text in lines if filename is not None}
+    texts = dict(text_lines(folder))
     [air_date] = [field for field in _fields(folder) if field["field_name"] == "air_date"]
     for doc_id, record, ids, counts in _index(folder, texts):
         year = _derived(air_date, record).get("air_date_year")
@@ -237,6 +263,42 @@ def build_index_from_files(folder):
             yield doc_id, record["filename"], len(run), *words, uses, len(ids), year
 
 
+def withdraw_documents(folder):
+    closed = {line["filename"] for _, line in _accepted(folder) if line.get("rights") == "closed"}
+    words, gone, left = _ranked_words(dict(text_lines(folder))), Counter(), defaultdict(list)
+    for doc_id, filename, n, w1, *_, uses, _, _ in build_index_from_files(folder):
+        gone[n, w1] += uses * (filename in closed)
+        left[n, w1] += [] if filename in closed else [(doc_id, uses)]
+    for (n, w1), rows in left.items():
+        word, listed = words[w1 - 1]
+        sizes = len(rows), sum(uses for _, uses in rows), len(dict(rows))
+        yield n, w1, word, *sizes, gone[n, w1], listed - gone[1, w1]
+
+
+def merge_indexes(folder):
+    def extended(statement, names):
+        ids = dict(select(folder, statement))
+        new = [name for name in names if name not in ids]
+        return ids | {name: n for n, name in enumerate(new, max(ids.values(), default=0) + 1)}
+
+    yield from select(
+        folder,
+        "SELECT doc_id, filename, n, w1, w2, w3, w4, w5, w6, uses, "
+        "sum(uses * (n = 1)::INT) OVER (PARTITION BY doc_id), air_date_year FROM coded_counts "
+        "JOIN latest_texts USING (line_no) JOIN records USING (filename) "
+        "JOIN doc_ids USING (filename)",
+    )
+    words = [word for word, _ in _ranked_words(dict(text_lines(folder)))]
+    filenames = [record["filename"] for record in _records(folder)]
+    word_ids = extended("SELECT word, word_id FROM word_list", words)
+    doc_ids = extended("SELECT filename, doc_id FROM doc_ids", filenames)
+    recorded = {filename for (filename,) in select(folder, "SELECT filename FROM records")}
+    for _, filename, n, *run, uses, nwords, year in build_index_from_files(folder):
+        if filename not in recorded:
+            run = [old and word_ids[words[old - 1]] for old in run]
+            yield doc_ids[filename], filename, n, *run, uses, nwords, year
+
+
 def build_index_from_directory(folder):
     texts = dict(run_sql(folder, sql.statements(sql.FOLDER)["read_text_directory"])[1])
     for doc_id, record, ids, counts in _index(folder, texts):
@@ -308,6 +370,17 @@ def word_network_rank(folder):
     return zip(words, np.bincount(starts, minlength=len(words)).tolist(), ranks.tolist())
 
 
+def text_lines(folder):
+    """The filename and text of each accepted raw line, in order."""
+    lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])
+    return [(filename, text) for _, _, filename, text in lines if filename is not None]
+
+
+def _ranked_words(texts):
+    uses = Counter(token for text in texts.values() for token in tokens_of(text))
+    return sorted(uses.items(), key=lambda entry: entry[::-1], reverse=True)
+
+
 def _spelled_like(value, pattern):
     return isinstance(value, str) and re.fullmatch(pattern, value)
 
@@ -337,9 +410,7 @@ def _derived(field, record):
 
 def _index(folder, texts):
     documents = {filename: tokens_of(text) for filename, text in texts.items()}
-    uses = Counter(token for tokens in documents.values() for token in tokens)
-    ranking = sorted(uses, key=lambda word: (uses[word], word), reverse=True)
-    word_ids = {word: word_id for word_id, word in enumerate(ranking, 1)}
+    word_ids = {word: word_id for word_id, (word, _) in enumerate(_ranked_words(texts), 1)}
     for doc_id, record in enumerate(_records(folder), 1):
         ids = [word_ids[token] for token in documents.get(record["filename"], [])]
         yield doc_id, record, ids, sum((runs_of(ids, n) for n in range(1, 7)), Counter())

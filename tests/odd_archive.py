@@ -43,6 +43,18 @@ COLUMNS = {
         *_strings("phrase", "series", "genre", "time_measure", "words_collation"),
         ("smoothing_span", pa.int32()),
     ],
+    "stored_counts": [
+        *_strings("batch_id"),
+        ("n", pa.int32()),
+        *((name, pa.int64()) for name in "ngram_rows doc_id w1 w2 w3 w4 w5 w6 uses".split()),
+    ],
+    "stored_documents": [
+        *_LINE,
+        ("doc_id", pa.int64()),
+        *_strings("filename"),
+        ("nwords", pa.int64()),
+    ],
+    "stored_words": [*_LINE, ("word_id", pa.int64()), *_strings("word")],
 }
 
 WORDS = "the the the test test Test tests Tests tested snow of end a . , fair The day".split()
@@ -85,6 +97,8 @@ CATALOG_LINES = [
     '{"filename":"f/a b+%20é","n":true,"deep":{"b":[2.0,"x"],"a":1},"update_time":"a","empty":[]}',
     '{"filename":"empty","":1,"a.b`c":"dots","searchstring":["list"]}',
     '{"filename":"twice.txt"}',
+    *('{"filename":"d5","rights":["closed"]}', '{"filename":"retired","rights":"Closed"}'),
+    *('{"filename":"k3","rights":"closed"}', '{"filename":"closed","rights":"closed"}'),
     *('{"filename":7}', '{"filename":null}', '{"Filename":"k9"}', "{}"),
     *("", " ", "null", "7", '"text"', "[1, 2]", '[{"filename":"k9"}]', '{"filename":"k9"'),
     *('{"filename":"k9"} x', '{"filename":"k9"}{}', '{"filename":"k9"},{"end":0}]', '{"a":1}]'),
@@ -97,6 +111,7 @@ TEXT_LINES = [
     *(b"k1\told text", b"k1\tThe cat\tsat.\rThe cat ran.", b"k2\t", b"\tno key", b"", b"no tab"),
     *(b"k3\tbad \xff\xfe", b"bad\xc3\ttext", b"k4\t\xed\xa0\x80", b"k5\t\xc0\xaf", b"\xf0\tx\ty"),
     *(b"stray\tcat cat", "\ufeffk6\tcafé".encode(), b"\xff"),
+    *(b"d5\tthe test", b"retired\tthe cat test", b"closed\tThe cat hid"),
 ]
 
 TEXT_FILES = {
@@ -109,6 +124,9 @@ TEXT_FILES = {
     "empty.txt": b"",
     "f/a b+%20é.txt": b"two odd",
     "stray.txt": b"one",
+    "_b.txt": b"underscore",
+    ".c.txt": b"dot",
+    "_d/.e/folder.txt/f.txt": b"deep",
 }
 
 SUPPLEMENTS = {
@@ -137,6 +155,33 @@ SUPPLEMENTS = {
 }
 
 
+def _count(batch, doc_id, words, uses, n=None):
+    return batch, n or len(words), None, doc_id, *words, *[None] * (6 - len(words)), uses
+
+
+def _total(batch, n, rows, uses):
+    return batch, n, rows, *[None] * 7, uses
+
+
+# Batches a and b are whole, and c has lost a row. Each filename says what its document shows.
+STORED_DOCUMENTS = [
+    *((1, "kept", 3), (1, "second line", 9), (2, "kept", 1), (3, "empty", None), (4, "lost", 2)),
+    *((5, "wrong length", 2), (6, "repeated phrase", 3), (7, "ambiguous word", 1)),
+    *((8, "unknown word", 1), (9, "in a cut batch", 1)),
+]
+STORED_WORDS = [(1, "a"), (1, "a"), (2, "b"), (3, "x"), (3, "y"), (4, "a")]
+STORED_COUNTS = [
+    *[_count("a", 1, [1], 2)] * 2,
+    *(_count("a", 1, [4], 1), _count("a", 1, [1, 4], 1), _count("a", 2, [1], 1)),
+    *(_count("a", 5, [1], 1), _count("a", 6, [2], 1), _count("a", 6, [2], 2)),
+    *(_count("a", 7, [3], 1), _count("a", 8, [77], 1), _count("a", 99, [1], 1)),
+    *(_count("a", 1, [2], 0), _count("a", None, [2], 1), _count("a", 1, [2, 2], 1, n=1)),
+    _count("a", 1, [2] * 6, 1, n=7),
+    *(_total("a", 1, 4, 5), _total("a", 1, 5, 6), _total("a", 2, 1, 1), _total("a", 3, 0, None)),
+    *(_count("b", 1, [2], 3), _total("b", 1, 1, 3), _count("c", 9, [1], 1), _total("c", 1, 2, 2)),
+]
+
+
 def odd_tables():
     """Return the rows of every table: hand-picked oddities, and enough bulk to pass thresholds."""
     chance = random.Random(7)
@@ -215,6 +260,9 @@ def odd_tables():
             *((2 * place + 2, word, 100 - place) for place, word in enumerate(listed)),
             *((1_500_000, "no", 1), (2**33, "alpha", 1)),
         ],
+        "stored_counts": STORED_COUNTS,
+        "stored_documents": _numbered(STORED_DOCUMENTS),
+        "stored_words": _numbered(STORED_WORDS),
         "saved_searches": _numbered(
             [
                 ("test", None, None, "air_date_year", "Case_Sensitive", 0),

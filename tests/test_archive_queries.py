@@ -57,8 +57,20 @@ def test_open_ended_query_has_rows_unless_there_is_no_input(results, name, archi
     assert bool(rows) == (archive == "odd")
 
 
-@every_archive
+@pytest.mark.parametrize("archive", ["odd", "empty"])
 @pytest.mark.parametrize("name", ["verify_index"])
-def test_a_fresh_index_breaks_no_rule(results, name, archive):
+def test_the_audit_counts_each_kind_of_damage(results, name, archive):
     _, rows = results[name, archive].result()
-    assert [row.violations for row in rows] == [0] * 8
+    damage = {
+        "word_ids_are_unique": 2,
+        "words_are_unique": 1,
+        "doc_ids_are_unique": 1,
+        "filenames_are_unique": 1,
+        "counts_are_well_formed": 4,
+        "shards_match_their_totals": 3,
+        "counted_words_are_listed": 1,
+        "counts_fit_document_lengths": 4,
+        "counted_documents_are_registered": 2,
+    }
+    expected = damage if archive == "odd" else dict.fromkeys(damage, 0)
+    assert {row.rule: row.violations for row in rows} == expected

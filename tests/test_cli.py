@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import rows_of, texts_table
-from tests.test_index import DESCRIPTIONS, RECORDS, TEXTS, write_lines
+from tests.small_index import DESCRIPTIONS, RECORDS, TEXTS, write_lines
 from wordtide.cli import main
 from wordtide.functions.expressions import literal_rows
 from wordtide.sources.store import Store
@@ -30,7 +30,7 @@ def test_build_enrich_and_search(spark, run, tmp_path, capsys):
     write_lines(tmp_path / "authors", ["\ufeffauthor\tcountry\r", "Ada\tUK\r"])
     write_lines(tmp_path / "tags", ["filename\ttag", "d1\tlive", "d2\tlive"])
     run("build @index --texts @texts --catalog @catalog --fields @fields --levels 1 2")
-    run("tsv-to-json @authors @authors.json")
+    run("tsv-to-json @authors @authors.json --crlf")
     run("supplement @index authors @authors.json --json author")
     run("add-tags @index @tags")
     run(
@@ -59,19 +59,21 @@ def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
 
     run(f"import-ids @index --registry {registry}")
     run(f"load-counts @index --word-list {words} --shards {shards}")
-    write_lines(tmp_path / "revised", ["d2"])
-    run("withdraw @index @revised")
-    texts_table(spark, ("d2", "cat hat")).write.parquet(f"{tmp_path}/deliveries")
+    write_lines(tmp_path / "revised", ["d2\tcat hat"])
+    run("revise @index --texts @revised")
+    write_lines(tmp_path / "closed", ["d3"])
+    run("withdraw @index @closed")
+    texts_table(spark, ("d3", "hat"), ("d5", "cat")).write.parquet(f"{tmp_path}/deliveries")
     run("load-metadata @index --catalog @catalog --fields @fields")
     run("load-metadata @index --catalog @catalog")
     run("ingest @index @deliveries")
-    for command in ("stem", "compact"):
-        run(f"{command} @index")
+    for command in ("stem @index", "backfill @index --texts @texts", "compact @index"):
+        run(command)
     run("verify @index --output @rules")
     run("trend @index cat --by date_year --output @rates")
 
     rates = rows_of(spark.read.parquet(f"{tmp_path}/rates"), "date_year", "per_million")
-    assert rates == [(1970, 500_000.0), (2000, 250_000.0), (None, None)]
+    assert rates == [(1970, 500_000.0), (2000, 250_000.0), (None, 1e6)]
     assert spark.read.parquet(f"{tmp_path}/rules").where("violations > 0").isEmpty()
 
 

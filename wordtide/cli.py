@@ -36,6 +36,8 @@ from wordtide.plans.layout import (
     open_corpus,
     time_measures,
 )
+from wordtide.plans.merging import merge_indexes
+from wordtide.plans.salvage import salvage_index
 from wordtide.queries import all_queries
 from wordtide.sources.catalog import read_catalog, read_field_descriptions, write_catalog_json
 from wordtide.sources.lines import read_lines
@@ -44,6 +46,7 @@ from wordtide.sources.tsv import read_headerless_tsv, read_tsv
 from wordtide.streaming.catalog import stream_catalog_upsert
 from wordtide.streaming.feeds import stream_feed_volume
 from wordtide.streaming.inbox import read_deliveries
+from wordtide.streaming.index import stream_searchable_index
 from wordtide.streaming.ingest import ingest_text_stream
 from wordtide.streaming.trend import stream_word_trend
 from wordtide.streaming.word_counts import stream_word_counts
@@ -103,6 +106,7 @@ FORMAT = option("--format", choices=(TSV, PARQUET), default=TSV, help="format of
 ESCAPED = option(
     "--unescaped", dest="escaped", action="store_false", help="the TSV files use no escapes"
 )
+CRLF = option("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
 TEXTS = (
     option("--texts", help="file, folder or glob of 'filename TAB text' lines"),
     option("--text-directory", help="tree of .txt files, used if there are no text lines"),
@@ -129,10 +133,16 @@ def build(spark: SparkSession, args: Namespace) -> None:
     index.build_index(store, _collection(spark, args), _settings(store, args), args.stage)
 
 
-@command(INDEX, CATALOG, FIELDS, *TEXTS)
+@command(
+    INDEX,
+    CATALOG,
+    FIELDS,
+    *TEXTS,
+    option("--whole", action="store_true", help="this is all input so far; recount word totals"),
+)
 def append(spark: SparkSession, args: Namespace) -> None:
-    """Count the documents that are new since the last run, keeping all ids and counts."""
-    index.append_documents(Store(spark, args.index), _collection(spark, args))
+    """Add a delivery of texts and records, keeping all that the index has."""
+    index.append_documents(Store(spark, args.index), _collection(spark, args), args.whole)
 
 
 @command(INDEX, CATALOG, FIELDS, *TEXTS, *SETTINGS)
@@ -212,16 +222,28 @@ def derive_catalog(spark: SparkSession, args: Namespace) -> None:
     metadata.derive_catalog(Store(spark, args.index), collection.catalog, collection.fields)
 
 
-@command(CATALOG, option("--fields", required=True, help="file to write, if absent"), *RESULT)
+@command(INDEX, CATALOG)
+def import_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Load a catalog without descriptions; only fields whose values repeat become categories."""
+    metadata.import_undescribed_catalog(Store(spark, args.index), read_catalog(spark, args.catalog))
+
+
+@command(
+    CATALOG,
+    option("--fields", required=True, help="file to write, if absent"),
+    option("--cautious", action="store_true", help="hide the fields whose values do not repeat"),
+    *RESULT,
+)
 def guess_fields(spark: SparkSession, args: Namespace) -> DataFrame:
     """Guess field descriptions from a catalog."""
-    return metadata.guess_field_descriptions(read_catalog(spark, args.catalog), args.fields)
+    catalog = read_catalog(spark, args.catalog)
+    return metadata.guess_field_descriptions(catalog, args.fields, args.cautious)
 
 
-@command(option("files", help="headed TSV files"), option("folder", help="new folder"))
+@command(option("files", help="headed TSV files"), option("folder", help="new folder"), CRLF)
 def tsv_to_json(spark: SparkSession, args: Namespace) -> None:
     """Convert headed TSV files to JSON Lines."""
-    write_catalog_json(read_tsv(spark, args.files), args.folder)
+    write_catalog_json(read_tsv(spark, args.files, crlf=args.crlf), args.folder)
 
 
 @command(
@@ -230,6 +252,7 @@ def tsv_to_json(spark: SparkSession, args: Namespace) -> None:
     option("files", help="headed TSV files, whose first column is the anchor"),
     option("--json", metavar="ANCHOR", help="read JSON Lines instead, with this key as anchor"),
     FIELDS,
+    CRLF,
 )
 def supplement(spark: SparkSession, args: Namespace) -> None:
     """Add fields to documents, or to the values of another field."""
@@ -239,14 +262,14 @@ def supplement(spark: SparkSession, args: Namespace) -> None:
         lines = read_lines(spark, args.files)
         supplements.supplement_from_json(store, args.name, lines, args.json, fields)
     else:
-        records = read_tsv(spark, args.files)
+        records = read_tsv(spark, args.files, crlf=args.crlf)
         supplements.supplement_from_tsv(store, args.name, records, fields=fields)
 
 
-@command(INDEX, option("files", help="headed TSV files of anchor and label"))
+@command(INDEX, option("files", help="headed TSV files of anchor and label"), CRLF)
 def add_tags(spark: SparkSession, args: Namespace) -> None:
     """Add a many-to-many category."""
-    supplements.add_tags(_existing_index(spark, args), read_tsv(spark, args.files))
+    supplements.add_tags(_existing_index(spark, args), read_tsv(spark, args.files, crlf=args.crlf))
 
 
 @command(INDEX)
@@ -262,6 +285,18 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_text_stream(_existing_index(spark, args), texts)
 
 
+@command(
+    INDEX,
+    option("--texts", required=True, help="folder in which files of text lines arrive"),
+    option("--catalog", required=True, help="folder in which JSON Lines files arrive"),
+    option("--fields", required=True, help="field descriptions"),
+)
+def follow_index(spark: SparkSession, args: Namespace) -> None:
+    """Make the raw texts and records that have arrived since the last call searchable."""
+    fields = read_field_descriptions(spark, args.fields)
+    stream_searchable_index(_existing_index(spark, args), args.texts, args.catalog, fields)
+
+
 @command(INDEX, TEXT_DELIVERIES, *RESULT)
 def follow_words(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the live word counts up to the new and corrected texts that have arrived."""
@@ -293,14 +328,48 @@ def follow_trend(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(INDEX, option("filenames", help="file with one filename per line"))
 def withdraw(spark: SparkSession, args: Namespace) -> None:
-    """Take documents' counts out, so that the next run counts their revised texts."""
+    """Take documents and their records out of the index for good."""
     filenames = read_lines(spark, args.filenames).select(F.col("line").alias("filename"))
     maintenance.withdraw_documents(_existing_index(spark, args), filenames)
 
 
+@command(INDEX, *TEXTS)
+def revise(spark: SparkSession, args: Namespace) -> None:
+    """Count documents again from their revised texts."""
+    maintenance.revise_documents(_existing_index(spark, args), _collection(spark, args).texts.rows)
+
+
+@command(INDEX, *TEXTS)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Count into old documents the words that were listed after them."""
+    store = _existing_index(spark, args)
+    documents = _collection(spark, args).documents(IndexSettings.of(store).mode)
+    maintenance.backfill_new_words(store, documents)
+
+
+@command(INDEX, option("other", help="the second index"), option("folder", help="new folder"))
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Combine two indexes into a new one that keeps the ids of the first."""
+    other = _existing_index(spark, Namespace(index=args.other))
+    merge_indexes(_existing_index(spark, args), other, Store(spark, args.folder))
+
+
+@command(
+    INDEX,
+    *(
+        option(f"--{name}", required=True, help=f"Parquet table of the damaged {name}")
+        for name in ("counts", "totals", "documents", "words")
+    ),
+)
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Make a new index of what can be trusted in damaged shards."""
+    tables = map(spark.read.parquet, (args.counts, args.totals, args.documents, args.words))
+    salvage_index(*tables, Store(spark, args.index))
+
+
 @command(INDEX)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the parts that appends have left, and cluster the counts by first word."""
+    """Merge the parts that appends have left, and drop retracted counts from the files."""
     maintenance.compact_index(_existing_index(spark, args))
 
 
@@ -355,13 +424,20 @@ def trend(spark: SparkSession, args: Namespace) -> DataFrame:
     return rates.orderBy("phrase", *map(named, args.by))
 
 
-@command(INDEX, option("searches", help="Parquet table of searches"), option("folder"), *RESULT)
+@command(
+    INDEX,
+    option("searches", help="Parquet table of searches"),
+    option("folder"),
+    option("--facets", nargs="+", help="categories to count the hits by, instead of over time"),
+    *RESULT,
+)
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of saved searches into a folder, reporting the invalid ones there."""
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
     saved = spark.read.parquet(args.searches)
-    return searches.run_saved_searches(
-        _existing_index(spark, args), saved, Store(spark, args.folder)
-    )
+    if args.facets:
+        return searches.search_facet_counts(store, saved, args.facets, output)
+    return searches.run_saved_searches(store, saved, output)
 
 
 @command(INDEX, option("name", choices=STUDIES), option("arguments", nargs="*"), *RESULT)

@@ -14,11 +14,11 @@ from wordtide.operators.catalog import first_records, project_catalog
 from wordtide.operators.documents import latest_texts, tokenize_documents
 from wordtide.operators.supplements import anchored_cells, supplement_rows
 from wordtide.operators.text_corpus import TextCorpus
-from wordtide.plans.index import Collection
-from wordtide.plans.layout import FINISHED, REGISTRY, WORDS
+from wordtide.plans.index import Collection, build_index, rebuild_index
+from wordtide.plans.layout import FINISHED, REGISTRY, WORDS, IndexSettings
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, Store
-from wordtide.sources.tsv import parse_headed_tsv
+from wordtide.sources.tsv import read_tsv
 
 AIR_DATE = Field("air_date", TIME, derived=BUCKETS)
 SERIES = Field("series")
@@ -56,6 +56,12 @@ SCHEMAS = {
         "search_id bigint, phrase string, series string, genre string, time_measure string, "
         "words_collation string, smoothing_span int"
     ),
+    "stored_counts": (
+        "batch_id string, n int, ngram_rows bigint, doc_id bigint, w1 bigint, w2 bigint, "
+        "w3 bigint, w4 bigint, w5 bigint, w6 bigint, uses bigint"
+    ),
+    "stored_documents": "line_no bigint, doc_id bigint, filename string, nwords bigint",
+    "stored_words": "line_no bigint, word_id bigint, word string",
 }
 
 # The archive tables that hold what an earlier run left, by the index table that each one starts.
@@ -98,11 +104,28 @@ class Archive:
         """A table of transcripts and the catalog, as the input of an index."""
         return Collection.from_tables(self.table(texts), self.table("catalog_records"), FIELDS)
 
+    def raw_collection(self, from_directory: bool = False) -> Collection:
+        """The raw text lines or the folder tree, with their JSON catalog and its descriptions."""
+        metadata = map(self.path, ("catalog_lines", "field_descriptions"))
+        lines = None if from_directory else self.path("text_lines")
+        return Collection.from_files(self.spark, *metadata, lines, self.path("text_files"))
+
+    def built_index(self, collection: Collection, settings: IndexSettings | None = None) -> Store:
+        """Build a new index of a collection, and reopen it."""
+        store = self.new_store()
+        build_index(store, collection, settings)
+        return store.reopen()
+
+    def rebuilt_index(self, collection: Collection) -> Store:
+        """Index a collection under the earlier run's word ids and document ids, and reopen it."""
+        store = self.new_store(WORDS, REGISTRY)
+        rebuild_index(store, collection)
+        return store.reopen()
+
     @cached_property
     def all_tsv_records(self) -> DataFrame:
         """The records in the TSV files of all supplements."""
-        lines = self.table("supplement_lines")
-        return parse_headed_tsv(lines.where(F.col("source_file").endswith(".tsv")))
+        return read_tsv(self.spark, self.path("supplement_lines"), ending=".tsv")
 
     def tsv_records(self, supplement: str) -> DataFrame:
         return self.all_tsv_records.where(F.col("supplement") == supplement)

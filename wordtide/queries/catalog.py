@@ -7,16 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.fields import named
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import audit, catalog, categories, documents
+from wordtide.operators.lookup import lookup
 from wordtide.plans import metadata
 from wordtide.plans.encoding import measure_documents
-from wordtide.plans.layout import CATALOG, REGISTRY, WORDS, encoded_table, stored_fields
+from wordtide.plans.layout import (
+    CATALOG,
+    REGISTRY,
+    WORDS,
+    dictionary_table,
+    encoded_table,
+    stored_fields,
+)
 from wordtide.queries.archive import AIR_DATE, CATEGORIES, FIELDS, GENRE, Archive
 from wordtide.runtime import scratch_folder
 from wordtide.sources.catalog import read_catalog, read_field_descriptions
 from wordtide.sources.lines import Intake
-from wordtide.sources.store import TSV
+from wordtide.sources.store import TSV, Store
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,18 +129,15 @@ def prepare_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         read_catalog(spark, archive.path("catalog_lines")),
         read_field_descriptions(spark, archive.path("field_descriptions")),
     )
-    store = store.reopen()
-    records = store.read(CATALOG)
-    schema = "doc_id bigint, filename string, field_name string, pos int, field_value string"
-    listings = [literal_rows(spark, [], schema)]
-    for entry in stored_fields(store):
-        if entry.field.unique:
-            rows = records.withColumn("pos", F.lit(1))
-        else:
-            rows = store.read(entry.table).join(records.select("doc_id", "filename"), "doc_id")
-        value = entry.field.column.cast("string")
-        listings.append(rows.select("doc_id", "filename", F.lit(entry.field.name), "pos", value))
-    return reduce(DataFrame.union, listings).dropna(subset="field_value")
+    return _stored_values(store.reopen()).drop("datatype", "value_type", "value_id")
+
+
+def import_undescribed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON catalog by cautious guesses alone, and list every stored value with its id."""
+    archive = Archive(spark, data_dir)
+    store = archive.new_store()
+    metadata.import_undescribed_catalog(store, read_catalog(spark, archive.path("catalog_lines")))
+    return _stored_values(store.reopen())
 
 
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +150,25 @@ def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = [f"air_date_{unit}" for unit in ("year", "month", "week", "day")]
     encoded = store.reopen().read(encoded_table(CATALOG))
     return encoded.select("doc_id", "nwords", "series__id", "speaker__id", *buckets)
+
+
+def _stored_values(store: Store) -> DataFrame:
+    records = store.read(CATALOG)
+    schema = (
+        "doc_id bigint, filename string, field_name string, pos int, field_value string, "
+        "datatype string, value_type string, value_id bigint"
+    )
+    listings = [literal_rows(store.spark, [], schema)]
+    for entry in stored_fields(store):
+        field, value_id = entry.field, F.lit(None)
+        if field.unique:
+            rows = records.select("doc_id", "filename", F.lit(1).alias("pos"), field.column)
+        else:
+            rows = store.read(entry.table).join(records.select("doc_id", "filename"), "doc_id")
+        if store.has(dictionary_table(field.name)):
+            labels = categories.category_labels(store.read(dictionary_table(field.name)), field)
+            rows, value_id = lookup(rows, labels, field.name), named(field.id_name)
+        value = field.column.cast("string")
+        cells = (field.catalog_key, F.col("pos"), value, field.role, field.value_type, value_id)
+        listings.append(rows.select("doc_id", "filename", *map(F.lit, cells)))
+    return reduce(DataFrame.union, listings).dropna(subset="field_value")

@@ -3,7 +3,8 @@ WITH early AS (
     WHERE load_no <= 1 AND text IS NOT NULL GROUP BY filename
 )
 SELECT doc_id, filename, (sum(uses) FILTER (n = 1))::BIGINT AS nwords,
-    if(early_text = text, 1, 2) AS run_no, count(n) AS ngram_rows
+    CASE WHEN early_text = text THEN 1 WHEN early_text <> text THEN 2 ELSE 3 END AS run_no,
+    count(n) AS ngram_rows
 FROM latest_texts JOIN id_registry USING (filename)
 LEFT JOIN early USING (filename) LEFT JOIN coded_counts USING (line_no)
 GROUP BY doc_id, filename, run_no

@@ -43,9 +43,17 @@ def exchange_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every delivered transcript on one line."""
-    rows = Archive(spark, data_dir).table("transcripts")
-    return rows.select("line_no", "filename", tokens.clean_text(F.col("text")).alias("text"))
+    """Decode every raw line and file to one line of text, or to BADDATA if it is not UTF-8."""
+
+    def cleaned(table: str, key: str, raw: str) -> DataFrame:
+        return spark.read.parquet(Archive(spark, data_dir).path(table)).select(
+            F.lit(table).alias("source"),
+            F.col(key).cast("string").alias("key"),
+            tokens.clean_text(F.col(raw)).alias("text"),
+        )
+
+    lines = cleaned("text_lines", "line_no", "line")
+    return lines.union(cleaned("text_files", "file_path", "file_bytes"))
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def supplement_from_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the shelving files, and list every registered document with its shelf and plays."""
     archive = Archive(spark, data_dir)
     store = archive.new_store(REGISTRY)
-    supplements.supplement_from_tsv(store, "shelving", archive.tsv_records("shelving"), "filename")
+    supplements.supplement_from_tsv(store, "shelving", archive.tsv_records("shelving"))
 
     store, table = store.reopen(), supplement_table("shelving")
     labels = _columns(store, table, "doc_id bigint, shelf string, plays string")
@@ -70,7 +70,7 @@ def add_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the tag files, and list each kept line with its tag's id and count."""
     archive = Archive(spark, data_dir)
     store = archive.new_store(REGISTRY)
-    supplements.add_tags(store, archive.tsv_records("tags"), anchor="doc_id", name="tag")
+    supplements.add_tags(store, archive.tsv_records("tags"))
 
     store, bridge = store.reopen(), encoded_table(bridge_table("tag"))
     tagged = _columns(store, bridge, "line_no bigint, doc_id bigint, tag__id bigint")
