@@ -1,5 +1,7 @@
 """What all operators promise: empty tables, repeated rows, nulls and clashing column names."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,8 +38,19 @@ CLASHING = """
 """.split()
 
 
-@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)
-def test_awkward_tables(spark, operator):
+@pytest.fixture(scope="module")
+def checks(spark):
+    """Check all operators side by side, since each spends most of its time waiting."""
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(check, spark, operator) for name, operator in OPERATORS.items()}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_awkward_tables(checks, name):
+    checks[name].result()
+
+
+def check(spark, operator):
     # The last text is deliberately not UTF-8.
     copy = (1, prose(0, 100).encode(), "en")
     rows = [copy, copy, (1, b"", None), (None, None, None), (2, b"http://a.net/ \xff\xfe", "fr")]

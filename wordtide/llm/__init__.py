@@ -2,7 +2,8 @@
 
 Operators take a DataFrame and the name of its text column. Most return the same rows with result
 columns added; an input column that has the name of a result column is replaced by it. A repeated
-row gets its result once per repeat, and an empty table gives an empty table.
+row gets its result once per repeat, and an empty table gives an empty table. Texts of any length
+are processed whole, though each must fit in one task's memory.
 """
 
 from wordtide.runtime import ship_with_tasks

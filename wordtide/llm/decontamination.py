@@ -44,6 +44,7 @@ def find_benchmark_items(
 
     Null texts quote nothing. Null items and those under ``min_words``, which would match by chance,
     are not looked for. A repeated item counts once, and an empty benchmark gives empty lists.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
 
     Args:
         benchmark: A table of ``item_id`` and ``text``.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
@@ -47,10 +50,19 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the block that turns the setting on turns it off, so blocks in threads may overlap."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")

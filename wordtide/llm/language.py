@@ -124,6 +124,7 @@ def identify_language(
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model has
     learned no language. A tie, as for a script that no language uses, goes to the first name.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     return with_fields(docs, model.predict(text_of(text_column)))
 

@@ -42,6 +42,7 @@ def encode_pieces(
     ``alpha``: 0 makes all alike, and a large value picks the likeliest. The draw depends only on
     the text, the row's key (which may be null) and ``seed``, so retries and repeated rows agree.
     Null and empty texts have no pieces. ``round_trip`` says that decoding gave the text back.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     model = PieceModel(model_file, alpha)
 

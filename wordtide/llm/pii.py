@@ -87,6 +87,7 @@ def find_personal_data(
     Well-formed email addresses, IP addresses, card numbers and international phone numbers are
     ``base`` spans and always reported, even where they overlap. The classifier, by default fitted
     on ``docs``, adds spans that lie inside no other. A null or empty text has none.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     classifier = classifier or SpanClassifier.fit(docs, text_column)
     return docs.withColumn("pii_spans", classifier.spans(text_of(text_column)))

@@ -59,6 +59,7 @@ def judge_quality(
 
     A null text is empty: all its counts are 0, and a ratio to 0 breaks no rule. A value exactly on
     a threshold passes. Rows are judged one by one, with no shuffle.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
 
     def verdict(counts: Column) -> Column:

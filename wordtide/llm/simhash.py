@@ -55,6 +55,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the least
     id that links reach. Null and wordless texts link like any others. Rows are grouped by their
     texts alone, even if they share an id; a group whose ids are all null has a null component.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     prints = _fingerprinted(docs, id_column, text_column, shingle_words)
     return prints.join(_leaders(prints, max_distance), "fingerprint").select(

@@ -36,6 +36,7 @@ def remove_repeated_words(
     Adds ``n_words``, ``n_removed``, ``removed_spans`` (maximal ranges of words, end exclusive) and
     ``kept``, the other words joined by single spaces. ``max_bucket_passages`` bounds the memory of
     a task and does not change the result.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     marked = _WindowCounts(window_words, max_bucket_passages).with_spans(docs, text_column)
     cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(minimisers.SPANS))

@@ -33,6 +33,7 @@ def remove_repeated_bytes(
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal byte ranges, end exclusive) and
     ``kept``. That is binary, since a cut may fall inside a character. ``max_bucket_passages``
     bounds the memory of a task and does not change the result.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     marked = _LongMatches(min_bytes, max_bucket_passages).with_spans(docs, text_column)
     cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(minimisers.SPANS))

@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
 
     Nothing is added, padded or cut off. A special token's string inside a text counts as that one
     token, and a null text has none. The file is read where the job is submitted.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     counter = TokenCounter(tokenizer_file)
     tokens = arrays.over_chunks(counter.count, "bigint", text_of(text_column), size=_CHUNK_BYTES)

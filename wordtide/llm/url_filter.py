@@ -54,6 +54,7 @@ def filter_urls(
     The longest rule that fits decides; of equally long ones, a block. Without a rule, a page is
     blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust. A null URL or one
     without ``://`` has an empty host and path and is allowed, and null HTML has no links.
+    Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
 
     A host is a trusted or blocked seed by the share of its pages of which the rules say so. A host
     that is only linked to is judged by its root. On its own, a whole seed scores ``1 - damping``.
