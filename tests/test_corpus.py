@@ -76,6 +76,11 @@ def test_words_beyond_the_list_count_nowhere(spark, either_join):
     assert rows_of(rates, "phrase", "hits") == [("a b", 2), ("b a", 0), ("rare", 0)]
 
 
+def test_texts_and_searches_can_be_split_by_any_pattern(spark):
+    corpus = small_corpus(spark, [("#a, #b c #a #b", 2000)], mode=r"pattern:#\w+")
+    assert rows_of(trend(corpus, [Search("#a and #b")], []), "nwords", "hits") == [(4, 2)]
+
+
 def test_senseless_searches_are_refused(spark):
     corpus = small_corpus(spark, [("a", 2000)])
     with pytest.raises(ValueError, match="no tokens"):

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import named
 from wordtide.functions.dates import bucket_ordinal
-from wordtide.functions.tokens import TOKEN_PATTERNS
 from wordtide.operators import trends
 from wordtide.plans import (
     encoding,
@@ -116,7 +115,7 @@ TEXT_SCHEMA = f"{KEY_SCHEMA}, text string"
 TEXT_DELIVERIES = option("texts", help=f"folder in which Parquet files of ({TEXT_SCHEMA}) arrive")
 RECORD_DELIVERIES = option("records", help="folder in which Parquet files of records arrive")
 SETTINGS = (
-    option("--mode", choices=TOKEN_PATTERNS, help="kind of tokens (default: words)"),
+    option("--mode", help="kind of tokens: words (the default), phonemes or pattern:<regex>"),
     option("--levels", type=int, nargs="+", help="phrase lengths to count (default: 1 to 6)"),
     option("--max-words", type=int, help="size of the word list (default: 1000000)"),
 )

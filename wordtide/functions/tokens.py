@@ -32,6 +32,7 @@ TOKEN_PATTERNS = {
     "words": rf"(?=[^ ])(?:{_PLAIN_WORD}|(?iu:{'|'.join(WORD_RULES.values())}))",
     "phonemes": r"(?U)\w++\S?",
 }
+OWN_PATTERN = "pattern:"
 
 
 def without_line_breaks(text: Column) -> Column:
@@ -50,8 +51,11 @@ def tokenize(text: Column | str, mode: str = "words") -> Column:
 
     ``words`` gives words, numbers and single punctuation marks. ``phonemes`` gives sounds with
     their stress digit and at most one trailing mark, so the pause ``{SP}`` reads ``SP}``.
-    No token holds a space.
+    ``pattern:<regex>`` gives the matches of any Java pattern, cut at spaces. No token holds one.
     """
+    if mode.startswith(OWN_PATTERN):
+        matches = F.regexp_extract_all(text, F.lit(mode.removeprefix(OWN_PATTERN)), 0)
+        return F.regexp_extract_all(F.array_join(matches, " "), F.lit("[^ ]+"), 0)
     if mode not in TOKEN_PATTERNS:
         raise ValueError(f"Unknown token mode {mode!r}; choose from {', '.join(TOKEN_PATTERNS)}")
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERNS[mode]), 0)

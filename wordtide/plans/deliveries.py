@@ -28,6 +28,7 @@ from wordtide.plans.layout import (
     CATALOG,
     FINISHED,
     LENGTHS,
+    NEWER_LENGTHS,
     REGISTRY,
     WAITING,
     IndexSettings,
@@ -79,6 +80,8 @@ def merge_delivery(
         lengths = narrowed_to(added, "doc_id")(read_or_empty(store, LENGTHS))
         measured = added.join(lengths.select("doc_id", "nwords"), "doc_id", "left")
         flat = metadata.flatten(measured, fields, CATALOG, "doc_id", "filename", "nwords")
+        if not store.has(CATALOG):
+            store.set(NEWER_LENGTHS, None)
         store.append(flat | metadata.encoded_tables(store, flat))
         store.write_document(metadata.OPTIONS, metadata.search_options(store))
 

@@ -108,6 +108,7 @@ def backfill_new_words(store: Store, documents: DataFrame) -> None:
     Word ids only grow, and each batch has recorded the highest one that it knew. A document whose
     ``(filename, tokens)`` is missing, or no longer fits its stored length, is reported and left for
     a later backfill or a revision. Old counts stay as they are, and a second run adds nothing.
+    Counts that were made under another word list, and then loaded or merged in, are passed over.
     """
     words, last_id = store.read(WORDS), F.col("last_word_id")
     outgrown = ~last_id.eqNullSafe(words.agg(F.max("word_id")).scalar())

@@ -236,7 +236,7 @@ def refresh_catalog(store: Store) -> None:
     """Take the current lengths into the catalog, and redo its id-coded tables and options file."""
     with store.transaction():
         store.replace({CATALOG: with_lengths(store, store.read(CATALOG))})
-        store.set(NEWER_LENGTHS, False)
+        store.set(NEWER_LENGTHS, None)
         _, options = in_parallel(
             store.spark, [lambda: encode_fields(store, CATALOG), lambda: search_options(store)]
         )
