@@ -8,4 +8,5 @@ are processed whole, though each must fit in one task's memory.
 
 from wordtide.runtime import ship_with_tasks
 
-ship_with_tasks(__name__)
+# Classes that tasks use have methods that refer to the library's general helpers, so all travel.
+ship_with_tasks(__name__.partition(".")[0])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -149,7 +148,6 @@ def signatures(windows: np.ndarray, walks: np.ndarray) -> np.ndarray:
     return hashes
 
 
-@cache
 def walks_needed(length: int, edits: int, target_recall: float) -> int:
     """Measure how many walks find randomly edited patterns, leaving half the misses as a margin."""
     if edits == 0:

@@ -15,17 +15,26 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm import arrays, minimisers
+from wordtide.llm import arrays
 from wordtide.llm.frames import bytes_of, with_fields
+from wordtide.llm.minimisers import (
+    MAX_BUCKET_PASSAGES,
+    SPANS,
+    SPANS_TYPE,
+    RepeatFinder,
+    Units,
+    between_spans,
+    merge_spans,
+)
 
-_RESULT = f"n_words bigint, n_removed bigint, removed_spans {minimisers.SPANS_TYPE}, kept string"
+_RESULT = f"n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}, kept string"
 
 
 def remove_repeated_words(
     docs: DataFrame,
     text_column: str = "text",
     window_words: int = 35,
-    max_bucket_passages: int = minimisers.MAX_BUCKET_PASSAGES,
+    max_bucket_passages: int = MAX_BUCKET_PASSAGES,
 ) -> DataFrame:
     """Remove every word inside a run of ``window_words`` words that also starts anywhere else.
 
@@ -39,14 +48,14 @@ def remove_repeated_words(
     Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     marked = _WindowCounts(window_words, max_bucket_passages).with_spans(docs, text_column)
-    cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(minimisers.SPANS))
+    cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(SPANS))
     return with_fields(marked, cut)
 
 
-class _WindowCounts(minimisers.RepeatFinder):
+class _WindowCounts(RepeatFinder):
     block_passages = 1000
 
-    def units(self, data: np.ndarray, offsets: np.ndarray) -> minimisers.Units:
+    def units(self, data: np.ndarray, offsets: np.ndarray) -> Units:
         in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
@@ -54,7 +63,7 @@ class _WindowCounts(minimisers.RepeatFinder):
         starts = np.flatnonzero(in_word & ~joined[:-1])
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         hashes = arrays.SliceHashes(data)(starts, ends)
-        return minimisers.Units(hashes, np.searchsorted(starts, offsets), starts, ends)
+        return Units(hashes, np.searchsorted(starts, offsets), starts, ends)
 
     def pack(self, passage: Column) -> Column:
         """Join the words by single spaces. Read as Latin-1, any other byte stays as it is."""
@@ -76,11 +85,11 @@ class _WindowCounts(minimisers.RepeatFinder):
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    spans = minimisers.merge_spans(spans)
+    spans = merge_spans(spans)
     n_words, n_removed, kept = [], [], []
     for text, removed in zip(texts.to_pylist(), spans.to_pylist()):
         words = text.split()
-        left = list(chain.from_iterable(words[part] for part in minimisers.between_spans(removed)))
+        left = list(chain.from_iterable(words[part] for part in between_spans(removed)))
         n_words.append(len(words))
         n_removed.append(len(words) - len(left))
         kept.append(b" ".join(left))

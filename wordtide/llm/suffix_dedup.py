@@ -11,19 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm import arrays, minimisers
+from wordtide.llm import arrays
 from wordtide.llm.frames import bytes_of, with_fields
+from wordtide.llm.minimisers import (
+    MAX_BUCKET_PASSAGES,
+    SPANS,
+    SPANS_TYPE,
+    RepeatFinder,
+    Units,
+    between_spans,
+    merge_spans,
+)
 from wordtide.llm.run_length_index import RunLengthIndex
 
 _BYTE_SPREAD = 0xD6E8FEB86659FD93
-_RESULT = f"n_bytes bigint, n_removed bigint, removed_spans {minimisers.SPANS_TYPE}, kept binary"
+_RESULT = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS_TYPE}, kept binary"
 
 
 def remove_repeated_bytes(
     docs: DataFrame,
     text_column: str = "text",
     min_bytes: int = 400,
-    max_bucket_passages: int = minimisers.MAX_BUCKET_PASSAGES,
+    max_bucket_passages: int = MAX_BUCKET_PASSAGES,
 ) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` that also starts anywhere else.
 
@@ -36,17 +45,17 @@ def remove_repeated_bytes(
     Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     marked = _LongMatches(min_bytes, max_bucket_passages).with_spans(docs, text_column)
-    cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(minimisers.SPANS))
+    cut = arrays.over_chunks(_cut_out, _RESULT, bytes_of(text_column), F.col(SPANS))
     return with_fields(marked, cut)
 
 
-class _LongMatches(minimisers.RepeatFinder):
+class _LongMatches(RepeatFinder):
     block_passages = 400
 
-    def units(self, data: np.ndarray, offsets: np.ndarray) -> minimisers.Units:
+    def units(self, data: np.ndarray, offsets: np.ndarray) -> Units:
         bounds = np.arange(len(data) + 1)
         hashes = (data + np.uint64(1)) * _BYTE_SPREAD
-        return minimisers.Units(hashes, offsets, bounds[:-1], bounds[1:])
+        return Units(hashes, offsets, bounds[:-1], bounds[1:])
 
     def repeats(self, passages: pa.Array, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index the passages, with one twin standing for all further copies of each."""
@@ -59,9 +68,9 @@ class _LongMatches(minimisers.RepeatFinder):
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    spans = minimisers.merge_spans(spans)
+    spans = merge_spans(spans)
     kept = [
-        b"".join(text[part] for part in minimisers.between_spans(removed))
+        b"".join(text[part] for part in between_spans(removed))
         for text, removed in zip(texts.to_pylist(), spans.to_pylist())
     ]
     sizes = np.diff(arrays.flat_bytes(texts)[1])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 import regex
@@ -13,10 +12,10 @@ import regex
 from wordtide.llm.arrays import SliceHashes, offsets_of
 
 
-@cache
 def alphabet(character_class: str) -> np.ndarray:
     """For each code point, whether it is in a class of characters such as ``[\\p{L}\\p{M}]``."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    everything = points.decode("utf-32-le", "surrogatepass")
     members = np.zeros(len(everything), bool)
     for run in regex.finditer(f"{character_class}+", everything):
         members[run.start() : run.end()] = True
