@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
+        # Python workers must not find the package in the working folder, as on a cluster.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
