@@ -1,25 +1,34 @@
-"""Topics by latent Dirichlet allocation, and their share of the corpus over time."""
+"""Topics by latent Dirichlet allocation, and their share of the corpus over time.
+
+The fit is batch variational inference (Blei et al., 2003). Spark ML's default learner draws a
+random sample at every step, even at a rate of 1; here every step sums over every text.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from wordtide.functions.expressions import is_among, literal
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import lookup
+from wordtide.operators.matrices import from_matrix, sum_of_matrices
 from wordtide.operators.ranking import number_rows
-from wordtide.runtime import scratch_table
+from wordtide.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A word tells topics apart if it is in at least MIN_TEXTS texts and at most a small share of all.
 MIN_TEXTS = 3
 MAX_TEXT_SHARE = 0.05
 
-_TEXTS_PER_TASK = 100_000
+_UPDATES_PER_TEXT = 10
 _WORDS_PER_NAME = 8
 _SEED = 1
 
@@ -28,77 +37,107 @@ def topic_trends(
     corpus: Corpus,
     by: str,
     topics: int = 16,
-    steps: int = 12,
+    steps: int = 15,
     min_texts: int = MIN_TEXTS,
     max_text_share: float = MAX_TEXT_SHARE,
 ) -> DataFrame:
     """Learn topics, and return ``(topic_id, top_words, <by>, texts, share)``.
 
-    Every topical word is a feature, so the word list bounds the model, and each of the ``steps`` is
-    a pass over all texts. ``share`` is the topic's part of a group's topical words, and sums to 1.
-    ``texts`` counts the group's records in which it is the strongest topic. Those without a topical
-    word are counted under a null topic.
+    Every topical word is a feature, so the word list bounds the model that goes to the tasks.
+    ``share`` is the topic's part of a group's topical words, and sums to 1. ``texts`` counts the
+    group's records in which it is the strongest topic. Those without a topical word are counted
+    under a null topic.
     """
     texts = corpus.documents("nwords").where(F.col("nwords") > 0).count()
     words = corpus.word_uses(texts=True).where(starts_with_letter(F.col("word")))
     topical = words.where(F.col("texts").between(min_texts, max_text_share * texts))
     numbered = number_rows(topical.select("word"), ["word"], "number")
-    features = numbered.select("word", (F.col("number") - 1).cast("int").alias("feature"))
-
-    # Every record starts under the null topic, and each one with a mixture is moved out of it.
-    totals = corpus.lengths(by).select(F.lit(None).cast("int").alias("topic"), by, "texts")
-    totals = totals.withColumns({"words": F.lit(0.0), "top_words": F.lit(None).cast("string")})
-    if size := features.count():
-        vectors = _count_vectors(corpus, by, features, size, texts)
-        learner = LDA(k=topics, maxIter=steps, seed=_SEED, subsamplingRate=1.0, learningOffset=1e-3)
-        totals = totals.union(_topic_totals(learner.fit(vectors), vectors, features, by))
+    features = numbered.select((F.col("number") - 1).alias("feature"), F.col("word").alias("w1"))
+    bags = materialize(
+        lookup(corpus.counts([1], corpus.key, by), features, "w1")
+        .groupBy(corpus.key, by)
+        .agg(F.sum("uses").alias("words"), F.collect_list(F.struct("feature", "uses")).alias("bag"))
+        .drop(corpus.key)
+    )
+
+    uses = np.random.default_rng(_SEED).gamma(100, 0.01, (features.count(), topics))
+    for _ in range(steps if len(uses) else 0):
+        summarize = partial(_expected_uses, _word_weights(uses))
+        cells = sum_of_matrices(bags.select("bag"), summarize, _entries).toArrow()
+        uses.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+
+    totals = _topic_totals(_with_mixtures(bags, _word_weights(uses)), corpus.lengths(by), by)
+    name = F.get(literal(_names(uses, features), "array<string>"), F.col("topic_id") - 1)
+    return totals.select("topic_id", name.alias("top_words"), by, "texts", "share")
+
+
+def _with_mixtures(bags: DataFrame, weights: np.ndarray) -> DataFrame:
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = _infer(weights, _entries(batch["bag"]))[0].astype(float)
+            mixtures = from_matrix(parts / parts.sum(axis=1, keepdims=True))
+            yield batch.drop_columns("bag").append_column("mixture", mixtures)
+
+    return bags.mapInArrow(mix, f"{bags.drop('bag').schema.toDDL()}, mixture array<double>")
+
+
+def _topic_totals(mixtures: DataFrame, sizes: DataFrame, by: str) -> DataFrame:
+    """Every record starts under topic 0, and each one with a mixture moves to its strongest."""
+    strongest = F.array_position("mixture", F.array_max("mixture")).alias("strongest")
+    spread = F.posexplode(F.array_prepend("mixture", 0.0)).alias("topic", "part")
+    topic = F.col("topic")
+    moved = F.when(topic == 0, -1).when(topic == F.col("strongest"), 1).otherwise(0)
+    parts = mixtures.select(by, "words", strongest, spread).select(
+        topic, by, moved.alias("texts"), (F.col("part") * F.col("words")).alias("words")
+    )
     all_words = F.sum(F.sum("words")).over(Window.partitionBy(by))
-    summed = totals.groupBy("topic", "top_words", by).agg(
+    totals = parts.union(sizes.select(F.lit(0), by, "texts", F.lit(0.0))).groupBy(topic, by).agg(
         F.sum("texts").alias("texts"),
         F.zeroifnull(F.try_divide(F.sum("words"), all_words)).alias("share"),
     )
-    present = summed.where(F.col("topic").isNotNull() | (F.col("texts") > 0))
-    return present.select((F.col("topic") + 1).alias("topic_id"), "top_words", by, "texts", "share")
+    present = totals.where((topic > 0) | (F.col("texts") > 0))
+    return present.withColumn("topic_id", F.nullifzero(topic))
 
 
-def _count_vectors(
-    corpus: Corpus, by: str, features: DataFrame, size: int, texts: int
-) -> DataFrame:
-    """Return ``(<by>, words, features)`` for the texts that have a topical word.
+def _names(uses: np.ndarray, features: DataFrame) -> list[str]:
+    commonest = np.argsort(-uses, axis=0, kind="stable")[:_WORDS_PER_NAME].T
+    spelling = dict(features.where(is_among("feature", commonest.ravel().tolist())).collect())
+    return [" ".join(spelling[feature] for feature in topic) for topic in commonest]
 
-    They are spread over the tasks in a fixed order, which makes the seeded learning repeatable.
-    """
-    counts = lookup(corpus.counts([1], corpus.key, by), features.toDF("w1", "feature"), "w1")
-    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, texts // _TEXTS_PER_TASK)
-    entries = F.sort_array(F.collect_list(F.struct("feature", "uses")))
-    sparse_vector = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(size).alias("size"),
-        entries["feature"].alias("indices"),
-        entries["uses"].cast("array<double>").alias("values"),
-    )
-    rows = (
-        counts.repartition(tasks, corpus.key)
-        .groupBy(corpus.key, by)
-        .agg(F.sum("uses").alias("words"), sparse_vector.alias("features"))
-        .sortWithinPartitions(corpus.key)
-    )
-    as_vectors = StructType([*rows.schema[:-1], StructField("features", VectorUDT())])
-    return scratch_table(rows, as_vectors)
 
+def _entries(bags: pa.ListArray) -> np.ndarray:
+    """One row for each word of each text: whether it is the text's first, its feature, its uses."""
+    is_first = np.diff(bags.value_parent_indices().to_numpy(), prepend=-1)
+    return np.column_stack([is_first, *(field.to_numpy() for field in bags.flatten().flatten())])
 
-def _topic_totals(model: LDAModel, vectors: DataFrame, features: DataFrame, by: str) -> DataFrame:
-    """Return ``(topic, <by>, texts, words, top_words)``; each text also leaves the null topic."""
-    terms = model.describeTopics(_WORDS_PER_NAME).select("topic", F.posexplode("termIndices"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    spelled = features.join(F.broadcast(terms), F.col("feature") == F.col("col"))
-    names = spelled.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
 
-    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
-    strongest = F.array_position("mixture", F.array_max("mixture")).alias("strongest")
-    parts = mixtures.select(by, "words", strongest, F.posexplode(F.array_prepend("mixture", 0.0)))
-    place = F.col("pos")
-    moved = F.when(place == 0, -1).when(place == F.col("strongest"), 1).otherwise(0)
-    totals = parts.groupBy((F.nullifzero(place) - 1).alias("topic"), by)
-    totals = totals.agg(F.sum(moved), F.sum(F.col("col") * F.col("words")))
-    return totals.join(F.broadcast(names), "topic", "left")
+def _infer(weights: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share out each entry's uses among the topics; return the sums per text, and the shares."""
+    is_first, features, uses = entries.T
+    starts, topics = np.flatnonzero(is_first), weights.shape[1]
+    sizes, own_weights = np.diff(starts, append=len(entries)), weights[features]
+    parts = np.ones((len(starts), topics), weights.dtype)
+    for _ in range(_UPDATES_PER_TEXT):
+        shares = np.repeat(_exp_digamma(parts + 1 / topics), sizes, axis=0)
+        shares *= own_weights
+        shares *= (uses / np.einsum("ij->i", shares)).astype(weights.dtype)[:, None]
+        parts = np.add.reduceat(shares, starts)
+    return parts, shares
+
+
+def _expected_uses(weights: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    features, shares = entries[:, 1].copy(), _infer(weights, entries)[1]
+    return np.column_stack([np.bincount(features, topic, len(weights)) for topic in shares.T])
+
+
+def _word_weights(uses: np.ndarray) -> np.ndarray:
+    smoothed = uses + 1 / uses.shape[1]
+    weights = _exp_digamma(smoothed) / _exp_digamma(np.maximum(smoothed.sum(axis=0), 1))
+    return np.maximum(weights, 1e-30).astype(np.float32)
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """Two steps of the recurrence, then the asymptotic form; right to two parts in 10,000."""
+    shifted = values + 1.5
+    asymptote = shifted + 1 / (24 * shifted) - 37 / (5760 * shifted**3)
+    return asymptote * np.exp(-1 / values - 1 / (values + 1))
