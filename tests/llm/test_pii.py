@@ -61,6 +61,11 @@ def test_long_runs_and_many_spans_need_neither_stack_nor_quadratic_time(spark):
     assert [span.start for span in found[-1]] == list(range(2, 50_000, 10))
 
 
+def test_a_long_text_with_many_spans_is_masked_exactly(spark):
+    masked = mask_personal_data(documents(spark, ["a@b.org\ufeff😀 " * 20_000]))
+    assert by_id(masked, "text") == ["[EMAIL]\ufeff😀 " * 20_000]
+
+
 def test_votes_add_what_the_base_patterns_miss_and_spare_lookalikes(spark):
     cases = {
         "write to jo [at] example [dot] org today": "write to [EMAIL] today",

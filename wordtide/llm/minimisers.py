@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.expressions import let
 from wordtide.llm import arrays
 from wordtide.llm.frames import bytes_of, spare_name, stored
 
@@ -153,12 +154,14 @@ class RepeatFinder(ABC):
         cuts = F.collect_list(F.struct("minimiser", "digest", "copies", "at.offset", "at.size"))
         wanted = distinct.groupBy(F.col("at.key").alias("key")).agg(cuts.alias("cuts"))
 
-        def passage(cut: Column) -> Column:
-            content = self.pack(F.substring("text", cut["offset"] + 1, cut["size"]))
+        def passage(text: Column, cut: Column) -> Column:
+            content = self.pack(F.substring(text, cut["offset"] + 1, cut["size"]))
             return F.struct(cut["minimiser"], cut["digest"], content, cut["copies"])
 
+        # Each read of a binary column copies all of it, so the text is read once for all its cuts.
+        cut_out = let(F.col("text"), lambda text: F.transform("cuts", lambda at: passage(text, at)))
         holders = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key")
-        passages = holders.select(F.inline(F.transform("cuts", passage)))
+        passages = holders.select(F.inline(cut_out))
         return passages.toDF("minimiser", "key", "text", "copies")
 
     def _search_buckets(self, passages: DataFrame) -> DataFrame:

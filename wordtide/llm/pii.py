@@ -8,6 +8,7 @@ applies that classifier as a column expression. No text is shuffled.
 from __future__ import annotations
 
 import operator
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -104,7 +105,7 @@ def mask_personal_data(
     text = text_of(text_column)
 
     def masked(spans: Column) -> Column:
-        tagged = let(F.split(text, ""), lambda characters: _with_tags(characters, spans))
+        tagged = let(F.encode(text, "UTF-32"), lambda points: _with_tags(points, spans))
         return F.when(F.size(spans) > 0, tagged).otherwise(named(text_column))
 
     return docs.withColumn(text_column, let(classifier.spans(text), masked))
@@ -225,9 +226,12 @@ def _outermost(accepted: Column) -> Column:
     )
 
 
-def _with_tags(characters: Column, spans: Column) -> Column:
+def _with_tags(points: Column, spans: Column) -> Column:
+    """Mask a text in UTF-32, where a place is found without counting from the start."""
+
     def between(start: Column, end: Column) -> Column:
-        return F.concat_ws("", F.slice(characters, start + 1, end - start))
+        part = F.substring(points, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
     def assemble(reached: Column) -> Column:
         def piece(span: Column, place: Column) -> Column:
@@ -235,7 +239,7 @@ def _with_tags(characters: Column, spans: Column) -> Column:
             tag = F.format_string("[%s]", F.upper(span["kind"]))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), tag))
 
-        rest = between(F.element_at(reached, -1), F.size(characters))
+        rest = between(F.element_at(reached, -1), F.shiftright(F.length(points), 2))
         return F.concat_ws("", F.transform(spans, piece), rest)
 
     return let(_running(spans["end"], F.greatest), assemble)
