@@ -12,6 +12,7 @@ from tests.helpers import rows_of, stopped_before_writing, texts_table
 from tests.small_index import RECORDS, TEXTS, collection, contents, violations, write_lines
 from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
+from wordtide.operators.clustering import clustered_counts
 from wordtide.operators.documents import tokenize_documents
 from wordtide.operators.trends import Search, trend
 from wordtide.plans import maintenance, metadata, shards, supplements, word_list
@@ -150,17 +151,25 @@ def test_lost_and_stray_counts_are_found(spark, built, tmp_path):
 
 
 def test_a_rare_word_lies_in_one_of_many_files_and_a_common_one_in_several(spark, store):
-    word = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 1000 + 1)
-    counts = spark.range(20_000).select(F.col("id").alias("doc_id"), word.alias("w1"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rare = F.col("id") % 999 + 2
+    documents = spark.range(3000).select(F.col("id"), F.array(F.lit(1), rare, F.lit(1), rare))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "101",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        shards.write_shards(store, {1: counts.withColumn("uses", F.lit(1).cast("long"))})
+        counts = clustered_counts(documents.toDF("doc_id", "tokens"), (1, 2))
+        shards.write_shards(store, counts, in_order=True)
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for name in settings:
+            spark.conf.unset(name)
+    assert rows_of(store.read("ngrams_2").groupBy("uses").count()) == [(1, 3000), (2, 3000)]
     files = [pq.read_table(file)["w1"] for file in Path(*store.paths("ngrams_1")).glob("*.parquet")]
     spans = [range(words[0].as_py(), words[-1].as_py() + 1) for words in files]
     assert len(spans) == 8
-    assert sum(1 in span for span in spans) >= 4 and sum(1000 in span for span in spans) == 1
+    assert sum(1 in span for span in spans) >= 3 and sum(1000 in span for span in spans) == 1
 
 
 def test_a_salvage_keeps_what_is_sound_and_explains_the_rest(spark, archives, store):

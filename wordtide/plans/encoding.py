@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.clustering import clustered_counts
 from wordtide.operators.documents import (
     attach_doc_ids,
     doc_lengths,
@@ -57,13 +58,16 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
     encoded = materialize(encode_tokens(documents, store.read(WORDS), key="doc_id"))
     if encoded.isEmpty():
         return
-    tokens = encoded.drop("filename")
-    counts = {n: ngram_counts(tokens, [n]).drop("n") for n in IndexSettings.of(store).levels}
+    tokens, levels = encoded.drop("filename"), IndexSettings.of(store).levels
+    if file_format == PARQUET:
+        counts = clustered_counts(tokens, levels)
+    else:
+        counts = {n: ngram_counts(tokens, [n]).drop("n") for n in levels}
     ledgers = {LENGTHS: _of_this_run(store, doc_lengths(encoded))} | batch_ledgers(store, encoded)
     with store.transaction():
         if store.get(NEWER_LENGTHS) is None:
             store.set(NEWER_LENGTHS, len(store.paths(LENGTHS)))
-        write_shards(store, counts, file_format, ledgers)
+        write_shards(store, counts, file_format, ledgers, in_order=True)
 
 
 def batch_ledgers(store: Store, documents: DataFrame) -> dict[str, DataFrame]:

@@ -23,15 +23,17 @@ def write_shards(
     counts: Mapping[int, DataFrame],
     file_format: str = PARQUET,
     ledgers: Mapping[str, DataFrame] | None = None,
+    in_order: bool = False,
 ) -> None:
     """Append counts by level, and after them their totals and the rows of any ``ledgers``.
 
     Each Parquet file gets one range of first words, so a search reads few of them. The document id
-    is part of the range, so a very common word spreads over as many tasks as it needs.
+    is part of the range, so a very common word spreads over as many tasks as it needs. ``in_order``
+    says that the counts are partitioned and sorted so already.
     """
 
     def clustered(level: DataFrame) -> DataFrame:
-        if file_format != PARQUET:
+        if in_order or file_format != PARQUET:
             return level
         return level.repartitionByRange("w1", "doc_id").sortWithinPartitions("w1")
 
