@@ -77,8 +77,9 @@ def drop_near_duplicates(
     prints = _fingerprinted(docs, id_column, text_column, shingle_words)
     row = spare_name(docs)
     leaders = _leaders(prints, max_distance).select(F.col("leader").alias(row)).distinct()
-    distinct = docs.withColumn(row, _row_identity(id_column, text_column)).dropDuplicates([row])
-    return distinct.join(leaders, row, "left_semi").drop(row)
+    # With keys of exactly one type, the join reuses the shuffle that removes the repeated rows.
+    identity = _row_identity(id_column, text_column).cast(leaders.schema[row].dataType)
+    return docs.withColumn(row, identity).dropDuplicates([row]).join(leaders, row).drop(row)
 
 
 def _row_identity(id_column: str, text_column: str) -> Column:
