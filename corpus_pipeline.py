@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mask and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. An empty table passes through as an empty table.
+the last return the columns that they were given, whatever their names. Texts of any length are
+judged whole, a null in a column that a stage does not read stays, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,28 +22,46 @@ from wordtide.llm.simhash import drop_near_duplicates
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the texts that are not clearly in one of them.
 
-    Null texts and those without letters go. A text without a label is judged like any other.
+    Null texts, those without letters and those that tie between languages go, as does everything
+    if no row has a label. A text without a label or id is judged like any other, and so is each
+    repeat of a row.
     """
     return keep_languages(docs, LanguageModel.fit(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, once."""
+    """Keep the document with the least id of each group of exact and near copies, once.
+
+    A null id comes last. Null and wordless texts form one group, and different texts that share
+    an id are different documents.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Each row is judged by its own text, whatever its id, so repeats stay or go together. Null and
+    empty texts stay, and null items are not looked for.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and measure the texts again."""
+    """Replace personal data with tags, and measure the texts again.
+
+    Every row stays, repeats included. Overlapping spans share one tag, and a null text stays null,
+    with a null ``n_chars``.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a sampled segmentation to each document, seeded by its id."""
+    """Add a sampled segmentation to each document, seeded by its id, which may be null.
+
+    Repeated rows get the same pieces, and null and empty texts none. Columns that are already
+    named ``piece_ids``, ``n_pieces`` or ``round_trip`` are replaced.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 

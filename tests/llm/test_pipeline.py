@@ -1,7 +1,10 @@
 """The pipeline on a small corpus with one planted case for each stage."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.plain import by_id, prose
@@ -11,6 +14,16 @@ from wordtide.llm.pieces import decode_pieces
 COLUMNS = dict(doc_id="int64", text="string", lang="string", n_chars="int64", _held="string")
 ITEM = prose("item", 30)
 
+LONG = (1, prose(1, 20_000), "xx")
+REPEATED = (2, prose(2, 80), "xx")
+SAME_ID = (2, prose(3, 80), None)
+NO_ID = (None, prose(4, 80), "xx")
+NO_ID_COPY = (None, REPEATED[1], "xx")
+QUOTING = (3, f"{prose(5, 50)} {ITEM}", "xx")
+EMPTY = (4, "", "xx")
+NO_TEXT = (5, None, None)
+AWKWARD = [LONG, REPEATED, REPEATED, SAME_ID, NO_ID, NO_ID_COPY, QUOTING, EMPTY, NO_TEXT]
+
 
 def write_corpus(folder, rows):
     records = [dict(zip(COLUMNS, (*row, len(row[1] or ""), "mine"))) for row in rows]
@@ -41,5 +54,33 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [EMPTY, NO_TEXT]),
+        ("near_dedup", [REPEATED, NO_ID_COPY, NO_TEXT]),
+        ("decontamination", [QUOTING]),
+        ("pii", []),
+    ],
+)
+def test_a_stage_on_its_own_drops_only_the_awkward_rows_it_names(spark, tmp_path, name, dropped):
+    folder = write_corpus(tmp_path, AWKWARD)
+    docs = queries.read_table(spark, folder)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    rows = result.collect()
+    assert Counter(row[:3] for row in rows) == Counter(AWKWARD) - Counter(dropped)
+    assert {row["_held"] for row in rows} == {"mine"}
+
+
+def test_the_last_stage_on_its_own_encodes_every_awkward_row(spark, tmp_path):
+    folder = write_corpus(tmp_path, AWKWARD)
+    docs = queries.read_table(spark, folder).withColumnRenamed("_held", "piece_ids")
+    rows = corpus_pipeline.encode(spark, docs, folder).collect()
+    assert Counter(row[:3] for row in rows) == Counter(AWKWARD)
+    assert all(row.round_trip and bool(row.piece_ids) == bool(row.text) for row in rows)
+    assert len({tuple(row.piece_ids) for row in rows if row[:3] == REPEATED}) == 1
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
