@@ -71,6 +71,17 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(spark, either_join, how, null_m
     assert rows_of(lookup(rows, table, "key", how, null_matches=null_matches)) == rows_of(expected)
 
 
+def test_a_lookup_keeps_columns_of_any_name_and_type(spark, either_join):
+    names = ["_salt", "_hash", "_salts", "_key0", "__SALT"]
+    extras = dict.fromkeys(names, F.lit("mine"))
+    extras["nested"] = F.struct(F.create_map(F.lit("a"), F.lit(1)))
+    extras["loose"] = F.parse_json(F.lit("[1]"))
+    rows = spark.range(40).select((F.col("id") % 2).alias("key")).withColumns(extras)
+    joined = lookup(rows, spark.range(1).toDF("key"), "key")
+    assert joined.columns == rows.columns
+    assert rows_of(joined, "key", *names) == [(0, *["mine"] * len(names))] * 20
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_lookup_never_gathers_a_hot_key_in_one_task(spark, either_join):
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))

@@ -6,7 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from wordtide.fields import named
 from wordtide.functions.expressions import total
@@ -48,7 +57,7 @@ def lookup(
     """Join ``rows`` to ``table``: by broadcast if it measures small, else with hot keys salted.
 
     Args:
-        rows: The large side. Any key may hold any share of it.
+        rows: The large side. Any key may hold any share of it, and its columns any names.
         table: The other side. It is read twice, so it should be stored or materialized.
         on: Key columns, named alike on both sides.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -56,21 +65,28 @@ def lookup(
         small: The result of :func:`fits_broadcast`, if the caller has it already.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    spare = _spare_prefix([*rows.columns, *table.columns])
+    salt = f"{spare}salt"
     if fits_broadcast(table) if small is None else small:
         table = F.broadcast(table)
     else:
-        rows, table = _salt_hot_keys(rows, table, keys)
-        keys.append("_salt")
-    theirs = {key: f"_key{place}" for place, key in enumerate(keys)}
+        rows, table = _salt_hot_keys(rows, table, keys, salt)
+        keys.append(salt)
+    theirs = {key: f"{spare}key{place}" for place, key in enumerate(keys)}
     matches = [
         named(key).eqNullSafe(F.col(other)) if null_matches else named(key) == F.col(other)
         for key, other in theirs.items()
     ]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(salt, *theirs.values())
+
+
+def _spare_prefix(names: Sequence[str]) -> str:
+    """More underscores than any of the names begins with."""
+    return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in names))
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key over salts in proportion to its rows, and copy its partners to each.
 
@@ -81,20 +97,28 @@ def _salt_hot_keys(
     sizes = materialize(rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_rows")))
     salts = F.ceil(F.col("_rows") / sizes.agg(F.sum("_rows")).scalar() * KEY_SLICES)
     hot = sizes.select("_hash", F.least(salts, "_rows").alias("_salts")).where(F.col("_salts") > 1)
-    hot = F.broadcast(materialize(hot))
+    hash_column, spread_column = f"{salt_column}_hash", f"{salt_column}_spread"
+    hot = F.broadcast(materialize(hot.toDF(hash_column, spread_column)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+        marked = side.join(hot, key_hash == F.col(hash_column), "left")
+        return marked.withColumn(salt_column, salt).drop(hash_column, spread_column)
 
-    spread = F.coalesce("_salts", F.lit(1))
-    content = [named(cell.name) for cell in rows.schema if not isinstance(cell.dataType, _BULKY)]
+    spread = F.coalesce(spread_column, F.lit(1))
+    content = [named(cell.name) for cell in rows.schema if _is_plain(cell.dataType)]
     return (
         salted(rows, F.pmod(F.xxhash64(*content), spread)),
         salted(table, F.explode(F.sequence(F.lit(0), spread - 1))),
     )
 
 
+def _is_plain(data_type: DataType) -> bool:
+    """Whether a type is free of lists, maps and variants, which hash slowly or not at all."""
+    if isinstance(data_type, StructType):
+        return all(_is_plain(cell.dataType) for cell in data_type)
+    return not isinstance(data_type, (*_BULKY, VariantType))
+
+
 def _cell_bytes(cell: StructField) -> Column:
     value = named(cell.name)
     if isinstance(cell.dataType, (*_BULKY, StructType)):
