@@ -4,3 +4,17 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus_dir(data_root):
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep small files and shuffle partitions apart, so that a test can see where rows go."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)

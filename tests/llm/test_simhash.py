@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm import plain
@@ -76,3 +77,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
         (None, 5),
         (None, None),
     ]
+
+
+def test_a_group_of_most_rows_is_never_gathered_in_one_task(spark, either_join, fixed_partitions):
+    copied = F.when(F.col("id") % 4 > 0, "one and the same text")
+    text = F.coalesce(copied, F.col("id").cast("string")).alias("text")
+    groups = near_duplicate_groups(spark.range(0, 2000, 1, 4).select("id", text), "id")
+    copies = groups.withColumn("task", F.spark_partition_id()).where("component_id = 1")
+    sizes = [size for _, size in copies.groupBy("task").count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) < 500

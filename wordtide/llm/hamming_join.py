@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.expressions import literal
 from wordtide.llm.arrays import run_starts, whole_groups
 from wordtide.llm.frames import stored
+from wordtide.operators.lookup import lookup
 
 MAX_SUBTREE = 20_000
 
@@ -45,11 +46,11 @@ def hamming_links(
         pending, masks = _descend(pending, masks, max_distance, agreeing)
         large = stored(pending.groupBy("subtree").count().where(F.col("count") > limit))
         finished = large.isEmpty()
-        small = pending if finished else pending.join(large, "subtree", "left_anti")
+        small = pending if finished else lookup(pending, large, "subtree", "left_anti")
         settled = small if settled is None else settled.unionByName(small)
         if finished:
             return _join_subtrees(settled.select("subtree", "fingerprint"), max_distance)
-        pending, agreeing = stored(pending.join(large, "subtree", "left_semi")), 1
+        pending, agreeing = stored(lookup(pending, large, "subtree", "left_semi")), 1
 
 
 def _descend(

@@ -15,6 +15,7 @@ from wordtide.llm.arrays import over_chunks
 from wordtide.llm.frames import bytes_of, spare_name, stored
 from wordtide.llm.hamming_join import hamming_links
 from wordtide.operators.components import connected_components
+from wordtide.operators.lookup import lookup
 
 SHINGLE_SEED = 42
 
@@ -58,8 +59,11 @@ def near_duplicate_groups(
     Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
     """
     prints = _fingerprinted(docs, id_column, text_column, shingle_words)
-    return prints.join(_leaders(prints, max_distance), "fingerprint").select(
-        F.col("row.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id")
+    grouped = _leaders(prints, max_distance).where(~F.col("alone")).drop("alone")
+    return lookup(prints, grouped, "fingerprint", "left").select(
+        F.col("row.id").alias("doc_id"),
+        "fingerprint",
+        F.coalesce("leader", "row")["id"].alias("component_id"),
     )
 
 
@@ -99,11 +103,16 @@ def _fingerprinted(
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Return ``(fingerprint, leader)``: the least row in the group of each fingerprint."""
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    """Return ``(fingerprint, leader, alone)``: its group's least row, and whether that is all.
+
+    Copies are reduced before each shuffle, and a group of any size is joined over many tasks.
+    """
+    single = (F.count("*") == 1).alias("single")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("row").alias("row"), single))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     linked = stored(distinct.join(roots, "fingerprint"))
     least = stored(linked.groupBy("root").agg(F.min("row").alias("leader")))
-    led = linked.join(least, "root").select("fingerprint", "leader")
+    led = lookup(linked, least, "root").select("fingerprint", "leader")
     leader = F.coalesce("leader", "row").alias("leader")
-    return stored(distinct.join(led, "fingerprint", "left").select("fingerprint", leader))
+    alone = (F.col("single") & F.col("leader").isNull()).alias("alone")
+    return stored(distinct.join(led, "fingerprint", "left").select("fingerprint", leader, alone))
