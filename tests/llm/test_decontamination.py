@@ -6,8 +6,9 @@ import numpy as np
 
 from tests.llm.plain import ODD_TEXTS, by_id, documents, fewest_edits, prose, table_rows
 from wordtide.functions.expressions import literal_rows
-from wordtide.llm import edit_search, queries
+from wordtide.llm import decontamination, edit_search, queries
 from wordtide.llm.decontamination import drop_contaminated, find_benchmark_items
+from wordtide.llm.frames import stored
 
 
 def benchmark(spark, items):
@@ -52,7 +53,7 @@ def test_recall_at_the_edit_limit_reaches_its_target_with_no_false_match(spark):
     assert len(found) >= 0.95 * len(truth) > 300
 
 
-def test_odd_items_and_texts_in_one_block_or_several(spark):
+def test_odd_items_and_texts_in_one_block_or_several(spark, either_join):
     short, long, chant = prose(1, 20), prose(2, 200), "la " * 30
     items = [(1, short), (1, short), (2, long), (None, chant), (4, None), (5, "one"), (6, "")]
     halves = [" ".join(short.split()[part]) for part in (slice(10), slice(10, 20))]
@@ -72,6 +73,21 @@ def test_odd_items_and_texts_in_one_block_or_several(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(cases)
 
 
+def test_a_benchmark_of_many_blocks_never_stores_the_corpus(spark, monkeypatch):
+    written = []
+
+    def recording(rows):
+        written.append(rows.columns)
+        return stored(rows)
+
+    monkeypatch.setattr(decontamination, "stored", recording)
+    items = [(number, prose(number, 20)) for number in range(3)]
+    docs = documents(spark, [items[0][1], items[0][1], prose(9, 50), None, items[2][1]])
+    clean = drop_contaminated(docs, benchmark(spark, items), block_bytes=200)
+    assert (clean.columns, by_id(clean, "doc_id")) == (docs.columns, [2, 3])
+    assert written and not any("doc_id" in columns for columns in written)
+
+
 def test_every_item_planted_in_a_corpus_is_reported(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = table_rows(folder, "benchmark")

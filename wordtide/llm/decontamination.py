@@ -1,12 +1,15 @@
 """Finding documents that quote a benchmark's items, word for word or with a few words changed.
 
 The benchmark is indexed in blocks of bounded size, and each block is sent to the tasks that read
-the corpus. The corpus itself is never shuffled.
+the corpus. With one block nothing is shuffled. With more, each pass stores only its matches, and
+these are joined to the corpus once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,9 @@ from wordtide.fields import named
 from wordtide.functions.expressions import total
 from wordtide.llm import arrays
 from wordtide.llm.edit_search import MAX_LENGTH, PatternIndex
-from wordtide.llm.frames import spare_name, stored, text_of
+from wordtide.llm.frames import bytes_of, spare_name, stored, text_of
 from wordtide.llm.words import Words, alphabet
+from wordtide.operators.lookup import lookup
 
 BLOCK_BYTES = 1 << 21
 
@@ -57,16 +61,18 @@ def find_benchmark_items(
     if blocks > 1:
         items = stored(items)
     id_type = items.schema["item_id"].dataType.simpleString()
+    result_type = f"array<struct<item_id: {id_type}, edits: bigint>>"
 
-    for block in range(blocks):
+    def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         finder = _ItemFinder(own, min_words, max_edit_share, target_recall)
-        result_type = f"array<struct<item_id: {id_type}, edits: bigint>>"
-        found = arrays.over_chunks(finder.find, result_type, text_of(text_column), size=1 << 21)
-        if block:
-            docs, found = stored(docs), F.concat(named(result_column), found)
-        docs = docs.withColumn(result_column, F.sort_array(found))
-    return docs
+        return arrays.over_chunks(finder.find, result_type, text_of(text_column), size=1 << 21)
+
+    if blocks == 1:
+        return docs.withColumn(result_column, F.sort_array(search(0)))
+    marked = _with_matches(docs, map(search, range(blocks)), text_column, result_column)
+    found = F.coalesce(named(result_column), F.array().cast(result_type))
+    return marked.withColumn(result_column, F.sort_array(found))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -80,6 +86,18 @@ def is_contaminated(result_column: str = "quoted_items") -> Column:
     return F.size(named(result_column)) > 0
 
 
+def _with_matches(
+    docs: DataFrame, searches: Iterable[Column], text_column: str, result_column: str
+) -> DataFrame:
+    """Run the searches in turn, and add what all of them found in each text, or null."""
+    key = spare_name(docs.withColumn(result_column, F.lit(None)))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(bytes_of(text_column), 256)))
+    passes = [stored(keyed.select(key, F.explode(found).alias("match"))) for found in searches]
+    matches = reduce(DataFrame.union, passes).groupBy(key)
+    quoted = stored(matches.agg(F.collect_set("match").alias(result_column)))
+    return lookup(keyed.drop(result_column), quoted, key, "left").drop(key)
+
+
 class _ItemFinder:
     """One block of the benchmark, as passages of word hashes."""
 
