@@ -43,6 +43,10 @@ COLUMNS = {
         *_strings("phrase", "series", "genre", "time_measure", "words_collation"),
         ("smoothing_span", pa.int32()),
     ],
+    "saved_patterns": [
+        ("pattern_id", pa.int64()),
+        *_strings("pattern", "series", "genre", "words_collation"),
+    ],
     "stored_counts": [
         *_strings("batch_id"),
         ("n", pa.int32()),
@@ -263,6 +267,22 @@ def odd_tables():
         "stored_counts": STORED_COUNTS,
         "stored_documents": _numbered(STORED_DOCUMENTS),
         "stored_words": _numbered(STORED_WORDS),
+        "saved_patterns": _numbered(
+            [
+                *[("the *", None, None, "Case_Sensitive")] * 2,
+                (" *  TEST ", "Hour", None, "Case_Insensitive"),
+                ("* TEST", None, None, "case_insensitive"),
+                ("no * no **", None, None, None),
+                ("*", None, "news", None),
+                ("* *", "", None, None),
+                ("the test", None, None, "Case_Insensitive"),
+                ("the *", "No Such Hour", None, None),
+                ("unheard *", None, None, None),
+                ("* * * * * * *", None, None, None),
+                (" ", None, None, None),
+                (None, None, None, None),
+            ]
+        ),
         "saved_searches": _numbered(
             [
                 ("test", None, None, "air_date_year", "Case_Sensitive", 0),

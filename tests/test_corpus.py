@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of, small_corpus
-from wordtide.operators.searches import answer_searches
+from tests.helpers import assert_same_rows, plan_of, rows_of, small_corpus
+from wordtide.functions.expressions import literal_rows
+from wordtide.operators.searches import answer_patterns, answer_searches
 from wordtide.operators.text_corpus import TextCorpus
 from wordtide.operators.trends import Search, top_documents, trend, wildcard_search
 from wordtide.plans.index import build_index
@@ -68,9 +69,27 @@ def test_saved_searches_agree_however_many_words_they_ask_for(
     assert_same_rows(from_texts, from_index)
 
 
-def test_words_beyond_the_list_count_nowhere(spark, either_join):
+def test_saved_patterns_share_out_the_uses_within_their_limits(spark):
+    corpus = small_corpus(spark, [("a b a b A c", 2000), ("a b a", 2001)])
+    asked = [(1, "a *", None, None), (2, "A *", 2000, "Case_Insensitive"), (3, None, None, None)]
+    schema = "pattern_id bigint, pattern string, year bigint, words_collation string"
+    assert rows_of(answer_patterns(corpus, literal_rows(spark, asked, schema))) == [
+        (1, "a b", 3, 2, 1.0),
+        (2, "A c", 1, 1, 1 / 3),
+        (2, "a b", 2, 1, 2 / 3),
+    ]
+
+
+def test_a_search_without_kept_tokens_splits_each_text_once(spark, archives):
+    corpus = Archive(spark, archives["odd"]).searched(YEAR)
+    plan = plan_of(trend(corpus, [Search("put to the test"), Search("test")], [YEAR]))
+    assert plan.count("regexp_extract_all") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("keep_tokens", [True, False])
+def test_words_beyond_the_list_count_nowhere(spark, either_join, keep_tokens):
     rows = [("a b rare a b", 2000), ("a", 2000), ("odd", 2001), (None, 2002)]
-    corpus = small_corpus(spark, rows, max_words=2)
+    corpus = small_corpus(spark, rows, max_words=2, keep_tokens=keep_tokens)
     assert rows_of(corpus.lengths("year")) == [(2000, 2, 5), (2001, 1, 0), (2002, 1, 0)]
     rates = trend(corpus, [Search("a b"), Search("b a"), Search("rare")], [])
     assert rows_of(rates, "phrase", "hits") == [("a b", 2), ("b a", 0), ("rare", 0)]

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wordtide.fields import named
+from wordtide.functions.expressions import literal
 from wordtide.operators.lookup import lookup
-from wordtide.operators.ngrams import word_columns
+from wordtide.operators.ngrams import gram, word_columns
 from wordtide.operators.sieve import Sieve, fingerprint
 
 # A phrase, as the accepted spellings of each of its words. In a pattern, None accepts any word.
@@ -172,6 +173,29 @@ class Corpus(ABC):
         candidates = self._counts_for(phrases, levels)
         return lookup(candidates, phrases, words, null_matches=True).drop(*words)
 
+    def fits_of(self, patterns: DataFrame, levels: Sequence[int]) -> DataFrame:
+        """Like :meth:`uses_of`, but null accepts any word, and the words that fit are returned.
+
+        A count is looked up once for each placing of the nulls, however many patterns share it.
+        Patterns of up to six words have at most 126 such placings.
+        """
+        words = word_columns(max(levels))
+        placings = [[] for _ in words]
+        for n, *nulls in patterns.select("n", *map(F.isnull, words)).distinct().collect():
+            placings[n - 1].append(nulls)
+        own = F.explode(literal(placings, "array<array<array<boolean>>>")[F.col("n") - 1])
+        fixed = {
+            f"_{word}": F.when(~F.col("_open")[place], F.col(word))
+            for place, word in enumerate(words)
+        }
+        candidates = self._counts_for(patterns, levels).withColumn("_open", own).withColumns(fixed)
+        wanted = patterns.withColumnsRenamed(dict(zip(words, fixed)))
+        return lookup(candidates, wanted, ["n", *fixed], null_matches=True).drop("_open", *fixed)
+
+    def with_gram(self, rows: DataFrame, width: int) -> DataFrame:
+        """Replace ``width`` word columns in terms of ``word_key`` by the phrase, as ``gram``."""
+        return self._spelled(rows, width).withColumn("gram", gram(width)).drop(*word_columns(width))
+
     @abstractmethod
     def hits(self, phrases: Sequence[Spellings], *fields: str) -> DataFrame:
         """Return ``documents(*fields)`` with ``hits``, an array of the uses of each phrase."""

@@ -34,26 +34,32 @@ class TextCorpus(Corpus):
         records: DataFrame,
         mode: str = "words",
         max_words: int | None = MAX_WORDS,
+        keep_tokens: bool = True,
     ) -> TextCorpus:
-        """Tokenize ``(filename, text)`` documents once and pair them with their records.
+        """Tokenize ``(filename, text)`` documents and pair them with their records.
 
         Both have one row per filename. Texts without a record count toward the word list only.
         Records tell by ``has_text`` whether a text came for them. ``max_words=None`` keeps all.
+
+        Kept tokens take several times the space of their texts, which pays only over many passes.
+        Without ``keep_tokens`` just the word list is stored, and each question reads the texts.
         """
-        tokens = F.col("tokens")
-        paired = materialize(
+        tokens, split = F.col("tokens"), tokenize("text", mode)
+        keep = materialize if keep_tokens else lambda rows: rows
+        paired = keep(
             records.withColumn("_catalogued", F.lit(True))
             .join(documents.select("filename", "text"), "filename", "full")
-            .withColumns({"tokens": tokenize("text", mode), "has_text": F.col("text").isNotNull()})
+            .withColumns({"tokens": split, "has_text": F.col("text").isNotNull()})
             .drop("text")
         )
-        words, nwords = word_counts(paired), F.coalesce(F.array_size(tokens), F.lit(0))
+        words = word_counts(paired if keep_tokens else documents.select(split.alias("tokens")))
+        nwords = F.coalesce(F.array_size(tokens), F.lit(0))
         catalogued = paired.where("_catalogued").drop("_catalogued")
         if max_words is not None:
             words = materialize(words)
             if words.count() > max_words:
                 words = build_vocabulary(words, max_words)
-                catalogued = materialize(encode_tokens(catalogued, words, cls.key, to="word"))
+                catalogued = keep(encode_tokens(catalogued, words, cls.key, to="word"))
                 nwords = F.array_size(F.array_compact(tokens))
         return cls(catalogued.withColumn("nwords", nwords.cast("long")), words, mode, links={})
 

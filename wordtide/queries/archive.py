@@ -56,6 +56,9 @@ SCHEMAS = {
         "search_id bigint, phrase string, series string, genre string, time_measure string, "
         "words_collation string, smoothing_span int"
     ),
+    "saved_patterns": (
+        "pattern_id bigint, pattern string, series string, genre string, words_collation string"
+    ),
     "stored_counts": (
         "batch_id string, n int, ngram_rows bigint, doc_id bigint, w1 bigint, w2 bigint, "
         "w3 bigint, w4 bigint, w5 bigint, w6 bigint, uses bigint"
@@ -100,6 +103,10 @@ class Archive:
         """The word transcripts and their records, with the fields that are named."""
         return TextCorpus.from_texts(self.texts(), self.records(*fields))
 
+    def searched(self, *fields: str) -> TextCorpus:
+        """The same as :meth:`corpus` for a question of one pass, so no tokens are stored."""
+        return TextCorpus.from_texts(self.texts(), self.records(*fields), keep_tokens=False)
+
     def collection(self, texts: str = "transcripts") -> Collection:
         """A table of transcripts and the catalog, as the input of an index."""
         return Collection.from_tables(self.table(texts), self.table("catalog_records"), FIELDS)
