@@ -14,7 +14,6 @@ word_splits AS NOT MATERIALIZED (
     FROM (
         SELECT 'text' AS origin, line_no AS id, text FROM transcripts
         UNION ALL SELECT 'search', search_id, phrase FROM saved_searches
-        UNION ALL SELECT 'pattern', pattern_id, pattern FROM saved_patterns
     )
 ),
 split_texts AS (SELECT id AS line_no, tokens FROM word_splits WHERE origin = 'text'),
