@@ -17,6 +17,11 @@ def pages(spark, rows):
     return literal_rows(spark, numbered, "doc_id bigint, url string, html string")
 
 
+def linking_pages(spark, links):
+    rows = [(f"http://{source}/", f'<a href="//{target}">') for source, target in links]
+    return pages(spark, rows)
+
+
 def test_the_longest_rule_on_whole_labels_decides(spark):
     cases = {
         "https://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", ALLOW),
@@ -76,3 +81,28 @@ def test_scores_solve_the_pagerank_equations(spark, either_join):
         restart = (1 - damping) * np.isin(np.arange(size), starts)
         solved = np.linalg.solve(np.eye(size) - damping * step.T, restart)
         assert found == pytest.approx(solved, abs=1e-3)
+
+
+def test_distrust_spreads_as_far_beside_many_seeds(spark, either_join):
+    chain = [("feeder.test", "farm.test"), ("farm.test", "blocked.net")]
+    isolated = [(f"lone{number}.net",) * 2 for number in range(1000)]
+    judged = filter_urls(linking_pages(spark, chain + isolated), queries.URL_RULES)
+    assert by_id(judged, "distrust", "verdict")[:2] == [(0.108375, BLOCK), (0.1275, BLOCK)]
+
+
+def test_thinly_spread_distrust_that_meets_again_is_followed(spark):
+    chain = [(f"hop{number + 1}", f"hop{number}") for number in range(4)]
+    fan = spark.range(10_000).selectExpr("concat('fan', id) AS host")
+    links = literal_rows(spark, chain, "source string, target string")
+    links = links.union(fan.selectExpr("host", "'hop4'")).union(fan.selectExpr("'hub'", "host"))
+    hosts = spark.range(1000).selectExpr("if(id = 0, 'hop0', concat('lone', id)) AS host")
+    seeds = hosts.selectExpr("host", f"'{BLOCK}' AS verdict", "1D AS mass")
+    found = propagate(links, seeds).where("host = 'hub'").collect()
+    assert [row.distrust for row in found] == pytest.approx([0.15 * 0.85**6])
+
+
+def test_verdicts_do_not_depend_on_the_tolerance(spark):
+    table = linking_pages(spark, [("twin.test", "bad.net"), ("bad.net", "twin.test")])
+    # The twin's distrust tends to a third, and is 0.328 after five steps.
+    judged = filter_urls(table, queries.URL_RULES, min_distrust=0.333, damping=0.5, tolerance=0.1)
+    assert by_id(judged, "verdict") == [BLOCK, BLOCK]

@@ -19,9 +19,12 @@ from wordtide.llm.frames import spare_name, stored, text_of, with_fields
 from wordtide.operators.lookup import fits_broadcast, lookup
 
 ALLOW, BLOCK = "allow", "block"
+MIN_DISTRUST = 0.05
+TOLERANCE = 1e-4
 
 _WALKER = ["verdict", "host"]
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TEST = 5
+_DECIMALS = 12
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
@@ -45,9 +48,9 @@ def filter_urls(
     html_column: str = "html",
     links: DataFrame | None = None,
     seeds: DataFrame | None = None,
-    min_distrust: float = 0.05,
+    min_distrust: float = MIN_DISTRUST,
     damping: float = 0.85,
-    tolerance: float = 0.01,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``trust``, ``distrust`` and ``verdict`` to every page.
 
@@ -62,6 +65,7 @@ def filter_urls(
     Args:
         links: ``(source, target)`` hosts, beside the hyperlinks in the pages.
         seeds: ``(host, verdict)`` rows of any number, beside the seeds that the rules give.
+        tolerance: The most by which a score may fall short. Verdicts do not depend on it.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}")
@@ -72,13 +76,14 @@ def filter_urls(
     if seeds is not None:
         listed = seeds.select("verdict", _lower(F.col("host")), F.lit(1.0))
         starts = starts.union(listed).groupBy(*_WALKER).agg(F.max("mass").alias("mass"))
-    scores = stored(propagate(links, starts.where(F.col("host") != ""), damping, tolerance))
+    starts = starts.where(F.col("host") != "")
+    scores = stored(propagate(links, starts, damping, tolerance, min_distrust))
 
     held = spare_name(pages)
     scores = scores.select("host", F.struct("trust", "distrust").alias(held))
     scored = lookup(with_fields(pages, F.struct(host, path)), scores, "host", "left")
     trust, distrust = (F.coalesce(F.col(held)[name], F.lit(0.0)) for name in ("trust", "distrust"))
-    by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    by_links = F.when(_distrusted(trust, distrust, min_distrust), BLOCK).otherwise(ALLOW)
     rule = _longest_rule(rules)
     verdict = F.coalesce(rule["verdict"], by_links)
     results = {"rule": rule["name"], "trust": trust, "distrust": distrust, "verdict": verdict}
@@ -91,13 +96,18 @@ def host_of(url: Column) -> Column:
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = TOLERANCE,
+    min_distrust: float = MIN_DISTRUST,
 ) -> DataFrame:
     """Return ``(host, trust, distrust)`` from distinct links and ``(verdict, host, mass)`` seeds.
 
     Masses are not normalised, so a score means the same in a graph of any size. At each step a host
     keeps ``1 - damping`` of what arrives and shares the rest among its links. Both walks advance in
-    one join, until at most ``tolerance`` of the mass still moves.
+    one join, until no score can grow by more than ``tolerance`` and no verdict by ``min_distrust``
+    can change, even if all that still moves were to meet in one host.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -108,22 +118,42 @@ def propagate(
     # is stored after every step, so that the join can split a host with very many links.
     small = fits_broadcast(edges.where(F.col("share") == 0))
     passed, held = moving * F.col("share"), F.when(F.col("share") == 0, arrived)
-    [(mass,)] = state.agg(total(moving)).collect()
-    unsettled = mass
-    while unsettled > tolerance * mass:
-        for _ in range(_STEPS_PER_TABLE if small else 1):
+    while not _settled(state, damping, tolerance, min_distrust):
+        for taken in range(1, _STEPS_PER_TEST + 1):
             step = edges.join(F.broadcast(state) if small else state, _WALKER)
             sums = step.groupBy("verdict", "next").agg(total(passed), total(passed) + total(held))
             state = sums.toDF(*state.columns)
-        state = stored(state)
-        [(unsettled,)] = state.agg(total(moving)).collect()
-
+            if not small or taken == _STEPS_PER_TEST:
+                state = stored(state)
+    return _scores(state, damping)
+
+
+def _settled(state: DataFrame, damping: float, tolerance: float, min_distrust: float) -> bool:
+    """Whether the walk may stop. A tie is followed up to the last decimal of the scores."""
+    # All further steps add at most this much to the scores of all hosts together.
+    [(pending,)] = state.agg(damping * total("moving")).collect()
+    if pending < 0.5 * 10**-_DECIMALS:
+        return True
+    if pending > tolerance or pending >= min_distrust:
+        return False
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_worst = _distrusted(trust, distrust + pending, min_distrust)
+    at_best = _distrusted(trust + pending, distrust, min_distrust)
+    return _scores(state, damping).where(at_worst != at_best).isEmpty()
+
+
+def _scores(state: DataFrame, damping: float) -> DataFrame:
     def score(verdict: str) -> Column:
-        return F.round((1 - damping) * total(F.when(F.col("verdict") == verdict, arrived)), 12)
+        arrived = total(F.when(F.col("verdict") == verdict, F.col("arrived")))
+        return F.round((1 - damping) * arrived, _DECIMALS)
 
     return state.groupBy("host").agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
 
 
+def _distrusted(trust: Column, distrust: Column, min_distrust: float) -> Column:
+    return (distrust >= min_distrust) & (distrust > trust)
+
+
 def _transitions(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
     """Return ``(verdict, host, next, share)``: the part of its arrivals that a host passes on.
 
