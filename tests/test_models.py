@@ -172,6 +172,24 @@ def test_probing_a_few_cells_finds_nearly_all_true_neighbours(spark, monkeypatch
     assert [row.similarity for row in found] == pytest.approx([cosines[p] for p in pairs], abs=1e-5)
 
 
+@pytest.mark.parametrize(("spread", "settings"), [(9, {}), (0.1, {"probes": 1})])
+def test_neighbours_beyond_the_nearest_cells_are_found(spark, spread, settings):
+    rng = np.random.default_rng(1)
+    themes = rng.normal(size=(80, 32))[rng.choice(80, 600)]
+    vectors = unit_rows(themes + spread * rng.normal(size=themes.shape))
+    vectors[:2], vectors[2:5] = 0, vectors[5]
+    names = map(str, range(len(vectors)))
+    table = literal_rows(spark, zip(names, vectors.tolist()), "name string, vector array<double>")
+    cosines, found = vectors @ vectors.T, np.full((len(vectors), 10), np.nan)
+    np.fill_diagonal(cosines, -np.inf)
+    rows = neighbours.nearest_neighbours(table, table, 10, cell_size=10, **settings).collect()
+    for row in rows:
+        found[int(row.name), row.place - 1] = cosines[int(row.name), int(row.neighbour)]
+
+    assert len({(row.name, row.neighbour) for row in rows}) == len(rows)
+    np.testing.assert_allclose(found, -np.sort(-cosines)[:, :10], atol=2e-6)
+
+
 def test_a_wide_beam_finds_the_best_of_all_alignments():
     chance, sounds, pace = random.Random(3), ["K", "AE1", "T", "IY0", "SP}"], 0.8
     fits = {key: chance.uniform(-2, 2) for key in product((1, -1), "aé", sounds[:3])}

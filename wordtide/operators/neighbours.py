@@ -1,7 +1,9 @@
-"""Nearest neighbours among unit vectors, without comparing all pairs.
+"""Exact nearest neighbours among unit vectors.
 
-The sphere is divided into cells by a few passes of k-means. A vector is compared, exactly, with
-the members of the cells whose centres are nearest to it. Only the centres leave the executors.
+The sphere is divided into cells by a few passes of k-means. A vector is compared with the members
+of the cells whose centres are nearest to it, and then with those of every other cell that reaches
+near enough to hold a better neighbour. Only the cells' centres, radii and sizes leave the
+executors. Where the vectors form no tight groups, few cells can be ruled out.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ PROBES = 12
 _PASSES = 3
 _ASKERS_PER_TASK = 20_000
 _ROWS_PER_PRODUCT = 1024
+_ASSIGNED = "name string, vector array<float>, cells array<bigint>"
+_BELOW_ANY_COSINE = -2.0
+# More than single precision and rounding can move a cosine.
+_MARGIN = 1e-5
 
 
 def nearest_neighbours(
@@ -38,18 +44,37 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Return ``(name, place, neighbour, similarity)`` from two tables of ``(name, vector)``.
 
-    Each asked name gets the ``limit`` other names of highest cosine in its ``probes`` nearest cells
-    of about ``cell_size`` candidates. More probes find more of the true neighbours. Both tables are
-    read several times.
+    Each asked name gets the ``limit`` other names of highest cosine among all candidates. The
+    search begins in its ``probes`` nearest cells of about ``cell_size`` candidates; these two only
+    affect the cost and the choice among equally near names. Both tables are read several times.
     """
     [(count, width)] = candidates.agg(F.count("*"), F.max(F.size("vector"))).collect()
     centres = _centres(candidates.select("vector"), math.ceil(count / cell_size), width or 1)
-    members = _with_cells(candidates, centres, 1)
-    askers = _with_cells(asked.where(F.lit(count > 0)), centres, probes)
+    members = _per_cell(_with_cells(candidates, centres, 1))
+    askers = _with_cells(asked.where(F.lit(count > 0)), centres, probes).drop("angle")
+    search = partial(_search, members.drop("angle"), len(centres), cell_size, limit)
+    best = _best(search(askers.withColumn("floor", F.lit(_BELOW_ANY_COSINE))), limit)
+    if probes < len(centres):
+        best = materialize(best)
+        floors = best.select("name", (-F.get("nearest", limit - 1)["distance"]).alias("floor"))
+        askers = askers.join(floors, "name", "left").fillna(_BELOW_ANY_COSINE, "floor")
+        further = _with_cells_in_reach(askers, centres, _radii(members, len(centres)))
+        best = _best(best.union(search(further)), limit)
+
+    placed = best.select("name", F.posexplode("nearest"))
+    similarity = (-F.col("col.distance")).alias("similarity")
+    return placed.select("name", (F.col("pos") + 1).alias("place"), "col.neighbour", similarity)
+
+
+def _search(
+    members: DataFrame, cells: int, cell_size: int, limit: int, askers: DataFrame
+) -> DataFrame:
+    """Return ``(name, nearest)`` for each of an asker's ``cells`` that reaches its ``floor``."""
+    askers = _per_cell(askers)
 
     # A crowded cell is cut into a grid: each part of its members meets each part of its askers.
-    member_parts = _parts_per_cell(members, 2 * cell_size, len(centres))
-    asker_parts = _parts_per_cell(askers, _ASKERS_PER_TASK, len(centres))
+    member_parts = _parts_per_cell(members, 2 * cell_size, cells)
+    asker_parts = _parts_per_cell(askers, _ASKERS_PER_TASK, cells)
 
     def grid(rows: DataFrame, own: Column, other: Column) -> DataFrame:
         copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
@@ -57,15 +82,16 @@ def nearest_neighbours(
 
     tiles = grid(askers, asker_parts, member_parts).groupBy("cell", "own", "other")
     tiles = tiles.cogroup(grid(members, member_parts, asker_parts).groupBy("cell", "other", "own"))
-    found = tiles.applyInArrow(
+    return tiles.applyInArrow(
         lambda some, others: _nearest(some, others, limit + 1),
         "name string, nearest array<struct<distance: double, neighbour: string>>",
     )
+
+
+def _best(found: DataFrame, limit: int) -> DataFrame:
     ranked = F.sort_array(F.flatten(F.collect_list("nearest")))
     best = F.slice(F.filter(ranked, lambda near: near["neighbour"] != F.col("name")), 1, limit)
-    placed = found.groupBy("name").agg(best.alias("best")).select("name", F.posexplode("best"))
-    similarity = (-F.col("col.distance")).alias("similarity")
-    return placed.select("name", (F.col("pos") + 1).alias("place"), "col.neighbour", similarity)
+    return found.groupBy("name").agg(best.alias("nearest"))
 
 
 def _centres(vectors: DataFrame, cells: int, width: int) -> np.ndarray:
@@ -84,14 +110,57 @@ def _sum_per_cell(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Add the ``count`` nearest ``cells``, and the ``angle`` to the centre of the nearest."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cells, _ = _highest_products(to_matrix(batch["vector"]), centres, count)
-            yield batch.append_column("cells", from_matrix(cells))
+            cells, cosines = _highest_products(_directions(batch), centres, count)
+            angles = pa.array(_angles(cosines.max(axis=1)))
+            yield batch.append_column("cells", from_matrix(cells)).append_column("angle", angles)
 
     narrow = rows.select("name", F.col("vector").cast("array<float>"))
-    assigned = narrow.mapInArrow(assign, "name string, vector array<float>, cells array<bigint>")
-    return materialize(assigned).select("name", "vector", F.explode("cells").alias("cell"))
+    return materialize(narrow.mapInArrow(assign, f"{_ASSIGNED}, angle double"))
+
+
+def _with_cells_in_reach(askers: DataFrame, centres: np.ndarray, radii: np.ndarray) -> DataFrame:
+    """Replace each asker's ``cells`` by all others in which a cosine could exceed its ``floor``.
+
+    No member is nearer to an asker than the angle to its cell's centre less the cell's radius.
+    """
+
+    def reassign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        directions = _directions(batch)
+        ceilings = np.cos(np.maximum(_angles(directions @ centres.T) - radii, 0)) + _MARGIN
+        ceilings[~directions.any(axis=1)] = 0
+        in_reach = ceilings > batch["floor"].to_numpy()[:, None]
+        np.put_along_axis(in_reach, to_matrix(batch["cells"]), False, axis=1)
+        offsets = np.append(0, in_reach.sum(axis=1).cumsum()).astype(np.int32)
+        cells = pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1])
+        return batch.set_column(batch.schema.get_field_index("cells"), "cells", cells)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_PRODUCT):
+                yield reassign(batch.slice(first, _ROWS_PER_PRODUCT))
+
+    return materialize(askers.mapInArrow(assign, f"{_ASSIGNED}, floor double"))
+
+
+def _radii(members: DataFrame, cells: int) -> np.ndarray:
+    widest = dict(members.groupBy("cell").agg(F.max("angle")).collect())
+    return np.array([widest.get(cell, 0.0) for cell in range(cells)])
+
+
+def _directions(batch: pa.RecordBatch) -> np.ndarray:
+    return unit_rows(to_matrix(batch["vector"]).astype(float))
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _per_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _parts_per_cell(rows: DataFrame, size: int, cells: int) -> Column:
@@ -109,7 +178,8 @@ def _nearest(askers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     fields = [-cosines.ravel().round(6), members["name"].combine_chunks().take(places.ravel())]
     nearest = pa.StructArray.from_arrays(fields, ["distance", "neighbour"])
     lists = pa.ListArray.from_arrays(from_matrix(places).offsets, nearest)
-    return pa.table({"name": askers["name"], "nearest": lists})
+    useful = cosines.max(axis=1) + _MARGIN > askers["floor"].to_numpy()
+    return pa.table({"name": askers["name"], "nearest": lists}).filter(useful)
 
 
 def _highest_products(
