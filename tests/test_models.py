@@ -190,7 +190,8 @@ def test_neighbours_beyond_the_nearest_cells_are_found(spark, spread, settings):
     np.testing.assert_allclose(found, -np.sort(-cosines)[:, :10], atol=2e-6)
 
 
-def test_a_wide_beam_finds_the_best_of_all_alignments():
+@pytest.mark.parametrize(("beam", "stretch"), [(10, 10), (6, 1.5), (1, 0)])
+def test_any_beam_finds_the_best_of_all_alignments(beam, stretch):
     chance, sounds, pace = random.Random(3), ["K", "AE1", "T", "IY0", "SP}"], 0.8
     fits = {key: chance.uniform(-2, 2) for key in product((1, -1), "aé", sounds[:3])}
 
@@ -213,12 +214,23 @@ def test_a_wide_beam_finds_the_best_of_all_alignments():
     tokens = [chance.choices(sounds, k=chance.randint(0, 9)) for _ in words]
     columns = dict(zip(("end", "letter", "sound"), map(list, zip(*fits))))
     pairings = pa.table({**columns, "affinity": list(fits.values())})
-    found = alignment.Aligner(pace, 10, 10).word_ends(pa.array(words), pa.array(tokens), pairings)
+    aligner = alignment.Aligner(pace, beam, stretch)
+    found = aligner.word_ends(pa.array(words), pa.array(tokens), pairings)
     for said, heard, ends in zip(words, tokens, found.to_pylist()):
         scores = {option: score for score, option in alignments(said, heard)}
         assert scores[tuple(ends)] == pytest.approx(max(scores.values()))
 
 
+def test_a_word_may_be_spoken_far_longer_than_it_is_spelled():
+    fits = [(1, "w", "D"), (-1, "w", "UW0"), (1, "c", "K"), (-1, "t", "T")]
+    columns = dict(zip(("end", "letter", "sound"), map(list, zip(*fits))))
+    # Made-up affinities, strong enough to outweigh the cost of the unusual length.
+    pairings = pa.table({**columns, "affinity": [40.0] * len(fits)})
+    words, tokens = [["w", "cat"]], ["D AH1 B AH0 L Y UW0 K AE1 T".split()]
+    found = alignment.Aligner(1.0, 6, 1.5).word_ends(pa.array(words), pa.array(tokens), pairings)
+    assert found.to_pylist() == [[7, 10]]
+
+
 def test_planted_pronunciations_and_pauses_are_recovered(spark):
     lexicon = [
         *(("the", "DH AH0"), ("the", "DH IY1"), ("test", "T EH1 S T"), ("don't", "D OW1 N T")),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wordtide.runtime import ship_with_tasks
 
@@ -17,18 +19,23 @@ UNSEEN_PAIRING = -3.0
 NOT_ONE_MAIN_STRESS = -3.0
 SILENT_WORD = -6.0
 
+# More than rounding can move the score of an alignment.
+_MARGIN = 1e-3
+
 
 @dataclass(frozen=True)
 class Aligner:
-    """A beam search in which all recordings advance by one word at each step.
+    """Finds the best of all alignments of each recording.
 
     A word is likely to have about ``pace`` sounds per letter, exactly one main stress, and first
     and last sounds that suit its letters. Pauses and noises fall only between words.
 
+    A beam search makes a first guess. The full search then leaves out only what cannot reach the
+    score of that guess, so ``beam`` and ``stretch`` affect the time taken but not the result.
+
     Attributes:
-        beam: How many partial alignments of a recording stay open.
-        stretch: A word may have up to this many times its expected sounds, and two more. With a
-            beam and a stretch as large as a recording, the search is exact.
+        beam: How many partial alignments of a recording stay open in the first guess.
+        stretch: There, a word may have up to this many times its expected sounds, and two more.
     """
 
     pace: float
@@ -44,11 +51,33 @@ class Aligner:
         sounds, spelled = _Sounds(tokens), words.flatten()
         opening, closing = (_Affinities(pairings, end, spelled, sounds.names) for end in (1, -1))
         expected = self.pace * pc.utf8_length(spelled).to_numpy()
-        longest = np.ceil(self.stretch * expected + 2).astype(np.int64)
         counts = words.value_lengths().to_numpy()
+        floors = self._guess(sounds, counts, expected, opening, closing) - _MARGIN
+
+        offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+        ends = np.zeros(len(spelled), np.int32)
+        for recording, floor in enumerate(floors):
+            own, places = np.arange(*offsets[recording : recording + 2]), sounds.heard(recording)
+            if len(own) and len(places):
+                kinds, codes = np.unique(sounds.codes[places], return_inverse=True)
+                fits = (side(own[:, None], kinds) for side in (opening, closing))
+                used = _best_alignment(sounds, places, codes, expected[own], *fits, floor)
+                ends[own] = np.append(0, places + 1 - sounds.firsts[recording])[used]
+        return pa.ListArray.from_arrays(offsets, ends)
+
+    def _guess(
+        self,
+        sounds: _Sounds,
+        counts: np.ndarray,
+        expected: np.ndarray,
+        opening: _Affinities,
+        closing: _Affinities,
+    ) -> np.ndarray:
+        """The score of one alignment of each recording. All advance by one word at each step."""
+        longest = np.ceil(self.stretch * expected + 2).astype(np.int64)
         first_words = np.cumsum(counts) - counts
 
-        places, scores, trail = sounds.firsts, np.zeros(len(counts)), []
+        places, scores, reached = sounds.firsts, np.zeros(len(counts)), np.zeros(len(counts))
         for step in range(counts.max(initial=0)):
             states = np.flatnonzero(counts[sounds.owner[places]] > step)
             start = sounds.next[places[states]]
@@ -60,21 +89,14 @@ class Aligner:
             end, usual = start + size, expected[word]
             fit = opening(word, sounds.codes[start]) + closing(word, sounds.codes[end - 1])
             fit += NOT_ONE_MAIN_STRESS * (sounds.stresses[end] - sounds.stresses[start] != 1)
-            fit -= 2 * (size - usual) ** 2 / usual
+            fit += _length_fit(size, usual)
             totals = scores[states] + np.where(size > 0, fit, SILENT_WORD)
             end = np.where(size > 0, end, places[states])
             best = self._best(sounds.owner[end], end, totals)
             places, scores = end[best], totals[best]
-            trail.append((places, states[best]))
-
-        ends, chosen = np.zeros(len(spelled), np.int32), np.zeros(0, np.int64)
-        for step, (places, earlier) in reversed(list(enumerate(trail))):
-            owner = sounds.owner[places]
-            leaders = _run_starts(owner)
-            chosen = np.append(chosen, leaders[counts[owner[leaders]] == step + 1])
-            ends[first_words[owner[chosen]] + step] = places[chosen] - sounds.firsts[owner[chosen]]
-            chosen = earlier[chosen]
-        return pa.ListArray.from_arrays(np.append(first_words, len(ends)).astype(np.int32), ends)
+            leaders = _run_starts(sounds.owner[places])
+            reached[sounds.owner[places[leaders]]] = scores[leaders]
+        return reached
 
     def _best(self, owner: np.ndarray, ends: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Keep the best way to each place, and of those each recording's beam, best first."""
@@ -110,6 +132,25 @@ class _Sounds:
         closes, mark = self.codes == len(self.names), ending_in("}")
         self.next, self.room = next_where(~mark), next_where(mark | closes) - places
         self.stresses = np.append(0, np.cumsum(ending_in("1")))
+        self._lasts = self.firsts + sizes
+
+    def heard(self, recording: int) -> np.ndarray:
+        """The places of a recording's sounds, without its marks."""
+        first = self.firsts[recording]
+        return first + np.flatnonzero(self.room[first : self._lasts[recording]])
+
+    def stress_fits(self, places: np.ndarray, longest: int) -> np.ndarray:
+        """By size, and by how many of ``places`` are used after it, how a word's stresses fit.
+
+        A word that would span a mark has minus infinity.
+        """
+        fits = np.full((longest + 1, len(places) + 1), -np.inf)
+        room, before, after = self.room[places], self.stresses[places], self.stresses[places + 1]
+        for size in range(1, longest + 1):
+            starts = len(places) - size + 1
+            fit = NOT_ONE_MAIN_STRESS * (after[size - 1 :] - before[:starts] != 1)
+            fits[size, size:] = np.where(room[:starts] >= size, fit, -np.inf)
+        return fits
 
 
 class _Affinities:
@@ -133,6 +174,65 @@ class _Affinities:
         return np.where(self._keys[places] == keys, self._values[places], UNSEEN_PAIRING)
 
 
+def _best_alignment(
+    sounds: _Sounds,
+    places: np.ndarray,
+    codes: np.ndarray,
+    expected: np.ndarray,
+    opening: np.ndarray,
+    closing: np.ndarray,
+    floor: float,
+) -> list[int]:
+    """How many of a recording's sounds are used after each word, by dynamic programming.
+
+    ``opening`` and ``closing`` hold affinities by word and by the ``codes`` of the sounds at
+    ``places``. Some alignment must score above ``floor``. A partial one is given up only if it
+    would stay below that even with a perfect fit of every later word.
+    """
+    best_closing = closing.max(axis=1)
+    best_length = _length_fit(np.maximum(expected.round(), 1), expected)
+    perfect = np.maximum(opening.max(axis=1) + best_closing + best_length, SILENT_WORD)
+    needed = floor - (perfect.sum() - perfect.cumsum())
+    affordable = _longest_word(expected.max(), perfect.sum() - floor - best_length.min())
+    widest = min(int(sounds.room[places].max()), affordable)
+    stress_fits, all_sizes = sounds.stress_fits(places, widest), np.arange(widest + 1)[:, None]
+    following, preceding = np.append(codes, 0), np.append(0, codes)
+
+    # The scores are those of the best ways to use ``low`` sounds, one more, and so on.
+    low, scores, trail = 0, np.zeros(1), []
+    for word, usual in enumerate(expected.tolist()):
+        opened = scores + opening[word][following[low : low + len(scores)]]
+        spare = opened.max() + best_closing[word] - needed[word]
+        longest = min(widest, _longest_word(usual, spare))
+        high = min(low + len(scores) + longest, len(places) + 1)
+        padded = np.full(longest + high - low, -np.inf)
+        padded[longest : longest + len(scores)] = opened
+
+        totals = sliding_window_view(padded, high - low)[::-1] + closing[word][preceding[low:high]]
+        totals += stress_fits[: longest + 1, low:high]
+        totals += _length_fit(all_sizes[: longest + 1], usual)
+        totals[0, : len(scores)] = scores + SILENT_WORD
+        best = totals.max(axis=0)
+        [hopeful] = (best >= needed[word]).nonzero()
+        kept = slice(int(hopeful[0]), int(hopeful[-1]) + 1)
+        low, scores = low + kept.start, best[kept]
+        trail.append((low, totals[:, kept].argmax(axis=0).astype(np.min_scalar_type(longest))))
+
+    used = [low + int(scores.argmax())]
+    for low, sizes in reversed(trail[1:]):
+        used.append(used[-1] - int(sizes[used[-1] - low]))
+    return used[::-1]
+
+
+def _length_fit(size: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    return -2 * (size - usual) ** 2 / usual
+
+
+def _longest_word(usual: float, spare: float) -> int:
+    """The most sounds that a word can have if its length may cost no more than ``spare``."""
+    return int(usual + math.sqrt(max(spare, 0) * usual / 2))
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 

@@ -32,7 +32,7 @@ def word_pronunciation_table(
 
     Words are in lower case, and a word's shares sum to 1. The pronunciation is null where the
     phonetic transcript has no sounds for the word, as when it breaks off early. ``beam`` and
-    ``stretch`` bound the search as in :class:`Aligner`; every word is counted whatever they are.
+    ``stretch`` shape the first guess of :class:`Aligner`; the result is the same whatever they are.
     """
     without_stray_marks = F.regexp_replace(F.upper("text"), r"(?U)[^\w}]", " ")
     recordings = materialize(
