@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, datetime
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from tests import brute_force
 from wordtide.fields import TIME, Field
 from wordtide.functions import json_values
 from wordtide.functions.dates import BUCKETS, DAY, YEAR, parse_partial_date, time_bucket
-from wordtide.functions.expressions import literal_rows
+from wordtide.functions.expressions import literal_rows, running_sums
 from wordtide.functions.stems import DERIVING_SUFFIXES, DOUBLE_SUFFIXES, stem
 from wordtide.functions.tokens import count_phrase, tokenize
 from wordtide.operators.catalog import project_catalog
@@ -174,3 +175,10 @@ def test_damaged_json_is_accepted_exactly_when_it_is_still_one_object(spark):
     assert dict(zip(lines, accepted)) == {
         line: brute_force.parse_line(line)[0] != "bad_json" for line in lines
     }
+
+
+def test_running_sums_at_every_length_around_a_power_of_two(spark):
+    lists = [list(range(3, 3 + size)) for size in (0, 1, 2, 3, 4, 5, 8, 9, 1024, 1025)]
+    table = literal_rows(spark, [(terms,) for terms in [*lists, None]], "terms array<int>")
+    sums = [row[0] for row in table.select(running_sums(F.col("terms"))).collect()]
+    assert sums == [*(list(accumulate(terms)) for terms in lists), None]

@@ -47,6 +47,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(values: Column) -> Column:
+    """Give each element of an array the sum up to it, in a logarithmic number of passes.
+
+    Appending to an accumulator instead would copy the array once for every element.
+    """
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
+
+    def scan(terms: Column) -> Column:
+        passes = F.length(F.bin(F.greatest(F.size(terms) - 1, F.lit(0))))
+        return F.aggregate(F.sequence(F.lit(0), passes - 1), terms, add_earlier)
+
+    return let(values, scan)
+
+
 def last_wins_map(keys: Column, values: Column) -> Column:
     """Pair two equally long arrays into a map in which a repeated key keeps its last value."""
     entries = F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value))
