@@ -1,6 +1,6 @@
 """Ready-made runs of the operators over the Parquet tables of a corpus folder.
 
-Each returns one row per input row, with digests in place of long results. Tokenizer files are
+Most return one row per input row, with digests in place of long results. Tokenizer files are
 taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,11 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.chat_format import ChatTemplate, format_chats
+from wordtide.llm.conversations import collect_turns
 from wordtide.llm.decontamination import find_benchmark_items, is_contaminated
+from wordtide.llm.digests import digest_ids
+from wordtide.llm.filter_audit import ExactCopy, Filters, audit_filters, failure_masks
 from wordtide.llm.frames import bytes_of
 from wordtide.llm.language import LanguageModel, identify_language
 from wordtide.llm.pieces import encode_pieces
 from wordtide.llm.pii import find_personal_data
+from wordtide.llm.prefix_trie import build_prefix_trie
 from wordtide.llm.quality import judge_quality
 from wordtide.llm.simhash import near_duplicate_groups
 from wordtide.llm.substring_dedup import remove_repeated_words
@@ -151,3 +156,55 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir).withColumn("held_out", remainder.eqNullSafe(1))
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def cleaning_filters() -> Filters:
+    """Five common reasons to drop a text: short, repetitive, shouting, with markup, a copy."""
+    n_words, n_chars = F.size("words").cast("long"), F.length("text").cast("long")
+    return {
+        "A": n_words < 200,
+        "B": 100 * F.size(F.array_distinct("words")).cast("long") < 50 * n_words,
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > 2 * n_chars,
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": ExactCopy(),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cleaning filters remove from each source in each order, good and toxic texts too."""
+    filters = cleaning_filters()
+    marks = read_table(spark, data_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    )
+    return audit_filters(failure_masks(read_table(spark, data_dir), filters), [*filters], marks)
+
+
+def prefix_report(conversations: DataFrame) -> DataFrame:
+    """The nodes of some conversations' prefix trie, each with a digest of those that end there."""
+    nodes, ends = build_prefix_trie(conversations)
+    digested = nodes.join(digest_ids(ends, "node", "conv_id", "ends_sha256"), "node", "left")
+    return digested.select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def chat_report(rows: DataFrame) -> DataFrame:
+    """Format a table of turns, and digest what can be read back from each text and its mask."""
+    template, formatted = ChatTemplate(), F.col("formatted")
+    read_back = format_chats(collect_turns(rows), template).select(
+        "conv_id",
+        template.parse(formatted).alias("turns"),
+        F.array_join(template.masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
