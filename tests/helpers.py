@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from wordtide.functions.expressions import literal_rows
@@ -91,3 +92,26 @@ def plan_of(frame):
         frame._jdf.queryExecution(), "formatted"
     )
     return re.sub(r"#\d+L?", "", formatted)
+
+
+@contextmanager
+def session_settings(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def files_of(store, table):
+    return [file for folder in store.paths(table) for file in Path(folder).glob("*.parquet")]
+
+
+def spoil(store, table, unless=lambda rows: False):
+    """Make a table's files unreadable, so that a job fails if it opens one; return how many."""
+    spoiled = [file for file in files_of(store, table) if not unless(pq.read_table(file))]
+    for file in spoiled:
+        file.write_bytes(b"made-up damage")
+    return len(spoiled)

@@ -106,7 +106,7 @@ def test_a_backfill_adds_only_new_words_of_unchanged_texts_and_only_once(spark,
     for _ in range(2):
         maintenance.backfill_new_words(store, current)
     assert hits(store, "new a", "filename") == [("d1", 4, 1), ("d2", 1, 0), ("d3", 2, 0)]
-    assert rows_of(store.read("report_not_backfilled")) == [("d2",), ("d3",)]
+    assert rows_of(store.read("report_not_backfilled")) == [("d2", "revised"), ("d3", "no_text")]
     assert len(store.paths("ngrams_2")) == 2
 
 

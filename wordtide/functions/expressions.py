@@ -31,9 +31,12 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
-    """Like ``isin``, but with one call to the JVM for the whole list rather than one per number."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
+def is_among(column: str, values: Iterable[int | str]) -> Column:
+    """Like ``isin``, but with one call to the JVM for the whole list rather than one per value."""
+    listed = ", ".join(
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
+        for value in values
+    )
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 

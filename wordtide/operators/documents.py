@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import tokenize
@@ -24,6 +24,11 @@ def tokenize_documents(documents: DataFrame, *carried: str, mode: str = "words")
     return documents.select("filename", *carried, tokenize("text", mode).alias("tokens"))
 
 
+def token_digest() -> Column:
+    """64 bits that tell a document's ``tokens`` from those of any revision of it."""
+    return F.xxhash64("tokens").alias("digest")
+
+
 def token_rows(documents: DataFrame) -> DataFrame:
     """Return ``(filename, pos, token)`` for tokenized documents, counting places from 1."""
     placed = documents.select("filename", F.posexplode("tokens").alias("pos", "token"))
@@ -57,14 +62,17 @@ def assign_doc_ids(records: DataFrame, registry: DataFrame) -> DataFrame:
     never filled, because counts made earlier may still refer to them.
     """
     arrivals = dedupe_by_key(records.select("filename", "line_no"), "filename", keep="first")
-    return number_arrivals(arrivals.join(registry, "filename", "left_anti"), registry)
+    return number_arrivals(arrivals.join(registry, "filename", "left_anti"), highest_id(registry))
+
+
+def highest_id(registry: DataFrame) -> int | None:
+    return registry.agg(F.max("doc_id")).first()[0]
 
 
-def number_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give distinct, unregistered ``(filename, line_no)`` rows the ids that follow the registry."""
-    [(highest,)] = registry.agg(F.coalesce(F.max("doc_id"), F.lit(0))).collect()
+def number_arrivals(arrivals: DataFrame, highest: int | None) -> DataFrame:
+    """Give distinct, unregistered ``(filename, line_no)`` rows the ids after the highest so far."""
     numbered = number_rows(arrivals, ["line_no"], "doc_id")
-    return numbered.select((F.col("doc_id") + highest).alias("doc_id"), "filename")
+    return numbered.select((F.col("doc_id") + (highest or 0)).alias("doc_id"), "filename")
 
 
 def doc_lengths(encoded: DataFrame, *carried: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging a delivery of texts and records into an index, at a cost that follows the delivery.
 
-Counts, catalog and bridges gain a part each. The stored tables are only scanned for the delivery's
-keys, and no finished text is read. The word list and the dictionaries take the delivery's counts.
+Counts, catalog, bridges and waiting texts gain a part each. The stored tables are only looked up by
+the delivery's keys, and no finished text is read. The word list and the dictionaries take the
+delivery's counts.
 """
 
 from __future__ import annotations
@@ -16,20 +17,22 @@ from wordtide.fields import Field, derived_fields
 from wordtide.operators.catalog import first_records, project_catalog
 from wordtide.operators.documents import (
     attach_doc_ids,
-    narrowed_to,
     number_arrivals,
+    token_digest,
     tokenize_documents,
     unseen_documents,
 )
 from wordtide.operators.ranking import dedupe_by_key
 from wordtide.plans import metadata
-from wordtide.plans.encoding import append_counts, start_run
+from wordtide.plans.encoding import append_counts, of_this_run, start_run
+from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     CATALOG,
     FINISHED,
     LENGTHS,
     NEWER_LENGTHS,
     REGISTRY,
+    RELOADED,
     WAITING,
     IndexSettings,
     encoded_table,
@@ -61,37 +64,42 @@ def merge_delivery(
     with store.transaction():
         _settle_fields(store, fields)
         start_run(store)
-        added, documents = in_parallel(
+        added, arrived = in_parallel(
             store.spark,
             [
                 partial(_new_records, store, records, fields),
                 partial(_unfinished_documents, store, texts, keep, update_words),
             ],
         )
-        fields = derived_fields(fields)
-        flat = metadata.flatten(added, fields, CATALOG, "doc_id")
-        in_parallel(
-            store.spark,
-            [
-                partial(_count_catalogued, store, documents, added),
-                partial(metadata.adjust_dictionaries, store, flat),
-            ],
-        )
-        lengths = narrowed_to(added, "doc_id")(read_or_empty(store, LENGTHS))
-        measured = added.join(lengths.select("doc_id", "nwords"), "doc_id", "left")
-        flat = metadata.flatten(measured, fields, CATALOG, "doc_id", "filename", "nwords")
-        if not store.has(CATALOG):
-            store.set(NEWER_LENGTHS, None)
-        store.append(flat | metadata.encoded_tables(store, flat))
-        store.write_document(metadata.OPTIONS, metadata.search_options(store))
+        documents = _with_released_texts(store, arrived, added)
+        _add_documents(store, documents, added, derived_fields(fields))
+        store.set(RELOADED, False)
 
 
 def count_or_hold(store: Store, documents: DataFrame) -> None:
-    """Count the documents that have a ``doc_id``; the others wait for a record and are reported."""
-    waiting = without_withdrawn(store, documents.where(F.col("doc_id").isNull()).drop("doc_id"))
-    held = {WAITING: waiting} | reports(uncatalogued_texts=waiting.select("filename"))
-    count = partial(append_counts, store, documents.dropna(subset="doc_id"))
-    in_parallel(store.spark, [count, partial(store.replace, held)])
+    """Count the documents that have a ``doc_id``; the others wait for a record and are reported.
+
+    Those that are ``held`` already are not written again.
+    """
+    waiting = without_withdrawn(store, documents.where(F.col("doc_id").isNull()))
+    new = of_this_run(store, waiting.where(~F.col("held")).select("filename", "tokens"))
+    actions = [
+        partial(append_counts, store, documents.dropna(subset="doc_id")),
+        partial(store.append, {WAITING: new}),
+        partial(store.replace, reports(uncatalogued_texts=waiting.select("filename"))),
+    ]
+    in_parallel(store.spark, actions)
+
+
+def waiting_texts(store: Store, filenames: Keys | None = None) -> DataFrame:
+    """The ``(filename, tokens, run_no)`` that wait for a record, among all or some filenames.
+
+    The table only grows until it is compacted: a row is void once its filename is finished or has
+    a later row.
+    """
+    read = filenames.rows_in if filenames else partial(read_or_empty, store)
+    latest = dedupe_by_key(read(WAITING), "filename", keep="last", order="run_no")
+    return unseen_documents(latest, read(FINISHED))
 
 
 def _settle_fields(store: Store, fields: Sequence[Field]) -> None:
@@ -107,12 +115,12 @@ def _new_records(store: Store, lines: DataFrame, fields: Sequence[Field]) -> Dat
     """Type the records that the catalog lacks, and give ids to those that the registry lacks."""
     typed = project_catalog(lines, fields, "filename", "line_no")
     records = materialize(first_records(typed, count_as="_lines"))
-    narrowed, registry = narrowed_to(records), read_or_empty(store, REGISTRY)
-    known = narrowed(registry)
+    delivered = Keys(store, records, "filename")
+    known = delivered.rows_in(REGISTRY)
     unregistered = records.select("filename", "line_no").join(known, "filename", "left_anti")
-    arrivals = number_arrivals(unregistered, registry)
+    arrivals = number_arrivals(unregistered, metadata.highest_doc_id(store))
 
-    unknown = records.join(narrowed(read_or_empty(store, CATALOG)), "filename", "left_anti")
+    unknown = records.join(delivered.rows_in(CATALOG), "filename", "left_anti")
     numbered = without_withdrawn(store, unknown).join(known.unionByName(arrivals), "filename")
     actions = [
         partial(materialize, numbered),
@@ -125,23 +133,48 @@ def _new_records(store: Store, lines: DataFrame, fields: Sequence[Field]) -> Dat
 def _unfinished_documents(
     store: Store, texts: DataFrame, keep: str, update_words: WordListUpdate | None
 ) -> DataFrame:
-    """Return ``(filename, tokens)`` for the unfinished texts, delivered now or waiting."""
-    texts = texts.select("line_no", "filename", "text").dropna(subset="text")
-    waiting = read_or_empty(store, WAITING)
-    filenames = texts.select("filename").union(waiting.select("filename"))
-    finished = narrowed_to(filenames)(read_or_empty(store, FINISHED))
-    waiting = unseen_documents(waiting, finished)
+    """Return the delivery's unfinished ``(filename, tokens)``, and whether they are ``held``."""
+    texts = texts.select("line_no", "filename", "text")
+    delivered = Keys(store, texts, "filename")
+    finished, waiting = delivered.rows_in(FINISHED), waiting_texts(store, delivered)
     if keep == "first":
         finished = finished.select("filename").union(waiting.select("filename"))
-    chosen = dedupe_by_key(unseen_documents(texts, finished), "filename", keep)
-    chosen = without_withdrawn(store, chosen)
-    arrived = materialize(tokenize_documents(chosen, mode=IndexSettings.of(store).mode))
+    unfinished = unseen_documents(texts.dropna(subset="text"), finished)
+    chosen = without_withdrawn(store, dedupe_by_key(unfinished, "filename", keep))
+    tokenized = tokenize_documents(chosen, mode=IndexSettings.of(store).mode)
+    compared = tokenized.join(waiting.select("filename", token_digest()), "filename", "left")
+    held = F.col("digest").eqNullSafe(token_digest())
+    arrived = materialize(compared.select("filename", "tokens", held.alias("held")))
     if update_words:
         update_words(arrived, waiting.join(arrived, "filename", "left_semi"))
-    return arrived.unionByName(waiting.join(arrived, "filename", "left_anti"))
+    return arrived
 
 
-def _count_catalogued(store: Store, documents: DataFrame, added: DataFrame) -> None:
-    catalogued = narrowed_to(documents)(read_or_empty(store, CATALOG))
+def _with_released_texts(store: Store, arrived: DataFrame, added: DataFrame) -> DataFrame:
+    """Add the waiting texts that may have a record now, and give all the id of theirs, if any."""
+    newly_recorded = None if store.get(RELOADED) else Keys(store, added, "filename")
+    waiting = waiting_texts(store, newly_recorded).join(arrived, "filename", "left_anti")
+    documents = arrived.union(waiting.select("filename", "tokens", F.lit(True)))
+    catalogued = Keys(store, arrived if newly_recorded else documents, "filename").rows_in(CATALOG)
     ids = catalogued.select("doc_id", "filename").union(added.select("doc_id", "filename"))
-    count_or_hold(store, materialize(attach_doc_ids(documents, ids)))
+    return materialize(attach_doc_ids(documents, ids))
+
+
+def _add_documents(
+    store: Store, documents: DataFrame, records: DataFrame, fields: Sequence[Field]
+) -> None:
+    flat = metadata.flatten(records, fields, CATALOG, "doc_id")
+    *_, added = in_parallel(
+        store.spark,
+        [
+            partial(count_or_hold, store, documents),
+            partial(metadata.adjust_dictionaries, store, flat),
+            partial(Keys, store, records, "doc_id"),
+        ],
+    )
+    measured = records.join(added.rows_in(LENGTHS).select("doc_id", "nwords"), "doc_id", "left")
+    flat = metadata.flatten(measured, fields, CATALOG, "doc_id", "filename", "nwords")
+    if not store.has(CATALOG):
+        store.set(NEWER_LENGTHS, None)
+    store.append(flat | metadata.encoded_tables(store, flat))
+    store.write_document(metadata.OPTIONS, metadata.search_options(store, added=records))

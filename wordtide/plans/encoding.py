@@ -14,6 +14,7 @@ from wordtide.operators.documents import (
     attach_doc_ids,
     doc_lengths,
     latest_texts,
+    token_digest,
     tokenize_documents,
     unseen_documents,
 )
@@ -29,6 +30,7 @@ from wordtide.plans.layout import (
     SCHEMAS,
     WORDS,
     IndexSettings,
+    as_rows_of,
     counts_schema,
     counts_table,
     read_or_empty,
@@ -48,13 +50,17 @@ def start_run(store: Store) -> None:
     store.set("run_no", store.get("run_no", 0) + 1)
 
 
+def of_this_run(store: Store, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_no", F.lit(store.get("run_no", 1)))
+
+
 def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET) -> None:
     """Count ``(doc_id, filename, tokens)`` documents at every level and mark them finished.
 
     The counts are written first and the finished keys after them, and both are published together.
     A job that stops in between has therefore changed nothing.
     """
-    documents = documents.select("doc_id", "filename", "tokens")
+    documents = documents.select("doc_id", "filename", token_digest(), "tokens")
     encoded = materialize(encode_tokens(documents, store.read(WORDS), key="doc_id"))
     if encoded.isEmpty():
         return
@@ -63,7 +69,7 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
         counts = clustered_counts(tokens, levels)
     else:
         counts = {n: ngram_counts(tokens, [n]).drop("n") for n in levels}
-    ledgers = {LENGTHS: _of_this_run(store, doc_lengths(encoded))} | batch_ledgers(store, encoded)
+    ledgers = {LENGTHS: of_this_run(store, doc_lengths(encoded))} | batch_ledgers(store, encoded)
     with store.transaction():
         if store.get(NEWER_LENGTHS) is None:
             store.set(NEWER_LENGTHS, len(store.paths(LENGTHS)))
@@ -74,7 +80,7 @@ def batch_ledgers(store: Store, documents: DataFrame) -> dict[str, DataFrame]:
     """The rows that mark documents as finished by a new batch, under the current word list."""
     batch_id = F.lit(uuid.uuid4().hex).alias("batch_id")
     return {
-        FINISHED: documents.select("filename", batch_id),
+        FINISHED: documents.select("filename", batch_id, "digest"),
         COVERAGE: store.read(WORDS).agg(batch_id, F.max("word_id").alias("last_word_id")),
     }
 
@@ -103,7 +109,7 @@ def measure_documents(store: Store, documents: DataFrame) -> None:
     registered = documents.join(store.read(REGISTRY), "filename").select("doc_id", "tokens")
     lengths = doc_lengths(encode_tokens(registered, store.read(WORDS), key="doc_id"))
     with store.transaction():
-        store.replace({LENGTHS: _of_this_run(store, lengths)})
+        store.replace({LENGTHS: of_this_run(store, lengths)})
         store.set(NEWER_LENGTHS, 0)
 
 
@@ -132,17 +138,14 @@ def load_word_counts(
         write_shards(store, counts)
 
         lengths = store.read(counts_table(1)).groupBy("doc_id").agg(F.sum("uses").alias("nwords"))
-        store.replace({LENGTHS: _of_this_run(store, lengths)})
+        store.replace({LENGTHS: of_this_run(store, lengths)})
         loaded = read_or_empty(store, REGISTRY).join(store.read(LENGTHS), "doc_id", "left_semi")
-        store.replace({FINISHED: loaded.select("filename", F.lit("loaded").alias("batch_id"))})
+        loaded = loaded.withColumn("batch_id", F.lit("loaded"))
+        store.replace({FINISHED: as_rows_of(FINISHED, loaded)})
         if store.has(CATALOG):
             refresh_catalog(store)
 
 
-def _of_this_run(store: Store, lengths: DataFrame) -> DataFrame:
-    return lengths.withColumn("run_no", F.lit(store.get("run_no", 1)))
-
-
 def _in_batches(documents: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Deal documents into folders once, so that each batch reads only its own."""
     if batches <= 1:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.fields import Field
 from wordtide.operators.documents import (
@@ -23,6 +24,8 @@ from wordtide.plans.layout import (
     FINISHED,
     FINISHED_STAGES,
     LENGTHS,
+    RELOADED,
+    WAITING,
     IndexSettings,
     bridge_table,
     dictionary_table,
@@ -219,6 +222,9 @@ def _extend_word_list(store: Store, collection: Collection, mode: str) -> None:
 def _count_new_documents(store: Store, collection: Collection, mode: str) -> None:
     unfinished = collection.unfinished_documents(mode, read_or_empty(store, FINISHED))
     start_run(store)
-    count = partial(count_or_hold, store, attach_doc_ids(unfinished, store.read(CATALOG)))
+    store.forget(WAITING)
+    store.set(RELOADED, False)
+    documents = attach_doc_ids(unfinished, store.read(CATALOG)).withColumn("held", F.lit(False))
+    count = partial(count_or_hold, store, documents)
     report = partial(store.replace, reports(bad_texts=collection.texts.faults))
     in_parallel(store.spark, [count, report])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordtide.fields import TIME, Field, named, refuse_name_collisions
 from wordtide.functions.dates import BUCKETS, Bucket
@@ -19,14 +20,9 @@ from wordtide.operators.lookup import broadcast_if_small
 from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
+from wordtide.tables import CATALOG, DOCUMENT_WORDS, FINISHED, LENGTHS, REGISTRY, WAITING
 
 WORDS = "words"
-REGISTRY = "id_registry"
-FINISHED = "finished_keys"
-LENGTHS = "doc_lengths"
-CATALOG = "catalog"
-# Tokenized texts whose record has not come yet.
-WAITING = "waiting_texts"
 # What each shard held when it was written, and the highest word id that each batch knew.
 SHARD_TOTALS = "shard_totals"
 COVERAGE = "batch_word_limits"
@@ -40,14 +36,17 @@ WITHDRAWN = "withdrawn_documents"
 # of a build that are done.
 NEWER_LENGTHS = "first_lengths_newer_than_catalog"
 FINISHED_STAGES = "finished_stages"
+# Whether the catalog was loaded anew since the waiting texts were last all looked up in it.
+RELOADED = "catalog_reloaded"
 
 SCHEMAS = {
     WORDS: "word_id bigint, word string, uses bigint",
     REGISTRY: "doc_id bigint, filename string",
-    FINISHED: "filename string, batch_id string",
+    FINISHED: "filename string, batch_id string, digest bigint",
     LENGTHS: "doc_id bigint, nwords bigint, run_no int",
     CATALOG: "doc_id bigint, filename string, nwords bigint",
-    WAITING: "filename string, tokens array<string>",
+    WAITING: "filename string, tokens array<string>, run_no int",
+    DOCUMENT_WORDS: "doc_id bigint, w1 bigint, uses bigint",
     SHARD_TOTALS: "batch_id string, n int, ngram_rows bigint, uses bigint",
     COVERAGE: "batch_id string, last_word_id bigint",
     WITHDRAWN: "filename string",
@@ -94,6 +93,11 @@ def read_or_empty(store: Store, table: str) -> DataFrame:
     return store.read(table, SCHEMAS[table])
 
 
+def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
+    """Give rows the columns of one of the tables in ``SCHEMAS``; those that they lack are null."""
+    return rows.to(StructType.fromDDL(SCHEMAS[table]))
+
+
 @dataclass(frozen=True)
 class IndexSettings:
     """How texts are split, which phrase lengths are counted, and how many words get an id."""
@@ -174,21 +178,29 @@ def has_counts(store: Store) -> bool:
 
 def read_counts(store: Store) -> dict[int, DataFrame]:
     """The count tables by level, without retracted counts. A table not yet written is empty."""
+    levels = IndexSettings.of(store).levels
+    schemas = {counts_table(n): counts_schema(n) for n in levels}
+    reads = {table: partial(store.read, table, schema) for table, schema in schemas.items()}
+    return dict(zip(levels, without_retracted(store, reads).values()))
+
+
+def without_retracted(
+    store: Store, tables: Mapping[str, Callable[[slice], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Read the current rows of tables of shards, each given with a reader of ranges of parts."""
     retractions = store.get(RETRACTED, [])
     retracted = broadcast_if_small(store.read(RETRACTED)) if retractions else None
 
-    def level(n: int) -> DataFrame:
-        table = counts_table(n)
-        read = partial(store.read, table, counts_schema(n))
-        bounds = [0, *(written[table] for written in retractions)]
+    def current(table: str, read: Callable[[slice], DataFrame]) -> DataFrame:
+        bounds = [0, *(written.get(table, 0) for written in retractions)]
         older = (
             read(slice(*span)).join(retracted.where(F.col("number") >= number), "doc_id", "anti")
             for number, span in enumerate(pairwise(bounds))
             if span[0] < span[1]
         )
-        return reduce(DataFrame.union, older, read(slice(bounds[-1], None)))
+        return reduce(DataFrame.unionByName, older, read(slice(bounds[-1], None)))
 
-    return {n: level(n) for n in IndexSettings.of(store).levels}
+    return {table: current(table, read) for table, read in tables.items()}
 
 
 def without_withdrawn(store: Store, rows: DataFrame) -> DataFrame:

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators import audit
-from wordtide.operators.documents import doc_lengths, latest_texts, narrowed_to, tokenize_documents
-from wordtide.operators.lookup import broadcast_if_small, lookup
+from wordtide.operators.documents import doc_lengths, latest_texts, token_digest, tokenize_documents
+from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import ngram_counts, word_columns
 from wordtide.operators.vocabulary import encode_tokens
-from wordtide.plans import shards
+from wordtide.plans import metadata, shards
+from wordtide.plans.deliveries import waiting_texts
 from wordtide.plans.encoding import append_counts, batch_ledgers, start_run
+from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     CATALOG,
     COVERAGE,
     FINISHED,
     LENGTHS,
+    NEWER_LENGTHS,
     REGISTRY,
     SHARD_TOTALS,
     WAITING,
     WITHDRAWN,
     WORDS,
     IndexSettings,
+    as_rows_of,
     encoded_table,
     read_counts,
     read_or_empty,
@@ -31,8 +37,7 @@ from wordtide.plans.layout import (
     stored_fields,
     without_withdrawn,
 )
-from wordtide.plans.metadata import adjust_dictionaries, refresh_catalog
-from wordtide.runtime import materialize
+from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import Store
 
 
@@ -58,93 +63,122 @@ def verify_index(store: Store) -> DataFrame:
     )
 
 
+def revised_documents(store: Store, texts: DataFrame) -> DataFrame:
+    """Return ``(doc_id, filename, tokens)`` for the counted documents whose latest text differs.
+
+    The ``(line_no, filename, text)`` rows are held against the digest of the tokens that were
+    counted, so no old text is needed, and a change of white space alone is no revision. Documents
+    that were loaded, salvaged or merged in have no digest, and always count as revised.
+    """
+    given = Keys(store, texts, "filename")
+    registered = materialize(given.rows_in(REGISTRY))
+    counted = registered.join(Keys(store, registered, "doc_id").rows_in(LENGTHS), "doc_id", "semi")
+    latest = latest_texts(texts.select("line_no", "filename", "text")).join(counted, "filename")
+    ledger = as_rows_of(FINISHED, given.rows_in(FINISHED)).select("filename", "digest")
+    documents = tokenize_documents(latest, "doc_id", mode=IndexSettings.of(store).mode)
+    compared = documents.join(ledger.dropna(), "filename", "left")
+    return compared.where(~F.col("digest").eqNullSafe(token_digest())).drop("digest")
+
+
 def revise_documents(store: Store, texts: DataFrame) -> None:
-    """Count documents again from their latest ``(line_no, filename, text)`` row, keeping their ids.
+    """Count the :func:`revised_documents` among some texts again, keeping their ids.
 
     The old counts are retracted rather than rewritten, and the word list is used as it is. Texts
-    that the index has not counted before are passed over.
+    that are unchanged, or that the index has not counted before, are passed over.
     """
-    latest = latest_texts(texts.select("line_no", "filename", "text"))
-    registered = latest.join(narrowed_to(texts)(store.read(REGISTRY)), "filename")
-    revised = materialize(registered.join(read_or_empty(store, LENGTHS), "doc_id", "left_semi"))
+    revised = materialize(revised_documents(store, texts))
     if revised.isEmpty():
         return
+    theirs = Keys(store, revised, "doc_id", "filename")
     with store.transaction():
         start_run(store)
         shards.retract_counts(store, revised)
-        _remove_rows(store, revised, {LENGTHS: "doc_id", FINISHED: "filename"})
-        mode = IndexSettings.of(store).mode
-        append_counts(store, tokenize_documents(revised, "doc_id", mode=mode))
-        _refresh_any_catalog(store)
+        _remove_rows(store, theirs, FINISHED)
+        append_counts(store, revised)
+        lengths = theirs.rows_in(LENGTHS).select("doc_id", "nwords")
+        catalogs = filter(store.has, (CATALOG, encoded_table(CATALOG)))
+        theirs.replace_in(
+            {t: theirs.rows_in(t).drop("nwords").join(lengths, "doc_id") for t in catalogs}
+        )
 
 
 def withdraw_documents(store: Store, filenames: DataFrame) -> None:
     """Take some registered filenames out of an index for good, in one step and without their texts.
 
     Their counts are retracted, their lengths, records and bridge rows go, and the totals of words
-    and categories fall. Their ids stay taken, and later deliveries cannot bring them back. The
-    retracted rows leave the current files at the next :func:`compact_index`.
+    and categories fall. Only their own counts are read, and only the files that hold their rows are
+    written again. Their ids stay taken, and later deliveries cannot bring them back. The retracted
+    rows leave the current files at the next :func:`compact_index`.
     """
-    registered = narrowed_to(filenames)(store.read(REGISTRY))
+    registered = Keys(store, filenames, "filename").rows_in(REGISTRY)
     withdrawn = materialize(without_withdrawn(store, registered))
     if withdrawn.isEmpty():
         return
-    theirs = narrowed_to(withdrawn, "doc_id")
-    by_document = {entry.table for entry in stored_fields(store) if entry.anchor == "doc_id"}
-    tables = {LENGTHS, CATALOG, *by_document, *map(encoded_table, by_document - {CATALOG})}
+    theirs = Keys(store, withdrawn, "doc_id", "filename")
+    described = {entry.table for entry in stored_fields(store) if entry.anchor == "doc_id"}
+    tables = {CATALOG, *described}
+    actions = [
+        partial(metadata.adjust_dictionaries, store, {}, {t: theirs.rows_in(t) for t in described}),
+        partial(_remove_rows, store, theirs, WAITING, *tables, *map(encoded_table, tables)),
+        partial(shards.retract_counts, store, withdrawn),
+        partial(store.append, {WITHDRAWN: withdrawn.select("filename")}),
+    ]
+    if store.has(WORDS):
+        actions.append(partial(_lower_word_totals, store, theirs.word_counts()))
     with store.transaction():
-        if store.has(WORDS) and 1 in IndexSettings.of(store).levels:
-            _lower_word_totals(store, theirs(read_counts(store)[1]))
-        adjust_dictionaries(store, {table: theirs(store.read(table)) for table in by_document}, -1)
-        shards.retract_counts(store, withdrawn)
-        _remove_rows(store, withdrawn, dict.fromkeys(tables, "doc_id") | {WAITING: "filename"})
-        store.append({WITHDRAWN: withdrawn.select("filename")})
-        _refresh_any_catalog(store)
+        in_parallel(store.spark, actions)
+        if store.has(CATALOG):
+            store.write_document(metadata.OPTIONS, metadata.search_options(store))
 
 
 def backfill_new_words(store: Store, documents: DataFrame) -> None:
     """Give counted documents the phrases with words that were listed only after they were counted.
 
-    Word ids only grow, and each batch has recorded the highest one that it knew. A document whose
-    ``(filename, tokens)`` is missing, or no longer fits its stored length, is reported and left for
-    a later backfill or a revision. Old counts stay as they are, and a second run adds nothing.
-    Counts that were made under another word list, and then loaded or merged in, are passed over.
+    Word ids only grow, and each batch has recorded the highest one that it knew. Old counts stay as
+    they are, and a second run adds nothing. The report ``not_backfilled`` lists the documents that
+    must be left out: those with ``no_text`` among the ``(filename, tokens)`` given, those whose
+    text is ``revised``, and those ``counted_elsewhere``, under another word list. For the last two
+    kinds use :func:`revise_documents`.
     """
     words, last_id = store.read(WORDS), F.col("last_word_id")
-    outgrown = ~last_id.eqNullSafe(words.agg(F.max("word_id")).scalar())
-    batches = read_or_empty(store, COVERAGE).where(outgrown)
+    ledger = as_rows_of(FINISHED, read_or_empty(store, FINISHED))
+    reason = (
+        F.when(F.isnull("digest"), "counted_elsewhere")
+        .when(F.isnull("tokens"), "no_text")
+        .when(F.col("digest") != token_digest(), "revised")
+    )
     behind = (
-        lookup(read_or_empty(store, FINISHED), batches, "batch_id")
+        lookup(ledger, read_or_empty(store, COVERAGE), "batch_id", "left")
+        .where(last_id.isNull() | (last_id < words.agg(F.max("word_id")).scalar()))
         .join(store.read(REGISTRY), "filename")
         .join(read_or_empty(store, LENGTHS), "doc_id")
         .join(documents.select("filename", "tokens"), "filename", "left")
-        .withColumn("given", F.col("tokens").isNotNull())
+        .withColumn("reason", reason)
     )
     encoded = materialize(encode_tokens(behind, words, key="doc_id"))
-    known_before = F.size(F.filter("tokens", lambda word_id: word_id <= last_id))
-    unchanged = F.col("given") & (known_before == F.zeroifnull("nwords"))
-    due = encoded.where(unchanged)
+    due = encoded.where(F.isnull("reason"))
 
     with store.transaction():
-        store.replace(reports(not_backfilled=encoded.where(~unchanged).select("filename")))
+        store.replace(reports(not_backfilled=encoded.select("filename", "reason").dropna()))
         if due.isEmpty():
             return
         lengths = doc_lengths(due, "run_no")
-        _remove_rows(store, due, {LENGTHS: "doc_id", FINISHED: "filename"})
+        _remove_rows(store, Keys(store, due, "doc_id", "filename"), FINISHED)
         added = {n: _runs_with_new_words(due, n) for n in IndexSettings.of(store).levels}
         shards.write_shards(store, added, ledgers={LENGTHS: lengths} | batch_ledgers(store, due))
         _refresh_any_catalog(store)
 
 
 def compact_index(store: Store) -> None:
-    """Merge the parts that appends have left, and drop the retracted counts from the files.
+    """Merge the parts that appends have left, and drop retracted counts and void waiting texts.
 
     A search then reads one range of files for a word, rather than one in every part.
     """
     counts = read_counts(store)
     with store.transaction():
         shards.forget_shards(store)
-        store.replace({t: store.read(t) for t in store.tables if len(store.paths(t)) > 1})
+        tables = {t: store.read(t) for t in store.tables if len(store.paths(t)) > 1}
+        store.replace(tables | {WAITING: waiting_texts(store)})
         shards.write_shards(store, counts)
         _refresh_any_catalog(store)
 
@@ -165,18 +199,14 @@ def _lower_word_totals(store: Store, removed: DataFrame) -> None:
     store.replace({WORDS: lowered.drop("removed")})
 
 
-def _remove_rows(store: Store, documents: DataFrame, keys: dict[str, str]) -> None:
-    """Rewrite narrow per-document tables, each given with its key, without some documents."""
-    unwanted = broadcast_if_small(documents.select("doc_id", "filename"))
-    tables = {table: store.read(table) for table in keys if store.has(table)}
-    store.replace(
-        {
-            table: rows.join(unwanted.select(keys[table]), keys[table], "left_anti").to(rows.schema)
-            for table, rows in tables.items()
-        }
-    )
+def _remove_rows(store: Store, documents: Keys, *tables: str) -> None:
+    """Take some documents out of the lengths and of other tables."""
+    documents.remove_from(LENGTHS, *tables)
+    # Once the lengths are written afresh, the newer ones can no longer be told by their part.
+    if store.get(NEWER_LENGTHS) and len(store.paths(LENGTHS)) == 1:
+        store.set(NEWER_LENGTHS, 0)
 
 
 def _refresh_any_catalog(store: Store) -> None:
     if store.has(CATALOG):
-        refresh_catalog(store)
+        metadata.refresh_catalog(store)

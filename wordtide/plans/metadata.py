@@ -20,13 +20,15 @@ from wordtide.operators.catalog import (
     project_catalog,
     time_ranges,
 )
-from wordtide.operators.documents import assign_doc_ids
+from wordtide.operators.documents import assign_doc_ids, highest_id
 from wordtide.operators.inference import guess_storable_fields, guessed_fields, infer_fields
 from wordtide.operators.lookup import fits_broadcast
 from wordtide.plans.layout import (
     CATALOG,
     NEWER_LENGTHS,
     REGISTRY,
+    RELOADED,
+    SCHEMAS,
     bridge_table,
     dictionary_table,
     encoded_table,
@@ -38,6 +40,7 @@ from wordtide.plans.layout import (
     without_withdrawn,
 )
 from wordtide.runtime import in_parallel, materialize
+from wordtide.sources import files
 from wordtide.sources.catalog import json_lines, write_field_descriptions
 from wordtide.sources.lines import Intake
 from wordtide.sources.store import PARQUET, TEXT, Store
@@ -48,6 +51,8 @@ DESCRIPTIONS = "field_descriptions"
 DERIVED_CATALOG = "derived_catalog"
 DERIVED_DESCRIPTIONS = "derived_field_descriptions"
 OPTIONS = "options"
+# A property: the registry's newest part when it was last measured, and its highest id by then.
+HIGHEST_DOC_ID = "highest_doc_id"
 
 # The search that a front end shows first, in the keys and values that front ends expect.
 DEFAULT_SEARCH = {
@@ -108,7 +113,21 @@ def register_documents(store: Store, records: DataFrame, file_format: str = PARQ
     """Append ids for the filenames that the registry lacks. Its old files are not rewritten."""
     arrivals = assign_doc_ids(records, read_or_empty(store, REGISTRY))
     if not (store.has(REGISTRY) and arrivals.isEmpty()):
-        store.append({REGISTRY: arrivals}, file_format)
+        with store.transaction():
+            store.append({REGISTRY: arrivals}, file_format)
+            highest_doc_id(store)
+
+
+def highest_doc_id(store: Store) -> int | None:
+    """The highest id given out. It is recorded, so that each part of the registry is read once."""
+    names = [path.rpartition("/")[2] for path in store.paths(REGISTRY)]
+    measured, highest = store.get(HIGHEST_DOC_ID, [None, None])
+    first_new = names.index(measured) + 1 if measured in names else 0
+    if first_new < len(names):
+        newer = highest_id(store.read(REGISTRY, SCHEMAS[REGISTRY], slice(first_new, None)))
+        highest = max({highest, newer} - {None}, default=None)
+        store.set(HIGHEST_DOC_ID, [names[-1], highest])
+    return highest
 
 
 def prepare_metadata(
@@ -125,6 +144,7 @@ def prepare_metadata(
         outdated = {CATALOG, *(entry.table for entry in stored_fields(store, CATALOG))}
         store.forget(*map(encoded_table, outdated))
         describe_catalog(store, fields)
+        store.set(RELOADED, True)
         typed = project_catalog(catalog.rows, fields, "filename", "line_no")
         records = without_withdrawn(store, first_records(typed, count_as="_lines"))
         records = materialize(records if limit is None else records.orderBy("line_no").limit(limit))
@@ -199,13 +219,15 @@ def count_categories(store: Store, owner: str) -> None:
         update_dictionaries(store, counts, names)
 
 
-def adjust_dictionaries(store: Store, rows: Mapping[str, DataFrame], sign: int = 1) -> None:
-    """Add the values in some rows of the named tables to the dictionaries, or with -1 take them."""
-    changes, names = _category_counts(store, rows)
-    if names:
+def adjust_dictionaries(
+    store: Store, added: Mapping[str, DataFrame], removed: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Add the values in some rows of the named tables to the dictionaries, and take others' out."""
+    (gains, names), (losses, others) = (_category_counts(store, t) for t in (added, removed or {}))
+    if names := sorted({*names, *others}):
         so_far = read_dictionaries(store, names).drop("value_id")
-        counts = so_far.unionByName(changes.withColumn("uses", sign * F.col("uses")))
-        update_dictionaries(store, counts, names)
+        changes = gains.unionByName(losses.withColumn("uses", -F.col("uses")))
+        update_dictionaries(store, so_far.unionByName(changes), names)
 
 
 def encode_fields(store: Store, owner: str) -> None:
@@ -243,18 +265,26 @@ def refresh_catalog(store: Store) -> None:
         store.write_document(OPTIONS, options)
 
 
-def search_options(store: Store) -> dict[str, Any]:
-    """Describe what a search form should offer: time ranges, common values and a first search."""
+def search_options(store: Store, added: DataFrame | None = None) -> dict[str, Any]:
+    """Describe what a search form should offer: time ranges, common values and a first search.
+
+    If records were only ``added`` since the last options, the rest of the catalog is not read.
+    """
     fields = [entry.field for entry in stored_fields(store, CATALOG)]
     times = [field.name for field in fields if field.role == TIME and field.unique]
+    records, ranges = store.read(CATALOG), {}
+    if added is not None and OPTIONS in store.get("documents", {}):
+        earlier = files.read_json(store.spark, store.document_path(OPTIONS))
+        records, ranges = added, earlier["time_ranges"]
+    for name, *bounds, _ in time_ranges(records, times).collect() if times else []:
+        known = {*bounds, *ranges.get(name, [])} - {None}
+        ranges[name] = [min(known, default=None), max(known, default=None)]
     options = {
         "labels": {field.name: field.label or field.name for field in fields if field.is_public},
         "default_search": [{**DEFAULT_SEARCH, "time_measure": name} for name in times[:1]],
-        "time_ranges": {},
+        "time_ranges": ranges,
         "facets": {},
     }
-    for row in time_ranges(store.read(CATALOG), times).collect() if times else []:
-        options["time_ranges"][row.field_name] = [row.min_value, row.max_value]
     dictionaries = read_dictionaries(store, [f.name for f in fields if f.is_categorical])
     for row in sorted(categories.facet_values(dictionaries).collect()):
         facet = {"id": row.value_id, "value": row.field_value, "uses": row.uses}

@@ -18,6 +18,7 @@ from wordtide.plans.layout import (
     REGISTRY,
     WORDS,
     IndexSettings,
+    as_rows_of,
     reports,
 )
 from wordtide.runtime import materialize, scratch_table
@@ -130,7 +131,7 @@ def _store(target: Store, rows: DataFrame, entries: DataFrame, listed: DataFrame
         REGISTRY: entries.where(F.col("status") != "duplicate").select("doc_id", "filename"),
         CATALOG: whole.select("doc_id", "filename", "nwords"),
         LENGTHS: whole.select("doc_id", "nwords", F.lit(1).alias("run_no")),
-        FINISHED: whole.select("filename", "batch_id").fillna({"batch_id": "salvaged"}),
+        FINISHED: as_rows_of(FINISHED, whole).fillna({"batch_id": "salvaged"}),
     } | reports(
         salvaged_documents=entries,
         encode_again=entries.where(F.col("status").isin("lost", "damaged")).select("filename"),

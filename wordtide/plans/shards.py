@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.plans.layout import (
+    DOCUMENT_WORDS,
     RETRACTED,
     SHARD_TOTALS,
     IndexSettings,
     counts_schema,
     counts_table,
+    read_counts,
 )
 from wordtide.sources.store import PARQUET, Store
 
@@ -29,7 +31,8 @@ def write_shards(
 
     Each Parquet file gets one range of first words, so a search reads few of them. The document id
     is part of the range, so a very common word spreads over as many tasks as it needs. ``in_order``
-    says that the counts are partitioned and sorted so already.
+    says that the counts are partitioned and sorted so already. The counts of single words are
+    copied into buckets of documents too, so that one document's words lie in one file.
     """
 
     def clustered(level: DataFrame) -> DataFrame:
@@ -40,12 +43,17 @@ def write_shards(
     earlier = shards_written(store)
     with store.transaction():
         store.append({counts_table(n): clustered(rows) for n, rows in counts.items()}, file_format)
-        store.append({SHARD_TOTALS: measure_shards(store, earlier), **(ledgers or {})})
+        derived = {SHARD_TOTALS: measure_shards(store, earlier)}
+        if 1 in counts:
+            is_copied = store.has(DOCUMENT_WORDS)
+            uncopied = shards_since(store, earlier) if is_copied else read_counts(store)
+            derived[DOCUMENT_WORDS] = uncopied[1]
+        store.append({**derived, **(ledgers or {})})
 
 
 def shards_written(store: Store) -> dict[str, int]:
-    """How many shards each count table has so far."""
-    tables = map(counts_table, IndexSettings.of(store).levels)
+    """How many shards each count table has so far, and each table that is written with them."""
+    tables = [*map(counts_table, IndexSettings.of(store).levels), DOCUMENT_WORDS]
     return {table: len(store.paths(table)) for table in tables}
 
 

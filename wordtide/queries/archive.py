@@ -15,7 +15,7 @@ from wordtide.operators.documents import latest_texts, tokenize_documents
 from wordtide.operators.supplements import anchored_cells, supplement_rows
 from wordtide.operators.text_corpus import TextCorpus
 from wordtide.plans.index import Collection, build_index, rebuild_index
-from wordtide.plans.layout import FINISHED, REGISTRY, WORDS, IndexSettings
+from wordtide.plans.layout import FINISHED, REGISTRY, WORDS, IndexSettings, as_rows_of
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, Store
 from wordtide.sources.tsv import read_tsv
@@ -146,5 +146,5 @@ class Archive:
         """An empty store in the shared folder, or one that starts from the earlier run's tables."""
         store = Store(self.spark, scratch_folder(self.spark, "index"))
         tables = {name: self.table(EARLIER_STATE[name]) for name in earlier_tables}
-        store.replace(tables, file_format)
+        store.replace({name: as_rows_of(name, rows) for name, rows in tables.items()}, file_format)
         return store

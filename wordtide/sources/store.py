@@ -7,7 +7,8 @@ A numbered JSON manifest, written last, lists the folders that make up each tabl
     tables/<table>/<part>/part-*.parquet
 
 Readers follow the newest manifest, so whatever a stopped job had written is never seen. Nothing is
-ever deleted or overwritten. One job at a time may write to a store.
+ever deleted or overwritten. One job at a time may write to a store. The tables that have a key in
+:mod:`wordtide.tables` are written as Spark's bucketed Parquet.
 """
 
 from __future__ import annotations
@@ -19,20 +20,27 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import starmap
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.functions.expressions import literal_rows
+from wordtide.functions.expressions import is_among, literal_rows
 from wordtide.runtime import in_parallel
 from wordtide.sources import files
+from wordtide.sources.buckets import bucket_count, read_buckets, write_buckets
 from wordtide.sources.tsv import read_headerless_tsv, write_headerless_tsv
+from wordtide.tables import KEYS
 
 PARQUET = "parquet"
 TSV = "tsv"
 TEXT = "text"
 
+# The column that tells in which file a row lies.
+FILE = "_stored_in_file"
+
 
 class Store:
     """The newest version of the tables and properties in ``folder``, which need not exist yet."""
@@ -97,22 +105,42 @@ class Store:
         return [folder for folder in folders if folder.rpartition("/")[2] not in used]
 
     def read(
-        self, table: str, empty_schema: str | None = None, parts: slice = slice(None)
+        self,
+        table: str,
+        empty_schema: str | None = None,
+        parts: slice = slice(None),
+        *,
+        by_key: bool = False,
+        with_file: bool = False,
     ) -> DataFrame:
         """Read a table, or a range of its :meth:`paths`.
 
-        One that is missing is an error, or is empty if a schema is given.
+        One that is missing is an error, or is empty if a schema is given. ``by_key`` tells Spark of
+        its buckets, for a filter or join on its key, and ``with_file`` adds the column ``FILE``.
         """
         if not self.has(table) and empty_schema is None:
             raise FileNotFoundError(f"{self.folder} has no table {table!r}")
         entry = self._manifest["tables"].get(table, {"schema": empty_schema, "parts": []})
-        paths = defaultdict(list)
+        schema, replaced, paths = entry["schema"], self.replaced_files(table), defaultdict(list)
         for part in entry["parts"][parts]:
-            paths[part["format"]].append(f"{self.folder}/{part['path']}")
+            buckets = part.get("buckets", 0) if by_key else 0
+            paths[part["format"], buckets].append(f"{self.folder}/{part['path']}")
         if not paths:
-            return literal_rows(self.spark, [], entry["schema"])
-        scans = (self._scan(paths[kind], kind, entry["schema"]) for kind in sorted(paths))
-        return reduce(DataFrame.unionByName, scans)
+            return literal_rows(self.spark, [], f"{schema}, {FILE} string" if with_file else schema)
+
+        def scan(file_format: str, buckets: int) -> DataFrame:
+            folders = paths[file_format, buckets]
+            if file_format == TSV:
+                return read_headerless_tsv(self.spark, folders, schema)
+            if buckets:
+                rows = read_buckets(self.spark, folders, schema, KEYS[table], buckets)
+            else:
+                rows = self.spark.read.load(folders, format=file_format, schema=schema)
+            if replaced:
+                rows = rows.where(~is_among("_metadata.file_name", replaced))
+            return rows.withColumn(FILE, F.col("_metadata.file_name")) if with_file else rows
+
+        return reduce(DataFrame.unionByName, starmap(scan, sorted(paths)))
 
     def append(self, tables: Mapping[str, DataFrame], file_format: str = PARQUET) -> None:
         """Add rows to tables, creating the missing ones. The tables are written side by side."""
@@ -130,6 +158,15 @@ class Store:
         with self.transaction():
             self._manifest["tables"].update(self._write_all(tables, file_format))
 
+    def replace_files(self, table: str, names: list[str], rows: DataFrame) -> None:
+        """Append rows to a table in place of some of its Parquet files, which readers then skip."""
+        with self.transaction():
+            self.append({table: rows})
+            self._manifest["tables"][table]["replaced_files"] = self.replaced_files(table) + names
+
+    def replaced_files(self, table: str) -> list[str]:
+        return self._manifest["tables"].get(table, {}).get("replaced_files", [])
+
     def forget(self, *tables: str) -> None:
         """Take tables out of the manifest. Their files stay for readers of older versions."""
         with self.transaction():
@@ -155,11 +192,6 @@ class Store:
         """The path of the current version of a file from :meth:`write_document`."""
         return f"{self.folder}/{self.get('documents', {})[name]}"
 
-    def _scan(self, paths: list[str], file_format: str, schema: str) -> DataFrame:
-        if file_format == TSV:
-            return read_headerless_tsv(self.spark, paths, schema)
-        return self.spark.read.load(paths, format=file_format, schema=schema)
-
     def _schema(self, table: str) -> StructType:
         return StructType.fromDDL(self._manifest["tables"][table]["schema"])
 
@@ -167,20 +199,21 @@ class Store:
         """Write each table to a new folder, and return a manifest entry for each."""
         writes = [partial(self._write, name, rows, file_format) for name, rows in tables.items()]
         return {
-            name: {
-                "schema": rows.schema.toNullable().toDDL(),
-                "parts": [{"path": path, "format": file_format}],
-            }
-            for (name, rows), path in zip(tables.items(), in_parallel(self.spark, writes))
+            name: {"schema": rows.schema.toNullable().toDDL(), "parts": [part]}
+            for (name, rows), part in zip(tables.items(), in_parallel(self.spark, writes))
         }
 
-    def _write(self, table: str, rows: DataFrame, file_format: str) -> str:
+    def _write(self, table: str, rows: DataFrame, file_format: str) -> dict[str, Any]:
         path = f"tables/{re.sub('[^A-Za-z0-9_]', '-', table)}/{uuid.uuid4().hex}"
+        part, folder = {"path": path, "format": file_format}, f"{self.folder}/{path}"
         if file_format == TSV:
-            write_headerless_tsv(rows, f"{self.folder}/{path}")
+            write_headerless_tsv(rows, folder)
+        elif file_format == PARQUET and table in KEYS:
+            part["buckets"] = bucket_count(self.spark)
+            write_buckets(rows, folder, KEYS[table], part["buckets"])
         else:
-            rows.write.save(f"{self.folder}/{path}", format=file_format)
-        return path
+            rows.write.save(folder, format=file_format)
+        return part
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/manifests/{version:08d}.json"

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
-from wordtide.operators.documents import attach_doc_ids, narrowed_to, number_arrivals
-from wordtide.plans.layout import REGISTRY, read_or_empty, reports
+from wordtide.operators.documents import attach_doc_ids, number_arrivals
+from wordtide.plans.keys import Keys
+from wordtide.plans.layout import REGISTRY, reports
+from wordtide.plans.metadata import highest_doc_id
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 from wordtide.streaming.inbox import Inbox, append_to_log
@@ -29,15 +31,14 @@ def stream_catalog_upsert(store: Store, records: DataFrame) -> DataFrame:
 
 
 def _upsert_batch(store: Store, rows: DataFrame) -> None:
-    registry = read_or_empty(store, REGISTRY)
+    registry = Keys(store, rows, "filename").rows_in(REGISTRY)
     named_rows = rows.dropna(subset="filename").withColumn("versions", F.lit(1))
     latest = _latest_versions(named_rows, first_line_as="_first_line")
-    changes = materialize(attach_doc_ids(latest, narrowed_to(rows)(registry)))
+    changes = materialize(attach_doc_ids(latest, registry))
 
     unregistered = changes.where(F.col("doc_id").isNull())
-    arrivals = number_arrivals(
-        unregistered.select("filename", F.col("_first_line").alias("line_no")), registry
-    )
+    firsts = unregistered.select("filename", F.col("_first_line").alias("line_no"))
+    arrivals = number_arrivals(firsts, highest_doc_id(store))
     numbered = changes.where(F.col("doc_id").isNotNull()).unionByName(
         unregistered.drop("doc_id").join(arrivals, "filename")
     )

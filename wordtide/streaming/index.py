@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
 from wordtide.fields import Field
-from wordtide.operators.catalog import project_catalog
 from wordtide.plans.deliveries import merge_delivery
 from wordtide.plans.layout import CATALOG, WORDS, reports
 from wordtide.sources.catalog import parse_json_lines
@@ -18,13 +16,16 @@ from wordtide.sources.store import Store
 from wordtide.sources.texts import accept_text_lines
 from wordtide.streaming.inbox import Inbox, arriving_files
 
+# Bounds the list of paths that is handed to the reader of a batch.
+FILES_PER_BATCH = 10_000
+
 
 def stream_searchable_index(
     store: Store,
     text_lines: str,
     catalog_lines: str,
     fields: Sequence[Field],
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Index the files that have arrived at two paths, against the stored word list.
 
@@ -55,10 +56,5 @@ def _merge_batch(
     store: Store, text_lines: DataFrame, catalog_lines: DataFrame, fields: Sequence[Field]
 ) -> None:
     texts, catalog = accept_text_lines(text_lines), parse_json_lines(catalog_lines)
-    as_written = [
-        replace(field, derived=None, value_type="character") if field.is_bucketed else field
-        for field in fields
-    ]
-    records = project_catalog(catalog.rows, as_written, "line_no", "filename")
-    merge_delivery(store, texts.rows, records, fields, keep="first")
+    merge_delivery(store, texts.rows, catalog.rows, fields, keep="first")
     store.append(reports(streamed_text_lines=texts.faults, streamed_catalog_lines=catalog.faults))

@@ -7,22 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.documents import (
-    attach_doc_ids,
-    narrowed_to,
-    tokenize_documents,
-    unseen_documents,
-)
+from wordtide.operators.documents import attach_doc_ids, tokenize_documents, unseen_documents
 from wordtide.operators.ranking import dedupe_by_key
 from wordtide.plans.encoding import append_counts
-from wordtide.plans.layout import (
-    FINISHED,
-    REGISTRY,
-    IndexSettings,
-    read_or_empty,
-    reports,
-    without_withdrawn,
-)
+from wordtide.plans.keys import Keys
+from wordtide.plans.layout import FINISHED, REGISTRY, IndexSettings, reports, without_withdrawn
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 from wordtide.streaming.inbox import Inbox
@@ -34,6 +23,8 @@ def ingest_text_stream(store: Store, texts: DataFrame) -> None:
     A filename's first complete row finishes it, and later rows are skipped even if they differ.
     Rows without filename or text, and texts without an id, are set aside in a report.
     """
+    if not store.has(REGISTRY):
+        raise FileNotFoundError(f"{store.folder} has no id registry to count against")
     stream = texts.select("line_no", "filename", "text")
     Inbox(store, "texts", stream).drain(partial(_encode_batch, store))
 
@@ -41,9 +32,9 @@ def ingest_text_stream(store: Store, texts: DataFrame) -> None:
 def _encode_batch(store: Store, rows: DataFrame) -> None:
     complete = F.col("filename").isNotNull() & F.col("text").isNotNull()
     firsts = without_withdrawn(store, dedupe_by_key(rows.where(complete), "filename", keep="first"))
-    narrowed = narrowed_to(rows)
-    unfinished = unseen_documents(firsts, narrowed(read_or_empty(store, FINISHED)))
-    pending = materialize(attach_doc_ids(unfinished, narrowed(store.read(REGISTRY))))
+    arrived = Keys(store, rows, "filename")
+    unfinished = unseen_documents(firsts, arrived.rows_in(FINISHED))
+    pending = materialize(attach_doc_ids(unfinished, arrived.rows_in(REGISTRY)))
 
     registered = F.col("doc_id").isNotNull()
     mode = IndexSettings.of(store).mode
