@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial, reduce
 from typing import ClassVar, NamedTuple, Self
 
@@ -21,6 +21,7 @@ from wordtide.functions.expressions import literal
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import gram, word_columns
 from wordtide.operators.sieve import Sieve, fingerprint
+from wordtide.operators.totals import Totals
 
 # A phrase, as the accepted spellings of each of its words. In a pattern, None accepts any word.
 Spellings = tuple[frozenset[str], ...]
@@ -44,12 +45,15 @@ class Corpus(ABC):
         words: The word list. Only its words are counted, also toward ``nwords``.
         mode: How texts were split into tokens; search phrases are split the same way.
         links: Where the fields that are not columns of ``records`` come from.
+        stored_totals: The ready sums of exactly these records, if there are any.
     """
 
     records: DataFrame
     words: DataFrame
     mode: str
     links: Mapping[str, Link]
+    _: KW_ONLY
+    stored_totals: Totals | None = None
 
     # The column of ``records`` that identifies a record most cheaply.
     key: ClassVar[str]
@@ -64,7 +68,7 @@ class Corpus(ABC):
     def with_field(self, name: str, value: Column, *sources: str) -> Self:
         """Add a field, such as a decade, computed from ``records`` and the linked ``sources``."""
         records = reduce(self._attach, sources, self.records)
-        return replace(self, records=records.withColumn(name, value))
+        return self._with_records(records.withColumn(name, value))
 
     def where(self, field: str, accepts: Callable[[Column], Column]) -> Self:
         """Keep the records with an accepted value. However many they have, they count once."""
@@ -75,15 +79,15 @@ class Corpus(ABC):
             admitted = self.records.join(self._pairs(field).where(accepted), self.key, "left_semi")
         else:
             admitted = self._attach(self.records, field).where(accepted)
-        return replace(self, records=admitted)
+        return self._with_records(admitted)
 
     def among(self, field: str, values: DataFrame) -> Self:
         """Keep the records for which :meth:`documents` gives one of a table's values, or null."""
         keep = partial(lookup, table=values, on=field, how="left_semi", null_matches=True)
         if self._is_multi_valued(field):
             keys = keep(self.documents(self.key, field))
-            return replace(self, records=self.records.join(keys, self.key, "left_semi"))
-        return replace(self, records=keep(self._attach(self.records, field)))
+            return self._with_records(self.records.join(keys, self.key, "left_semi"))
+        return self._with_records(keep(self._attach(self.records, field)))
 
     def id_columns(self, fields: Iterable[str]) -> list[str]:
         """The fields by which to group most cheaply in place of these: ids, where there are any."""
@@ -220,6 +224,9 @@ class Corpus(ABC):
         """Turn the word columns from the form in which they are kept into text."""
         return rows
 
+    def _with_records(self, records: DataFrame) -> Self:
+        return replace(self, records=records, stored_totals=None)
+
     def _is_list(self, field: str) -> bool:
         schema = self.records.schema
         return field in schema.names and isinstance(schema[field].dataType, ArrayType)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
-from wordtide.functions.expressions import literal_rows, per_million
+from wordtide.functions.expressions import is_among, literal_rows, per_million, total
 from wordtide.functions.stems import stem
 from wordtide.functions.tokens import tokenize
 from wordtide.operators.corpus import Corpus, Spellings
@@ -44,13 +44,7 @@ class Search:
 
 def search_hits(corpus: Corpus, searches: Sequence[Search], *fields: str) -> DataFrame:
     """Return the ``fields`` of every record with ``hits``, an array of its uses for each search."""
-    wanted = _resolve(corpus, searches)
-    phrases = list({phrase for alternatives in wanted for phrase in alternatives})
-    sums = [
-        sum(F.col("hits")[phrases.index(phrase)] for phrase in alternatives)
-        for alternatives in wanted
-    ]
-    return corpus.hits(phrases, *fields).withColumn("hits", F.array(*sums))
+    return _hits(corpus, _resolve(corpus, searches), *fields)
 
 
 def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> DataFrame:
@@ -58,29 +52,27 @@ def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> Data
 
     Returns ``(phrase, words_collation, *by, texts, nwords, hits, hit_texts, per_million)``. Every
     record counts toward ``nwords``, so a group with words but no hit has the rate 0.
+
+    Searches for one spelling of one word each are read from the stored totals, if there are any
+    for the field. Totals cannot tell how many texts hold either of two spellings.
     """
+    wanted, totals = _resolve(corpus, searches), corpus.stored_totals
+    if totals and len(by) == 1 and by[0] in totals.measures and all(map(_is_one_word, wanted)):
+        sums = _sums_of_totals(corpus, wanted, by[0])
+    else:
+        sums = _sums_of_records(corpus, wanted, by)
     results = [
         F.struct(
             F.lit(" + ".join((search.phrase, *search.also))).alias("phrase"),
             F.lit(search.collation).alias("words_collation"),
-            F.sum(F.col("hits")[place]).alias("hits"),
-            F.count_if(F.col("hits")[place] > 0).alias("hit_texts"),
+            F.col("_hits")[place].alias("hits"),
+            F.col("_hit_texts")[place].alias("hit_texts"),
         )
         for place, search in enumerate(searches)
     ]
-    ids, groups = corpus.id_columns(by), [named(field) for field in by]
-    totals = (
-        search_hits(corpus, searches, *ids, "nwords")
-        .groupBy(*map(named, ids))
-        .agg(
-            F.count("*").alias("texts"),
-            F.sum("nwords").alias("nwords"),
-            F.array(*results).alias("_results"),
-        )
-    )
+    groups = [named(field) for field in by]
     return (
-        corpus.with_labels(totals, by)
-        .select(*groups, "texts", "nwords", F.inline("_results"))
+        sums.select(*groups, "texts", "nwords", F.inline(F.array(*results)))
         .select("phrase", "words_collation", *groups, "texts", "nwords", "hits", "hit_texts")
         .withColumn("per_million", per_million("hits", "nwords"))
     )
@@ -156,6 +148,54 @@ def concordance(
     return documents.select("*", F.inline(F.transform(places, line))).drop("tokens")
 
 
+def _hits(corpus: Corpus, wanted: Sequence[set[Spellings]], *fields: str) -> DataFrame:
+    phrases = list({phrase for alternatives in wanted for phrase in alternatives})
+    sums = [
+        sum(F.col("hits")[phrases.index(phrase)] for phrase in alternatives)
+        for alternatives in wanted
+    ]
+    return corpus.hits(phrases, *fields).withColumn("hits", F.array(*sums))
+
+
+def _sums_of_records(
+    corpus: Corpus, wanted: Sequence[set[Spellings]], by: Sequence[str]
+) -> DataFrame:
+    ids, hits = corpus.id_columns(by), [F.col("hits")[place] for place in range(len(wanted))]
+    sums = _hits(corpus, wanted, *ids, "nwords").groupBy(*map(named, ids))
+    sums = sums.agg(
+        F.count("*").alias("texts"),
+        F.sum("nwords").alias("nwords"),
+        F.array(*map(F.sum, hits)).alias("_hits"),
+        F.array(*(F.count_if(own > 0) for own in hits)).alias("_hit_texts"),
+    )
+    return corpus.with_labels(sums, by)
+
+
+def _sums_of_totals(corpus: Corpus, wanted: Sequence[set[Spellings]], measure: str) -> DataFrame:
+    words = [next(iter(spellings), None) for [(spellings,)] in wanted]
+    ids = dict(corpus.words.where(F.col("word").isin(*words)).select("word", "word_id").collect())
+    used = corpus.stored_totals.words(is_among("word_id", ids.values()))
+    rows = corpus.stored_totals.periods().unionByName(
+        used.withColumnRenamed("texts", "hit_texts"), allowMissingColumns=True
+    )
+
+    def per_word(amount: str) -> Column:
+        own = (F.when(F.col("word_id") == ids.get(word), F.col(amount)) for word in words)
+        return F.array(*map(total, own))
+
+    periods = rows.where(F.col("time_measure") == measure).groupBy(F.col("bucket").alias(measure))
+    return periods.agg(
+        *(F.sum(amount).alias(amount) for amount in ("texts", "nwords")),
+        per_word("uses").alias("_hits"),
+        per_word("hit_texts").alias("_hit_texts"),
+    )
+
+
+def _is_one_word(alternatives: set[Spellings]) -> bool:
+    places = [spellings for phrase in alternatives for spellings in phrase]
+    return len(places) == 1 and len(places[0]) <= 1
+
+
 def _resolve(corpus: Corpus, searches: Sequence[Search]) -> list[set[Spellings]]:
     """Split the phrases as the corpus was split, and find the spellings that match each token."""
     phrases = {phrase for search in searches for phrase in (search.phrase, *search.also)}

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import Field, derived_fields
-from wordtide.operators.catalog import first_records, project_catalog
 from wordtide.operators.documents import (
     attach_doc_ids,
     number_arrivals,
@@ -40,6 +39,7 @@ from wordtide.plans.layout import (
     reports,
     without_withdrawn,
 )
+from wordtide.plans.totals import updating_totals
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import Store
 
@@ -72,7 +72,9 @@ def merge_delivery(
             ],
         )
         documents = _with_released_texts(store, arrived, added)
-        _add_documents(store, documents, added, derived_fields(fields))
+        touched = documents.select("doc_id", "filename").union(added.select("doc_id", "filename"))
+        with updating_totals(store, touched):
+            _add_documents(store, documents, added, derived_fields(fields))
         store.set(RELOADED, False)
 
 
@@ -113,8 +115,7 @@ def _settle_fields(store: Store, fields: Sequence[Field]) -> None:
 
 def _new_records(store: Store, lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Type the records that the catalog lacks, and give ids to those that the registry lacks."""
-    typed = project_catalog(lines, fields, "filename", "line_no")
-    records = materialize(first_records(typed, count_as="_lines"))
+    records = metadata.typed_records(lines, fields)
     delivered = Keys(store, records, "filename")
     known = delivered.rows_in(REGISTRY)
     unregistered = records.select("filename", "line_no").join(known, "filename", "left_anti")

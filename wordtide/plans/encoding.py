@@ -39,6 +39,7 @@ from wordtide.plans.layout import (
 )
 from wordtide.plans.metadata import refresh_catalog
 from wordtide.plans.shards import forget_shards, write_shards
+from wordtide.plans.totals import updating_totals
 from wordtide.plans.word_list import import_word_list
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, TSV, Store
@@ -58,7 +59,7 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
     """Count ``(doc_id, filename, tokens)`` documents at every level and mark them finished.
 
     The counts are written first and the finished keys after them, and both are published together.
-    A job that stops in between has therefore changed nothing.
+    A job that stops in between has therefore changed nothing. Callers see to any stored totals.
     """
     documents = documents.select("doc_id", "filename", token_digest(), "tokens")
     encoded = materialize(encode_tokens(documents, store.read(WORDS), key="doc_id"))
@@ -101,7 +102,8 @@ def encode_texts(store: Store, texts: DataFrame, batches: int = 1, file_format:
         store.replace(reports(unregistered_texts=pending.where(~registered).select("filename")))
     mode = IndexSettings.of(store).mode
     for batch in _in_batches(pending.where(registered), batches):
-        append_counts(store, tokenize_documents(batch, "doc_id", mode=mode), file_format)
+        with updating_totals(store, batch):
+            append_counts(store, tokenize_documents(batch, "doc_id", mode=mode), file_format)
 
 
 def measure_documents(store: Store, documents: DataFrame) -> None:

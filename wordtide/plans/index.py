@@ -24,8 +24,10 @@ from wordtide.plans.layout import (
     FINISHED,
     FINISHED_STAGES,
     LENGTHS,
+    PERIOD_TOTALS,
     RELOADED,
     WAITING,
+    WORD_TOTALS,
     IndexSettings,
     bridge_table,
     dictionary_table,
@@ -34,6 +36,7 @@ from wordtide.plans.layout import (
     reports,
     stored_fields,
 )
+from wordtide.plans.maintenance import correct_records
 from wordtide.plans.metadata import (
     count_categories,
     prepare_metadata,
@@ -153,7 +156,8 @@ def append_documents(store: Store, delivery: Collection, whole_collection: bool
     text was revised or the word list has grown.
 
     With ``whole_collection`` the delivery is everything so far, and the totals of the word list are
-    counted afresh from its latest texts. Input that lacks a stored record is then refused.
+    counted afresh from its latest texts. A stored record then gives way if it is no longer its
+    filename's first line, and input that lacks a stored record is refused.
     """
     if store.get(FINISHED_STAGES, []) not in ([], list(STAGES)):
         raise ValueError(f"Finish the stopped build of {store.folder} first")
@@ -173,6 +177,8 @@ def append_documents(store: Store, delivery: Collection, whole_collection: bool
     fields = usual_fields(store, catalog) if delivery.fields is None else delivery.fields
     with store.transaction():
         settings.apply_to(store)
+        if whole_collection and store.has(CATALOG):
+            correct_records(store, catalog.rows)
         merge_delivery(store, texts.rows, catalog.rows, fields, update_words=update_words)
         store.replace(reports(bad_texts=texts.faults, bad_catalog_lines=catalog.faults))
         store.set(FINISHED_STAGES, list(STAGES))
@@ -222,7 +228,7 @@ def _extend_word_list(store: Store, collection: Collection, mode: str) -> None:
 def _count_new_documents(store: Store, collection: Collection, mode: str) -> None:
     unfinished = collection.unfinished_documents(mode, read_or_empty(store, FINISHED))
     start_run(store)
-    store.forget(WAITING)
+    store.forget(WAITING, WORD_TOTALS, PERIOD_TOTALS)
     store.set(RELOADED, False)
     documents = attach_doc_ids(unfinished, store.read(CATALOG)).withColumn("held", F.lit(False))
     count = partial(count_or_hold, store, documents)

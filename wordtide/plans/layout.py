@@ -18,6 +18,7 @@ from wordtide.operators.corpus import Link
 from wordtide.operators.indexed_corpus import IndexedCorpus
 from wordtide.operators.lookup import broadcast_if_small
 from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
+from wordtide.operators.totals import Totals
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
 from wordtide.tables import CATALOG, DOCUMENT_WORDS, FINISHED, LENGTHS, REGISTRY, WAITING
@@ -31,6 +32,9 @@ COVERAGE = "batch_word_limits"
 RETRACTED = "retracted_counts"
 # Filenames that must stay out of the index.
 WITHDRAWN = "withdrawn_documents"
+# Sums over documents, for each word and period and for each period.
+WORD_TOTALS = "word_totals"
+PERIOD_TOTALS = "period_totals"
 
 # Properties: the first part of the lengths that came after the catalog took them, and the stages
 # of a build that are done.
@@ -100,28 +104,46 @@ def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How texts are split, which phrase lengths are counted, and how many words get an id."""
+    """What an index holds.
+
+    Attributes:
+        mode: How texts are split into tokens.
+        levels: The phrase lengths that are counted.
+        max_words: How many words get an id.
+        totals: The time fields under which every word's totals are kept.
+    """
 
     mode: str = "words"
     levels: tuple[int, ...] = LEVELS
     max_words: int = MAX_WORDS
+    totals: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.levels or min(self.levels) < 1:
             raise ValueError("Levels are phrase lengths: give at least one, each 1 or more")
+        if len(set(self.totals)) < len(self.totals) or (self.totals and 1 not in self.levels):
+            raise ValueError("Totals need the counts of level 1, and each time field only once")
 
     @classmethod
     def of(cls, store: Store) -> IndexSettings:
         """The settings recorded for an index, or the defaults."""
-        recorded = store.get("settings", asdict(cls()))
-        return cls(recorded["mode"], tuple(recorded["levels"]), recorded["max_words"])
+        recorded = store.get("settings", {}).items()
+        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in recorded})
+
+    def counts_like(self, other: IndexSettings) -> bool:
+        """Whether the same texts give the same tables of shards under other settings."""
+        return (self.mode, set(self.levels)) == (other.mode, set(other.levels))
 
     def apply_to(self, store: Store) -> None:
         """Record these settings, unless the index already holds counts that were made otherwise."""
         old = IndexSettings.of(store)
-        if has_counts(store) and (old.mode, set(old.levels)) != (self.mode, set(self.levels)):
+        if has_counts(store) and not self.counts_like(old):
             raise ValueError(f"The index was counted with {old}; rebuild it to change that")
-        store.set("settings", {**asdict(self), "levels": sorted(set(self.levels))})
+        lists = {"levels": sorted(set(self.levels)), "totals": list(self.totals)}
+        with store.transaction():
+            if set(self.totals) != set(old.totals):
+                store.forget(WORD_TOTALS, PERIOD_TOTALS)
+            store.set("settings", asdict(self) | lists)
 
 
 @dataclass(frozen=True)
@@ -203,6 +225,13 @@ def without_retracted(
     return {table: current(table, read) for table, read in tables.items()}
 
 
+def read_totals(store: Store) -> Totals | None:
+    """The totals by word and period, if this version of the index has them."""
+    if not store.has(WORD_TOTALS):
+        return None
+    return Totals(IndexSettings.of(store).totals, *map(store.read, (WORD_TOTALS, PERIOD_TOTALS)))
+
+
 def without_withdrawn(store: Store, rows: DataFrame) -> DataFrame:
     """Leave out the rows whose ``filename`` has been withdrawn from the index."""
     return rows.join(store.read(WITHDRAWN), "filename", "anti") if store.has(WITHDRAWN) else rows
@@ -245,6 +274,7 @@ def open_corpus(store: Store) -> IndexedCorpus:
         links=links,
         count_tables=read_counts(store),
         categories=categories,
+        stored_totals=read_totals(store),
     )
 
 

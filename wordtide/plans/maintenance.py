@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.fields import derived_fields, named
 from wordtide.operators import audit
 from wordtide.operators.documents import doc_lengths, latest_texts, token_digest, tokenize_documents
 from wordtide.operators.lookup import lookup
@@ -37,6 +38,7 @@ from wordtide.plans.layout import (
     stored_fields,
     without_withdrawn,
 )
+from wordtide.plans.totals import updating_totals
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import Store
 
@@ -90,7 +92,7 @@ def revise_documents(store: Store, texts: DataFrame) -> None:
     if revised.isEmpty():
         return
     theirs = Keys(store, revised, "doc_id", "filename")
-    with store.transaction():
+    with updating_totals(store, revised):
         start_run(store)
         shards.retract_counts(store, revised)
         _remove_rows(store, theirs, FINISHED)
@@ -102,6 +104,35 @@ def revise_documents(store: Store, texts: DataFrame) -> None:
         )
 
 
+def correct_records(store: Store, lines: DataFrame) -> None:
+    """Replace the stored records that differ from their filename's first among some catalog lines.
+
+    Ids and counts stay. Bridges, dictionaries and totals follow, so a document with a corrected
+    date moves to its new period. Lines of filenames that have no record are passed over.
+    """
+    fields = metadata.described_fields(store)
+
+    def tables_of(records: DataFrame) -> dict[str, DataFrame]:
+        stored = derived_fields(fields)
+        return metadata.flatten(records, stored, CATALOG, "doc_id", "filename", "nwords")
+
+    given = metadata.typed_records(lines, fields)
+    ids = Keys(store, given, "filename").rows_in(CATALOG).select("doc_id", "filename", "nwords")
+    given = materialize(given.join(ids, "filename"))
+    theirs = Keys(store, given, "doc_id", "filename")
+    changes = (_differing(rows, theirs.rows_in(table)) for table, rows in tables_of(given).items())
+    corrected = materialize(given.join(reduce(DataFrame.union, changes), "doc_id", "left_semi"))
+    if corrected.isEmpty():
+        return
+    theirs, tables = Keys(store, corrected, "doc_id", "filename"), tables_of(corrected)
+    with updating_totals(store, corrected):
+        if store.has(encoded_table(CATALOG)):
+            metadata.adjust_dictionaries(store, tables, {t: theirs.rows_in(t) for t in tables})
+            tables |= metadata.encoded_tables(store, tables)
+        theirs.replace_in(tables)
+        store.write_document(metadata.OPTIONS, metadata.search_options(store))
+
+
 def withdraw_documents(store: Store, filenames: DataFrame) -> None:
     """Take some registered filenames out of an index for good, in one step and without their texts.
 
@@ -125,7 +156,7 @@ def withdraw_documents(store: Store, filenames: DataFrame) -> None:
     ]
     if store.has(WORDS):
         actions.append(partial(_lower_word_totals, store, theirs.word_counts()))
-    with store.transaction():
+    with updating_totals(store, withdrawn):
         in_parallel(store.spark, actions)
         if store.has(CATALOG):
             store.write_document(metadata.OPTIONS, metadata.search_options(store))
@@ -183,6 +214,13 @@ def compact_index(store: Store) -> None:
         _refresh_any_catalog(store)
 
 
+def _differing(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each row that only one of two tables without repeated rows has."""
+    content = F.md5(F.to_json(F.struct(*map(named, new.columns)))).alias("content")
+    both = new.select("doc_id", content).union(old.select("doc_id", content))
+    return both.groupBy("doc_id", "content").count().where(F.col("count") == 1).select("doc_id")
+
+
 def _runs_with_new_words(documents: DataFrame, n: int) -> DataFrame:
     last_id = F.col("last_word_id")
     affected = documents.where(last_id.isNull() | (F.array_max("tokens") > last_id))

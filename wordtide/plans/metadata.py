@@ -26,9 +26,11 @@ from wordtide.operators.lookup import fits_broadcast
 from wordtide.plans.layout import (
     CATALOG,
     NEWER_LENGTHS,
+    PERIOD_TOTALS,
     REGISTRY,
     RELOADED,
     SCHEMAS,
+    WORD_TOTALS,
     bridge_table,
     dictionary_table,
     encoded_table,
@@ -39,6 +41,7 @@ from wordtide.plans.layout import (
     with_lengths,
     without_withdrawn,
 )
+from wordtide.plans.totals import sum_totals
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources import files
 from wordtide.sources.catalog import json_lines, write_field_descriptions
@@ -142,12 +145,11 @@ def prepare_metadata(
     fields = usual_fields(store, catalog) if fields is None else fields
     with store.transaction():
         outdated = {CATALOG, *(entry.table for entry in stored_fields(store, CATALOG))}
-        store.forget(*map(encoded_table, outdated))
+        store.forget(WORD_TOTALS, PERIOD_TOTALS, *map(encoded_table, outdated))
         describe_catalog(store, fields)
         store.set(RELOADED, True)
-        typed = project_catalog(catalog.rows, fields, "filename", "line_no")
-        records = without_withdrawn(store, first_records(typed, count_as="_lines"))
-        records = materialize(records if limit is None else records.orderBy("line_no").limit(limit))
+        records = typed_records(without_withdrawn(store, catalog.rows), fields)
+        records = records if limit is None else materialize(records.orderBy("line_no").limit(limit))
         register_documents(store, records)
 
         numbered = materialize(with_lengths(store, records.join(store.read(REGISTRY), "filename")))
@@ -158,6 +160,12 @@ def prepare_metadata(
         )
 
 
+def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Each filename's first line with its stored fields and its number of ``_lines``."""
+    typed = project_catalog(lines, fields, "filename", "line_no")
+    return materialize(first_records(typed, count_as="_lines"))
+
+
 def describe_catalog(store: Store, fields: Sequence[Field]) -> None:
     """Record the catalog's field descriptions, and the fields that are stored for them."""
     with store.transaction():
@@ -255,13 +263,12 @@ def load_metadata(store: Store) -> None:
 
 
 def refresh_catalog(store: Store) -> None:
-    """Take the current lengths into the catalog, and redo its id-coded tables and options file."""
+    """Take the lengths into the catalog, and redo its id-coded tables, totals and options."""
     with store.transaction():
         store.replace({CATALOG: with_lengths(store, store.read(CATALOG))})
         store.set(NEWER_LENGTHS, None)
-        _, options = in_parallel(
-            store.spark, [lambda: encode_fields(store, CATALOG), lambda: search_options(store)]
-        )
+        steps = (search_options, sum_totals, partial(encode_fields, owner=CATALOG))
+        options, *_ = in_parallel(store.spark, [partial(step, store) for step in steps])
         store.write_document(OPTIONS, options)
 
 

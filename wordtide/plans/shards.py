@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from wordtide.plans.layout import (
     DOCUMENT_WORDS,
+    PERIOD_TOTALS,
     RETRACTED,
     SHARD_TOTALS,
+    WORD_TOTALS,
     IndexSettings,
     counts_schema,
     counts_table,
@@ -89,5 +91,5 @@ def retract_counts(store: Store, documents: DataFrame) -> None:
 def forget_shards(store: Store) -> None:
     """Start the count tables afresh."""
     with store.transaction():
-        store.forget(SHARD_TOTALS, RETRACTED, *shards_written(store))
+        store.forget(SHARD_TOTALS, RETRACTED, WORD_TOTALS, PERIOD_TOTALS, *shards_written(store))
         store.set(RETRACTED, [])

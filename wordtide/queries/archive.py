@@ -14,7 +14,7 @@ from wordtide.operators.catalog import first_records, project_catalog
 from wordtide.operators.documents import latest_texts, tokenize_documents
 from wordtide.operators.supplements import anchored_cells, supplement_rows
 from wordtide.operators.text_corpus import TextCorpus
-from wordtide.plans.index import Collection, build_index, rebuild_index
+from wordtide.plans.index import Collection, append_documents, build_index, rebuild_index
 from wordtide.plans.layout import FINISHED, REGISTRY, WORDS, IndexSettings, as_rows_of
 from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.store import PARQUET, Store
@@ -129,6 +129,17 @@ class Archive:
         rebuild_index(store, collection)
         return store.reopen()
 
+    def grown_index(self, settings: IndexSettings | None = None) -> Store:
+        """Append the first delivery to an empty index, then everything, and reopen it each time."""
+        tables = map(self.table, ("transcripts", "catalog_records"))
+        first = Collection.from_tables(*(t.where(F.col("load_no") <= 1) for t in tables), FIELDS)
+        store = self.new_store()
+        (settings or IndexSettings()).apply_to(store)
+        for collection in (first, self.collection()):
+            append_documents(store, collection, whole_collection=True)
+            store = store.reopen()
+        return store
+
     @cached_property
     def all_tsv_records(self) -> DataFrame:
         """The records in the TSV files of all supplements."""

@@ -12,6 +12,7 @@ from wordtide.operators.ranking import dedupe_by_key
 from wordtide.plans.encoding import append_counts
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import FINISHED, REGISTRY, IndexSettings, reports, without_withdrawn
+from wordtide.plans.totals import updating_totals
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 from wordtide.streaming.inbox import Inbox
@@ -38,7 +39,8 @@ def _encode_batch(store: Store, rows: DataFrame) -> None:
 
     registered = F.col("doc_id").isNotNull()
     mode = IndexSettings.of(store).mode
-    append_counts(store, tokenize_documents(pending.where(registered), "doc_id", mode=mode))
+    with updating_totals(store, pending):
+        append_counts(store, tokenize_documents(pending.where(registered), "doc_id", mode=mode))
 
     incomplete = rows.where(~complete).withColumn("status", F.lit("incomplete"))
     unregistered = pending.where(~registered).withColumn("status", F.lit("unregistered"))
