@@ -109,9 +109,7 @@ def files_of(store, table):
     return [file for folder in store.paths(table) for file in Path(folder).glob("*.parquet")]
 
 
-def spoil(store, table, unless=lambda rows: False):
-    """Make a table's files unreadable, so that a job fails if it opens one; return how many."""
-    spoiled = [file for file in files_of(store, table) if not unless(pq.read_table(file))]
-    for file in spoiled:
+def spoil(files):
+    """Make files unreadable, so that a job fails if it opens one."""
+    for file in files:
         file.write_bytes(b"made-up damage")
-    return len(spoiled)

@@ -25,7 +25,7 @@ from wordtide.plans.layout import IndexSettings, open_corpus
 from wordtide.plans.merging import merge_indexes
 from wordtide.sources.buckets import BUCKETS_SETTING
 from wordtide.sources.store import Store
-from wordtide.tables import CATALOG, DOCUMENT_WORDS, FINISHED, KEYS, LENGTHS, REGISTRY, WAITING
+from wordtide.tables import CATALOG, LENGTHS, REGISTRY, WAITING, key_of
 
 BUCKETS = 32
 DOCUMENTS = 3200
@@ -48,12 +48,12 @@ def spoil_other_buckets(store, filenames, doc_ids):
         return {bucket for (bucket,) in table.select(F.pmod(F.hash("key"), BUCKETS)).collect()}
 
     needed = {"filename": buckets(filenames, "string"), "doc_id": buckets(doc_ids, "bigint")}
-    for table in (REGISTRY, FINISHED, CATALOG, WAITING, LENGTHS, DOCUMENT_WORDS):
-        assert len(files_of(store, table)) == BUCKETS
-        for file in files_of(store, table):
-            if int(re.search(r"_(\d+)\.", file.name)[1]) not in needed[KEYS[table]]:
-                file.write_bytes(b"made-up damage")
-    spoil(store, "ngrams_1")
+    for table in store.tables:
+        key, files = key_of(table, store.read(table).columns), files_of(store, table)
+        if key:
+            assert len(files) == BUCKETS
+            spoil(f for f in files if int(re.search(r"_(\d+)\.", f.name)[1]) not in needed[key])
+    spoil(files_of(store, "ngrams_1"))
 
 
 def rows_written(store, earlier):

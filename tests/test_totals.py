@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import (
     assert_same_rows,
+    files_of,
     in_order,
     plan_of,
     rows_of,
@@ -123,7 +124,7 @@ def test_a_corrected_record_takes_its_words_to_its_new_period(spark, kept, tmp_p
 
 def test_plain_searches_read_no_row_of_any_document(spark, kept, built, store):
     for table in ("ngrams_1", DOCUMENT_WORDS, LENGTHS, CATALOG, "encoded_catalog"):
-        spoil(kept, table)
+        spoil(files_of(kept, table))
     wanted = [Search("cat"), Search("absent"), Search("HAT", "lowercase")]
     answers = [trend(open_corpus(index), wanted, ["date_year"]) for index in (kept, built)]
     assert answers[0].dtypes == answers[1].dtypes

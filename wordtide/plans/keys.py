@@ -14,7 +14,7 @@ from wordtide.plans.layout import SCHEMAS, counts_table, without_retracted
 from wordtide.runtime import in_parallel
 from wordtide.sources.buckets import bucket_count
 from wordtide.sources.store import FILE, PARQUET, Store
-from wordtide.tables import DOCUMENT_WORDS, KEYS
+from wordtide.tables import DOCUMENT_WORDS, key_of
 
 # Rather than pass over more replaced files than this, a table is written afresh.
 MAX_REPLACED_FILES = 1000
@@ -80,7 +80,7 @@ class Keys:
         return [name for (name,) in files] if len(files) <= room else None
 
     def _matching(self, table: str, rows: DataFrame, wanted: bool) -> DataFrame:
-        key = KEYS.get(table, "doc_id")
+        key = key_of(table, rows.columns) or "doc_id"
         if self._few is not None:
             listed = is_among(key, sorted({row[key] for row in self._few} - {None}))
             return rows.where(listed if wanted else ~listed | F.isnull(key))

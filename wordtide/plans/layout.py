@@ -21,7 +21,16 @@ from wordtide.operators.ngrams import LEVELS, stack_levels, word_columns
 from wordtide.operators.totals import Totals
 from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
-from wordtide.tables import CATALOG, DOCUMENT_WORDS, FINISHED, LENGTHS, REGISTRY, WAITING
+from wordtide.tables import (
+    CATALOG,
+    DOCUMENT_WORDS,
+    FINISHED,
+    LENGTHS,
+    REGISTRY,
+    WAITING,
+    bridge_table,
+    encoded_table,
+)
 
 WORDS = "words"
 # What each shard held when it was written, and the highest word id that each batch knew.
@@ -65,23 +74,10 @@ def counts_schema(n: int) -> str:
     return ", ".join(f"{name} bigint" for name in ["doc_id", *word_columns(n), "uses"])
 
 
-def bridge_table(field: str) -> str:
-    return f"bridge_{field}"
-
-
 def dictionary_table(field: str) -> str:
     return f"dictionary_{field}"
 
 
-def supplement_table(name: str) -> str:
-    return f"supplement_{name}"
-
-
-def encoded_table(table: str) -> str:
-    """The narrow copy of a catalog, supplement or bridge, with ids for labels."""
-    return f"encoded_{table}"
-
-
 def report_table(name: str) -> str:
     """Input that a job set aside or found wanting."""
     return f"report_{name}"

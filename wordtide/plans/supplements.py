@@ -23,13 +23,13 @@ from wordtide.plans.layout import (
     register_fields,
     reports,
     stored_fields,
-    supplement_table,
 )
 from wordtide.plans.metadata import count_categories, encode_fields, flatten
 from wordtide.runtime import materialize
 from wordtide.sources.catalog import parse_json_lines
 from wordtide.sources.lines import Intake
 from wordtide.sources.store import Store
+from wordtide.tables import supplement_table
 
 FILENAME = Field("filename", HIDDEN)
 

@@ -32,7 +32,7 @@ from wordtide.runtime import in_parallel
 from wordtide.sources import files
 from wordtide.sources.buckets import bucket_count, read_buckets, write_buckets
 from wordtide.sources.tsv import read_headerless_tsv, write_headerless_tsv
-from wordtide.tables import KEYS
+from wordtide.tables import key_of
 
 PARQUET = "parquet"
 TSV = "tsv"
@@ -123,17 +123,17 @@ class Store:
         entry = self._manifest["tables"].get(table, {"schema": empty_schema, "parts": []})
         schema, replaced, paths = entry["schema"], self.replaced_files(table), defaultdict(list)
         for part in entry["parts"][parts]:
-            buckets = part.get("buckets", 0) if by_key else 0
+            buckets = (part["key"], part["buckets"]) if by_key and "key" in part else ()
             paths[part["format"], buckets].append(f"{self.folder}/{part['path']}")
         if not paths:
             return literal_rows(self.spark, [], f"{schema}, {FILE} string" if with_file else schema)
 
-        def scan(file_format: str, buckets: int) -> DataFrame:
+        def scan(file_format: str, buckets: tuple) -> DataFrame:
             folders = paths[file_format, buckets]
             if file_format == TSV:
                 return read_headerless_tsv(self.spark, folders, schema)
             if buckets:
-                rows = read_buckets(self.spark, folders, schema, KEYS[table], buckets)
+                rows = read_buckets(self.spark, folders, schema, *buckets)
             else:
                 rows = self.spark.read.load(folders, format=file_format, schema=schema)
             if replaced:
@@ -208,9 +208,9 @@ class Store:
         part, folder = {"path": path, "format": file_format}, f"{self.folder}/{path}"
         if file_format == TSV:
             write_headerless_tsv(rows, folder)
-        elif file_format == PARQUET and table in KEYS:
-            part["buckets"] = bucket_count(self.spark)
-            write_buckets(rows, folder, KEYS[table], part["buckets"])
+        elif file_format == PARQUET and (key := key_of(table, rows.columns)):
+            part |= {"key": key, "buckets": bucket_count(self.spark)}
+            write_buckets(rows, folder, key, part["buckets"])
         else:
             rows.write.save(folder, format=file_format)
         return part

@@ -1,5 +1,9 @@
 """The tables of an index that are looked up by key, and are therefore stored in buckets."""
 
+from __future__ import annotations
+
+from collections.abc import Collection
+
 REGISTRY = "id_registry"
 FINISHED = "finished_keys"
 CATALOG = "catalog"
@@ -9,7 +13,7 @@ LENGTHS = "doc_lengths"
 # The counts of single words once more, in the order of documents rather than words.
 DOCUMENT_WORDS = "document_words"
 
-KEYS = {
+_KEYS = {
     REGISTRY: "filename",
     FINISHED: "filename",
     CATALOG: "filename",
@@ -17,3 +21,23 @@ KEYS = {
     LENGTHS: "doc_id",
     DOCUMENT_WORDS: "doc_id",
 }
+
+
+def bridge_table(field: str) -> str:
+    return f"bridge_{field}"
+
+
+def supplement_table(name: str) -> str:
+    return f"supplement_{name}"
+
+
+def encoded_table(table: str) -> str:
+    """The narrow copy of a catalog, supplement or bridge, with ids for labels."""
+    return f"encoded_{table}"
+
+
+def key_of(table: str, columns: Collection[str]) -> str | None:
+    """The column by which a table is bucketed. Side tables have one if they hang on documents."""
+    is_side_table = table.startswith((bridge_table(""), supplement_table(""), encoded_table("")))
+    key = "doc_id" if is_side_table else _KEYS.get(table)
+    return key if key in columns else None
