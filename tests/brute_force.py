@@ -370,6 +370,37 @@ def word_network_rank(folder):
     return zip(words, np.bincount(starts, minlength=len(words)).tolist(), ranks.tolist())
 
 
+def near_spellings(terms, words):
+    """Hold each term against every ``(word_id, word, uses)``, by the full table of distances."""
+    searchable = [row for row in words if len(row[1]) <= 30 and row[0] <= 1_500_000]
+    forms = [word.lower() for _, word, _ in searchable]
+    lengths = np.array([len(form) for form in forms], int)
+    letters = np.full((lengths.max(initial=0), len(forms)), -1)
+    for column, form in enumerate(forms):
+        letters[: len(form), column] = [ord(letter) for letter in form]
+    for term in {*terms} - {word for _, word, _ in words}:
+        costs = np.tile(np.arange(len(letters) + 1, dtype=np.int16)[:, None], len(forms))
+        for letter in term.lower():
+            costs[1:] = np.minimum(costs[:-1] + (letters != ord(letter)), costs[1:] + 1)
+            costs[0] += 1
+            for row in range(len(letters)):
+                np.minimum(costs[row + 1], costs[row] + 1, out=costs[row + 1])
+        distances = costs[lengths, np.arange(len(forms))]
+        close = [(int(distances[at]), *searchable[at]) for at in np.flatnonzero(distances <= 2)]
+        close.sort(key=lambda row: (row[0], -row[3], row[1]))
+        for place, (distance, word_id, word, _) in enumerate(close, 1):
+            yield term, word_id, word, distance, place
+
+
+def suggest_spellings(folder):
+    uses = dict(select(folder, "SELECT word, uses FROM word_totals"))
+    phrases = select(folder, "SELECT phrase FROM saved_searches")
+    typed = {token for (phrase,) in phrases for token in tokens_of(phrase or "")}
+    words = select(folder, "SELECT word_id, word, uses FROM word_list")
+    for row in near_spellings({*uses, *typed}, words):
+        yield *row, uses.get(row[0], 0), row[0] in typed
+
+
 def text_lines(folder):
     """The filename and text of each accepted raw line, in order."""
     lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])

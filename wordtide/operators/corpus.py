@@ -46,6 +46,7 @@ class Corpus(ABC):
         mode: How texts were split into tokens; search phrases are split the same way.
         links: Where the fields that are not columns of ``records`` come from.
         stored_totals: The ready sums of exactly these records, if there are any.
+        word_forms: The word list with a ``lowercase`` by which it is stored, if it is.
     """
 
     records: DataFrame
@@ -54,12 +55,19 @@ class Corpus(ABC):
     links: Mapping[str, Link]
     _: KW_ONLY
     stored_totals: Totals | None = None
+    word_forms: DataFrame | None = None
 
     # The column of ``records`` that identifies a record most cheaply.
     key: ClassVar[str]
     # The column of ``words`` by which the counts name a word.
     word_key: ClassVar[str]
 
+    def words_with_lowercase(self) -> DataFrame:
+        """The word list for a filter or join on ``lowercase``."""
+        if self.word_forms is None:
+            return self.words.withColumn("lowercase", F.lower("word"))
+        return self.word_forms
+
     def link(self, table: DataFrame, anchor: str, many: bool = False) -> Self:
         """Offer a table's other columns as fields; ``many`` allows several rows per anchor."""
         added = {name: Link(table, anchor, many) for name in table.columns if name != anchor}

@@ -228,7 +228,8 @@ def _fold_phrases(corpus: Corpus, phrases: set[str], collations: set[str]) -> di
 def _spellings(corpus: Corpus, collation: str, forms: set[str | None]) -> dict[str, set[str]]:
     if collation == "exact":
         return {form: {form} for form in forms}
-    words, fold = corpus.words, COLLATIONS[collation](F.col("word"))
+    words = corpus.words_with_lowercase() if collation == "lowercase" else corpus.words
+    fold = COLLATIONS[collation](F.col("word"))
     if collation in words.columns:
         fold = F.col(collation)
     elif collation == "stem":

@@ -28,6 +28,7 @@ from wordtide.tables import (
     LENGTHS,
     REGISTRY,
     WAITING,
+    WORD_FORMS,
     bridge_table,
     encoded_table,
 )
@@ -271,6 +272,7 @@ def open_corpus(store: Store) -> IndexedCorpus:
         count_tables=read_counts(store),
         categories=categories,
         stored_totals=read_totals(store),
+        word_forms=store.read(WORD_FORMS, by_key=True) if store.has(WORD_FORMS) else None,
     )
 
 

@@ -15,6 +15,7 @@ from wordtide.operators.vocabulary import (
     word_counts,
 )
 from wordtide.plans.layout import WORDS, IndexSettings, has_counts, read_or_empty
+from wordtide.plans.lexicon import update_lexicon
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import PARQUET, Store
 
@@ -23,14 +24,21 @@ def import_word_list(store: Store, words: DataFrame, file_format: str = PARQUET)
     """Start from a ready-made ``(word_id, word, uses)`` list, which saves a pass over the texts."""
     _refuse_if_counted(store)
     refuse_repeats(words, "word_id", "word")
-    store.replace({WORDS: words.select("word_id", "word", "uses")}, file_format)
+    replace_words(store, words.select("word_id", "word", "uses"), file_format)
 
 
 def build_word_list(store: Store, documents: DataFrame, file_format: str = PARQUET) -> None:
     """Rank the words of tokenized documents afresh. An old list stays until this one is whole."""
     _refuse_if_counted(store)
     words = build_vocabulary(word_counts(documents), IndexSettings.of(store).max_words)
-    store.replace({WORDS: words}, file_format)
+    replace_words(store, words, file_format)
+
+
+def replace_words(store: Store, words: DataFrame, file_format: str = PARQUET) -> None:
+    """Publish a word list together with the tables by which it is looked up."""
+    with store.transaction():
+        store.replace({WORDS: words}, file_format)
+        update_lexicon(store)
 
 
 def word_list_is_full(store: Store) -> bool:
@@ -59,9 +67,9 @@ def _store_counts(store: Store, counts: DataFrame, file_format: str) -> None:
     _, counts = in_parallel(store.spark, [check, partial(materialize, counts)])
     words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
     if "stem" in known.columns:
-        store.replace({WORDS: stem_vocabulary(words)})
+        replace_words(store, stem_vocabulary(words))
     else:
-        store.replace({WORDS: words}, file_format)
+        replace_words(store, words, file_format)
 
 
 def add_stems(store: Store) -> None:

@@ -12,6 +12,9 @@ WAITING = "waiting_texts"
 LENGTHS = "doc_lengths"
 # The counts of single words once more, in the order of documents rather than words.
 DOCUMENT_WORDS = "document_words"
+# The word list by lower case, and its searchable words by what deleting characters leaves of them.
+WORD_FORMS = "word_forms"
+WORD_VARIANTS = "word_variants"
 
 _KEYS = {
     REGISTRY: "filename",
@@ -20,6 +23,8 @@ _KEYS = {
     WAITING: "filename",
     LENGTHS: "doc_id",
     DOCUMENT_WORDS: "doc_id",
+    WORD_FORMS: "lowercase",
+    WORD_VARIANTS: "variant",
 }
 
 
