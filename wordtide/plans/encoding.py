@@ -19,6 +19,7 @@ from wordtide.operators.documents import (
     unseen_documents,
 )
 from wordtide.operators.ngrams import ngram_counts
+from wordtide.operators.positions import postings
 from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans.layout import (
     CATALOG,
@@ -65,16 +66,17 @@ def append_counts(store: Store, documents: DataFrame, file_format: str = PARQUET
     encoded = materialize(encode_tokens(documents, store.read(WORDS), key="doc_id"))
     if encoded.isEmpty():
         return
-    tokens, levels = encoded.drop("filename"), IndexSettings.of(store).levels
+    tokens, levels = encoded.select("doc_id", "tokens"), IndexSettings.of(store).levels
     if file_format == PARQUET:
         counts = clustered_counts(tokens, levels)
     else:
         counts = {n: ngram_counts(tokens, [n]).drop("n") for n in levels}
+    positions = postings(tokens) if IndexSettings.of(store).positions else None
     ledgers = {LENGTHS: of_this_run(store, doc_lengths(encoded))} | batch_ledgers(store, encoded)
     with store.transaction():
         if store.get(NEWER_LENGTHS) is None:
             store.set(NEWER_LENGTHS, len(store.paths(LENGTHS)))
-        write_shards(store, counts, file_format, ledgers, in_order=True)
+        write_shards(store, counts, file_format, ledgers, in_order=True, positions=positions)
 
 
 def batch_ledgers(store: Store, documents: DataFrame) -> dict[str, DataFrame]:
@@ -124,7 +126,7 @@ def load_word_counts(
     """Replace the word table and the count tables by headerless TSV files, given by level.
 
     A malformed line fails the job and leaves the old tables in force. Level 1 is required, because
-    document lengths are summed from it.
+    document lengths are summed from it. Counts carry no positions, so the index stops keeping any.
     """
     if 1 not in shards:
         raise ValueError("The shards of level 1 are required")
@@ -134,7 +136,7 @@ def load_word_counts(
     }
     with store.transaction():
         forget_shards(store)
-        replace(IndexSettings.of(store), levels=tuple(shards)).apply_to(store)
+        replace(IndexSettings.of(store), levels=tuple(shards), positions=False).apply_to(store)
         start_run(store)
         import_word_list(store, words)
         write_shards(store, counts)

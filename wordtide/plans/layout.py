@@ -45,6 +45,8 @@ WITHDRAWN = "withdrawn_documents"
 # Sums over documents, for each word and period and for each period.
 WORD_TOTALS = "word_totals"
 PERIOD_TOTALS = "period_totals"
+# The places of each word in each document.
+POSITIONS = "word_positions"
 
 # Properties: the first part of the lengths that came after the catalog took them, and the stages
 # of a build that are done.
@@ -61,6 +63,7 @@ SCHEMAS = {
     CATALOG: "doc_id bigint, filename string, nwords bigint",
     WAITING: "filename string, tokens array<string>, run_no int",
     DOCUMENT_WORDS: "doc_id bigint, w1 bigint, uses bigint",
+    POSITIONS: "doc_id bigint, w1 bigint, gaps array<int>",
     SHARD_TOTALS: "batch_id string, n int, ngram_rows bigint, uses bigint",
     COVERAGE: "batch_id string, last_word_id bigint",
     WITHDRAWN: "filename string",
@@ -108,12 +111,14 @@ class IndexSettings:
         levels: The phrase lengths that are counted.
         max_words: How many words get an id.
         totals: The time fields under which every word's totals are kept.
+        positions: Whether the places of all words are stored, to find phrases of any length.
     """
 
     mode: str = "words"
     levels: tuple[int, ...] = LEVELS
     max_words: int = MAX_WORDS
     totals: tuple[str, ...] = ()
+    positions: bool = False
 
     def __post_init__(self) -> None:
         if not self.levels or min(self.levels) < 1:
@@ -129,7 +134,8 @@ class IndexSettings:
 
     def counts_like(self, other: IndexSettings) -> bool:
         """Whether the same texts give the same tables of shards under other settings."""
-        return (self.mode, set(self.levels)) == (other.mode, set(other.levels))
+        ours, theirs = ((own.mode, set(own.levels), own.positions) for own in (self, other))
+        return ours == theirs
 
     def apply_to(self, store: Store) -> None:
         """Record these settings, unless the index already holds counts that were made otherwise."""
@@ -222,6 +228,14 @@ def without_retracted(
     return {table: current(table, read) for table, read in tables.items()}
 
 
+def read_positions(store: Store) -> DataFrame | None:
+    """The postings without those of retracted counts, if the index keeps positions."""
+    if not IndexSettings.of(store).positions:
+        return None
+    read = partial(store.read, POSITIONS, SCHEMAS[POSITIONS])
+    return without_retracted(store, {POSITIONS: read})[POSITIONS]
+
+
 def read_totals(store: Store) -> Totals | None:
     """The totals by word and period, if this version of the index has them."""
     if not store.has(WORD_TOTALS):

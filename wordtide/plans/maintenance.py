@@ -12,6 +12,7 @@ from wordtide.operators import audit
 from wordtide.operators.documents import doc_lengths, latest_texts, token_digest, tokenize_documents
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import ngram_counts, word_columns
+from wordtide.operators.positions import postings
 from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans import metadata, shards
 from wordtide.plans.deliveries import waiting_texts
@@ -33,6 +34,7 @@ from wordtide.plans.layout import (
     encoded_table,
     read_counts,
     read_or_empty,
+    read_positions,
     reports,
     stacked_counts,
     stored_fields,
@@ -193,10 +195,11 @@ def backfill_new_words(store: Store, documents: DataFrame) -> None:
         store.replace(reports(not_backfilled=encoded.select("filename", "reason").dropna()))
         if due.isEmpty():
             return
-        lengths = doc_lengths(due, "run_no")
         _remove_rows(store, Keys(store, due, "doc_id", "filename"), FINISHED)
         added = {n: _runs_with_new_words(due, n) for n in IndexSettings.of(store).levels}
-        shards.write_shards(store, added, ledgers={LENGTHS: lengths} | batch_ledgers(store, due))
+        ledgers = {LENGTHS: doc_lengths(due, "run_no")} | batch_ledgers(store, due)
+        positions = _places_of_new_words(due) if IndexSettings.of(store).positions else None
+        shards.write_shards(store, added, ledgers=ledgers, positions=positions)
         _refresh_any_catalog(store)
 
 
@@ -205,12 +208,12 @@ def compact_index(store: Store) -> None:
 
     A search then reads one range of files for a word, rather than one in every part.
     """
-    counts = read_counts(store)
+    counts, positions = read_counts(store), read_positions(store)
     with store.transaction():
         shards.forget_shards(store)
         tables = {t: store.read(t) for t in store.tables if len(store.paths(t)) > 1}
         store.replace(tables | {WAITING: waiting_texts(store)})
-        shards.write_shards(store, counts)
+        shards.write_shards(store, counts, positions=positions)
         _refresh_any_catalog(store)
 
 
@@ -229,6 +232,12 @@ def _runs_with_new_words(documents: DataFrame, n: int) -> DataFrame:
     return counts.where(is_new).drop("n", "last_word_id")
 
 
+def _places_of_new_words(documents: DataFrame) -> DataFrame:
+    last_id = F.col("last_word_id")
+    new = F.transform("tokens", lambda own: F.when(last_id.isNull() | (own > last_id), own))
+    return postings(documents.withColumn("tokens", new))
+
+
 def _lower_word_totals(store: Store, removed: DataFrame) -> None:
     """A list that was counted on another corpus may hold less than is removed; it stops at 0."""
     sums = removed.groupBy(F.col("w1").alias("word_id")).agg(F.sum("uses").alias("removed"))

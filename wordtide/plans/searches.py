@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.fields import named
+from wordtide.operators.lookup import broadcast_if_small
+from wordtide.operators.positions import occurrences, resolve_phrases
 from wordtide.operators.searches import answer_searches, check_searches, facet_counts
-from wordtide.plans.layout import IndexSettings, open_corpus, reports, time_measures
+from wordtide.plans.layout import IndexSettings, open_corpus, read_positions, reports, time_measures
+from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
 ANSWERS = "search_answers"
 FACETS = "search_facets"
+OCCURRENCES = "phrase_occurrences"
 
 
 def run_saved_searches(index: Store, searches: DataFrame, output: Store) -> DataFrame:
@@ -35,3 +40,23 @@ def search_facet_counts(
     facets = facet_counts(open_corpus(index), checked.where(valid).drop("reason"), fields)
     output.replace({FACETS: facets} | reports(invalid_searches=checked.where(~valid)))
     return output.read(FACETS)
+
+
+def locate_phrases(index: Store, phrases: DataFrame, output: Store, *fields: str) -> DataFrame:
+    """Store and return ``(phrase, filename, pos, n, *fields)`` for each use of each ``phrase``.
+
+    A phrase may have any number ``n`` of tokens, which match exactly, and ``pos`` is the place of
+    its first, from 1. Phrases without tokens or with a word that the index lacks are reported.
+    """
+    stored = read_positions(index)
+    if stored is None:
+        raise ValueError(f"{index.folder} keeps no positions; rebuild it with them")
+    corpus = open_corpus(index)
+    resolved = resolve_phrases(phrases, corpus.words, corpus.mode)
+    found = broadcast_if_small(materialize(occurrences(stored, resolved)))
+    located = corpus.documents("doc_id", "filename", *fields).join(found, "doc_id")
+    output.replace(
+        {OCCURRENCES: located.select("phrase", "filename", "pos", "n", *map(named, fields))}
+        | reports(impossible_phrases=resolved.select("phrase", "reason").dropna())
+    )
+    return output.read(OCCURRENCES)

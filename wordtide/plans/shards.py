@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wordtide.plans.layout import (
     DOCUMENT_WORDS,
     PERIOD_TOTALS,
+    POSITIONS,
     RETRACTED,
     SHARD_TOTALS,
     WORD_TOTALS,
@@ -19,6 +20,7 @@ from wordtide.plans.layout import (
     counts_table,
     read_counts,
 )
+from wordtide.runtime import in_parallel
 from wordtide.sources.store import PARQUET, Store
 
 
@@ -28,8 +30,9 @@ def write_shards(
     file_format: str = PARQUET,
     ledgers: Mapping[str, DataFrame] | None = None,
     in_order: bool = False,
+    positions: DataFrame | None = None,
 ) -> None:
-    """Append counts by level, and after them their totals and the rows of any ``ledgers``.
+    """Append counts by level and any ``positions``, then their totals and any ``ledgers``.
 
     Each Parquet file gets one range of first words, so a search reads few of them. The document id
     is part of the range, so a very common word spreads over as many tasks as it needs. ``in_order``
@@ -37,14 +40,17 @@ def write_shards(
     copied into buckets of documents too, so that one document's words lie in one file.
     """
 
-    def clustered(level: DataFrame) -> DataFrame:
-        if in_order or file_format != PARQUET:
-            return level
-        return level.repartitionByRange("w1", "doc_id").sortWithinPartitions("w1")
+    def append(tables: Mapping[str, DataFrame], kind: str) -> None:
+        if kind == PARQUET and not in_order:
+            tables = {name: rows.orderBy("w1", "doc_id") for name, rows in tables.items()}
+        store.append(tables, kind)
 
+    writes = [partial(append, {counts_table(n): rows for n, rows in counts.items()}, file_format)]
+    if positions is not None:
+        writes.append(partial(append, {POSITIONS: positions}, PARQUET))
     earlier = shards_written(store)
     with store.transaction():
-        store.append({counts_table(n): clustered(rows) for n, rows in counts.items()}, file_format)
+        in_parallel(store.spark, writes)
         derived = {SHARD_TOTALS: measure_shards(store, earlier)}
         if 1 in counts:
             is_copied = store.has(DOCUMENT_WORDS)
@@ -55,7 +61,7 @@ def write_shards(
 
 def shards_written(store: Store) -> dict[str, int]:
     """How many shards each count table has so far, and each table that is written with them."""
-    tables = [*map(counts_table, IndexSettings.of(store).levels), DOCUMENT_WORDS]
+    tables = [*map(counts_table, IndexSettings.of(store).levels), DOCUMENT_WORDS, POSITIONS]
     return {table: len(store.paths(table)) for table in tables}
 
 
