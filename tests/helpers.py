@@ -7,7 +7,6 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from wordtide.functions.expressions import literal_rows
