@@ -3,6 +3,7 @@
 import datetime
 import json
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -401,6 +402,30 @@ def suggest_spellings(folder):
         yield *row, uses.get(row[0], 0), row[0] in typed
 
 
+def merge_category_spellings(folder):
+    """Stripping marks and folding case agrees with the collation on the letters that tests use."""
+    values = select(
+        folder,
+        """SELECT doc_id, field_name, pos, field_value FROM doc_ids JOIN (
+            SELECT *, 1 AS pos FROM category_values WHERE field_name <> 'genre'
+            UNION ALL SELECT filename, 'genre', genre, pos FROM genre_rows
+        ) USING (filename)""",
+    )
+    members = defaultdict(list)
+    for row in values:
+        letters = unicodedata.normalize("NFKD", (row[3] or "").rstrip(" ").casefold())
+        plain = "".join(letter for letter in letters if not unicodedata.combining(letter))
+        members[row[1], row[3] is None, plain].append(row)
+    ranked, ids = [], Counter()
+    for (field, is_null, _), rows in members.items():
+        uses = Counter(row[3] for row in rows)
+        label = min(uses, key=lambda spelling: (-uses[spelling], spelling))
+        ranked.append((field, -len(rows), is_null, label, rows))
+    for field, _, _, label, rows in sorted(ranked):
+        ids[field] += 1
+        yield from ((*row, ids[field], label, len(rows)) for row in rows)
+
+
 def text_lines(folder):
     """The filename and text of each accepted raw line, in order."""
     lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])

@@ -18,6 +18,9 @@ CATEGORICAL = "categorical"
 HIDDEN = "etc"
 SEARCHSTRING = "searchstring"
 
+# Spark's collation that ignores case, accents, Unicode form and trailing spaces.
+ANY_SPELLING = "UNICODE_CI_AI_RTRIM"
+
 # Spark types of the declared value types that are not kept as text.
 NUMERIC_TYPES = {"integer": "bigint", "decimal": "decimal(9,4)"}
 
@@ -44,6 +47,8 @@ class Field:
         label: The name to show to people, if it differs from ``name``.
         key: Its key in a JSON catalog, where that cannot be the name of a column.
         any_number: Whether a text value may be any JSON number, as written, or only an integer.
+        collation: A Spark collation, such as ``ANY_SPELLING``, under which a category's equal
+            values share one id and label. None compares them exactly.
     """
 
     name: str
@@ -54,6 +59,11 @@ class Field:
     label: str | None = None
     key: str | None = None
     any_number: bool = False
+    collation: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.collation and not self.is_categorical:
+            raise ValueError(f"{self.name!r} is no category, so it cannot have a collation")
 
     @property
     def catalog_key(self) -> str:
@@ -115,6 +125,7 @@ class Field:
             label=description.get("name"),
             key=description.get("key"),
             any_number=description.get("any_number", False),
+            collation=description.get("collation"),
         )
 
     def to_description(self) -> dict[str, Any]:
@@ -136,6 +147,8 @@ class Field:
             description["key"] = self.key
         if self.any_number:
             description["any_number"] = True
+        if self.collation:
+            description["collation"] = self.collation
         return description
 
 

@@ -62,6 +62,37 @@ def update_category_dictionary(known: DataFrame, counts: DataFrame) -> DataFrame
     return appended.unionByName(merged.where(F.col("value_id").isNotNull()))
 
 
+def merge_spellings(
+    known: DataFrame, counts: DataFrame, collation: str
+) -> tuple[DataFrame, DataFrame]:
+    """Update a dictionary whose values are one category if they are equal under a collation.
+
+    A new category is labelled by its most used spelling, or the least of those. A known one keeps
+    its id and its label, whatever the counts say now. Returns the dictionary, and a table of the
+    same columns with each spelling, its own uses and its category's id.
+    """
+    spellings = counts.groupBy("field_name", "field_value").agg(total("uses").alias("uses"))
+    spellings, category = materialize(spellings), F.collate("field_value", collation)
+    preference = F.struct(F.isnull("value_id"), -F.col("uses"), "field_value")
+    labelled = (
+        spellings.unionByName(known.drop("uses"), allowMissingColumns=True)
+        .groupBy("field_name", category.alias("category"))
+        .agg(F.min_by("field_value", preference).alias("field_value"), total("uses").alias("uses"))
+    )
+    dictionary = update_category_dictionary(known, labelled.drop("category"))
+    ids = dictionary.select(F.col("field_name").alias("of"), category.alias("category"), "value_id")
+    belongs = (F.col("field_name") == F.col("of")) & category.eqNullSafe(F.col("category"))
+    return dictionary, spellings.join(ids, belongs).select(*DICTIONARY_COLUMNS)
+
+
+def with_labels_for(rows: DataFrame, labels: DataFrame, name: str, collation: str) -> DataFrame:
+    """Replace each spelling in a column by the one of ``labels`` that equals it, if any does."""
+    category = F.collate(named(name), collation)
+    known = labels.select(category.alias("_category"), named(name).alias("_label"))
+    found = lookup(rows.withColumn("_category", category), known, "_category", "left")
+    return found.withColumn(name, F.coalesce("_label", named(name))).drop("_category", "_label")
+
+
 def decode_category(rows: DataFrame, field: Field, dictionaries: DataFrame) -> DataFrame:
     """Add a field's labels to rows that hold its ``<field>__id``."""
     return lookup(rows, category_labels(dictionaries, field), field.id_name, "left")

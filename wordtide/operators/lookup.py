@@ -93,7 +93,9 @@ def _salt_hot_keys(
     Fewer than ``KEY_SLICES`` keys can be hot, so their hashes are safe to broadcast. A row's salt
     depends on its content alone, so a retried task sends it to the same place again.
     """
-    key_hash = F.xxhash64(*[named(key).cast("string") for key in keys])
+    # A string keeps its collation, so that keys which are equal under it hash alike.
+    is_text = {cell.name for cell in rows.schema if isinstance(cell.dataType, StringType)}
+    key_hash = F.xxhash64(*[named(k) if k in is_text else named(k).cast("string") for k in keys])
     sizes = materialize(rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_rows")))
     salts = F.ceil(F.col("_rows") / sizes.agg(F.sum("_rows")).scalar() * KEY_SLICES)
     hot = sizes.select("_hash", F.least(salts, "_rows").alias("_salts")).where(F.col("_salts") > 1)

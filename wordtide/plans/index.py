@@ -34,6 +34,7 @@ from wordtide.plans.layout import (
     encoded_table,
     read_or_empty,
     reports,
+    spellings_table,
     stored_fields,
 )
 from wordtide.plans.maintenance import correct_records
@@ -196,7 +197,8 @@ def rebuild_index(
     with store.transaction():
         forget_shards(store)
         store.forget(FINISHED, LENGTHS, COVERAGE)
-        store.forget(*bridges, *map(encoded_table, bridges), *map(dictionary_table, fields))
+        store.forget(*bridges, *map(encoded_table, bridges))
+        store.forget(*map(dictionary_table, fields), *map(spellings_table, fields))
         (settings or IndexSettings.of(store)).apply_to(store)
         store.set(FINISHED_STAGES, ["word_list"])
         _run_stages(store, collection, set(STAGES) - {"word_list"})

@@ -82,6 +82,11 @@ def dictionary_table(field: str) -> str:
     return f"dictionary_{field}"
 
 
+def spellings_table(field: str) -> str:
+    """For a category with a collation, the id that each of its spellings has."""
+    return f"spellings_{field}"
+
+
 def report_table(name: str) -> str:
     """Input that a job set aside or found wanting."""
     return f"report_{name}"
@@ -171,6 +176,11 @@ def stored_fields(store: Store, owner: str | None = None) -> list[StoredField]:
     ]
 
 
+def collations(store: Store) -> dict[str, str]:
+    """The collation of each registered field that has one."""
+    return {e.field.name: e.field.collation for e in stored_fields(store) if e.field.collation}
+
+
 def register_fields(store: Store, owner: str, anchor: str, fields: Sequence[Field]) -> None:
     """Record a table's fields in place of those it had, and each table's anchor and parent."""
     others = [entry for entry in stored_fields(store) if entry.owner != owner]
@@ -180,6 +190,10 @@ def register_fields(store: Store, owner: str, anchor: str, fields: Sequence[Fiel
     orphans = sorted({entry.owner for entry in entries if entry.anchor not in homes})
     if orphans:
         raise ValueError(f"The anchors of {', '.join(orphans)} would no longer be fields")
+    before = collations(store)
+    for field in fields:
+        if store.has(dictionary_table(field.name)) and field.collation != before.get(field.name):
+            raise ValueError(f"The ids of {field.name!r} follow another collation; rebuild them")
 
     with store.transaction():
         store.set("fields", [_manifest_entry(entry) for entry in entries])
@@ -285,6 +299,7 @@ def open_corpus(store: Store) -> IndexedCorpus:
         links=links,
         count_tables=read_counts(store),
         categories=categories,
+        collations=collations(store),
         stored_totals=read_totals(store),
         word_forms=store.read(WORD_FORMS, by_key=True) if store.has(WORD_FORMS) else None,
     )

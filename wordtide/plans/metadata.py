@@ -32,11 +32,13 @@ from wordtide.plans.layout import (
     SCHEMAS,
     WORD_TOTALS,
     bridge_table,
+    collations,
     dictionary_table,
     encoded_table,
     read_or_empty,
     register_fields,
     reports,
+    spellings_table,
     stored_fields,
     with_lengths,
     without_withdrawn,
@@ -210,14 +212,36 @@ def read_dictionaries(store: Store, names: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables, categories.no_dictionaries(store.spark))
 
 
+def read_spellings(store: Store, names: Sequence[str]) -> DataFrame:
+    """Like :func:`read_dictionaries`, but with a row for every spelling of a merged category."""
+    merged = [name for name in names if store.has(spellings_table(name))]
+    exact = read_dictionaries(store, [name for name in names if name not in merged])
+    return reduce(DataFrame.unionByName, map(store.read, map(spellings_table, merged)), exact)
+
+
 def update_dictionaries(store: Store, counts: DataFrame, names: Sequence[str]) -> None:
     """Merge category counts into the named fields' dictionaries. A value keeps the id it has."""
-    tables = {dictionary_table(name): name for name in names}
-    if any(map(store.has, tables)):
-        numbered = categories.update_category_dictionary(read_dictionaries(store, names), counts)
-    else:
-        numbered = categories.category_dictionary(counts)
-    store.replace({t: numbered.where(F.col("field_name") == name) for t, name in tables.items()})
+    merged = {name: collation for name, collation in collations(store).items() if name in names}
+    exact = {dictionary_table(name): name for name in names if name not in merged}
+    counts, field_name = materialize(counts) if merged else counts, F.col("field_name")
+
+    def update_exact() -> None:
+        own = counts.where(field_name.isin(*exact.values()))
+        if any(map(store.has, exact)):
+            known = read_dictionaries(store, exact.values())
+            numbered = categories.update_category_dictionary(known, own)
+        else:
+            numbered = categories.category_dictionary(own)
+        store.replace({table: numbered.where(field_name == name) for table, name in exact.items()})
+
+    def update_merged(name: str) -> None:
+        own, known = counts.where(field_name == name), read_dictionaries(store, [name])
+        dictionary, spellings = categories.merge_spellings(known, own, merged[name])
+        store.replace({dictionary_table(name): dictionary, spellings_table(name): spellings})
+
+    updates = [partial(update_merged, name) for name in merged]
+    with store.transaction():
+        in_parallel(store.spark, [*updates, update_exact] if exact else updates)
 
 
 def count_categories(store: Store, owner: str) -> None:
@@ -233,7 +257,7 @@ def adjust_dictionaries(
     """Add the values in some rows of the named tables to the dictionaries, and take others' out."""
     (gains, names), (losses, others) = (_category_counts(store, t) for t in (added, removed or {}))
     if names := sorted({*names, *others}):
-        so_far = read_dictionaries(store, names).drop("value_id")
+        so_far = read_spellings(store, names).drop("value_id")
         changes = gains.unionByName(losses.withColumn("uses", -F.col("uses")))
         update_dictionaries(store, so_far.unionByName(changes), names)
 
@@ -246,7 +270,7 @@ def encode_fields(store: Store, owner: str) -> None:
 def encoded_tables(store: Store, rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Turn rows of the named tables into their id-coded copies; a hidden bridge has none."""
     fields = {table: _fields_in(store, table) for table in rows}
-    labels = read_dictionaries(store, [field.name for own in fields.values() for field in own])
+    labels = read_spellings(store, [field.name for own in fields.values() for field in own])
     encode = partial(categories.encode_catalog, dictionaries=labels, small=fits_broadcast(labels))
     return {
         encoded_table(table): encode(rows[table], own)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import HIDDEN, Field, derived_fields, named
 from wordtide.operators.catalog import project_catalog, typed_value
+from wordtide.operators.categories import category_labels, with_labels_for
 from wordtide.operators.inference import guess_storable_fields
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ranking import dedupe_by_key
@@ -74,7 +75,8 @@ def add_supplement(
     anchor_field = _anchor_field(store, anchor, table)
     if fields is None:
         fields = guess_storable_fields(records.rows, anchor)
-    firsts = dedupe_by_key(records.rows, anchor, keep="first", count_as="_lines")
+    anchored = _as_labels(store, records.rows, anchor_field)
+    firsts = dedupe_by_key(anchored, anchor, keep="first", count_as="_lines")
     checked = materialize(_look_up_anchors(store, firsts, anchor_field))
 
     stored_anchor = "doc_id" if anchor_field == FILENAME else anchor
@@ -107,7 +109,7 @@ def add_tags(
     anchor, name = anchor or column_name(records, 0), name or column_name(records, 1)
     owner, label = supplement_table(name), Field(name)
     anchor_field = _anchor_field(store, anchor, owner)
-    cells = anchored_cells(records, anchor)
+    cells = _as_labels(store, anchored_cells(records, anchor), anchor_field)
     pairs = cells.select("line_no", anchor_field.column, typed_value(label))
     status = (
         F.when(anchor_field.column.isNull(), "bad_anchor")
@@ -140,6 +142,14 @@ def _anchor_field(store: Store, anchor: str, owner: str) -> Field:
     return {"filename": FILENAME, "doc_id": DOC_ID}.get(anchor) or entries[anchor].field
 
 
+def _as_labels(store: Store, rows: DataFrame, anchor: Field) -> DataFrame:
+    """Let any spelling of a merged category stand for that category."""
+    if not anchor.collation:
+        return rows
+    labels = category_labels(store.read(dictionary_table(anchor.name)), anchor)
+    return with_labels_for(rows, labels, anchor.name, anchor.collation)
+
+
 def _look_up_anchors(store: Store, rows: DataFrame, anchor: Field) -> DataFrame:
     """Type the anchor, and add its ``_spelling`` and whether it is ``_known`` to the index."""
     rows = rows.withColumns({"_spelling": anchor.column, anchor.name: anchor_value(anchor)})

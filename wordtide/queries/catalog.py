@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.fields import named
+from wordtide.fields import ANY_SPELLING, named
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import audit, catalog, categories, documents
 from wordtide.operators.lookup import lookup
@@ -152,6 +153,27 @@ def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "nwords", "series__id", "speaker__id", *buckets)
 
 
+def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalog with one category for all spellings of a name, and list every value's."""
+    archive = Archive(spark, data_dir)
+    store = archive.new_store(REGISTRY)
+    fields = [replace(f, collation=ANY_SPELLING) if f.is_categorical else f for f in FIELDS]
+    metadata.prepare_metadata(store, Intake(archive.table("catalog_records")), fields)
+    metadata.load_metadata(store)
+
+    store, listings = store.reopen(), []
+    for entry in (entry for entry in stored_fields(store) if entry.field.is_categorical):
+        field, place = entry.field, ["doc_id"] if entry.field.unique else ["doc_id", "pos"]
+        coded = store.read(entry.table).join(store.read(encoded_table(entry.table)), place)
+        pos = F.lit(1) if field.unique else F.col("pos")
+        listings.append(coded.select("doc_id", F.lit(field.name), pos, field.name, field.id_name))
+    columns = ["doc_id", "field_name", "pos", "field_value", "value_id"]
+    dictionaries = metadata.read_dictionaries(store, [field.name for field in CATEGORIES])
+    labels = dictionaries.withColumnRenamed("field_value", "label")
+    values = reduce(DataFrame.union, listings).toDF(*columns)
+    return lookup(values, labels, ["field_name", "value_id"])
+
+
 def _stored_values(store: Store) -> DataFrame:
     records = store.read(CATALOG)
     schema = (
