@@ -426,6 +426,21 @@ def merge_category_spellings(folder):
         yield from ((*row, ids[field], label, len(rows)) for row in rows)
 
 
+def load_sparse_catalog(folder):
+    public = {f["field_name"] for f in _fields(folder) if f["datatype"] in ("time", "categorical")}
+    kinds = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    records = list(_records(folder))
+    holders = Counter(key for record in records for key in record)
+    for doc_id, record in enumerate(records, 1):
+        for key in record.keys() - public - {"filename"}:
+            value = record[key]
+            kind = kinds.get(type(value), "number")
+            text = {"string": value, "boolean": str(value).lower()}.get(kind)
+            number = float(value) if kind == "number" else None
+            entries = len(value) if kind in ("array", "object") else None
+            yield doc_id, record["filename"], key, kind, text, number, entries, holders[key]
+
+
 def text_lines(folder):
     """The filename and text of each accepted raw line, in order."""
     lines = sorted(run_sql(folder, sql.statements(sql.FOLDER)["read_text_lines"])[1])

@@ -93,17 +93,6 @@ def plan_of(frame):
     return re.sub(r"#\d+L?", "", formatted)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def files_of(store, table):
     return [file for folder in store.paths(table) for file in Path(folder).glob("*.parquet")]
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import files_of, plan_of, rows_of, session_settings, spoil, texts_table
+from tests.helpers import files_of, plan_of, rows_of, spoil, texts_table
 from tests.small_index import collection, contents, violations
 from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
@@ -23,6 +23,7 @@ from wordtide.plans.index import Collection, append_documents, build_index
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import IndexSettings, open_corpus
 from wordtide.plans.merging import merge_indexes
+from wordtide.runtime import session_settings
 from wordtide.sources.buckets import BUCKETS_SETTING
 from wordtide.sources.store import Store
 from wordtide.tables import CATALOG, LENGTHS, REGISTRY, WAITING, key_of

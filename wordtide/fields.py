@@ -17,6 +17,7 @@ TIME = "time"
 CATEGORICAL = "categorical"
 HIDDEN = "etc"
 SEARCHSTRING = "searchstring"
+SPARSE = "sparse"
 
 # Spark's collation that ignores case, accents, Unicode form and trailing spaces.
 ANY_SPELLING = "UNICODE_CI_AI_RTRIM"
@@ -40,7 +41,8 @@ class Field:
     Attributes:
         name: The name of its column, which is its key in the catalog unless ``key`` is set.
         role: ``time`` and ``categorical`` fields are offered to searches, and categorical ones get
-            a dictionary of ids. ``etc`` and ``searchstring`` fields are stored but hidden.
+            a dictionary of ids. ``etc`` and ``searchstring`` fields are stored but hidden. So is
+            a ``sparse`` one, which gathers all the keys that no other field reads.
         value_type: ``character``, ``text``, ``integer`` or ``decimal``.
         unique: False if a record may hold a list of values.
         derived: The buckets that replace a time field, or None to keep the field as it is.
@@ -64,6 +66,8 @@ class Field:
     def __post_init__(self) -> None:
         if self.collation and not self.is_categorical:
             raise ValueError(f"{self.name!r} is no category, so it cannot have a collation")
+        if self.role == SPARSE and (self.unique or self.name.lower() == "key"):
+            raise ValueError("A sparse field is not unique, and cannot be named 'key'")
 
     @property
     def catalog_key(self) -> str:
@@ -93,6 +97,8 @@ class Field:
     @property
     def spark_type(self) -> str:
         """Type of one value. Categories are labels, whatever type they were declared with."""
+        if self.role == SPARSE:
+            return "variant"
         return "string" if self.is_categorical else NUMERIC_TYPES.get(self.value_type, "string")
 
     @property

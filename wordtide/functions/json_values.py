@@ -26,6 +26,8 @@ _MARKED_SCALAR = rf'(?s)("):({_STRING_BODY}")|"([^":]++):"'
 # value, and no line can imitate it, because its key is not marked.
 _END = "end"
 
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -109,6 +111,24 @@ def convert_list(value: Column, data_type: str, any_number: bool = False) -> Col
     return F.transform(elements, lambda element: convert(element, data_type, any_number))
 
 
+def to_variant(value: Column) -> Column:
+    """Convert a marked value to a variant of the same JSON type; null becomes the JSON null.
+
+    Numbers are exact up to 38 digits. Nested objects may repeat a key only under the session
+    settings ``LAST_KEY_WINS``; whatever a variant cannot hold is kept as a string of its JSON text.
+    """
+    text, number = _json_text(value), numeral_of(value).try_cast("double")
+    scalar = string_of(value).cast("variant")
+    return F.coalesce(scalar, F.try_parse_json(text), number.cast("variant"), text.cast("variant"))
+
+
+def json_type(variant: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0))
+    is_named_alike = kind.isin("string", "boolean", "array", "object")
+    return F.when(is_named_alike, kind).when(kind == "void", "null").otherwise("number")
+
+
 def canonical(value: Column) -> Column:
     """Spell a marked value so that equal values agree: ``1.0`` and ``1``, or reordered keys."""
     nested = _unmarked(value)

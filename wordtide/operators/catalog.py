@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, TimestampNTZType, TimestampType
 
-from wordtide.fields import Field, named
+from wordtide.fields import SPARSE, Field, named
 from wordtide.functions import json_values
 from wordtide.functions.dates import parse_partial_date, time_bucket
 from wordtide.operators.ranking import dedupe_by_key
@@ -30,7 +30,8 @@ def project_catalog(rows: DataFrame, fields: Sequence[Field], *carried: str) ->
     """Return the ``carried`` columns and one typed column per stored field.
 
     Bucketed time fields give way to their buckets, multi-valued fields are arrays, and undeclared
-    keys are dropped. The rows hold either a parsed JSON ``record`` or one column per field.
+    keys are dropped unless a sparse field gathers them in a map. The rows hold either a parsed JSON
+    ``record`` or one column per field.
     """
     parts = {
         field.name: f"_date{place}" for place, field in enumerate(fields) if field.is_bucketed
@@ -43,6 +44,8 @@ def project_catalog(rows: DataFrame, fields: Sequence[Field], *carried: str) ->
                 time_bucket(F.col(parts[field.name]), bucket).alias(name)
                 for name, bucket in field.buckets.items()
             ]
+        elif field.role == SPARSE:
+            columns.append(_other_keys(rows, fields).alias(field.name))
         else:
             columns.append(typed_value(field) if _is_parsed(rows) else _cast_column(rows, field))
     return dated.select(*map(named, carried), *columns)
@@ -71,8 +74,11 @@ def derive_records(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
 def explode_field(records: DataFrame, field: Field, anchor: str = "doc_id") -> DataFrame:
     """Flatten a multi-valued field into a bridge of ``(anchor, pos, value)``.
 
-    ``pos`` is the place in the original list, from 1. Repeats stay; null elements give no row.
+    ``pos`` is the place in the original list, from 1. Repeats stay; null elements give no row. A
+    sparse field has its ``key`` in place of ``pos``.
     """
+    if field.role == SPARSE:
+        return records.select(named(anchor), F.explode(field.column).alias("key", field.name))
     elements = records.select(named(anchor), F.posexplode(field.column).alias("pos", field.name))
     return elements.where(field.column.isNotNull()).withColumn("pos", F.col("pos") + 1)
 
@@ -98,6 +104,14 @@ def _is_parsed(rows: DataFrame) -> bool:
     return ("record", "map<string,string>") in rows.dtypes
 
 
+def _other_keys(rows: DataFrame, fields: Sequence[Field]) -> Column:
+    if not _is_parsed(rows):
+        raise ValueError("A sparse field needs a catalog of JSON lines")
+    read = ["filename", *(field.catalog_key for field in fields if field.role != SPARSE)]
+    others = F.map_filter("record", lambda key, _: ~key.isin(read))
+    return F.transform_values(others, lambda _, value: json_values.to_variant(value))
+
+
 def _date_parts(rows: DataFrame, name: str) -> Column:
     if _is_parsed(rows):
         value = F.col("record")[name]

@@ -74,3 +74,17 @@ def guess_storable_fields(
     """Guess the fields of parsed records, renaming keys whose name a commoner one has taken."""
     guesses = infer_fields(records, anchor, cautious)
     return with_free_names(guessed_fields(guesses, any_number=cautious), anchor)
+
+
+def guess_common_fields(
+    records: DataFrame, min_share: float = 0.01, max_fields: int = 100
+) -> list[Field]:
+    """Guess which keys deserve a public column: the commonest times and categories.
+
+    Only those reach the caller, however many keys there are. The others are for a sparse field.
+    """
+    is_common = F.col("occurrences") >= min_share * records.count()
+    is_public = F.col("datatype").isin(TIME, CATEGORICAL)
+    guesses = infer_fields(records, cautious=True).where(is_common & is_public)
+    commonest = guesses.orderBy(F.desc("occurrences"), "field_name").limit(max_fields)
+    return with_free_names(guessed_fields(commonest, any_number=True))

@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.fields import TIME, Field, derived_fields, named
+from wordtide.fields import SPARSE, TIME, Field, derived_fields, named
+from wordtide.functions.json_values import LAST_KEY_WINS
 from wordtide.operators import categories
 from wordtide.operators.audit import refuse_repeats
 from wordtide.operators.catalog import (
@@ -44,7 +45,7 @@ from wordtide.plans.layout import (
     without_withdrawn,
 )
 from wordtide.plans.totals import sum_totals
-from wordtide.runtime import in_parallel, materialize
+from wordtide.runtime import in_parallel, materialize, session_settings
 from wordtide.sources import files
 from wordtide.sources.catalog import json_lines, write_field_descriptions
 from wordtide.sources.lines import Intake
@@ -165,7 +166,9 @@ def prepare_metadata(
 def typed_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each filename's first line with its stored fields and its number of ``_lines``."""
     typed = project_catalog(lines, fields, "filename", "line_no")
-    return materialize(first_records(typed, count_as="_lines"))
+    is_sparse = any(field.role == SPARSE for field in fields)
+    with session_settings(lines.sparkSession, LAST_KEY_WINS if is_sparse else {}):
+        return materialize(first_records(typed, count_as="_lines"))
 
 
 def describe_catalog(store: Store, fields: Sequence[Field]) -> None:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.fields import ANY_SPELLING, named
 from wordtide.functions.expressions import literal_rows
+from wordtide.functions.json_values import json_type
 from wordtide.operators import audit, catalog, categories, documents
 from wordtide.operators.lookup import lookup
-from wordtide.plans import metadata
+from wordtide.plans import metadata, sparse
 from wordtide.plans.encoding import measure_documents
 from wordtide.plans.layout import (
     CATALOG,
@@ -23,7 +24,7 @@ from wordtide.plans.layout import (
     stored_fields,
 )
 from wordtide.queries.archive import AIR_DATE, CATEGORIES, FIELDS, GENRE, Archive
-from wordtide.runtime import scratch_folder
+from wordtide.runtime import materialize, scratch_folder
 from wordtide.sources.catalog import read_catalog, read_field_descriptions
 from wordtide.sources.lines import Intake
 from wordtide.sources.store import TSV, Store
@@ -174,6 +175,29 @@ def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(values, labels, ["field_name", "value_id"])
 
 
+def load_sparse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the JSON catalog with its hidden keys as variants, and describe every hidden value."""
+    archive = Archive(spark, data_dir)
+    store, raw = archive.new_store(), archive.raw_collection()
+    sparse.load_sparse_catalog(store, raw.catalog, raw.fields)
+
+    def content(data_type: str, *json_types: str) -> Column:
+        return F.when(F.col("json_type").isin(*json_types), F.col("value").cast(data_type))
+
+    store = store.reopen()
+    hidden = sparse.hidden_values(store).withColumnRenamed("key", "field_name")
+    holders = materialize(hidden.groupBy("field_name").agg(F.count("*").alias("key_records")))
+    members = F.map_values(content("map<string,variant>", "object"))
+    named_values = hidden.join(store.read(REGISTRY), "doc_id")
+    described = named_values.withColumn("json_type", json_type(F.col("value"))).select(
+        *("doc_id", "filename", "field_name", "json_type"),
+        content("string", "string", "boolean").alias("string_value"),
+        content("double", "number").alias("number_value"),
+        F.array_size(F.coalesce(content("array<variant>", "array"), members)).alias("entries"),
+    )
+    return lookup(described, holders, "field_name")
+
+
 def _stored_values(store: Store) -> DataFrame:
     records = store.read(CATALOG)
     schema = (

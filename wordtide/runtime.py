@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle
@@ -18,6 +20,10 @@ PARALLEL_ACTIONS = 8
 
 Result = TypeVar("Result")
 
+# For each session and setting that is overridden, its old value once for every open block.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
@@ -45,6 +51,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Override settings for a block. Of blocks that overlap in threads, the last restores them."""
+    with _overriding:
+        for name, value in settings.items():
+            blocks = _overridden.setdefault((spark, name), [])
+            blocks.append(blocks[0] if blocks else spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            for name in settings:
+                old = _overridden[spark, name].pop()
+                if not _overridden[spark, name]:
+                    del _overridden[spark, name]
+                    spark.conf.unset(name)
+                    if old is not None:
+                        spark.conf.set(name, old)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
