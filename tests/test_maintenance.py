@@ -31,6 +31,7 @@ from wordtide.plans.layout import (
     stacked_counts,
 )
 from wordtide.plans.merging import merge_indexes
+from wordtide.plans.retirement import retire_rare_words
 from wordtide.plans.salvage import salvage_index
 from wordtide.queries.archive import Archive
 from wordtide.sources.catalog import read_catalog, read_field_descriptions
@@ -110,6 +111,27 @@ def test_a_backfill_adds_only_new_words_of_unchanged_texts_and_only_once(spark,
     assert len(store.paths("ngrams_2")) == 2
 
 
+def test_retired_words_leave_room_but_not_their_ids_and_can_be_backfilled(spark, index, tmp_path):
+    with stopped_before_writing("encoded_catalog"):
+        retire_rare_words(index.reopen(), keep=2)
+    assert index.reopen().version == index.version
+
+    retire_rare_words(index, keep=2)
+    retire_rare_words(index.reopen(), keep=2)
+    assert index.reopen().version == index.version
+    remaining = rows_of(stacked_counts(index), "doc_id", "w1", "w2", "uses")
+    assert remaining == [(1, 1, None, 2), (1, 2, 1, 2), (1, 2, None, 2)]
+    assert rows_of(index.read("report_retired_words"))[:2] == [(3, ".", 2), (4, "the", 1)]
+    assert hits(index) == [(1970, 0, 0), (2000, 4, 2), (None, 0, 0)]
+
+    documents = collection(spark, tmp_path).documents("words")
+    word_list.update_word_list(index, documents)
+    maintenance.backfill_new_words(index, documents)
+    assert rows_of(index.read(WORDS), "word_id", "word")[:3] == [(1, "cat"), (2, "The"), (9, ".")]
+    assert hits(index, "cat sat.") == [(1970, 3, 0), (2000, 8, 1), (None, 0, 0)]
+    assert violations(index) == {}
+
+
 def test_merged_indexes_keep_the_first_ids_and_the_fields_of_both(spark, index, store, tmp_path):
     texts = texts_table(spark, ("d1", "dog"), ("e1", "dog cat dog eel"))
     records = texts.drop("text").withColumns({"genre": F.lit("odd"), "author": F.lit("Bo")})

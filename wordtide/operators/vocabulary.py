@@ -36,15 +36,18 @@ def build_vocabulary(counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame
     return ranked.where(F.col("word_id") <= max_words).select("word_id", "word", "uses")
 
 
-def update_vocabulary(known: DataFrame, counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+def update_vocabulary(
+    known: DataFrame, counts: DataFrame, max_words: int = MAX_WORDS, taken_id: int | None = None
+) -> DataFrame:
     """Merge new counts into a word list without changing any id, so stored counts stay valid.
 
     Known words take their new count, 0 if unseen. The commonest unknown words fill what room is
-    left, with ids after the highest one. A list that is already full comes back unchanged.
-    ``counts`` is read twice.
+    left, with ids after the highest one and after any ``taken_id``. A list that is already full
+    comes back unchanged. ``counts`` is read twice.
     """
-    [(size, highest_id)] = known.agg(F.count("*"), F.max("word_id")).collect()
-    if size == 0:
+    highest = F.greatest(F.max("word_id"), F.lit(taken_id))
+    [(size, highest_id)] = known.agg(F.count("*"), highest).collect()
+    if highest_id is None:
         return build_vocabulary(counts, max_words)
     if size >= max_words:
         return known.select("word_id", "word", "uses")

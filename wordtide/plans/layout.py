@@ -54,6 +54,8 @@ NEWER_LENGTHS = "first_lengths_newer_than_catalog"
 FINISHED_STAGES = "finished_stages"
 # Whether the catalog was loaded anew since the waiting texts were last all looked up in it.
 RELOADED = "catalog_reloaded"
+# The highest id that the word list had when words were last retired from it.
+HIGHEST_WORD_ID = "highest_word_id"
 
 SCHEMAS = {
     WORDS: "word_id bigint, word string, uses bigint",

@@ -14,7 +14,7 @@ from wordtide.operators.vocabulary import (
     update_vocabulary,
     word_counts,
 )
-from wordtide.plans.layout import WORDS, IndexSettings, has_counts, read_or_empty
+from wordtide.plans.layout import HIGHEST_WORD_ID, WORDS, IndexSettings, has_counts, read_or_empty
 from wordtide.plans.lexicon import update_lexicon
 from wordtide.runtime import in_parallel, materialize
 from wordtide.sources.store import PARQUET, Store
@@ -41,8 +41,14 @@ def replace_words(store: Store, words: DataFrame, file_format: str = PARQUET) ->
         update_lexicon(store)
 
 
+def highest_word_id(store: Store) -> int:
+    """The highest id that any word has or had, or 0."""
+    highest = F.greatest(F.max("word_id"), F.lit(store.get(HIGHEST_WORD_ID)))
+    return read_or_empty(store, WORDS).agg(F.zeroifnull(highest)).first()[0]
+
+
 def word_list_is_full(store: Store) -> bool:
-    """A full list never changes again, so there is no need to count words for it."""
+    """A full list takes no more words or counts, so there is no need to count for it."""
     return store.has(WORDS) and store.read(WORDS).count() >= IndexSettings.of(store).max_words
 
 
@@ -65,7 +71,8 @@ def _store_counts(store: Store, counts: DataFrame, file_format: str) -> None:
     known = read_or_empty(store, WORDS)
     check = partial(refuse_repeats, known, "word_id", "word")
     _, counts = in_parallel(store.spark, [check, partial(materialize, counts)])
-    words = update_vocabulary(known, counts, IndexSettings.of(store).max_words)
+    max_words = IndexSettings.of(store).max_words
+    words = update_vocabulary(known, counts, max_words, store.get(HIGHEST_WORD_ID))
     if "stem" in known.columns:
         replace_words(store, stem_vocabulary(words))
     else:
