@@ -16,6 +16,7 @@ from wordtide.functions.expressions import literal_rows
 from wordtide.operators.trends import Search, trend
 from wordtide.plans.layout import (
     FINISHED,
+    LENGTHS,
     REGISTRY,
     SCHEMAS,
     WORDS,
@@ -27,7 +28,7 @@ from wordtide.streaming import inbox
 from wordtide.streaming.catalog import LIVE_CATALOG, stream_catalog_upsert
 from wordtide.streaming.feeds import stream_feed_volume
 from wordtide.streaming.index import stream_searchable_index
-from wordtide.streaming.ingest import ingest_text_stream
+from wordtide.streaming.ingest import ingest_catalogued_texts, ingest_text_stream
 from wordtide.streaming.trend import SEEN_RECORDS, stream_word_trend
 from wordtide.streaming.word_counts import VERSIONS, stream_word_counts
 
@@ -195,3 +196,29 @@ def test_raw_lines_become_searchable_in_either_order_and_across_a_stop(spark, st
     assert rows_of(store.read(REGISTRY))[-2:] == [(8, "late"), (9, "early")]
     assert rows_of(store.read("report_streamed_text_lines"), "status") == [("no_tab",)]
     assert rows_of(store.read("report_streamed_catalog_lines"), "status") == [("bad_json",)]
+
+
+def test_a_text_waits_in_the_state_store_and_a_batch_logs_only_its_own_keys(spark, store, tmp_path):
+    def send(folder, first_line, *rows):
+        table = texts_table(spark, *rows, first_line=first_line)
+        table.write.mode("append").parquet(f"{tmp_path}/{folder}")
+
+    def follow():
+        ingest_catalogued_texts(store.reopen(), f"{tmp_path}/texts", f"{tmp_path}/records")
+        counted = store.reopen().read(REGISTRY).join(store.reopen().read(LENGTHS), "doc_id")
+        return rows_of(counted, "filename", "nwords")
+
+    def logged_bytes(version):
+        return sum(file.stat().st_size for file in tmp_path.rglob(f"{version}.changelog"))
+
+    crowd = [(f"never catalogued {number}", "a") for number in range(5000)]
+    send("texts", 1, ("early", None), ("early", "a b a"), ("early", "b"), ("both", "a"), *crowd)
+    send("records", 1, ("late", ""), ("both", ""), ("both", ""), (None, ""))
+    assert follow() == [("both", 1)]
+
+    send("texts", 6000, ("late", "a a"), ("early", "b b"), ("both", "b b b b"))
+    send("records", 5, ("early", ""), ("late", ""))
+    with stopped_before_writing(FINISHED):
+        follow()
+    assert follow() == [("both", 1), ("early", 3), ("late", 2)]
+    assert 0 < logged_bytes(2) < logged_bytes(1) / 20

@@ -21,9 +21,10 @@ from wordtide.operators.catalog import (
     project_catalog,
     time_ranges,
 )
-from wordtide.operators.documents import assign_doc_ids, highest_id
+from wordtide.operators.documents import highest_id, number_arrivals
 from wordtide.operators.inference import guess_storable_fields, guessed_fields, infer_fields
 from wordtide.operators.lookup import fits_broadcast
+from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     CATALOG,
     NEWER_LENGTHS,
@@ -36,7 +37,6 @@ from wordtide.plans.layout import (
     collations,
     dictionary_table,
     encoded_table,
-    read_or_empty,
     register_fields,
     reports,
     spellings_table,
@@ -117,9 +117,13 @@ def import_registry(store: Store, registry: DataFrame) -> None:
 
 def register_documents(store: Store, records: DataFrame, file_format: str = PARQUET) -> None:
     """Append ids for the filenames that the registry lacks. Its old files are not rewritten."""
-    arrivals = assign_doc_ids(records, read_or_empty(store, REGISTRY))
-    if not (store.has(REGISTRY) and arrivals.isEmpty()):
-        with store.transaction():
+    unknown = first_records(records.select("filename", "line_no"))
+    if store.has(REGISTRY):
+        known = Keys(store, records, "filename").rows_in(REGISTRY)
+        unknown = unknown.join(known, "filename", "left_anti")
+    with store.transaction():
+        arrivals = number_arrivals(unknown, highest_doc_id(store))
+        if not (store.has(REGISTRY) and arrivals.isEmpty()):
             store.append({REGISTRY: arrivals}, file_format)
             highest_doc_id(store)
 

@@ -7,15 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.documents import attach_doc_ids, tokenize_documents, unseen_documents
+from wordtide.operators.documents import (
+    attach_doc_ids,
+    narrowed_to,
+    tokenize_documents,
+    unseen_documents,
+)
+from wordtide.operators.pushdown import covering
 from wordtide.operators.ranking import dedupe_by_key
 from wordtide.plans.encoding import append_counts
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import FINISHED, REGISTRY, IndexSettings, reports, without_withdrawn
+from wordtide.plans.metadata import register_documents
 from wordtide.plans.totals import updating_totals
-from wordtide.runtime import materialize
+from wordtide.runtime import materialize, session_settings
 from wordtide.sources.store import Store
-from wordtide.streaming.inbox import Inbox
+from wordtide.streaming.inbox import Inbox, read_deliveries
+
+TEXTS = "line_no bigint, filename string, text string"
+
+# State lies on the executors' disks, and a batch uploads only the keys that it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def ingest_text_stream(store: Store, texts: DataFrame) -> None:
@@ -30,6 +47,27 @@ def ingest_text_stream(store: Store, texts: DataFrame) -> None:
     Inbox(store, "texts", stream).drain(partial(_encode_batch, store))
 
 
+def ingest_catalogued_texts(store: Store, texts: str, records: str) -> None:
+    """Count each filename's first text once a record names it too, whichever of them comes first.
+
+    Both paths receive Parquet files, ``texts`` with the columns ``TEXTS``. The two streams are
+    joined in Spark's state store, which never lets a key expire and outlasts restarts. A text waits
+    there only as its filename and line number, and is read from its file when its record comes, so
+    those files must stay. Filenames that the registry lacks get the next ids.
+    """
+    spark = store.spark
+    tickets = read_deliveries(spark, texts, TEXTS).dropna().drop("text")
+    catalogued = read_deliveries(spark, records, "filename string").dropna().dropDuplicates()
+
+    def encode(released: DataFrame) -> None:
+        register_documents(store, released)
+        lines = spark.read.schema(TEXTS).parquet(texts).where(covering(released, "line_no"))
+        _encode_batch(store, materialize(narrowed_to(released, "line_no")(lines)))
+
+    with session_settings(spark, _STATE_STORE):
+        Inbox(store, "released_texts", tickets.join(catalogued, "filename")).drain(encode)
+
+
 def _encode_batch(store: Store, rows: DataFrame) -> None:
     complete = F.col("filename").isNotNull() & F.col("text").isNotNull()
     firsts = without_withdrawn(store, dedupe_by_key(rows.where(complete), "filename", keep="first"))
