@@ -1,8 +1,11 @@
 """Reading and writing real files, and the store that holds an index."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tests.odd_archive import AWKWARD_NAMES, TEXT_FILES
 from wordtide.fields import TIME, Field, derived_fields, refuse_name_collisions
 from wordtide.functions.dates import MONTH_OF_YEAR, YEAR
 from wordtide.functions.expressions import literal_rows
+from wordtide.sources import trees
 from wordtide.sources.catalog import (
     read_catalog,
     read_field_descriptions,
@@ -156,3 +160,18 @@ def test_the_newest_of_many_versions_is_opened(store):
     for version in range(1, 20):
         store.set("mark", version)
         assert store.reopen().version == version
+
+
+def test_a_flat_folder_is_listed_in_batches_without_holding_all_names(tmp_path, monkeypatch):
+    for number in range(5000):
+        (tmp_path / f"{number:0200}.txt").touch()
+    monkeypatch.setattr(trees, "_PATHS_PER_BATCH", 100)
+    top = [pa.record_batch({"file_path": [""]})]
+    tracemalloc.start()
+    sizes = [len(batch) for batch in trees._list_folders(tmp_path.as_uri(), ".txt", top)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [100] * 50 and peak < 5000 * 200 / 5
+
+    other_system = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    assert len({*trees.names_in(other_system, "")}) == 5000

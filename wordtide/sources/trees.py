@@ -6,24 +6,27 @@ start with ``_`` or ``.``. Here each depth of the tree is one stage, through Arr
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import literal_rows
-from wordtide.runtime import materialize, ship_with_tasks
+from wordtide.runtime import materialize, ship_with_tasks, shuffle_partitions
 from wordtide.sources import files
 
 ship_with_tasks(__name__)
 
 _ENTRIES = "file_path string, is_folder boolean"
 _BYTES_PER_BATCH = 16 << 20
+_PATHS_PER_BATCH = 10_000
 
 
 def read_tree(spark: SparkSession, folder: str, ending: str) -> DataFrame:
@@ -31,7 +34,7 @@ def read_tree(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No folder {folder}")
     uri = quote(re.sub("^s3[an]:", "s3:", files.qualified(spark, folder)), safe="/:@")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     folders, found = literal_rows(spark, [("", True)], _ENTRIES), []
     while count := folders.count():
         spread = folders.repartition(min(count, tasks), "file_path")
@@ -42,6 +45,22 @@ def read_tree(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     return paths.mapInArrow(partial(_read_files, uri), "file_path string, file_bytes binary")
 
 
+def names_in(system: FileSystem, folder: str) -> Iterator[str]:
+    """The names of a folder's files, and of its folders with a closing slash.
+
+    A mounted folder is streamed, so it may hold any number. For other file systems Arrow hands over
+    a folder's listing only whole.
+    """
+    if isinstance(system, LocalFileSystem):
+        entries = ((entry.name, entry.is_dir(), entry.is_file()) for entry in os.scandir(folder))
+    else:
+        listed = system.get_file_info(FileSelector(folder))
+        entries = ((e.base_name, e.type == FileType.Directory, e.is_file) for e in listed)
+    for name, is_folder, is_file in entries:
+        if is_folder or is_file:
+            yield f"{name}/" if is_folder else name
+
+
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["file_path"].to_pylist())
 
@@ -50,14 +69,15 @@ def _list_folders(
     uri: str, ending: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
-    for folder in _paths(batches):
-        listed = system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/")))
-        below = [f"{entry.base_name}/" for entry in listed if entry.type == FileType.Directory]
-        own = [entry.base_name for entry in listed if entry.is_file and entry.path.endswith(ending)]
-        paths = [folder + name for name in below + own]
-        if paths:
-            kinds = [path.endswith("/") for path in paths]
-            yield pa.record_batch({"file_path": paths, "is_folder": kinds})
+    paths = (
+        folder + name
+        for folder in _paths(batches)
+        for name in names_in(system, f"{root}/{folder}".rstrip("/"))
+        if name.endswith(("/", ending))
+    )
+    while some := list(islice(paths, _PATHS_PER_BATCH)):
+        kinds = [path.endswith("/") for path in some]
+        yield pa.record_batch({"file_path": some, "is_folder": kinds})
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
