@@ -50,6 +50,27 @@ def test_build_enrich_and_search(spark, run, tmp_path, capsys):
     assert "year_totals" in printed and "|d4" in printed and "|The cat|2" in printed
 
 
+def test_lookups_in_an_index_with_positions_totals_and_hidden_keys(spark, run, tmp_path):
+    def result(command, *columns):
+        run(f"{command} --output @{command.split()[0]}.parquet")
+        return rows_of(spark.read.parquet(f"{tmp_path}/{command.split()[0]}.parquet"), *columns)
+
+    author = {**DESCRIPTIONS[1], "collation": "UNICODE_CI_AI_RTRIM"}
+    write_lines(tmp_path / "fields", [json.dumps([DESCRIPTIONS[0], author])])
+    write_lines(tmp_path / "asked", ["d1", "cat sat. The cat ran.", "The cat", "cut"])
+    run("build @index --texts @texts --catalog @catalog --fields @fields --levels 1 --positions")
+    run("load-sparse @index --catalog @catalog --fields @fields")
+    for command in ("index-words @index", "keep-totals @index date_year", "retire-words @index 2"):
+        run(command)
+
+    assert ("cat", "Ada") in result("look-up @index @asked --show author", "word", "author")
+    assert result("locate @index @asked @out", "phrase", "pos") == [("The cat", 1), ("The cat", 5)]
+    assert result("suggest @index @asked @out", "term", "word") == [("cut", "cat")]
+    assert result("hidden @index price", "doc_id") == [(1,)]
+    assert result("trend @index cat --by date_year --where author ADA", "nwords") == [(0,), (4,)]
+    assert result("show @index word_totals", "bucket", "uses") == [(2000, 2), (2000, 2)]
+
+
 def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
     run("count-words @work --texts @texts --levels 1")
     run("assign-ids @work --catalog @catalog")

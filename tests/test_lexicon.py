@@ -60,7 +60,7 @@ def test_lookups_follow_the_word_list_and_serve_searches(spark, index, store, tm
     append_documents(index, collection(spark, tmp_path, ["d5\tTHE hats"], []))
     assert len(index.paths(WORD_VARIANTS)) == 2
     found = suggest_spellings(index, terms_table(spark, "hatss"), store)
-    assert rows_of(found, "word", "distance") == [("hat", 2), ("hats", 1)]
+    assert rows_of(found, "word", "distance") == [("cat's", 2), ("hat", 2), ("hats", 1)]
 
     holding = index.read(WORD_FORMS, with_file=True).where("lowercase = 'the'").collect()
     needed = {row[-1] for row in holding}

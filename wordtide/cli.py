@@ -18,13 +18,17 @@ from wordtide.fields import named
 from wordtide.functions.dates import bucket_ordinal
 from wordtide.operators import trends
 from wordtide.plans import (
+    documents,
     encoding,
     exports,
     index,
+    lexicon,
     maintenance,
     metadata,
     searches,
+    sparse,
     supplements,
+    totals,
     word_list,
 )
 from wordtide.plans.layout import (
@@ -36,6 +40,7 @@ from wordtide.plans.layout import (
     time_measures,
 )
 from wordtide.plans.merging import merge_indexes
+from wordtide.plans.retirement import retire_rare_words
 from wordtide.plans.salvage import salvage_index
 from wordtide.queries import all_queries
 from wordtide.sources.catalog import read_catalog, read_field_descriptions, write_catalog_json
@@ -46,7 +51,7 @@ from wordtide.streaming.catalog import stream_catalog_upsert
 from wordtide.streaming.feeds import stream_feed_volume
 from wordtide.streaming.inbox import read_deliveries
 from wordtide.streaming.index import stream_searchable_index
-from wordtide.streaming.ingest import ingest_text_stream
+from wordtide.streaming.ingest import ingest_catalogued_texts, ingest_text_stream
 from wordtide.streaming.trend import stream_word_trend
 from wordtide.streaming.word_counts import stream_word_counts
 from wordtide.studies import change, composition, networks, phrases, words
@@ -118,7 +123,9 @@ SETTINGS = (
     option("--mode", help="kind of tokens: words (the default), phonemes or pattern:<regex>"),
     option("--levels", type=int, nargs="+", help="phrase lengths to count (default: 1 to 6)"),
     option("--max-words", type=int, help="size of the word list (default: 1000000)"),
+    option("--positions", action="store_true", help="store each word's places too, for locate"),
 )
+SHOWN = option("--show", nargs="+", default=[], help="catalog fields to add to the result")
 RESULT = (
     option("--output", help="new folder for the result as Parquet; else its top is printed"),
     option("--rows", type=int, default=50, help="rows to print"),
@@ -227,6 +234,19 @@ def import_catalog(spark: SparkSession, args: Namespace) -> None:
     metadata.import_undescribed_catalog(Store(spark, args.index), read_catalog(spark, args.catalog))
 
 
+@command(INDEX, CATALOG, option("--fields", help="field descriptions; if left out, guessed"))
+def load_sparse(spark: SparkSession, args: Namespace) -> None:
+    """Load a catalog with any number of rare keys, keeping all hidden values as variants."""
+    collection = _collection(spark, args)
+    sparse.load_sparse_catalog(Store(spark, args.index), collection.catalog, collection.fields)
+
+
+@command(INDEX, option("key", nargs="?", help="all keys if none"), *RESULT)
+def hidden(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the hidden values of a sparse catalog."""
+    return sparse.hidden_values(_existing_index(spark, args), args.key)
+
+
 @command(
     CATALOG,
     option("--fields", required=True, help="file to write, if absent"),
@@ -277,11 +297,24 @@ def stem(spark: SparkSession, args: Namespace) -> None:
     word_list.add_stems(_existing_index(spark, args))
 
 
-@command(INDEX, TEXT_DELIVERIES)
+@command(INDEX)
+def index_words(spark: SparkSession, args: Namespace) -> None:
+    """Store the word list for lookups by lower case and by near spelling."""
+    lexicon.index_lexicon(_existing_index(spark, args))
+
+
+@command(
+    INDEX,
+    TEXT_DELIVERIES,
+    option("--records", help="folder in which Parquet records arrive; texts then wait for theirs"),
+)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Count the texts that have arrived since the last call, each exactly once."""
-    texts = read_deliveries(spark, args.texts, TEXT_SCHEMA)
-    ingest_text_stream(_existing_index(spark, args), texts)
+    store = _existing_index(spark, args)
+    if args.records:
+        ingest_catalogued_texts(store, args.texts, args.records)
+    else:
+        ingest_text_stream(store, read_deliveries(spark, args.texts, TEXT_SCHEMA))
 
 
 @command(
@@ -328,10 +361,29 @@ def follow_trend(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(INDEX, option("filenames", help="file with one filename per line"))
 def withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take documents and their records out of the index for good."""
-    filenames = read_lines(spark, args.filenames).select(F.col("line").alias("filename"))
+    filenames = _lines_as(spark, args.filenames, "filename")
     maintenance.withdraw_documents(_existing_index(spark, args), filenames)
 
 
+@command(INDEX, CATALOG)
+def correct_records(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored records that differ from those of a catalog."""
+    lines = read_catalog(spark, args.catalog).rows
+    maintenance.correct_records(_existing_index(spark, args), lines)
+
+
+@command(INDEX, option("keep", type=int, help="number of words to keep"))
+def retire_words(spark: SparkSession, args: Namespace) -> None:
+    """Shrink the index to its commonest words, without the texts."""
+    retire_rare_words(_existing_index(spark, args), args.keep)
+
+
+@command(INDEX, option("measures", nargs="*", help="time fields; none stops keeping totals"))
+def keep_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep every word's totals by period, from which plain trends are then read."""
+    totals.keep_totals(_existing_index(spark, args), args.measures)
+
+
 @command(INDEX, *TEXTS)
 def revise(spark: SparkSession, args: Namespace) -> None:
     """Count documents again from their revised texts."""
@@ -411,7 +463,7 @@ def trend(spark: SparkSession, args: Namespace) -> DataFrame:
     store = _existing_index(spark, args)
     corpus = open_corpus(store)
     for field, *values in args.where:
-        corpus = corpus.where(field, _is_any_of(values))
+        corpus = corpus.where(field, _is_any_of(values, corpus.collations.get(field)))
     for field, low, high in args.between:
         corpus = corpus.where(field, _is_between(low, high))
     wanted = [trends.Search(phrase, args.collation) for phrase in args.phrases]
@@ -439,6 +491,28 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     return searches.run_saved_searches(store, saved, output)
 
 
+@command(INDEX, option("filenames", help="file with one filename per line"), SHOWN, *RESULT)
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the state and the word counts of some documents."""
+    filenames = _lines_as(spark, args.filenames, "filename")
+    return documents.look_up_documents(_existing_index(spark, args), filenames, *args.show)
+
+
+@command(INDEX, option("phrases", help="file with one per line"), option("folder"), SHOWN, *RESULT)
+def locate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find every use of phrases of any length into a folder, from the stored positions."""
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
+    wanted = _lines_as(spark, args.phrases, "phrase")
+    return searches.locate_phrases(store, wanted, output, *args.show)
+
+
+@command(INDEX, option("terms", help="file with one per line"), option("folder"), *RESULT)
+def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List into a folder the words within two edits of each term that the word list lacks."""
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
+    return lexicon.suggest_spellings(store, _lines_as(spark, args.terms, "term"), output)
+
+
 @command(INDEX, option("name", choices=STUDIES), option("arguments", nargs="*"), *RESULT)
 def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis on an index, such as: distinctive_words author."""
@@ -509,8 +583,12 @@ def _settings(store: Store, args: Namespace) -> IndexSettings:
     return replace(IndexSettings.of(store), **{name: given[name] for name in given if given[name]})
 
 
-def _is_any_of(values: Sequence[str]) -> Callable[[Column], Column]:
-    return lambda value: value.cast("string").isin(*values)
+def _lines_as(spark: SparkSession, path: str, column: str) -> DataFrame:
+    return read_lines(spark, path).select(F.col("line").alias(column))
+
+
+def _is_any_of(values: Sequence[str], collation: str | None) -> Callable[[Column], Column]:
+    return lambda value: F.collate(value.cast("string"), collation or "UTF8_BINARY").isin(*values)
 
 
 def _is_between(low: str, high: str) -> Callable[[Column], Column]:
