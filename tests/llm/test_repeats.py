@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.plain import ODD_TEXTS, by_id, covered_spans, documents, prose, table_rows
-from wordtide.llm import arrays, queries
+from wordtide.llm import arrays, minimisers, queries, substring_dedup
 from wordtide.llm.run_length_index import RunLengthIndex
 from wordtide.llm.substring_dedup import remove_repeated_words
 from wordtide.llm.suffix_dedup import remove_repeated_bytes
@@ -95,6 +95,27 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
     assert by_id(remove_repeated_words(docs), "removed_spans") == [[(0, 100), (100_100, 100_200)]]
 
 
+@pytest.fixture
+def in_tiny_pieces(monkeypatch):
+    """Texts that are each cut into many pieces, most of them with one very common passage."""
+    monkeypatch.setattr(minimisers, "_CHUNK_BYTES", 50)
+    monkeypatch.setattr(substring_dedup, "_PIECE_BYTES", 20)
+    return repetitive_texts() + [f"{n} {prose('very common', 20)} {n}" for n in range(300)]
+
+
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_pieces_and_salted_joins_lose_no_byte_window(spark, in_tiny_pieces, either_join):
+    result = remove_repeated_bytes(documents(spark, in_tiny_pieces), min_bytes=36)
+    expected = covered_spans([(text or "").encode() for text in in_tiny_pieces], 36)
+    assert by_id(result, "kept") == [bytes(kept) for _, kept in expected]
+
+
+def test_pieces_lose_no_word_window(spark, in_tiny_pieces):
+    result = remove_repeated_words(documents(spark, in_tiny_pieces), window_words=12)
+    expected = covered_spans([tuple((text or "").encode().split()) for text in in_tiny_pieces], 12)
+    assert by_id(result, "kept") == [b" ".join(kept).decode() for _, kept in expected]
+
+
 def test_the_word_report_of_a_corpus(spark, corpus_dir):
     split = [tuple(row["text"].encode().split()) for row in table_rows(corpus_dir)]
     expected = [sha256(b" ".join(kept)).hexdigest() for _, kept in covered_spans(split, 35)]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.expressions import let
 from wordtide.llm import arrays
 from wordtide.llm.frames import bytes_of, spare_name, stored
+from wordtide.operators.lookup import lookup
 
 SPANS = "removed_spans"
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
@@ -88,7 +89,8 @@ class RepeatFinder(ABC):
         spans = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
         theirs = spare_name(docs)
         spans = stored(spans.toDF(theirs, SPANS))
-        marked = docs.drop(SPANS).join(spans, key == F.col(theirs), "left").drop(theirs)
+        keyed = docs.withColumn(theirs, key).drop(SPANS)
+        marked = lookup(keyed, spans, theirs, "left").drop(theirs)
         return marked.withColumn(SPANS, F.coalesce(SPANS, F.array().cast(SPANS_TYPE)))
 
     def _covered(self, texts: DataFrame, minimiser_lengths: Sequence[int]) -> DataFrame:
@@ -101,10 +103,11 @@ class RepeatFinder(ABC):
         if crowded is None or crowded.isEmpty():
             found = self._search_buckets(passages)
         else:
-            again = passages.join(crowded, "minimiser", "left_semi").drop("minimiser")
-            found = self._search_buckets(passages.join(crowded, "minimiser", "left_anti"))
+            again = lookup(passages, crowded, "minimiser", "left_semi").drop("minimiser")
+            found = self._search_buckets(lookup(passages, crowded, "minimiser", "left_anti"))
             found = found.union(self._covered(stored(again), longer))
-        return places.join(found.withColumnRenamed("key", "digest"), "digest").select(
+        found = stored(found.withColumnRenamed("key", "digest"))
+        return lookup(places.select("key", "digest", "first"), found, "digest", small=False).select(
             "key", *((F.col("first") + F.col(bound)).alias(bound) for bound in ("start", "end"))
         )
 
@@ -119,13 +122,37 @@ class RepeatFinder(ABC):
         places = stored(texts.mapInArrow(locate, _PLACES))
         uses = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("uses")
         shared = places.groupBy("minimiser").agg(uses).where(F.col("uses") > 1).drop("uses")
-        return stored(places.drop("recurs").join(stored(shared), "minimiser", "left_semi"))
+        places = places.drop("recurs")
+        return stored(lookup(places, stored(shared), "minimiser", "left_semi", small=False))
 
     def _places(self, texts: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         data, offsets = arrays.flat_bytes(texts["text"])
-        units = self.units(data, offsets)
-        if len(units.hashes) < self.window:
-            return
+        pieces = [(0, self.units(data, offsets))] if len(texts) > 1 else self._pieces(data)
+        for units_before, units in pieces:
+            if len(units.hashes) >= self.window:
+                yield self._passages(texts, units, units_before)
+
+    def _pieces(self, text: np.ndarray) -> Iterator[tuple[int, Units]]:
+        """Cut one text's units into overlapping pieces, so that each window lies in exactly one.
+
+        Yields the number of units before each piece too.
+        """
+        start, before, size = 0, 0, _CHUNK_BYTES
+        while True:
+            piece, is_last = text[start : start + size], start + size >= len(text)
+            hashes, _, starts, ends = self.units(piece, np.array([0, len(piece)]))
+            whole = len(hashes) if is_last else len(hashes) - 1
+            if whole < self.window and not is_last:
+                size *= 2
+                continue
+            yield before, Units(hashes[:whole], np.array([0, whole]), starts + start, ends + start)
+            if is_last:
+                return
+            windows = whole - self.window + 1
+            start, before, size = start + starts[windows], before + windows, _CHUNK_BYTES
+
+    def _passages(self, texts: pa.RecordBatch, units: Units, units_before: int) -> pa.RecordBatch:
+        data, offsets = arrays.flat_bytes(texts["text"])
         owner, first, windows, minimiser, recurs = super_kmers(units, self.window, length)
         starts, ends = units.starts[first], units.ends[first + windows + self.window - 2]
         content = memoryview(data)
@@ -133,14 +160,14 @@ class RepeatFinder(ABC):
             blake2b(content[start:end], digest_size=_DIGEST_BYTES).digest()
             for start, end in zip(starts.tolist(), ends.tolist())
         ]
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "key": texts["key"].take(owner),
                 "copies": texts["copies"].take(owner),
                 "minimiser": minimiser.view(np.int64),
                 "recurs": recurs,
                 "digest": pa.array(digests, texts["key"].type),
-                "first": (first - units.offsets[owner]).astype(np.int32),
+                "first": (first - units.offsets[owner] + units_before).astype(np.int32),
                 "offset": (starts - offsets[owner]).astype(np.int32),
                 "size": (ends - starts).astype(np.int32),
             }

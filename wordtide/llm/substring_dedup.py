@@ -6,7 +6,10 @@ spaces. There the windows are unpacked and sorted, as in k-mer counting (Deorowi
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ from wordtide.llm.minimisers import (
     merge_spans,
 )
 
+_PIECE_BYTES = 1 << 20
+_WORD_END = re.compile(rb"\s|\Z")
 _RESULT = f"n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}, kept string"
 
 
@@ -88,14 +93,27 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     spans = merge_spans(spans)
     n_words, n_removed, kept = [], [], []
     for text, removed in zip(texts.to_pylist(), spans.to_pylist()):
-        words = text.split()
-        left = list(chain.from_iterable(words[part] for part in between_spans(removed)))
-        n_words.append(len(words))
-        n_removed.append(len(words) - len(left))
-        kept.append(b" ".join(left))
+        count, left = _without_words(text, removed)
+        n_words.append(count)
+        n_removed.append(sum(span["end"] - span["start"] for span in removed))
+        kept.append(left)
     return arrays.struct_array(
         n_words=pa.array(n_words),
         n_removed=pa.array(n_removed),
         removed_spans=spans,
         kept=pa.array(kept, pa.binary()).view(pa.string()),
     )
+
+
+def _without_words(text: bytes, spans: list[dict[str, int]]) -> tuple[int, bytes]:
+    """Count a text's words and join those outside some ranges, splitting a piece at a time."""
+    start, count, left = 0, 0, []
+    while start < len(text):
+        end = _WORD_END.search(text, start + _PIECE_BYTES).end()
+        words = text[start:end].split()
+        first = bisect_right(spans, count, key=itemgetter("end"))
+        last = bisect_right(spans, count + len(words), key=itemgetter("start"))
+        own = [{bound: max(s[bound] - count, 0) for bound in s} for s in spans[first:last]]
+        left.append(b" ".join(chain.from_iterable(words[part] for part in between_spans(own))))
+        start, count = end, count + len(words)
+    return count, b" ".join(filter(None, left))
