@@ -49,27 +49,55 @@ def test_recall_at_the_edit_limit_reaches_its_target_with_no_false_match(spark):
         for number, item in enumerate(items)
         if (edits := fewest_edits(item, text)) <= len(item) // 5
     }
-    assert all(truth[pair] <= edits for pair, edits in found.items())
+    assert found.items() <= truth.items()
     assert len(found) >= 0.95 * len(truth) > 300
 
 
+def test_one_rule_holds_for_items_of_every_length(spark):
+    rng = random.Random(1)
+    items = [prose(size, size).split() for size in (1, 2, 3, 4, 64, 65, 500)]
+    texts, truth = [], []
+    for number, item in [*enumerate(items)] * 20:
+        quoted = edited(item, len(item) // 5, rng)
+        if rng.random() < 0.25:
+            quoted = quoted[: len(item) * 3 // 4]
+        texts.append(["before"] * 3 + quoted + ["after"] * 3)
+        edits = fewest_edits(item, texts[-1])
+        truth.append([(number, edits)] if edits <= len(item) // 5 else [])
+    docs = documents(spark, map(" ".join, texts))
+    result = find_benchmark_items(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = by_id(result, "quoted_items")
+    assert all(own in (true, []) for own, true in zip(found, truth)) and [] in truth
+    for number in range(len(items)):
+        hits, planted = (sum(map(len, rows[number :: len(items)])) for rows in (found, truth))
+        assert hits >= 0.9 * planted > 0
+
+
+def test_a_script_without_spaces_is_compared_by_characters(spark):
+    item = "长江是中国最长的河流吗"
+    texts = [f"请问{item}？谢谢", f"abc{item.replace('最', '很')}def", item[:6], "中国"]
+    result = find_benchmark_items(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert by_id(result, "quoted_items") == [[(1, 0)], [(1, 1)], [], []]
+
+
 def test_odd_items_and_texts_in_one_block_or_several(spark, either_join):
     short, long, chant = prose(1, 20), prose(2, 200), "la " * 30
     items = [(1, short), (1, short), (2, long), (None, chant), (4, None), (5, "one"), (6, "")]
     halves = [" ".join(short.split()[part]) for part in (slice(10), slice(10, 20))]
     cases = {
         f"{prose(3, 40_000)} “{short.upper().replace(' ', ',\n')}”": [(1, 0)],
-        " ".join(long.split()[40:110]): [(2, 0)],
+        " ".join(long.split()[40:]): [(2, 40)],
         f"{long} {chant * 9} {short}": [(None, 0), (1, 0), (2, 0)],
-        **dict.fromkeys([*halves, *ODD_TEXTS], []),
+        **dict.fromkeys([*halves, " ".join(long.split()[41:]), *ODD_TEXTS], []),
+        **dict.fromkeys(["one", ODD_TEXTS[-1]], [(5, 0)]),
     }
     docs = documents(spark, cases).coalesce(1).sortWithinPartitions("doc_id")
     for block_bytes in (10**6, 600):
         result = find_benchmark_items(docs, benchmark(spark, items), block_bytes=block_bytes)
         assert by_id(result, "quoted_items") == list(cases.values())
-    assert drop_contaminated(docs, benchmark(spark, items)).count() == len(cases) - 3
+    assert drop_contaminated(docs, benchmark(spark, items)).count() == len(cases) - 5
     one_word = benchmark(spark, [(5, "One")])
-    assert drop_contaminated(docs, one_word, min_words=1).count() == len(cases) - 2
+    assert drop_contaminated(docs, one_word).count() == len(cases) - 2
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(cases)
 
 

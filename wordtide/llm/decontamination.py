@@ -8,8 +8,9 @@ these are joined to the corpus once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wordtide.fields import named
 from wordtide.functions.expressions import total
 from wordtide.llm import arrays
-from wordtide.llm.edit_search import MAX_LENGTH, PatternIndex
+from wordtide.llm.edit_search import MAX_LENGTH, PatternIndex, allowed_edits, edits_within
 from wordtide.llm.frames import bytes_of, spare_name, stored, text_of
 from wordtide.llm.words import Words, alphabet
 from wordtide.operators.lookup import lookup
@@ -27,6 +28,8 @@ from wordtide.operators.lookup import lookup
 BLOCK_BYTES = 1 << 21
 
 _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def find_benchmark_items(
@@ -36,18 +39,18 @@ def find_benchmark_items(
     result_column: str = "quoted_items",
     max_edit_share: float = 0.2,
     target_recall: float = 0.95,
-    min_words: int = 5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the sorted ``(item_id, edits)`` of the items of ``benchmark`` that each text quotes.
 
-    Words are runs of letters and digits, whatever their case. An item is quoted if some run of a
-    text's words is at most ``max_edit_share`` of the item's length in word edits away from it. An
-    item of over 64 words is cut into equal passages, any of which counts. Every match is verified
-    exactly. Exact quotations are always found, and the most edited with ``target_recall``.
+    Words are runs of letters and digits, whatever their case, and single characters in scripts
+    without spaces. An item is quoted if some run of a text's words is at most ``max_edit_share`` of
+    the item's length in word edits away from it, so by default one under five words must be exact.
+    Hashing passages of an item only finds candidates: ``edits`` is the exact distance of the whole
+    item. Exact quotations are always found, and the most edited with ``target_recall``.
 
-    Null texts quote nothing. Null items and those under ``min_words``, which would match by chance,
-    are not looked for. A repeated item counts once, and an empty benchmark gives empty lists.
+    Every item with a word is looked for, so take out any that are too short to mean something. Null
+    texts quote nothing, a repeated item counts once, and an empty benchmark gives empty lists.
     Long texts, repeated rows, empty tables and clashing names follow :mod:`wordtide.llm`.
 
     Args:
@@ -65,7 +68,7 @@ def find_benchmark_items(
 
     def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        finder = _ItemFinder(own, min_words, max_edit_share, target_recall)
+        finder = _ItemFinder(own, max_edit_share, target_recall)
         return arrays.over_chunks(finder.find, result_type, text_of(text_column), size=1 << 21)
 
     if blocks == 1:
@@ -99,28 +102,35 @@ def _with_matches(
 
 
 class _ItemFinder:
-    """One block of the benchmark, as passages of word hashes."""
+    """One block of the benchmark in word hashes: whole items, and an index of their passages.
 
-    def __init__(
-        self, items: pa.Table, min_words: int, max_edit_share: float, target_recall: float
-    ) -> None:
-        self._letters = alphabet(_WORD_CHARACTERS)
+    If an item is within its share of edits, so is at least one of its passages.
+    """
+
+    def __init__(self, items: pa.Table, max_edit_share: float, target_recall: float) -> None:
+        self._alphabets = alphabet(_WORD_CHARACTERS), alphabet(_UNSPACED)
+        self._max_edit_share = max_edit_share
         ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        words = Words(items["text"].to_pylist(), self._letters)
-        passages, owners = [], []
-        for number, item in zip(ids.indices.to_pylist(), np.split(words.hashes, words.offsets[1:])):
-            if len(item) >= max(1, min_words):
-                parts = np.array_split(item, math.ceil(len(item) / MAX_LENGTH))
-                passages += parts
-                owners += [number] * len(parts)
-        self._ids, self._owners = ids.dictionary, np.array(owners, np.int64)
-        self._index = PatternIndex(passages, max_edit_share, target_recall)
+        self._ids, self._id_numbers = ids.dictionary, ids.indices.to_numpy()
+        words = Words(items["text"].to_pylist(), *self._alphabets)
+        self._items = np.split(words.hashes, words.offsets[1:])
+        counts = [math.ceil(len(item) / MAX_LENGTH) for item in self._items]
+        parts = (np.array_split(item, count) for item, count in zip(self._items, counts) if count)
+        self._index = PatternIndex([*chain.from_iterable(parts)], max_edit_share, target_recall)
+        self._owners = arrays.owners_of(counts)
 
     def find(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts.to_pylist(), self._letters)
-        found = self._index.search(words.hashes, words.offsets)
-        found[:, 1] = self._owners[found[:, 1]]
+        words = Words(texts.to_pylist(), *self._alphabets)
+        found = np.array([*self._verified(words)], np.int64).reshape(-1, 3)
         text, item, edits = np.unique(found, axis=0).T
         best = arrays.run_starts(text * len(self._ids) + item)
         matches = arrays.struct_array(item_id=self._ids.take(item[best]), edits=edits[best])
         return arrays.list_array(matches, np.searchsorted(text[best], np.arange(len(texts) + 1)))
+
+    def _verified(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        texts, passages, _ = self._index.search(words.hashes, words.offsets).T
+        for text, number in set(zip(texts.tolist(), self._owners[passages].tolist())):
+            item, (start, end) = self._items[number], words.offsets[text : text + 2]
+            limit = allowed_edits(len(item), self._max_edit_share)
+            if (edits := edits_within(item, words.hashes[start:end], limit)) <= limit:
+                yield text, self._id_numbers[number], edits

@@ -43,7 +43,7 @@ class PatternIndex:
             numbers[len(pattern)].append(number)
         self._tables = []
         for length, own in numbers.items():
-            max_edits = int(max_edit_share * length + 1e-9)
+            max_edits = allowed_edits(length, max_edit_share)
             table = _Table(np.array([patterns[n] for n in own]), max_edits, target_recall)
             self._tables.append((np.array(own), table))
 
@@ -173,8 +173,8 @@ def walks_needed(length: int, edits: int, target_recall: float) -> int:
 
 def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Row by row, the exact edit distance from a pattern to the closest part of a region."""
-    places = np.arange(regions.shape[1] + 1, dtype=np.int16)[:, None]
-    costs = np.zeros((len(places), len(regions)), np.int16)
+    places = np.arange(regions.shape[1] + 1, dtype=np.int32)[:, None]
+    costs = np.zeros((len(places), len(regions)), np.int32)
     columns = np.ascontiguousarray(regions.T)
     for done, symbols in enumerate(patterns.T, 1):
         costs[1:] = np.minimum(costs[:-1] + (columns != symbols), costs[1:] + 1)
@@ -183,6 +183,24 @@ def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return costs.min(axis=0)
 
 
+def edits_within(pattern: np.ndarray, symbols: np.ndarray, max_edits: int) -> int:
+    """The exact distance from a pattern of any length to a sequence's closest part, if it is close.
+
+    Otherwise the result is above ``max_edits``. A close part holds most of the pattern's symbols,
+    so only the stretches that are dense in those are aligned.
+    """
+    reach, places = len(pattern) + max_edits, np.arange(len(symbols))
+    shared = arrays.offsets_of(np.isin(symbols, pattern))
+    around = shared.take(places + reach, mode="clip") - shared.take(places - reach, mode="clip")
+    bounds = np.flatnonzero(np.diff(around >= len(pattern) - max_edits, prepend=0, append=0))
+    stretches = (symbols[None, start:end] for start, end in bounds.reshape(-1, 2))
+    return min((fewest_edits(pattern[None], own)[0] for own in stretches), default=max_edits + 1)
+
+
+def allowed_edits(length: int, max_edit_share: float) -> int:
+    return int(max_edit_share * length + 1e-9)
+
+
 def _pairs(symbols: np.ndarray) -> np.ndarray:
     return symbols[..., :-1] * 0x9E3779B97F4A7C15 + symbols[..., 1:]
 

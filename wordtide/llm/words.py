@@ -26,17 +26,23 @@ class Words:
     """The runs of an alphabet's characters in some texts, lower-cased and laid end to end.
 
     Attributes:
-        starts, ends: The bounds of each word. Every word has a space on both sides.
+        starts, ends: The bounds of each word. Every word has a space on both sides, except that
+            each of the characters ``alone`` is a word wherever it stands.
         offsets: Which words belong to which text.
         hash_of: Hashes any slices, such as parts of words.
         hashes: The hash of each word.
     """
 
-    def __init__(self, texts: Sequence[str], letters: np.ndarray) -> None:
+    def __init__(
+        self, texts: Sequence[str], letters: np.ndarray, alone: np.ndarray | None = None
+    ) -> None:
         folded = [unicodedata.normalize("NFC", text).lower() for text in texts]
         points = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), np.uint32)
         inside = letters.take(points)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if alone is not None and (apart := alone.take(points)).any():
+            cuts = np.flatnonzero((apart[1:] | apart[:-1]) & inside[1:] & inside[:-1]) + 1
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in folded]))
         self.hash_of = SliceHashes(points * inside)
