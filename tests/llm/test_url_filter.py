@@ -1,15 +1,17 @@
 """URL rules, and propagation against solving its equations. All hosts are made up."""
 
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from tests.helpers import plan_of
-from tests.llm.plain import by_id
+from tests.helpers import plan_of, rows_of
+from tests.llm.plain import by_id, table_rows
 from wordtide.functions.expressions import literal_rows
-from wordtide.llm import queries
-from wordtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, propagate
+from wordtide.llm import queries, url_filter
+from wordtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, links_from_copies, propagate
 
 
 def pages(spark, rows):
@@ -34,6 +36,7 @@ def test_the_longest_rule_on_whole_labels_decides(spark):
         "x://É.magnet:80/a\nb#/c": ("É.magnet:80", "/a\nb", None, ALLOW),
         "example.net/en/": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
+        f"http://a.net/{'x' * 10**6}": ("a.net", f"/{'x' * 10**6}", "net/", BLOCK),
     }
     judged = filter_urls(pages(spark, [(url, None) for url in cases]), queries.URL_RULES)
     assert by_id(judged, "host", "path", "rule", "verdict") == list(cases.values())
@@ -64,7 +67,8 @@ def test_a_host_is_a_seed_by_the_share_of_its_pages_that_rules_block(spark):
     assert by_id(judged, "distrust", "verdict") == [(0.075, BLOCK), (0.0375, ALLOW)]
 
 
-def test_scores_solve_the_pagerank_equations(spark, either_join):
+def test_scores_solve_the_pagerank_equations(spark, either_join, monkeypatch):
+    monkeypatch.setattr(url_filter, "_LINKS_PER_SALT", 3)
     rng, size, damping = random.Random(0), 30, 0.3
     edges = {(rng.randrange(size), rng.choice([0, rng.randrange(size)])) for _ in range(90)}
     links = literal_rows(spark, [map(str, edge) for edge in edges], "source string, target string")
@@ -106,3 +110,59 @@ def test_verdicts_do_not_depend_on_the_tolerance(spark):
     # The twin's distrust tends to a third, and is 0.328 after five steps.
     judged = filter_urls(table, queries.URL_RULES, min_distrust=0.333, damping=0.5, tolerance=0.1)
     assert by_id(judged, "verdict") == [BLOCK, BLOCK]
+
+
+def test_copies_link_to_the_first_host_of_their_title(spark, either_join):
+    long = f"{'<p>filler' * 100_000}<title>{'t' * 100_000}"
+    rows = [
+        *[(5, "http://late/", "<title>A</title>")] * 2,
+        (None, "http://anonymous/", "<title>A"),
+        (2, "http://Tied.b/", "<title>A</title><title>B"),
+        (2, "http://tied.a/", "<title>A"),
+        (1, None, "<title>A"),
+        (7, "http://long.copy/", long),
+        (6, "http://long/", long),
+        *((8, f"http://untitled{n}/", html) for n, html in enumerate([None, "", "<title><"] * 2)),
+    ]
+    table = literal_rows(spark, rows, "page_id bigint, url string, html string")
+    table = table.selectExpr("*", "1 AS title", "2 AS source")
+    assert rows_of(links_from_copies(table)) == [
+        ("anonymous", "tied.a"),
+        ("late", "tied.a"),
+        ("long.copy", "long"),
+        ("tied.b", "tied.a"),
+    ]
+    assert links_from_copies(table.limit(0)).isEmpty()
+
+
+def test_the_verdicts_of_a_corpus_equal_plain_python(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    first, links, rulings, judged = {}, set(), defaultdict(list), []
+    for page in table_rows(folder, "pages"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        host = host.lower()
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        _, name, verdict = max(fitting, default=[None] * 3)
+        rulings[host].append(verdict)
+        judged.append((page["page_id"], host, path, name, verdict))
+        if title := re.search("<title>([^<]+)", page["html"]):
+            links.add((host, first.setdefault(title[1], host)))
+
+    hosts = sorted(rulings)
+    adjacent = np.array([[a != b and (a, b) in links for b in hosts] for a in hosts], float)
+    scores = []
+    for matrix, verdict in ((adjacent, ALLOW), (adjacent.T, BLOCK)):
+        step = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        seeds = [0.15 * rulings[host].count(verdict) / len(rulings[host]) for host in hosts]
+        scores.append(dict(zip(hosts, np.linalg.solve(np.eye(len(hosts)) - 0.85 * step.T, seeds))))
+    rows = rows_of(queries.url_verdicts(spark, folder))
+    for row, (*page, verdict) in zip(rows, judged, strict=True):
+        trust, distrust = (own[page[1]] for own in scores)
+        by_links = BLOCK if distrust >= 0.05 and distrust > trust else ALLOW
+        assert row[:5] == (*page, verdict or by_links)
+        assert row[5:] == pytest.approx((trust, distrust), abs=1e-4)
+    assert {row[4] for row in rows if row[3] is None} == {ALLOW, BLOCK}

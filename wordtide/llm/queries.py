@@ -26,7 +26,7 @@ from wordtide.llm.simhash import near_duplicate_groups
 from wordtide.llm.substring_dedup import remove_repeated_words
 from wordtide.llm.suffix_dedup import remove_repeated_bytes
 from wordtide.llm.token_counts import count_tokens
-from wordtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from wordtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, links_from_copies
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -83,13 +83,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, by a rule on its URL or else by the links of its host."""
-    return url_report(read_table(spark, data_dir, "pages"))
-
-
-def url_report(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """The :func:`url_verdicts` of some pages, given further ``(source, target)`` links of hosts."""
-    judged = filter_urls(pages, URL_RULES, links=links)
+    """Whether to keep each page, by a rule on its URL or else by its host's links and copies."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = filter_urls(pages, URL_RULES, links=links_from_copies(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.fields import named
 from wordtide.functions.expressions import total
 from wordtide.llm.frames import spare_name, stored, text_of, with_fields
 from wordtide.operators.lookup import fits_broadcast, lookup
@@ -24,6 +25,8 @@ TOLERANCE = 1e-4
 
 _WALKER = ["verdict", "host"]
 _STEPS_PER_TEST = 5
+# A hub's links are dealt to salts of about this many each.
+_LINKS_PER_SALT = 10_000
 _DECIMALS = 12
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
@@ -90,6 +93,25 @@ def filter_urls(
     return scored.withColumns(results).drop(held)
 
 
+def links_from_copies(
+    pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
+    """Link each host that carries a page title to the host that carried it first.
+
+    A host that republishes another's page endorses it as a hyperlink would, and many crawls have
+    few hyperlinks between hosts. Returns distinct ``(source, target)`` rows. First means the least
+    id, a null one last, and then the least host. Pages without a title or a host give no link.
+    """
+    title = F.regexp_extract(text_of(html_column), "<title>([^<]*)", 1)
+    source, page = host_of(text_of(url_column)), named(id_column)
+    titled = pages.where((title != "") & (source != ""))
+    carried = titled.groupBy(F.md5(title).alias("title"), source.alias("source"))
+    carriers = stored(carried.agg(F.min(page).alias("page")))
+    first = F.min_by("source", F.struct(F.isnull("page"), "page", "source")).alias("target")
+    copies = lookup(carriers, stored(carriers.groupBy("title").agg(first)), "title")
+    return copies.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+
+
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, in lower case."""
     return _lower(F.regexp_extract(url, _URL, 1))
@@ -112,16 +134,20 @@ def propagate(
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
     moving, arrived = F.col("moving"), F.col("arrived")
-    state = stored(seeds.select(*_WALKER, "mass", "mass").toDF(*_WALKER, "moving", "arrived"))
-    edges = stored(_transitions(links, state, damping))
-    # The state has at most one row for each edge of no share. If it is too large to broadcast, it
-    # is stored after every step, so that the join can split a host with very many links.
-    small = fits_broadcast(edges.where(F.col("share") == 0))
+    seeds = stored(seeds.select(*_WALKER, "mass", "mass").toDF(*_WALKER, "moving", "arrived"))
+    edges = stored(_transitions(links, seeds, damping))
+    # The state has at most one row for each edge of no share.
+    hosts = edges.where(F.col("share") == 0)
+    small = fits_broadcast(hosts)
+    state = seeds.join(hosts.select(*_WALKER, "salts"), _WALKER)
     passed, held = moving * F.col("share"), F.when(F.col("share") == 0, arrived)
     while not _settled(state, damping, tolerance, min_distrust):
         for taken in range(1, _STEPS_PER_TEST + 1):
-            step = edges.join(F.broadcast(state) if small else state, _WALKER)
-            sums = step.groupBy("verdict", "next").agg(total(passed), total(passed) + total(held))
+            salted = state.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            salted = salted.drop("salts")
+            step = edges.join(F.broadcast(salted) if small else salted, [*_WALKER, "salt"])
+            sums = step.groupBy("verdict", "next")
+            sums = sums.agg(total(passed), total(passed) + total(held), F.max("salts"))
             state = sums.toDF(*state.columns)
             if not small or taken == _STEPS_PER_TEST:
                 state = stored(state)
@@ -155,15 +181,23 @@ def _distrusted(trust: Column, distrust: Column, min_distrust: float) -> Column:
 
 
 def _transitions(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
-    """Return ``(verdict, host, next, share)``: the part of its arrivals that a host passes on.
+    """Return ``(verdict, host, next, share, salt, salts)``: what part of its mass a host passes on.
 
-    Every host also has an edge of no share to itself, which carries its running total.
+    Every host also has an edge of no share to itself. That one carries its running total, and the
+    number of ``salts`` over which its other edges are spread.
     """
     along, against = (F.lit(ALLOW), "source", "target"), (F.lit(BLOCK), "target", "source")
     edges = links.select(*along).union(links.select(*against)).toDF(*_WALKER, "next")
-    shares = stored(edges.groupBy(*_WALKER).agg((damping / F.count("*")).alias("share")))
-    hosts = seeds.select(*_WALKER).union(edges.select("verdict", "next")).distinct()
-    return edges.join(shares, _WALKER).union(hosts.select(*_WALKER, "host", F.lit(0.0)))
+    reached = seeds.select(*_WALKER).union(edges.select("verdict", "next"))
+    hosts = edges.unionByName(reached, allowMissingColumns=True).groupBy(*_WALKER)
+    degree = F.count("next")
+    salts = F.floor(degree / _LINKS_PER_SALT) + 1
+    hosts = stored(hosts.agg(degree.alias("degree"), salts.alias("salts")))
+
+    share, salt = damping / F.col("degree"), F.pmod(F.xxhash64("next"), "salts")
+    passing = lookup(edges, hosts, _WALKER).select(*edges.columns, share, salt, F.lit(None))
+    staying = hosts.select(*_WALKER, "host", F.lit(0.0), F.lit(0), "salts")
+    return passing.union(staying).toDF(*edges.columns, "share", "salt", "salts")
 
 
 def _host_graph(pages: DataFrame, given: DataFrame | None) -> DataFrame:
