@@ -49,14 +49,20 @@ class Sieve:
         """Drop the rows of ``w1`` to ``wn`` that do not pass."""
         if self.blocks is None:
             return phrases
-        hashed = F.col("_hashed")
-        all_set = _bits(hashed).bitwiseOR(F.col("_bits")) == F.col("_bits")
-        is_common = (_block(hashed, self.size) == F.col("_block")) & all_set
+        is_common = self._holds(F.col("_hashed"), F.col("_block"), F.col("_bits"))
         for skipped in (0, n - self.n) if self.both_ends else (0,):
             marked = phrases.withColumn("_hashed", fingerprint(self.n, skipped))
             phrases = marked.join(self.blocks, is_common, "left_semi")
         return phrases.drop("_hashed")
 
+    def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+        """Part any rows into those whose hash may be among the fingerprints, and the others."""
+        passes = self._holds(hashed, self.blocks["_block"], self.blocks["_bits"])
+        return tuple(rows.join(self.blocks, passes, how) for how in ("left_semi", "left_anti"))
+
+    def _holds(self, hashed: Column, block: Column, bits: Column) -> Column:
+        return (_block(hashed, self.size) == block) & (_bits(hashed).bitwiseOR(bits) == bits)
+
 
 def _block(hashed: Column, size: int) -> Column:
     return F.shiftrightunsigned(hashed, 6 * _BITS_PER_PHRASE) % size
