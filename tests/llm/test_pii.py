@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -9,8 +10,9 @@ import pytest
 
 from tests.helpers import plan_of
 from tests.llm.plain import ODD_TEXTS, by_id, documents, prose, table_rows
+from wordtide.functions.expressions import literal_rows
 from wordtide.llm import label_model, queries
-from wordtide.llm.pii import find_personal_data, mask_personal_data
+from wordtide.llm.pii import SpanClassifier, find_personal_data, mask_personal_data
 
 
 def digits(span):
@@ -82,6 +84,7 @@ def test_votes_add_what_the_base_patterns_miss_and_spare_lookalikes(spark):
         "the General Public License, version 3",
         "Loud Loud Loud noises near Purple Mountain",
         "order 1234567890123456 of 2024-01-15, build 10.400.3.1",
+        "parcel 4111111111111112 by the Charles River at 12:30:45",
         "a 2 counterrevolutionaries",
         None,
     ]
@@ -97,6 +100,48 @@ def test_the_classifier_learns_a_context_that_no_labeler_knows(spark):
     assert list(map(len, found)) == [1] * 80 + [0] * 80 + [1, 0]
 
 
+def test_precision_and_recall_of_each_kind_among_lookalikes(spark):
+    rng = random.Random(0)
+
+    def number(pattern):
+        return re.sub("#", lambda _: rng.choice("123456789"), pattern)
+
+    def card(valid):
+        numbers = iter(lambda: number("4### #### #### ####"), None)
+        return next(own for own in numbers if passes_luhn(own) == valid)
+
+    planted = [
+        ("card", "paid with", lambda: card(True)),
+        (None, "paid with", lambda: card(False)),
+        ("phone", "call", lambda: number("(555) 01#-####")),
+        ("ip", "seen at", lambda: number("2001:db8:##a::#f")),
+        (None, "seen at", lambda: number("1#:2#:3#")),
+        ("ssn", "ssn", lambda: number("1##-##-####")),
+        ("email", "ask", lambda: number("jo## [at] example [dot] org")),
+        ("name", "with", lambda: f"Maria {prose(rng.random(), 1).title()}"),
+        (None, "near the", lambda: f"{prose(rng.random(), 1).title()} Valley"),
+    ]
+    cases = [(kind, lead, make()) for kind, lead, make in planted * 40]
+    found = spans_in(spark, [f"{lead} {value} today" for _, lead, value in cases])
+    right, reported = Counter(), Counter(span.kind for spans in found for span in spans)
+    for (kind, lead, value), spans in zip(cases, found):
+        right[kind] += (len(lead) + 1, len(lead) + 1 + len(value), kind) in [s[:3] for s in spans]
+    for kind in {kind for kind, _, _ in planted if kind} | reported.keys():
+        assert right[kind] >= 0.95 * max(40, reported[kind]), kind
+
+
+def test_a_gazetteer_of_any_size_adds_and_rules_out_names(spark):
+    entries = [("name", word, True) for word in ["KWAME", None, *prose(0, 20_000).split()]]
+    schema = "kind string, word string, is_personal boolean"
+    gazetteer = literal_rows(spark, [*entries, ("name", "Tower", False)], schema)
+    docs = documents(spark, ["we met Kwame Frake", "under Maria Tower", "with Zebulon Frake"])
+    classifier = SpanClassifier.fit(docs, gazetteer=gazetteer)
+    masked = by_id(mask_personal_data(docs, classifier=classifier), "text")
+    assert masked == ["we met [NAME]", "under Maria Tower", "with Zebulon Frake"]
+    with pytest.raises(ValueError, match="Unknown kinds in the gazetteer: pet"):
+        SpanClassifier.fit(docs, gazetteer=literal_rows(spark, [("pet", "rex", True)], schema))
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     rng = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.85, 0.7, 0.6])

@@ -1,7 +1,7 @@
 """Learning from votes alone: how reliable each labeler is, and a classifier from its soft labels.
 
-Both fits take a histogram, with one row and a count for each different pattern. Spark builds that
-over the whole corpus, and its size does not depend on the corpus.
+Both fits take a histogram, with one row and a count for each different pattern. Spark builds that,
+and its size does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -19,19 +19,21 @@ _TOLERANCE = 1e-8
 _RIDGE = 0.1
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, prior: float | np.ndarray = PRIOR_ACCURACY
+) -> np.ndarray:
     """Estimate by expectation-maximisation how often each labeler is right when it votes.
 
     ``votes`` has a column of 1, -1 or 0 for each labeler. They are taken to err independently given
-    the true class, as in Dawid and Skene (1979).
+    the true class, as in Dawid and Skene (1979). With few votes, they stay near their ``prior``.
     """
-    accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
+    accuracies = np.full(votes.shape[1], prior)
     cast = counts @ (votes != 0) + PRIOR_VOTES
     for _ in range(_MAX_STEPS):
         positive = soft_labels(votes, accuracies)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
         earlier = accuracies
-        accuracies = np.clip((right + PRIOR_VOTES * PRIOR_ACCURACY) / cast, *ACCURACY_RANGE)
+        accuracies = np.clip((right + PRIOR_VOTES * prior) / cast, *ACCURACY_RANGE)
         if np.abs(accuracies - earlier).max() < _TOLERANCE:
             break
     return accuracies

@@ -1,15 +1,15 @@
 """Finding and masking personal data by weak supervision (Ratner et al., 2017), without UDFs.
 
-Patterns propose spans, and regex, gazetteer and context labelers vote on each. One pass counts the
-patterns of votes, from which come the labelers' reliabilities and a span classifier. A second pass
-applies that classifier as a column expression. No text is shuffled.
+Patterns propose spans, and regex, gazetteer and context labelers vote on each. The patterns of
+votes in a bounded sample give the labelers' reliabilities and a span classifier, which is then
+applied to every text as a column expression. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import operator
 from codecs import BOM_UTF32_BE
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
-from wordtide.functions.expressions import let, literal
+from wordtide.functions.expressions import let, literal, total
 from wordtide.llm import label_model
 from wordtide.llm.frames import text_of
-from wordtide.llm.pii_labelers import KINDS, LABELERS, Kind
+from wordtide.llm.pii_labelers import KINDS, LABELERS, Kind, kinds_with
 
 # The soft label of a proposal on which every labeler abstains.
 UNSUPPORTED_CHANCE = 0.05
+TRAINING_BYTES = 128 << 20
 
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_BUCKETS = 128
@@ -39,29 +40,46 @@ _WEIGHTS = _FIRST_CONTEXT + _CONTEXT_BUCKETS
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Each labeler's estimated accuracy, and one logistic regression for each kind of proposal."""
+    """For each kind of proposal, the labelers' estimated accuracies and a logistic regression."""
 
-    accuracies: dict[str, float]
+    kinds: tuple[Kind, ...]
+    accuracies: list[dict[str, float]]
     weights: list[list[float]]
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_column: str = "text") -> SpanClassifier:
-        """Learn from every proposal in ``docs``, without labels.
-
-        A labeler has two outcomes per kind, so the histogram has at most 64 x 4 x 128 rows per
-        kind. Without any proposals, all labelers count alike.
+    def fit(
+        cls,
+        docs: DataFrame,
+        text_column: str = "text",
+        gazetteer: DataFrame | None = None,
+        training_bytes: int = TRAINING_BYTES,
+    ) -> SpanClassifier:
+        """Learn from the votes on the proposals in ``docs``, without labels.
+
+        A labeler has two outcomes per kind, or three for the shape, so the histogram has at most
+        96 x 4 x 128 rows per kind. A kind with few proposals takes the accuracies of all kinds
+        together, and without any proposals all labelers count alike.
+
+        Args:
+            gazetteer: More words for the labelers, as in ``pii_labelers.kinds_with``.
+            training_bytes: About how much text to learn from. More is sampled by content.
         """
-        proposals = docs.select(F.inline(_proposals(text_of(text_column))))
+        kinds, text = KINDS if gazetteer is None else kinds_with(gazetteer), text_of(text_column)
+        [(size,)] = docs.agg(total(F.octet_length(text))).collect()
+        sample = docs.where(F.pmod(F.xxhash64(text), F.lit(max(size, 1))) < training_bytes)
+        proposals = sample.select(F.inline(_proposals(text, kinds)))
         histogram = proposals.groupBy("votes", "source", "length", "context").count().collect()
         rows = sorted((*others, *votes) for votes, *others in histogram)
         table = np.array(rows, np.int64).reshape(-1, 4 + len(LABELERS))
         (source, length, context, counts), votes = table[:, :4].T, table[:, 4:]
-        accuracies = label_model.estimate_accuracies(votes, counts)
-        weights = [
-            _fit_kind(votes[own], length[own], context[own], counts[own], accuracies).tolist()
-            for own in (source == number for number in range(len(KINDS)))
-        ]
-        return cls(dict(zip(LABELERS, accuracies.tolist())), weights)
+
+        pooled, accuracies, weights = label_model.estimate_accuracies(votes, counts), [], []
+        for own in (source == number for number in range(len(kinds))):
+            accuracy = label_model.estimate_accuracies(votes[own], counts[own], pooled)
+            fitted = _fit_kind(votes[own], length[own], context[own], counts[own], accuracy)
+            accuracies.append(dict(zip(LABELERS, accuracy.tolist())))
+            weights.append(fitted.tolist())
+        return cls(kinds, accuracies, weights)
 
     def spans(self, text: Column) -> Column:
         """The personal data in a text, as ``(start, end, kind, base)`` by start, then kind."""
@@ -77,7 +95,7 @@ class SpanClassifier:
         def accepted(proposal: Column) -> Column:
             return let(table[proposal["source"]], lambda weights: accepts(proposal, weights))
 
-        return _outermost(F.filter(_proposals(text), accepted))
+        return _outermost(F.filter(_proposals(text, self.kinds), accepted), self.kinds)
 
 
 def find_personal_data(
@@ -139,12 +157,12 @@ def _fit_kind(
     )
 
 
-def _proposals(text: Column) -> Column:
+def _proposals(text: Column, kinds: Sequence[Kind]) -> Column:
     """The spans that all kinds propose, each with its votes and features."""
-    hints = sorted({kind.hint for kind in KINDS})
+    hints = sorted({kind.hint for kind in kinds})
 
     def cut(text: Column, hinted: Column, source: int) -> Column:
-        kind = KINDS[source]
+        kind = kinds[source]
 
         def with_gaps(spans: Column) -> Column:
             parts = {"source": F.lit(source), "spans": spans, "gaps": F.split(text, kind.pattern)}
@@ -156,27 +174,30 @@ def _proposals(text: Column) -> Column:
     def cuts(text: Column) -> Column:
         return let(
             F.array(*map(text.rlike, hints)),
-            lambda hinted: F.array(*(cut(text, hinted, source) for source in range(len(KINDS)))),
+            lambda hinted: F.array(*(cut(text, hinted, source) for source in range(len(kinds)))),
         )
 
-    return F.flatten(F.transform(F.array_compact(let(text, cuts)), _located))
+    found = F.array_compact(let(text, cuts))
+    return F.flatten(F.transform(found, lambda own: _located(own, kinds)))
 
 
-def _located(cut: Column) -> Column:
+def _located(cut: Column, kinds: Sequence[Kind]) -> Column:
     """Describe one kind's matches. Their places follow from their lengths and the gaps'."""
-    spans, gaps = cut["spans"], cut["gaps"]
+    source, spans, gaps = cut["source"], cut["spans"], cut["gaps"]
 
     def describe(end: Column, place: Column) -> Column:
         context = F.right(gaps[place], F.lit(_CONTEXT_CHARACTERS))
-        return let(context, lambda before: _proposal(cut["source"], spans[place], before, end))
+        return let(context, lambda before: _proposal(kinds, source, spans[place], before, end))
 
     steps = F.transform(spans, lambda span, place: F.length(gaps[place]) + F.length(span))
     return F.transform(_running(steps, operator.add), describe)
 
 
-def _proposal(source: Column, span: Column, before: Column, end: Column) -> Column:
+def _proposal(
+    kinds: Sequence[Kind], source: Column, span: Column, before: Column, end: Column
+) -> Column:
     def by_kind(value: Callable[[Kind], Column]) -> Column:
-        return F.coalesce(*(F.when(source == own, value(kind)) for own, kind in enumerate(KINDS)))
+        return F.coalesce(*(F.when(source == own, value(kind)) for own, kind in enumerate(kinds)))
 
     last_word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1))
     length = F.least(F.floor(F.length(span) / _LENGTH_STEP), F.lit(_LENGTH_BUCKETS - 1))
@@ -197,9 +218,9 @@ def _struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _outermost(accepted: Column) -> Column:
+def _outermost(accepted: Column, kinds: Sequence[Kind]) -> Column:
     """Drop the added spans that lie inside another span, and put the rest in order."""
-    names = F.lit([kind.name for kind in KINDS])
+    names = F.lit([kind.name for kind in kinds])
 
     def sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
         keyed = F.transform(spans, lambda span: F.struct(*keys(span), span.alias("span")))

@@ -6,12 +6,16 @@ takes linear time and constant stack on any text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from zlib import crc32
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.expressions import literal
+from wordtide.operators.lookup import fits_broadcast
+
 # Two regex labelers, two gazetteer labelers and two context labelers, in the order of their votes.
 LABELERS = ("shape", "check", "listed", "excluded", "cue", "counter_cue")
 
@@ -29,7 +33,10 @@ _GIVEN_NAMES = (
     "Mohammed|Olga|Patricia|Paul|Peter|Pierre|Priya|Richard|Robert|Sarah|Sophie|Stefan|Susan|"
     "Thomas|Ursula|Wei|William|Wolfgang"
 )
-_NOT_NAMES = "The|This|New|United|General|Public|License|Version|University|Company|Inc|Ltd"
+_NOT_NAMES = (
+    "The|This|New|United|General|Public|License|Version|University|Company|Inc|Ltd|"
+    "Airport|Bay|Bridge|Island|Mountain|Museum|River|Station|Valley"
+)
 _LEADS_A_NAME = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora|Dear|Contact|Call|Ask"
 
 # Words after which a number or a name is seldom personal.
@@ -48,6 +55,7 @@ class Kind:
         shape, check: Vote for a span that has the usual form or valid digits, and else against it.
         listed, excluded: Gazetteers that vote for, and against, a span in which they occur.
         cues: Words that vote for a span that they closely precede.
+        own_words, other_words: A caller's additions to ``listed`` and ``excluded``, in lower case.
     """
 
     name: str
@@ -59,29 +67,75 @@ class Kind:
     listed: str | None = None
     excluded: str | None = None
     cues: str = ""
+    own_words: frozenset[str] = frozenset()
+    other_words: frozenset[str] = frozenset()
 
     def is_certain(self, span: Column) -> Column:
         return self.check(span) if self.base and self.check else F.lit(self.base)
 
     def votes(self, span: Column, before: Column) -> Column:
-        """The array of the labelers' votes: 1 for personal data, -1 against, 0 for no opinion."""
+        """The array of the labelers' votes: 1 for personal data, -1 against, 0 for no opinion.
+
+        Lookalikes have the usual form too. So where the digits fail their check, form and gazetteer
+        speak for a span only if a cue announces it, as for a mistyped number.
+        """
 
         def either_way(test: Column | None) -> Column:
             return F.lit(0) if test is None else F.when(test, 1).otherwise(-1)
 
-        def if_found(text: Column, pattern: str | None, vote: int) -> Column:
-            return F.lit(0) if pattern is None else F.when(text.rlike(pattern), vote).otherwise(0)
+        def found(text: Column, pattern: str | None, words: Collection[str] = ()) -> Column:
+            matches = text.rlike(pattern) if pattern else F.lit(False)
+            return (matches | _holds_any(text, words) if words else matches).cast("int")
 
+        check = either_way(self.check(span) if self.check else None)
+        cue = found(before, _ends_with(self.cues))
+        at_most = (check + cue >= 0).cast("int") if self.check else F.lit(1)
+        shape = either_way(span.rlike(rf"^(?:{self.shape})\z") if self.shape else None)
         return F.array(
-            either_way(span.rlike(rf"^(?:{self.shape})\z") if self.shape else None),
-            either_way(self.check(span) if self.check else None),
-            if_found(span, self.listed, 1),
-            if_found(span, self.excluded, -1),
-            if_found(before, _ends_with(self.cues), 1),
-            if_found(before, rf"{_ends_with(_COUNTER_CUES)}|\p{{L}}\z", -1),
+            F.least(shape, at_most),
+            check,
+            F.least(found(span, self.listed, self.own_words), at_most),
+            -found(span, self.excluded, self.other_words),
+            cue,
+            -found(before, rf"{_ends_with(_COUNTER_CUES)}|\p{{L}}\z"),
         )
 
 
+def kinds_with(gazetteer: DataFrame) -> tuple[Kind, ...]:
+    """Extend the built-in gazetteers by a table of ``(kind, word, is_personal)``.
+
+    A word votes for or against the spans of its kind that hold it, whatever its case. The table
+    goes to every task, so it must measure small enough to be broadcast.
+    """
+    entries = gazetteer.select("kind", "is_personal", F.lower("word").alias("word")).dropna()
+    if not fits_broadcast(entries):
+        raise ValueError("The gazetteer is too large to be sent to every task")
+    lists = entries.groupBy("kind", "is_personal").agg(F.collect_set("word")).collect()
+    words = {(kind, is_personal): frozenset(own) for kind, is_personal, own in lists}
+    if unknown := {kind for kind, _ in words} - {kind.name for kind in KINDS}:
+        raise ValueError(f"Unknown kinds in the gazetteer: {', '.join(sorted(unknown))}")
+    return tuple(
+        replace(
+            kind,
+            own_words=words.get((kind.name, True), frozenset()),
+            other_words=words.get((kind.name, False), frozenset()),
+        )
+        for kind in KINDS
+    )
+
+
+def _holds_any(span: Column, words: Collection[str]) -> Column:
+    """Look a span's words up in a constant hash table, at the same cost for a list of any size."""
+    slots = [[] for _ in words]
+    for word in sorted(words):
+        slots[crc32(word.encode()) % len(slots)].append(word)
+    table = literal(slots, "array<array<string>>")
+    return F.exists(
+        F.split(F.lower(span), r"[^\p{L}\p{N}]+"),
+        lambda word: F.array_contains(table[(F.crc32(word) % len(slots)).cast("int")], word),
+    )
+
+
 def _ends_with(cues: str) -> str:
     """A cue at the end of a text, or followed only by words such as "number" and "is"."""
     fillers = "is|at|to|me|on|no|number|address|ist|est|es"
@@ -170,7 +224,8 @@ KINDS = (
     ),
     _CARD,
     _PHONE,
-    # What the four base patterns miss: addresses in words, and numbers that stand beside others.
+    # What the four base patterns miss: addresses in words, numbers beside others, and IPv6.
+    # A labeler has no say on spans that its own pattern proposes.
     replace(
         _EMAIL,
         pattern=r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?"
@@ -179,7 +234,15 @@ KINDS = (
         base=False,
         shape=None,
     ),
-    replace(_CARD, pattern=rf"(?<![\w-])(?:{_CARD.shape})(?!\w)", base=False),
+    replace(_CARD, pattern=rf"(?<![\w-])(?:{_CARD.shape})(?!\w)", base=False, shape=None),
+    Kind(
+        "ip",
+        r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
+        hint=r":\p{XDigit}{0,4}+:",
+        shape=r"(?:\w++:){7}\w++|(?:\w++:){2,6}+(?::\w++){1,5}+",
+        listed=r"^[23]\p{XDigit}{3}:",
+        cues="ip|ipv6|host|server|client",
+    ),
     replace(
         _PHONE,
         pattern=r"(?<![\w.-])(?:\+\d{1,3} )?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
