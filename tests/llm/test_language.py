@@ -1,6 +1,8 @@
 """Language identification against plain Python, and on held-out documents."""
 
 import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -68,6 +70,18 @@ def test_texts_without_letters_or_evidence_are_rejected(spark, model):
     assert by_id(keep_languages(docs, model, ["de"]), "doc_id") == [5]
 
 
+@pytest.mark.parametrize("taught", ["lang = 'en'", "true"])
+def test_gibberish_and_unlearned_languages_go_even_if_one_is_learned(spark, data_root, taught):
+    docs = queries.read_table(spark, str(data_root / "sf0.01")).where(taught)
+    learned = LanguageModel.fit(docs.where("doc_id % 2 = 0"))
+    rng = random.Random(0)
+    gibberish = " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(50))
+    strange = [gibberish, "Это русский текст", "Wszyscy ludzie rodzą się wolni i równi w godności"]
+    assert keep_languages(documents(spark, strange), learned).isEmpty()
+    held_out = docs.where("doc_id % 2 = 1")
+    assert keep_languages(held_out, learned).count() >= 0.99 * held_out.count()
+
+
 def test_without_labels_nothing_is_identified(spark):
     untaught = LanguageModel.fit(literal_rows(spark, LESSONS[3:], "lang string, text string"))
     assert by_id(identify_language(documents(spark, ["the"]), untaught), "lang_pred") == ["und"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ _WHOLE_WORD = 0
 # A language that lacks a feature is credited with this count out of the largest language's total.
 _UNSEEN_COUNT = 0.1
 _SLOTS_PER_HALVING = 16
+# Shorter n-grams occur in gibberish too, and longer ones are often new even in a known language.
+_FAMILIAR_NGRAM = 4
 _COUNTS = "lang string, size bigint, feature bigint, uses bigint"
 
 
@@ -80,8 +83,18 @@ class LanguageModel:
         """The struct ``(lang_pred, score)`` for a text that is not null."""
         return arrays.over_chunks(self._predict, "lang_pred string, score double", text)
 
-    def _predict(self, chunk: pa.Array) -> pa.Array:
+    def assess(self, text: Column) -> Column:
+        """Like :meth:`predict`, with the share of the text's words that is ``familiar`` at all.
+
+        A score only compares the learned languages, so it is high even for a text in none of them.
+        An unseen word is as familiar as the share of its four-grams that any language has.
+        """
+        result = "lang_pred string, score double, familiar double"
+        return arrays.over_chunks(partial(self._predict, assess=True), result, text)
+
+    def _predict(self, chunk: pa.Array, assess: bool = False) -> pa.Array:
         texts = chunk.to_pylist()
+        more = {"familiar": np.zeros(len(texts))} if assess else {}
         names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = np.array([any(map(str.isalpha, text)) for text in texts])
         if self.languages:
@@ -97,7 +110,18 @@ class LanguageModel:
             scores = scores / np.sqrt(np.maximum(sizes, 1))
             names[lettered] = np.array(self.languages, object)[scores.argmax(axis=0)][lettered]
             confidence[lettered] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)[lettered]
-        return arrays.struct_array(lang_pred=pa.array(names, pa.string()), score=confidence)
+            if assess:
+                known = np.bincount(owner, self._familiarity(words, examples)[codes], len(texts))
+                more["familiar"] = known / np.maximum(sizes, 1)
+        return arrays.struct_array(lang_pred=pa.array(names, pa.string()), score=confidence, **more)
+
+    def _familiarity(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        shares = np.ones(len(chosen))
+        unseen = np.flatnonzero(self._features.get_indexer(words.hashes[chosen]) < 0)
+        owner, features = _features(words, chosen[unseen], _FAMILIAR_NGRAM)
+        known = np.bincount(owner, self._features.get_indexer(features) >= 0, len(unseen))
+        shares[unseen] = known / np.maximum(np.bincount(owner, minlength=len(unseen)), 1)
+        return shares
 
     def _word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """Score some words in every language, by the mean over their longest known features."""
@@ -135,12 +159,18 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
     text_column: str = "text",
+    min_familiar: float = 0.5,
 ) -> DataFrame:
-    """Keep the rows that score over ``min_score`` in one of ``languages``, by default in any."""
+    """Keep the rows that score over ``min_score`` in one of ``languages``, by default in any.
+
+    Their words must also be familiar to ``min_familiar``, which gibberish and languages that the
+    model has not learned are not.
+    """
     held = spare_name(docs)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     accepted = F.col(held)["lang_pred"].isin(wanted) & (F.col(held)["score"] > min_score)
-    return docs.withColumn(held, model.predict(text_of(text_column))).where(accepted).drop(held)
+    accepted &= F.col(held)["familiar"] >= min_familiar
+    return docs.withColumn(held, model.assess(text_of(text_column))).where(accepted).drop(held)
 
 
 class _FeatureCounter:
