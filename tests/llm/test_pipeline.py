@@ -84,3 +84,10 @@ def test_the_last_stage_on_its_own_encodes_every_awkward_row(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_a_corpus_without_labels_or_lengths_passes_those_stages_unchanged(spark, tmp_path):
+    folder = write_corpus(tmp_path, [SAME_ID, NO_TEXT])
+    docs = queries.read_table(spark, folder).drop("n_chars")
+    for stage in (corpus_pipeline.filter_language, corpus_pipeline.mask):
+        assert stage(spark, docs, folder).collect() == docs.collect()

@@ -16,6 +16,7 @@ from wordtide.llm.frames import bytes_of, spare_name, stored
 from wordtide.llm.hamming_join import hamming_links
 from wordtide.operators.components import connected_components
 from wordtide.operators.lookup import lookup
+from wordtide.operators.sieve import Sieve
 
 SHINGLE_SEED = 42
 
@@ -76,14 +77,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    It is the row with the least id; a null id comes last, and a repeated row stays once.
+    It is the row with the least id; a null id comes last, and a repeated row stays once. A Bloom
+    filter of bounded size picks out the rows that may be in a group, and only those are shuffled.
     """
     prints = _fingerprinted(docs, id_column, text_column, shingle_words)
-    row = spare_name(docs)
-    leaders = _leaders(prints, max_distance).select(F.col("leader").alias(row)).distinct()
+    leaders, row = _leaders(prints, max_distance), spare_name(docs)
+    groups = leaders.where(~F.col("alone")).select("fingerprint")
+    grouped = lookup(prints, groups, "fingerprint", "left_semi")
+    sieve = Sieve().refined(stored(grouped.select(F.xxhash64("row").alias("fingerprint"))), 1)
+
     # With keys of exactly one type, the join reuses the shuffle that removes the repeated rows.
-    identity = _row_identity(id_column, text_column).cast(leaders.schema[row].dataType)
-    return docs.withColumn(row, identity).dropDuplicates([row]).join(leaders, row).drop(row)
+    identity = _row_identity(id_column, text_column).cast(prints.schema["row"].dataType)
+    doubtful, alone = sieve.split(docs.withColumn(row, identity), F.xxhash64(row))
+    staying, _ = sieve.split(leaders.select(F.col("leader").alias(row)), F.xxhash64(row))
+    kept = doubtful.dropDuplicates([row]).join(staying.distinct(), row)
+    return alone.union(kept.select(*map(named, alone.columns))).drop(row)
 
 
 def _row_identity(id_column: str, text_column: str) -> Column:
