@@ -7,6 +7,8 @@ judged whole, a null in a column that a stage does not read stays, and an empty
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,23 @@ from wordtide.llm.pii import mask_personal_data
 from wordtide.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from wordtide.llm.simhash import drop_near_duplicates
 
+log = logging.getLogger(__name__)
+
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are not clearly in one of them.
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are not clearly in a language of ``model``, by default a labelled one.
 
-    Null texts, those without letters and those that tie between languages go, as does everything
-    if no row has a label. A text without a label or id is judged like any other, and so is each
-    repeat of a row.
+    Gibberish, other languages, null texts, those without letters and those that tie between
+    languages go. A text without a label or id is judged like any other, and so is each repeat of a
+    row. If there is no language to judge by, all rows stay and a warning says so.
     """
-    return keep_languages(docs, LanguageModel.fit(docs))
+    model = model or LanguageModel.fit(docs)
+    if not model.languages:
+        log.warning("No text has a language label, so none is filtered by language")
+        return docs
+    return keep_languages(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +58,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and measure the texts again.
+    """Replace personal data with tags, and bring any column ``n_chars`` up to date.
 
     Every row stays, repeats included. Overlapping spans share one tag, and a null text stays null,
     with a null ``n_chars``.
     """
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return mask_personal_data(docs).withColumns(lengths)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
