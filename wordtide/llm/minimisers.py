@@ -130,7 +130,7 @@ class RepeatFinder(ABC):
         pieces = [(0, self.units(data, offsets))] if len(texts) > 1 else self._pieces(data)
         for units_before, units in pieces:
             if len(units.hashes) >= self.window:
-                yield self._passages(texts, units, units_before)
+                yield self._passages(texts, units, units_before, length)
 
     def _pieces(self, text: np.ndarray) -> Iterator[tuple[int, Units]]:
         """Cut one text's units into overlapping pieces, so that each window lies in exactly one.
@@ -151,7 +151,9 @@ class RepeatFinder(ABC):
             windows = whole - self.window + 1
             start, before, size = start + starts[windows], before + windows, _CHUNK_BYTES
 
-    def _passages(self, texts: pa.RecordBatch, units: Units, units_before: int) -> pa.RecordBatch:
+    def _passages(
+        self, texts: pa.RecordBatch, units: Units, units_before: int, length: int
+    ) -> pa.RecordBatch:
         data, offsets = arrays.flat_bytes(texts["text"])
         owner, first, windows, minimiser, recurs = super_kmers(units, self.window, length)
         starts, ends = units.starts[first], units.ends[first + windows + self.window - 2]

@@ -77,7 +77,8 @@ class Kind:
         """The array of the labelers' votes: 1 for personal data, -1 against, 0 for no opinion.
 
         Lookalikes have the usual form too. So where the digits fail their check, form and gazetteer
-        speak for a span only if a cue announces it, as for a mistyped number.
+        speak for a span only if a cue announces it, as for a mistyped number. A listed word also
+        says nothing beside an excluded one, as in the name of a river.
         """
 
         def either_way(test: Column | None) -> Column:
@@ -91,11 +92,12 @@ class Kind:
         cue = found(before, _ends_with(self.cues))
         at_most = (check + cue >= 0).cast("int") if self.check else F.lit(1)
         shape = either_way(span.rlike(rf"^(?:{self.shape})\z") if self.shape else None)
+        excluded = found(span, self.excluded, self.other_words)
         return F.array(
             F.least(shape, at_most),
             check,
-            F.least(found(span, self.listed, self.own_words), at_most),
-            -found(span, self.excluded, self.other_words),
+            F.least(found(span, self.listed, self.own_words), at_most, 1 - excluded),
+            -excluded,
             cue,
             -found(before, rf"{_ends_with(_COUNTER_CUES)}|\p{{L}}\z"),
         )

@@ -183,8 +183,8 @@ def _distrusted(trust: Column, distrust: Column, min_distrust: float) -> Column:
 def _transitions(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
     """Return ``(verdict, host, next, share, salt, salts)``: what part of its mass a host passes on.
 
-    Every host also has an edge of no share to itself. That one carries its running total, and the
-    number of ``salts`` over which its other edges are spread.
+    Every host also has an edge of no share to itself. That one carries its running total. A host's
+    edges are spread over as many salts as it needs, and ``salts`` is that number for ``next``.
     """
     along, against = (F.lit(ALLOW), "source", "target"), (F.lit(BLOCK), "target", "source")
     edges = links.select(*along).union(links.select(*against)).toDF(*_WALKER, "next")
@@ -195,9 +195,11 @@ def _transitions(links: DataFrame, seeds: DataFrame, damping: float) -> DataFram
     hosts = stored(hosts.agg(degree.alias("degree"), salts.alias("salts")))
 
     share, salt = damping / F.col("degree"), F.pmod(F.xxhash64("next"), "salts")
-    passing = lookup(edges, hosts, _WALKER).select(*edges.columns, share, salt, F.lit(None))
+    passing = lookup(edges, hosts, _WALKER).select(*edges.columns, share, salt)
+    targets = hosts.select("verdict", F.col("host").alias("next"), "salts")
+    passing = lookup(passing.toDF(*edges.columns, "share", "salt"), targets, ["verdict", "next"])
     staying = hosts.select(*_WALKER, "host", F.lit(0.0), F.lit(0), "salts")
-    return passing.union(staying).toDF(*edges.columns, "share", "salt", "salts")
+    return passing.union(staying)
 
 
 def _host_graph(pages: DataFrame, given: DataFrame | None) -> DataFrame:
