@@ -161,7 +161,7 @@ def test_the_verdicts_of_a_corpus_equal_plain_python(spark, data_root):
         scores.append(dict(zip(hosts, np.linalg.solve(np.eye(len(hosts)) - 0.85 * step.T, seeds))))
     rows = rows_of(queries.url_verdicts(spark, folder))
     for row, (*page, verdict) in zip(rows, judged, strict=True):
-        trust, distrust = (own[page[1]] for own in scores)
+        trust, distrust = (round(own[page[1]], 12) for own in scores)
         by_links = BLOCK if distrust >= 0.05 and distrust > trust else ALLOW
         assert row[:5] == (*page, verdict or by_links)
         assert row[5:] == pytest.approx((trust, distrust), abs=1e-4)
