@@ -579,7 +579,8 @@ def _collection(spark: SparkSession, args: Namespace) -> index.Collection:
 
 
 def _settings(store: Store, args: Namespace) -> IndexSettings:
-    given = {"mode": args.mode, "levels": tuple(args.levels or ()), "max_words": args.max_words}
+    given = {"mode": args.mode, "levels": tuple(args.levels or ())}
+    given |= {"max_words": args.max_words, "positions": args.positions}
     return replace(IndexSettings.of(store), **{name: given[name] for name in given if given[name]})
 
 
