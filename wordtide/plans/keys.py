@@ -62,7 +62,7 @@ class Keys:
     def _rewrite(self, table: str, new_rows: DataFrame | None) -> None:
         def changed(rows: DataFrame) -> DataFrame:
             others = self._matching(table, rows, False).to(rows.schema)
-            return others if new_rows is None else others.unionByName(new_rows)
+            return others if new_rows is None else others.union(new_rows.to(rows.schema))
 
         store, files = self._store, self._files_in(table)
         if files is None:

@@ -13,7 +13,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.runtime import shuffle_partitions
 from wordtide.sources import files
 
 BUCKETS_SETTING = "spark.wordtide.buckets"
@@ -21,8 +20,12 @@ MAX_DEFAULT_BUCKETS = 16_384
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """How many buckets a new table gets: ``spark.wordtide.buckets``, or one per partition."""
-    default = min(shuffle_partitions(spark), MAX_DEFAULT_BUCKETS)
+    """How many buckets a write gets: ``spark.wordtide.buckets``, or one per shuffle partition.
+
+    A session that sets neither gets one per core, since small buckets are never coalesced.
+    """
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None)
+    default = min(int(tasks or spark.sparkContext.defaultParallelism), MAX_DEFAULT_BUCKETS)
     return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
 
