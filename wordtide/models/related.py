@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.matrices import from_matrix, sum_of_matrices, unit_rows
-from wordtide.operators.neighbours import PROBES, nearest_neighbours
+from wordtide.operators.neighbours import TARGET_RECALL, calibrated_neighbours
 from wordtide.runtime import materialize, ship_with_tasks
 from wordtide.studies.phrases import word_pairs
 
@@ -21,6 +22,8 @@ ship_with_tasks(__name__)
 # Contexts are hashed into this many features before the main directions are found.
 HASHED_FEATURES = 512
 
+_log = logging.getLogger(__name__)
+
 
 def word_vectors(corpus: Corpus, dimensions: int = 64) -> DataFrame:
     """Return ``(word, uses, vector)`` for every word, with unit vectors close for words used alike.
@@ -46,19 +49,21 @@ def word_vectors(corpus: Corpus, dimensions: int = 64) -> DataFrame:
 
 
 def related_words(
-    vectors: DataFrame, limit: int = 10, min_uses: int = 10, probes: int = PROBES
+    vectors: DataFrame, limit: int = 10, min_uses: int = 10, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
     """Return ``(word, place, related_word, similarity)``: every word's nearest others by cosine.
 
     Only words with ``min_uses`` are suggested, since a rarer one hardly widens a search. Of words
     that differ only in case, the commonest stands for all, as a collation reaches the others.
-    ``probes`` is as in :func:`nearest_neighbours`, and ``vectors`` is read several times.
+    The search measures and logs what share of the truly nearest it finds, and widens until that
+    reaches ``target_recall``; at 1 it is exact. ``vectors`` is read several times.
     """
     named = vectors.withColumnRenamed("word", "name")
     spellings = named.where(F.col("uses") >= min_uses).groupBy(F.lower("name"))
     usual = spellings.agg(F.max(F.struct("uses", "name", "vector")).alias("usual"))
-    found = nearest_neighbours(named, materialize(usual.select("usual.*")), limit, probes=probes)
-    return found.toDF("word", "place", "related_word", "similarity")
+    found = calibrated_neighbours(named, materialize(usual.select("usual.*")), limit, target_recall)
+    _log.info("Probing %d of %d cells at recall %.3f", found.probes, found.cells, found.recall)
+    return found.neighbours.toDF("word", "place", "related_word", "similarity")
 
 
 def _hashed_profiles(corpus: Corpus) -> DataFrame:

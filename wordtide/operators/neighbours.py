@@ -1,9 +1,10 @@
-"""Exact nearest neighbours among unit vectors.
+"""Nearest neighbours among unit vectors, exactly or at a measured recall.
 
-The sphere is divided into cells by a few passes of k-means. A vector is compared with the members
-of the cells whose centres are nearest to it, and then with those of every other cell that reaches
-near enough to hold a better neighbour. Only the cells' centres, radii and sizes leave the
-executors. Where the vectors form no tight groups, few cells can be ruled out.
+The sphere is divided into cells by a few passes of k-means, and a vector is compared with the
+members of the cells whose centres are nearest to it. The exact search goes on to every other cell
+that could hold a better neighbour, which is nearly all of them unless the vectors form tight
+groups. The calibrated search measures instead how many cells a given recall needs. Only the cells'
+centres, radii and sizes leave the executors.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import literal
+from wordtide.operators.lookup import lookup
 from wordtide.operators.matrices import from_matrix, sum_of_matrices, to_matrix, unit_rows
 from wordtide.runtime import materialize, ship_with_tasks
 
@@ -25,6 +28,10 @@ ship_with_tasks(__name__)
 
 CELL_SIZE = 1000
 PROBES = 12
+TARGET_RECALL = 0.95
+
+# One asked name in this many is compared with all candidates, to measure the recall.
+CALIBRATION_STRIDE = 50
 
 _PASSES = 3
 _ASKERS_PER_TASK = 20_000
@@ -35,6 +42,15 @@ _BELOW_ANY_COSINE = -2.0
 _MARGIN = 1e-5
 
 
+class CalibratedSearch(NamedTuple):
+    """Neighbours from the nearest ``probes`` of all ``cells``, and the recall measured for that."""
+
+    neighbours: DataFrame
+    probes: int
+    cells: int
+    recall: float
+
+
 def nearest_neighbours(
     asked: DataFrame,
     candidates: DataFrame,
@@ -48,9 +64,7 @@ def nearest_neighbours(
     search begins in its ``probes`` nearest cells of about ``cell_size`` candidates; these two only
     affect the cost and the choice among equally near names. Both tables are read several times.
     """
-    [(count, width)] = candidates.agg(F.count("*"), F.max(F.size("vector"))).collect()
-    centres = _centres(candidates.select("vector"), math.ceil(count / cell_size), width or 1)
-    members = _per_cell(_with_cells(candidates, centres, 1))
+    count, centres, members = _index(candidates, cell_size)
     askers = _with_cells(asked.where(F.lit(count > 0)), centres, probes).drop("angle")
     search = partial(_search, members.drop("angle"), len(centres), cell_size, limit)
     best = _best(search(askers.withColumn("floor", F.lit(_BELOW_ANY_COSINE))), limit)
@@ -60,7 +74,57 @@ def nearest_neighbours(
         askers = askers.join(floors, "name", "left").fillna(_BELOW_ANY_COSINE, "floor")
         further = _with_cells_in_reach(askers, centres, _radii(members, len(centres)))
         best = _best(best.union(search(further)), limit)
+    return _placed(best)
+
+
+def calibrated_neighbours(
+    asked: DataFrame,
+    candidates: DataFrame,
+    limit: int,
+    target_recall: float = TARGET_RECALL,
+    cell_size: int = CELL_SIZE,
+) -> CalibratedSearch:
+    """Like :func:`nearest_neighbours`, but probe only as many cells as ``target_recall`` needs.
+
+    Every ``CALIBRATION_STRIDE``-th name, by hash, is searched in all cells. The places of its true
+    neighbours' cells in its own order of cells give the recall of every number of probes at once.
+    Where those names are too few to vouch for the target, all cells are probed.
+    """
+    if not 0 < target_recall <= 1:
+        raise ValueError("target_recall must be above 0 and at most 1")
+    count, centres, members = _index(candidates, cell_size)
+    asked, cells = asked.where(F.lit(count > 0)), len(centres)
+
+    def search(askers: DataFrame) -> DataFrame:
+        askers = askers.drop("angle").withColumn("floor", F.lit(_BELOW_ANY_COSINE))
+        found = _search(members.drop("angle"), cells, cell_size, limit, askers)
+        return _placed(_best(found, limit))
+
+    probes, recall = cells, 1.0
+    if cells > 1:
+        drawn = asked.where(F.xxhash64("name") % CALIBRATION_STRIDE == 0)
+        testers = _with_cells(drawn, centres, cells)
+        homes = members.select(F.col("name").alias("neighbour"), "cell")
+        truth = lookup(search(testers), homes, "neighbour").groupBy("name")
+        truth = truth.agg(F.collect_list("cell").alias("homes")).join(testers, "name")
+        needed = F.transform("homes", lambda home: F.array_position("cells", home))
+        hits = dict(truth.select(F.explode(needed)).groupBy("col").count().collect())
+        found = np.cumsum([hits.get(place, 0) for place in range(cells + 1)])
+        # Counting one more tester as wholly missed keeps a lucky few from deciding.
+        [enough] = np.nonzero(found >= target_recall * (found[-1] + limit))
+        if len(enough):
+            probes, recall = int(enough[0]), float(found[enough[0]] / found[-1])
+    return CalibratedSearch(search(_with_cells(asked, centres, probes)), probes, cells, recall)
+
+
+def _index(candidates: DataFrame, cell_size: int) -> tuple[int, np.ndarray, DataFrame]:
+    """The number of candidates, the centres of the cells, and each candidate with its ``cell``."""
+    [(count, width)] = candidates.agg(F.count("*"), F.max(F.size("vector"))).collect()
+    centres = _centres(candidates.select("vector"), math.ceil(count / cell_size), width or 1)
+    return count, centres, _per_cell(_with_cells(candidates, centres, 1))
+
 
+def _placed(best: DataFrame) -> DataFrame:
     placed = best.select("name", F.posexplode("nearest"))
     similarity = (-F.col("col.distance")).alias("similarity")
     return placed.select("name", (F.col("pos") + 1).alias("place"), "col.neighbour", similarity)
@@ -110,11 +174,12 @@ def _sum_per_cell(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add the ``count`` nearest ``cells``, and the ``angle`` to the centre of the nearest."""
+    """Add the ``count`` nearest ``cells`` in order, and the ``angle`` to the first one's centre."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             cells, cosines = _highest_products(_directions(batch), centres, count)
+            cells = np.take_along_axis(cells, np.argsort(-cosines, axis=1), axis=1)
             angles = pa.array(_angles(cosines.max(axis=1)))
             yield batch.append_column("cells", from_matrix(cells)).append_column("angle", angles)
 
