@@ -11,14 +11,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.expressions import is_among, literal
+from wordtide.functions.expressions import is_among, literal, total
 from wordtide.functions.tokens import starts_with_letter
 from wordtide.operators.corpus import Corpus
 from wordtide.operators.lookup import lookup
-from wordtide.operators.matrices import from_matrix, sum_of_matrices
+from wordtide.operators.matrices import collect_sum, from_matrix
 from wordtide.operators.ranking import number_rows
 from wordtide.runtime import materialize, ship_with_tasks
 
@@ -61,20 +62,23 @@ def topic_trends(
     )
 
     uses = np.random.default_rng(_SEED).gamma(100, 0.01, (features.count(), topics))
+    [(entries,)] = bags.agg(total(F.size("bag"))).collect()
+    share = bags.sparkSession.sparkContext.broadcast
     for _ in range(steps if len(uses) else 0):
-        summarize = partial(_expected_uses, _word_weights(uses))
-        cells = sum_of_matrices(bags.select("bag"), summarize, _entries).toArrow()
-        uses.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+        weights = share(_word_weights(uses))
+        summarize = partial(_expected_uses, weights)
+        uses = collect_sum(bags.select("bag"), summarize, _entries, entries).reshape(uses.shape)
+        weights.destroy()
 
-    totals = _topic_totals(_with_mixtures(bags, _word_weights(uses)), corpus.lengths(by), by)
+    totals = _topic_totals(_with_mixtures(bags, share(_word_weights(uses))), corpus.lengths(by), by)
     name = F.get(literal(_names(uses, features), "array<string>"), F.col("topic_id") - 1)
     return totals.select("topic_id", name.alias("top_words"), by, "texts", "share")
 
 
-def _with_mixtures(bags: DataFrame, weights: np.ndarray) -> DataFrame:
+def _with_mixtures(bags: DataFrame, weights: Broadcast[np.ndarray]) -> DataFrame:
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            parts = _infer(weights, _entries(batch["bag"]))[0].astype(float)
+            parts = _infer(weights.value, _entries(batch["bag"]))[0].astype(float)
             mixtures = from_matrix(parts / parts.sum(axis=1, keepdims=True))
             yield batch.drop_columns("bag").append_column("mixture", mixtures)
 
@@ -125,7 +129,8 @@ def _infer(weights: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.nda
     return parts, shares
 
 
-def _expected_uses(weights: np.ndarray, entries: np.ndarray) -> np.ndarray:
+def _expected_uses(model: Broadcast[np.ndarray], entries: np.ndarray) -> np.ndarray:
+    weights = model.value
     features, shares = entries[:, 1].copy(), _infer(weights, entries)[1]
     return np.column_stack([np.bincount(features, topic, len(weights)) for topic in shares.T])
 

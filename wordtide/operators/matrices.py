@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.runtime import ship_with_tasks
+from wordtide.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 _CELLS_PER_ROW = 32
 _CELLS_PER_SUMMARY = 2_000_000
 _PARTITIONS_PER_TASK = 256
+_NUMBERS_PER_TASK = 1 << 28
 
 
 def to_matrix(column: pa.ListArray) -> np.ndarray:
@@ -39,15 +40,45 @@ def sum_of_matrices(
     vectors: DataFrame,
     summarize: Callable[[np.ndarray], np.ndarray],
     as_matrix: Callable[[pa.ListArray], np.ndarray] = to_matrix,
+    numbers: int = 0,
 ) -> DataFrame:
     """Add up ``summarize(rows)`` over all batches of a table with one array column.
 
-    Returns ``(cell, value)``, the cells in row-major order. There is one task per core, or per many
-    partitions, and each hands on one running sum. So the shuffle stays far below the input.
+    Returns ``(cell, value)``, the cells in row-major order. Partitions are joined into few tasks,
+    and each hands on one running sum, so the shuffle stays far below the input. Given about how
+    many ``numbers`` the column holds, the tasks multiply with it, and a lost one is soon redone.
     """
+    return (
+        _summed_blocks(vectors, summarize, as_matrix, numbers)
+        .select("start", F.posexplode("values").alias("place", "value"))
+        .select((F.col("start") + F.col("place")).alias("cell"), "value")
+        .dropna()
+    )
+
+
+def collect_sum(
+    vectors: DataFrame,
+    summarize: Callable[[np.ndarray], np.ndarray],
+    as_matrix: Callable[[pa.ListArray], np.ndarray] = to_matrix,
+    numbers: int = 0,
+) -> np.ndarray:
+    """Fetch the cells of :func:`sum_of_matrices` in blocks, as a flat array; no rows, no cells."""
+    blocks = _summed_blocks(vectors, summarize, as_matrix, numbers).toArrow().sort_by("start")
+    return blocks["values"].combine_chunks().flatten().drop_null().to_numpy()
+
+
+def _summed_blocks(
+    vectors: DataFrame,
+    summarize: Callable[[np.ndarray], np.ndarray],
+    as_matrix: Callable[[pa.ListArray], np.ndarray],
+    numbers: int,
+) -> DataFrame:
     spark = vectors.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, partitions // _PARTITIONS_PER_TASK)
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        shuffle_partitions(spark) // _PARTITIONS_PER_TASK,
+        numbers // _NUMBERS_PER_TASK,
+    )
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrices = (as_matrix(batch.column(0)) for batch in batches if len(batch))
@@ -63,9 +94,6 @@ def sum_of_matrices(
         .mapInArrow(accumulate, "start int, values array<double>")
         .groupBy("start")
         .agg(F.array(*sums).alias("values"))
-        .select("start", F.posexplode("values").alias("place", "value"))
-        .select((F.col("start") + F.col("place")).alias("cell"), "value")
-        .dropna()
     )
 
 

@@ -90,7 +90,8 @@ def phrase_sketch(documents: DataFrame, longest: int = max(LEVELS)) -> DataFrame
     """Summarize all runs up to a length as a fixed-size count-min sketch of ``(cell, uses)``."""
     windows = token_windows(documents.select(_token_hashes(F.col("tokens"))), longest)
     hashes = [F.zeroifnull(_run_hash(n)) for n in range(1, longest + 1)]
-    cells = sum_of_matrices(windows.select(F.array(*hashes)), _count_into_cells)
+    [(runs,)] = documents.agg(longest * total(F.size("tokens"))).collect()
+    cells = sum_of_matrices(windows.select(F.array(*hashes)), _count_into_cells, numbers=runs)
     return cells.select("cell", F.col("value").cast("long").alias("uses")).where("uses > 0")
 
 
