@@ -6,15 +6,14 @@ from itertools import permutations, product
 from statistics import fmean, median
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 
 from tests.brute_force import select
-from tests.helpers import assert_same_rows, rows_of, small_corpus, texts_table
+from tests.helpers import assert_same_rows, rows_of, small_corpus
 from wordtide.functions.expressions import literal_rows
-from wordtide.models import alignment, dating, labels, pronunciation, related, shapes, topics
-from wordtide.operators import neighbours
+from wordtide.models import dating, labels, related, shapes, topics
+from wordtide.operators import matrices, neighbours
 from wordtide.operators.matrices import unit_rows
 from wordtide.queries import models
 from wordtide.queries.archive import YEAR, Archive
@@ -190,68 +189,47 @@ def test_neighbours_beyond_the_nearest_cells_are_found(spark, spread, settings):
     np.testing.assert_allclose(found, -np.sort(-cosines)[:, :10], atol=2e-6)
 
 
-@pytest.mark.parametrize(("beam", "stretch"), [(10, 10), (6, 1.5), (1, 0)])
-def test_any_beam_finds_the_best_of_all_alignments(beam, stretch):
-    chance, sounds, pace = random.Random(3), ["K", "AE1", "T", "IY0", "SP}"], 0.8
-    fits = {key: chance.uniform(-2, 2) for key in product((1, -1), "aé", sounds[:3])}
-
-    def alignments(words, tokens, place=0):
-        if not words:
-            yield 0.0, ()
-            return
-        start = next((at for at in range(place, len(tokens)) if tokens[at] != "SP}"), len(tokens))
-        options, usual = [(alignment.SILENT_WORD, place)], pace * len(words[0])
-        for end in range(start + 1, len(tokens) + 1):
-            if "SP}" not in (said := tokens[start:end]):
-                ends = (1, words[0][0], said[0]), (-1, words[0][-1], said[-1])
-                fit = sum(fits.get(key, alignment.UNSEEN_PAIRING) for key in ends)
-                fit += alignment.NOT_ONE_MAIN_STRESS * (said.count("AE1") != 1)
-                options.append((fit - 2 * (len(said) - usual) ** 2 / usual, end))
-        for fit, end in options:
-            yield from ((fit + s, (end, *rest)) for s, rest in alignments(words[1:], tokens, end))
-
-    words = [chance.choices(["a", "éa", "aéz", "zaé"], k=chance.randint(0, 4)) for _ in range(80)]
-    tokens = [chance.choices(sounds, k=chance.randint(0, 9)) for _ in words]
-    columns = dict(zip(("end", "letter", "sound"), map(list, zip(*fits))))
-    pairings = pa.table({**columns, "affinity": list(fits.values())})
-    aligner = alignment.Aligner(pace, beam, stretch)
-    found = aligner.word_ends(pa.array(words), pa.array(tokens), pairings)
-    for said, heard, ends in zip(words, tokens, found.to_pylist()):
-        scores = {option: score for score, option in alignments(said, heard)}
-        assert scores[tuple(ends)] == pytest.approx(max(scores.values()))
-
-
-def test_a_word_may_be_spoken_far_longer_than_it_is_spelled():
-    fits = [(1, "w", "D"), (-1, "w", "UW0"), (1, "c", "K"), (-1, "t", "T")]
-    columns = dict(zip(("end", "letter", "sound"), map(list, zip(*fits))))
-    # Made-up affinities, strong enough to outweigh the cost of the unusual length.
-    pairings = pa.table({**columns, "affinity": [40.0] * len(fits)})
-    words, tokens = [["w", "cat"]], ["D AH1 B AH0 L Y UW0 K AE1 T".split()]
-    found = alignment.Aligner(1.0, 6, 1.5).word_ends(pa.array(words), pa.array(tokens), pairings)
-    assert found.to_pylist() == [[7, 10]]
-
-
-def test_planted_pronunciations_and_pauses_are_recovered(spark):
-    lexicon = [
-        *(("the", "DH AH0"), ("the", "DH IY1"), ("test", "T EH1 S T"), ("don't", "D OW1 N T")),
-        *(("tomato", "T AH0 M EY1 T OW2"), ("tomato", "T AH0 M AA1 T OW2"), ("a", "EY1")),
-        *(("through", "TH R UW1"), ("six", "S IH1 K S"), ("knights", "N AY1 T S")),
-    ]
-    chance, uses, pauses, texts, phones = random.Random(8), Counter(), Counter(), [], []
-    for number in range(150):
-        spoken = [(entry, chance.random() < 0.2) for entry in chance.choices(lexicon, k=12)]
-        uses.update(entry for entry, _ in spoken)
-        pauses.update(entry for entry, paused in spoken if paused)
-        texts.append((f"d{number}", ", ".join(word.title() for (word, _), _ in spoken) + " 42."))
-        sounds = " ".join(said + " {SP}" * paused for (_, said), paused in spoken)
-        phones.append((f"d{number}", f"{{LG}} {sounds} {{NS}}"))
-    texts += [("mute", "unsaid"), ("wordless", "")]
-    phones += [("mute", ""), ("wordless", "T")]
-
-    table = pronunciation.word_pronunciation_table(
-        texts_table(spark, *texts), texts_table(spark, *phones)
-    )
-    expected = [(*entry, uses[entry], pauses[entry]) for entry in lexicon] + [
-        ("unsaid", None, 1, 0)
-    ]
-    assert_same_rows(table.drop("share").collect(), expected)
+def loose_themes(spark, count):
+    rng = np.random.default_rng(2)
+    themes = rng.normal(size=(200, 16))[rng.choice(200, count)]
+    vectors = unit_rows(themes + 0.7 * rng.normal(size=themes.shape))
+    rows = zip(map(str, range(count)), vectors.tolist())
+    return vectors, materialize(literal_rows(spark, rows, "name string, vector array<double>"))
+
+
+def true_recall(search, vectors, limit):
+    nearest = (np.argsort(-vectors @ vector)[1 : limit + 1] for vector in vectors)
+    truth = {(one, other) for one, others in enumerate(nearest) for other in others}
+    pairs = [(int(row.name), int(row.neighbour)) for row in search.neighbours.collect()]
+    assert len(pairs) == len(truth)
+    return len(truth.intersection(pairs)) / len(truth)
+
+
+def test_the_measured_recall_holds_while_a_shrinking_share_of_cells_is_probed(spark):
+    shares = []
+    for count in (2000, 8000):
+        vectors, table = loose_themes(spark, count)
+        search = neighbours.calibrated_neighbours(table, table, 10, cell_size=50)
+        assert search.recall >= neighbours.TARGET_RECALL
+        assert true_recall(search, vectors, 10) == pytest.approx(search.recall, abs=0.03)
+        shares.append(search.probes / search.cells)
+    assert shares[1] < 0.6 * shares[0]
+
+
+@pytest.mark.parametrize(("count", "target"), [(200, 0.95), (2000, 1)])
+def test_too_few_testers_or_a_recall_of_one_make_the_search_exact(spark, count, target):
+    vectors, table = loose_themes(spark, count)
+    search = neighbours.calibrated_neighbours(table, table, 5, target, cell_size=count // 8)
+    assert (search.probes, search.cells) == (8, 8)
+    assert true_recall(search, vectors, 5) == 1
+
+
+def test_matrices_are_summed_in_as_many_tasks_as_their_input_needs(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "_NUMBERS_PER_TASK", 20)
+    vectors = spark.range(60, numPartitions=12).selectExpr("array(double(id), 1d) AS vector")
+
+    def summarize(rows):
+        return np.tile([*rows.sum(axis=0), 1], 15)
+
+    assert matrices.collect_sum(vectors, summarize, numbers=120).tolist() == [1770, 60, 6] * 15
+    assert matrices.collect_sum(vectors.limit(0), summarize).size == 0

@@ -1,14 +1,10 @@
-"""Finding where each word ends in a sequence of sounds, for many recordings at once."""
+"""Finding where each word ends among the sounds, for a block of short pieces of recordings."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
 from wordtide.runtime import ship_with_tasks
 
@@ -18,224 +14,96 @@ ship_with_tasks(__name__)
 UNSEEN_PAIRING = -3.0
 NOT_ONE_MAIN_STRESS = -3.0
 SILENT_WORD = -6.0
-
-# More than rounding can move the score of an alignment.
-_MARGIN = 1e-3
+UNUSED_SOUND = -20.0
 
 
-@dataclass(frozen=True)
-class Aligner:
-    """Finds the best of all alignments of each recording.
+def word_ends(pieces: pa.Table, pairings: pa.Table, pace: float, allowance: float = 30) -> pa.Table:
+    """Add ``ends``: where in a piece's ``tokens`` its best alignment ends each of its ``words``.
 
     A word is likely to have about ``pace`` sounds per letter, exactly one main stress, and first
-    and last sounds that suit its letters. Pauses and noises fall only between words.
+    and last sounds that suit its letters. Pauses and noises fall only between words, and sounds
+    left over at the end cost something only if the piece is ``anchored``. Rows may change places.
 
-    A beam search makes a first guess. The full search then leaves out only what cannot reach the
-    score of that guess, so ``beam`` and ``stretch`` affect the time taken but not the result.
-
-    Attributes:
-        beam: How many partial alignments of a recording stay open in the first guess.
-        stretch: There, a word may have up to this many times its expected sounds, and two more.
+    Args:
+        pairings: The ``affinity`` of a ``sound`` to a word's first (``end`` 1) or last ``letter``.
+        allowance: What one word's length may cost in a first search. A piece that falls further
+            short of a perfect fit is searched again with enough, so this affects only the time.
     """
+    pieces = pieces.take(np.argsort(-pc.list_value_length(pieces["words"]).to_numpy()))
+    ends, shortfall = _search(pieces, pairings, pace, np.full(len(pieces), allowance))
+    proven = pieces.append_column("ends", ends).filter(shortfall <= allowance)
+    if doubtful := pieces.filter(shortfall > allowance):
+        ends, _ = _search(doubtful, pairings, pace, shortfall[shortfall > allowance])
+        return pa.concat_tables([proven, doubtful.append_column("ends", ends)])
+    return proven
 
-    pace: float
-    beam: int
-    stretch: float
-
-    def word_ends(self, words: pa.ListArray, tokens: pa.ListArray, pairings: pa.Table) -> pa.Array:
-        """For each recording, the place in its ``tokens`` at which each of its ``words`` ends.
-
-        ``pairings`` has the ``affinity`` of a ``sound`` to a word's first (``end`` 1) or last (-1)
-        ``letter``.
-        """
-        sounds, spelled = _Sounds(tokens), words.flatten()
-        opening, closing = (_Affinities(pairings, end, spelled, sounds.names) for end in (1, -1))
-        expected = self.pace * pc.utf8_length(spelled).to_numpy()
-        counts = words.value_lengths().to_numpy()
-        floors = self._guess(sounds, counts, expected, opening, closing) - _MARGIN
-
-        offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-        ends = np.zeros(len(spelled), np.int32)
-        for recording, floor in enumerate(floors):
-            own, places = np.arange(*offsets[recording : recording + 2]), sounds.heard(recording)
-            if len(own) and len(places):
-                kinds, codes = np.unique(sounds.codes[places], return_inverse=True)
-                fits = (side(own[:, None], kinds) for side in (opening, closing))
-                used = _best_alignment(sounds, places, codes, expected[own], *fits, floor)
-                ends[own] = np.append(0, places + 1 - sounds.firsts[recording])[used]
-        return pa.ListArray.from_arrays(offsets, ends)
-
-    def _guess(
-        self,
-        sounds: _Sounds,
-        counts: np.ndarray,
-        expected: np.ndarray,
-        opening: _Affinities,
-        closing: _Affinities,
-    ) -> np.ndarray:
-        """The score of one alignment of each recording. All advance by one word at each step."""
-        longest = np.ceil(self.stretch * expected + 2).astype(np.int64)
-        first_words = np.cumsum(counts) - counts
-
-        places, scores, reached = sounds.firsts, np.zeros(len(counts)), np.zeros(len(counts))
-        for step in range(counts.max(initial=0)):
-            states = np.flatnonzero(counts[sounds.owner[places]] > step)
-            start = sounds.next[places[states]]
-            word = first_words[sounds.owner[start]] + step
-            options = np.minimum(sounds.room[start], longest[word]) + 1
-            size = _places_in_runs(options)
-            states, word, start = (np.repeat(values, options) for values in (states, word, start))
-
-            end, usual = start + size, expected[word]
-            fit = opening(word, sounds.codes[start]) + closing(word, sounds.codes[end - 1])
-            fit += NOT_ONE_MAIN_STRESS * (sounds.stresses[end] - sounds.stresses[start] != 1)
-            fit += _length_fit(size, usual)
-            totals = scores[states] + np.where(size > 0, fit, SILENT_WORD)
-            end = np.where(size > 0, end, places[states])
-            best = self._best(sounds.owner[end], end, totals)
-            places, scores = end[best], totals[best]
-            leaders = _run_starts(sounds.owner[places])
-            reached[sounds.owner[places[leaders]]] = scores[leaders]
-        return reached
-
-    def _best(self, owner: np.ndarray, ends: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Keep the best way to each place, and of those each recording's beam, best first."""
-        by_place = np.lexsort((-totals, ends))
-        ways = by_place[_run_starts(ends[by_place])]
-        ways = ways[np.lexsort((-totals[ways], owner[ways]))]
-        sizes = np.diff(_run_starts(owner[ways]), append=len(ways))
-        return ways[_places_in_runs(sizes) < self.beam]
-
-
-class _Sounds:
-    """The tokens of some recordings as numbers, end to end, each recording closed by one more mark.
-
-    For each place, ``next`` is the first sound from there on or else the recording's end, ``room``
-    counts the sounds before the next mark, and ``stresses`` the main stresses so far.
-    """
 
-    def __init__(self, tokens: pa.ListArray) -> None:
-        coded, sizes = tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
-        self.names = coded.dictionary
-        self.codes = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(self.names))
-        self.owner = np.repeat(np.arange(len(sizes)), sizes + 1)
-        self.firsts = np.cumsum(sizes + 1) - sizes - 1
-
-        def ending_in(suffix: str) -> np.ndarray:
-            found = pc.ends_with(self.names, suffix).to_numpy(zero_copy_only=False)
-            return np.append(found, False)[self.codes]
-
-        def next_where(wanted: np.ndarray) -> np.ndarray:
-            return np.minimum.accumulate(np.where(wanted, places, len(places))[::-1])[::-1]
-
-        places = np.arange(len(self.codes))
-        closes, mark = self.codes == len(self.names), ending_in("}")
-        self.next, self.room = next_where(~mark), next_where(mark | closes) - places
-        self.stresses = np.append(0, np.cumsum(ending_in("1")))
-        self._lasts = self.firsts + sizes
-
-    def heard(self, recording: int) -> np.ndarray:
-        """The places of a recording's sounds, without its marks."""
-        first = self.firsts[recording]
-        return first + np.flatnonzero(self.room[first : self._lasts[recording]])
-
-    def stress_fits(self, places: np.ndarray, longest: int) -> np.ndarray:
-        """By size, and by how many of ``places`` are used after it, how a word's stresses fit.
-
-        A word that would span a mark has minus infinity.
-        """
-        fits = np.full((longest + 1, len(places) + 1), -np.inf)
-        room, before, after = self.room[places], self.stresses[places], self.stresses[places + 1]
-        for size in range(1, longest + 1):
-            starts = len(places) - size + 1
-            fit = NOT_ONE_MAIN_STRESS * (after[size - 1 :] - before[:starts] != 1)
-            fits[size, size:] = np.where(room[:starts] >= size, fit, -np.inf)
-        return fits
-
-
-class _Affinities:
-    """Looks up how well sounds suit the letter at one end of words, both given by number."""
-
-    def __init__(self, pairings: pa.Table, end: int, words: pa.Array, sounds: pa.Array) -> None:
-        bounds = (0, 1) if end == 1 else (-1,)
-        letters = pc.utf8_slice_codeunits(words, *bounds).dictionary_encode()
-        stride = len(sounds) + 1
-        own = pairings.filter(pc.field("end") == end)
-        rows = pc.multiply(pc.index_in(own["letter"], letters.dictionary).cast(pa.int64()), stride)
-        keyed = own.append_column("key", pc.add(rows, pc.index_in(own["sound"], sounds)))
-        keyed = keyed.drop_null().sort_by("key")
-        self._rows = letters.indices.to_numpy().astype(np.int64) * stride
-        self._keys = np.append(keyed["key"].to_numpy(), np.iinfo(np.int64).max)
-        self._values = np.append(keyed["affinity"].to_numpy(), UNSEEN_PAIRING)
-
-    def __call__(self, words: np.ndarray, sounds: np.ndarray) -> np.ndarray:
-        keys = self._rows[words] + sounds
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._values[places], UNSEEN_PAIRING)
-
-
-def _best_alignment(
-    sounds: _Sounds,
-    places: np.ndarray,
-    codes: np.ndarray,
-    expected: np.ndarray,
-    opening: np.ndarray,
-    closing: np.ndarray,
-    floor: float,
-) -> list[int]:
-    """How many of a recording's sounds are used after each word, by dynamic programming.
-
-    ``opening`` and ``closing`` hold affinities by word and by the ``codes`` of the sounds at
-    ``places``. Some alignment must score above ``floor``. A partial one is given up only if it
-    would stay below that even with a perfect fit of every later word.
+def _search(
+    pieces: pa.Table, pairings: pa.Table, pace: float, allowances: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Dynamic programming over pieces of falling length, which all advance by one word at a step.
+
+    A state is the start of a piece or the place after one of its sounds.
     """
-    best_closing = closing.max(axis=1)
-    best_length = _length_fit(np.maximum(expected.round(), 1), expected)
-    perfect = np.maximum(opening.max(axis=1) + best_closing + best_length, SILENT_WORD)
-    needed = floor - (perfect.sum() - perfect.cumsum())
-    affordable = _longest_word(expected.max(), perfect.sum() - floor - best_length.min())
-    widest = min(int(sounds.room[places].max()), affordable)
-    stress_fits, all_sizes = sounds.stress_fits(places, widest), np.arange(widest + 1)[:, None]
-    following, preceding = np.append(codes, 0), np.append(0, codes)
-
-    # The scores are those of the best ways to use ``low`` sounds, one more, and so on.
-    low, scores, trail = 0, np.zeros(1), []
-    for word, usual in enumerate(expected.tolist()):
-        opened = scores + opening[word][following[low : low + len(scores)]]
-        spare = opened.max() + best_closing[word] - needed[word]
-        longest = min(widest, _longest_word(usual, spare))
-        high = min(low + len(scores) + longest, len(places) + 1)
-        padded = np.full(longest + high - low, -np.inf)
-        padded[longest : longest + len(scores)] = opened
-
-        totals = sliding_window_view(padded, high - low)[::-1] + closing[word][preceding[low:high]]
-        totals += stress_fits[: longest + 1, low:high]
-        totals += _length_fit(all_sizes[: longest + 1], usual)
-        totals[0, : len(scores)] = scores + SILENT_WORD
-        best = totals.max(axis=0)
-        [hopeful] = (best >= needed[word]).nonzero()
-        kept = slice(int(hopeful[0]), int(hopeful[-1]) + 1)
-        low, scores = low + kept.start, best[kept]
-        trail.append((low, totals[:, kept].argmax(axis=0).astype(np.min_scalar_type(longest))))
-
-    used = [low + int(scores.argmax())]
-    for low, sizes in reversed(trail[1:]):
-        used.append(used[-1] - int(sizes[used[-1] - low]))
-    return used[::-1]
-
-
-def _length_fit(size: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
-    return -2 * (size - usual) ** 2 / usual
-
-
-def _longest_word(usual: float, spare: float) -> int:
-    """The most sounds that a word can have if its length may cost no more than ``spare``."""
-    return int(usual + math.sqrt(max(spare, 0) * usual / 2))
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(values, prepend=-1))
-
-
-def _places_in_runs(sizes: np.ndarray) -> np.ndarray:
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    words, tokens = (pieces[name].combine_chunks() for name in ("words", "tokens"))
+    spelled, counts = words.flatten(), words.value_lengths().to_numpy()
+    sounds, owner, place, heard, run, stresses = _states(tokens)
+    initial, opening = _fits(pairings, 1, spelled, sounds)
+    final, closing = _fits(pairings, -1, spelled, sounds)
+    expected, upcoming = pace * pc.utf8_length(spelled).to_numpy(), np.roll(heard, -1)
+    offsets = np.append(0, counts.cumsum()).astype(np.int32)
+    bounds = np.searchsorted(owner, np.arange(len(pieces) + 1))
+
+    scores, trail = np.where(place == 0, 0.0, -np.inf), []
+    for step, active in enumerate(np.searchsorted(-counts, -np.arange(counts[0]))):
+        n = bounds[active]
+        word = offsets[owner[:n]] + step
+        usual, closed = expected[word], closing[final[word], heard[:n]]
+        opened = scores[:n] + opening[initial[word], upcoming[:n]]
+        longest = int(np.minimum(run[:n], usual + np.sqrt(allowances[owner[:n]] * usual / 2)).max())
+        sizes = np.zeros(n, np.min_scalar_type(longest))
+        scores[:n] += SILENT_WORD
+        for size in range(1, longest + 1):
+            fit = opened[:-size] + closed[size:] - 2 * (size - usual[size:]) ** 2 / usual[size:]
+            fit += NOT_ONE_MAIN_STRESS * (stresses[size:n] - stresses[: n - size] != 1)
+            better = np.flatnonzero((fit > scores[size:n]) & (run[size:n] >= size))
+            scores[better + size], sizes[better + size] = fit[better], size
+        trail.append((step, active, sizes))
+
+    unused = bounds[owner + 1] - 1 - np.arange(len(owner))
+    scores += UNUSED_SOUND * unused * pieces["anchored"].to_numpy()[owner]
+    states = np.lexsort((-scores, owner))[bounds[:-1]]
+    perfect = np.maximum(opening.max(axis=1)[initial] + closing.max(axis=1)[final], SILENT_WORD)
+    shortfall = np.diff(np.append(0, perfect.cumsum())[offsets]) - scores[states]
+    ends = np.zeros(len(spelled), np.int32)
+    for step, active, sizes in reversed(trail):
+        ends[offsets[:active] + step] = place[states[:active]]
+        states[:active] -= sizes[states[:active]]
+    return pa.ListArray.from_arrays(offsets, ends), shortfall
+
+
+def _states(tokens: pa.ListArray) -> tuple[pa.Array | np.ndarray, ...]:
+    """The different tokens, and each state's piece, place, sound, unbroken run and stresses."""
+    coded, sizes = tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
+    codes = np.insert(coded.indices.to_numpy(), sizes.cumsum() - sizes, len(coded.dictionary))
+    owner, numbers = np.repeat(np.arange(len(sizes)), sizes + 1), np.arange(len(codes))
+    place = numbers - np.searchsorted(owner, owner)
+    mark, stressed = (
+        np.array([*pc.ends_with(coded.dictionary, last).tolist(), False])[codes] for last in "}1"
+    )
+    run = numbers - np.maximum.accumulate(np.where(mark | (place == 0), numbers, 0))
+    return coded.dictionary, *(own[~mark] for own in (owner, place, codes, run, stressed.cumsum()))
+
+
+def _fits(
+    pairings: pa.Table, end: int, words: pa.Array, sounds: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the letter at one end of each word, and the affinities by letter and sound."""
+    letters = pc.utf8_slice_codeunits(words, *((0, 1) if end == 1 else (-1,))).dictionary_encode()
+    own = pairings.filter(pc.field("end") == end)
+    rows = pc.index_in(own["letter"], letters.dictionary)
+    columns = pc.index_in(own["sound"], sounds)
+    known = pa.table({"row": rows, "column": columns, "fit": own["affinity"]}).drop_null()
+    fits = np.full((len(letters.dictionary), len(sounds) + 1), UNSEEN_PAIRING)
+    fits[known["row"].to_numpy(), known["column"].to_numpy()] = known["fit"].to_numpy()
+    return letters.indices.to_numpy(), fits

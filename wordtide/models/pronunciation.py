@@ -2,7 +2,8 @@
 
 Phonetic transcripts mark no word boundaries, and no dictionary is used. What is learned instead is
 which sounds go with a word's first and last letter. The first and last word of each recording give
-the first evidence, and each alignment gives better evidence for the next.
+the first evidence. That is enough to cut the recordings into short pieces, which are aligned as
+rows of their own, and each alignment gives better evidence for the next.
 """
 
 from __future__ import annotations
@@ -13,46 +14,32 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import total
 from wordtide.functions.tokens import tokenize
-from wordtide.models.alignment import Aligner
+from wordtide.models.alignment import word_ends
+from wordtide.models.anchors import cut_into_pieces, find_anchors, reliable_letters
 from wordtide.operators.lookup import lookup
-from wordtide.runtime import materialize
+from wordtide.runtime import materialize, shuffle_partitions
 from wordtide.studies.speech import PAUSE, is_sound
 
 # A spoken word is a run of letters, contractions included.
 _SPOKEN_WORD = r"\p{L}[\p{L}\p{M}]*+(?:['’]\p{L}++)*+"
 
-_TOKENS_PER_BLOCK = 250_000
-_RECORDINGS = "words array<string>, tokens array<string>, ends array<int>"
+_TOKENS_PER_BLOCK = 50_000
+_ALIGNED = "words array<string>, tokens array<string>, ends array<int>"
 
 
-def word_pronunciation_table(
-    texts: DataFrame, phones: DataFrame, passes: int = 2, beam: int = 6, stretch: float = 1.5
-) -> DataFrame:
+def word_pronunciation_table(texts: DataFrame, phones: DataFrame, passes: int = 2) -> DataFrame:
     """Return ``(word, pronunciation, uses, pauses_after, share)`` from ``(filename, text)`` tables.
 
     Words are in lower case, and a word's shares sum to 1. The pronunciation is null where the
-    phonetic transcript has no sounds for the word, as when it breaks off early. ``beam`` and
-    ``stretch`` shape the first guess of :class:`Aligner`; the result is the same whatever they are.
+    phonetic transcript has no sounds for the word, as when it breaks off early. Every word of a
+    recording with both transcripts is counted, and the work grows in line with their length.
     """
-    without_stray_marks = F.regexp_replace(F.upper("text"), r"(?U)[^\w}]", " ")
-    recordings = materialize(
-        texts.select("filename", F.col("text").alias("wording"))
-        .join(phones.select("filename", "text"), "filename")
-        .select(
-            F.xxhash64("filename").alias("block"),
-            F.regexp_extract_all(F.lower("wording"), F.lit(_SPOKEN_WORD), 0).alias("words"),
-            tokenize(without_stray_marks, "phonemes").alias("tokens"),
-        )
-    )
-    [(size,)] = recordings.agg(total(F.size("words") + F.size("tokens"))).collect()
-    blocks = F.lit(size // _TOKENS_PER_BLOCK + 1)
-    recordings = recordings.withColumn("block", F.pmod("block", blocks))
-    sounds = F.filter("tokens", is_sound)
-    evidence = recordings.select(F.array_join("words", "").alias("word"), sounds.alias("sounds"))
+    recordings = materialize(paired_recordings(texts, phones))
+    anchors = find_anchors(recordings, reliable_letters(_pairings(_as_one_word(recordings))))
+    pieces = _in_blocks(cut_into_pieces(recordings, anchors), recordings)
+    evidence = _as_one_word(pieces)
     for _ in range(passes):
-        pairings, pace = _learn(evidence)
-        aligner = Aligner(pace, beam, stretch)
-        evidence = materialize(_align_recordings(recordings, pairings, aligner))
+        evidence = materialize(_align_pieces(pieces, *_learn(evidence)))
 
     pronunciation = F.nullif(F.array_join("sounds", " "), F.lit("")).alias("pronunciation")
     counted = materialize(
@@ -65,10 +52,36 @@ def word_pronunciation_table(
     return shares.drop("word_uses")
 
 
-def _learn(evidence: DataFrame) -> tuple[DataFrame, float]:
-    """From ``(word, sounds)`` rows, learn the letter-sound affinities and the sounds per letter."""
-    heard = evidence.where((F.length("word") > 0) & (F.size("sounds") > 0))
-    [(pace,)] = heard.agg(F.sum(F.size("sounds")) / F.sum(F.length("word"))).collect()
+def paired_recordings(texts: DataFrame, phones: DataFrame) -> DataFrame:
+    """Return ``(filename, words, tokens)`` from two tables with one text for each filename."""
+    without_stray_marks = F.regexp_replace(F.upper("text"), r"(?U)[^\w}]", " ")
+    wordings = texts.select("filename", F.col("text").alias("wording"))
+    return wordings.join(phones.select("filename", "text"), "filename").select(
+        "filename",
+        F.regexp_extract_all(F.lower("wording"), F.lit(_SPOKEN_WORD), 0).alias("words"),
+        tokenize(without_stray_marks, "phonemes").alias("tokens"),
+    )
+
+
+def _in_blocks(pieces: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Deal the pieces into blocks of even size, so that many tasks share a long recording."""
+    [(size,)] = recordings.agg(total(F.size("words") + F.size("tokens"))).collect()
+    block = F.pmod(F.xxhash64("filename", "word", "token"), F.lit(size // _TOKENS_PER_BLOCK + 1))
+    return materialize(pieces.select(block.alias("block"), "words", "tokens", "anchored"))
+
+
+def _as_one_word(stretches: DataFrame) -> DataFrame:
+    """Unaligned words still show which sounds go with their very first and last letter."""
+    sounds = F.filter("tokens", is_sound).alias("sounds")
+    return stretches.select(F.array_join("words", "").alias("word"), sounds)
+
+
+def _audible(evidence: DataFrame) -> DataFrame:
+    return evidence.where((F.length("word") > 0) & (F.size("sounds") > 0))
+
+
+def _pairings(evidence: DataFrame) -> DataFrame:
+    """Count the letters and sounds that meet at either ``end`` of ``(word, sounds)`` rows."""
     ends = [
         F.struct(
             F.lit(end).alias("end"),
@@ -77,8 +90,14 @@ def _learn(evidence: DataFrame) -> tuple[DataFrame, float]:
         )
         for end in (1, -1)
     ]
-    pairings = heard.select(F.inline(F.array(*ends))).groupBy("end", "letter", "sound").count()
-    pairings = counted = materialize(pairings)
+    met = _audible(evidence).select(F.inline(F.array(*ends)))
+    return met.groupBy("end", "letter", "sound").count()
+
+
+def _learn(evidence: DataFrame) -> tuple[DataFrame, float]:
+    """From ``(word, sounds)`` rows, learn the letter-sound affinities and the sounds per letter."""
+    [(pace,)] = _audible(evidence).agg(F.sum(F.size("sounds")) / F.sum(F.length("word"))).collect()
+    pairings = counted = materialize(_pairings(evidence))
     for name, keys in {"all": [], "with_letter": ["letter"], "with_sound": ["sound"]}.items():
         sums = counted.groupBy("end", *keys).agg(F.sum("count").alias(name))
         pairings = pairings.join(sums, ["end", *keys])
@@ -86,16 +105,14 @@ def _learn(evidence: DataFrame) -> tuple[DataFrame, float]:
     return pairings.select("end", "letter", "sound", affinity.alias("affinity")), pace or 1.0
 
 
-def _align_recordings(recordings: DataFrame, pairings: DataFrame, aligner: Aligner) -> DataFrame:
+def _align_pieces(pieces: DataFrame, pairings: DataFrame, pace: float) -> DataFrame:
     """Return ``(word, sounds, pause_follows)`` for every spoken word.
 
-    Each block of recordings is joined to the pairings of the sounds that it has.
+    Each block of pieces is joined to the pairings of the sounds that it has.
     """
 
     def align(block: pa.Table, own_pairings: pa.Table) -> pa.Table:
-        words, tokens = (block[name].combine_chunks() for name in ("words", "tokens"))
-        ends = aligner.word_ends(words, tokens, own_pairings)
-        return pa.table({"words": words, "tokens": tokens, "ends": ends})
+        return word_ends(block, own_pairings, pace).select(["words", "tokens", "ends"])
 
     def spoken(word: Column, place: Column) -> Column:
         start, end = F.zeroifnull(F.get("ends", place - 1)), F.get("ends", place)
@@ -103,8 +120,10 @@ def _align_recordings(recordings: DataFrame, pairings: DataFrame, aligner: Align
         paused = (end > start) & F.get("tokens", end).eqNullSafe(PAUSE)
         return F.struct(word.alias("word"), sounds.alias("sounds"), paused.alias("pause_follows"))
 
-    heard = recordings.select("block", F.explode(F.array_distinct("tokens")).alias("sound"))
+    heard = pieces.select("block", F.explode(F.array_distinct("tokens")).alias("sound"))
     needed = heard.distinct().join(pairings, "sound").withColumnRenamed("block", "for_block")
-    blocks = recordings.groupBy("block").cogroup(needed.groupBy("for_block"))
-    aligned = blocks.applyInArrow(align, _RECORDINGS)
+    tasks = shuffle_partitions(pieces.sparkSession)
+    blocks = pieces.repartition(tasks, "block").groupBy("block")
+    blocks = blocks.cogroup(needed.repartition(tasks, "for_block").groupBy("for_block"))
+    aligned = blocks.applyInArrow(align, _ALIGNED)
     return aligned.select(F.inline(F.transform("words", spoken)))
