@@ -9,6 +9,7 @@ from wordtide.functions.expressions import literal_rows
 from wordtide.llm import decontamination, edit_search, queries
 from wordtide.llm.decontamination import drop_contaminated, find_benchmark_items
 from wordtide.llm.frames import stored
+from wordtide.llm.words import Words
 
 
 def benchmark(spark, items):
@@ -116,6 +117,29 @@ def test_a_benchmark_of_many_blocks_never_stores_the_corpus(spark, monkeypatch):
     assert written and not any("doc_id" in columns for columns in written)
 
 
+def test_many_blocks_find_what_one_finds_in_one_reading_of_clean_texts(spark, monkeypatch):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counting(texts, **alphabets):
+        readings.add(sum(text.startswith("clean") for text in texts))
+        return Words(texts, **alphabets)
+
+    rng, opening = random.Random(2), "which of the following is true".split()
+    items = [prose(size, size).split() for size in (1, 2, 4, 5, 6, 9, 10, 14, 15, 65, 130)]
+    items += [opening + prose(size, size).split() for size in range(30, 40)]
+    quoting = [f"so {' '.join(edited(item, len(item) // 5, rng))} then" for item in items * 8]
+    clean = [f"clean {number} {' '.join(opening)}" for number in range(50)]
+    docs = stored(documents(spark, quoting + quoting[:1] * 100 + clean))
+    suite = benchmark(spark, enumerate(map(" ".join, items)))
+    expected = by_id(find_benchmark_items(docs, suite), "quoted_items")
+    assert sum(map(bool, expected[: len(quoting)])) >= 0.95 * len(quoting)
+
+    monkeypatch.setattr(decontamination, "Words", counting)
+    monkeypatch.setattr(decontamination, "_TEXT_BYTES_PER_TASK", 4000)
+    assert by_id(find_benchmark_items(docs, suite, block_bytes=400), "quoted_items") == expected
+    assert readings.value == len(clean)
+
+
 def test_every_item_planted_in_a_corpus_is_reported(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = table_rows(folder, "benchmark")

@@ -1,15 +1,15 @@
 """Finding documents that quote a benchmark's items, word for word or with a few words changed.
 
-The benchmark is indexed in blocks of bounded size, and each block is sent to the tasks that read
-the corpus. With one block nothing is shuffled. With more, each pass stores only its matches, and
-these are joined to the corpus once.
+The benchmark is indexed in blocks of bounded size. A single block is sent to the tasks that read
+the corpus, and nothing is shuffled. Several are indexed on the executors: one pass over the corpus
+finds the blocks that each text could quote, and only such texts travel, to be searched there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -22,11 +22,14 @@ from wordtide.functions.expressions import total
 from wordtide.llm import arrays
 from wordtide.llm.edit_search import MAX_LENGTH, PatternIndex, allowed_edits, edits_within
 from wordtide.llm.frames import bytes_of, spare_name, stored, text_of
+from wordtide.llm.item_routes import WordReader, route_texts
 from wordtide.llm.words import Words, alphabet
 from wordtide.operators.lookup import lookup
 
 BLOCK_BYTES = 1 << 21
 
+_CHUNK_BYTES = 1 << 21
+_TEXT_BYTES_PER_TASK = 64 << 20
 _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 # The scripts that are written without spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
@@ -55,25 +58,29 @@ def find_benchmark_items(
 
     Args:
         benchmark: A table of ``item_id`` and ``text``.
-        block_bytes: About how much of the benchmark is held at once. Each block is one pass over
-            ``docs``, and the result does not depend on it.
+        block_bytes: About how much of the benchmark one task holds. The result is the same.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     [(size,)] = items.agg(total(F.octet_length("text"))).collect()
     blocks = max(1, math.ceil(size / block_bytes))
-    if blocks > 1:
-        items = stored(items)
     id_type = items.schema["item_id"].dataType.simpleString()
     result_type = f"array<struct<item_id: {id_type}, edits: bigint>>"
-
-    def search(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        finder = _ItemFinder(own, max_edit_share, target_recall)
-        return arrays.over_chunks(finder.find, result_type, text_of(text_column), size=1 << 21)
-
+    read_words = partial(Words, letters=alphabet(_WORD_CHARACTERS), alone=alphabet(_UNSPACED))
+    index = partial(_ItemFinder, read_words, max_edit_share, target_recall)
+    text = text_of(text_column)
     if blocks == 1:
-        return docs.withColumn(result_column, F.sort_array(search(0)))
-    marked = _with_matches(docs, map(search, range(blocks)), text_column, result_column)
+        finder = index(items.toArrow())
+        found = arrays.over_chunks(finder.find, result_type, text, size=_CHUNK_BYTES)
+        return docs.withColumn(result_column, F.sort_array(found))
+
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    items = stored(items.withColumns({"block": block, "item": F.monotonically_increasing_id()}))
+    key = spare_name(docs.withColumn(result_column, F.lit(None)))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(bytes_of(text_column), 256)))
+    texts = keyed.select(key, text).toDF("key", "text")
+    routes = route_texts(texts, items, read_words, max_edit_share)
+    quoted = _search_blocks(texts, routes, items, index, result_type).toDF(key, result_column)
+    marked = lookup(keyed.drop(result_column), stored(quoted), key, "left").drop(key)
     found = F.coalesce(named(result_column), F.array().cast(result_type))
     return marked.withColumn(result_column, F.sort_array(found))
 
@@ -89,16 +96,33 @@ def is_contaminated(result_column: str = "quoted_items") -> Column:
     return F.size(named(result_column)) > 0
 
 
-def _with_matches(
-    docs: DataFrame, searches: Iterable[Column], text_column: str, result_column: str
+def _search_blocks(
+    texts: DataFrame,
+    routes: DataFrame,
+    items: DataFrame,
+    index: Callable[[pa.Table], _ItemFinder],
+    result_type: str,
 ) -> DataFrame:
-    """Run the searches in turn, and add what all of them found in each text, or null."""
-    key = spare_name(docs.withColumn(result_column, F.lit(None)))
-    keyed = docs.withColumn(key, F.unhex(F.sha2(bytes_of(text_column), 256)))
-    passes = [stored(keyed.select(key, F.explode(found).alias("match"))) for found in searches]
-    matches = reduce(DataFrame.union, passes).groupBy(key)
-    quoted = stored(matches.agg(F.collect_set("match").alias(result_column)))
-    return lookup(keyed.drop(result_column), quoted, key, "left").drop(key)
+    """Return ``(key, matches)``. Copies travel once, and a busy block gets many tasks."""
+
+    def search(own_texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        if not own_texts:
+            return pa.table({})
+        finder, wording = index(own_items), own_texts["text"].combine_chunks()
+        matches = [finder.find(wording[rows]) for rows in arrays.chunks(wording, _CHUNK_BYTES)]
+        return pa.table({"key": own_texts["key"], "matches": pa.chunked_array(matches)})
+
+    blocks = stored(routes.groupBy("key").agg(F.collect_list("block").alias("blocks")))
+    suspects = stored(lookup(texts, blocks, "key").distinct())
+    sent = suspects.select("key", "text", F.explode("blocks").alias("block"))
+    tasks = F.ceil(F.sum(F.octet_length("text")) / _TEXT_BYTES_PER_TASK).alias("tasks")
+    loads = stored(sent.groupBy("block").agg(tasks))
+    dealt = lookup(sent, loads, "block").withColumn("task", F.pmod(F.xxhash64("key"), "tasks"))
+    every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+    copied = lookup(items, loads, "block").withColumn("task", every_task)
+    dealt, copied = (side.drop("tasks").groupBy("block", "task") for side in (dealt, copied))
+    found = dealt.cogroup(copied).applyInArrow(search, f"key binary, matches {result_type}")
+    return found.groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("matches"))
 
 
 class _ItemFinder:
@@ -107,12 +131,13 @@ class _ItemFinder:
     If an item is within its share of edits, so is at least one of its passages.
     """
 
-    def __init__(self, items: pa.Table, max_edit_share: float, target_recall: float) -> None:
-        self._alphabets = alphabet(_WORD_CHARACTERS), alphabet(_UNSPACED)
-        self._max_edit_share = max_edit_share
+    def __init__(
+        self, read_words: WordReader, max_edit_share: float, target_recall: float, items: pa.Table
+    ) -> None:
+        self._read_words, self._max_edit_share = read_words, max_edit_share
         ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         self._ids, self._id_numbers = ids.dictionary, ids.indices.to_numpy()
-        words = Words(items["text"].to_pylist(), *self._alphabets)
+        words = read_words(items["text"].to_pylist())
         self._items = np.split(words.hashes, words.offsets[1:])
         counts = [math.ceil(len(item) / MAX_LENGTH) for item in self._items]
         parts = (np.array_split(item, count) for item, count in zip(self._items, counts) if count)
@@ -120,7 +145,7 @@ class _ItemFinder:
         self._owners = arrays.owners_of(counts)
 
     def find(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts.to_pylist(), *self._alphabets)
+        words = self._read_words(texts.to_pylist())
         found = np.array([*self._verified(words)], np.int64).reshape(-1, 3)
         text, item, edits = np.unique(found, axis=0).T
         best = arrays.run_starts(text * len(self._ids) + item)
