@@ -145,6 +145,47 @@ def test_searches_that_totals_cannot_answer_still_read_the_counts(spark, kept):
     assert rows_of(either, "hits", "hit_texts") == [(3, 1)]
 
 
+def test_totals_by_a_category_answer_its_limits_and_groups_after_changes(spark, index, tmp_path):
+    totals.keep_totals(index, MEASURES, ["author"])
+    records = ['{"filename":"d6","date":2000}', '{"filename":"d4","date":2000,"author":"Bo"}']
+    append_documents(index, collection(spark, tmp_path, ["d6\tcat the", "d5\tcat cat"], records))
+    corrected = collection(spark, tmp_path, [], ['{"filename":"d2","date":1970,"author":"Cy"}'])
+    maintenance.correct_records(index, corrected.catalog.rows)
+    maintenance.withdraw_documents(index, texts_table(spark, ("d3", "")))
+    assert_exact(index)
+
+    limited = [
+        (10 * place + number, *search, author)
+        for place, author in enumerate([None, "Ada", "Bo", "Cy", "nobody"])
+        for number, *search, _ in PLAIN
+    ]
+    saved, wanted = literal_rows(spark, limited, SEARCHES), [Search("cat"), Search("absent")]
+
+    def answers(corpus):
+        others = corpus.where("author", lambda author: ~author.eqNullSafe("Ada"))
+        return [
+            rows_of(answer_searches(corpus, saved, time_measures(index))),
+            rows_of(trend(corpus, wanted, ["author", "date_year"])),
+            rows_of(trend(others, wanted, ["author"])),
+            rows_of(trend(others, wanted, ["date_year"])),
+        ]
+
+    expected = answers(replace(open_corpus(index), stored_totals=None))
+    for table in ("ngrams_1", DOCUMENT_WORDS, LENGTHS, CATALOG, "encoded_catalog"):
+        spoil(files_of(index, table))
+    for found, rows in zip(answers(open_corpus(index.reopen())), expected):
+        assert_same_rows(found, rows)
+    hits = {author: hits for phrase, _, author, _, _, hits, *_ in expected[2] if phrase == "cat"}
+    assert hits == {"Bo": 1, "Cy": 0, None: 3}
+
+
+def test_totals_are_split_only_by_categories_of_one_value(index):
+    with pytest.raises(ValueError, match="only by these fields: author"):
+        totals.keep_totals(index, MEASURES, ["genre"])
+    with pytest.raises(ValueError, match="need a time field"):
+        totals.keep_totals(index, [], ["author"])
+
+
 @given(st.sets(st.integers(0, 60)), st.integers(1, 5))
 def test_widened_spans_hold_every_id_and_leave_out_the_widest_gaps(ids, at_most):
     ids = sorted(ids)

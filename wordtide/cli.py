@@ -378,10 +378,14 @@ def retire_words(spark: SparkSession, args: Namespace) -> None:
     retire_rare_words(_existing_index(spark, args), args.keep)
 
 
-@command(INDEX, option("measures", nargs="*", help="time fields; none stops keeping totals"))
+@command(
+    INDEX,
+    option("measures", nargs="*", help="time fields; none stops keeping totals"),
+    option("--by", nargs="+", default=[], help="single-valued categories to split the totals by"),
+)
 def keep_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep every word's totals by period, from which plain trends are then read."""
-    totals.keep_totals(_existing_index(spark, args), args.measures)
+    totals.keep_totals(_existing_index(spark, args), args.measures, args.by)
 
 
 @command(INDEX, *TEXTS)

@@ -5,8 +5,8 @@ Totals are sums, so they can be kept as parts that add up, in which a removal is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from wordtide.operators.lookup import lookup
 
 PERIOD = ["time_measure", "bucket"]
 
+_AMOUNTS = ("uses", "texts", "nwords")
+
 
 @dataclass(frozen=True, eq=False)
 class Totals:
@@ -25,53 +27,85 @@ class Totals:
     Attributes:
         word_parts: Parts of ``(time_measure, bucket, word_id, uses, texts)``.
         period_parts: Parts of ``(time_measure, bucket, texts, nwords)``, over all records.
+        categories: Single-valued fields by which both are split, each in its :func:`split_column`.
+            A record has one value of each, so the totals by any few of them are sums too.
     """
 
     measures: Sequence[str]
     word_parts: DataFrame
     period_parts: DataFrame
+    categories: Sequence[str] = ()
+
+    def can_group(self, fields: Sequence[str]) -> bool:
+        """Whether some fields are among the categories, but for at most one measure."""
+        others = {*fields} - {*self.categories}
+        return len(others) <= 1 and others <= {*self.measures}
 
-    def words(self, wanted: Column | None = None) -> DataFrame:
+    def where(self, category: str, accepts: Callable[[Column], Column]) -> Totals:
+        """The totals of the records with an accepted value of one of the categories."""
+        accepted = accepts(named(split_column(category)))
+        words, periods = self.word_parts.where(accepted), self.period_parts.where(accepted)
+        return replace(self, word_parts=words, period_parts=periods)
+
+    def words(self, wanted: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
         """The uses, and the texts that hold them, of all words or those that pass a filter."""
         parts = self.word_parts if wanted is None else self.word_parts.where(wanted)
-        return net(parts, [*PERIOD, "word_id"])
+        return net(parts, [*cell_columns(by), "word_id"])
 
-    def periods(self) -> DataFrame:
+    def periods(self, by: Sequence[str] = ()) -> DataFrame:
         """The records and the summed length of each period that has any record."""
-        return net(self.period_parts, PERIOD)
+        return net(self.period_parts, cell_columns(by))
 
-    def rates(self) -> DataFrame:
+    def rates(self, by: Sequence[str] = ()) -> DataFrame:
         """All :meth:`words` with their period's ``nwords`` and their uses ``per_million``."""
-        sized = lookup(self.words(), self.periods().drop("texts"), PERIOD, null_matches=True)
+        sizes = self.periods(by).drop("texts")
+        sized = lookup(self.words(by=by), sizes, cell_columns(by), null_matches=True)
         return sized.withColumn("per_million", per_million("uses", "nwords"))
 
 
+def split_column(category: str) -> str:
+    """The column of the totals that holds a category's values."""
+    return f"by_{category}"
+
+
+def cell_columns(categories: Sequence[str]) -> list[str]:
+    """The columns that name a period within one value of each of some categories."""
+    return [*PERIOD, *map(split_column, categories)]
+
+
 def contributions(
-    records: DataFrame, counts: DataFrame, measures: Sequence[str], sign: int = 1
+    records: DataFrame,
+    counts: DataFrame,
+    measures: Sequence[str],
+    categories: Sequence[str],
+    sign: int = 1,
 ) -> DataFrame:
     """What records and their ``(doc_id, w1, uses)`` add to the totals, or with -1 take from them.
 
     The rows are like those of ``Totals.word_parts``. One with a null word stands for the record.
     """
     periods = [F.struct(F.lit(m).alias("time_measure"), named(m).alias("bucket")) for m in measures]
-    dated = records.select("doc_id", F.array(*periods).alias("periods"))
+    values = (named(category).alias(split_column(category)) for category in categories)
+    dated = records.select("doc_id", F.array(*periods).alias("periods"), *values)
     rows = counts.join(dated, "doc_id").unionByName(dated, allowMissingColumns=True)
     return rows.select(
         F.inline("periods"),
+        *(named(split_column(category)) for category in categories),
         F.col("w1").alias("word_id"),
         (sign * F.zeroifnull("uses")).alias("uses"),
         F.lit(sign).cast("long").alias("texts"),
     )
 
 
-def period_sums(changes: DataFrame) -> DataFrame:
+def period_sums(changes: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Turn :func:`contributions` into rows of ``Totals.period_parts``."""
     records = total(F.when(F.isnull("word_id"), F.col("texts")))
-    return changes.groupBy(*PERIOD).agg(records.alias("texts"), F.sum("uses").alias("nwords"))
+    cells = changes.groupBy(*map(named, cell_columns(categories)))
+    return cells.agg(records.alias("texts"), F.sum("uses").alias("nwords"))
 
 
 def net(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up all other columns by some keys, and drop the rows that come to nothing."""
-    amounts = [name for name in parts.columns if name not in keys]
-    sums = parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    """Add up the amounts of parts by some keys, and drop the rows that come to nothing."""
+    amounts = [name for name in parts.columns if name in _AMOUNTS]
+    sums = parts.groupBy(*map(named, keys)).agg(*(F.sum(name).alias(name) for name in amounts))
     return sums.where(F.greatest(*map(F.abs, amounts)) > 0)

@@ -16,6 +16,7 @@ from wordtide.functions.tokens import tokenize
 from wordtide.operators.corpus import Corpus, Spellings
 from wordtide.operators.ngrams import gram
 from wordtide.operators.ranking import top_per_group
+from wordtide.operators.totals import split_column
 from wordtide.runtime import materialize
 
 WILDCARD = "*"
@@ -54,11 +55,11 @@ def trend(corpus: Corpus, searches: Sequence[Search], by: Sequence[str]) -> Data
     record counts toward ``nwords``, so a group with words but no hit has the rate 0.
 
     Searches for one spelling of one word each are read from the stored totals, if there are any
-    for the field. Totals cannot tell how many texts hold either of two spellings.
+    for the fields. Totals cannot tell how many texts hold either of two spellings.
     """
     wanted, totals = _resolve(corpus, searches), corpus.stored_totals
-    if totals and len(by) == 1 and by[0] in totals.measures and all(map(_is_one_word, wanted)):
-        sums = _sums_of_totals(corpus, wanted, by[0])
+    if totals and totals.can_group(by) and all(map(_is_one_word, wanted)):
+        sums = _sums_of_totals(corpus, wanted, by)
     else:
         sums = _sums_of_records(corpus, wanted, by)
     results = [
@@ -171,11 +172,17 @@ def _sums_of_records(
     return corpus.with_labels(sums, by)
 
 
-def _sums_of_totals(corpus: Corpus, wanted: Sequence[set[Spellings]], measure: str) -> DataFrame:
+def _sums_of_totals(
+    corpus: Corpus, wanted: Sequence[set[Spellings]], by: Sequence[str]
+) -> DataFrame:
+    totals = corpus.stored_totals
+    splits = {name: split_column(name) for name in by if name in totals.categories}
+    # Every measure covers each record once, so any will do where none is asked for.
+    measure = next((name for name in by if name not in splits), totals.measures[0])
     words = [next(iter(spellings), None) for [(spellings,)] in wanted]
     ids = dict(corpus.words.where(F.col("word").isin(*words)).select("word", "word_id").collect())
-    used = corpus.stored_totals.words(is_among("word_id", ids.values()))
-    rows = corpus.stored_totals.periods().unionByName(
+    used = totals.words(is_among("word_id", ids.values()), [*splits])
+    rows = totals.periods([*splits]).unionByName(
         used.withColumnRenamed("texts", "hit_texts"), allowMissingColumns=True
     )
 
@@ -183,9 +190,11 @@ def _sums_of_totals(corpus: Corpus, wanted: Sequence[set[Spellings]], measure: s
         own = (F.when(F.col("word_id") == ids.get(word), F.col(amount)) for word in words)
         return F.array(*map(total, own))
 
-    periods = rows.where(F.col("time_measure") == measure).groupBy(F.col("bucket").alias(measure))
-    return periods.agg(
-        *(F.sum(amount).alias(amount) for amount in ("texts", "nwords")),
+    groups = (named(splits.get(name, "bucket")).alias(name) for name in by)
+    cells = rows.where(F.col("time_measure") == measure).groupBy(*groups)
+    return cells.agg(
+        total("texts").alias("texts"),
+        F.sum("nwords").alias("nwords"),
         per_word("uses").alias("_hits"),
         per_word("hit_texts").alias("_hit_texts"),
     )

@@ -119,6 +119,7 @@ class IndexSettings:
         max_words: How many words get an id.
         totals: The time fields under which every word's totals are kept.
         positions: Whether the places of all words are stored, to find phrases of any length.
+        totals_by: Single-valued categories without a collation by which the totals are split.
     """
 
     mode: str = "words"
@@ -126,12 +127,15 @@ class IndexSettings:
     max_words: int = MAX_WORDS
     totals: tuple[str, ...] = ()
     positions: bool = False
+    totals_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.levels or min(self.levels) < 1:
             raise ValueError("Levels are phrase lengths: give at least one, each 1 or more")
         if len(set(self.totals)) < len(self.totals) or (self.totals and 1 not in self.levels):
             raise ValueError("Totals need the counts of level 1, and each time field only once")
+        if len(set(self.totals_by)) < len(self.totals_by) or (self.totals_by and not self.totals):
+            raise ValueError("Totals by category need a time field, and each category only once")
 
     @classmethod
     def of(cls, store: Store) -> IndexSettings:
@@ -150,8 +154,9 @@ class IndexSettings:
         if has_counts(store) and not self.counts_like(old):
             raise ValueError(f"The index was counted with {old}; rebuild it to change that")
         lists = {"levels": sorted(set(self.levels)), "totals": list(self.totals)}
+        lists["totals_by"] = list(self.totals_by)
         with store.transaction():
-            if set(self.totals) != set(old.totals):
+            if {*self.totals, *self.totals_by} != {*old.totals, *old.totals_by}:
                 store.forget(WORD_TOTALS, PERIOD_TOTALS)
             store.set("settings", asdict(self) | lists)
 
@@ -256,7 +261,8 @@ def read_totals(store: Store) -> Totals | None:
     """The totals by word and period, if this version of the index has them."""
     if not store.has(WORD_TOTALS):
         return None
-    return Totals(IndexSettings.of(store).totals, *map(store.read, (WORD_TOTALS, PERIOD_TOTALS)))
+    settings, tables = IndexSettings.of(store), map(store.read, (WORD_TOTALS, PERIOD_TOTALS))
+    return Totals(settings.totals, *tables, settings.totals_by)
 
 
 def without_withdrawn(store: Store, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import TIME
-from wordtide.operators.totals import PERIOD, contributions, net, period_sums
+from wordtide.operators.totals import PERIOD, Totals, cell_columns, contributions, net, period_sums
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     CATALOG,
@@ -33,17 +33,28 @@ from wordtide.sources.store import Store
 MAX_PARTS = 32
 
 
-def keep_totals(store: Store, measures: Sequence[str]) -> None:
-    """From now on keep totals under some integer time fields, or with none stop keeping them."""
+def keep_totals(store: Store, measures: Sequence[str], categories: Sequence[str] = ()) -> None:
+    """From now on keep totals under some integer time fields, or with none stop keeping them.
+
+    Totals that are split by ``categories`` also answer the searches that limit or group by those.
+    They grow with the combinations of values that occur, so choose categories of few values.
+    """
+    chosen = {"totals": tuple(measures), "totals_by": tuple(categories)}
     with store.transaction():
-        replace(IndexSettings.of(store), totals=tuple(measures)).apply_to(store)
+        replace(IndexSettings.of(store), **chosen).apply_to(store)
         sum_totals(store)
 
 
 def sum_totals(store: Store) -> None:
     """Sum the totals from all counts, if the index keeps any."""
-    if store.has(CATALOG) and (measures := _measures(store)):
-        store.replace(_tables(contributions(store.read(CATALOG), read_counts(store)[1], measures)))
+    if store.has(CATALOG) and _measures(store):
+        store.replace(_tables(fresh_totals(store)))
+
+
+def fresh_totals(store: Store) -> Totals:
+    """What the totals of an index must be, from all its counts and records."""
+    records, counts = store.read(CATALOG), read_counts(store)[1]
+    return _summed(store, contributions(records, counts, _measures(store), _categories(store)))
 
 
 @contextmanager
@@ -57,14 +68,16 @@ def updating_totals(store: Store, documents: DataFrame) -> Iterator[None]:
             yield
             sum_totals(store)
             return
-        theirs, measures = Keys(store, documents, "doc_id", "filename"), _measures(store)
-        before = contributions(theirs.rows_in(CATALOG), theirs.word_counts(), measures, -1)
+        theirs = Keys(store, documents, "doc_id", "filename")
+        fields = _measures(store), _categories(store)
+        before = contributions(theirs.rows_in(CATALOG), theirs.word_counts(), *fields, sign=-1)
         yield
-        after = contributions(theirs.rows_in(CATALOG), theirs.word_counts(), measures)
-        store.append(_tables(before.union(after)))
+        after = contributions(theirs.rows_in(CATALOG), theirs.word_counts(), *fields)
+        store.append(_tables(_summed(store, before.union(after))))
         if len(store.paths(WORD_TOTALS)) > MAX_PARTS:
             totals = read_totals(store)
-            store.replace({WORD_TOTALS: _by_word(totals.words()), PERIOD_TOTALS: totals.periods()})
+            words, periods = totals.words(by=totals.categories), totals.periods(totals.categories)
+            store.replace(_tables(replace(totals, word_parts=words, period_parts=periods)))
 
 
 def _measures(store: Store) -> tuple[str, ...]:
@@ -76,11 +89,22 @@ def _measures(store: Store) -> tuple[str, ...]:
     return measures
 
 
-def _tables(rows: DataFrame) -> dict[str, DataFrame]:
-    changes = materialize(net(rows, [*PERIOD, "word_id"]))
+def _categories(store: Store) -> tuple[str, ...]:
+    fields = (entry.field for entry in stored_fields(store, CATALOG))
+    usable = {f.name for f in fields if f.is_categorical and f.unique and not f.collation}
+    categories = IndexSettings.of(store).totals_by
+    if not usable.issuperset(categories):
+        raise ValueError(f"Totals can be split only by these fields: {', '.join(sorted(usable))}")
+    return categories
+
+
+def _summed(store: Store, rows: DataFrame) -> Totals:
+    categories = _categories(store)
+    changes = materialize(net(rows, [*cell_columns(categories), "word_id"]))
     words = changes.where(F.isnotnull("word_id"))
-    return {WORD_TOTALS: _by_word(words), PERIOD_TOTALS: period_sums(changes)}
+    return Totals(_measures(store), words, period_sums(changes, categories), categories)
 
 
-def _by_word(rows: DataFrame) -> DataFrame:
-    return rows.orderBy("word_id", *PERIOD)
+def _tables(totals: Totals) -> dict[str, DataFrame]:
+    by_word = totals.word_parts.orderBy("word_id", *PERIOD)
+    return {WORD_TOTALS: by_word, PERIOD_TOTALS: totals.period_parts}
