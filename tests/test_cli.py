@@ -70,6 +70,15 @@ def test_lookups_in_an_index_with_positions_totals_and_hidden_keys(spark, run, t
     assert result("trend @index cat --by date_year --where author ADA", "nwords") == [(0,), (4,)]
     assert result("show @index word_totals", "bucket", "uses") == [(2000, 2), (2000, 2)]
 
+    [(tokens,)] = result("restore @index @asked", "tokens")
+    assert tokens == ["The", "cat", None, None, "The", "cat"]
+    assert result("quote @index @asked @out --width 3", "left_context") == [("",), ("cat [?] [?]",)]
+    near = result("collocates @index @asked @out --width 3 --min-uses 1", "word", "uses_before")
+    assert near == [("The", 0), ("cat", 1)]
+    run("change-levels @index 1 2")
+    assert rows_of(Store(spark, f"{tmp_path}/index").read("ngrams_2"), "uses") == [(2,)]
+    assert result("verify-copies @index --repair", "agrees") == [(True,)] * 7
+
 
 def test_an_index_assembled_from_exchange_files(spark, run, tmp_path):
     run("count-words @work --texts @texts --levels 1")

@@ -2,18 +2,23 @@
 
 import random
 import shutil
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import in_order, rows_of, texts_table
+from tests.helpers import assert_same_rows, files_of, in_order, rows_of, spoil, texts_table
+from tests.small_index import violations
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators.documents import tokenize_documents
-from wordtide.operators.positions import postings
+from wordtide.operators.positions import postings, sequences
 from wordtide.plans import maintenance, word_list
+from wordtide.plans.copies import verify_copies
+from wordtide.plans.documents import restore_tokens
 from wordtide.plans.index import Collection, append_documents, build_index
-from wordtide.plans.layout import IndexSettings
+from wordtide.plans.layout import DOCUMENT_POSITIONS, POSITIONS, IndexSettings, open_corpus
+from wordtide.plans.levels import change_levels
 from wordtide.plans.merging import merge_indexes
-from wordtide.plans.searches import locate_phrases
+from wordtide.plans.searches import locate_phrases, phrase_collocates, quote_phrases
 from wordtide.sources.store import Store
 
 RNG = random.Random(0)
@@ -40,9 +45,17 @@ def scan(texts, phrases):
     )
 
 
+def column(spark, name, values):
+    return literal_rows(spark, [(value,) for value in values], f"{name} string")
+
+
 def located(index, phrases):
-    table = literal_rows(index.spark, [(phrase,) for phrase in phrases], "phrase string")
-    return rows_of(locate_phrases(index.reopen(), table, index))
+    return rows_of(locate_phrases(index.reopen(), column(index.spark, "phrase", phrases), index))
+
+
+def restored(index, filenames):
+    found = restore_tokens(index.reopen(), column(index.spark, "filename", filenames))
+    return dict(rows_of(found, "filename", "tokens"))
 
 
 @pytest.fixture(scope="module")
@@ -85,13 +98,89 @@ def test_positions_follow_every_change_of_the_index(spark, placed, original, sto
     word_list.update_word_list(placed, documents)
     maintenance.backfill_new_words(placed, documents)
     assert located(placed, PHRASES) == scan(texts, PHRASES)
+    tokens = {name: text.split() for name, text in texts.items() if text}
+    assert restored(placed, [*texts, "chant"]) == tokens
+    assert rows_of(verify_copies(placed), "agrees") == [(True,)] * 3
 
     maintenance.compact_index(placed)
     merge_indexes(original, placed, store)
     assert located(store, ["c a"]) == scan(texts | TEXTS, ["c a"])
 
 
+def test_sequences_undo_postings_up_to_the_last_listed_word(spark):
+    rows = [(1, [None, 7, None, None, 8, 7]), (2, [9]), (3, [8, None]), (4, [None]), (5, [])]
+    documents = literal_rows(spark, rows, "doc_id long, tokens array<long>")
+    assert rows_of(sequences(postings(documents))) == [*rows[:2], (3, [8])]
+
+
+def test_tokens_are_restored_without_the_tables_in_word_order(placed):
+    spoil(files_of(placed, POSITIONS) + files_of(placed, "ngrams_1"))
+    expected = {"gap": ["a", None, "b"], "chant": TEXTS["chant"].split()}
+    assert restored(placed, ["gap", "gap", "chant", "unknown", None]) == expected
+
+
+def test_quotations_and_collocates_equal_a_scan(spark, original, store, either_join):
+    phrases = ["b", "a c", "c c c c c c c c", "a " * 40 + "b"]
+    asked = column(spark, "phrase", [*phrases, "b", "rare", "", None])
+    split = {name: text.replace("rare", "[?]").split() for name, text in TEXTS.items()}
+    lines, near = [], defaultdict(list)
+    for phrase, name, pos, n in scan(TEXTS, phrases):
+        sides = split[name][: pos - 1][-2:], split[name][pos - 1 + n :][:2]
+        lines.append((phrase, name, pos, n, *map(" ".join, sides)))
+        for place, word in enumerate(sides[0] + sides[1]):
+            if word != "[?]":
+                near[phrase, word].append((name, place < len(sides[0])))
+    assert ("b", "gap", 3, 1, "a [?]", "") in lines
+    assert rows_of(quote_phrases(original, asked, store, width=2)) == lines
+
+    listed = Counter(word for tokens in split.values() for word in tokens if word != "[?]")
+    sizes = Counter(phrase for (phrase, _), uses in near.items() for _ in uses)
+    expected = [
+        (phrase, word, len(uses), sum(before for _, before in uses), len(dict(uses)), lift)
+        for (phrase, word), uses in near.items()
+        for lift in [len(uses) / sizes[phrase] * listed.total() / listed[word]]
+        if len(uses) >= 2
+    ]
+    found = phrase_collocates(original, asked, store, width=2, min_uses=2)
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_level_that_is_dropped_and_added_again_equals_a_fresh_count(spark, placed):
+    texts = TEXTS | {"d1": "c a b rare a b c"}
+    change_levels(placed, [1, 2])
+    maintenance.revise_documents(placed, texts_table(spark, ("d1", texts["d1"])))
+    single_words = placed.paths("ngrams_1")
+    change_levels(placed, [1])
+    assert not placed.has("ngrams_2")
+    change_levels(placed, [1, 2, 7])
+    version = placed.version
+    change_levels(placed, [7, 2, 1, 1])
+    assert (placed.version, placed.paths("ngrams_1")) == (version, single_words)
+
+    runs = Counter(
+        (name, n, *run, *[None] * (7 - n))
+        for name, text in texts.items()
+        for n in (2, 7)
+        for run in zip(*(text.split()[shift:] for shift in range(n)))
+        if "rare" not in run
+    )
+    counts = open_corpus(placed.reopen()).counts([2, 7], "filename")
+    assert rows_of(counts) == in_order((*run, uses) for run, uses in runs.items())
+    assert not violations(placed)
+
+
+def test_levels_are_not_counted_from_incomplete_positions(placed):
+    placed.replace({DOCUMENT_POSITIONS: placed.read(DOCUMENT_POSITIONS).where("w1 != 3")})
+    with pytest.raises(ValueError, match="do not fit"):
+        change_levels(placed, [1, 2])
+    with pytest.raises(ValueError, match="Level 1 must stay"):
+        change_levels(placed, [2])
+    assert IndexSettings.of(placed.reopen()).levels == (1,)
+
+
 def test_an_index_without_positions_says_so(index):
+    with pytest.raises(ValueError, match="keeps no positions"):
+        change_levels(index, [1, 7])
     with pytest.raises(ValueError, match="keeps no positions"):
         located(index, ["cat"])
     with pytest.raises(ValueError, match="rebuild"):

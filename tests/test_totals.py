@@ -168,6 +168,9 @@ def test_totals_by_a_category_answer_its_limits_and_groups_after_changes(spark,
             rows_of(trend(corpus, wanted, ["author", "date_year"])),
             rows_of(trend(others, wanted, ["author"])),
             rows_of(trend(others, wanted, ["date_year"])),
+            rows_of(others.word_uses("date_year", "author", texts=True)),
+            rows_of(corpus.word_uses()),
+            rows_of(corpus.lengths("author")),
         ]
 
     expected = answers(replace(open_corpus(index), stored_totals=None))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import named
 from wordtide.functions.dates import bucket_ordinal
-from wordtide.operators import trends
+from wordtide.operators import contexts, trends
 from wordtide.plans import (
+    copies,
     documents,
     encoding,
     exports,
     index,
+    levels,
     lexicon,
     maintenance,
     metadata,
@@ -54,7 +56,7 @@ from wordtide.streaming.index import stream_searchable_index
 from wordtide.streaming.ingest import ingest_catalogued_texts, ingest_text_stream
 from wordtide.streaming.trend import stream_word_trend
 from wordtide.streaming.word_counts import stream_word_counts
-from wordtide.studies import change, composition, networks, phrases, words
+from wordtide.studies import change, composition, networks, phrases, spellings, words
 
 # The analyses that need nothing but a corpus and some text arguments, mostly names of fields.
 STUDIES = {
@@ -75,6 +77,7 @@ STUDIES = {
         phrases.phrase_completions,
         phrases.top_ngrams,
         phrases.vocabulary_growth,
+        spellings.spelling_trends,
         trends.wildcard_search,
         words.distinctive_words,
         words.document_keywords,
@@ -126,6 +129,8 @@ SETTINGS = (
     option("--positions", action="store_true", help="store each word's places too, for locate"),
 )
 SHOWN = option("--show", nargs="+", default=[], help="catalog fields to add to the result")
+PHRASES = (option("phrases", help="file with one per line"), option("folder"))
+WIDTH = option("--width", type=int, default=contexts.WIDTH, help="tokens on either side")
 RESULT = (
     option("--output", help="new folder for the result as Parquet; else its top is printed"),
     option("--rows", type=int, default=50, help="rows to print"),
@@ -372,6 +377,12 @@ def correct_records(spark: SparkSession, args: Namespace) -> None:
     maintenance.correct_records(_existing_index(spark, args), lines)
 
 
+@command(INDEX, option("levels", type=int, nargs="+", help="all phrase lengths to hold"))
+def change_levels(spark: SparkSession, args: Namespace) -> None:
+    """Drop lengths of phrases, or count new ones from the stored positions."""
+    levels.change_levels(_existing_index(spark, args), args.levels)
+
+
 @command(INDEX, option("keep", type=int, help="number of words to keep"))
 def retire_words(spark: SparkSession, args: Namespace) -> None:
     """Shrink the index to its commonest words, without the texts."""
@@ -441,6 +452,13 @@ def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.verify_index(_existing_index(spark, args))
 
 
+@command(INDEX, option("--repair", action="store_true", help="derive damaged ones again"), *RESULT)
+def verify_copies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the copies by document, the totals and the lookup tables with their sources."""
+    job = copies.repair_copies if args.repair else copies.verify_copies
+    return job(_existing_index(spark, args))
+
+
 @command(INDEX, option("table", nargs="?", help="table or report; all are listed if none"), *RESULT)
 def show(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Read a stored table, or list the tables with their folders."""
@@ -502,7 +520,14 @@ def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return documents.look_up_documents(_existing_index(spark, args), filenames, *args.show)
 
 
-@command(INDEX, option("phrases", help="file with one per line"), option("folder"), SHOWN, *RESULT)
+@command(INDEX, option("filenames", help="file with one filename per line"), *RESULT)
+def restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put the tokens of some documents together again from the stored positions."""
+    filenames = _lines_as(spark, args.filenames, "filename")
+    return documents.restore_tokens(_existing_index(spark, args), filenames)
+
+
+@command(INDEX, *PHRASES, SHOWN, *RESULT)
 def locate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find every use of phrases of any length into a folder, from the stored positions."""
     store, output = _existing_index(spark, args), Store(spark, args.folder)
@@ -510,6 +535,22 @@ def locate(spark: SparkSession, args: Namespace) -> DataFrame:
     return searches.locate_phrases(store, wanted, output, *args.show)
 
 
+@command(INDEX, *PHRASES, WIDTH, SHOWN, *RESULT)
+def quote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quote every use of some phrases into a folder, with the tokens around it."""
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
+    wanted = _lines_as(spark, args.phrases, "phrase")
+    return searches.quote_phrases(store, wanted, output, *args.show, width=args.width)
+
+
+@command(INDEX, *PHRASES, WIDTH, option("--min-uses", type=int, default=contexts.MIN_USES), *RESULT)
+def collocates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count into a folder the words that stand near each of some phrases."""
+    store, output = _existing_index(spark, args), Store(spark, args.folder)
+    wanted = _lines_as(spark, args.phrases, "phrase")
+    return searches.phrase_collocates(store, wanted, output, args.width, args.min_uses)
+
+
 @command(INDEX, option("terms", help="file with one per line"), option("folder"), *RESULT)
 def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List into a folder the words within two edits of each term that the word list lacks."""

@@ -9,6 +9,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.fields import named
 from wordtide.functions.expressions import total
 from wordtide.operators.lookup import lookup
 from wordtide.operators.ngrams import word_columns
@@ -91,6 +92,16 @@ def wide(column: str) -> Column:
     return F.col(column).cast("decimal(28,0)")
 
 
+def checksum(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes, by which tables compare without a shuffle.
+
+    Neither the order of the rows nor that of the columns matters, but the columns' types do.
+    """
+    hashes = rows.select(F.xxhash64(*map(named, sorted(rows.columns))).alias("hash"))
+    [(size, digest)] = hashes.agg(F.count("*"), total(wide("hash"))).collect()
+    return size, int(digest)
+
+
 def malformation(width: int) -> Column:
     """Why a row of ``(doc_id, n, w1, ..., uses)`` is no count, or null if it is one."""
     n = F.col("n")

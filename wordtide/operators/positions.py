@@ -34,6 +34,24 @@ def postings(documents: DataFrame) -> DataFrame:
     return groups.agg(let(places, gaps).alias("gaps")).sortWithinPartitions("w1", "doc_id")
 
 
+def sequences(stored: DataFrame) -> DataFrame:
+    """Turn postings back into ``(doc_id, tokens)``, with null in the places that no word has.
+
+    Postings cannot tell whether such places follow a document's last word, so it ends there.
+    """
+
+    def filled(placed: Column) -> Column:
+        def up_to(own: Column, at: Column) -> Column:
+            places = F.sequence(F.zeroifnull(F.get(placed, at - 1)["pos"]) + 1, own["pos"])
+            return F.transform(places, lambda place: F.when(place == own["pos"], own["w1"]))
+
+        return F.flatten(F.transform(placed, up_to))
+
+    uses = F.transform(running_sums(F.col("gaps")), lambda pos: F.struct(pos.alias("pos"), "w1"))
+    in_order = F.sort_array(F.flatten(F.collect_list(uses)))
+    return stored.groupBy("doc_id").agg(let(in_order, filled).alias("tokens"))
+
+
 def resolve_phrases(phrases: DataFrame, words: DataFrame, mode: str) -> DataFrame:
     """Split each different non-null ``phrase``, as ``(phrase_id, phrase, n, terms, reason)``.
 

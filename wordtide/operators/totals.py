@@ -47,10 +47,17 @@ class Totals:
         words, periods = self.word_parts.where(accepted), self.period_parts.where(accepted)
         return replace(self, word_parts=words, period_parts=periods)
 
-    def words(self, wanted: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
-        """The uses, and the texts that hold them, of all words or those that pass a filter."""
-        parts = self.word_parts if wanted is None else self.word_parts.where(wanted)
-        return net(parts, [*cell_columns(by), "word_id"])
+    def word_sums(self, fields: Sequence[str]) -> DataFrame:
+        """Return ``(word_id, *fields, uses, texts)``, for fields that :meth:`can_group` accepts."""
+        return self._grouped(self.word_parts, fields, "word_id")
+
+    def sizes(self, fields: Sequence[str]) -> DataFrame:
+        """Return ``(*fields, texts, nwords)`` for the groups that have any record."""
+        return self._grouped(self.period_parts, fields)
+
+    def words(self, by: Sequence[str] = ()) -> DataFrame:
+        """Each word's uses in each period, and the texts that hold it, ``by`` some categories."""
+        return net(self.word_parts, [*cell_columns(by), "word_id"])
 
     def periods(self, by: Sequence[str] = ()) -> DataFrame:
         """The records and the summed length of each period that has any record."""
@@ -59,9 +66,16 @@ class Totals:
     def rates(self, by: Sequence[str] = ()) -> DataFrame:
         """All :meth:`words` with their period's ``nwords`` and their uses ``per_million``."""
         sizes = self.periods(by).drop("texts")
-        sized = lookup(self.words(by=by), sizes, cell_columns(by), null_matches=True)
+        sized = lookup(self.words(by), sizes, cell_columns(by), null_matches=True)
         return sized.withColumn("per_million", per_million("uses", "nwords"))
 
+    def _grouped(self, parts: DataFrame, fields: Sequence[str], *keys: str) -> DataFrame:
+        # Every measure covers each record once, so any will do where none is asked for.
+        measure = next((name for name in fields if name in self.measures), self.measures[0])
+        columns = {"bucket" if name == measure else split_column(name): name for name in fields}
+        sums = net(parts.where(F.col("time_measure") == measure), [*keys, *columns])
+        return sums.withColumnsRenamed(columns)
+
 
 def split_column(category: str) -> str:
     """The column of the totals that holds a category's values."""

@@ -16,15 +16,15 @@ from wordtide.functions.tokens import tokenize
 from wordtide.operators.corpus import Corpus, Spellings
 from wordtide.operators.ngrams import gram
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.totals import split_column
 from wordtide.runtime import materialize
 
 WILDCARD = "*"
 
-# Two tokens match under a collation if it folds them to the same non-null form.
+# Two tokens match under a collation if it folds them to equal, non-null forms.
 COLLATIONS: dict[str, Callable[[Column], Column]] = {
     "exact": lambda token: token,
     "lowercase": F.lower,
+    "any_accent": lambda token: F.collate(token, "UNICODE_CI_AI"),
     "stem": stem,
     "any_stress": lambda token: F.regexp_replace(token, r"\A([A-Z]{2})[012]\z", "$1"),
 }
@@ -175,14 +175,10 @@ def _sums_of_records(
 def _sums_of_totals(
     corpus: Corpus, wanted: Sequence[set[Spellings]], by: Sequence[str]
 ) -> DataFrame:
-    totals = corpus.stored_totals
-    splits = {name: split_column(name) for name in by if name in totals.categories}
-    # Every measure covers each record once, so any will do where none is asked for.
-    measure = next((name for name in by if name not in splits), totals.measures[0])
     words = [next(iter(spellings), None) for [(spellings,)] in wanted]
     ids = dict(corpus.words.where(F.col("word").isin(*words)).select("word", "word_id").collect())
-    used = totals.words(is_among("word_id", ids.values()), [*splits])
-    rows = totals.periods([*splits]).unionByName(
+    used = corpus.stored_totals.word_sums(by).where(is_among("word_id", ids.values()))
+    rows = corpus.stored_totals.sizes(by).unionByName(
         used.withColumnRenamed("texts", "hit_texts"), allowMissingColumns=True
     )
 
@@ -190,9 +186,7 @@ def _sums_of_totals(
         own = (F.when(F.col("word_id") == ids.get(word), F.col(amount)) for word in words)
         return F.array(*map(total, own))
 
-    groups = (named(splits.get(name, "bucket")).alias(name) for name in by)
-    cells = rows.where(F.col("time_measure") == measure).groupBy(*groups)
-    return cells.agg(
+    return rows.groupBy(*map(named, by)).agg(
         total("texts").alias("texts"),
         F.sum("nwords").alias("nwords"),
         per_word("uses").alias("_hits"),
@@ -245,6 +239,11 @@ def _spellings(corpus: Corpus, collation: str, forms: set[str | None]) -> dict[s
         # Stemming is slow, but never changes a word's first letter.
         initials = {form[0] for form in forms if form}
         words = words.where(F.lower(F.left("word", F.lit(1))).isin(*initials))
+    elif collation == "any_accent":
+        # Forms that Spark holds equal can differ as strings, so each word takes the one asked for.
+        asked = literal_rows(words.sparkSession, [(form,) for form in forms], "form string")
+        words = words.join(F.broadcast(asked), fold == COLLATIONS[collation](F.col("form")))
+        fold = F.col("form")
     folded = words.select("word", fold.alias("form"))
     spellings = defaultdict(set)
     for word, form in folded.where(F.col("form").isin(*forms)).collect():

@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import named
 from wordtide.operators.lookup import lookup
+from wordtide.operators.positions import sequences
+from wordtide.operators.vocabulary import spell_out
 from wordtide.plans.keys import Keys
-from wordtide.plans.layout import CATALOG, FINISHED, LENGTHS, REGISTRY, WORDS, read_or_empty
+from wordtide.plans.layout import (
+    CATALOG,
+    FINISHED,
+    LENGTHS,
+    REGISTRY,
+    WORDS,
+    read_or_empty,
+    require_positions,
+)
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
@@ -61,3 +71,21 @@ def look_up_documents(store: Store, filenames: DataFrame, *fields: str) -> DataF
         "word",
         F.zeroifnull("uses").alias("uses"),
     )
+
+
+def restore_tokens(store: Store, filenames: DataFrame) -> DataFrame:
+    """Return ``(filename, doc_id, tokens)`` for those of some filenames that have counted words.
+
+    The tokens are those that were counted, in their order. One that the word list lacked is null,
+    or is left out if no listed one follows it. The index must keep positions.
+    """
+    require_positions(store)
+    asked = materialize(filenames.select("filename").distinct())
+    ids = materialize(Keys(store, asked, "filename").rows_in(REGISTRY))
+    return ids.join(spelled_sequences(store, ids), "doc_id").select("filename", "doc_id", "tokens")
+
+
+def spelled_sequences(store: Store, ids: DataFrame) -> DataFrame:
+    """The ``(doc_id, tokens)`` of a stored table of ``doc_id``, from their own buckets."""
+    postings = Keys(store, ids, "doc_id").postings()
+    return sequences(spell_out(postings, read_or_empty(store, WORDS), ["w1"]))

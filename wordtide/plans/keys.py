@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.expressions import MAX_PUSHED_IDS, is_among
 from wordtide.operators.lookup import fits_broadcast
-from wordtide.plans.layout import SCHEMAS, counts_table, without_retracted
+from wordtide.plans.layout import POSITIONS, SCHEMAS, by_document, counts_table, without_retracted
 from wordtide.runtime import in_parallel
 from wordtide.sources.buckets import bucket_count
 from wordtide.sources.store import FILE, PARQUET, Store
-from wordtide.tables import DOCUMENT_WORDS, key_of
+from wordtide.tables import key_of
 
 # Rather than pass over more replaced files than this, a table is written afresh.
 MAX_REPLACED_FILES = 1000
@@ -44,10 +44,11 @@ class Keys:
 
     def word_counts(self) -> DataFrame:
         """The current ``(doc_id, w1, uses)`` of these documents, from the copy in their order."""
-        by_word = counts_table(1)
-        is_copied = self._store.has(DOCUMENT_WORDS) or not self._store.has(by_word)
-        table = DOCUMENT_WORDS if is_copied else by_word
-        return without_retracted(self._store, {table: partial(self.rows_in, table)})[table]
+        return self._current_rows_in(by_document(self._store, counts_table(1)))
+
+    def postings(self) -> DataFrame:
+        """The current ``(doc_id, w1, gaps)`` of these documents, from the copy in their order."""
+        return self._current_rows_in(by_document(self._store, POSITIONS))
 
     def remove_from(self, *tables: str) -> None:
         """Take the rows of these keys out of those of the tables that exist."""
@@ -59,6 +60,9 @@ class Keys:
             rewrites = (partial(self._rewrite, *entry) for entry in tables.items())
             in_parallel(self._store.spark, rewrites)
 
+    def _current_rows_in(self, table: str) -> DataFrame:
+        return without_retracted(self._store, {table: partial(self.rows_in, table)})[table]
+
     def _rewrite(self, table: str, new_rows: DataFrame | None) -> None:
         def changed(rows: DataFrame) -> DataFrame:
             others = self._matching(table, rows, False).to(rows.schema)

@@ -23,6 +23,7 @@ from wordtide.operators.vocabulary import MAX_WORDS
 from wordtide.sources.store import Store
 from wordtide.tables import (
     CATALOG,
+    DOCUMENT_POSITIONS,
     DOCUMENT_WORDS,
     FINISHED,
     LENGTHS,
@@ -66,6 +67,7 @@ SCHEMAS = {
     WAITING: "filename string, tokens array<string>, run_no int",
     DOCUMENT_WORDS: "doc_id bigint, w1 bigint, uses bigint",
     POSITIONS: "doc_id bigint, w1 bigint, gaps array<int>",
+    DOCUMENT_POSITIONS: "doc_id bigint, w1 bigint, gaps array<int>",
     SHARD_TOTALS: "batch_id string, n int, ngram_rows bigint, uses bigint",
     COVERAGE: "batch_id string, last_word_id bigint",
     WITHDRAWN: "filename string",
@@ -76,6 +78,16 @@ def counts_table(n: int) -> str:
     return f"ngrams_{n}"
 
 
+# The tables in the order of words that have a copy in the order of documents.
+DOCUMENT_COPIES = {counts_table(1): DOCUMENT_WORDS, POSITIONS: DOCUMENT_POSITIONS}
+
+
+def by_document(store: Store, table: str) -> str:
+    """A table's copy in the order of documents, or the table itself if it has none yet."""
+    copy = DOCUMENT_COPIES[table]
+    return copy if store.has(copy) or not store.has(table) else table
+
+
 def counts_schema(n: int) -> str:
     return ", ".join(f"{name} bigint" for name in ["doc_id", *word_columns(n), "uses"])
 
@@ -153,6 +165,11 @@ class IndexSettings:
         old = IndexSettings.of(store)
         if has_counts(store) and not self.counts_like(old):
             raise ValueError(f"The index was counted with {old}; rebuild it to change that")
+        self.record_in(store)
+
+    def record_in(self, store: Store) -> None:
+        """Record these settings, for a job that itself brings the counts in line with them."""
+        old = IndexSettings.of(store)
         lists = {"levels": sorted(set(self.levels)), "totals": list(self.totals)}
         lists["totals_by"] = list(self.totals_by)
         with store.transaction():
@@ -249,12 +266,25 @@ def without_retracted(
     return {table: current(table, read) for table, read in tables.items()}
 
 
+def read_current(store: Store, table: str, by_key: bool = False) -> DataFrame:
+    """One table of shards without its retracted rows. ``by_key`` is as in ``Store.read``."""
+    read = partial(store.read, table, SCHEMAS.get(table), by_key=by_key)
+    return without_retracted(store, {table: read})[table]
+
+
 def read_positions(store: Store) -> DataFrame | None:
     """The postings without those of retracted counts, if the index keeps positions."""
+    return read_current(store, POSITIONS) if IndexSettings.of(store).positions else None
+
+
+def require_positions(store: Store) -> None:
     if not IndexSettings.of(store).positions:
-        return None
-    read = partial(store.read, POSITIONS, SCHEMAS[POSITIONS])
-    return without_retracted(store, {POSITIONS: read})[POSITIONS]
+        raise ValueError(f"{store.folder} keeps no positions; rebuild it with them")
+
+
+def counted_lengths(store: Store) -> DataFrame:
+    """The ``(doc_id, nwords)`` of the documents that have any counted word."""
+    return read_or_empty(store, LENGTHS).select("doc_id", "nwords").where(F.col("nwords") > 0)
 
 
 def read_totals(store: Store) -> Totals | None:

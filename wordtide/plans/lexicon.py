@@ -69,13 +69,17 @@ def suggest_spellings(index: Store, terms: DataFrame, output: Store) -> DataFram
     return output.read(SUGGESTIONS)
 
 
-def _add_words(store: Store, words: DataFrame) -> None:
-    searchable = lexicon(words).drop("word")
+def lookup_tables(words: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the tables of forms and variants must have for some words."""
     forms = words.select("word_id", "word", F.lower("word").alias("lowercase"))
-    variants = with_variants(_spread(searchable), "lowercase")
-    [(longest,)] = searchable.agg(F.zeroifnull(F.max(F.length("lowercase")))).collect()
+    variants = with_variants(_spread(lexicon(words).drop("word")), "lowercase")
+    return {WORD_FORMS: forms, WORD_VARIANTS: variants}
+
+
+def _add_words(store: Store, words: DataFrame) -> None:
+    [(longest,)] = lexicon(words).agg(F.zeroifnull(F.max(F.length("lowercase")))).collect()
     with store.transaction():
-        store.append({WORD_FORMS: forms, WORD_VARIANTS: variants})
+        store.append(lookup_tables(words))
         store.set(_LONGEST, max(longest, store.get(_LONGEST, 0)))
 
 

@@ -8,16 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
+from wordtide.operators.contexts import MIN_USES, WIDTH, collocates, quoted, with_contexts
 from wordtide.operators.lookup import broadcast_if_small
-from wordtide.operators.positions import occurrences, resolve_phrases
+from wordtide.operators.positions import occurrences, resolve_phrases, sequences
 from wordtide.operators.searches import answer_searches, check_searches, facet_counts
-from wordtide.plans.layout import IndexSettings, open_corpus, read_positions, reports, time_measures
+from wordtide.plans.documents import spelled_sequences
+from wordtide.plans.keys import Keys
+from wordtide.plans.layout import (
+    WORDS,
+    IndexSettings,
+    open_corpus,
+    read_or_empty,
+    read_positions,
+    reports,
+    require_positions,
+    time_measures,
+)
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
 ANSWERS = "search_answers"
 FACETS = "search_facets"
 OCCURRENCES = "phrase_occurrences"
+QUOTATIONS = "phrase_quotations"
+COLLOCATES = "phrase_collocates"
 
 
 def run_saved_searches(index: Store, searches: DataFrame, output: Store) -> DataFrame:
@@ -48,15 +62,53 @@ def locate_phrases(index: Store, phrases: DataFrame, output: Store, *fields: str
     A phrase may have any number ``n`` of tokens, which match exactly, and ``pos`` is the place of
     its first, from 1. Phrases without tokens or with a word that the index lacks are reported.
     """
-    stored = read_positions(index)
-    if stored is None:
-        raise ValueError(f"{index.folder} keeps no positions; rebuild it with them")
-    corpus = open_corpus(index)
-    resolved = resolve_phrases(phrases, corpus.words, corpus.mode)
-    found = broadcast_if_small(materialize(occurrences(stored, resolved)))
-    located = corpus.documents("doc_id", "filename", *fields).join(found, "doc_id")
-    output.replace(
-        {OCCURRENCES: located.select("phrase", "filename", "pos", "n", *map(named, fields))}
-        | reports(impossible_phrases=resolved.select("phrase", "reason").dropna())
-    )
+    found, report = _uses_of(index, phrases)
+    records = open_corpus(index).documents("doc_id", "filename", *fields)
+    located = records.join(broadcast_if_small(found), "doc_id")
+    located = located.select("phrase", "filename", "pos", "n", *map(named, fields))
+    output.replace({OCCURRENCES: located} | report)
     return output.read(OCCURRENCES)
+
+
+def quote_phrases(
+    index: Store, phrases: DataFrame, output: Store, *fields: str, width: int = WIDTH
+) -> DataFrame:
+    """Like :func:`locate_phrases`, with each use's ``left_context`` and ``right_context``.
+
+    Each has up to ``width`` tokens, with ``[?]`` for one that the word list lacks. No text is
+    needed: the documents with a use, and only they, are put together from their positions.
+    """
+    found, report = _uses_of(index, phrases)
+    holders = materialize(found.select("doc_id").distinct())
+    lines = with_contexts(found, spelled_sequences(index, holders), width)
+    contexts = {"left_context": quoted("before"), "right_context": quoted("after")}
+    lines = lines.withColumns(contexts).drop("before", "after")
+    records = open_corpus(index).documents("doc_id", "filename", *fields)
+    located = records.join(broadcast_if_small(holders), "doc_id").join(lines, "doc_id")
+    located = located.select("phrase", "filename", "pos", "n", *contexts, *map(named, fields))
+    output.replace({QUOTATIONS: located} | report)
+    return output.read(QUOTATIONS)
+
+
+def phrase_collocates(
+    index: Store, phrases: DataFrame, output: Store, width: int = WIDTH, min_uses: int = MIN_USES
+) -> DataFrame:
+    """Store and return the words that stand within ``width`` tokens of each ``phrase``.
+
+    The rows are those of :func:`wordtide.operators.contexts.collocates`, and the phrases are
+    matched and reported as by :func:`locate_phrases`.
+    """
+    found, report = _uses_of(index, phrases)
+    holders = Keys(index, materialize(found.select("doc_id").distinct()), "doc_id")
+    contexts = with_contexts(found, sequences(holders.postings()), width)
+    counted = collocates(contexts, read_or_empty(index, WORDS), min_uses)
+    output.replace({COLLOCATES: counted} | report)
+    return output.read(COLLOCATES)
+
+
+def _uses_of(index: Store, phrases: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ``(phrase, doc_id, pos, n)`` of every use, and the report of the impossible phrases."""
+    require_positions(index)
+    resolved = resolve_phrases(phrases, read_or_empty(index, WORDS), IndexSettings.of(index).mode)
+    found = materialize(occurrences(read_positions(index), resolved))
+    return found, reports(impossible_phrases=resolved.select("phrase", "reason").dropna())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.plans.layout import (
-    DOCUMENT_WORDS,
+    DOCUMENT_COPIES,
     PERIOD_TOTALS,
     POSITIONS,
     RETRACTED,
@@ -18,7 +18,7 @@ from wordtide.plans.layout import (
     IndexSettings,
     counts_schema,
     counts_table,
-    read_counts,
+    read_current,
 )
 from wordtide.runtime import in_parallel
 from wordtide.sources.store import PARQUET, Store
@@ -36,8 +36,8 @@ def write_shards(
 
     Each Parquet file gets one range of first words, so a search reads few of them. The document id
     is part of the range, so a very common word spreads over as many tasks as it needs. ``in_order``
-    says that the counts are partitioned and sorted so already. The counts of single words are
-    copied into buckets of documents too, so that one document's words lie in one file.
+    says that the counts are partitioned and sorted so already. Counts and places of single words
+    are copied into buckets of documents too, so that one document's words lie in one file.
     """
 
     def append(tables: Mapping[str, DataFrame], kind: str) -> None:
@@ -52,17 +52,17 @@ def write_shards(
     with store.transaction():
         in_parallel(store.spark, writes)
         derived = {SHARD_TOTALS: measure_shards(store, earlier)}
-        if 1 in counts:
-            is_copied = store.has(DOCUMENT_WORDS)
-            uncopied = shards_since(store, earlier) if is_copied else read_counts(store)
-            derived[DOCUMENT_WORDS] = uncopied[1]
+        for table, copy in DOCUMENT_COPIES.items():
+            if len(store.paths(table)) > earlier.get(table, 0):
+                added = store.read(table, parts=slice(earlier.get(table), None))
+                derived[copy] = added if store.has(copy) else read_current(store, table)
         store.append({**derived, **(ledgers or {})})
 
 
 def shards_written(store: Store) -> dict[str, int]:
     """How many shards each count table has so far, and each table that is written with them."""
-    tables = [*map(counts_table, IndexSettings.of(store).levels), DOCUMENT_WORDS, POSITIONS]
-    return {table: len(store.paths(table)) for table in tables}
+    tables = [*map(counts_table, IndexSettings.of(store).levels), POSITIONS]
+    return {table: len(store.paths(table)) for table in (*tables, *DOCUMENT_COPIES.values())}
 
 
 def shards_since(store: Store, earlier: Mapping[str, int]) -> dict[int, DataFrame]:
@@ -94,6 +94,17 @@ def retract_counts(store: Store, documents: DataFrame) -> None:
         store.set(RETRACTED, [*earlier, shards_written(store)])
 
 
+def forget_tables(store: Store, *tables: str) -> None:
+    """Start some tables of shards afresh, so that no earlier retraction hides their new rows."""
+    retractions = [
+        {table: shards for table, shards in written.items() if table not in tables}
+        for written in store.get(RETRACTED, [])
+    ]
+    with store.transaction():
+        store.forget(*tables)
+        store.set(RETRACTED, retractions)
+
+
 def forget_shards(store: Store) -> None:
     """Start the count tables afresh."""
     with store.transaction():

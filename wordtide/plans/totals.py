@@ -76,7 +76,7 @@ def updating_totals(store: Store, documents: DataFrame) -> Iterator[None]:
         store.append(_tables(_summed(store, before.union(after))))
         if len(store.paths(WORD_TOTALS)) > MAX_PARTS:
             totals = read_totals(store)
-            words, periods = totals.words(by=totals.categories), totals.periods(totals.categories)
+            words, periods = totals.words(totals.categories), totals.periods(totals.categories)
             store.replace(_tables(replace(totals, word_parts=words, period_parts=periods)))
 
 

@@ -67,6 +67,9 @@ SCHEMAS = {
     "stored_words": "line_no bigint, word_id bigint, word string",
 }
 
+# The smallest index from which phrases of any length can be found, quoted and counted.
+WORDS_AND_PLACES = IndexSettings(levels=(1,), positions=True)
+
 # The archive tables that hold what an earlier run left, by the index table that each one starts.
 EARLIER_STATE = {WORDS: "word_list", REGISTRY: "id_registry", FINISHED: "completed_keys"}
 
@@ -123,10 +126,10 @@ class Archive:
         build_index(store, collection, settings)
         return store.reopen()
 
-    def rebuilt_index(self, collection: Collection) -> Store:
+    def rebuilt_index(self, collection: Collection, settings: IndexSettings | None = None) -> Store:
         """Index a collection under the earlier run's word ids and document ids, and reopen it."""
         store = self.new_store(WORDS, REGISTRY)
-        rebuild_index(store, collection)
+        rebuild_index(store, collection, settings)
         return store.reopen()
 
     def grown_index(self, settings: IndexSettings | None = None) -> Store:

@@ -149,6 +149,26 @@ yearly_rates AS (
     JOIN year_sizes USING (air_date_year) LEFT JOIN plausible_uses USING (word, air_date_year)
 ),
 
+-- Each use of a saved phrase, with a row for each of the five places on either side of it.
+phrase_uses AS (
+    SELECT phrase, filename, (pos - place + 1)::INT AS first_pos, n
+    FROM (
+        SELECT DISTINCT phrase, len(tokens)::INT AS n, generate_subscripts(tokens, 1) AS place,
+            unnest(tokens) AS word
+        FROM saved_searches JOIN word_splits ON origin = 'search' AND id = search_id
+    )
+    JOIN kept_tokens USING (word) GROUP BY 1, 2, 3, 4 HAVING count(*) = n
+),
+phrase_contexts AS (
+    SELECT phrase, filename, first_pos, n, pos AS place, word
+    FROM (
+        SELECT *,
+            unnest(range(first_pos - 5, first_pos) || range(first_pos + n, first_pos + n + 5)) AS pos
+        FROM phrase_uses
+    )
+    LEFT JOIN kept_tokens USING (filename, pos)
+),
+
 -- Every transcript row counted in the ids of the ready-made word list.
 coded_windows AS (
     SELECT line_no, word_id AS i1,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators.lookup import lookup
 from wordtide.plans.exports import export_ngram_years
 from wordtide.queries.archive import MONTH, MONTH_OF_YEAR, YEAR, Archive
-from wordtide.studies import change, composition, networks, phrases, speech, words
+from wordtide.studies import change, composition, networks, phrases, speech, spellings, words
 
 
 def corpus_size_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +137,8 @@ def vowels_by_dialect_area(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         records = lookup(records, archive.side_table(name, anchor, field), anchor, "left")
     return speech.vowel_shares(records, archive.texts("phone_transcripts"), "dialect_area")
+
+
+def merge_word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each word that is written with several cases or accents one yearly rate for them all."""
+    return spellings.spelling_trends(Archive(spark, data_dir).corpus(YEAR), YEAR)

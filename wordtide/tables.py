@@ -10,8 +10,9 @@ CATALOG = "catalog"
 # Tokenized texts that came before their record.
 WAITING = "waiting_texts"
 LENGTHS = "doc_lengths"
-# The counts of single words once more, in the order of documents rather than words.
+# The counts and places of single words once more, in the order of documents rather than words.
 DOCUMENT_WORDS = "document_words"
+DOCUMENT_POSITIONS = "document_positions"
 # The word list by lower case, and its searchable words by what deleting characters leaves of them.
 WORD_FORMS = "word_forms"
 WORD_VARIANTS = "word_variants"
@@ -23,6 +24,7 @@ _KEYS = {
     WAITING: "filename",
     LENGTHS: "doc_id",
     DOCUMENT_WORDS: "doc_id",
+    DOCUMENT_POSITIONS: "doc_id",
     WORD_FORMS: "lowercase",
     WORD_VARIANTS: "variant",
 }
