@@ -5,6 +5,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import near_spellings
 from tests.helpers import files_of, in_order, plan_of, rows_of, spoil
@@ -67,3 +68,13 @@ def test_lookups_follow_the_word_list_and_serve_searches(spark, index, store, tm
     spoil(file for file in files_of(index, WORD_FORMS) if file.name not in needed)
     rates = trend(open_corpus(index), [Search("tHe", "lowercase")], [])
     assert rows_of(rates, "hits") == [(4,)]
+
+
+def test_variants_are_never_broadcast(spark, store):
+    words = [(1, "station", 5), (2, "nation", 9)]
+    terms = ["stations", "notion", "rotation"]
+    with_words(store, words)
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        found = suggest_spellings(store, terms_table(spark, *terms), store)
+    assert rows_of(found) == in_order(near_spellings(set(terms), words))
+    assert not [call for call in broadcast.call_args_list if "variant" in call.args[0].columns]
