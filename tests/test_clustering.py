@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import in_order, plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
@@ -56,3 +57,10 @@ def test_counts_meet_their_records_without_being_sorted(spark, either_join, monk
     assert "SortMergeJoin" not in plan_of(joined)
     twice = records.union(records)
     assert rows_of(blocks.with_records(counts, twice)) == rows_of(counts.join(twice, "doc_id"))
+
+
+def test_more_counts_get_more_ranges_rather_than_larger_ones(spark, small_ranges):
+    rows = spark.range(6000).selectExpr("-id AS doc_id", "if(id % 2 = 0, 1, id << 30) AS w1")
+    ordered = clustering.in_word_order(rows).withColumn("part", F.spark_partition_id()).collect()
+    assert [(row.w1, row.doc_id) for row in ordered] == rows_of(rows, "w1", "doc_id")
+    assert max(Counter(row.part for row in ordered).values()) < 450
