@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 from wordtide.operators.ngrams import ngram_counts
+from wordtide.plans.shards import measure_shards
 from wordtide.queries import catalog, estimates, trends, words
 from wordtide.queries.archive import Archive
 from wordtide.runtime import shared_folder
@@ -61,3 +62,10 @@ def test_a_cluster_must_name_its_shared_folder():
     session.conf.get.return_value = "hdfs:///shared/"
     assert shared_folder(session) == "hdfs:///shared"
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_a_single_shard_is_measured_without_grouping_by_file(built):
+    sizes = measure_shards(built)
+    assert "input_file_name" not in plan_of(sizes)
+    expected = zip(range(1, 7), (8, 8, 7, 5, 4, 3), (11, 9, 7, 5, 4, 3))
+    assert rows_of(sizes, "n", "ngram_rows", "uses") == list(expected)
