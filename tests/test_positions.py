@@ -3,10 +3,19 @@
 import random
 import shutil
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from tests.helpers import assert_same_rows, files_of, in_order, rows_of, spoil, texts_table
+from tests.helpers import (
+    assert_same_rows,
+    files_of,
+    in_order,
+    plan_of,
+    rows_of,
+    spoil,
+    texts_table,
+)
 from tests.small_index import violations
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators.documents import tokenize_documents
@@ -14,6 +23,7 @@ from wordtide.operators.positions import postings, sequences
 from wordtide.plans import maintenance, word_list
 from wordtide.plans.copies import verify_copies
 from wordtide.plans.documents import restore_tokens
+from wordtide.plans.encoding import append_counts
 from wordtide.plans.index import Collection, append_documents, build_index
 from wordtide.plans.layout import DOCUMENT_POSITIONS, POSITIONS, IndexSettings, open_corpus
 from wordtide.plans.levels import change_levels
@@ -185,3 +195,14 @@ def test_an_index_without_positions_says_so(index):
         located(index, ["cat"])
     with pytest.raises(ValueError, match="rebuild"):
         IndexSettings(positions=True).apply_to(index)
+
+
+def test_positions_share_the_shuffle_of_the_counts(spark, store):
+    IndexSettings(levels=(1, 2), positions=True).apply_to(store)
+    documents = tokenize_documents(texts_table(spark, ("d1", "a b a")), "line_no")
+    word_list.build_word_list(store, documents)
+    with patch.object(store, "_write", wraps=store._write) as write:
+        append_counts(store, documents.withColumnRenamed("line_no", "doc_id"))
+    [written] = [call.args[1] for call in write.call_args_list if call.args[0] == POSITIONS]
+    assert "Exchange" not in plan_of(written)
+    assert rows_of(store.read(POSITIONS)) == [(1, 1, [1, 2]), (1, 2, [2])]
