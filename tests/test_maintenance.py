@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -219,3 +220,11 @@ def test_an_undescribed_catalog_hides_what_does_not_repeat(spark, store, tmp_pat
     assert store.read("encoded_catalog").columns == ["doc_id", "filename", "nwords", "kind_2__id"]
     guessed = read_field_descriptions(spark, store.document_path(metadata.DESCRIPTIONS))
     assert [(f.catalog_key, f.role) for f in guessed] == [("Kind", "etc"), ("kind", "categorical")]
+
+
+def test_recounting_the_word_list_stores_no_tokens_of_finished_texts(spark, index, tmp_path):
+    everything = collection(spark, tmp_path, [*TEXTS, "d5\tcat nap"])
+    with patch.object(everything, "documents", wraps=everything.documents) as stored_tokens:
+        append_documents(index, everything, whole_collection=True)
+    stored_tokens.assert_not_called()
+    assert {("cat", 4), ("nap", 1)} <= set(rows_of(index.read(WORDS), "word", "uses"))
