@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tests.helpers import in_order, plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import blocks, clustering
+from wordtide.operators.ngrams import sums_by_first_word
+from wordtide.plans.encoding import load_word_counts
+from wordtide.plans.layout import SCHEMAS, WORDS, counts_schema, stacked_counts
+from wordtide.sources.store import TSV, TSV_GZIP, Store
 
 WORD_IDS = [None, 0, 0, 1, 1, 1, -3, 2**31 - 1, 7]
 
@@ -64,3 +68,14 @@ def test_more_counts_get_more_ranges_rather_than_larger_ones(spark, small_ranges
     ordered = clustering.in_word_order(rows).withColumn("part", F.spark_partition_id()).collect()
     assert [(row.w1, row.doc_id) for row in ordered] == rows_of(rows, "w1", "doc_id")
     assert max(Counter(row.part for row in ordered).values()) < 450
+
+
+def test_compressed_shards_load_and_sum_like_any_others(spark, store, tmp_path):
+    counts = [(doc_id, 1, 2) for doc_id in (-65, -1, 0, 0, 31, 32, 63, 64, 2**40)]
+    files = Store(spark, str(tmp_path / "files"))
+    files.append({"counts": literal_rows(spark, counts, counts_schema(1))}, TSV_GZIP)
+    files.append({WORDS: literal_rows(spark, [(1, "a", 18)], SCHEMAS[WORDS])}, TSV)
+    assert list(tmp_path.glob("files/tables/counts/*/*.gz"))
+    assert rows_of(files.read("counts")) == counts
+    load_word_counts(store, files.paths(WORDS), {1: files.paths("counts")})
+    assert rows_of(sums_by_first_word(stacked_counts(store))) == [(1, 1, 9, 18, 8)]
