@@ -1,12 +1,15 @@
 """What must hold of the physical plans for the jobs to scale."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tests.helpers import plan_of, rows_of
+from wordtide.functions.expressions import literal_rows
+from wordtide.operators import searches
 from wordtide.operators.ngrams import ngram_counts
+from wordtide.plans.layout import open_corpus
 from wordtide.plans.shards import measure_shards
 from wordtide.queries import catalog, estimates, trends, words
 from wordtide.queries.archive import Archive
@@ -69,3 +72,13 @@ def test_a_single_shard_is_measured_without_grouping_by_file(built):
     assert "input_file_name" not in plan_of(sizes)
     expected = zip(range(1, 7), (8, 8, 7, 5, 4, 3), (11, 9, 7, 5, 4, 3))
     assert rows_of(sizes, "n", "ngram_rows", "uses") == list(expected)
+
+
+def test_hits_meet_each_record_once_however_many_facets_it_has(spark, built):
+    schema = "search_id bigint, phrase string, words_collation string"
+    asked, hits_in = literal_rows(spark, [(1, "cat", None)], schema), searches._Searches.hits_in
+    with patch.object(searches._Searches, "hits_in", autospec=True, side_effect=hits_in) as met:
+        found = searches.facet_counts(open_corpus(built), asked, ["author", "genre"])
+    assert rows_of(met.call_args.args[1], "doc_id") == [(1,), (2,), (3,), (4,)]
+    expected = [("Ada", 2, 1, 2), ("pets", 2, 1, 2), ("poem", 1, 1, 2)]
+    assert rows_of(found, "field_value", "texts", "hit_texts", "hits") == expected
