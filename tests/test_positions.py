@@ -206,3 +206,11 @@ def test_positions_share_the_shuffle_of_the_counts(spark, store):
     [written] = [call.args[1] for call in write.call_args_list if call.args[0] == POSITIONS]
     assert "Exchange" not in plan_of(written)
     assert rows_of(store.read(POSITIONS)) == [(1, 1, [1, 2]), (1, 2, [2])]
+
+
+def test_a_document_is_put_together_from_several_tasks_without_lambdas(spark):
+    rows = [(1, 7, [2, 4]), (2**40, 9, [1]), (1, 8, [5]), (1, 0, [1, 7])]
+    stored = literal_rows(spark, rows, "doc_id long, w1 long, gaps array<int>").repartition(4)
+    documents = sequences(stored)
+    assert rows_of(documents) == [(1, [0, 7, None, None, 8, 7, None, 0]), (2**40, [9])]
+    assert "lambdafunction" not in plan_of(documents)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.fields import named
 from wordtide.operators.lookup import lookup
 from wordtide.operators.positions import sequences
-from wordtide.operators.vocabulary import spell_out
+from wordtide.operators.vocabulary import encode_tokens
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     CATALOG,
@@ -87,5 +87,6 @@ def restore_tokens(store: Store, filenames: DataFrame) -> DataFrame:
 
 def spelled_sequences(store: Store, ids: DataFrame) -> DataFrame:
     """The ``(doc_id, tokens)`` of a stored table of ``doc_id``, from their own buckets."""
-    postings = Keys(store, ids, "doc_id").postings()
-    return sequences(spell_out(postings, read_or_empty(store, WORDS), ["w1"]))
+    coded = sequences(Keys(store, ids, "doc_id").postings())
+    spellings = read_or_empty(store, WORDS).select("word_id", "word").toDF("word", "spelling")
+    return encode_tokens(coded, spellings, key="doc_id", to="spelling")
