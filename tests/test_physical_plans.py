@@ -7,11 +7,11 @@ import pytest
 
 from tests.helpers import plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
-from wordtide.operators import searches
+from wordtide.operators import blocks, searches
 from wordtide.operators.ngrams import ngram_counts
 from wordtide.plans.layout import open_corpus
 from wordtide.plans.shards import measure_shards
-from wordtide.queries import catalog, estimates, trends, words
+from wordtide.queries import catalog, estimates, maintenance, trends, words
 from wordtide.queries.archive import Archive
 from wordtide.runtime import shared_folder
 
@@ -82,3 +82,9 @@ def test_hits_meet_each_record_once_however_many_facets_it_has(spark, built):
     assert rows_of(met.call_args.args[1], "doc_id") == [(1,), (2,), (3,), (4,)]
     expected = [("Ada", 2, 1, 2), ("pets", 2, 1, 2), ("poem", 1, 1, 2)]
     assert rows_of(found, "field_value", "texts", "hit_texts", "hits") == expected
+
+
+def test_remaining_counts_are_not_sorted_to_meet_many_lengths(spark, archives):
+    with patch.object(blocks, "fits_broadcast", return_value=False):
+        plan = plan_of(maintenance.retire_rare_words(spark, archives["odd"]))
+    assert "MapInArrow" in plan and "Join" not in plan
