@@ -582,7 +582,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over the tables of an archive."""
     queries = all_queries()
     if args.name not in queries:
-        raise ValueError(f"No query {args.name!r}; choose from {', '.join(sorted(queries))}")
+        names = sorted(queries, key=lambda name: (name.partition("_")[0], name.count("_"), name))
+        raise ValueError(f"No query {args.name!r}; choose from {', '.join(names)}")
     return queries[args.name](spark, args.data_dir)
 
 
