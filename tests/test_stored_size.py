@@ -1,9 +1,16 @@
 """What keeps the files and the shuffles of an index small."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import rows_of
-from wordtide.plans.layout import counts_table
+from wordtide.functions.expressions import literal_rows
+from wordtide.plans.encoding import append_counts
+from wordtide.plans.layout import DOCUMENT_COPIES, SCHEMAS, WORDS, IndexSettings, counts_table
+from wordtide.sources import buckets
+from wordtide.sources.store import PARQUET, TSV
 
 
 def test_counts_of_many_documents_take_a_few_bits_each(spark, store, tmp_path):
@@ -13,3 +20,23 @@ def test_counts_of_many_documents_take_a_few_bits_each(spark, store, tmp_path):
     assert file.stat().st_size < 50_000
     assert pq.read_table(file)["doc_id"].to_pylist() == list(range(200_000))
     assert rows_of(store.read(counts_table(1)).where("doc_id = 123456")) == [(123456, 7, 1)]
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, TSV])
+def test_more_words_make_more_sorts_by_document_not_larger_ones(
+    spark, store, monkeypatch, file_format
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_FILE", 60)
+    words = [(1, "a", 1), (2, "b", 1), (2**40, "c", 1)]
+    texts = [(doc_id, f"d{doc_id}", list("ab?cabca"[doc_id % 9 :])) for doc_id in range(-5, 300)]
+    texts += [(2**40, "large", ["a"]), (300, "empty", None)]
+    IndexSettings(levels=(1,), positions=True).apply_to(store)
+    store.replace({WORDS: literal_rows(spark, words, SCHEMAS[WORDS])})
+    documents = literal_rows(spark, texts, "doc_id bigint, filename string, tokens array<string>")
+    append_counts(store, documents, file_format)
+    for table, copy in DOCUMENT_COPIES.items():
+        [folder], expected = store.paths(copy), rows_of(store.read(table))
+        assert len(list(Path(folder).glob("*.parquet"))) > buckets.bucket_count(spark)
+        assert rows_of(store.read(copy)) == expected
+        one = store.read(copy, by_key=True).where("doc_id = 18")
+        assert rows_of(one) == [row for row in expected if row[0] == 18]
