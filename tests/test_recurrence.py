@@ -1,11 +1,25 @@
 """Recurring phrases found in one shuffle, against counting them in plain Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 from tests.helpers import in_order, rows_of, small_corpus
 from wordtide.operators import recurrence
-from wordtide.studies.phrases import recurring_phrases
+from wordtide.operators.corpus import Corpus
+from wordtide.studies.phrases import phrase_completions, recurring_phrases
+
+
+@pytest.fixture
+def texts(monkeypatch):
+    """Made-up texts with years, for many small ranges. Summing level by level is an error."""
+    monkeypatch.setattr(recurrence, "ROWS_PER_RANGE", 400)
+    monkeypatch.delattr(Corpus, "totals")
+    rng, years = random.Random(1), [None, 1999, 2000]
+    letters = "aaaaabbBcdefgé"
+    texts = [(rng.choices(letters, k=rng.randrange(60)), rng.choice(years)) for _ in range(60)]
+    return [*texts, (["a"] * 900, 1999), (list("xyxyzw"), 1900)]
 
 
 def test_phrases_that_are_split_between_ranges_are_counted_whole(spark, monkeypatch):
@@ -27,3 +41,19 @@ def test_phrases_that_are_split_between_ranges_are_counted_whole(spark, monkeypa
     corpus = small_corpus(spark, [*((" ".join(own), year) for own, year in texts), (None, 1)])
     found = recurring_phrases(corpus, (1, 2, 3, 5), 3, "year", texts=True)
     assert rows_of(found) == in_order(expected)
+
+
+def test_completions_of_all_lengths_come_from_one_shuffle(spark, texts):
+    followers = defaultdict(Counter)
+    for tokens, _ in texts:
+        for n in (2, 3, 5):
+            for at in range(len(tokens) - n + 1):
+                followers[n, " ".join(tokens[at : at + n - 1])][tokens[at + n - 1]] += 1
+    expected = [
+        (*context, place, word, uses[word], uses.total(), uses[word] / uses.total())
+        for context, uses in followers.items()
+        for place, word in enumerate(sorted(uses, key=lambda own: (-uses[own], own))[:3], 1)
+        if uses.total() >= 4
+    ]
+    corpus = small_corpus(spark, [*((" ".join(own), year) for own, year in texts), (None, 1)])
+    assert rows_of(phrase_completions(corpus, (2, 3, 5), 4, 3)) == in_order(expected)
