@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import in_order, rows_of, small_corpus
 from wordtide.operators import recurrence
 from wordtide.operators.corpus import Corpus
-from wordtide.studies.phrases import phrase_completions, recurring_phrases
+from wordtide.studies.phrases import phrase_completions, recurring_phrases, top_ngrams
 
 
 @pytest.fixture
@@ -57,3 +57,18 @@ def test_completions_of_all_lengths_come_from_one_shuffle(spark, texts):
     ]
     corpus = small_corpus(spark, [*((" ".join(own), year) for own, year in texts), (None, 1)])
     assert rows_of(phrase_completions(corpus, (2, 3, 5), 4, 3)) == in_order(expected)
+
+
+def test_rankings_of_recurring_phrases_come_from_one_shuffle(spark, texts):
+    texts, holders = texts[:-1], defaultdict(lambda: defaultdict(list))
+    for text, (tokens, year) in enumerate(texts):
+        for n in (1, 2, 4):
+            for at in range(len(tokens) - n + 1):
+                holders[year, n][" ".join(tokens[at : at + n])].append(text)
+    expected = [
+        (*ranking, place, gram, len(uses[gram]), len({*uses[gram]}))
+        for ranking, uses in holders.items()
+        for place, gram in enumerate(sorted(uses, key=lambda own: (-len(uses[own]), own))[:6], 1)
+    ]
+    corpus = small_corpus(spark, [(" ".join(own), year) for own, year in texts])
+    assert rows_of(top_ngrams(corpus, "year", (1, 2, 4), 6)) == in_order(expected)
