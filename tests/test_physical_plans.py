@@ -5,7 +5,7 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, small_corpus
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import blocks, searches
 from wordtide.operators.ngrams import ngram_counts
@@ -14,6 +14,7 @@ from wordtide.plans.shards import measure_shards
 from wordtide.queries import catalog, estimates, maintenance, trends, words
 from wordtide.queries.archive import Archive
 from wordtide.runtime import shared_folder
+from wordtide.studies import networks
 
 
 def shuffles(frame):
@@ -88,3 +89,11 @@ def test_remaining_counts_are_not_sorted_to_meet_many_lengths(spark, archives):
     with patch.object(blocks, "fits_broadcast", return_value=False):
         plan = plan_of(maintenance.retire_rare_words(spark, archives["odd"]))
     assert "MapInArrow" in plan and "Join" not in plan
+
+
+def test_the_ranks_of_a_walk_never_pass_through_a_broadcast(spark):
+    with patch.object(networks, "scratch_table", side_effect=networks.scratch_table) as stored:
+        ranks = networks.word_network_rank(small_corpus(spark, [("a b a", 2000)]))
+    assert rows_of(ranks) == [("a", 1, pytest.approx(0.5)), ("b", 1, pytest.approx(0.5))]
+    assert stored.called
+    assert not any("Broadcast" in plan_of(call.args[0]) for call in stored.call_args_list)

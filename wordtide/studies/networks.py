@@ -18,6 +18,9 @@ from wordtide.studies.phrases import word_pairs
 _STEPS_PER_CHECK = 5
 _MAX_CHECKS = 200
 
+# Every task hands on one sum for each word that it reaches, so few large tasks shuffle least.
+_LINKS_PER_TASK = 10_000_000
+
 
 def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Return ``(word, followers, centrality)``: PageRank over adjacent pairs, weighted by uses.
@@ -25,18 +28,24 @@ def word_network_rank(corpus: Corpus, damping: float = 0.85, tolerance: float =
     The walk goes on until five steps change no centrality by more than ``tolerance`` of itself.
     """
     nodes, links = _word_graph(corpus)
-    # Partitioned by their ends and kept in memory, the links stay put while the ranks come to them.
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.repartition(partitions, "follower").persist()
+    [(size,)] = nodes.agg(total("followers")).collect()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, size // _LINKS_PER_TASK)
+    # Partitioned by their starts and kept in memory, the links stay put while ranks are shuffled to
+    # them. No word has more links than the word list has words.
+    starts = nodes.select("node", "out_uses").hint("shuffle_hash")
+    chance = F.zeroifnull(F.col("uses") / F.col("out_uses")).alias("chance")
+    links = links.join(starts, "node").select("node", "follower", chance)
+    nodes, links = nodes.drop("out_uses"), links.repartition(tasks, "node").persist()
     try:
         links.count()
-        return nodes.join(_walk(nodes, links, damping, tolerance), "node").drop("node")
+        centralities = _walk(nodes, links, tasks, damping, tolerance)
+        return nodes.join(centralities.hint("shuffle_hash"), "node").drop("node")
     finally:
         links.unpersist()
 
 
 def _word_graph(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
-    """Return nodes ``(node, word, followers)`` and links ``(node, follower, chance)``.
+    """Return nodes ``(node, word, followers, out_uses)`` and links ``(node, follower, uses)``.
 
     Every node also has a link of no weight to itself, so that it gets a sum at every step.
     """
@@ -48,15 +57,14 @@ def _word_graph(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     links = materialize(links)
     sums = F.count("*").alias("followers"), F.sum("uses").alias("out_uses")
     nodes = materialize(words.join(links.groupBy("node").agg(*sums), "node", "left"))
-    weighted = lookup(links, nodes.select("node", "out_uses"), "node", small=small).select(
-        "node", "follower", (F.col("uses") / F.col("out_uses")).alias("chance")
-    )
-    weighted = weighted.union(nodes.select("node", "node", F.lit(0.0)))
-    return nodes.drop("out_uses").fillna({"followers": 0}), weighted
+    links = links.select("node", "follower", "uses").union(nodes.select("node", "node", F.lit(0)))
+    return nodes.fillna({"followers": 0}), links
 
 
-def _walk(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    small, rank, earlier = fits_broadcast(nodes), F.col("rank"), F.col("earlier")
+def _walk(
+    nodes: DataFrame, links: DataFrame, tasks: int, damping: float, tolerance: float
+) -> DataFrame:
+    rank, earlier = F.col("rank"), F.col("earlier")
     state = nodes.drop("word").withColumns({"rank": F.lit(1.0), "earlier": F.lit(None)})
     for _ in range(_MAX_CHECKS):
         [(size, mass, dead_end_mass, drift)] = state.agg(
@@ -73,10 +81,11 @@ def _walk(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float)
         state = state.withColumn("rank", rank / jump)
         ranks = state.select("node", rank)
         for _ in range(_STEPS_PER_CHECK):
-            arriving = lookup(links, ranks, "node", small=small).groupBy("follower")
+            dealt = ranks.repartition(tasks, "node").hint("shuffle_hash")
+            arriving = links.join(dealt, "node").groupBy("follower")
             ranks = arriving.agg(1 + damping * F.sum(F.col("chance") * rank)).toDF("node", "rank")
         state = state.select("node", "followers", rank.alias("earlier"))
-        state = scratch_table(ranks.join(state, "node"))
+        state = scratch_table(ranks.join(state.hint("shuffle_hash"), "node"))
     raise RuntimeError(f"The walk did not settle to within {tolerance}")
 
 
