@@ -97,3 +97,12 @@ def test_the_ranks_of_a_walk_never_pass_through_a_broadcast(spark):
     assert rows_of(ranks) == [("a", 1, pytest.approx(0.5)), ("b", 1, pytest.approx(0.5))]
     assert stored.called
     assert not any("Broadcast" in plan_of(call.args[0]) for call in stored.call_args_list)
+
+
+def test_counted_phrases_leave_their_batch_as_one_column(spark, built):
+    counts = small_corpus(spark, [("é b é b", 2000), (None, 1)]).counts([3, 1, 2], as_gram=True)
+    assert "concat_ws" not in plan_of(counts)
+    shorter = [(1, "b", 2), (1, "é", 2), (2, "b é", 1), (2, "é b", 2)]
+    assert rows_of(counts) == [*shorter, (3, "b é b", 1), (3, "é b é", 1)]
+    stored = open_corpus(built).counts([2], "filename", as_gram=True)
+    assert rows_of(stored.where("uses > 1")) == [("d1", 2, "The cat", 2)]
