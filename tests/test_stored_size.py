@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
+from wordtide.operators import positions
 from wordtide.plans.encoding import append_counts
 from wordtide.plans.layout import DOCUMENT_COPIES, SCHEMAS, WORDS, IndexSettings, counts_table
 from wordtide.sources import buckets
@@ -40,3 +42,12 @@ def test_more_words_make_more_sorts_by_document_not_larger_ones(
         assert rows_of(store.read(copy)) == expected
         one = store.read(copy, by_key=True).where("doc_id = 18")
         assert rows_of(one) == [row for row in expected if row[0] == 18]
+
+
+def test_more_postings_are_put_together_in_more_tasks_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(positions, "_POSTINGS_PER_PART", 50)
+    columns = "id % 300 AS doc_id", "id AS w1", "array(int(id div 300) + 1, 3) AS gaps"
+    documents = positions.sequences(spark.range(600).selectExpr(*columns))
+    assert "Aggregate" not in plan_of(documents) and "Sort" not in plan_of(documents)
+    assert rows_of(documents) == [(n, [n, n + 300, None, n, n + 300]) for n in range(300)]
+    assert documents.select(F.spark_partition_id()).distinct().count() == 13
