@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import positions
+from wordtide.operators.contexts import spelled_contexts, with_contexts
 from wordtide.plans.encoding import append_counts
 from wordtide.plans.layout import DOCUMENT_COPIES, SCHEMAS, WORDS, IndexSettings, counts_table
 from wordtide.sources import buckets
@@ -51,3 +52,14 @@ def test_more_postings_are_put_together_in_more_tasks_without_a_sort(spark, monk
     assert "Aggregate" not in plan_of(documents) and "Sort" not in plan_of(documents)
     assert rows_of(documents) == [(n, [n, n + 300, None, n, n + 300]) for n in range(300)]
     assert documents.select(F.spark_partition_id()).distinct().count() == 13
+
+
+def test_contexts_are_cut_after_the_only_join_and_spelled_last(spark, either_join):
+    uses = [("x", 1, 1, 1), ("y", 1, 1, 1), ("z", 1, 3, 2)]
+    found = literal_rows(spark, uses, "phrase string, doc_id bigint, pos int, n int")
+    documents = literal_rows(spark, [(1, [1, None, 2, 1])], "doc_id bigint, tokens array<bigint>")
+    contexts = with_contexts(found, documents, 2)
+    assert plan_of(contexts).count("Join type") == 1
+    words = literal_rows(spark, [(1, "a", 2), (2, "b", 1)], SCHEMAS[WORDS])
+    expected = [("x", [], [None, "b"]), ("y", [], [None, "b"]), ("z", ["a", None], [])]
+    assert rows_of(spelled_contexts(contexts, words), "phrase", "before", "after") == expected

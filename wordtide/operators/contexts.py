@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.lookup import lookup
+from wordtide.fields import named
+from wordtide.operators.lookup import fits_broadcast, lookup
+from wordtide.operators.vocabulary import encode_tokens
 from wordtide.runtime import materialize
 
 WIDTH = 5
@@ -18,24 +20,38 @@ UNLISTED = "[?]"
 def with_contexts(found: DataFrame, documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Add the up to ``width`` tokens ``before`` and ``after`` each ``(doc_id, pos, n)`` of a table.
 
-    ``documents`` are ``(doc_id, tokens)``. All contexts of one are cut together, so its tokens
-    travel once, however many uses it has.
+    ``documents`` are ``(doc_id, tokens)``, and their other columns are added too. All contexts of
+    one are cut together and last, so its tokens travel once and the contexts not at all.
     """
     if width < 1:
         raise ValueError("A context needs a width of 1 or more")
+    carried = ["pos", "n", *found.drop("doc_id", "pos", "n").columns]
 
     def around(span: Column) -> Column:
         room = F.least(span["pos"] - 1, F.lit(width))
         return F.struct(
-            span["pos"].alias("pos"),
-            span["n"].alias("n"),
+            *(span[name].alias(name) for name in carried),
             F.slice("tokens", span["pos"] - room, room).alias("before"),
             F.slice("tokens", span["pos"] + span["n"], width).alias("after"),
         )
 
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("pos", "n")).alias("spans"))
-    cut = documents.join(spans, "doc_id").select("doc_id", F.inline(F.transform("spans", around)))
-    return found.join(cut, ["doc_id", "pos", "n"])
+    uses = F.collect_list(F.struct(*map(named, carried))).alias("spans")
+    joined = documents.join(found.groupBy("doc_id").agg(uses), "doc_id")
+    cut = joined.withColumn("span", F.explode("spans")).withColumn("span", around(F.col("span")))
+    return cut.select("doc_id", "span.*", *map(named, documents.drop("doc_id", "tokens").columns))
+
+
+def spelled_contexts(contexts: DataFrame, words: DataFrame) -> DataFrame:
+    """Turn the word ids ``before`` and ``after`` into words, or into null if the list lacks one."""
+    spellings, cut = words.select("word_id", "word").toDF("word", "spelling"), F.col("_cut")
+    sides = {"tokens": F.concat("before", "after"), "_cut": F.size("before")}
+    lines = contexts.withColumns(sides | {"_line": F.monotonically_increasing_id()})
+    lines = lines.drop("before", "after")
+    # A word list too large to broadcast is joined by line number, which must then stay fixed.
+    lines = lines if fits_broadcast(spellings) else materialize(lines)
+    spelled = encode_tokens(lines, spellings, key="_line", to="spelling")
+    before, after = F.slice("tokens", 1, cut), F.slice("tokens", cut + 1, F.size("tokens"))
+    return spelled.withColumns({"before": before, "after": after}).drop(*sides, "_line")
 
 
 def quoted(tokens: str) -> Column:

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
-from wordtide.operators.contexts import MIN_USES, WIDTH, collocates, quoted, with_contexts
+from wordtide.operators.contexts import (
+    MIN_USES,
+    WIDTH,
+    collocates,
+    quoted,
+    spelled_contexts,
+    with_contexts,
+)
 from wordtide.operators.lookup import broadcast_if_small
 from wordtide.operators.positions import occurrences, resolve_phrases, sequences
 from wordtide.operators.searches import answer_searches, check_searches, facet_counts
-from wordtide.plans.documents import spelled_sequences
 from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     WORDS,
@@ -79,13 +85,19 @@ def quote_phrases(
     needed: the documents with a use, and only they, are put together from their positions.
     """
     found, report = _uses_of(index, phrases)
-    holders = materialize(found.select("doc_id").distinct())
-    lines = with_contexts(found, spelled_sequences(index, holders), width)
-    contexts = {"left_context": quoted("before"), "right_context": quoted("after")}
-    lines = lines.withColumns(contexts).drop("before", "after")
+    holders = Keys(index, materialize(found.select("doc_id").distinct()), "doc_id")
     records = open_corpus(index).documents("doc_id", "filename", *fields)
-    located = records.join(broadcast_if_small(holders), "doc_id").join(lines, "doc_id")
-    located = located.select("phrase", "filename", "pos", "n", *contexts, *map(named, fields))
+    records = records.select("doc_id", F.struct("*").alias("record"))
+    lines = with_contexts(found, sequences(holders.postings()).join(records, "doc_id"), width)
+    located = spelled_contexts(lines, read_or_empty(index, WORDS)).select(
+        "phrase",
+        "record.filename",
+        "pos",
+        "n",
+        quoted("before").alias("left_context"),
+        quoted("after").alias("right_context"),
+        *(F.col("record")[name].alias(name) for name in fields),
+    )
     output.replace({QUOTATIONS: located} | report)
     return output.read(QUOTATIONS)
 
