@@ -11,6 +11,7 @@ from tests.helpers import in_order, plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import blocks, clustering
 from wordtide.operators.ngrams import sums_by_first_word
+from wordtide.operators.totals import net, net_by_word
 from wordtide.plans.encoding import load_word_counts
 from wordtide.plans.layout import SCHEMAS, WORDS, counts_schema, stacked_counts
 from wordtide.sources.store import TSV, TSV_GZIP, Store
@@ -79,3 +80,17 @@ def test_compressed_shards_load_and_sum_like_any_others(spark, store, tmp_path):
     assert rows_of(files.read("counts")) == counts
     load_word_counts(store, files.paths(WORDS), {1: files.paths("counts")})
     assert rows_of(sums_by_first_word(stacked_counts(store))) == [(1, 1, 9, 18, 8)]
+
+
+def test_totals_are_summed_in_small_sorted_ranges_of_words(spark, small_ranges):
+    rng = random.Random(0)
+    choices = ["year", "month"], [None, 0, 1999, 2**40], [None, "", "é"], [None, *range(40)]
+    signs = rng.choices([1, -1], k=3000)
+    rows = [(*map(rng.choice, choices), sign * 2**30, sign) for sign in signs]
+    cells = "time_measure string, bucket long, `by_a.b` string"
+    parts = literal_rows(spark, rows, f"{cells}, word_id long, uses long, texts long")
+    sums = net_by_word(parts, ["a.b"])
+    assert rows_of(sums) == rows_of(net(parts, parts.columns[:4]))
+    placed = sums.select(F.zeroifnull("word_id"), F.spark_partition_id()).collect()
+    assert placed == sorted(placed)
+    assert max(Counter(part for _, part in placed).values()) < 450
