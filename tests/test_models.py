@@ -233,3 +233,19 @@ def test_matrices_are_summed_in_as_many_tasks_as_their_input_needs(spark, monkey
 
     assert matrices.collect_sum(vectors, summarize, numbers=120).tolist() == [1770, 60, 6] * 15
     assert matrices.collect_sum(vectors.limit(0), summarize).size == 0
+
+
+def test_topics_are_inferred_in_small_blocks_with_the_very_same_numbers(monkeypatch):
+    chance, size = np.random.default_rng(0), 30_000
+    weights = topics._word_weights(chance.gamma(1, 1, (50, 4)))
+    words, uses = chance.integers(0, 50, size), chance.integers(1, 4, size)
+    entries = np.column_stack([np.arange(size) % 37 == 0, words, uses])
+    at_once, sizes = topics._infer_block, []
+
+    def measured(weights, block):
+        sizes.append(len(block))
+        return at_once(weights, block)
+
+    monkeypatch.setattr(topics, "_infer_block", measured)
+    assert all(map(np.array_equal, topics._infer(weights, entries), at_once(weights, entries)))
+    assert max(sizes) < 5000

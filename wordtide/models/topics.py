@@ -30,6 +30,9 @@ MIN_TEXTS = 3
 MAX_TEXT_SHARE = 0.05
 
 _UPDATES_PER_TEXT = 10
+# The shares of this many entries stay in a core's cache through all their updates.
+_ENTRIES_PER_BLOCK = 4096
+_ENTRY_BYTES = 24
 _WORDS_PER_NAME = 8
 _SEED = 1
 
@@ -54,15 +57,16 @@ def topic_trends(
     topical = words.where(F.col("texts").between(min_texts, max_text_share * texts))
     numbered = number_rows(topical.select("word"), ["word"], "number")
     features = numbered.select((F.col("number") - 1).alias("feature"), F.col("word").alias("w1"))
-    bags = materialize(
+    bags = (
         lookup(corpus.counts([1], corpus.key, by), features, "w1")
         .groupBy(corpus.key, by)
         .agg(F.sum("uses").alias("words"), F.collect_list(F.struct("feature", "uses")).alias("bag"))
         .drop(corpus.key)
     )
+    bags = materialize(bags.mapInArrow(_pack, f"{bags.drop('bag').schema.toDDL()}, bag binary"))
 
     uses = np.random.default_rng(_SEED).gamma(100, 0.01, (features.count(), topics))
-    [(entries,)] = bags.agg(total(F.size("bag"))).collect()
+    entries = bags.agg(total(F.length("bag"))).first()[0] // _ENTRY_BYTES
     share = bags.sparkSession.sparkContext.broadcast
     for _ in range(steps if len(uses) else 0):
         weights = share(_word_weights(uses))
@@ -109,14 +113,31 @@ def _names(uses: np.ndarray, features: DataFrame) -> list[str]:
     return [" ".join(spelling[feature] for feature in topic) for topic in commonest]
 
 
-def _entries(bags: pa.ListArray) -> np.ndarray:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each bag into the bytes of its :func:`_entries`, which every step then only copies."""
+    for batch in filter(len, batches):
+        bags = batch["bag"]
+        is_first = np.diff(bags.value_parent_indices().to_numpy(), prepend=-1)
+        fields = (field.to_numpy() for field in bags.flatten().flatten())
+        entries = np.column_stack([is_first, *fields]).astype("<i8")
+        packed = [own.tobytes() for own in np.split(entries, np.flatnonzero(is_first)[1:])]
+        yield batch.drop_columns("bag").append_column("bag", pa.array(packed))
+
+
+def _entries(bags: pa.BinaryArray) -> np.ndarray:
     """One row for each word of each text: whether it is the text's first, its feature, its uses."""
-    is_first = np.diff(bags.value_parent_indices().to_numpy(), prepend=-1)
-    return np.column_stack([is_first, *(field.to_numpy() for field in bags.flatten().flatten())])
+    return np.frombuffer(b"".join(bags.to_pylist()), "<i8").reshape(-1, 3)
 
 
 def _infer(weights: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Share out each entry's uses among the topics; return the sums per text, and the shares."""
+    starts = np.flatnonzero(entries[:, 0])
+    cuts = starts[np.flatnonzero(np.diff(starts // _ENTRIES_PER_BLOCK)) + 1]
+    parts, shares = zip(*(_infer_block(weights, block) for block in np.split(entries, cuts)))
+    return np.concatenate(parts), np.concatenate(shares)
+
+
+def _infer_block(weights: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_first, features, uses = entries.T
     starts, topics = np.flatnonzero(is_first), weights.shape[1]
     sizes, own_weights = np.diff(starts, append=len(entries)), weights[features]
