@@ -7,7 +7,7 @@ from itertools import accumulate, product
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, texts_table
+from tests.helpers import assert_same_rows, plan_of, texts_table
 from wordtide.functions.expressions import literal_rows
 from wordtide.models import alignment, anchors, pronunciation
 
@@ -164,3 +164,12 @@ def test_planted_pronunciations_and_pauses_are_recovered(spark):
         ("unsaid", None, 1, 0)
     ]
     assert_same_rows(table.drop("share").collect(), expected)
+
+
+def test_more_recordings_find_their_anchors_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "_WORDS_PER_TASK", 50)
+    speech = made_up_speech(random.Random(5), [50] * 10)
+    rows = [(f"d{number}", *transcripts(spoken)) for number, spoken in enumerate(speech)]
+    plan = plan_of(anchors.find_anchors(recordings_table(spark, rows), CONSONANTS))
+    assert plan.count("hashpartitioning") == 1
+    assert "[filename, words, tokens]\nArguments: hashpartitioning(filename, 11)" in plan

@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.expressions import let, literal
+from wordtide.functions.expressions import let, literal, total
+from wordtide.operators.blocks import part_count
 from wordtide.studies.speech import is_sound
 
 # About the most that a piece's words times its tokens may come to.
@@ -23,6 +24,7 @@ _CONTEXTS = (4, 12)
 _NEIGHBOURS = 8
 _RELIABLE_SHARE = 0.8
 _MAX_RELIABLE = 64
+_WORDS_PER_TASK = 100_000
 
 
 def reliable_letters(pairings: DataFrame) -> dict[str, str]:
@@ -39,13 +41,14 @@ def find_anchors(recordings: DataFrame, letters: Mapping[str, str]) -> DataFrame
     """Return ``(filename, word, token)``: how many of its ``words`` and ``tokens`` precede each.
 
     The anchors of a recording rise on both sides. A chance match crosses its neighbours, and all
-    that cross go, since a lost anchor only makes a piece longer.
+    that cross go, since a lost anchor only makes a piece longer. Only whole recordings are
+    shuffled, to so many tasks that each groups their boundaries in memory.
     """
     sides = [("word", _spelled(letters)), ("token", _heard(letters))]
-    spelled, heard = (_boundaries(recordings, skeleton, side) for side, skeleton in sides)
+    [(size,)] = recordings.agg(total(F.array_size("words"))).collect()
+    dealt = recordings.repartition(part_count(recordings, size, _WORDS_PER_TASK), "filename")
     matches = (
-        spelled.unionByName(heard, allowMissingColumns=True)
-        .repartition("filename")
+        _boundaries(dealt, dict(sides))
         .groupBy("filename", "context")
         .agg(*(F.when(F.count(side) == 1, F.max(side)).alias(side) for side, _ in sides))
         .dropna()
@@ -117,8 +120,11 @@ def _entry(letter: Column, place: Column) -> Column:
     return F.struct(letter.alias("letter"), place.alias("place"))
 
 
-def _boundaries(recordings: DataFrame, skeleton: Column, side: str) -> DataFrame:
-    """Return ``(filename, context, <side>)`` where a gap in a skeleton allows just one boundary."""
+def _boundaries(recordings: DataFrame, skeletons: Mapping[str, Column]) -> DataFrame:
+    """Return ``(filename, context, *sides)`` where a gap in a skeleton allows just one boundary.
+
+    A row has the place on its own side, and null on the other.
+    """
 
     def with_boundaries(entries: Column) -> Column:
         def bounded(own: Column, at: Column) -> Column:
@@ -131,13 +137,18 @@ def _boundaries(recordings: DataFrame, skeleton: Column, side: str) -> DataFrame
 
     at, reach = F.col("at"), F.col("reach")
     context = F.xxhash64(F.slice("letters", at - reach + 1, 2 * reach)).alias("context")
+    both = F.array(*(let(skeleton, with_boundaries) for skeleton in skeletons.values()))
+    places = (
+        F.when(F.col("side") == number, F.col("boundary")).alias(side)
+        for number, side in enumerate(skeletons)
+    )
     # The outer explode spares Spark a filter that would compute each skeleton a second time.
     return (
-        recordings.select("filename", let(skeleton, with_boundaries).alias("skeleton"))
-        .select("filename", F.col("skeleton.letter").alias("letters"), "skeleton.place")
-        .select("filename", "letters", F.posexplode_outer("place").alias("at", side))
-        .dropna(subset=side)
+        recordings.select("filename", F.posexplode_outer(both).alias("side", "skeleton"))
+        .select("filename", "side", F.col("skeleton.letter").alias("letters"), "skeleton.place")
+        .select("filename", "side", "letters", F.posexplode_outer("place").alias("at", "boundary"))
+        .dropna(subset="boundary")
         .withColumn("reach", F.explode(F.lit(list(_CONTEXTS))))
         .where(at.between(reach, F.size("letters") - reach))
-        .select("filename", context, side)
+        .select("filename", context, *places)
     )
