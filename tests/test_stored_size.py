@@ -1,15 +1,18 @@
 """What keeps the files and the shuffles of an index small."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, texts_table
+from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import positions
 from wordtide.operators.contexts import spelled_contexts, with_contexts
+from wordtide.plans import deliveries
 from wordtide.plans.encoding import append_counts
 from wordtide.plans.layout import DOCUMENT_COPIES, SCHEMAS, WORDS, IndexSettings, counts_table
 from wordtide.sources import buckets
@@ -63,3 +66,15 @@ def test_contexts_are_cut_after_the_only_join_and_spelled_last(spark, either_joi
     words = literal_rows(spark, [(1, "a", 2), (2, "b", 1)], SCHEMAS[WORDS])
     expected = [("x", [], [None, "b"]), ("y", [], [None, "b"]), ("z", ["a", None], [])]
     assert rows_of(spelled_contexts(contexts, words), "phrase", "before", "after") == expected
+
+
+def test_a_delivery_finds_its_ids_without_moving_its_words(spark, store):
+    store.replace({WORDS: literal_rows(spark, [(1, "a", 1)], SCHEMAS[WORDS])})
+    texts = texts_table(spark, ("d1", "a b a"), ("d2", "a"))
+    schema = "line_no bigint, filename string, author string"
+    records = literal_rows(spark, [(1, "d1", "Ada")], schema)
+    with patch.object(deliveries, "attach_doc_ids", wraps=deliveries.attach_doc_ids) as joined:
+        deliveries.merge_delivery(store, texts, records, [Field("author")])
+    assert "tokens" not in joined.call_args.args[0].columns
+    assert rows_of(store.read(counts_table(1))) == [(1, 1, 2)]
+    assert rows_of(deliveries.waiting_texts(store), "filename", "tokens") == [("d2", ["a"])]
