@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,14 @@ def test_totals_are_summed_in_small_sorted_ranges_of_words(spark, small_ranges):
     placed = sums.select(F.zeroifnull("word_id"), F.spark_partition_id()).collect()
     assert placed == sorted(placed)
     assert max(Counter(part for _, part in placed).values()) < 450
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+@pytest.mark.parametrize("largest", [3, 2**30, 2**63 - 1])
+def test_keys_of_any_width_are_sorted_stably(size, largest):
+    rng, values = random.Random(0), [-largest - 1, 0, 1, largest]
+    rows = [(rng.choice(values), rng.random() < 0.5, rng.choice(values)) for _ in range(size)]
+    keys = (np.array([row[place] for row in rows]) for place in range(3))
+    order, ties = blocks.sort_order(*keys)
+    assert order.tolist() == sorted(range(size), key=rows.__getitem__)
+    assert ties.tolist() == [a == b for a, b in pairwise([None, *sorted(rows)])]

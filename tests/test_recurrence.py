@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from tests.helpers import in_order, rows_of, small_corpus
 from wordtide.operators import recurrence
 from wordtide.operators.corpus import Corpus
+from wordtide.sources.buckets import bucket_count
 from wordtide.studies.phrases import phrase_completions, recurring_phrases, top_ngrams
 
 
@@ -72,3 +74,22 @@ def test_rankings_of_recurring_phrases_come_from_one_shuffle(spark, texts):
     ]
     corpus = small_corpus(spark, [(" ".join(own), year) for own, year in texts])
     assert rows_of(top_ngrams(corpus, "year", (1, 2, 4), 6)) == in_order(expected)
+
+
+def test_a_task_sums_several_ranges_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(recurrence, "ROWS_PER_RANGE", 100)
+    tokens = "array(id % 50, id % 7, id) AS tokens"
+    documents = spark.range(1400).selectExpr("id % 2 AS `group`", tokens)
+    with patch.object(recurrence, "materialize", wraps=recurrence.materialize) as stored:
+        pairs = recurrence.recurring_runs(documents, (2,), 4)[2]
+    assert stored.call_args.args[0].rdd.getNumPartitions() == bucket_count(spark)
+    runs = [(*pair, n % 2) for n in range(1400) for pair in ((n % 50, n % 7), (n % 7, n))]
+    expected = [(*run, uses) for run, uses in Counter(runs).items() if run[1] < 7]
+    assert rows_of(pairs, "w1", "w2", "group", "uses") == in_order(expected)
+
+
+def test_ranges_are_chosen_from_evenly_spaced_runs_of_long_and_short_texts(spark):
+    tokens = "CASE id WHEN 0 THEN array_repeat(1L, 20000) WHEN 1 THEN NULL ELSE array(2L) END"
+    documents = spark.range(20_002).selectExpr(f"{tokens} AS tokens")
+    first_words = Counter(run[0] for (run,) in recurrence._spaced_runs(documents, 3, 100).collect())
+    assert first_words[1] == 200 and 150 < first_words[2] < 250
