@@ -15,6 +15,7 @@ from wordtide.operators.ngrams import sums_by_first_word
 from wordtide.operators.totals import net, net_by_word
 from wordtide.plans.encoding import load_word_counts
 from wordtide.plans.layout import SCHEMAS, WORDS, counts_schema, stacked_counts
+from wordtide.sources.buckets import bucket_count
 from wordtide.sources.store import TSV, TSV_GZIP, Store
 
 WORD_IDS = [None, 0, 0, 1, 1, 1, -3, 2**31 - 1, 7]
@@ -106,3 +107,11 @@ def test_keys_of_any_width_are_sorted_stably(size, largest):
     order, ties = blocks.sort_order(*keys)
     assert order.tolist() == sorted(range(size), key=rows.__getitem__)
     assert ties.tolist() == [a == b for a, b in pairwise([None, *sorted(rows)])]
+
+
+def test_a_task_counts_several_neighbouring_ranges_in_order(spark, small_ranges):
+    documents = spark.range(3000).selectExpr("-id AS doc_id", "array(1L, id % 90, 1L) AS tokens")
+    counts = clustering.Windows(documents, 2).counts([1])[1]
+    assert counts.rdd.getNumPartitions() == bucket_count(spark)
+    uses = Counter((word, -n) for n in range(3000) for word in (1, n % 90, 1))
+    assert [((row.w1, row.doc_id), row.uses) for row in counts.collect()] == sorted(uses.items())

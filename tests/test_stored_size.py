@@ -13,8 +13,17 @@ from wordtide.functions.expressions import literal_rows
 from wordtide.operators import positions
 from wordtide.operators.contexts import spelled_contexts, with_contexts
 from wordtide.plans import deliveries
+from wordtide.plans.documents import look_up_documents
 from wordtide.plans.encoding import append_counts
-from wordtide.plans.layout import DOCUMENT_COPIES, SCHEMAS, WORDS, IndexSettings, counts_table
+from wordtide.plans.layout import (
+    DOCUMENT_COPIES,
+    REGISTRY,
+    SCHEMAS,
+    WORDS,
+    IndexSettings,
+    counts_table,
+)
+from wordtide.runtime import session_settings
 from wordtide.sources import buckets
 from wordtide.sources.store import PARQUET, TSV
 
@@ -78,3 +87,14 @@ def test_a_delivery_finds_its_ids_without_moving_its_words(spark, store):
     assert "tokens" not in joined.call_args.args[0].columns
     assert rows_of(store.read(counts_table(1))) == [(1, 1, 2)]
     assert rows_of(deliveries.waiting_texts(store), "filename", "tokens") == [("d2", ["a"])]
+
+
+def test_documents_are_looked_up_without_sorting_their_counts(spark, built):
+    filenames = built.read(REGISTRY).select("filename").union(spark.sql("SELECT 'not there'"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = look_up_documents(built, filenames)
+        assert "SortMergeJoin" not in plan_of(found)
+        counted = rows_of(found.where("uses > 0"), "doc_id", "word_id", "uses")
+    assert counted == rows_of(built.read(counts_table(1)))
+    unknown = found.where("doc_id IS NULL")
+    assert rows_of(unknown, "filename", "word", "uses") == [("not there", None, 0)]

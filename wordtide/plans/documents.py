@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.fields import named
+from wordtide.operators.blocks import part_count
 from wordtide.operators.lookup import lookup
 from wordtide.operators.positions import sequences
 from wordtide.operators.vocabulary import encode_tokens
@@ -22,6 +23,8 @@ from wordtide.plans.layout import (
 from wordtide.runtime import materialize
 from wordtide.sources.store import Store
 
+_STATES_PER_TASK = 100_000
+
 
 def document_states(store: Store, filenames: DataFrame, *fields: str) -> DataFrame:
     """Return ``(filename, status, doc_id, *fields, nwords)`` for each different non-null filename.
@@ -58,13 +61,17 @@ def look_up_documents(store: Store, filenames: DataFrame, *fields: str) -> DataF
     """Give the :func:`document_states` a row with ``word_id``, ``word`` and ``uses`` for each word.
 
     A filename without counts has one row, with no word and 0 uses. A few filenames are answered
-    from a few files of each table, however large the index is.
+    from a few files of each table, however large the index is. For many, each task holds a bounded
+    share of the states while their counts stream past, unsorted and not yet spelled.
     """
     states = materialize(document_states(store, filenames, *fields))
     counts = Keys(store, states, "doc_id").word_counts().withColumnRenamed("w1", "word_id")
     words = read_or_empty(store, WORDS).select("word_id", "word")
-    spelled = lookup(counts, words, "word_id", "left")
-    return states.join(spelled, "doc_id", "left").select(
+    tasks = part_count(states, states.count(), _STATES_PER_TASK)
+    held = states.dropna(subset="doc_id").repartition(tasks, "doc_id").hint("shuffle_hash")
+    counted = held.join(counts.repartition(tasks, "doc_id"), "doc_id", "left")
+    found = counted.unionByName(states.where(F.isnull("doc_id")), allowMissingColumns=True)
+    return lookup(found, words, "word_id", "left").select(
         "filename",
         "word_id",
         *map(named, states.columns[1:]),
