@@ -12,9 +12,11 @@ from wordtide.fields import Field
 from wordtide.functions.expressions import literal_rows
 from wordtide.operators import positions
 from wordtide.operators.contexts import spelled_contexts, with_contexts
+from wordtide.operators.lookup import BROADCAST_SETTING
 from wordtide.plans import deliveries
 from wordtide.plans.documents import look_up_documents
 from wordtide.plans.encoding import append_counts
+from wordtide.plans.keys import Keys
 from wordtide.plans.layout import (
     DOCUMENT_COPIES,
     REGISTRY,
@@ -98,3 +100,15 @@ def test_documents_are_looked_up_without_sorting_their_counts(spark, built):
     assert counted == rows_of(built.read(counts_table(1)))
     unknown = found.where("doc_id IS NULL")
     assert rows_of(unknown, "filename", "word", "uses") == [("not there", None, 0)]
+
+
+def test_counts_are_not_sorted_to_find_more_documents_than_can_be_broadcast(spark, store):
+    ids = spark.range(-300, 300).union(spark.range(2**40, 2**40 + 9))
+    counts = ids.selectExpr("id AS doc_id", "explode(array(1L, 2L)) AS w1", "3L AS uses")
+    store.append({counts_table(1): counts, DOCUMENT_COPIES[counts_table(1)]: counts})
+    wanted = counts.selectExpr("if(doc_id % 3 = 0, doc_id, NULL) AS doc_id")
+    small = {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, small):
+        found = Keys(store, wanted, "doc_id").word_counts()
+        assert "Sort" not in plan_of(found)
+        assert rows_of(found) == rows_of(counts.where("doc_id % 3 = 0"))
