@@ -112,3 +112,16 @@ def test_counts_are_not_sorted_to_find_more_documents_than_can_be_broadcast(spar
         found = Keys(store, wanted, "doc_id").word_counts()
         assert "Sort" not in plan_of(found)
         assert rows_of(found) == rows_of(counts.where("doc_id % 3 = 0"))
+
+
+def test_every_batch_of_counts_is_written_without_null_marks_but_with_bounds(spark, store):
+    store.replace({WORDS: literal_rows(spark, [(1, "a", 1), (2, "b", 1)], SCHEMAS[WORDS])})
+    IndexSettings(levels=(1, 2)).apply_to(store)
+    schema = "doc_id bigint, filename string, tokens array<string>"
+    for doc_id in (1, 2):
+        append_counts(store, literal_rows(spark, [(doc_id, f"d{doc_id}", list("aba?b"))], schema))
+        [file] = Path(store.paths(counts_table(2))[-1]).glob("*.parquet")
+        assert not any(column.nullable for column in pq.read_schema(file))
+        first_words = pq.read_metadata(file).row_group(0).column(1).statistics
+        assert (first_words.min, first_words.max) == (1, 2)
+    assert rows_of(store.read(counts_table(2)).where("w1 = 2")) == [(1, 2, 1, 1), (2, 2, 1, 1)]
