@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import in_order, plan_of, rows_of
 from wordtide.functions.expressions import literal_rows
-from wordtide.operators import blocks, clustering
+from wordtide.operators import blocks, clustering, sizes
 from wordtide.operators.ngrams import sums_by_first_word
 from wordtide.operators.totals import net, net_by_word
 from wordtide.plans.encoding import load_word_counts
@@ -115,3 +115,15 @@ def test_a_task_counts_several_neighbouring_ranges_in_order(spark, small_ranges)
     assert counts.rdd.getNumPartitions() == bucket_count(spark)
     uses = Counter((word, -n) for n in range(3000) for word in (1, n % 90, 1))
     assert [((row.w1, row.doc_id), row.uses) for row in counts.collect()] == sorted(uses.items())
+
+
+def test_more_documents_are_sized_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "_DOCUMENTS_PER_PART", 40)
+    monkeypatch.setattr(blocks, "_ROWS_DEALT_AT_ONCE", 10)
+    rng = random.Random(0)
+    ids = {n: rng.choices([None, 2**40, *range(-50, 150)], k=300) for n in (1, 2)} | {3: []}
+    counts = {n: literal_rows(spark, list(zip(own)), "doc_id bigint") for n, own in ids.items()}
+    found = sizes.count_sizes(counts, 200)
+    assert found.rdd.getNumPartitions() == 6
+    rows = Counter(own for own in ids[1] + ids[2] if own is not None)
+    assert rows_of(found) == in_order([(own, ids[1].count(own), rows[own]) for own in rows])
